@@ -1,0 +1,68 @@
+"""Form cells of similar candidates, and tell which cells a series has to visit."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from curvematch.studies.kernels.least_squares import PairScores
+from curvematch.studies.kernels.packed import OnGrid, blocks, columns_at, lengths
+
+# How strongly differing positions count against a pivot, in powers of e of its mean squared distance.
+MISMATCH_WEIGHT = 20.0
+
+# Keeps a lower bound below the true sum in spite of rounding.
+SAFETY = 1 - 1e-9
+
+
+def nearest_pivots(all_candidates: pa.Table, all_pivots: pa.Table) -> Iterator[dict]:
+    """Each candidate's most similar pivot in every block, by values and by the positions that they have."""
+    for candidates, pivots, grid in blocks(all_candidates, all_pivots):
+        scores = PairScores(candidates, pivots, grid)
+        mismatch = 1 - 2 * scores.overlap / (lengths(candidates)[:, None] + lengths(pivots))
+        distance = np.log(scores.high / np.maximum(scores.overlap, 1)) + MISMATCH_WEIGHT * mismatch
+        nearest = distance.argmin(axis=1)
+        rows = np.arange(candidates.num_rows)
+        yield columns_at(candidates, rows) | {"pivot": pivots["pivot"].take(nearest), "distance": distance[rows, nearest]}
+
+
+def likeliest_cells(series: pa.Table, boxes: pa.Table, covering: bool) -> Iterator[dict]:
+    """Each series' cell with the nearest middle in every block, among those that can hold a match."""
+    for some_series, some_boxes, grid in blocks(series, boxes):
+        middles = some_boxes.select(["xs", "middles"]).rename_columns(["xs", "ys"])
+        scores = PairScores(some_series, middles, grid)
+        distance = scores.high / np.maximum(scores.overlap, 1)
+        if covering:
+            distance[scores.overlap < lengths(some_series)[:, None]] = np.inf
+        rows = np.flatnonzero(np.isfinite(distance).any(axis=1))
+        nearest = distance[rows].argmin(axis=1)
+        yield columns_at(some_series, rows) | {"cell": some_boxes["cell"].take(nearest), "distance": distance[rows, nearest]}
+
+
+def cells_within_reach(series: pa.Table, boxes: pa.Table, covering: bool) -> Iterator[dict]:
+    """Every series and cell for which some member's sum of squares may be within the series' `limit`.
+
+    No member comes closer to a sample than the edge of the cell's box. A member may lack up to `n_gaps` of
+    the box's positions, so that many of the largest terms are left out, unless it has to cover the series.
+    """
+    for some_series, some_boxes, grid in blocks(series, boxes):
+        samples = OnGrid(some_series, grid)
+        finite = np.isfinite(samples.y)
+        counts = samples.total(finite)
+        # Where a position is read several times, the reading nearest to the box stands for all of them.
+        least, greatest = np.full(samples.shape, np.nan), np.full(samples.shape, np.nan)
+        np.fmin.at(least, (samples.row[finite], samples.column[finite]), samples.y[finite])
+        np.fmax.at(greatest, (samples.row[finite], samples.column[finite]), samples.y[finite])
+        lows, highs = (OnGrid(some_boxes, grid, edge).matrix() for edge in ("lows", "highs"))
+        overlap = counts @ np.isfinite(lows).T.astype(float)
+        possible = overlap >= (lengths(some_series)[:, None] if covering else 1)
+        limit = some_series["limit"].to_numpy()
+        for box, n_gaps in enumerate(some_boxes["n_gaps"].to_numpy()):
+            rows = np.flatnonzero(possible[:, box])
+            outside = np.fmax(np.fmax(lows[box] - greatest[rows], least[rows] - highs[box]), 0)
+            terms = counts[rows] * outside * outside
+            if n_gaps and not covering:
+                terms = np.sort(terms, axis=1)[:, :-n_gaps]
+            possible[rows, box] = terms.sum(axis=1) * SAFETY <= limit[rows]
+        rows, reached = np.nonzero(possible)
+        yield columns_at(some_series, rows) | {"cell": some_boxes["cell"].take(reached)}

@@ -1,0 +1,49 @@
+"""k-means with gaps on a bounded excerpt of a study, which gives the distributed iteration its start."""
+
+import numpy as np
+import pyarrow as pa
+
+N_STARTS = 3
+MAX_STEPS = 100
+
+
+def first_clusters(samples: pa.Table, n_clusters: int) -> pa.Table:
+    """A `cluster` for every series, from rows of `series_id`, `x`, a mean `y` and its weight `n`."""
+    series, row = np.unique(samples["series_id"].to_numpy(), return_inverse=True)
+    positions, column = np.unique(samples["x"].to_numpy(), return_inverse=True)
+    weights, values = np.zeros((2, len(series), len(positions)))
+    weights[row, column], values[row, column] = samples["n"].to_numpy(), samples["y"].to_numpy()
+    # Measured from the study's mean curve, a cluster without samples at some position is 0 there.
+    values /= np.abs(values).max() or 1
+    values = np.where(weights > 0, values - np.average(values, axis=0, weights=weights), 0)
+
+    random = np.random.default_rng(0)
+    trials = [_settle(weights, values, _spread_seeds(weights, values, n_clusters, random)) for _ in range(N_STARTS)]
+    _, clusters = min(trials, key=lambda trial: trial[0])
+    study = samples["study_id"].take(np.zeros(len(series), int))
+    return pa.table({"study_id": study, "series_id": series, "cluster": clusters.astype(np.int32)})
+
+
+def _spread_seeds(weights: np.ndarray, values: np.ndarray, n_clusters: int, random: np.random.Generator) -> np.ndarray:
+    """k-means++: draw each further seed in proportion to its distance from those drawn so far."""
+    seeds = [random.integers(len(values))]
+    nearest = np.full(len(values), np.inf)
+    while len(seeds) < n_clusters:
+        nearest = np.minimum(nearest, (weights * (values - values[seeds[-1]]) ** 2).sum(axis=1))
+        if not nearest.sum() > 0:
+            break
+        seeds.append(random.choice(len(values), p=nearest / nearest.sum()))
+    return values[seeds]
+
+
+def _settle(weights: np.ndarray, values: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
+    """Lloyd's iteration; returns the squared error and the clusters."""
+    weighted, clusters = weights * values, np.full(len(values), -1)
+    for _ in range(MAX_STEPS):
+        nearest = (weights @ (centres * centres).T - 2 * weighted @ centres.T).argmin(axis=1)
+        if np.array_equal(nearest, clusters):
+            break
+        clusters = nearest
+        members = (clusters == np.arange(len(centres))[:, None]).astype(float)
+        centres = members @ weighted / np.maximum(members @ weights, 1)
+    return (weights * (values - centres[clusters]) ** 2).sum(), clusters
