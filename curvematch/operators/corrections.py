@@ -84,7 +84,8 @@ def model_versions(inputs: FitInputs, corrections: DataFrame) -> DataFrame:
     node_scores = scoring.score(in_nodes, inputs.series, ["run_id", "node"])
 
     versions = (
-        inputs.runs.selectExpr("*", "0L AS version", "1L AS n_leaves")
+        inputs.runs.join(starts.where("version = 1").select("run_id", "n_leaves"), "run_id", "left")
+        .withColumns({"version": F.lit(0), "n_leaves": F.ifnull("n_leaves", F.lit(1))})
         .unionByName(starts.join(inputs.runs, "run_id", "left"), allowMissingColumns=True)
         .withColumnRenamed("issued_at", "model_at")
     )

@@ -11,9 +11,9 @@ from curvematch.queries.shared import FITTED, LABELLED, clean, fit_sql, fitted_m
 from curvematch.runtime import run_together, scratch_folder
 from curvematch.sources.inputs import read_input, read_inputs
 
-_CORRECTED = """
+_CORRECTED = f"""
 latest AS (
-    FROM training_corrections WHERE NOT isnan(x)
+    FROM training_corrections WHERE {clean("x")} IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY run_id, x + 0 ORDER BY issued_at DESC, correction_id DESC) = 1),
 corrected AS (
     SELECT row_id, NULL::BIGINT AS correction_id, run_id, x, y1, y2, y3, y4

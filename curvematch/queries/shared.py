@@ -23,8 +23,8 @@ def labelled_points(spark: SparkSession, folder: str) -> tuple[Model, DataFrame]
 
 
 def clean(value: str) -> str:
-    """NaN as null. `nullif` would not do: DuckDB removes it when a file's statistics show no NaN, and they never do."""
-    return f"if(isnan({value}), NULL, {value})"
+    """NaN as null. It is tested as text, since DuckDB may skip `isnan` on the word of a file's statistics."""
+    return f"if({value}::VARCHAR LIKE '%nan', NULL, {value})"
 
 
 def samples_sql(name: str, training: str) -> str:
@@ -71,10 +71,10 @@ def labels_sql(prefix: str, winners: str, candidates: str = "candidates", points
 INPUTS = f"""
 candidates AS (
     SELECT catalogue_id, x + 0 AS x, ideal_func_no, ideal_func_no[2:]::INT AS curve_no, {clean("y")} AS y
-    FROM (FROM ideal_functions WHERE NOT isnan(x)
+    FROM (FROM ideal_functions WHERE {clean("x")} IS NOT NULL
           QUALIFY row_number() OVER (PARTITION BY catalogue_id, x + 0 ORDER BY row_id) = 1)
     UNPIVOT INCLUDE NULLS (y FOR ideal_func_no IN (COLUMNS('^y[0-9]+$')))),
-grid AS (SELECT DISTINCT catalogue_id, x + 0 AS x FROM ideal_functions WHERE NOT isnan(x)),
+grid AS (SELECT DISTINCT catalogue_id, x + 0 AS x FROM ideal_functions WHERE {clean("x")} IS NOT NULL),
 series AS (SELECT run_id, catalogue_id, unnest(['y1', 'y2', 'y3', 'y4']) AS series_name FROM fit_runs),
 points AS (
     SELECT point_id, run_id, {clean("x")} AS x, {clean("y")} AS y,

@@ -16,14 +16,15 @@ from curvematch.studies.history import joining_editions
 
 _CURVES = f"""
 curves AS (
-    SELECT study_id, candidate_id, x + 0 AS x, {clean("y")} + 0 AS y FROM study_candidates WHERE NOT isnan(x)
+    SELECT study_id, candidate_id, x + 0 AS x, {clean("y")} + 0 AS y FROM study_candidates WHERE {clean("x")} IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY study_id, candidate_id, x + 0 ORDER BY sample_id) = 1),
 all_candidates AS (SELECT study_id, candidate_id, min(edition) AS edition FROM study_candidates GROUP BY ALL)"""
 
 _RANKED = f"""{_CURVES},
 scores AS (
     SELECT study_id, series_id, candidate_id, sum(size * size ORDER BY size) AS sse, max(size) AS max_dev, count(*) AS n_overlap
-    FROM (SELECT study_id, series_id, candidate_id, abs(s.y - c.y) AS size FROM study_series s JOIN curves c USING (study_id, x))
+    FROM (SELECT study_id, series_id, candidate_id, abs(s.y - c.y) AS size
+          FROM (SELECT * REPLACE ({clean("y")} AS y) FROM study_series) s JOIN curves c USING (study_id, x))
     WHERE NOT isnan(size) GROUP BY ALL),
 ranked AS (
     SELECT *, (row_number() OVER w)::INT AS place, first(sse) OVER w AS least_sse FROM scores WHERE isfinite(sse)
