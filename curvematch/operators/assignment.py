@@ -23,19 +23,21 @@ LABELLED_SCHEMA = StructType([*TEST_POINTS, *schema(delta_y=DOUBLE, ideal_func_n
 
 
 class Nearest:
-    """SQL for the nearest of the bands that `compete`, the earlier one on a tie; null if none does."""
+    """SQL for the nearest of the bands that `compete`, the earlier one on a tie; null if none does.
 
-    def __init__(self, bands: Sequence[Band], compete: Callable[[Band], str]):
-        distances = [f"if({compete(band)}, {band.distance}, NULL)" for band in bands]
-        self.distance = f"least({', '.join(distances)}, NULL)"
+    The expressions are kept short: a filter copies them, and the JVM does not compile very long methods.
+    """
 
-        def pick(values: Sequence[object]) -> str:
-            cases = [f"WHEN {own} = {self.distance} THEN {value}" for own, value in zip(distances, values, strict=True)]
-            return f"CASE {' '.join(cases)} END"
+    def __init__(self, bands: Sequence[Band], compete: Callable[[Band], str]):
+        def least(entry: Callable[[Band], str]) -> str:
+            return f"least({', '.join(f'if({compete(band)}, {entry(band)}, NULL)' for band in bands)}, NULL)"
 
-        self.slot = pick([band.slot for band in bands])
-        self.rank = pick([band.rank for band in bands])
-        self.value = pick([band.value for band in bands])
+        best = least(lambda b: f"struct({b.distance} AS d, {b.rank} AS rank, {b.slot} AS slot, {b.value} AS value)")
+        self.exists = f"ifnull({' OR '.join(f'({compete(band)})' for band in bands)}, false)"
+        self.distance = least(lambda band: band.distance)
+        self.rank = f"{best}.rank"
+        self.slot = f"{best}.slot"
+        self.value = f"{best}.value"
 
     @classmethod
     def accepting(cls, model: Model, factor: float = TOLERANCE_FACTOR) -> "Nearest":
@@ -115,7 +117,7 @@ def unmatched_points(points: DataFrame, model: Model, factor: float = TOLERANCE_
         .when(F.isnull("curves"), "off_grid")
         .otherwise("out_of_tolerance")
     )
-    unmatched = with_bands(points, model).where(f"{Nearest.accepting(model, factor).distance} IS NULL")
+    unmatched = with_bands(points, model).where(f"NOT {Nearest.accepting(model, factor).exists}")
     return unmatched.select(
         *POINT_COLUMNS,
         reason.alias("reason"),

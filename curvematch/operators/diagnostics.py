@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curvematch.functions.numeric import TOLERANCE_FACTOR, square
 from curvematch.operators import scoring
 from curvematch.operators.model import Model
-from curvematch.operators.ordering import GreatestBefore, in_order, row_number
+from curvematch.operators.ordering import Previous, in_order, row_number
 from curvematch.operators.selection import FitInputs, model_rows, residuals_against
 from curvematch.runtime import materialize
 
@@ -22,32 +22,36 @@ def residual_diagnostics(inputs: FitInputs, model: Model) -> DataFrame:
 
     `durbin_watson` is near 2 for independent noise and near 0 where the curve misses the shape.
     """
-    residuals = materialize(
-        residuals_against(inputs.readings(), model, inputs.series, "n_overlap").selectExpr(
-            *_SERIES, "ideal_func_no", "n_overlap", "x", "row_id", "residual", "abs(residual) AS size"
-        )
-    )
-    previous = GreatestBefore(F.struct("x", "row_id", "residual"))
-    steps = (
-        in_order(residuals, _SERIES, ["x", "row_id"], previous=previous)
-        .groupBy(*_SERIES)
-        .agg(F.sum(square(F.expr("residual - previous.residual"))).alias("step_squares"))
+    series = ["run_id", "series_rank"]
+    residuals = residuals_against(inputs.readings(), model, inputs.series, "n_overlap")
+    residuals = materialize(residuals.select(*series, "n_overlap", "x", "row_id", "residual"))
+    by_position = (
+        in_order(residuals, series, ["x", "row_id"], previous=Previous(F.col("residual")))
+        .groupBy(*series)
+        .agg(F.avg("residual").alias("mean_residual"), F.sum(square(F.expr("residual - previous"))).alias("steps"))
     )
-    figures = (
-        in_order(residuals, _SERIES, ["size", "row_id"], place=row_number())
-        .groupBy(*_SERIES, "ideal_func_no")
+    # Among equally large residuals the lowest row_id comes last.
+    sized = residuals.selectExpr(*series, "n_overlap", "abs(residual) AS size", "~row_id AS reversed_id")
+    by_size = (
+        in_order(sized, series, ["size", "reversed_id"], place=row_number())
+        .groupBy(*series)
         .agg(
-            F.avg("residual").alias("mean_residual"),
-            F.sqrt(F.avg(square("residual"))).alias("rmse"),
             F.expr("avg(if(2 * place BETWEEN n_overlap AND n_overlap + 2, size, NULL)) AS median_abs"),
-            F.expr("min_by(row_id, struct(-size, row_id)) AS worst_row_id"),
-            F.sum(square("residual")).alias("squares"),
+            F.expr("max(if(place = n_overlap, ~reversed_id, NULL)) AS worst_row_id"),
         )
     )
     return (
-        figures.join(steps, _SERIES)
-        .withColumn("durbin_watson", F.try_divide("step_squares", "squares"))
-        .drop("step_squares", "squares")
+        model.rows.join(by_position, series)
+        .join(by_size, series)
+        .selectExpr(
+            *_SERIES,
+            "ideal_func_no",
+            "mean_residual",
+            "sqrt(sse / n_overlap) AS rmse",
+            "median_abs",
+            "worst_row_id",
+            "try_divide(steps, sse) AS durbin_watson",
+        )
     )
 
 
@@ -62,7 +66,7 @@ def cross_validate_fit(inputs: FitInputs, n_folds: int = N_FOLDS, factor: float
     numbered = in_order(inputs.readings(), ["run_id"], ["x", "row_id"], fold=row_number())
     readings = materialize(numbered.withColumn("fold", ((F.col("fold") - 1) % n_folds).cast("int")))
 
-    own = scoring.score(scoring.align(readings, inputs.catalogue), inputs.series, keys)
+    own = scoring.score(scoring.align(readings, inputs.catalogue), inputs.series, parts=["fold"])
     others = own.withColumnRenamed("fold", "source").withColumn("fold", every_fold).where("fold <> source")
     folded = replace(inputs, runs=inputs.runs.withColumn("fold", every_fold))
     fits = materialize(model_rows(folded, scoring.add_up(others, keys), keys))

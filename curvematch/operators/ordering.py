@@ -71,6 +71,25 @@ class GroupSize:
         return F.ifnull(carried, local)
 
 
+@dataclass(frozen=True)
+class Previous:
+    """The `value` of the row before, which must not be null."""
+
+    value: Column
+
+    def local(self, rows, order):
+        return F.lag(self.value).over(rows.orderBy(*order))
+
+    def summary(self, order):
+        return F.max_by(self.value, F.struct(*order))
+
+    def carried(self, summary, chunks):
+        return F.lag(summary).over(chunks.orderBy("_chunk"))
+
+    def combine(self, local, carried):
+        return F.ifnull(local, carried)
+
+
 @dataclass(frozen=True)
 class GreatestBefore:
     """The greatest `value` among the earlier rows."""

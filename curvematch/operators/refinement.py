@@ -1,9 +1,11 @@
 """Fits that are improved step by step. Every pass is a Spark job over only the runs still changing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curvematch.functions.sql_text import double, quoted, string
+from curvematch.functions.sql_text import quoted, string
 from curvematch.operators import scoring
 from curvematch.operators.assignment import Nearest, with_bands
 from curvematch.operators.model import Model
@@ -27,19 +29,19 @@ def clipped_best_fit(inputs: FitInputs, sigmas: float = CLIP_SIGMAS, max_passes:
     def measures(observed: str, expected: str) -> str:
         return f"{scoring.least_squares(observed, expected)}, count({observed}) AS n_kept"
 
-    catalogue = inputs.catalogue.materialized()
-    kept = scoring.align(inputs.readings(), catalogue)
-    passes = []
+    kept, passes = scoring.align(inputs.readings(), inputs.catalogue), []
     while True:
-        best = scoring.winners(scoring.score(kept, inputs.series, measures=measures)).selectExpr(
-            "*", f"{len(passes) + 1} AS pass_no", f"{double(sigmas)} * sqrt(sse / n_overlap) AS cutoff"
-        )
-        passes.append(materialize(best.selectExpr("*", f"max_dev > cutoff AND pass_no < {max_passes:d} AS drops")))
-        if passes[-1].where("drops").isEmpty():
+        best = scoring.winners(scoring.score(kept, inputs.series, measures=measures))
+        best = materialize(best.withColumn("cutoff", sigmas * F.sqrt(F.expr("sse / n_overlap"))))
+        pass_no = len(passes) + 1
+        passes.append(best.selectExpr("*", f"{pass_no} AS pass_no", f"max_dev > cutoff AND {pass_no < max_passes} AS drops"))
+        dropping = passes[-1].where("drops")
+        if dropping.isEmpty():
             break
-        # The readings are not rewritten: a series carries its cuts so far, at most one per pass.
-        cuts = _cuts_of_unsettled_series(union_all(passes), len(passes), inputs.series)
-        kept = _apply_cuts(scoring.align(inputs.readings().join(cuts, "run_id"), catalogue), len(passes), inputs.series)
+        if pass_no == 1:
+            # Most runs are settled by now; the others meet their catalogue a second and last time.
+            kept = scoring.align(inputs.only(dropping).readings(), inputs.catalogue)
+        kept = materialize(_clip(kept, dropping, inputs.series))
 
     history = (
         union_all(passes)
@@ -51,7 +53,7 @@ def clipped_best_fit(inputs: FitInputs, sigmas: float = CLIP_SIGMAS, max_passes:
     return (
         inputs.every_series()
         .join(history, _SERIES, "left")
-        .withColumn("ideal_func_no", catalogue.name_of("fit.slot"))
+        .withColumn("ideal_func_no", inputs.catalogue.name_of("fit.slot"))
         .selectExpr(
             *_SERIES,
             "ideal_func_no",
@@ -106,30 +108,22 @@ def _score_matched(points: DataFrame, model: Model, inputs: FitInputs) -> DataFr
 
     def matched(rows: DataFrame) -> DataFrame:
         nearest = Nearest.accepting(model)
-        labelled = with_bands(rows, model).where(f"{nearest.distance} IS NOT NULL")
+        labelled = with_bands(rows, model).where(nearest.exists)
         return labelled.selectExpr("run_id", "y", "curves", f"{nearest.rank} AS series_rank")
 
     wanted = points.select("run_id", "x", "y").join(model.rows, "run_id", "left_semi")
-    scores = scoring.score(scoring.by_run(wanted, model.catalogue, matched), ["y"], ["run_id", "series_rank"], measures)
+    aligned = scoring.by_run(wanted, model.catalogue, matched)
+    scores = scoring.score(aligned, ["y"], parts=["series_rank"], measures=measures)
     names = inputs.every_series().select("run_id", "series_rank", "series_name")
     return scores.drop("series_name").join(names, ["run_id", "series_rank"]).drop("series_rank")
 
 
-def _cuts_of_unsettled_series(history: DataFrame, n_passes: int, series: tuple[str, ...]) -> DataFrame:
-    """Per run that goes on, the array `_cuts_<i>` of the slots and cutoffs that its series i dropped by."""
-    lists = [
-        F.expr(f"collect_list(if(series_name = {string(name)}, struct(slot, cutoff), NULL)) AS _cuts_{index}")
-        for index, name in enumerate(series)
-    ]
-    runs = history.where("drops").groupBy("run_id").agg(F.max("pass_no").alias("_latest"), *lists)
-    return runs.where(F.col("_latest") == n_passes).drop("_latest")
-
-
-def _apply_cuts(aligned: DataFrame, n_passes: int, series: tuple[str, ...]) -> DataFrame:
-    """Blank the values that some cut drops, and all values of a series that has settled."""
-    values = {}
-    for index, name in enumerate(series):
-        cuts = [f"get(_cuts_{index}, {place})" for place in range(n_passes)]
-        beyond = [f"nanvl(abs({quoted(name)} - get(curves, {cut}.slot)), NULL) > {cut}.cutoff" for cut in cuts]
-        values[name] = F.expr(f"if(size(_cuts_{index}) < {n_passes} OR {' OR '.join(beyond)}, NULL, {quoted(name)})")
-    return aligned.withColumns(values)
+def _clip(aligned: DataFrame, dropping: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Blank the values beyond their series' cutoff, and all values of the series that have settled."""
+    cuts = F.expr("map_from_entries(collect_list(struct(series_name, struct(slot, cutoff)))) AS cuts")
+    values = []
+    for name in series:
+        cut, value = f"cuts[{string(name)}]", quoted(name)
+        beyond = f"nanvl(abs({value} - curves[{cut}.slot]), NULL) > {cut}.cutoff"
+        values.append(f"if({cut} IS NULL OR {beyond}, NULL, {value}) AS {value}")
+    return aligned.join(dropping.groupBy("run_id").agg(cuts), "run_id").selectExpr("run_id", *values, "curves")

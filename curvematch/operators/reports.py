@@ -128,11 +128,12 @@ def sample_chart_points(labelled: DataFrame, per_layer: int = POINTS_PER_LAYER,
     so a large layer does not gather in one place.
     """
     points = materialize(labelled.select("point_id", *_LAYER, "x", "y", "delta_y"))
-    points = points.withColumn("_layer", F.struct(*_LAYER))
-    draw = Window.partitionBy("_layer").orderBy(F.xxhash64(F.lit(seed), "point_id"), "point_id")
+    draw = Window.partitionBy(*_LAYER).orderBy(F.xxhash64(F.lit(seed), "point_id"), "point_id")
     sample = points.withColumn("_place", F.row_number().over(draw)).where(F.col("_place") <= per_layer)
-    sizes = points.groupBy(*_LAYER).agg(F.count("*").alias("n_layer"))
-    return sample.join(sizes.select(F.struct(*_LAYER).alias("_layer"), "n_layer"), "_layer").drop("_layer", "_place")
+    # Inside a struct, nulls join with each other.
+    layer = F.struct(*_LAYER).alias("_layer")
+    sizes = points.groupBy(*_LAYER).agg(F.count("*").alias("n_layer")).select(layer, "n_layer")
+    return sample.select(*points.columns, layer).join(sizes, "_layer").drop("_layer")
 
 
 def deviation_quantiles(labelled: DataFrame) -> DataFrame:

@@ -33,13 +33,7 @@ def to_sheets(candidates: DataFrame, names: Sequence[str] = CANDIDATES) -> DataF
     places = in_order(listed, ["study_id"], ["candidate_id"], place=row_number()).selectExpr(
         *candidate, f"int((place - 1) DIV {len(names)}) + 1 AS sheet_no", f"int((place - 1) % {len(names)}) AS slot"
     )
-    # A group is one row of a sheet, so it has at most one entry per name.
-    rows = (
-        candidate_samples(candidates)
-        .join(places, candidate)
-        .groupBy("study_id", "sheet_no", "x")
-        .agg(F.expr("map_from_entries(collect_list(struct(slot, y))) AS cells"))
-    )
-    return rows.selectExpr(
-        "study_id", "sheet_no", "x", *(f"cells[{slot}] AS {quoted(name)}" for slot, name in enumerate(names))
-    )
+    cells = [F.expr(f"max(if(slot = {slot}, y, NULL)) AS {quoted(name)}") for slot, name in enumerate(names)]
+    row = ["study_id", "sheet_no", "x"]
+    # Samples are moved while they are narrow; aggregating first would shuffle nearly empty wide rows.
+    return candidate_samples(candidates).join(places, candidate).repartition(*row).groupBy(*row).agg(*cells)

@@ -40,20 +40,25 @@ def by_run(readings: DataFrame, catalogue: Catalogue, look_up: Callable[[DataFra
 
 
 def score(
-    aligned: DataFrame, series: Sequence[str], keys: Sequence[str] = ("run_id",), measures: Measures = least_squares
+    aligned: DataFrame,
+    series: Sequence[str],
+    keys: Sequence[str] = ("run_id",),
+    parts: Sequence[str] = (),
+    measures: Measures = least_squares,
+    expected: Column | None = None,
 ) -> DataFrame:
-    """One row of `measures` per `keys`, `series_name` and candidate `slot`."""
-    return score_unfolded(aligned.selectExpr("*", "posexplode(curves) AS (slot, y_candidate)"), series, keys, measures)
+    """One row of `measures` per `keys`, `parts`, `series_name` and candidate `slot`, partitioned by `keys`.
 
-
-def score_unfolded(
-    pairs: DataFrame, series: Sequence[str], keys: Sequence[str] = ("run_id",), measures: Measures = least_squares
-) -> DataFrame:
-    """`score` for readings that already come once per `slot`, with its value in `y_candidate`."""
+    `parts` are further keys with only a few values, such as folds. `expected` may put something derived
+    in place of the candidate's tabulated value, `y_candidate`.
+    """
+    pairs = aligned.selectExpr("*", "posexplode(curves) AS (slot, y_candidate)")
+    if expected is not None:
+        pairs = pairs.withColumn("y_candidate", expected)
     measured = [f"struct({string(name)} AS series_name, {measures(quoted(name), 'y_candidate')})" for name in series]
-    scores = pairs.groupBy(*keys, "slot").agg(F.expr(f"array({', '.join(measured)}) AS _series"))
+    scores = pairs.groupBy(*keys, *parts, "slot").agg(F.expr(f"array({', '.join(measured)}) AS _series"))
     # There is one row per candidate now, so no key is heavy; unfolding after the move keeps it small.
-    return scores.repartition(*keys).select(*keys, "slot", F.inline("_series"))
+    return scores.repartition(*keys).select(*keys, *parts, "slot", F.inline("_series"))
 
 
 def add_up(scores: DataFrame, keys: Sequence[str] = ("run_id",), also: Sequence[str] = ()) -> DataFrame:

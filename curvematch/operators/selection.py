@@ -129,6 +129,7 @@ def residuals_against(readings: DataFrame, model: Model, series: Sequence[str],
         .select(
             *model.keys,
             "series_name",
+            "series_rank",
             model.catalogue.name_of("slot").alias("ideal_func_no"),
             *columns,
             "row_id",

@@ -1,5 +1,7 @@
 """What the unmatched points have in common: outages, and curves that the model lacks."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ EXPLAIN_WITHIN = 0.5
 EXPLAIN_PICKS = 3
 MIN_EXPLAINED = 5
 
+_WORD_BITS = 25
+
 
 def unmatched_streaks(labelled: DataFrame, runs: DataFrame, min_points: int = MIN_STREAK) -> DataFrame:
     """The unbroken stretches, in order of `measured_at`, of at least `min_points` unmatched points of a run."""
@@ -24,7 +28,7 @@ def unmatched_streaks(labelled: DataFrame, runs: DataFrame, min_points: int = MI
     flagged = materialize(
         labelled.where("measured_at IS NOT NULL")
         .join(runs, "run_id", "left_semi")
-        .selectExpr("run_id", *order, "int(ideal_func_no IS NOT NULL) AS matched")
+        .selectExpr("run_id", *order, "int(delta_y IS NOT NULL) AS matched")
     )
     # The points of a streak all come after the same number of matched points.
     return (
@@ -55,14 +59,21 @@ def explain_unmatched(
 
     Points that the same candidates explain are counted together first, so the picks run on those counts.
     """
-    chosen = ", ".join(f"ifnull({band.slot}, -1)" for band in model.bands())
-    slots = f"sequence(0, {len(model.catalogue.names) - 1})"
-    explaining = f"filter({slots}, slot -> abs(y - curves[slot]) <= {double(within)} AND slot NOT IN ({chosen}))"
+    chosen = ", ".join(band.slot for band in model.bands())
+    slots = range(len(model.catalogue.names))
+    # Each point notes the candidates near it as bits; only the distinct patterns are spelled out as lists.
+    words = [
+        " + ".join(f"if(abs(y - curves[{slot}]) <= {double(within)}, {1 << bit}, 0)" for bit, slot in enumerate(word))
+        for word in batched(slots, _WORD_BITS)
+    ]
+    near = f"filter(sequence(0, {slots[-1]}), slot -> getbit(bits[slot DIV {_WORD_BITS}], slot % {_WORD_BITS}) = 1)"
     remaining = materialize(
         with_bands(points, model)
-        .where(f"catalogue_id IS NOT NULL AND {Nearest.accepting(model).distance} IS NULL")
-        .groupBy("run_id", F.expr(explaining).alias("slots"))
+        .where(f"catalogue_id IS NOT NULL AND NOT {Nearest.accepting(model).exists}")
+        .selectExpr("run_id", f"array({chosen}) AS chosen", f"array({', '.join(words)}) AS bits")
+        .groupBy("run_id", "chosen", "bits")
         .agg(F.count("*").alias("n_points"))
+        .selectExpr("run_id", f"array_except({near}, chosen) AS slots", "n_points")
     )
     picks = []
     for pick_no in range(1, n_picks + 1):

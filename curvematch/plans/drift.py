@@ -37,7 +37,8 @@ class DriftTable:
         increment = increment.withColumn("measured_day", utc_day("measured_at"))
 
         nearest = Nearest.accepting(model)
-        added = with_bands(increment, model).select(
+        matched = with_bands(increment, model).where(nearest.exists)
+        added = matched.select(
             "run_id",
             model.catalogue.name_of(nearest.slot).alias("ideal_func_no"),
             "measured_day",
@@ -46,7 +47,7 @@ class DriftTable:
         )
 
         def revise(stored: DataFrame) -> DataFrame:
-            days = stored.unionByName(added.where("sum_deviation IS NOT NULL")).groupBy(*_CURVE, "measured_day")
+            days = stored.unionByName(added).groupBy(*_CURVE, "measured_day")
             return days.agg(F.sum("n_points").alias("n_points"), F.sum("sum_deviation").alias("sum_deviation"))
 
         self._table.merge(increment, revise, stamp)

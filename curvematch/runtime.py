@@ -25,7 +25,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        # These three only shorten the time that it takes to build and compile a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
@@ -56,6 +59,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def materialize_if_any(frame: DataFrame) -> DataFrame | None:
+    """`materialize` for a list of exceptional cases; None, and nothing written, if there is none."""
+    return None if frame.isEmpty() else materialize(frame)
+
+
 def gather(frame: DataFrame, *keys: str) -> DataFrame:
     """Bring rows with equal keys together, except that Spark spreads a heavy key over several tasks.
 

@@ -80,8 +80,7 @@ def _typed(field: StructField) -> Column:
     cell, type_name = quoted(field.name), field.dataType.simpleString()
     parsed = f"try_cast({cell} AS {type_name})"
     if field.dataType == DOUBLE:
-        parsed = f"if({csv_text.is_valid(cell)}, {parsed}, NULL)"
-    complaint = f"concat({string(f'column {field.name} needs a {type_name} but holds ')}, {cell}, ' in ', _metadata.file_name)"
-    return F.expr(
-        f"if({cell} IS NULL OR {csv_text.is_missing(cell)}, NULL, coalesce({parsed}, raise_error({complaint}))) AS {cell}"
-    )
+        parsed = f"if({csv_text.is_number(cell)}, {parsed}, NULL)"
+    complaint = f"concat({string(f'column {field.name} needs a {type_name} but holds ')}, {cell})"
+    otherwise = f"if({cell} IS NULL OR {csv_text.is_missing(cell)}, NULL, raise_error({complaint}))"
+    return F.expr(f"coalesce({parsed}, {otherwise}) AS {cell}")

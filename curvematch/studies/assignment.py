@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from curvematch.functions.numeric import TOLERANCE_FACTOR, canonical, is_finite, round_deviation, without_nan
 from curvematch.operators.ordering import GreatestBefore, in_order
-from curvematch.runtime import materialize
+from curvematch.runtime import materialize, run_together
 from curvematch.schemas import BIGINT, DOUBLE, STUDY_POINTS, require_columns, schema
 from curvematch.studies.curves import CANDIDATE_KEY, candidate_samples
 from curvematch.studies.kernels.bands import nearest_bands
-from curvematch.studies.tiles import lane_counts, tiled
+from curvematch.studies.tiles import tiled, with_lane_counts
 
 STUDY_RESULTS_SCHEMA = schema(
     point_id=BIGINT, study_id=BIGINT, x=DOUBLE, y=DOUBLE, series_id=BIGINT, candidate_id=BIGINT, delta_y=DOUBLE
@@ -27,25 +27,25 @@ def study_assign_points(
     position are sorted by value, and each distinct point searches outwards from its own y.
     """
     require_columns(points, STUDY_POINTS.names, "study_points")
-    bands = materialize(_bands(model, candidates, factor))
     usable = points.select("study_id", canonical("x").alias("x"), "y").where(is_finite("y")).dropna()
-    places = materialize(usable.distinct())
-    lanes = lane_counts(["study_id"], places, bands)
-
-    def in_lanes(rows: DataFrame) -> DataFrame:
-        return rows.join(lanes, "study_id").withColumn("lane", F.pmod(F.xxhash64("x"), "n_lanes")).drop("n_lanes")
-
+    places, bands = run_together(
+        points.sparkSession,
+        lambda: materialize(usable.distinct()),
+        lambda: materialize(_bands(model, candidates, factor)),
+    )
+    places, bands = (
+        side.withColumn("lane", F.pmod(F.xxhash64("x"), "n_lanes")).drop("n_lanes")
+        for side in with_lane_counts(["study_id"], places, bands)
+    )
     passed = [*_PLACE, "series_id", "candidate_id"]
     labels = (
-        tiled(in_lanes(places), in_lanes(bands), ["study_id", "lane"], nearest_bands, passed, distance=DOUBLE)
+        tiled(places, bands, ["study_id", "lane"], nearest_bands, passed, distance=DOUBLE)
         .groupBy(*_PLACE)
         .agg(F.min(F.struct("distance", "series_id", "candidate_id")).alias("best"))
     )
-    return (
-        points.withColumns(without_nan("x", "y"))
-        .join(labels, _PLACE, "left")
-        .select(*points.columns, "best.series_id", "best.candidate_id", round_deviation(F.col("best.distance")).alias("delta_y"))
-    )
+    delta_y = round_deviation(F.col("best.distance")).alias("delta_y")
+    labelled = points.withColumns(without_nan("x", "y")).join(labels.hint("merge"), _PLACE, "left")
+    return labelled.select(*points.columns, "best.series_id", "best.candidate_id", delta_y)
 
 
 def _bands(model: DataFrame, candidates: DataFrame, factor: float) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvematch.functions.numeric import canonical, nan_to_null
-from curvematch.runtime import materialize
+from curvematch.runtime import materialize, materialize_if_any
 from curvematch.schemas import STUDY_SERIES, require_columns
 
 SERIES_KEY = ["study_id", "series_id"]
@@ -58,20 +58,28 @@ def candidate_samples(candidates: DataFrame) -> DataFrame:
     )
 
 
-def pack(rows: DataFrame, key: Sequence[str], clean: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Curves:
-    """Pack the samples that `clean` makes of `rows`. Curves are counted first, so every list is bounded."""
-    too_long = rows.groupBy(*key).count().where(F.col("count") > MAX_PACKED_SAMPLES).select(*key)
+def pack(
+    rows: DataFrame, key: Sequence[str], clean: Callable[[DataFrame], DataFrame] = lambda rows: rows, **tags: Column
+) -> Curves:
+    """Pack the samples that `clean` makes of `rows`, and give every curve the columns `tags`.
+
+    The curves are counted first, so every list is bounded.
+    """
+    too_long = materialize_if_any(rows.groupBy(*key).count().where(F.col("count") > MAX_PACKED_SAMPLES))
     oversized = None
-    if not too_long.isEmpty():
-        too_long = materialize(too_long)
-        oversized = materialize(clean(rows.join(too_long, list(key), "left_semi")))
+    if too_long is not None:
+        oversized = materialize(clean(rows.join(too_long, list(key), "left_semi")).withColumns(tags))
         rows = rows.join(too_long, list(key), "left_anti")
     # One shuffle by curve serves both the cleaning and the packing.
-    lists = clean(rows.repartition(*key)).groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("x", "y"))).alias("s"))
-    return Curves(materialize(lists.selectExpr(*key, "s.x AS xs", "s.y AS ys")), oversized)
+    lists = clean(rows.repartition(*key)).groupBy(*key).agg(F.expr("sort_array(collect_list(struct(x, y))) AS s"))
+    return Curves(materialize(lists.selectExpr(*key, "s.x AS xs", "s.y AS ys").withColumns(tags)), oversized)
+
+
+def wide_hash(*values: Column | str) -> list[Column]:
+    """Two independent 64-bit hashes. Even among a trillion curves, a chance match is less likely than 1e-14."""
+    return [F.xxhash64(F.lit(seed), *values) for seed in ("first", "second")]
 
 
 def fingerprint(*values: Column | str) -> Column:
     """An aggregate that identifies a set of distinct rows by 128 bits and its size, in any order."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(name), *values)).alias(name) for name in ("first", "second")]
-    return F.struct(F.count("*").alias("n"), *halves)
+    return F.struct(F.count("*").alias("n"), *map(F.bit_xor, wide_hash(*values)))

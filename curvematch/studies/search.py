@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvematch.functions.numeric import is_finite, residual
-from curvematch.runtime import materialize, union_all
+from curvematch.runtime import materialize, materialize_if_any, union_all
 from curvematch.schemas import BIGINT, DOUBLE
 from curvematch.studies import curves as packing
-from curvematch.studies.curves import SERIES_KEY, Curves
+from curvematch.studies.curves import SERIES_KEY, Curves, wide_hash
 from curvematch.studies.kernels import cells, least_squares
 from curvematch.studies.tiles import tiled
 
@@ -49,10 +49,9 @@ def contenders(series: Curves, candidates: Curves, search: Search) -> DataFrame:
     """Exactly scored, eligible pairs among which are the best of every series."""
     keys = list(search.keys)
     packed = candidates.packed
-    large = packed.groupBy(*keys).count().where(F.col("count") > MAX_UNINDEXED_CANDIDATES)
+    large = materialize_if_any(packed.groupBy(*keys).count().where(F.col("count") > MAX_UNINDEXED_CANDIDATES))
     parts = []
-    if not large.isEmpty():
-        large = materialize(large)
+    if large is not None:
         parts.append(_search_cells(series.packed, packed.join(large, keys), search))
         packed = packed.join(large, keys, "left_anti")
     parts.append(_search_tiles(series.packed, packed, keys, search))
@@ -115,7 +114,7 @@ def _divide_into_cells(candidates: DataFrame, search: Search) -> DataFrame:
     keys = list(search.keys)
     who = _described_by(candidates.drop("count"))
     # Of identical curves only the first few can take a place.
-    copies = Window.partitionBy(*keys, "xs", "ys").orderBy("candidate_id", *who)
+    copies = Window.partitionBy(*wide_hash(*keys, "xs", "ys")).orderBy("candidate_id", *who)
     distinct = materialize(
         candidates.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= search.keep).drop("_copy")
     )

@@ -1,6 +1,6 @@
 """Least-squares selection for studies, and what it shows about their catalogues."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvematch.functions.numeric import is_finite
@@ -24,15 +24,14 @@ CLOSE_RATIO = 2.0
 NEAR_BEST_RATIO = 1.1
 
 
-def pack_studies(series: DataFrame, candidates: DataFrame, finite_only: bool = False) -> tuple[Curves, Curves]:
+def pack_studies(series: DataFrame, candidates: DataFrame, finite_only: bool = False, **tags: Column) -> list[Curves]:
     """The usable samples of both tables, packed."""
     usable = is_finite("x") & is_finite("y") if finite_only else F.isnotnull("y")
-    packed_series, packed_candidates = run_together(
+    return run_together(
         series.sparkSession,
-        lambda: pack(series_samples(series).where(usable), SERIES_KEY),
-        lambda: pack(candidates, CANDIDATE_KEY, lambda rows: candidate_samples(rows).where(usable)),
+        lambda: pack(series_samples(series).where(usable), SERIES_KEY, **tags),
+        lambda: pack(candidates, CANDIDATE_KEY, lambda rows: candidate_samples(rows).where(usable), **tags),
     )
-    return packed_series, packed_candidates
 
 
 def study_best_fit(series: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -85,15 +84,10 @@ def approx_best_fit(series: DataFrame, candidates: DataFrame, slack: float = NEA
 
     The bound holds for every row: `sse` is the pair's true sum and at most `slack` times the least possible.
     """
-    packed_series, packed_candidates = pack_studies(series, candidates, finite_only=True)
-    # Positions are finite here, so this puts all curves into one pool, but as a key that joins can use.
+    packed_series, packed_candidates = pack_studies(series, candidates, finite_only=True, pool=F.lit("all studies"))
     best = best_candidates(
-        packed_series.transform(_pooled),
-        packed_candidates.transform(lambda curves: _pooled(curves).withColumnRenamed("study_id", "candidate_study_id")),
+        packed_series,
+        packed_candidates.transform(lambda curves: curves.withColumnRenamed("study_id", "candidate_study_id")),
         Search(keys=("pool",), covering=True, slack=slack),
     )
     return best.selectExpr(*SERIES_KEY, "n_overlap AS n_samples", "candidate_study_id", "candidate_id", "sse")
-
-
-def _pooled(curves: DataFrame) -> DataFrame:
-    return curves.withColumn("pool", F.isnull("study_id"))

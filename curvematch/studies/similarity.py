@@ -11,7 +11,7 @@ from curvematch.schemas import BIGINT
 from curvematch.studies.components import component_roots
 from curvematch.studies.curves import CANDIDATE_KEY, candidate_samples, fingerprint, pack
 from curvematch.studies.kernels.neighbours import link_neighbours
-from curvematch.studies.tiles import lane_counts, tiled
+from curvematch.studies.tiles import tiled, with_lane_counts
 
 # Two curves with the same positions are linked if they differ by at most this much at each.
 LINK_DISTANCE = 0.05
@@ -79,7 +79,7 @@ def _strips(within: float) -> list[Column]:
 
 def _link_packed(curves: DataFrame, within: float) -> DataFrame:
     """Rows of a candidate, a `root` that it is connected to, and part of the count `n_near`, itself included."""
-    curves = curves.join(lane_counts(_SAME_POSITIONS, curves), _SAME_POSITIONS)
+    (curves,) = with_lane_counts(_SAME_POSITIONS, curves)
     lanes = [F.pmod(strip, "n_lanes") for strip in _strips(within)]
     return tiled(
         curves.withColumn("lane", lanes[0]),

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from curvematch.runtime import union_all
+from curvematch.functions.sql_text import quoted
+from curvematch.runtime import materialize_if_any, union_all
 from curvematch.studies.kernels.packed import collect_tile
 
 # The number of samples, packed or not, that one side of a tile holds on average at most.
@@ -27,42 +28,47 @@ def tiled(
     """Run `kernel` so that any two rows with equal `keys` meet in exactly one tile.
 
     The result has the columns `passed` through from either side and those `added` by the kernel.
-    Both inputs are read twice.
+    Both inputs are weighed first, so materialize one that is costly to compute.
     """
-    keys = list(keys)
-    shape = _block_counts(keys, _n_left=left, _n_right=right).where("_n_left > 0 AND _n_right > 0")
-
-    def cut(side: DataFrame, own: str, other: str) -> DataFrame:
-        identity = [field.name for field in side.schema if not isinstance(field.dataType, ArrayType)]
-        return side.join(shape, keys).select(
-            *side.columns,
-            F.pmod(F.xxhash64(F.lit(own), *identity), f"_n{own}").alias(own),
-            F.explode(F.expr(f"sequence(0L, _n{other} - 1)")).alias(other),
-        )
-
     types = {field.name: field.dataType for field in [*right.schema, *left.schema]} | added
-    schema = StructType([StructField(name, types[name]) for name in dict.fromkeys([*passed, *added])])
-    tile = [*keys, "_left", "_right"]
-    lefts, rights = cut(left, "_left", "_right"), cut(right, "_right", "_left")
-    # Fresh names keep the two sides apart when they come from the same table.
-    rights = rights.toDF(*rights.columns)
-    return lefts.groupBy(*tile).cogroup(rights.groupBy(*tile)).applyInArrow(collect_tile(kernel, to_arrow_schema(schema)), schema)
+    schema = StructType([StructField(name, types[name]) for name in [*passed, *added]])
+    left, right = _with_block_counts(list(keys), [left, right])
+    tile = [*keys, "_block_0", "_block_1"]
+    lefts, rights = _cut(left, own=0, other=1), _cut(right, own=1, other=0)
+    # Naming the columns afresh keeps the two sides apart when they come from the same table.
+    tiles = lefts.groupBy(*tile).cogroup(rights.toDF(*rights.columns).groupBy(*tile))
+    return tiles.applyInArrow(collect_tile(kernel, to_arrow_schema(schema)), schema)
 
 
-def lane_counts(keys: Sequence[str], *sides: DataFrame) -> DataFrame:
-    """Per group, the number `n_lanes` of parts to deal it to so that each part is about one tile.
+def with_lane_counts(keys: Sequence[str], *sides: DataFrame) -> list[DataFrame]:
+    """Add to each side `n_lanes`, the number of parts to deal its group to so that a part fits one tile.
 
-    Callers whose rows only matter to rows near them split a group by that nearness, which copies nothing.
+    Callers whose rows matter only to rows near them split a group by that nearness, which copies nothing.
     """
-    names = [f"_n_{index}" for index in range(len(sides))]
-    counts = _block_counts(list(keys), **dict(zip(names, sides, strict=True)))
-    return counts.selectExpr(*keys, f"2 * greatest({', '.join(names)}, 1) - 1 AS n_lanes")
-
-
-def _block_counts(keys: list[str], **sides: DataFrame) -> DataFrame:
-    together = union_all(side.select(*keys, _weight(side).alias(name)) for name, side in sides.items())
-    return together.groupBy(*keys).agg(*(F.ceil(F.sum(name) / SAMPLES_PER_BLOCK).alias(name) for name in sides))
-
-
-def _weight(side: DataFrame) -> Column:
-    return F.size("xs") if "xs" in side.columns else F.lit(1)
+    counted = _with_block_counts(list(keys), sides)
+    return [side.selectExpr("* EXCEPT (_n_blocks)", "2 * array_max(_n_blocks) - 1 AS n_lanes") for side in counted]
+
+
+def _with_block_counts(keys: list[str], sides: Sequence[DataFrame]) -> list[DataFrame]:
+    """Add the array `_n_blocks`: how many blocks the row's group fills on each side."""
+    weights = union_all(
+        side.select(*keys, (F.size("xs") if "xs" in side.columns else F.lit(1)).alias(f"weight_{index}"))
+        for index, side in enumerate(sides)
+    )
+    counts = ", ".join(f"greatest(ceil(sum(weight_{index}) / {SAMPLES_PER_BLOCK}), 1)" for index in range(len(sides)))
+    groups = weights.groupBy(*keys).agg(F.expr(f"array({counts}) AS _n_blocks"))
+    large = materialize_if_any(groups.where("array_max(_n_blocks) > 1"))
+    single = F.expr(f"array_repeat(1L, {len(sides)})")
+    if large is None:
+        return [side.withColumn("_n_blocks", single) for side in sides]
+    return [side.join(large, keys, "left").withColumn("_n_blocks", F.ifnull("_n_blocks", single)) for side in sides]
+
+
+def _cut(side: DataFrame, own: int, other: int) -> DataFrame:
+    """Put each row into one block of its own side, and send it to every block of the other."""
+    identity = [field.name for field in side.schema if not isinstance(field.dataType, ArrayType)]
+    return side.selectExpr(
+        "* EXCEPT (_n_blocks)",
+        f"pmod(xxhash64({own}, {', '.join(map(quoted, identity))}), _n_blocks[{own}]) AS _block_{own}",
+        f"explode(sequence(0L, _n_blocks[{other}] - 1)) AS _block_{other}",
+    )
