@@ -1,0 +1,37 @@
+"""Match measured series to a catalogue of curves, and label points against the chosen curves, on Spark."""
+
+from curvematch.errors import ConfigurationError, DataLoadError, TableError
+from curvematch.operators.assignment import assign_points
+from curvematch.operators.catalogue import Catalogue
+from curvematch.operators.model import Model
+from curvematch.operators.selection import FitInputs, fit_model, select_best_fit
+from curvematch.plans.analysis import AnalysisStore, analyse_tables
+from curvematch.plans.csv_analysis import analyse_csv_folders, analyse_files
+from curvematch.plans.loading import fit_and_save, load_model, read_fit_inputs
+from curvematch.plans.submissions import analyse_submissions
+from curvematch.runtime import build_session
+from curvematch.studies.assignment import study_assign_points
+from curvematch.studies.selection import study_best_fit
+
+__all__ = [
+    "AnalysisStore",
+    "Catalogue",
+    "ConfigurationError",
+    "DataLoadError",
+    "FitInputs",
+    "Model",
+    "TableError",
+    "analyse_csv_folders",
+    "analyse_files",
+    "analyse_submissions",
+    "analyse_tables",
+    "assign_points",
+    "build_session",
+    "fit_and_save",
+    "fit_model",
+    "load_model",
+    "read_fit_inputs",
+    "select_best_fit",
+    "study_assign_points",
+    "study_best_fit",
+]

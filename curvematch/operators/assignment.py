@@ -81,7 +81,10 @@ def assign_points(points: DataFrame, model: Model, factor: float = TOLERANCE_FAC
     A series accepts a point that lies within `factor` times its largest deviation of its chosen curve,
     at exactly the point's x. Both columns are null if no series does.
     """
-    return with_bands(points, model).select(*points.columns, *label_columns(model, factor))
+    # The caller's other columns travel under names that cannot clash with those that labelling adds.
+    names = [name if name in (*model.keys, "x", "y") else f"_own_{index}" for index, name in enumerate(points.columns)]
+    labelled = with_bands(points.toDF(*names), model).select(*names, *label_columns(model, factor))
+    return labelled.toDF(*points.columns, *LABEL_COLUMNS)
 
 
 def points_for_curve(points: DataFrame, model: Model, name: str) -> DataFrame:

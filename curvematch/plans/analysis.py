@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from curvematch.functions.sql_text import quoted
 from curvematch.operators.assignment import POINT_COLUMNS, assign_points
 from curvematch.operators.catalogue import Catalogue
-from curvematch.operators.model import MODEL_SCHEMA
+from curvematch.operators.model import MODEL_SCHEMA, Model
 from curvematch.operators.ordering import with_row_ids
 from curvematch.operators.reports import label_counts
 from curvematch.operators.selection import FitInputs, select_best_fit
@@ -73,6 +73,19 @@ class AnalysisStore:
         """A stored table. Raises `TableError` if no analysis has created it."""
         return Table(self.spark, f"{self.output}/{name}").read()
 
+    def fit_inputs(self) -> FitInputs:
+        """The stored inputs, with their ids as `row_id`."""
+        training = self.read("training_data").withColumnRenamed("id", "row_id")
+        sheets = self.read("ideal_functions").withColumnRenamed("id", "row_id")
+        return FitInputs(self.read("fit_runs"), training, Catalogue.from_sheets(sheets))
+
+    def model(self) -> Model:
+        return self.fit_inputs().model_of(self.read("model"))
+
+    def labelled(self) -> DataFrame:
+        """The stored results, with their ids as `point_id`."""
+        return self.read("test_results").withColumnRenamed("id", "point_id")
+
     def sql(self, text: str) -> DataFrame:
         """Run a query in which the stored tables go by their names.
 

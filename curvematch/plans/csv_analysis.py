@@ -9,7 +9,7 @@ from curvematch.operators.assignment import LABELLED_SCHEMA, assign_points
 from curvematch.operators.ordering import with_row_ids
 from curvematch.operators.selection import fit_model
 from curvematch.plans.analysis import AnalysisInputs, AnalysisReport, AnalysisStore, run_analysis
-from curvematch.plans.publishing import publish_reports
+from curvematch.plans.publishing import publish_analysis
 from curvematch.runtime import materialize, run_together
 from curvematch.schemas import IDEAL_FUNCTIONS, TEST_POINTS, TRAINING_DATA, doubles, schema
 from curvematch.sources.csv_files import FILE_ORDER, read_csv, read_header
@@ -37,11 +37,9 @@ def analyse_files(spark: SparkSession, train: str, ideal: str, test: str, output
         f"{_curve_order(training, 'train')} AS series_order",
         f"{_curve_order(sheet, 'ideal')} AS candidate_order",
     )
-    inputs, store = AnalysisInputs(runs, training, sheet, points), AnalysisStore(spark, output)
-    run_analysis(inputs, store)
-    fit_inputs = inputs.for_fit()
-    labelled = store.read("test_results").withColumnRenamed("id", "point_id")
-    publish_reports(fit_inputs, fit_inputs.model_of(store.read("model")), labelled, f"{output}/reports")
+    store = AnalysisStore(spark, output)
+    run_analysis(AnalysisInputs(runs, training, sheet, points), store)
+    publish_analysis(store)
     return store.report()
 
 

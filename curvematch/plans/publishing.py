@@ -7,27 +7,34 @@ from pyspark.sql import functions as F
 
 from curvematch.operators import reports
 from curvematch.operators.model import Model
+from curvematch.operators.pages import result_pages
 from curvematch.operators.selection import FitInputs
+from curvematch.plans.analysis import AnalysisStore
 from curvematch.runtime import run_together, union_all
 from curvematch.sources.tables import Table, by_id
 
 REPORTS = ("fit_report", "fit_overlay", "run_summary", "assignment_layers")
+PAGES = "result_pages"
 
 
 def publish_reports(inputs: FitInputs, model: Model, labelled: DataFrame, output: str) -> None:
     """Replace the four `REPORTS` under `output`. All rest on the same model and labels."""
-    spark = labelled.sparkSession
     frames = (
         reports.fit_report(model),
         reports.fit_overlay(inputs, model),
         reports.run_summary(model, labelled),
         reports.assignment_layers(model, labelled),
     )
-    writes = [
-        partial(Table(spark, f"{output}/{name}", frame.schema, by_id("run_id")).replace, frame)
-        for name, frame in zip(REPORTS, frames, strict=True)
-    ]
-    run_together(spark, *writes)
+    writes = [partial(_publish, frame, f"{output}/{name}") for name, frame in zip(REPORTS, frames, strict=True)]
+    run_together(labelled.sparkSession, *writes)
+
+
+def publish_analysis(analysis: AnalysisStore) -> None:
+    """Write the reports of a stored analysis, and its `PAGES`, to the folder `reports` beside its tables."""
+    inputs, model, labelled = analysis.fit_inputs(), analysis.model(), analysis.labelled()
+    output = f"{analysis.output}/reports"
+    publish_reports(inputs, model, labelled, output)
+    _publish(result_pages(inputs, model, labelled), f"{output}/{PAGES}")
 
 
 def fetch_run(spark: SparkSession, output: str, report: str, run_id: int) -> DataFrame:
@@ -41,3 +48,7 @@ def list_reports(spark: SparkSession, output: str) -> DataFrame:
     """The number of rows that each published report has for each run."""
     rows = [Table(spark, f"{output}/{name}").read().select(F.lit(name).alias("report"), "run_id") for name in REPORTS]
     return union_all(rows).groupBy("report", "run_id").agg(F.count("*").alias("n_rows"))
+
+
+def _publish(report: DataFrame, location: str) -> None:
+    Table(report.sparkSession, location, report.schema, by_id("run_id")).replace(report)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curvematch.operators import reports
-from curvematch.operators.assignment import POINT_COLUMNS, assign_points
+from curvematch.operators import pages, reports
+from curvematch.operators.assignment import assign_points
 from curvematch.operators.selection import fit_model
 from curvematch.plans import publishing
 from curvematch.plans.loading import read_fit_inputs
@@ -104,11 +104,18 @@ def deviation_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.deviation_quantiles(labelled)
 
 
+def result_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every run's result page as HTML, with its fits, totals and charts."""
+    inputs = read_fit_inputs(spark, folder)
+    model = fit_model(inputs)
+    return pages.result_pages(inputs, model, assign_points(read_points(spark, folder), model))
+
+
 def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write the four reports of the result page, and list how many rows each has per run."""
     inputs, output = read_fit_inputs(spark, folder), scratch_folder(spark, "reports")
     model = fit_model(inputs)
-    publishing.publish_reports(inputs, model, assign_points(read_points(spark, folder).select(*POINT_COLUMNS), model), output)
+    publishing.publish_reports(inputs, model, assign_points(read_points(spark, folder), model), output)
     return publishing.list_reports(spark, output)
 
 

@@ -24,19 +24,18 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """The rows as plain tuples, with instants as naive UTC times."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = [
-        [value.replace(tzinfo=None) if isinstance(value, datetime) else value for value in column.to_pylist()]
-        for column in table.columns
-    ]
-    return list(zip(*columns, strict=True))
+    if isinstance(result, DataFrame):
+        result = result.toArrow()
+    if isinstance(result, pa.Table):
+        result = zip(*(column.to_pylist() for column in result.columns), strict=True)
+    return [tuple(cell.replace(tzinfo=None) if isinstance(cell, datetime) else cell for cell in row) for row in result]
 
 
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """The same rows in any order. Floats may differ by rounding; NaN equals nothing."""
-    got, wanted = (sorted(rows_of(side) if isinstance(side, DataFrame) else side, key=_sort_key) for side in (actual, expected))
+    got, wanted = (sorted(rows_of(side), key=_sort_key) for side in (actual, expected))
     for row, other in zip(got, wanted, strict=False):
         assert row == other or len(row) == len(other) and all(map(_agree, row, other)), f"{row} instead of {other}"
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
