@@ -37,9 +37,17 @@ class Location:
         self._system.mkdirs(target._path.getParent())
         return not target.exists() and self._system.rename(self._path, target._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a folder that does not exist yet and have it removed when the application ends."""
+
+class TemporaryFolder(Location):
+    """A folder that is created here, never an existing one, and is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self.exists():
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(path)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -28,7 +28,7 @@ def column(value: Column | str) -> Column:
 
 
 def nan_to_null(value: Column | str) -> Column:
-    return F.nanvl(column(value), F.lit(None))
+    return F.nanvl(column(value), F.expr("double(NULL)"))
 
 
 def canonical(value: Column | str) -> Column:

@@ -15,6 +15,7 @@ from curvematch.functions.numeric import TOLERANCE_FACTOR, residual, round_devia
 from curvematch.functions.sql_text import finite
 from curvematch.operators.catalogue import value_in
 from curvematch.operators.model import Band, Model
+from curvematch.operators.skew import join_per_key
 from curvematch.schemas import DOUBLE, STRING, TEST_POINTS, require_columns, schema
 
 POINT_COLUMNS = ("point_id", "run_id", "x", "y")
@@ -48,7 +49,13 @@ class Nearest:
 def with_run_bands(points: DataFrame, model: Model) -> DataFrame:
     """Add the run's `catalogue_id`, and the slot and largest deviation of every band."""
     require_columns(points, [*model.keys, "x", "y"], "test_points")
-    return points.withColumns(without_nan("x", "y")).join(model.side_by_side(), list(model.keys), "left")
+    points = points.withColumns(without_nan("x", "y"))
+    return join_per_key(points, model.side_by_side(), model.keys, "left", spread_by=["x", "y"])
+
+
+def of_runs(points: DataFrame, runs: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The points whose `run_id` occurs in `runs`, or with "left_anti" the others."""
+    return join_per_key(points, runs.select("run_id").distinct(), ["run_id"], how, spread_by=["x", "y"])
 
 
 def with_values(located: DataFrame, model: Model) -> DataFrame:
@@ -90,14 +97,15 @@ def assign_points(points: DataFrame, model: Model, factor: float = TOLERANCE_FAC
 def points_for_curve(points: DataFrame, model: Model, name: str) -> DataFrame:
     """The points assigned to the curve called `name`, with the catalogue that gives the name its meaning."""
     named = F.col("ideal_func_no") == name
-    possible = points.join(model.rows.where(named), "run_id", "left_semi")
+    possible = of_runs(points, model.rows.where(named))
     labelled = with_bands(possible, model).select("point_id", "run_id", "catalogue_id", "x", "y", *label_columns(model))
     return labelled.where(named).drop("ideal_func_no")
 
 
 def point_lookup(points: DataFrame, model: Model, factor: float = TOLERANCE_FACTOR) -> DataFrame:
     """The comparison behind each label: one row per point on the grid and series with a chosen curve."""
-    located = model.catalogue.lookup(points.select(*POINT_COLUMNS).join(model.listed("max_dev"), "run_id"), "inner")
+    modelled = join_per_key(points.select(*POINT_COLUMNS), model.listed("max_dev"), ["run_id"], spread_by=["point_id"])
+    located = model.catalogue.lookup(modelled, "inner")
     distance = F.abs(residual("y", value_in("slot")))
     threshold = F.col("max_dev") * factor
     return located.select("point_id", "y", "curves", F.inline("series")).select(

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from curvematch.functions.numeric import canonical, nan_to_null
 from curvematch.functions.sql_text import quoted, string_array
+from curvematch.operators.skew import cut_into_tiles
 from curvematch.runtime import materialize
 from curvematch.schemas import CANDIDATES, require_columns
 
 # The most catalogue values (64 MB) that are held as a hash table, whether broadcast or in one task.
 MAX_HASHED_VALUES = 8_000_000
 
+# Repeating curves along a grid multiplies rows, so both are cut into blocks of this many.
+ROWS_PER_TILE_SIDE = 1000
+
 
 @dataclass(frozen=True)
 class Catalogue:
@@ -59,9 +63,11 @@ class Catalogue:
     def along_grid(self, rows: DataFrame) -> DataFrame:
         """Repeat each row at every `x` of its `catalogue_id`, with the candidates' values there."""
         if self.join_hint == "broadcast":
-            return rows.hint("rebalance").join(F.broadcast(self.grid), "catalogue_id")
-        # Either side may be heavy in one catalogue; a merge join spills, and Spark splits its skewed parts.
-        return rows.join(self.grid.hint("merge"), "catalogue_id")
+            # Few rows become many here, so they are spread first, whatever their size.
+            return rows.repartition(_n_partitions(rows)).join(F.broadcast(self.grid), "catalogue_id")
+        rows, grid, tile = cut_into_tiles(rows, self.grid, ["catalogue_id"], ROWS_PER_TILE_SIDE)
+        spread = rows.repartition(_n_partitions(rows), *tile)
+        return spread.join(grid.hint("merge"), tile).drop(*tile[1:])
 
     def name_of(self, slot: str) -> Column:
         """The name of the candidate in `slot`, an SQL expression."""
@@ -85,5 +91,8 @@ def _join_hint(sheets: DataFrame, n_candidates: int) -> str:
     n_values = sheets.count() * (n_candidates + 2)
     if n_values <= MAX_HASHED_VALUES:
         return "broadcast"
-    n_partitions = int(sheets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return "shuffle_hash" if n_values <= MAX_HASHED_VALUES * n_partitions else "merge"
+    return "shuffle_hash" if n_values <= MAX_HASHED_VALUES * _n_partitions(sheets) else "merge"
+
+
+def _n_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -9,10 +9,11 @@ from pyspark.sql.types import StructType
 
 from curvematch.functions.numeric import canonical, nan_to_null, without_nan
 from curvematch.operators import scoring
-from curvematch.operators.assignment import LABEL_COLUMNS, assign_points
+from curvematch.operators.assignment import LABEL_COLUMNS, assign_points, of_runs
 from curvematch.operators.model import MODEL_SCHEMA, Model
 from curvematch.operators.ordering import GreatestBefore, GroupSize, LeastAfter, in_order, row_number
 from curvematch.operators.selection import FitInputs, model_rows
+from curvematch.operators.skew import join_per_key
 from curvematch.runtime import materialize
 from curvematch.schemas import BIGINT, SERIES, TIMESTAMP, require_columns, schema
 
@@ -21,6 +22,19 @@ VERSIONED_MODEL_SCHEMA = StructType([*MODEL_SCHEMA, *schema(version=BIGINT, mode
 
 _READING = ["run_id", "x"]
 
+# The tree is numbered like a heap: the root is 1, node n has the children 2n and 2n + 1, and version v is
+# the leaf n_leaves + v. A reading that no correction touches goes to the root.
+_LEVELS = "sequence(0, length(bin(n_leaves)) - 1)"
+_PATH_TO_ROOT = f"transform({_LEVELS}, level -> shiftright(n_leaves + version, level))"
+_COVERING_NODES = f"""
+    if(n_leaves IS NULL, array(1L), array_compact(flatten(transform(
+        transform({_LEVELS}, level -> named_struct(
+            'low', shiftright(n_leaves + version - 1, level) + 1,
+            'high', shiftright(n_leaves + ifnull(until, n_leaves), level))),
+        ends -> array(
+            if(ends.low < ends.high AND ends.low % 2 = 1, ends.low, NULL),
+            if(ends.low < ends.high AND ends.high % 2 = 1, ends.high - 1, NULL))))))"""
+
 
 def addressed(corrections: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
     """The corrections that name an x, with NaN as null."""
@@ -73,24 +87,25 @@ def model_versions(inputs: FitInputs, corrections: DataFrame) -> DataFrame:
     changes = materialize(changes.join(starts, ["run_id", "issued_at"]))
     added = standing(in_order(changes, _READING, ["version"], until=LeastAfter(F.col("version"))))
     first_changes = changes.groupBy(*_READING).agg(F.min("version").alias("until"), F.max("n_leaves").alias("n_leaves"))
-    catalogues = inputs.runs.select("run_id", "catalogue_id")
+    added = join_per_key(added, inputs.runs.select("run_id", "catalogue_id"), ["run_id"], spread_by=["correction_id"])
     spans = (
         inputs.readings()
         .join(first_changes, _READING, "left")
         .withColumn("version", F.lit(0))
-        .unionByName(added.join(catalogues, "run_id"), allowMissingColumns=True)
+        .unionByName(added, allowMissingColumns=True)
     )
     in_nodes = scoring.align(spans, inputs.catalogue).withColumn("node", F.explode(F.expr(_COVERING_NODES)))
     node_scores = scoring.score(in_nodes, inputs.series, ["run_id", "node"])
 
-    versions = (
+    later = join_per_key(starts, inputs.runs, ["run_id"], "left", spread_by=["version"])
+    versions = materialize(
         inputs.runs.join(starts.where("version = 1").select("run_id", "n_leaves"), "run_id", "left")
         .withColumns({"version": F.lit(0), "n_leaves": F.ifnull("n_leaves", F.lit(1))})
-        .unionByName(starts.join(inputs.runs, "run_id", "left"), allowMissingColumns=True)
+        .unionByName(later, allowMissingColumns=True)
         .withColumnRenamed("issued_at", "model_at")
     )
     paths = versions.selectExpr(*VERSION_KEY, f"explode({_PATH_TO_ROOT}) AS node")
-    scores = scoring.add_up(paths.join(node_scores, ["run_id", "node"]), VERSION_KEY)
+    scores = scoring.add_up(join_per_key(paths, node_scores, ["run_id", "node"], spread_by=["version"]), VERSION_KEY)
     rows = model_rows(replace(inputs, runs=versions), scores, VERSION_KEY)
     return rows.join(versions.select(*VERSION_KEY, "model_at"), list(VERSION_KEY))
 
@@ -102,11 +117,11 @@ def assign_as_of(points: DataFrame, versions: Model) -> DataFrame:
         "run_id", "model_at AS received_at", "struct(version, model_at) AS _start"
     )
     # A start has no point id, so it sorts before the points received at the same instant.
-    timeline = points.join(starts, "run_id", "left_semi").unionByName(starts, allowMissingColumns=True)
+    timeline = of_runs(points, starts).unionByName(starts, allowMissingColumns=True)
     dated = in_order(timeline, ["run_id"], ["received_at", "point_id"], _in_force=GreatestBefore(F.col("_start")))
     placed = (
         dated.where("_start IS NULL")
-        .unionByName(points.join(starts, "run_id", "left_anti"), allowMissingColumns=True)
+        .unionByName(of_runs(points, starts, "left_anti"), allowMissingColumns=True)
         .selectExpr(*points.columns, "ifnull(_in_force.version, 0) AS version", "_in_force.model_at AS model_at")
     )
     return assign_points(placed, versions).select(*points.columns, "model_at", *LABEL_COLUMNS)
@@ -115,17 +130,3 @@ def assign_as_of(points: DataFrame, versions: Model) -> DataFrame:
 def _latest(corrections: DataFrame, *keys: str) -> DataFrame:
     winner = F.expr("max_by(struct(*), struct(issued_at, correction_id)) AS latest")
     return corrections.groupBy(*keys).agg(winner).select("latest.*")
-
-
-# The tree is numbered like a heap: the root is 1, node n has the children 2n and 2n + 1, and version v is
-# the leaf n_leaves + v. A reading that no correction touches goes to the root.
-_LEVELS = "sequence(0, length(bin(n_leaves)) - 1)"
-_PATH_TO_ROOT = f"transform({_LEVELS}, level -> shiftright(n_leaves + version, level))"
-_COVERING_NODES = f"""
-    if(n_leaves IS NULL, array(1L), array_compact(flatten(transform(
-        transform({_LEVELS}, level -> named_struct(
-            'low', shiftright(n_leaves + version - 1, level) + 1,
-            'high', shiftright(n_leaves + ifnull(until, n_leaves), level))),
-        ends -> array(
-            if(ends.low < ends.high AND ends.low % 2 = 1, ends.low, NULL),
-            if(ends.low < ends.high AND ends.high % 2 = 1, ends.high - 1, NULL))))))"""

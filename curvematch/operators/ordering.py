@@ -146,7 +146,9 @@ def in_order(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **scan
 
     chunk = [*keys, "_chunk"]
     summaries = (
-        chunked.where("_was_cut").groupBy(*chunk).agg(*(scan.summary(order).alias(name) for name, scan in scans.items()))
+        chunked.where("_was_cut").groupBy(*chunk).agg(
+            *(scan.summary(order).alias(name) for name, scan in scans.items())
+        )
     )
     chunks = Window.partitionBy(*keys)
     carried = summaries.select(
@@ -154,7 +156,9 @@ def in_order(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **scan
     )
     rows = Window.partitionBy(*chunk)
     return (
-        chunked.withColumns({name: scan.local(rows, order) for name, scan in scans.items()})
+        # Stated outright, since rows that are already partitioned by `keys` would otherwise stay as they are.
+        chunked.repartition(*chunk)
+        .withColumns({name: scan.local(rows, order) for name, scan in scans.items()})
         .join(F.broadcast(carried), chunk, "left")
         .withColumns({name: scan.combine(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()})
         .drop("_chunk", "_was_cut", *(f"_carried_{name}" for name in scans))

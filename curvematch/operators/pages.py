@@ -12,6 +12,7 @@ from curvematch.functions.sql_text import string, string_array
 from curvematch.operators import reports
 from curvematch.operators.model import Model
 from curvematch.operators.selection import FitInputs
+from curvematch.operators.skew import join_per_key
 from curvematch.runtime import materialize
 
 WIDTH = 240
@@ -24,7 +25,8 @@ GREY = "#898781"
 _STYLE = (
     "body{font:14px system-ui,sans-serif;color:#0b0b0b;background:#fcfcfb;max-width:1000px;margin:2em auto}"
     "figure{display:inline-block;width:47%;margin:1%}figure.points{width:97%}"
-    "svg{display:block;border:1px solid #e1e0d9;margin:4px 0}small{color:#52514e}th,td{padding:2px 12px;text-align:right}"
+    "svg{display:block;border:1px solid #e1e0d9;margin:4px 0}small{color:#52514e}"
+    "th,td{padding:2px 12px;text-align:right}"
     "path{fill:none;stroke-linecap:round;stroke-linejoin:round;stroke-width:2;vector-effect:non-scaling-stroke}"
     "path.matched,path.unmatched{stroke-width:8}path.unmatched{stroke-width:5;stroke-linecap:square}"
 )
@@ -57,7 +59,9 @@ def result_pages(inputs: FitInputs, model: Model, labelled: DataFrame) -> DataFr
         .selectExpr("*", "min(series_rank) OVER (PARTITION BY run_id, ideal_func_no) AS first_rank")
         .selectExpr("*", colour)
     )
-    cells = ", ".join(_escaped(f"ifnull({name}, '-')") for name in ("series_name", "ideal_func_no", "sse_text", "max_dev_text"))
+    cells = ", ".join(
+        _escaped(f"ifnull({name}, '-')") for name in ("series_name", "ideal_func_no", "sse_text", "max_dev_text")
+    )
     fit_row = f"format_string({string(_FIT_ROW)}, if(ideal_func_no IS NULL, 'transparent', colour), {cells})"
     tables = fits.groupBy("run_id").agg(F.expr(f"{_joined(fit_row, 'series_rank')} AS fits"))
 
@@ -77,7 +81,7 @@ def result_pages(inputs: FitInputs, model: Model, labelled: DataFrame) -> DataFr
 def _marks(inputs: FitInputs, model: Model, labelled: DataFrame) -> DataFrame:
     """Everything to be drawn, as the `x` and `y` of a layer in a panel."""
     panels = model.rows.selectExpr("run_id", "series_name", "series_rank AS panel")
-    overlays = reports.fit_overlay(inputs, model).join(panels, ["run_id", "series_name"])
+    overlays = join_per_key(reports.fit_overlay(inputs, model), panels, ["run_id", "series_name"], spread_by=["x"])
     fits = overlays.selectExpr("*", "stack(2, 'series', y_series, 'curve', y_candidate) AS (layer, y)")
     points = reports.assignment_layers(model, labelled).withColumn("panel", F.lit(_POINTS_PANEL))
     return fits.select(*_TRACE, "x", "y").unionByName(points.select(*_TRACE, "x", "y"))
@@ -93,7 +97,7 @@ def _charts(marks: DataFrame, fits: DataFrame) -> DataFrame:
     extents = materialize(marks.groupBy(*_PANEL).agg(*ends))
     # A line keeps its highest and lowest pixel in every column; points keep each pixel that they hit.
     pixels = (
-        marks.join(extents, _PANEL)
+        join_per_key(marks, extents, _PANEL, spread_by=["x", "y"])
         .selectExpr(*_TRACE, "is_line", f"{_pixel('x', WIDTH)} AS px", f"{HEIGHT} - {_pixel('y', HEIGHT)} AS py")
         .groupBy(*_TRACE, "is_line", "px", F.expr("if(is_line, NULL, py) AS dot"))
         .agg(F.min("py").alias("top"), F.max("py").alias("bottom"))

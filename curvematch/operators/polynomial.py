@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from curvematch.functions.numeric import is_finite, square
 from curvematch.operators.selection import FitInputs, select_best_fit, unfold_series
+from curvematch.operators.skew import join_per_key
 from curvematch.runtime import materialize
 
 _SERIES = ["run_id", "series_name"]
@@ -24,21 +25,25 @@ def polynomial_fit(inputs: FitInputs) -> DataFrame:
     samples = samples.where(is_finite("x") & is_finite("y_series"))
     cubics = materialize(_solve(_normal_equations(samples)))
     error = F.expr("y_series - (c0 + x * (c1 + x * (c2 + x * c3)))")
-    errors = samples.join(cubics, _SERIES).groupBy(*_SERIES).agg(F.sum(square(error)).alias("sse"))
+    errors = _beside(samples, cubics).groupBy(*_SERIES).agg(F.sum(square(error)).alias("sse"))
     winners = select_best_fit(inputs).selectExpr(*_SERIES, "ideal_func_no", "sse AS catalogue_sse")
     return cubics.join(errors, _SERIES).join(winners, _SERIES)
 
 
+def _beside(samples: DataFrame, figures: DataFrame) -> DataFrame:
+    return join_per_key(samples, figures, _SERIES, spread_by=["x", "y_series"])
+
+
 def _normal_equations(samples: DataFrame) -> DataFrame:
     """Per series, the nodes and the upper triangle `m<i><j>`, whose column 4 is the right-hand side."""
     ends = samples.groupBy(*_SERIES).agg(F.min("x").alias("a"), F.max("x").alias("b"))
     middle = F.expr("max_by(x, (x - a) * (b - x)) AS c")
-    nodes = materialize(samples.join(materialize(ends), _SERIES).groupBy(*_SERIES, "a", "b").agg(middle))
+    nodes = materialize(_beside(samples, materialize(ends)).groupBy(*_SERIES, "a", "b").agg(middle))
     terms = [*_BASIS, "y_series"]
     sums = [F.expr(f"sum(({terms[i]}) * ({terms[j]})) AS m{i}{j}") for i in _TERMS for j in range(i, len(terms))]
     has_fourth_position = F.expr("any(x <> a AND x <> b AND x <> c) AS is_determined")
     return (
-        samples.join(nodes, _SERIES)
+        _beside(samples, nodes)
         .groupBy(*_SERIES, "a", "b", "c")
         .agg(F.count("*").alias("n_samples"), has_fourth_position, *sums)
         .where("is_determined")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from curvematch.functions.sql_text import quoted, string
 from curvematch.operators import scoring
-from curvematch.operators.assignment import Nearest, with_bands
+from curvematch.operators.assignment import Nearest, of_runs, with_bands
 from curvematch.operators.model import Model
 from curvematch.operators.selection import FitInputs, model_rows, score_pairs
+from curvematch.operators.skew import join_per_key
 from curvematch.runtime import materialize, union_all
 
 CLIP_SIGMAS = 3.0
@@ -34,7 +35,9 @@ def clipped_best_fit(inputs: FitInputs, sigmas: float = CLIP_SIGMAS, max_passes:
         best = scoring.winners(scoring.score(kept, inputs.series, measures=measures))
         best = materialize(best.withColumn("cutoff", sigmas * F.sqrt(F.expr("sse / n_overlap"))))
         pass_no = len(passes) + 1
-        passes.append(best.selectExpr("*", f"{pass_no} AS pass_no", f"max_dev > cutoff AND {pass_no < max_passes} AS drops"))
+        passes.append(
+            best.selectExpr("*", f"{pass_no} AS pass_no", f"max_dev > cutoff AND {pass_no < max_passes} AS drops")
+        )
         dropping = passes[-1].where("drops")
         if dropping.isEmpty():
             break
@@ -97,7 +100,8 @@ def refine_fit_with_points(inputs: FitInputs, points: DataFrame, max_passes: int
         current = passes[-1].join(changed, "run_id", "left_semi")
 
     outcome = "struct(first_func_no, ideal_func_no, sse, ifnull(n_points, 0) AS n_points, n_rounds)"
-    return union_all(passes).groupBy(*_SERIES).agg(F.expr(f"max_by({outcome}, n_rounds) AS last")).select(*_SERIES, "last.*")
+    latest = union_all(passes).groupBy(*_SERIES).agg(F.expr(f"max_by({outcome}, n_rounds) AS last"))
+    return latest.select(*_SERIES, "last.*")
 
 
 def _score_matched(points: DataFrame, model: Model, inputs: FitInputs) -> DataFrame:
@@ -111,7 +115,7 @@ def _score_matched(points: DataFrame, model: Model, inputs: FitInputs) -> DataFr
         labelled = with_bands(rows, model).where(nearest.exists)
         return labelled.selectExpr("run_id", "y", "curves", f"{nearest.rank} AS series_rank")
 
-    wanted = points.select("run_id", "x", "y").join(model.rows, "run_id", "left_semi")
+    wanted = of_runs(points.select("run_id", "x", "y"), model.rows)
     aligned = scoring.by_run(wanted, model.catalogue, matched)
     scores = scoring.score(aligned, ["y"], parts=["series_rank"], measures=measures)
     names = inputs.every_series().select("run_id", "series_rank", "series_name")
@@ -126,4 +130,5 @@ def _clip(aligned: DataFrame, dropping: DataFrame, series: Sequence[str]) -> Dat
         cut, value = f"cuts[{string(name)}]", quoted(name)
         beyond = f"nanvl(abs({value} - curves[{cut}.slot]), NULL) > {cut}.cutoff"
         values.append(f"if({cut} IS NULL OR {beyond}, NULL, {value}) AS {value}")
-    return aligned.join(dropping.groupBy("run_id").agg(cuts), "run_id").selectExpr("run_id", *values, "curves")
+    with_cuts = join_per_key(aligned, dropping.groupBy("run_id").agg(cuts), ["run_id"], spread_by=["row_id"])
+    return with_cuts.selectExpr("run_id", "row_id", *values, "curves")

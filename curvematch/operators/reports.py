@@ -7,6 +7,7 @@ from curvematch.functions.numeric import is_finite
 from curvematch.operators.catalogue import value_in
 from curvematch.operators.model import Model
 from curvematch.operators.selection import FitInputs, value_of_series
+from curvematch.operators.skew import join_per_key
 from curvematch.runtime import materialize
 
 X_BINS = 64
@@ -38,13 +39,13 @@ def fit_overlay(inputs: FitInputs, model: Model) -> DataFrame:
     """Each series beside its winner: every reading, and every grid position that has no reading."""
     runs = model.listed("ideal_func_no")
     readings = inputs.readings()
-    read = model.catalogue.lookup(readings.join(runs.drop("catalogue_id"), "run_id"))
+    read = model.catalogue.lookup(join_per_key(readings, runs.drop("catalogue_id"), ["run_id"], spread_by=["row_id"]))
     # Only the chosen values travel to the join with the readings, not those of all candidates.
     unread = (
         model.catalogue.along_grid(runs)
         .selectExpr("run_id", "x", "curves", "inline(series)")
         .select("run_id", "series_name", "x", "ideal_func_no", value_in("slot").alias("y_candidate"))
-        .join(readings, ["run_id", "x"], "left_anti")
+        .join(inputs.training.select("run_id", "x").distinct(), ["run_id", "x"], "left_anti")
     )
     return (
         read.selectExpr("*", "inline(series)")
@@ -115,7 +116,7 @@ def assignment_density(labelled: DataFrame, runs: DataFrame, x_bins: int = X_BIN
     ends = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in "xy" for end in ("min", "max")]
     extents = materialize(drawable.groupBy("run_id").agg(*ends).join(runs.select("run_id"), "run_id"))
     return (
-        drawable.join(extents, "run_id")
+        join_per_key(drawable, extents, ["run_id"], spread_by=["x", "y"])
         .groupBy(*_LAYER, bin_of("x", x_bins), bin_of("y", y_bins))
         .agg(F.count("*").alias("n_points"), F.max("delta_y").alias("max_delta_y"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curvematch.functions.sql_text import quoted, string_array
 from curvematch.operators.ordering import in_order, row_number
+from curvematch.operators.skew import join_per_key
 from curvematch.runtime import materialize
 from curvematch.schemas import CANDIDATES, require_columns
 from curvematch.studies.curves import candidate_samples
@@ -35,5 +36,6 @@ def to_sheets(candidates: DataFrame, names: Sequence[str] = CANDIDATES) -> DataF
     )
     cells = [F.expr(f"max(if(slot = {slot}, y, NULL)) AS {quoted(name)}") for slot, name in enumerate(names)]
     row = ["study_id", "sheet_no", "x"]
+    placed = join_per_key(candidate_samples(candidates), materialize(places), candidate, spread_by=["x"])
     # Samples are moved while they are narrow; aggregating first would shuffle nearly empty wide rows.
-    return candidate_samples(candidates).join(places, candidate).repartition(*row).groupBy(*row).agg(*cells)
+    return placed.repartition(*row).groupBy(*row).agg(*cells)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from curvematch.functions.numeric import TIE_MARGIN, is_finite
 from curvematch.functions.sql_text import quoted, string
 from curvematch.operators.catalogue import Catalogue
-from curvematch.runtime import gather
+from curvematch.operators.skew import gather
 
 # Maps the columns of the observed and the candidate value to a list of named SQL aggregates.
 Measures = Callable[[str, str], str]

@@ -11,6 +11,7 @@ from curvematch.functions.sql_text import quoted, string, string_array
 from curvematch.operators import scoring
 from curvematch.operators.catalogue import Catalogue, value_in
 from curvematch.operators.model import Model
+from curvematch.operators.skew import join_per_key
 from curvematch.runtime import materialize
 from curvematch.schemas import FIT_RUNS, SERIES, require_columns
 
@@ -37,11 +38,12 @@ class FitInputs:
         """The training rows that have an x and a known run, with that run's `catalogue_id`."""
         values = [nan_to_null(name).alias(name) for name in self.series]
         rows = self.training.select("run_id", "row_id", canonical("x").alias("x"), *values)
-        return rows.where("x IS NOT NULL").join(self.runs.select(*FIT_RUNS.names), "run_id")
+        runs = self.runs.select(*FIT_RUNS.names)
+        return join_per_key(rows.where("x IS NOT NULL"), runs, ["run_id"], spread_by=["row_id", "x"])
 
     def only(self, runs: DataFrame) -> "FitInputs":
         """The inputs of the runs whose `run_id` occurs in `runs`."""
-        return replace(self, runs=self.runs.join(runs, "run_id", "left_semi"))
+        return replace(self, runs=self.runs.join(runs.select("run_id").distinct(), "run_id", "left_semi"))
 
     def with_materialized_catalogue(self) -> "FitInputs":
         return replace(self, catalogue=self.catalogue.materialized())
@@ -122,7 +124,7 @@ def fit_model(inputs: FitInputs) -> Model:
 
 def residuals_against(readings: DataFrame, model: Model, series: Sequence[str], *columns: str) -> DataFrame:
     """One row per reading and series that has a `residual` against its winner, with the model's `columns`."""
-    chosen = readings.join(model.listed(*columns).drop("catalogue_id"), list(model.keys))
+    chosen = join_per_key(readings, model.listed(*columns).drop("catalogue_id"), model.keys, spread_by=["row_id"])
     return (
         model.catalogue.lookup(chosen, "inner")
         .selectExpr("*", "inline(series)")

@@ -102,9 +102,8 @@ def factor_for_coverage(points: DataFrame, model: Model, percents: Sequence[int]
         for band in model.bands()
     ]
     needs = with_bands(points, model).selectExpr("run_id", "point_id", f"least({', '.join(ratios)}, NULL) AS need")
-    ranked = in_order(
-        materialize(needs.where("need IS NOT NULL")), ["run_id"], ["need", "point_id"], place=row_number(), n=GroupSize()
-    )
+    needs = materialize(needs.where("need IS NOT NULL"))
+    ranked = in_order(needs, ["run_id"], ["need", "point_id"], place=row_number(), n=GroupSize())
     quantiles = ranked.groupBy("run_id").agg(
         F.count("*").alias("n_reachable"),
         *(F.expr(f"min(if(place * 100 >= n * {percent:d}, need, NULL)) AS factor_{percent}") for percent in percents),

@@ -9,6 +9,7 @@ from curvematch.functions.sql_text import double
 from curvematch.operators.assignment import Nearest, with_bands
 from curvematch.operators.model import Model
 from curvematch.operators.ordering import RunningSum, in_order
+from curvematch.operators.skew import join_per_key
 from curvematch.runtime import materialize, union_all
 from curvematch.schemas import require_columns
 
@@ -25,11 +26,8 @@ def unmatched_streaks(labelled: DataFrame, runs: DataFrame, min_points: int = MI
     """The unbroken stretches, in order of `measured_at`, of at least `min_points` unmatched points of a run."""
     require_columns(labelled, ["point_id", "measured_at"], "test_points")
     order = ["measured_at", "point_id"]
-    flagged = materialize(
-        labelled.where("measured_at IS NOT NULL")
-        .join(runs, "run_id", "left_semi")
-        .selectExpr("run_id", *order, "int(delta_y IS NOT NULL) AS matched")
-    )
+    timed = labelled.where("run_id IS NOT NULL AND measured_at IS NOT NULL")
+    flagged = materialize(timed.selectExpr("run_id", *order, "int(delta_y IS NOT NULL) AS matched"))
     # The points of a streak all come after the same number of matched points.
     return (
         in_order(flagged, ["run_id"], order, streak=RunningSum(F.col("matched")))
@@ -37,6 +35,7 @@ def unmatched_streaks(labelled: DataFrame, runs: DataFrame, min_points: int = MI
         .groupBy("run_id", "streak")
         .agg(F.min(F.struct(*order)).alias("first"), F.max(F.struct(*order)).alias("last"), F.count("*").alias("n"))
         .where(F.col("n") >= min_points)
+        .join(runs, "run_id", "left_semi")
         .selectExpr(
             "run_id",
             "first.point_id AS first_point_id",
@@ -79,8 +78,8 @@ def explain_unmatched(
     for pick_no in range(1, n_picks + 1):
         pick = materialize(_most_explaining(remaining).where(F.col("n_explained") >= min_explained))
         picks.append(pick.withColumn("pick_no", F.lit(pick_no)))
-        remaining = remaining.join(pick.select("run_id", "slot"), "run_id").where("NOT array_contains(slots, slot)")
-        remaining = remaining.drop("slot")
+        remaining = join_per_key(remaining, pick.select("run_id", "slot"), ["run_id"], spread_by=["slots"])
+        remaining = remaining.where("NOT array_contains(slots, slot)").drop("slot")
     name = model.catalogue.name_of("slot").alias("ideal_func_no")
     return union_all(picks).select("run_id", "pick_no", name, "n_explained", "n_left")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curvematch.functions.numeric import canonical
 from curvematch.functions.sql_text import finite, quoted
+from curvematch.operators.skew import join_per_key
 from curvematch.runtime import union_all
 from curvematch.schemas import CANDIDATES, SERIES, TIMED_POINTS, require_columns
 
@@ -74,7 +75,7 @@ def table_shapes(runs: DataFrame, training: DataFrame, sheets: DataFrame, points
         "test": (points, "run_id", ("y",)),
     }
     shapes = [
-        runs.join(_shapes(frame, owner, values), owner, "left").selectExpr(
+        join_per_key(runs, _shapes(frame, owner, values), [owner], "left", spread_by=["run_id"]).selectExpr(
             "run_id",
             f"'{name}' AS input_name",
             "ifnull(n_rows, 0) AS n_rows",

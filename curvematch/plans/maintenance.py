@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curvematch.functions.numeric import without_nan
-from curvematch.operators.assignment import LABELLED_SCHEMA, assign_points
+from curvematch.operators.assignment import LABELLED_SCHEMA, assign_points, of_runs
 from curvematch.operators.corrections import addressed, apply_corrections, corrected_runs, standing, unaddressed
 from curvematch.operators.model import FIT_COLUMNS, Model
 from curvematch.operators.selection import FitInputs, select_best_fit
@@ -41,7 +41,9 @@ class TrainingStore:
         run_together(
             corrections.sparkSession,
             lambda: self.readings.merge(changes, revise),
-            lambda: self.quarantine.upsert(unaddressed(corrections).select(*changes.columns), ["run_id", "correction_id"]),
+            lambda: self.quarantine.upsert(
+                unaddressed(corrections).select(*changes.columns), ["run_id", "correction_id"]
+            ),
         )
 
     def read(self) -> DataFrame:
@@ -77,8 +79,10 @@ def reassign_points(results: Table, old: Model, new: Model) -> DataFrame:
     """
     decisive = [*_SERIES, "ideal_func_no", "max_dev"]
     runs = materialize(new.rows.select(*decisive).subtract(old.rows.select(*decisive)).select("run_id").distinct())
-    stored = results.read_near(runs).join(runs, "run_id", "left_semi")
-    relabelled = assign_points(stored.withColumnsRenamed({"ideal_func_no": "old_func_no", "delta_y": "old_delta_y"}), new)
+    stored = of_runs(results.read_near(runs), runs)
+    relabelled = assign_points(
+        stored.withColumnsRenamed({"ideal_func_no": "old_func_no", "delta_y": "old_delta_y"}), new
+    )
     changed = materialize(relabelled.where("ideal_func_no IS DISTINCT FROM old_func_no"))
     results.upsert(changed.select(*LABELLED_SCHEMA.names), ["run_id", "point_id"])
     change = F.when(F.isnull("old_func_no"), "gained").when(F.isnull("ideal_func_no"), "lost").otherwise("moved")

@@ -62,14 +62,16 @@ EXTRAPOLATED_MATCHES_SQL = f"""
 WITH {LABELLED}
 SELECT run_id, catalogue_id, n_positions, x_from, x_to, count(*) AS n_matched,
        count(*) FILTER (x NOT BETWEEN x_from AND x_to) AS n_extrapolated
-FROM labelled JOIN (SELECT run_id, catalogue_id, min(x) AS x_from, max(x) AS x_to FROM samples GROUP BY ALL) USING (run_id)
+FROM labelled JOIN (SELECT run_id, catalogue_id, min(x) AS x_from, max(x) AS x_to FROM samples GROUP BY ALL)
+USING (run_id)
 JOIN (SELECT catalogue_id, count(*) AS n_positions FROM grid GROUP BY ALL) USING (catalogue_id)
 WHERE delta_y IS NOT NULL GROUP BY ALL"""
 
 
 CURVE_STATISTICS_QUESTION = f"""
 WITH sheet_rows AS (
-    SELECT catalogue_id, x, min_by(struct({", ".join(CANDIDATES)}), id) AS cells FROM ideal_functions GROUP BY catalogue_id, x),
+    SELECT catalogue_id, x, min_by(struct({", ".join(CANDIDATES)}), id) AS cells FROM ideal_functions
+    GROUP BY catalogue_id, x),
 chosen_values AS (
     SELECT * FROM (
         SELECT * FROM (SELECT catalogue_id, x, cells.* FROM sheet_rows)

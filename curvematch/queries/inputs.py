@@ -49,7 +49,9 @@ FROM points GROUP BY ALL"""
 
 def table_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """The size and completeness of each run's three inputs."""
-    return validation.table_shapes(*read_inputs(spark, folder, "fit_runs", "training_data", "ideal_functions", "test_points"))
+    return validation.table_shapes(
+        *read_inputs(spark, folder, "fit_runs", "training_data", "ideal_functions", "test_points")
+    )
 
 
 TABLE_SHAPES_SQL = " UNION ALL ".join(
@@ -113,7 +115,8 @@ def grid_membership(spark: SparkSession, folder: str) -> DataFrame:
 GRID_MEMBERSHIP_SQL = f"""
 WITH {INPUTS}
 SELECT point_id, run_id, p.x, coalesce(bool_or(p.x = g.x), false) AS on_grid,
-       (min([abs(p.x - g.x), g.x]) FILTER (isfinite(p.x) AND isfinite(g.x)))[2] AS nearest_x, abs(p.x - nearest_x) AS gap
+       (min([abs(p.x - g.x), g.x]) FILTER (isfinite(p.x) AND isfinite(g.x)))[2] AS nearest_x,
+              abs(p.x - nearest_x) AS gap
 FROM points p LEFT JOIN fit_runs USING (run_id) LEFT JOIN grid g USING (catalogue_id) GROUP BY point_id, run_id, p.x"""
 
 

@@ -7,7 +7,16 @@ from curvematch.operators.assignment import POINT_COLUMNS, assign_points
 from curvematch.plans import maintenance
 from curvematch.plans.drift import DriftTable
 from curvematch.plans.loading import fit_and_save, model_table, read_fit_inputs
-from curvematch.queries.shared import FITTED, LABELLED, clean, fit_sql, fitted_model, labels_sql, read_points, samples_sql
+from curvematch.queries.shared import (
+    FITTED,
+    LABELLED,
+    clean,
+    fit_sql,
+    fitted_model,
+    labels_sql,
+    read_points,
+    samples_sql,
+)
 from curvematch.runtime import run_together, scratch_folder
 from curvematch.sources.inputs import read_input, read_inputs
 
@@ -72,7 +81,8 @@ REASSIGN_AFTER_CORRECTIONS_SQL = f"""
 WITH {LABELLED}, {_REFITTED}, {labels_sql("new_", "new_winners")}
 SELECT point_id, run_id,
        CASE WHEN o.delta_y IS NULL THEN 'gained' WHEN n.delta_y IS NULL THEN 'lost' ELSE 'moved' END AS change,
-       o.ideal_func_no AS old_func_no, o.delta_y AS old_delta_y, n.ideal_func_no AS new_func_no, n.delta_y AS new_delta_y
+       o.ideal_func_no AS old_func_no, o.delta_y AS old_delta_y, n.ideal_func_no AS new_func_no,
+              n.delta_y AS new_delta_y
 FROM labelled o JOIN new_labelled n USING (point_id, run_id) WHERE o.ideal_func_no IS DISTINCT FROM n.ideal_func_no"""
 
 

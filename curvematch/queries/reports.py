@@ -18,7 +18,8 @@ def fit_report(spark: SparkSession, folder: str) -> DataFrame:
 
 FIT_REPORT_SQL = f"""
 WITH {FITTED}
-SELECT run_id, series_name, ideal_func_no, sse, max_dev, 'Train ' || series_name || ' -> Ideal ' || ideal_func_no AS title,
+SELECT run_id, series_name, ideal_func_no, sse, max_dev,
+       'Train ' || series_name || ' -> Ideal ' || ideal_func_no AS title,
        printf('%.2f', sse) AS sse_text, printf('%.4f', max_dev) AS max_dev_text
 FROM series LEFT JOIN winners USING (run_id, series_name)"""
 
@@ -56,7 +57,8 @@ def assignment_layers(spark: SparkSession, folder: str) -> DataFrame:
 
 ASSIGNMENT_LAYERS_SQL = f"""
 WITH {LABELLED}
-SELECT if(delta_y IS NULL, 'unmatched', 'matched') AS layer, run_id, ideal_func_no, point_id, x, y, delta_y FROM labelled
+SELECT if(delta_y IS NULL, 'unmatched', 'matched') AS layer, run_id, ideal_func_no, point_id, x, y, delta_y
+FROM labelled
 UNION ALL
 SELECT DISTINCT 'curve', run_id, ideal_func_no, NULL::BIGINT, x, y, NULL::DOUBLE
 FROM winners JOIN candidates USING (catalogue_id, ideal_func_no)"""

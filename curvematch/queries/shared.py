@@ -52,7 +52,9 @@ def fit_sql(prefix: str, samples: str, candidates: str = "candidates", keys: str
     QUALIFY row_number() OVER (PARTITION BY {keys}, series_name ORDER BY sse, curve_no) = 1)"""
 
 
-def labels_sql(prefix: str, winners: str, candidates: str = "candidates", points: str = "points", keys: str = "run_id") -> str:
+def labels_sql(
+    prefix: str, winners: str, candidates: str = "candidates", points: str = "points", keys: str = "run_id"
+) -> str:
     """The `comparisons` of points with winners, the `nearest` accepted ones, and the `labelled` points."""
     return f"""
 {prefix}comparisons AS (

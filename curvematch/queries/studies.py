@@ -16,13 +16,15 @@ from curvematch.studies.history import joining_editions
 
 _CURVES = f"""
 curves AS (
-    SELECT study_id, candidate_id, x + 0 AS x, {clean("y")} + 0 AS y FROM study_candidates WHERE {clean("x")} IS NOT NULL
+    SELECT study_id, candidate_id, x + 0 AS x, {clean("y")} + 0 AS y FROM study_candidates
+    WHERE {clean("x")} IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY study_id, candidate_id, x + 0 ORDER BY sample_id) = 1),
 all_candidates AS (SELECT study_id, candidate_id, min(edition) AS edition FROM study_candidates GROUP BY ALL)"""
 
 _RANKED = f"""{_CURVES},
 scores AS (
-    SELECT study_id, series_id, candidate_id, sum(size * size ORDER BY size) AS sse, max(size) AS max_dev, count(*) AS n_overlap
+    SELECT study_id, series_id, candidate_id, sum(size * size ORDER BY size) AS sse, max(size) AS max_dev,
+           count(*) AS n_overlap
     FROM (SELECT study_id, series_id, candidate_id, abs(s.y - c.y) AS size
           FROM (SELECT * REPLACE ({clean("y")} AS y) FROM study_series) s JOIN curves c USING (study_id, x))
     WHERE NOT isnan(size) GROUP BY ALL),
@@ -86,7 +88,8 @@ def candidate_usage(spark: SparkSession, folder: str) -> DataFrame:
 CANDIDATE_USAGE_SQL = f"""
 WITH {_RANKED}
 SELECT study_id, candidate_id, count(place) AS n_eligible, count(*) FILTER (place = 1) AS n_wins,
-       count(*) FILTER (place > 1 AND sse <= 2 * least_sse) AS n_close, max(max_dev) FILTER (place = 1) AS widest_max_dev
+       count(*) FILTER (place > 1 AND sse <= 2 * least_sse) AS n_close,
+              max(max_dev) FILTER (place = 1) AS widest_max_dev
 FROM all_candidates LEFT JOIN ranked USING (study_id, candidate_id) GROUP BY ALL"""
 
 
@@ -109,9 +112,11 @@ by_edition AS (
     QUALIFY row_number() OVER (PARTITION BY r.study_id, series_id, e.edition ORDER BY place) = 1),
 changes AS (
     FROM by_edition
-    QUALIFY candidate_id IS DISTINCT FROM lag(candidate_id) OVER (PARTITION BY study_id, series_id ORDER BY from_edition))
+    QUALIFY candidate_id IS DISTINCT FROM lag(candidate_id)
+           OVER (PARTITION BY study_id, series_id ORDER BY from_edition))
 SELECT study_id, series_id, from_edition,
-       lead(from_edition) OVER (PARTITION BY study_id, series_id ORDER BY from_edition) AS to_edition, candidate_id, sse, max_dev
+       lead(from_edition) OVER (PARTITION BY study_id, series_id ORDER BY from_edition) AS to_edition, candidate_id,
+              sse, max_dev
 FROM changes"""
 
 
@@ -127,7 +132,8 @@ def duplicate_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 DUPLICATE_CANDIDATES_SQL = f"""
 WITH {_CURVES}
-SELECT study_id, candidate_id, min(candidate_id) OVER w AS original_id, count(*) OVER w AS n_alike, len(curve) AS n_samples
+SELECT study_id, candidate_id, min(candidate_id) OVER w AS original_id, count(*) OVER w AS n_alike,
+       len(curve) AS n_samples
 FROM (SELECT study_id, candidate_id, list([x, y] ORDER BY x) AS curve FROM curves WHERE y IS NOT NULL GROUP BY ALL)
 WINDOW w AS (PARTITION BY study_id, curve) QUALIFY candidate_id > original_id"""
 
@@ -139,7 +145,8 @@ def candidate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 CANDIDATE_GROUPS_SQL = f"""
 WITH RECURSIVE {_CURVES},
-finite AS (SELECT *, count(*) OVER (PARTITION BY study_id, candidate_id) AS n FROM curves WHERE isfinite(x) AND isfinite(y)),
+finite AS (
+    SELECT *, count(*) OVER (PARTITION BY study_id, candidate_id) AS n FROM curves WHERE isfinite(x) AND isfinite(y)),
 links AS (
     SELECT study_id, a.candidate_id, b.candidate_id AS other FROM finite a JOIN finite b USING (study_id, x, n)
     WHERE a.candidate_id <> b.candidate_id
@@ -164,7 +171,8 @@ _SHEET_CELLS = ", ".join(f"max(y) FILTER (place % 50 = {slot}) AS {name}" for sl
 CURVES_WIDE_SQL = f"""
 WITH {_CURVES}
 SELECT study_id, (place // 50 + 1)::INT AS sheet_no, x, {_SHEET_CELLS}
-FROM curves JOIN (SELECT *, row_number() OVER (PARTITION BY study_id ORDER BY candidate_id) - 1 AS place FROM all_candidates)
+FROM curves JOIN (SELECT *, row_number() OVER (PARTITION BY study_id ORDER BY candidate_id) - 1 AS place
+      FROM all_candidates)
 USING (study_id, candidate_id) GROUP BY ALL"""
 
 

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from functools import reduce
 from typing import Any
 
@@ -12,10 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvematch.errors import ConfigurationError
-from curvematch.files import Location
+from curvematch.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The most rows of keys and counts, a few megabytes, that are fetched and broadcast as a list.
+MAX_LISTED_ROWS = 100_000
+
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for stand-alone use. The library itself works in any session and changes none."""
@@ -25,16 +32,17 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
-        # These three only shorten the time that it takes to build and compile a plan.
+        # These four only shorten the time that it takes to build and compile a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under `spark.checkpoint.dir` that lasts as long as the application.
+    """A new folder under `spark.checkpoint.dir` that lasts as long as the application or the `scratch_scope`.
 
     Only a local session may leave the setting unset; it then uses the machine's temporary folder.
     """
@@ -43,9 +51,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         root = f"file://{tempfile.gettempdir()}"
-    folder = f"{root.rstrip('/')}/curvematch-{purpose}-{uuid.uuid4().hex}"
-    Location(spark, folder).make_temporary_folder()
-    return folder
+    path = f"{root.rstrip('/')}/curvematch-{purpose}-{uuid.uuid4().hex}"
+    folder = TemporaryFolder(spark, path)
+    if scope := _scratch_scope.get():
+        scope.callback(folder.remove)
+    return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that a long-lived job does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -59,18 +77,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def materialize_if_any(frame: DataFrame) -> DataFrame | None:
-    """`materialize` for a list of exceptional cases; None, and nothing written, if there is none."""
-    return None if frame.isEmpty() else materialize(frame)
+def list_exceptions(keys: DataFrame) -> DataFrame | None:
+    """Compute a usually short list of keys that need special treatment; None if there is none.
 
+    It is marked for broadcast only if it proves short, and is materialized otherwise.
+    """
+    found = keys.limit(MAX_LISTED_ROWS + 1).toArrow()
+    if not found.num_rows:
+        return None
+    if found.num_rows > MAX_LISTED_ROWS:
+        return materialize(keys)
+    return F.broadcast(keys.sparkSession.createDataFrame(found, keys.schema))
 
-def gather(frame: DataFrame, *keys: str) -> DataFrame:
-    """Bring rows with equal keys together, except that Spark spreads a heavy key over several tasks.
 
-    Rebalancing by a hash of the keys, not the keys themselves, keeps a later aggregation from
-    relying on this layout, which would forbid the spreading.
-    """
-    return frame.withColumn("_home", F.xxhash64(*keys)).hint("rebalance", "_home").drop("_home")
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark's estimate of `frame` is within the session's limit for broadcast joins."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -81,5 +104,5 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

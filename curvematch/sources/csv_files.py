@@ -35,7 +35,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, ordered: bool =
     empty input, a missing, repeated or differing header, a ragged line, or a cell that is not a number.
     """
     names = read_header(spark, path)
-    text = spark.read.options(**_DIALECT, **_STRICT).csv(path, StructType([StructField(name, STRING) for name in names]))
+    text = spark.read.options(**_DIALECT, **_STRICT).csv(
+        path, StructType([StructField(name, STRING) for name in names])
+    )
     require_columns(text, schema.names, path)
     columns = [_typed(schema[name]) for name in names if name in schema.names]
     if ordered:
@@ -72,7 +74,9 @@ def write_csv(frame: DataFrame, folder: str) -> None:
         special = "WHEN double('NaN') THEN NULL WHEN double('inf') THEN 'inf' WHEN double('-inf') THEN '-inf'"
         return f"CASE {name} {special} ELSE string({name}) END AS {name}"
 
-    columns = [spelled(quoted(field.name)) if field.dataType == DOUBLE else quoted(field.name) for field in frame.schema]
+    columns = [
+        spelled(quoted(field.name)) if field.dataType == DOUBLE else quoted(field.name) for field in frame.schema
+    ]
     frame.selectExpr(*columns).write.options(**_DIALECT).csv(folder, header=True, nullValue="NA")
 
 

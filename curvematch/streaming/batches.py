@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from curvematch.runtime import scratch_scope
 from curvematch.sources.tables import Stamp
 
 
@@ -24,7 +25,9 @@ class Schedule(NamedTuple):
         return writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
 
 
-def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that appear in `folder`, read with a declared schema."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -34,4 +37,9 @@ def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_pe
 
 def for_each_batch(stream: DataFrame, schedule: Schedule, apply: Callable[[DataFrame, Stamp], None]) -> StreamingQuery:
     """Start a query that calls `apply` with every batch and the stamp that its writes must carry."""
-    return schedule.writer(stream).foreachBatch(lambda batch, number: apply(batch, Stamp(schedule.checkpoint, number))).start()
+
+    def process(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            apply(batch, Stamp(schedule.checkpoint, number))
+
+    return schedule.writer(stream).foreachBatch(process).start()

@@ -64,7 +64,12 @@ def stream_upsert_results(points: DataFrame, model: Model, measurements: Table,
 
     def upsert(batch: DataFrame, stamp: Stamp) -> None:
         deliveries = assign_points(batch, model).withColumns(
-            {"x": canonical("x"), "y": canonical("y"), "n_deliveries": F.lit(1), "last_received_at": F.col("received_at")}
+            {
+                "x": canonical("x"),
+                "y": canonical("y"),
+                "n_deliveries": F.lit(1),
+                "last_received_at": F.col("received_at"),
+            }
         )
 
         def revise(stored: DataFrame) -> DataFrame:

@@ -62,8 +62,8 @@ def stream_unmatched_bursts(
     """Raise an alert as soon as a run's burst of unmatched points is large enough, and keep it up to date."""
 
     def add(batch: DataFrame, stamp: Stamp) -> None:
-        unmatched = assign_points(batch.join(model.runs(), "run_id", "left_semi"), model).where("delta_y IS NULL")
-        pieces = materialize(_burst_pieces(unmatched))
+        unmatched = assign_points(batch, model).where("delta_y IS NULL")
+        pieces = materialize(_burst_pieces(unmatched).join(model.runs(), "run_id", "left_semi"))
         tables.bursts.merge(pieces, lambda stored: _join_up(stored.unionByName(pieces)), stamp)
         large = tables.bursts.read_near(pieces).where(F.col("n_points") >= min_points)
         tables.alerts.merge(pieces, lambda _: large, stamp)
@@ -86,6 +86,10 @@ def _join_up(pieces: DataFrame) -> DataFrame:
         pieces.withColumn("is_new", micros_between(reached, "started_at") > BURST_GAP_MICROS)
         .withColumn("burst", F.count_if("is_new").over(in_time))
         .groupBy("run_id", "burst")
-        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("n_points").alias("n_points"))
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("n_points").alias("n_points"),
+        )
         .drop("burst")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from curvematch.functions.numeric import TOLERANCE_FACTOR, canonical, is_finite, round_deviation, without_nan
 from curvematch.operators.ordering import GreatestBefore, in_order
+from curvematch.operators.skew import join_per_key
 from curvematch.runtime import materialize, run_together
 from curvematch.schemas import BIGINT, DOUBLE, STUDY_POINTS, require_columns, schema
 from curvematch.studies.curves import CANDIDATE_KEY, candidate_samples
@@ -56,7 +57,9 @@ def _bands(model: DataFrame, candidates: DataFrame, factor: float) -> DataFrame:
     chosen = model.where(F.isnotnull("candidate_id") & is_finite("max_dev"))
     widest = in_order(chosen, CANDIDATE_KEY, ["series_id"], earlier=GreatestBefore(F.col("max_dev")))
     useful = widest.where("earlier IS NULL OR max_dev > earlier")
-    values = candidate_samples(candidates.join(chosen, CANDIDATE_KEY, "left_semi")).where(is_finite("y"))
+    wanted = chosen.select(*CANDIDATE_KEY).distinct()
+    rows = join_per_key(candidates, wanted, CANDIDATE_KEY, "left_semi", spread_by=["sample_id"])
+    values = candidate_samples(rows).where(is_finite("y"))
     return useful.join(values, CANDIDATE_KEY).select(
         *CANDIDATE_KEY, "series_id", "x", F.col("y").alias("value"), (F.col("max_dev") * factor).alias("threshold")
     )

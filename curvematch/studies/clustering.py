@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvematch.functions.numeric import is_finite
+from curvematch.operators.skew import join_per_key
 from curvematch.runtime import materialize
 from curvematch.schemas import BIGINT, DOUBLE, INT, schema
 from curvematch.studies.curves import SERIES_KEY, series_samples
@@ -48,7 +49,9 @@ def learn_candidate_curves(series: DataFrame, n_clusters: int = N_CLUSTERS, edit
         if not unplaced and (unsettled or 0) <= MAX_UNSETTLED_SHARE:
             break
         nearest = F.expr("int(array_position(errors, array_min(errors))) - 1")
-        clusters = errors.select(*SERIES_KEY, F.when(_is_unsettled(), nearest).otherwise(F.col("cluster")).alias("cluster"))
+        clusters = errors.select(
+            *SERIES_KEY, F.when(_is_unsettled(), nearest).otherwise(F.col("cluster")).alias("cluster")
+        )
 
     used = errors.select("study_id", "cluster").distinct()
     numbers = used.withColumn("cluster_no", F.row_number().over(Window.partitionBy("study_id").orderBy("cluster")))
@@ -73,25 +76,27 @@ def _starting_clusters(samples: DataFrame, n_clusters: int) -> DataFrame:
     some_series = first(samples.select(*SERIES_KEY).distinct(), START_SERIES, F.xxhash64("series_id"))
     some_positions = first(samples.groupBy("study_id", "x").count(), START_POSITIONS, F.desc("count"), F.xxhash64("x"))
     return (
-        samples.join(some_series, SERIES_KEY, "left_semi")
+        join_per_key(samples, some_series, SERIES_KEY, "left_semi", spread_by=["x", "y"])
         .join(some_positions, ["study_id", "x"], "left_semi")
         .groupBy(*SERIES_KEY, "x")
         .agg(F.avg("y").alias("y"), F.count("*").alias("n"))
         .groupBy("study_id")
-        .applyInArrow(lambda excerpt: first_clusters(excerpt, n_clusters), "study_id bigint, series_id bigint, cluster int")
+        .applyInArrow(
+            lambda excerpt: first_clusters(excerpt, n_clusters), "study_id bigint, series_id bigint, cluster int"
+        )
     )
 
 
 def _mean_curves(samples: DataFrame, clusters: DataFrame, n_clusters: int) -> DataFrame:
     """Per study and position, each cluster's mean, and the study's for clusters that have no sample there."""
     means = ", ".join(f"avg(if(cluster = {cluster}, y, NULL))" for cluster in range(n_clusters))
-    placed = samples.join(clusters, SERIES_KEY, "left")
+    placed = join_per_key(samples, clusters, SERIES_KEY, "left", spread_by=["x", "y"])
     return placed.groupBy("study_id", "x").agg(F.expr(f"array({means}) AS means"), F.avg("y").alias("overall"))
 
 
 def _errors(samples: DataFrame, curves: DataFrame, n_clusters: int) -> DataFrame:
     errors = ", ".join(f"sum(pow(y - ifnull(means[{cluster}], overall), 2))" for cluster in range(n_clusters))
-    compared = samples.join(curves, ["study_id", "x"])
+    compared = join_per_key(samples, curves, ["study_id", "x"], spread_by=["series_id"])
     return compared.groupBy(*SERIES_KEY).agg(F.count("*").alias("n_samples"), F.expr(f"array({errors}) AS errors"))
 
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curvematch.operators.skew import join_per_key
 from curvematch.runtime import materialize
 
 
@@ -28,7 +29,8 @@ def _lowest_neighbours(edges: DataFrame, keys: list[str]) -> DataFrame:
 def _large_star(edges: DataFrame, keys: list[str]) -> DataFrame:
     """Hand every node's higher neighbours to its lowest one."""
     onward = _lowest_neighbours(edges, keys).withColumnRenamed("node", "root")
-    return edges.join(onward, [*keys, "root"], "left").selectExpr(*keys, "node", "ifnull(lowest, root) AS root").distinct()
+    joined = join_per_key(edges, onward, [*keys, "root"], "left", spread_by=["node"])
+    return joined.selectExpr(*keys, "node", "ifnull(lowest, root) AS root").distinct()
 
 
 def _small_star(edges: DataFrame, keys: list[str]) -> DataFrame:
@@ -40,4 +42,5 @@ def _small_star(edges: DataFrame, keys: list[str]) -> DataFrame:
 def _are_stars(edges: DataFrame, keys: list[str]) -> bool:
     """True once no node that has a root takes part in any other edge."""
     ends = edges.selectExpr(*keys, "stack(2, node, true, root, false) AS (end, has_root)")
-    return ends.groupBy(*keys, "end").agg(F.expr("any(has_root) AND count(*) > 1 AS is_open")).where("is_open").isEmpty()
+    nodes = ends.groupBy(*keys, "end").agg(F.expr("any(has_root) AND count(*) > 1 AS is_open"))
+    return nodes.where("is_open").isEmpty()

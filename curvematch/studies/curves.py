@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvematch.functions.numeric import canonical, nan_to_null
-from curvematch.runtime import materialize, materialize_if_any
+from curvematch.runtime import list_exceptions, materialize
 from curvematch.schemas import STUDY_SERIES, require_columns
 
 SERIES_KEY = ["study_id", "series_id"]
@@ -32,13 +32,18 @@ class Curves:
         """Apply to both parts a change that touches only the columns that describe a whole curve."""
         return Curves(change(self.packed), None if self.oversized is None else change(self.oversized))
 
-    def unpacked(self) -> DataFrame:
-        """The samples of the packed part."""
-        return self.packed.selectExpr("* EXCEPT (xs, ys)", "inline(arrays_zip(xs, ys)) AS (x, y)")
-
     def samples(self) -> DataFrame:
         """The samples of both parts."""
-        return self.unpacked() if self.oversized is None else self.unpacked().unionByName(self.oversized)
+        return unpack(self.packed) if self.oversized is None else unpack(self.packed).unionByName(self.oversized)
+
+
+def unpack(packed: DataFrame) -> DataFrame:
+    return packed.selectExpr("* EXCEPT (xs, ys)", "inline(arrays_zip(xs, ys)) AS (x, y)")
+
+
+def described_by(*sides: DataFrame) -> list[str]:
+    """The columns that describe a whole curve, packed or not."""
+    return list(dict.fromkeys(name for side in sides for name in side.columns if name not in ("x", "y", "xs", "ys")))
 
 
 def series_samples(series: DataFrame) -> DataFrame:
@@ -65,7 +70,7 @@ def pack(
 
     The curves are counted first, so every list is bounded.
     """
-    too_long = materialize_if_any(rows.groupBy(*key).count().where(F.col("count") > MAX_PACKED_SAMPLES))
+    too_long = list_exceptions(rows.groupBy(*key).count().where(F.col("count") > MAX_PACKED_SAMPLES))
     oversized = None
     if too_long is not None:
         oversized = materialize(clean(rows.join(too_long, list(key), "left_semi")).withColumns(tags))

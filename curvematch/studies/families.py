@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from curvematch.functions.numeric import is_finite
 from curvematch.operators.ordering import with_row_ids
+from curvematch.operators.skew import join_per_key
 from curvematch.runtime import materialize
 from curvematch.schemas import SERIES_LABELS, require_columns
 from curvematch.studies.curves import series_samples
@@ -44,10 +45,12 @@ def classify_series_family(series: DataFrame, labels: DataFrame) -> Classificati
 def shape_features(series: DataFrame) -> DataFrame:
     """The `shape` of every series with enough finite samples. Any length is first reduced to a fixed set of bins."""
     samples = series_samples(series).where(is_finite("x") & is_finite("y"))
-    extents = samples.groupBy("series_id").agg(F.min("x").alias("low"), F.max("x").alias("high"), F.count("*").alias("n"))
+    extents = samples.groupBy("series_id").agg(
+        F.min("x").alias("low"), F.max("x").alias("high"), F.count("*").alias("n")
+    )
     place = F.expr(f"rint(ifnull(try_divide(x / 2 - low / 2, high / 2 - low / 2), 0) * {N_BINS - 1}) AS bin")
     return (
-        samples.join(extents.where(F.col("n") >= MIN_SAMPLES), "series_id")
+        join_per_key(samples, extents.where(F.col("n") >= MIN_SAMPLES), ["series_id"], spread_by=["x", "y"])
         .groupBy("series_id", place)
         .agg(F.avg("y").alias("y"))
         .groupBy("series_id")

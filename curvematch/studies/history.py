@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curvematch.operators.skew import join_per_key
 from curvematch.runtime import materialize
 from curvematch.schemas import BIGINT, DOUBLE, INT, require_columns, schema
 from curvematch.studies.curves import CANDIDATE_KEY, SERIES_KEY
@@ -24,9 +25,11 @@ def challengers(series: DataFrame, candidates: DataFrame) -> DataFrame:
     """For every series and edition, the best of the `candidates` that join in it. Each pair is scored once."""
     joining = materialize(joining_editions(candidates))
     editions = joining.select("study_id", "from_edition").distinct()
-    packed_series, packed_candidates = pack_studies(series.join(joining, "study_id", "left_semi"), candidates)
+    studies = joining.select("study_id").distinct()
+    concerned = join_per_key(series, studies, ["study_id"], "left_semi", spread_by=["series_id"])
+    packed_series, packed_candidates = pack_studies(concerned, candidates)
     best = best_candidates(
-        packed_series.transform(lambda curves: curves.join(editions, "study_id")),
+        packed_series.transform(lambda curves: join_per_key(curves, editions, ["study_id"], spread_by=["series_id"])),
         packed_candidates.transform(lambda curves: curves.join(joining, CANDIDATE_KEY)),
         Search(keys=("study_id", "from_edition")),
     )

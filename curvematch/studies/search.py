@@ -8,6 +8,7 @@ Three methods share the work, and each returns only a few contenders per series:
 * Curves too long to pack are joined on x and aggregated.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,18 +17,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvematch.functions.numeric import is_finite, residual
-from curvematch.runtime import materialize, materialize_if_any, union_all
+from curvematch.runtime import list_exceptions, materialize, union_all
 from curvematch.schemas import BIGINT, DOUBLE
-from curvematch.studies import curves as packing
-from curvematch.studies.curves import SERIES_KEY, Curves, wide_hash
-from curvematch.studies.kernels import cells, least_squares
+from curvematch.studies.cells import Cells
+from curvematch.studies.curves import SERIES_KEY, Curves, described_by, unpack
+from curvematch.studies.kernels import least_squares
 from curvematch.studies.tiles import tiled
 
 # Above this many candidates in a group, dividing them into cells costs less than it saves.
 MAX_UNINDEXED_CANDIDATES = 30_000
 
 _SCORES = {"sse": DOUBLE, "max_dev": DOUBLE, "n_overlap": BIGINT}
-_SAMPLE_COLUMNS = ("x", "y", "xs", "ys")
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ def contenders(series: Curves, candidates: Curves, search: Search) -> DataFrame:
     """Exactly scored, eligible pairs among which are the best of every series."""
     keys = list(search.keys)
     packed = candidates.packed
-    large = materialize_if_any(packed.groupBy(*keys).count().where(F.col("count") > MAX_UNINDEXED_CANDIDATES))
+    large = list_exceptions(packed.groupBy(*keys).count().where(F.col("count") > MAX_UNINDEXED_CANDIDATES))
     parts = []
     if large is not None:
         parts.append(_search_cells(series.packed, packed.join(large, keys), search))
@@ -60,11 +60,7 @@ def contenders(series: Curves, candidates: Curves, search: Search) -> DataFrame:
 
 def best_candidates(series: Curves, candidates: Curves, search: Search) -> DataFrame:
     """Each series' `keep` best candidates with their `place`, ties going to the lower id."""
-    ranking = Window.partitionBy(*dict.fromkeys([*search.keys, *SERIES_KEY])).orderBy(
-        "sse", "candidate_id", *_described_by(candidates.packed)
-    )
-    placed = contenders(series, candidates, search).withColumn("place", F.row_number().over(ranking))
-    return placed.where(F.col("place") <= search.keep)
+    return _placed(contenders(series, candidates, search), search).where(F.col("place") <= search.keep)
 
 
 def oversized_scores(series: Curves, candidates: Curves, search: Search) -> list[DataFrame]:
@@ -73,86 +69,44 @@ def oversized_scores(series: Curves, candidates: Curves, search: Search) -> list
     if series.oversized is not None:
         parts.append(_join_and_score(series.oversized, candidates.samples(), search))
     if candidates.oversized is not None:
-        parts.append(_join_and_score(series.unpacked(), candidates.oversized, search))
+        parts.append(_join_and_score(unpack(series.packed), candidates.oversized, search))
     return parts
 
 
-def _described_by(*sides: DataFrame) -> list[str]:
-    """The columns that describe a whole curve."""
-    return list(dict.fromkeys(name for side in sides for name in side.columns if name not in _SAMPLE_COLUMNS))
+def _placed(pairs: DataFrame, search: Search) -> DataFrame:
+    series = list(dict.fromkeys([*search.keys, *SERIES_KEY]))
+    others = [name for name in pairs.columns if name not in (*series, *_SCORES, "candidate_id")]
+    ranking = Window.partitionBy(*series).orderBy("sse", "candidate_id", *others)
+    return pairs.withColumn("place", F.row_number().over(ranking))
 
 
 def _search_tiles(series: DataFrame, candidates: DataFrame, keys: Sequence[str], search: Search) -> DataFrame:
     kernel = partial(least_squares.best_pairs, keep=search.keep, covering=search.covering)
-    return tiled(series, candidates, keys, kernel, _described_by(series, candidates), **_SCORES)
+    return tiled(series, candidates, keys, kernel, described_by(series, candidates), **_SCORES)
 
 
 def _search_cells(series: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
-    keys, who = list(search.keys), _described_by(series)
-    cell = [*keys, "cell"]
-    members = materialize(_divide_into_cells(candidates, search))
-    boxes = materialize(_bounding_boxes(members, cell))
-
-    likeliest = partial(cells.likeliest_cells, covering=search.covering)
-    homes = materialize(
-        tiled(series, boxes, keys, likeliest, who, cell=BIGINT, distance=DOUBLE)
-        .groupBy(*who)
-        .agg(F.expr("min_by(cell, struct(distance, cell)) AS cell"))
-    )
-    at_home = materialize(_search_tiles(series.join(homes, who), members, cell, search))
-
-    full = at_home.groupBy(*who).agg(F.get(F.sort_array(F.collect_list("sse")), search.keep - 1).alias("limit"))
-    limited = series.join(full, who, "left").withColumn("limit", F.ifnull(F.col("limit") / search.slack, F.lit(float("inf"))))
-    reached = tiled(limited, boxes, keys, partial(cells.cells_within_reach, covering=search.covering), who, cell=BIGINT)
-    unboxed = series.select(*who).join(members.select(*cell).distinct().join(boxes, cell, "left_anti"), keys)
-    visits = materialize(reached.join(homes, [*who, "cell"], "left_anti").unionByName(unboxed))
-    return at_home.unionByName(_search_tiles(series.join(visits, who), members, cell, search)).drop("cell")
+    who, cells = described_by(series), Cells(candidates, search.keys, search.keep, search.covering)
 
+    def visit(routes: DataFrame) -> DataFrame:
+        return _search_tiles(series.join(routes, who), cells.members, cells.keys, search).drop("cell")
 
-def _divide_into_cells(candidates: DataFrame, search: Search) -> DataFrame:
-    """Gather each group's `count` candidates around about the square root of that many pivots."""
-    keys = list(search.keys)
-    who = _described_by(candidates.drop("count"))
-    # Of identical curves only the first few can take a place.
-    copies = Window.partitionBy(*wide_hash(*keys, "xs", "ys")).orderBy("candidate_id", *who)
-    distinct = materialize(
-        candidates.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= search.keep).drop("_copy")
-    )
-    pivots = distinct.withColumn("pivot", F.xxhash64(*who)).where("pmod(pivot, ceil(sqrt(count))) = 0")
-    distinct = distinct.drop("count")
-    nearest = (
-        tiled(distinct, pivots.select(*keys, "pivot", "xs", "ys"), keys, cells.nearest_pivots, who, pivot=BIGINT, distance=DOUBLE)
-        .groupBy(*who)
-        .agg(F.expr("min_by(pivot, struct(distance, pivot)) AS pivot"))
-    )
-    # Curves with many gaps weaken a box, so they get cells of their own.
-    length_class = F.expr("floor(4 * log2(size(xs)))")
-    return distinct.join(nearest, who, "left").withColumn("cell", F.xxhash64("pivot", length_class)).drop("pivot")
-
-
-def _bounding_boxes(members: DataFrame, cell: list[str]) -> DataFrame:
-    """The range and mean of each cell's finite values by position. A cell with too many positions gets no box."""
-    counted = members.withColumn("n_finite", F.size(F.filter("ys", is_finite)))
-    ranges = materialize(
-        Curves(counted, None)
-        .unpacked()
-        .where(is_finite("y"))
-        .groupBy(*cell, "x")
-        .agg(*(F.expr(text) for text in ("min(y) AS low", "max(y) AS high", "avg(y) AS middle", "min(n_finite) AS shortest")))
-    )
-    sizes = ranges.groupBy(*cell).agg(F.count("*").alias("n"), F.expr("count(*) - min(shortest) AS n_gaps"))
-    return (
-        ranges.join(sizes.where(F.col("n") <= packing.MAX_PACKED_SAMPLES), cell)
-        .groupBy(*cell, "n_gaps")
-        .agg(F.collect_list(F.struct("x", "low", "high", "middle")).alias("box"))
-        .selectExpr(*cell, "n_gaps", "box.x AS xs", "box.low AS lows", "box.high AS highs", "box.middle AS middles")
-    )
+    homes = materialize(cells.likeliest(series))
+    at_home = materialize(visit(homes))
+    # Whatever is to displace the last place found so far must not be worse than it.
+    last = _placed(at_home, search).where(F.col("place") == search.keep)
+    limits = last.select(*who, (F.col("sse") / search.slack).alias("limit"))
+    reached = cells.within_reach(series.join(limits, who, "left").fillna(math.inf, ["limit"]))
+    return at_home.unionByName(visit(materialize(reached.join(homes, [*who, "cell"], "left_anti"))))
 
 
 def _join_and_score(series: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
-    """Score by a join on x. Squares are summed as integers within bands of magnitude, so that the result does
-    not depend on the order of the rows and identical curves tie exactly."""
-    who, pair = _described_by(series), _described_by(series, candidates)
+    """Score by a join on x.
+
+    Squares are summed as integers of 46 to 62 bits within bands of magnitude, so that the result does not
+    depend on the order of the rows and identical curves tie exactly. A pair has at most 125 such bands.
+    """
+    who, pair = described_by(series), described_by(series, candidates)
     readings = series.groupBy(*who, "x", "y").agg(F.count("*").alias("n"))
     bands = (
         readings.join(candidates.withColumnRenamed("y", "y_candidate"), [*search.keys, "x"])

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvematch.functions.numeric import canonical, is_finite
+from curvematch.operators.skew import join_per_key
 from curvematch.runtime import materialize
 from curvematch.schemas import BIGINT
 from curvematch.studies.components import component_roots
@@ -46,30 +47,41 @@ def candidate_groups(candidates: DataFrame, within: float = LINK_DISTANCE) -> Da
     copies = materialize(_with_originals(samples, height, fingerprint("x").cast("string").alias("positions")))
     originals = copies.where("candidate_id = original_id").select(*CANDIDATE_KEY, "positions", "height", "n_copies")
 
-    curves = pack(samples.join(originals, CANDIDATE_KEY, "left_semi"), CANDIDATE_KEY)
+    curves = pack(join_per_key(samples, originals, CANDIDATE_KEY, "left_semi", spread_by=["x"]), CANDIDATE_KEY)
     links = _link_packed(curves.packed.join(originals, CANDIDATE_KEY), within)
     if curves.oversized is not None:
         links = links.unionByName(_link_oversized(curves.oversized, originals, within))
     links = materialize(links.withColumnRenamed("candidate_id", "node"))
 
-    node = ["study_id", "node"]
-    members = materialize(
+    node, group = ["study_id", "node"], ["study_id", "group_id"]
+    nodes = materialize(
+        originals.withColumnRenamed("candidate_id", "node")
+        .join(links.groupBy(*node).agg(F.expr("sum(n_near) - 1 AS n_links")), node)
+        .join(component_roots(links, ["study_id"]), node, "left")
+        .selectExpr("study_id", "node AS original_id", "ifnull(root, node) AS group_id", "n_copies", "n_links")
+    )
+    sizes = nodes.groupBy(*group).agg(F.sum("n_copies").alias("group_size"))
+    members = join_per_key(copies, nodes.drop("n_copies"), ["study_id", "original_id"], spread_by=["candidate_id"])
+    members = join_per_key(members, sizes, group, spread_by=["candidate_id"])
+    # A candidate without any finite sample has no curve and stays alone.
+    return (
         candidates.select(*CANDIDATE_KEY)
         .distinct()
-        .join(copies.selectExpr(*CANDIDATE_KEY, "original_id AS node"), CANDIDATE_KEY, "left")
-        .join(links.groupBy(*node).agg(F.sum("n_near").alias("n_near")), node, "left")
-        .join(component_roots(links, ["study_id"]), node, "left")
-        .selectExpr(*CANDIDATE_KEY, "coalesce(root, node, candidate_id) AS group_id", "ifnull(n_near - 1, 0) AS n_links")
+        .join(members, CANDIDATE_KEY, "left")
+        .selectExpr(*CANDIDATE_KEY, "ifnull(group_id, candidate_id) AS group_id", "group_size", "n_links")
+        .fillna({"group_size": 1, "n_links": 0})
     )
-    sizes = members.groupBy("study_id", "group_id").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, ["study_id", "group_id"]).select(*CANDIDATE_KEY, "group_id", "group_size", "n_links")
 
 
 def _with_originals(samples: DataFrame, *aggregates: Column) -> DataFrame:
     """Per candidate, the lowest id with the same `curve` in its study, and how many have that curve."""
-    curves = materialize(samples.groupBy(*CANDIDATE_KEY).agg(fingerprint("x", canonical("y")).alias("curve"), *aggregates))
-    families = curves.groupBy("study_id", "curve").agg(F.min("candidate_id").alias("original_id"), F.count("*").alias("n_copies"))
-    return curves.join(families, ["study_id", "curve"])
+    curves = materialize(
+        samples.groupBy(*CANDIDATE_KEY).agg(fingerprint("x", canonical("y")).alias("curve"), *aggregates)
+    )
+    families = curves.groupBy("study_id", "curve").agg(
+        F.min("candidate_id").alias("original_id"), F.count("*").alias("n_copies")
+    )
+    return join_per_key(curves, families, ["study_id", "curve"], spread_by=["candidate_id"])
 
 
 def _strips(within: float) -> list[Column]:
@@ -94,7 +106,7 @@ def _link_packed(curves: DataFrame, within: float) -> DataFrame:
 
 def _link_oversized(samples: DataFrame, originals: DataFrame, within: float) -> DataFrame:
     """The same for curves too long to pack: those of similar height are compared by a join on x."""
-    curves = originals.join(samples, CANDIDATE_KEY, "left_semi")
+    curves = originals.join(samples.select(*CANDIDATE_KEY).distinct(), CANDIDATE_KEY)
     strips = _strips(within)
     partners = curves.select(
         *_SAME_POSITIONS,

@@ -10,10 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
-from curvematch.functions.sql_text import quoted
-from curvematch.runtime import materialize_if_any, union_all
+from curvematch.operators.skew import cut_into_tiles, with_block_counts
 from curvematch.studies.kernels.packed import collect_tile
 
 # The number of samples, packed or not, that one side of a tile holds on average at most.
@@ -32,11 +31,9 @@ def tiled(
     """
     types = {field.name: field.dataType for field in [*right.schema, *left.schema]} | added
     schema = StructType([StructField(name, types[name]) for name in [*passed, *added]])
-    left, right = _with_block_counts(list(keys), [left, right])
-    tile = [*keys, "_block_0", "_block_1"]
-    lefts, rights = _cut(left, own=0, other=1), _cut(right, own=1, other=0)
+    left, right, tile = cut_into_tiles(left, right, keys, SAMPLES_PER_BLOCK, _n_samples)
     # Naming the columns afresh keeps the two sides apart when they come from the same table.
-    tiles = lefts.groupBy(*tile).cogroup(rights.toDF(*rights.columns).groupBy(*tile))
+    tiles = left.groupBy(*tile).cogroup(right.toDF(*right.columns).groupBy(*tile))
     return tiles.applyInArrow(collect_tile(kernel, to_arrow_schema(schema)), schema)
 
 
@@ -45,30 +42,9 @@ def with_lane_counts(keys: Sequence[str], *sides: DataFrame) -> list[DataFrame]:
 
     Callers whose rows matter only to rows near them split a group by that nearness, which copies nothing.
     """
-    counted = _with_block_counts(list(keys), sides)
+    counted = with_block_counts(sides, keys, SAMPLES_PER_BLOCK, _n_samples)
     return [side.selectExpr("* EXCEPT (_n_blocks)", "2 * array_max(_n_blocks) - 1 AS n_lanes") for side in counted]
 
 
-def _with_block_counts(keys: list[str], sides: Sequence[DataFrame]) -> list[DataFrame]:
-    """Add the array `_n_blocks`: how many blocks the row's group fills on each side."""
-    weights = union_all(
-        side.select(*keys, (F.size("xs") if "xs" in side.columns else F.lit(1)).alias(f"weight_{index}"))
-        for index, side in enumerate(sides)
-    )
-    counts = ", ".join(f"greatest(ceil(sum(weight_{index}) / {SAMPLES_PER_BLOCK}), 1)" for index in range(len(sides)))
-    groups = weights.groupBy(*keys).agg(F.expr(f"array({counts}) AS _n_blocks"))
-    large = materialize_if_any(groups.where("array_max(_n_blocks) > 1"))
-    single = F.expr(f"array_repeat(1L, {len(sides)})")
-    if large is None:
-        return [side.withColumn("_n_blocks", single) for side in sides]
-    return [side.join(large, keys, "left").withColumn("_n_blocks", F.ifnull("_n_blocks", single)) for side in sides]
-
-
-def _cut(side: DataFrame, own: int, other: int) -> DataFrame:
-    """Put each row into one block of its own side, and send it to every block of the other."""
-    identity = [field.name for field in side.schema if not isinstance(field.dataType, ArrayType)]
-    return side.selectExpr(
-        "* EXCEPT (_n_blocks)",
-        f"pmod(xxhash64({own}, {', '.join(map(quoted, identity))}), _n_blocks[{own}]) AS _block_{own}",
-        f"explode(sequence(0L, _n_blocks[{other}] - 1)) AS _block_{other}",
-    )
+def _n_samples(side: DataFrame) -> Column:
+    return F.size("xs") if "xs" in side.columns else F.lit(1)

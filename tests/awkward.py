@@ -148,7 +148,7 @@ def _cell(random: Random, kind: str, name: str, x: float) -> str:
 def _file_text(random: Random, rows: list[list[str]]) -> str | None:
     damage = random.choice([*[None] * 30, "lost", "blank", "header", "drop", "add", "twice", "ragged", "text", "x"])
     if damage in ("lost", "blank"):
-        return None if damage == "lost" else random.choice(["", "﻿", "\n\r\n"])
+        return None if damage == "lost" else random.choice(["", "\ufeff", "\n\r\n"])
     if damage == "header":
         rows = rows[:1]
     elif damage == "drop":
@@ -159,7 +159,9 @@ def _file_text(random: Random, rows: list[list[str]]) -> str | None:
         rows += [rows[2].copy(), rows[3].copy()]
     if damage in ("ragged", "text"):
         for row in random.sample(rows[1:], 3):
-            row[random.randrange(len(row))] = random.choice(["abc", "1f", "0x10", "1 2", "\t1", "١", "NAN", "1e", "1\r2"])
+            row[random.randrange(len(row))] = random.choice(
+                ["abc", "1f", "0x10", "1 2", "\t1", "\u0661", "NAN", "1e", "1\r2"]
+            )
 
     padding, always = random.choice(["", "", " "]), random.random() < 0.3
     rows = [rows[0], *([f"{padding}{cell}{padding}" for cell in row] for row in rows[1:])]
@@ -167,7 +169,7 @@ def _file_text(random: Random, rows: list[list[str]]) -> str | None:
     if damage == "ragged":
         lines += [lines[1] + ",7", '"' + lines[1].replace('"', ""), " "]
     lines.insert(random.randint(0, len(lines)), "")
-    return random.choice(["", "", "﻿"]) + random.choice(["\n", "\r\n"]).join(lines)
+    return random.choice(["", "", "\ufeff"]) + random.choice(["\n", "\r\n"]).join(lines)
 
 
 def _quote(cell: str) -> str:

@@ -113,7 +113,7 @@ def read_csv_files(folder: str) -> list[CsvFile]:
 
 def parse_csv(upload: dict) -> CsvFile:
     required = REQUIRED_COLUMNS.get(upload["kind"], ())
-    lines = [line for line in re.split("\r?\n", (upload["content"] or "").removeprefix("﻿")) if line]
+    lines = [line for line in re.split("\r?\n", (upload["content"] or "").removeprefix("\ufeff")) if line]
     header, header_is_open = _split(lines[0]) if lines else ([], False)
     rows, faults, seen = [], [], set()
     for row_no, line in enumerate(lines[1:], 1):

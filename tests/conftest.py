@@ -1,8 +1,10 @@
 """Fixtures shared by the tests."""
 
+from contextlib import contextmanager
+
 import pytest
 
-from curvematch.operators import catalogue, ordering
+from curvematch.operators import catalogue, ordering, skew
 from curvematch.runtime import build_session
 from curvematch.sources import tables
 from curvematch.studies import clustering, curves, search, tiles
@@ -15,7 +17,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # The tests compile many plans and run each on few rows, which the quick compiler suits.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Not UTC, and not a whole number of hours from it, so that any reliance on the zone shows.
@@ -38,6 +41,8 @@ def as_if_huge(spark, monkeypatch):
     """Shrink every size limit, so that small tables take the paths meant for very large and skewed ones."""
     for module, limit, value in [
         (catalogue, "MAX_HASHED_VALUES", 1),
+        (catalogue, "ROWS_PER_TILE_SIDE", 4),
+        (skew, "ROWS_PER_PART", 20),
         (ordering, "ROWS_PER_CHUNK", 3),
         (tables, "IDS_PER_STRIPE", 2),
         (curves, "MAX_PACKED_SAMPLES", 14),
@@ -47,9 +52,23 @@ def as_if_huge(spark, monkeypatch):
         (clustering, "START_SERIES", 12),
     ]:
         monkeypatch.setattr(module, limit, value)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture
+def many_tasks(spark, as_if_huge):
+    """Also keep Spark from merging small shuffle partitions into one task."""
+    with settings_changed(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+@contextmanager
+def settings_changed(spark, settings):
     for name, value in settings.items():
         spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)

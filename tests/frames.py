@@ -25,9 +25,13 @@ def sheet(spark: SparkSession, owner: str, xs: Sequence[float | None], curves: C
     return frame(spark, rows, schema(row_id=BIGINT, **{owner: BIGINT}, **doubles("x", *curves)))
 
 
-def one_run(spark: SparkSession, xs: Sequence, series: Curves, candidates: Curves, grid: Sequence | None = None) -> FitInputs:
+def one_run(
+    spark: SparkSession, xs: Sequence, series: Curves, candidates: Curves, grid: Sequence | None = None
+) -> FitInputs:
     """Run 1 with catalogue 1, whose positions are those of the readings unless a `grid` is given."""
-    catalogue = Catalogue.from_sheets(sheet(spark, "catalogue_id", xs if grid is None else grid, candidates), list(candidates))
+    catalogue = Catalogue.from_sheets(
+        sheet(spark, "catalogue_id", xs if grid is None else grid, candidates), list(candidates)
+    )
     return FitInputs(frame(spark, [(1, 1)], FIT_RUNS), sheet(spark, "run_id", xs, series), catalogue, tuple(series))
 
 

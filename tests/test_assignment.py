@@ -73,7 +73,9 @@ def test_interpolation_needs_finite_values_on_both_sides(spark):
 
 def test_other_columns_pass_through_and_no_points_give_a_typed_result(spark):
     model = hand_made_model(spark, [0], {"c": [0]}, ("c", 1))
-    labelled = assign_points(points(spark, (0, 1)).selectExpr("*", "7 AS catalogue_id", "'a' AS curves", "1 AS `a.b`"), model)
+    labelled = assign_points(
+        points(spark, (0, 1)).selectExpr("*", "7 AS catalogue_id", "'a' AS curves", "1 AS `a.b`"), model
+    )
     assert rows_of(labelled) == [(0, 1, 0, 1, 7, "a", 1, 1, "c")]
     empty = assign_points(points(spark), model)
     assert empty.isEmpty() and empty.dtypes[-2:] == [("delta_y", "double"), ("ideal_func_no", "string")]

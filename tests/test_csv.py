@@ -19,7 +19,7 @@ POINTS = schema(**doubles("x", "y"))
 
 
 def test_columns_bind_by_name_and_tokens_are_recognised(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('﻿note,"y",x\r\n"a, ""b""",NA, 1e2\r\n\r\nc,-INF,.5\r\n')
+    (tmp_path / "a.csv").write_text('\ufeffnote,"y",x\r\n"a, ""b""",NA, 1e2\r\n\r\nc,-INF,.5\r\n')
     assert_rows(read_csv(spark, str(tmp_path), POINTS).select("x", "y"), [(100, None), (0.5, -math.inf)])
 
 
@@ -74,11 +74,13 @@ def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path):
 
 
 def test_uploads_can_come_from_a_folder_where_a_bad_file_stops_no_other(spark, tmp_path):
-    for name, text in {"1/test.csv": "﻿x,y\n1,2\n", "2/test-again.csv": "x,y\n1,two\n"}.items():
+    for name, text in {"1/test.csv": "\ufeffx,y\n1,2\n", "2/test-again.csv": "x,y\n1,two\n"}.items():
         (tmp_path / name).parent.mkdir()
         (tmp_path / name).write_text(text)
     uploads = read_uploads(spark, str(tmp_path))
-    assert_rows(judge_files(uploads).select("submission_id", "kind", "status"), [(1, "test", "ok"), (2, "test", "not_numeric")])
+    assert_rows(
+        judge_files(uploads).select("submission_id", "kind", "status"), [(1, "test", "ok"), (2, "test", "not_numeric")]
+    )
     assert_rows(read_cells(uploads).drop("file_id"), [(1, "y", 1, 2)])
 
 

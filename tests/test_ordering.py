@@ -4,7 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from curvematch.operators import ordering
-from curvematch.operators.ordering import GreatestBefore, GroupSize, LeastAfter, Previous, RunningSum, in_order, with_row_ids
+from curvematch.operators.ordering import (
+    GreatestBefore,
+    GroupSize,
+    LeastAfter,
+    Previous,
+    RunningSum,
+    in_order,
+    with_row_ids,
+)
 from tests.support import assert_rows, rows_of
 
 
@@ -24,7 +32,9 @@ def test_scans_equal_plain_windows(skewed, monkeypatch, rows_per_chunk, max_cuts
     monkeypatch.setattr(ordering, "ROWS_PER_CHUNK", rows_per_chunk)
     monkeypatch.setattr(ordering, "MAX_CUTS", max_cuts)
     value, rare = F.col("value"), F.expr("if(value < 9, id, NULL)")
-    scans = {"a": RunningSum(value), "b": GroupSize(), "c": Previous(value), "d": GreatestBefore(rare), "e": LeastAfter(rare)}
+    scans = {
+        "a": RunningSum(value), "b": GroupSize(), "c": Previous(value), "d": GreatestBefore(rare), "e": LeastAfter(rare)
+    }
     window = "PARTITION BY key ORDER BY at, id"
     expected = skewed.selectExpr(
         "*",
@@ -44,7 +54,9 @@ def test_row_ids_have_no_gaps_and_follow_the_order(spark, monkeypatch, n_rows):
     assert [row_id for _, row_id in sorted(numbered)] == list(range(1, n_rows + 1))
 
 
-def test_a_hot_group_is_spread_over_all_tasks(spark, as_if_huge):
-    numbered = in_order(spark.range(4000).selectExpr("id DIV 9999 AS key", "id"), ["key"], ["id"], place=ordering.row_number())
+def test_a_hot_group_is_spread_over_all_tasks(spark, many_tasks):
+    numbered = in_order(
+        spark.range(4000).selectExpr("id DIV 9999 AS key", "id"), ["key"], ["id"], place=ordering.row_number()
+    )
     shares = rows_of(numbered.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("place")))
     assert max(count for _, count in shares) < 4000 / 4

@@ -156,7 +156,9 @@ def test_learned_clusters_are_settled_and_halve_the_error(spark, folder):
         assert (n_samples, sse) == (len(rows), pytest.approx(error(rows, clusters[study, number]), abs=1e-6))
         n_unsettled += min(error(rows, curve) for key, curve in clusters.items() if key[0] == study) < 0.99 * sse - 1e-9
     assert n_unsettled <= 0.05 * len(result)
-    assert sum(row[2] for row in result.values()) <= sum(error(rows, overall[key[:1]]) for key, rows in series.items()) / 2
+    assert sum(row[2] for row in result.values()) <= sum(
+        error(rows, overall[key[:1]]) for key, rows in series.items()
+    ) / 2
 
 
 def test_validate_csv_files(spark, folder):
@@ -180,7 +182,9 @@ def test_csv_scan(spark, folder):
 
 
 def test_csv_bad_lines(spark, folder):
-    faulty = [file for file in brute_force.read_csv_files(folder) if file.status in ("ragged", "not_numeric", "repeated_x")]
+    faulty = [
+        file for file in brute_force.read_csv_files(folder) if file.status in ("ragged", "not_numeric", "repeated_x")
+    ]
     expected = [(file.upload["file_id"], *fault) for file in faulty for fault in file.faults]
     assert_rows(uploads.csv_bad_lines(spark, folder), expected)
 

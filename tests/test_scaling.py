@@ -1,6 +1,7 @@
 """The properties of plans and scratch space that large clusters depend on."""
 
 import re
+from pathlib import Path
 from unittest.mock import PropertyMock, patch
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark import SparkContext
 from curvematch import ConfigurationError, read_fit_inputs, select_best_fit
 from curvematch.operators import catalogue
 from curvematch.queries import assignment, reports
-from curvematch.runtime import CHECKPOINT_SETTING, materialize, scratch_folder
+from curvematch.runtime import CHECKPOINT_SETTING, materialize, run_together, scratch_folder, scratch_scope
 
 
 @pytest.fixture
@@ -22,12 +23,16 @@ def plan_of(capsys):
 
 
 def test_selection_and_labelling_stay_in_the_jvm_and_use_only_equi_joins(spark, awkward_folder, plan_of):
-    for frame in (select_best_fit(read_fit_inputs(spark, awkward_folder)), assignment.assign_points(spark, awkward_folder)):
+    for frame in (
+        select_best_fit(read_fit_inputs(spark, awkward_folder)), assignment.assign_points(spark, awkward_folder)
+    ):
         assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|SinglePartition", plan_of(frame))
 
 
 def test_points_are_not_shuffled_when_model_and_catalogue_are_small(spark, awkward_folder, plan_of):
-    down_to_the_points, _, _ = plan_of(assignment.assign_points(spark, awkward_folder)).partition("FileScan parquet [point_id")
+    down_to_the_points, _, _ = plan_of(assignment.assign_points(spark, awkward_folder)).partition(
+        "FileScan parquet [point_id"
+    )
     assert "Exchange" not in down_to_the_points
 
 
@@ -51,3 +56,11 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     with patch.object(SparkContext, "master", PropertyMock(return_value="yarn"), create=True):
         with pytest.raises(ConfigurationError):
             scratch_folder(spark, "test")
+
+
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    outside = scratch_folder(spark, "test")
+    with scratch_scope():
+        inside = [scratch_folder(spark, "test"), *run_together(spark, lambda: scratch_folder(spark, "test"))]
+        assert all(Path(folder).exists() for folder in inside)
+    assert Path(outside).exists() and not any(Path(folder).exists() for folder in inside)

@@ -48,14 +48,16 @@ def test_ties_go_to_the_earlier_column_and_series_may_share_it(spark):
     assert_fits(inputs, ("a", "y2", 0, 0, 2), ("b", "y2", 1, 1, 2))
 
 
-def test_identical_curves_tie_however_their_sums_are_split_over_tasks(spark, as_if_huge):
+def test_identical_curves_tie_however_their_sums_are_split_over_tasks(spark, many_tasks):
     random = Random(0)
     values, curve = ([random.lognormvariate(0, 3) for _ in range(3000)] for _ in range(2))
     inputs = one_run(spark, range(3000), {"s": values}, dict.fromkeys(CANDIDATES, curve))
     assert select_best_fit(inputs).first()["ideal_func_no"] == "y1"
 
 
-@pytest.mark.parametrize(("grid", "values"), [([], []), ([0, 1], [None, NAN]), ([0, 1], [INF, 0]), ([0, 1], [1e200, 0])])
+@pytest.mark.parametrize(
+    ("grid", "values"), [([], []), ([0, 1], [None, NAN]), ([0, 1], [INF, 0]), ([0, 1], [1e200, 0])]
+)
 def test_a_series_without_an_eligible_candidate_keeps_its_row(spark, grid, values):
     assert_fits(one_run(spark, [0, 1], {"s": [0, 0]}, {"c": values}, grid), ("s", None, None, None, 0))
 
@@ -101,7 +103,9 @@ def test_clipping_away_every_residual_leaves_no_winner(spark):
     assert_rows(clipped_best_fit(inputs, sigmas=0.5), [(1, "s", None, None, None, 0, 2, 2)])
 
 
-@pytest.mark.parametrize("xs", [np.linspace(19.9, 19.98, 5), np.append(np.linspace(-2, 2, 40), 9999)], ids=["narrow", "stray"])
+@pytest.mark.parametrize(
+    "xs", [np.linspace(19.9, 19.98, 5), np.append(np.linspace(-2, 2, 40), 9999)], ids=["narrow", "stray"]
+)
 def test_cubics_stay_accurate_on_badly_spread_positions(spark, xs):
     ys = np.sin(40 * xs)
     fit = polynomial_fit(one_run(spark, xs, {"s": ys}, {"c": xs})).first()

@@ -9,7 +9,7 @@ import pytest
 from curvematch import assign_points, read_fit_inputs, select_best_fit
 from curvematch.queries.assignment import ASSIGN_POINTS_SQL
 from curvematch.queries.shared import fitted_model, read_points
-from curvematch.schemas import CSV_UPLOADS, SERIES, TIMED_POINTS, TRAINING_DATA
+from curvematch.schemas import CSV_UPLOADS, TIMED_POINTS, TRAINING_DATA
 from curvematch.sources.inputs import read_input
 from curvematch.streaming import fitting, labelling, monitoring, submissions
 from curvematch.streaming.batches import Schedule, read_arrivals
@@ -50,13 +50,19 @@ def labelled(spark, awkward_folder, model):
 
 def test_assign_stream(spark, awkward_folder, tmp_path, deliver, model):
     output = str(tmp_path / "labels")
-    deliver("test_points", TIMED_POINTS, lambda points, schedule: labelling.assign_stream(points, model, output, schedule))
+    deliver(
+        "test_points", TIMED_POINTS, lambda points, schedule: labelling.assign_stream(points, model, output, schedule)
+    )
     assert_matches_sql(spark.read.parquet(output), ASSIGN_POINTS_SQL, awkward_folder)
 
 
 def test_stream_upsert_results(spark, tmp_path, deliver, model, labelled):
     table = labelling.measurements_table(spark, str(tmp_path / "results"))
-    deliver("test_points", TIMED_POINTS, lambda points, schedule: labelling.stream_upsert_results(points, model, table, schedule))
+    deliver(
+        "test_points",
+        TIMED_POINTS,
+        lambda points, schedule: labelling.stream_upsert_results(points, model, table, schedule),
+    )
     expected = [
         (min(row["point_id"] for row in rows), *key, len(rows), max(row["received_at"] for row in rows))
         for key, rows in grouped(labelled, "run_id", "x", "y", "measured_at", "delta_y", "ideal_func_no").items()
@@ -67,7 +73,11 @@ def test_stream_upsert_results(spark, tmp_path, deliver, model, labelled):
 
 def test_stream_match_counts(spark, tmp_path, deliver, model, labelled):
     table = monitoring.hourly_counts_table(spark, str(tmp_path / "counts"))
-    deliver("test_points", TIMED_POINTS, lambda points, schedule: monitoring.stream_match_counts(points, model, table, schedule))
+    deliver(
+        "test_points",
+        TIMED_POINTS,
+        lambda points, schedule: monitoring.stream_match_counts(points, model, table, schedule),
+    )
     timed = [row | {"hour": row["measured_at"].replace(minute=0, second=0)} for row in labelled if row["measured_at"]]
     expected = []
     for key, rows in grouped(timed, "run_id", "hour").items():
@@ -79,11 +89,17 @@ def test_stream_match_counts(spark, tmp_path, deliver, model, labelled):
 
 def test_stream_unmatched_bursts(spark, awkward_folder, tmp_path, deliver, model, labelled):
     tables = monitoring.BurstTables(spark, str(tmp_path / "bursts"))
-    deliver("test_points", TIMED_POINTS, lambda points, schedule: monitoring.stream_unmatched_bursts(points, model, tables, schedule))
+    deliver(
+        "test_points",
+        TIMED_POINTS,
+        lambda points, schedule: monitoring.stream_unmatched_bursts(points, model, tables, schedule),
+    )
     expected = []
     for run in records(awkward_folder, "fit_runs"):
         bursts = []
-        for instant in sorted(row["received_at"] for row in grouped(labelled, "run_id", "delta_y")[run["run_id"], None]):
+        for instant in sorted(
+            row["received_at"] for row in grouped(labelled, "run_id", "delta_y")[run["run_id"], None]
+        ):
             if not bursts or instant - bursts[-1][-1] > timedelta(seconds=60):
                 bursts.append([])
             bursts[-1].append(instant)
@@ -94,25 +110,42 @@ def test_stream_unmatched_bursts(spark, awkward_folder, tmp_path, deliver, model
 
 def test_stream_best_fit(spark, awkward_folder, tmp_path, deliver):
     inputs, tables = read_fit_inputs(spark, awkward_folder), fitting.FitTables(spark, str(tmp_path / "fit"))
-    deliver("training_data", TRAINING_DATA, lambda rows, schedule: fitting.stream_best_fit(replace(inputs, training=rows), tables, schedule))
+    deliver(
+        "training_data",
+        TRAINING_DATA,
+        lambda rows, schedule: fitting.stream_best_fit(replace(inputs, training=rows), tables, schedule),
+    )
     assert_rows(tables.model.read(), select_best_fit(inputs.only(inputs.training)))
 
 
 def test_stream_csv_submissions(spark, awkward_folder, tmp_path, deliver):
-    tables, files = submissions.SubmissionTables(spark, str(tmp_path / "out")), brute_force.read_csv_files(awkward_folder)
-    deliver("csv_uploads", CSV_UPLOADS, lambda uploads, schedule: submissions.stream_csv_submissions(uploads, tables, schedule))
+    tables = submissions.SubmissionTables(spark, str(tmp_path / "out"))
+    files = brute_force.read_csv_files(awkward_folder)
+    deliver(
+        "csv_uploads",
+        CSV_UPLOADS,
+        lambda uploads, schedule: submissions.stream_csv_submissions(uploads, tables, schedule),
+    )
     assert_rows(tables.states.read(), brute_force.submission_standings(files))
     assert_rows(tables.results.read(), brute_force.analyse_submissions(files))
 
 
 def test_assign_stream_live_model(spark, awkward_folder, tmp_path, deliver, as_if_huge):
     corrections = read_input(spark, awkward_folder, "training_corrections")
-    versions = labelling.store_model_versions(read_fit_inputs(spark, awkward_folder), corrections, str(tmp_path / "versions"))
+    versions = labelling.store_model_versions(
+        read_fit_inputs(spark, awkward_folder), corrections, str(tmp_path / "versions")
+    )
     table = labelling.live_labels_table(spark, str(tmp_path / "labels"))
-    deliver("test_points", TIMED_POINTS, lambda points, schedule: labelling.assign_stream_live_model(points, versions, table, schedule))
+    deliver(
+        "test_points",
+        TIMED_POINTS,
+        lambda points, schedule: labelling.assign_stream_live_model(points, versions, table, schedule),
+    )
 
     runs = {run.run_id: run for run in brute_force.read_runs(awkward_folder)}
-    changes = sorted(records(awkward_folder, "training_corrections"), key=lambda row: (row["issued_at"], row["correction_id"]))
+    changes = sorted(
+        records(awkward_folder, "training_corrections"), key=lambda row: (row["issued_at"], row["correction_id"])
+    )
     changes = grouped((change for change in changes if change["x"] is not None), "run_id")
     fitted, expected = {}, []
     for point in records(awkward_folder, "test_points"):
@@ -130,6 +163,8 @@ def fit_after(run, changes):
     latest = {change["x"]: change for change in changes}
     added = [change for change in latest.values() if not change["withdrawn"]]
     return {
-        name: brute_force.select([r for r in readings if r[0] not in latest] + [(row["x"], row[name]) for row in added], run.curves)
+        name: brute_force.select(
+            [r for r in readings if r[0] not in latest] + [(row["x"], row[name]) for row in added], run.curves
+        )
         for name, readings in run.series.items()
     }

@@ -36,11 +36,13 @@ def test_scores_are_exact_where_matrix_products_cancel_or_overflow(spark, monkey
     )
 
 
-def test_identical_curves_too_long_to_pack_tie_in_order_of_id(spark, as_if_huge):
+def test_identical_curves_too_long_to_pack_tie_in_order_of_id(spark, many_tasks):
     random = Random(0)
     values, curve = ([random.lognormvariate(0, 3) for _ in range(300)] for _ in range(2))
     top = top_candidates(study_series(spark, {1: values}), study_candidates(spark, dict.fromkeys(range(1, 30), curve)))
-    assert sorted(rows_of(top.select("place", "candidate_id", "sse_ratio"))) == [(place, place, 1) for place in range(1, 6)]
+    assert sorted(rows_of(top.select("place", "candidate_id", "sse_ratio"))) == [
+        (place, place, 1) for place in range(1, 6)
+    ]
 
 
 def test_cells_spare_most_candidates_and_lose_no_winner(spark, monkeypatch):
@@ -68,7 +70,11 @@ def test_the_band_search_equals_trying_every_band(places, bands):
     table = pa.table([*zip(*bands, strict=True), range(len(bands))], names=["x", "value", "threshold", "series_id"])
     expected = []
     for x, y in places:
-        accepting = [(abs(y - value), series) for series, (at, value, bound) in enumerate(bands) if at == x and abs(y - value) <= bound]
+        accepting = [
+            (abs(y - value), series)
+            for series, (at, value, bound) in enumerate(bands)
+            if at == x and abs(y - value) <= bound
+        ]
         expected += [(x, y, *min(accepting))] if accepting else []
     assert rows_of(pa.table(next(nearest_bands(points, table))).select(["x", "y", "distance", "series_id"])) == expected
 
@@ -90,9 +96,15 @@ def test_a_chain_of_neighbours_is_one_group_across_tiles(spark, as_if_huge):
 
 def test_a_crowd_of_near_copies_is_counted_without_listing_its_pairs(spark):
     crowd = spark.range(120_000).selectExpr(
-        "id AS sample_id", "1L AS study_id", "id DIV 3 AS candidate_id", "double(id % 3) AS x", "pmod(hash(id), 9999) / 1e6 AS y"
+        "id AS sample_id",
+        "1L AS study_id",
+        "id DIV 3 AS candidate_id",
+        "double(id % 3) AS x",
+        "pmod(hash(id), 9999) / 1e6 AS y",
+    )
+    assert_rows(
+        candidate_groups(crowd).groupBy("group_id", "group_size", "n_links").count(), [(0, 40_000, 39_999, 40_000)]
     )
-    assert_rows(candidate_groups(crowd).groupBy("group_id", "group_size", "n_links").count(), [(0, 40_000, 39_999, 40_000)])
 
 
 def test_learned_curves_are_repeatable_and_serve_as_candidates(spark, tmp_path):
@@ -122,7 +134,9 @@ def test_the_classifier_is_accurate_saved_and_blind_to_held_out_labels(spark, tm
     assert_rows(classify_series_family(series, changed).predictions.select("series_id", "predicted_family"), named)
 
 
-@pytest.mark.parametrize(("labels", "predicted"), [([], None), ([(1, None)], None), ([(1, "line"), (3, "vee")], "line")])
+@pytest.mark.parametrize(
+    ("labels", "predicted"), [([], None), ([(1, None)], None), ([(1, "line"), (3, "vee")], "line")]
+)
 def test_the_classifier_copes_with_one_label_or_none(spark, labels, predicted):
     series = study_series(spark, {1: range(8), 2: [5] * 8, 3: [*range(7), math.inf]})
     predictions = classify_series_family(series, frame(spark, labels, SERIES_LABELS)).predictions
