@@ -1,15 +1,10 @@
 """Fixtures shared by the tests."""
 
-from contextlib import contextmanager
-
 import pytest
 
-from curvematch.operators import catalogue, ordering, skew
 from curvematch.runtime import build_session
-from curvematch.sources import tables
-from curvematch.studies import clustering, curves, search, tiles
-from curvematch.studies.kernels import packed
 from tests.awkward import write_awkward_tables
+from tests.limits import setting, tiny_limits
 
 
 @pytest.fixture(scope="session")
@@ -37,38 +32,13 @@ def awkward_folder(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Shrink every size limit, so that small tables take the paths meant for very large and skewed ones."""
-    for module, limit, value in [
-        (catalogue, "MAX_HASHED_VALUES", 1),
-        (catalogue, "ROWS_PER_TILE_SIDE", 4),
-        (skew, "ROWS_PER_PART", 20),
-        (ordering, "ROWS_PER_CHUNK", 3),
-        (tables, "IDS_PER_STRIPE", 2),
-        (curves, "MAX_PACKED_SAMPLES", 14),
-        (tiles, "SAMPLES_PER_BLOCK", 90),
-        (search, "MAX_UNINDEXED_CANDIDATES", 12),
-        (packed, "MAX_PAIRS", 40),
-        (clustering, "START_SERIES", 12),
-    ]:
-        monkeypatch.setattr(module, limit, value)
-    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_huge(spark):
+    with tiny_limits(spark):
         yield
 
 
 @pytest.fixture
 def many_tasks(spark, as_if_huge):
     """Also keep Spark from merging small shuffle partitions into one task."""
-    with settings_changed(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield
-
-
-@contextmanager
-def settings_changed(spark, settings):
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)

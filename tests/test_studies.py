@@ -21,6 +21,7 @@ from curvematch.studies.families import classify_series_family, predict_families
 from curvematch.studies.kernels.bands import nearest_bands
 from curvematch.studies.selection import pack_studies, top_candidates
 from curvematch.studies.similarity import candidate_groups
+from curvematch.studies.tiles import tiled
 from tests.frames import frame, study_candidates, study_series
 from tests.support import assert_rows, data_folder, rows_of
 
@@ -50,10 +51,19 @@ def test_cells_spare_most_candidates_and_lose_no_winner(spark, monkeypatch):
     packed = pack_studies(*(table.withColumn("study_id", F.lit(1).cast("bigint")) for table in (series, candidates)))
     columns = ["series_id", "place", "candidate_id", "sse", "n_overlap"]
     exhaustive = rows_of(search.best_candidates(*packed, search.Search(keep=2)).select(*columns))
+
+    n_pairs = []
+
+    def counting(left, right, keys, *arguments, **added):
+        n_pairs.append(left.join(right, keys).count())
+        return tiled(left, right, keys, *arguments, **added)
+
     monkeypatch.setattr(search, "MAX_UNINDEXED_CANDIDATES", 100)
+    monkeypatch.setattr(search, "tiled", counting)
     assert_rows(search.best_candidates(*packed, search.Search(keep=2)).select(*columns), exhaustive)
-    # There is one contender per visited cell, and 2,400 candidates make about 50 cells or more.
-    assert search.contenders(*packed, search.Search()).count() < 20 * packed[0].packed.count()
+    n_pairs.clear()
+    search.contenders(*packed, search.Search())
+    assert 0 < sum(n_pairs) < packed[0].packed.count() * packed[1].packed.count() / 2
 
 
 _LEVELS = st.sampled_from([-1e9, -1.0, -1e-20, 0.0, 1e-20, 2e-20, 0.1, 0.2, 0.1 + 0.2, 0.3, 1.0, 1e9])
