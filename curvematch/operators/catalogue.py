@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from curvematch.functions.numeric import canonical, nan_to_null
 from curvematch.functions.sql_text import quoted, string_array
-from curvematch.operators.skew import cut_into_tiles
+from curvematch.operators.skew import cut_into_tiles, gather, with_block_counts, with_salt
 from curvematch.runtime import materialize
 from curvematch.schemas import CANDIDATES, require_columns
 
 # The most catalogue values (64 MB) that are held as a hash table, whether broadcast or in one task.
 MAX_HASHED_VALUES = 8_000_000
 
+# A catalogue that is not broadcast meets its readings in lanes of about this many rows on either side.
+ROWS_PER_LANE = 20_000
+
 # Repeating curves along a grid multiplies rows, so both are cut into blocks of this many.
 ROWS_PER_TILE_SIDE = 1000
 
@@ -60,6 +63,27 @@ class Catalogue:
         """Give each row the candidates' values at its `catalogue_id` and exactly its position `at`."""
         return rows.join(self.grid.toDF("catalogue_id", at, into).hint(self.join_hint), ["catalogue_id", at], how)
 
+    def align(self, readings: DataFrame) -> DataFrame:
+        """Keep the readings that lie on their catalogue's grid, and add the candidates' values as `curves`.
+
+        Unlike after `lookup`, the rows of a run stay together unless it is heavy, so an aggregation by run
+        shrinks them before anything wide is shuffled. A large catalogue therefore travels to its readings: it
+        is copied to as many lanes as they fill, and is cut by x only if it is long itself.
+        """
+        if self.join_hint == "broadcast":
+            return self.lookup(gather(readings, "run_id"), "inner")
+        rows, grid = with_block_counts([readings, self.grid], ["catalogue_id"], ROWS_PER_LANE)
+        n_lanes, page = "ceil(_n_blocks[0] / _n_blocks[1])", "pmod(xxhash64(x), _n_blocks[1])"
+        rows = with_salt(rows, ["run_id"])
+        rows = rows.withColumn("_lane", F.expr(f"pmod(xxhash64(run_id, _salt), {n_lanes})"))
+        grid = grid.withColumn("_lane", F.expr(f"explode(sequence(0, {n_lanes} - 1))"))
+        # Partitions assigned by id are kept for the join; hashing by all join keys would scatter a run by x.
+        n_tasks = _n_partitions(readings)
+        task = F.expr(f"int(pmod(xxhash64(catalogue_id, _lane, {page}), {n_tasks}))")
+        rows, grid = (side.withColumn("_task", task).repartitionById(n_tasks, "_task") for side in (rows, grid))
+        aligned = rows.join(grid.hint("merge"), ["catalogue_id", "_lane", "x", "_task"])
+        return aligned.select(*map(quoted, readings.columns), "curves")
+
     def along_grid(self, rows: DataFrame) -> DataFrame:
         """Repeat each row at every `x` of its `catalogue_id`, with the candidates' values there."""
         if self.join_hint == "broadcast":

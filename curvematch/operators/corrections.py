@@ -1,40 +1,17 @@
-"""Later changes to training readings, and the succession of models that they bring about."""
+"""Later changes to training readings: new values, new readings and withdrawals, addressed by run and x."""
 
 from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from curvematch.functions.numeric import canonical, nan_to_null, without_nan
-from curvematch.operators import scoring
-from curvematch.operators.assignment import LABEL_COLUMNS, assign_points, of_runs
-from curvematch.operators.model import MODEL_SCHEMA, Model
-from curvematch.operators.ordering import GreatestBefore, GroupSize, LeastAfter, in_order, row_number
-from curvematch.operators.selection import FitInputs, model_rows
-from curvematch.operators.skew import join_per_key
-from curvematch.runtime import materialize
-from curvematch.schemas import BIGINT, SERIES, TIMESTAMP, require_columns, schema
-
-VERSION_KEY = ("run_id", "version")
-VERSIONED_MODEL_SCHEMA = StructType([*MODEL_SCHEMA, *schema(version=BIGINT, model_at=TIMESTAMP)])
+from curvematch.functions.numeric import nan_to_null, without_nan
+from curvematch.operators.selection import FitInputs
+from curvematch.schemas import SERIES, require_columns
 
 _READING = ["run_id", "x"]
 
-# The tree is numbered like a heap: the root is 1, node n has the children 2n and 2n + 1, and version v is
-# the leaf n_leaves + v. A reading that no correction touches goes to the root.
-_LEVELS = "sequence(0, length(bin(n_leaves)) - 1)"
-_PATH_TO_ROOT = f"transform({_LEVELS}, level -> shiftright(n_leaves + version, level))"
-_COVERING_NODES = f"""
-    if(n_leaves IS NULL, array(1L), array_compact(flatten(transform(
-        transform({_LEVELS}, level -> named_struct(
-            'low', shiftright(n_leaves + version - 1, level) + 1,
-            'high', shiftright(n_leaves + ifnull(until, n_leaves), level))),
-        ends -> array(
-            if(ends.low < ends.high AND ends.low % 2 = 1, ends.low, NULL),
-            if(ends.low < ends.high AND ends.high % 2 = 1, ends.high - 1, NULL))))))"""
-
 
 def addressed(corrections: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
     """The corrections that name an x, with NaN as null."""
@@ -54,10 +31,8 @@ def apply_corrections(readings: DataFrame, corrections: DataFrame) -> DataFrame:
     Withdrawals stay as rows with `withdrawn` set, so that they can outrank an older correction that comes
     late; `standing` leaves them out.
     """
-    latest = _latest(corrections, *_READING)
-    return readings.join(corrections.select(*_READING).distinct(), _READING, "left_anti").unionByName(
-        latest, allowMissingColumns=True
-    )
+    untouched = readings.join(corrections.select(*_READING).distinct(), _READING, "left_anti")
+    return untouched.unionByName(latest_corrections(corrections, *_READING), allowMissingColumns=True)
 
 
 def standing(readings: DataFrame) -> DataFrame:
@@ -70,63 +45,7 @@ def corrected_runs(inputs: FitInputs, corrections: DataFrame) -> FitInputs:
     return replace(inputs.only(changes), training=standing(apply_corrections(inputs.training, changes)))
 
 
-def model_versions(inputs: FitInputs, corrections: DataFrame) -> DataFrame:
-    """Each run's first model, as `version` 0, and one more for every time `model_at` that it was corrected.
-
-    Fitting every version afresh would cost readings times versions. A reading, though, stands for a range
-    of versions, and any range is a few nodes of a binary tree over them. So readings are scored into those
-    nodes, and a version's score is the sum along its path to the root. Nothing is ever subtracted.
-    """
-    changes = _latest(addressed(corrections, inputs.series), *_READING, "issued_at").withColumn("x", canonical("x"))
-    times = changes.select("run_id", "issued_at").distinct()
-    starts = materialize(
-        in_order(times, ["run_id"], ["issued_at"], version=row_number(), n=GroupSize()).selectExpr(
-            *VERSION_KEY, "issued_at", "shiftleft(1L, length(bin(n))) AS n_leaves"
-        )
-    )
-    changes = materialize(changes.join(starts, ["run_id", "issued_at"]))
-    added = standing(in_order(changes, _READING, ["version"], until=LeastAfter(F.col("version"))))
-    first_changes = changes.groupBy(*_READING).agg(F.min("version").alias("until"), F.max("n_leaves").alias("n_leaves"))
-    added = join_per_key(added, inputs.runs.select("run_id", "catalogue_id"), ["run_id"], spread_by=["correction_id"])
-    spans = (
-        inputs.readings()
-        .join(first_changes, _READING, "left")
-        .withColumn("version", F.lit(0))
-        .unionByName(added, allowMissingColumns=True)
-    )
-    in_nodes = scoring.align(spans, inputs.catalogue).withColumn("node", F.explode(F.expr(_COVERING_NODES)))
-    node_scores = scoring.score(in_nodes, inputs.series, ["run_id", "node"])
-
-    later = join_per_key(starts, inputs.runs, ["run_id"], "left", spread_by=["version"])
-    versions = materialize(
-        inputs.runs.join(starts.where("version = 1").select("run_id", "n_leaves"), "run_id", "left")
-        .withColumns({"version": F.lit(0), "n_leaves": F.ifnull("n_leaves", F.lit(1))})
-        .unionByName(later, allowMissingColumns=True)
-        .withColumnRenamed("issued_at", "model_at")
-    )
-    paths = versions.selectExpr(*VERSION_KEY, f"explode({_PATH_TO_ROOT}) AS node")
-    scores = scoring.add_up(join_per_key(paths, node_scores, ["run_id", "node"], spread_by=["version"]), VERSION_KEY)
-    rows = model_rows(replace(inputs, runs=versions), scores, VERSION_KEY)
-    return rows.join(versions.select(*VERSION_KEY, "model_at"), list(VERSION_KEY))
-
-
-def assign_as_of(points: DataFrame, versions: Model) -> DataFrame:
-    """Label each point by the version of its run's model that was in force at its `received_at`."""
-    require_columns(points, ["point_id", "run_id", "received_at"], "test_points")
-    starts = versions.rows.where("version > 0 AND series_rank = 1").selectExpr(
-        "run_id", "model_at AS received_at", "struct(version, model_at) AS _start"
-    )
-    # A start has no point id, so it sorts before the points received at the same instant.
-    timeline = of_runs(points, starts).unionByName(starts, allowMissingColumns=True)
-    dated = in_order(timeline, ["run_id"], ["received_at", "point_id"], _in_force=GreatestBefore(F.col("_start")))
-    placed = (
-        dated.where("_start IS NULL")
-        .unionByName(of_runs(points, starts, "left_anti"), allowMissingColumns=True)
-        .selectExpr(*points.columns, "ifnull(_in_force.version, 0) AS version", "_in_force.model_at AS model_at")
-    )
-    return assign_points(placed, versions).select(*points.columns, "model_at", *LABEL_COLUMNS)
-
-
-def _latest(corrections: DataFrame, *keys: str) -> DataFrame:
+def latest_corrections(corrections: DataFrame, *keys: str) -> DataFrame:
+    """Per `keys`, the correction issued last; then the one with the greater id."""
     winner = F.expr("max_by(struct(*), struct(issued_at, correction_id)) AS latest")
     return corrections.groupBy(*keys).agg(winner).select("latest.*")

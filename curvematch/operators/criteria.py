@@ -29,7 +29,7 @@ def best_fit_by_criterion(inputs: FitInputs) -> DataFrame:
         absolute = f"sum(nanvl(abs({observed} - {expected}), NULL)) AS sum_abs"
         return f"{scoring.least_squares(observed, expected)}, {absolute}, count({observed}) AS n_samples"
 
-    scores = scoring.score(scoring.align(inputs.readings(), inputs.catalogue), inputs.series, measures=measures)
+    scores = scoring.score(inputs.catalogue.align(inputs.readings()), inputs.series, measures=measures)
     criteria = ", ".join(f"'{name}', {formula}" for name, formula in CRITERIA.items())
     contenders = (
         scores.where(scoring.is_eligible())
@@ -76,7 +76,7 @@ def scaled_best_fit(inputs: FitInputs) -> DataFrame:
 
     readings = inputs.readings().withColumns({name: finite_or_null(name) for name in inputs.series})
     contenders = (
-        scoring.score(scoring.align(readings, inputs.catalogue), inputs.series, measures=measures)
+        scoring.score(inputs.catalogue.align(readings), inputs.series, measures=measures)
         .where((F.col("n_samples") >= MIN_SCALED_SAMPLES) & F.col("varies") & _covers_enough())
         .withColumn("gain", F.ifnull(finite_or_null(F.try_divide("covariance", "curve_variance")), F.lit(0.0)))
         .withColumn("unexplained", F.expr("greatest(value_variance - gain * covariance, 0)"))

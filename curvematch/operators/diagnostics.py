@@ -66,7 +66,7 @@ def cross_validate_fit(inputs: FitInputs, n_folds: int = N_FOLDS, factor: float
     numbered = in_order(inputs.readings(), ["run_id"], ["x", "row_id"], fold=row_number())
     readings = materialize(numbered.withColumn("fold", ((F.col("fold") - 1) % n_folds).cast("int")))
 
-    own = scoring.score(scoring.align(readings, inputs.catalogue), inputs.series, parts=["fold"])
+    own = scoring.score(inputs.catalogue.align(readings), inputs.series, parts=["fold"])
     others = own.withColumnRenamed("fold", "source").withColumn("fold", every_fold).where("fold <> source")
     folded = replace(inputs, runs=inputs.runs.withColumn("fold", every_fold))
     fits = materialize(model_rows(folded, scoring.add_up(others, keys), keys))

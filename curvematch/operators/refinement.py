@@ -1,6 +1,6 @@
 """Fits that are improved step by step. Every pass is a Spark job over only the runs still changing."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,30 +26,10 @@ def clipped_best_fit(inputs: FitInputs, sigmas: float = CLIP_SIGMAS, max_passes:
     This keeps a few spikes from picking the curve or widening its tolerance. `n_rounds` counts a series'
     selections and `n_dropped` the readings that it lost.
     """
-
-    def measures(observed: str, expected: str) -> str:
-        return f"{scoring.least_squares(observed, expected)}, count({observed}) AS n_kept"
-
-    kept, passes = scoring.align(inputs.readings(), inputs.catalogue), []
-    while True:
-        best = scoring.winners(scoring.score(kept, inputs.series, measures=measures))
-        best = materialize(best.withColumn("cutoff", sigmas * F.sqrt(F.expr("sse / n_overlap"))))
-        pass_no = len(passes) + 1
-        passes.append(
-            best.selectExpr("*", f"{pass_no} AS pass_no", f"max_dev > cutoff AND {pass_no < max_passes} AS drops")
-        )
-        dropping = passes[-1].where("drops")
-        if dropping.isEmpty():
-            break
-        if pass_no == 1:
-            # Most runs are settled by now; the others meet their catalogue a second and last time.
-            kept = scoring.align(inputs.only(dropping).readings(), inputs.catalogue)
-        kept = materialize(_clip(kept, dropping, inputs.series))
-
     history = (
-        union_all(passes)
+        union_all(_clipping_passes(inputs, sigmas, max_passes))
         .groupBy(*_SERIES)
-        .agg(F.expr("max_by(struct(*), pass_no) AS last"), F.max("n_kept").alias("n_readings"))
+        .agg(F.expr("max_by(struct(*), pass_no) AS last"), F.max("n_values").alias("n_readings"))
         # A series that dropped readings and has no later pass lost all its residuals, and with them its winner.
         .withColumn("fit", F.expr("if(last.drops, NULL, last)"))
     )
@@ -64,7 +44,7 @@ def clipped_best_fit(inputs: FitInputs, sigmas: float = CLIP_SIGMAS, max_passes:
             "fit.max_dev AS max_dev",
             "ifnull(fit.n_overlap, 0) AS n_overlap",
             "ifnull(last.pass_no + int(last.drops), 1) AS n_rounds",
-            "ifnull(n_readings - last.n_kept + if(last.drops, last.n_overlap, 0), 0) AS n_dropped",
+            "ifnull(n_readings - last.n_values + if(last.drops, last.n_overlap, 0), 0) AS n_dropped",
         )
     )
 
@@ -75,51 +55,31 @@ def refine_fit_with_points(inputs: FitInputs, points: DataFrame, max_passes: int
     Tolerances stay those of the first fit. A run stops once a pass changes none of its winners. The
     training rows are scored only once; each pass adds the scores of its points to theirs.
     """
-    inputs = inputs.with_materialized_catalogue()
-    trained = materialize(score_pairs(inputs).withColumn("n_points", F.lit(0).cast("bigint")))
-    current = materialize(model_rows(inputs, trained).withColumn("first_func_no", F.col("ideal_func_no")))
-    passes = []
-    while True:
-        model = inputs.model_of(current)
-        scores = trained.join(current, "run_id", "left_semi").unionByName(_score_matched(points, model, inputs))
-        best = scoring.winners(scoring.add_up(scores, also=["n_points"])).select(
-            *_SERIES, inputs.catalogue.name_of("slot").alias("ideal_func_no"), "sse", "n_points"
-        )
-        passes.append(
-            materialize(
-                current.withColumnRenamed("ideal_func_no", "previous")
-                .select(*_SERIES, "catalogue_id", "series_rank", "max_dev", "first_func_no", "previous")
-                .join(best, _SERIES, "left")
-                .selectExpr("* EXCEPT (previous)", "previous IS DISTINCT FROM ideal_func_no AS changed")
-                .withColumn("n_rounds", F.lit(len(passes) + 1))
-            )
-        )
-        changed = passes[-1].where("changed").select("run_id")
-        if len(passes) == max_passes or changed.isEmpty():
-            break
-        current = passes[-1].join(changed, "run_id", "left_semi")
-
-    outcome = "struct(first_func_no, ideal_func_no, sse, ifnull(n_points, 0) AS n_points, n_rounds)"
-    latest = union_all(passes).groupBy(*_SERIES).agg(F.expr(f"max_by({outcome}, n_rounds) AS last"))
+    passes = _refining_passes(inputs.with_materialized_catalogue(), points.select("run_id", "x", "y"), max_passes)
+    outcome = "struct(first_func_no, ideal_func_no, sse, ifnull(n_values, 0) AS n_points, pass_no AS n_rounds)"
+    latest = union_all(passes).groupBy(*_SERIES).agg(F.expr(f"max_by({outcome}, pass_no) AS last"))
     return latest.select(*_SERIES, "last.*")
 
 
-def _score_matched(points: DataFrame, model: Model, inputs: FitInputs) -> DataFrame:
-    """Score every matched point as a reading of the one series that won it."""
+def _counting_values(observed: str, expected: str) -> str:
+    return f"{scoring.least_squares(observed, expected)}, count({observed}) AS n_values"
 
-    def measures(observed: str, expected: str) -> str:
-        return f"{scoring.least_squares(observed, expected)}, count({observed}) AS n_points"
 
-    def matched(rows: DataFrame) -> DataFrame:
-        nearest = Nearest.accepting(model)
-        labelled = with_bands(rows, model).where(nearest.exists)
-        return labelled.selectExpr("run_id", "y", "curves", f"{nearest.rank} AS series_rank")
-
-    wanted = of_runs(points.select("run_id", "x", "y"), model.rows)
-    aligned = scoring.by_run(wanted, model.catalogue, matched)
-    scores = scoring.score(aligned, ["y"], parts=["series_rank"], measures=measures)
-    names = inputs.every_series().select("run_id", "series_rank", "series_name")
-    return scores.drop("series_name").join(names, ["run_id", "series_rank"]).drop("series_rank")
+def _clipping_passes(inputs: FitInputs, sigmas: float, max_passes: int) -> Iterator[DataFrame]:
+    """The winners of each pass, and whether the series then `drops` readings."""
+    kept = inputs.catalogue.align(inputs.readings())
+    for pass_no in range(1, max_passes + 1):
+        best = scoring.winners(scoring.score(kept, inputs.series, measures=_counting_values))
+        best = materialize(best.withColumn("cutoff", sigmas * F.sqrt(F.expr("sse / n_overlap"))))
+        best = best.withColumn("drops", F.expr("max_dev > cutoff") & F.lit(pass_no < max_passes))
+        yield best.withColumn("pass_no", F.lit(pass_no))
+        dropping = best.where("drops")
+        if dropping.isEmpty():
+            return
+        if pass_no == 1:
+            # Most runs are settled by now; the others meet their catalogue a second and last time.
+            kept = inputs.catalogue.align(inputs.only(dropping).readings())
+        kept = materialize(_clip(kept, dropping, inputs.series))
 
 
 def _clip(aligned: DataFrame, dropping: DataFrame, series: Sequence[str]) -> DataFrame:
@@ -132,3 +92,33 @@ def _clip(aligned: DataFrame, dropping: DataFrame, series: Sequence[str]) -> Dat
         values.append(f"if({cut} IS NULL OR {beyond}, NULL, {value}) AS {value}")
     with_cuts = join_per_key(aligned, dropping.groupBy("run_id").agg(cuts), ["run_id"], spread_by=["row_id"])
     return with_cuts.selectExpr("run_id", "row_id", *values, "curves")
+
+
+def _refining_passes(inputs: FitInputs, points: DataFrame, max_passes: int) -> Iterator[DataFrame]:
+    """The winners after each pass, for the runs that took part in it."""
+    trained = materialize(score_pairs(inputs))
+    first = materialize(model_rows(inputs, trained))
+    current = first.select(*_SERIES, "catalogue_id", "series_rank", "max_dev", "ideal_func_no")
+    current = current.withColumn("first_func_no", F.col("ideal_func_no"))
+    for pass_no in range(1, max_passes + 1):
+        matched = _score_matched(points, inputs.model_of(current))
+        scores = union_all([trained.join(current, "run_id", "left_semi"), matched])
+        best = scoring.winners(scoring.add_up(scores, also=["n_values"])).select(
+            *_SERIES, inputs.catalogue.name_of("slot").alias("ideal_func_no"), "sse", "n_values"
+        )
+        outcome = materialize(current.withColumnRenamed("ideal_func_no", "previous").join(best, _SERIES, "left"))
+        yield outcome.withColumn("pass_no", F.lit(pass_no))
+        changed = outcome.where("previous IS DISTINCT FROM ideal_func_no").select("run_id")
+        if changed.isEmpty():
+            return
+        current = outcome.join(changed, "run_id", "left_semi").select(*current.columns)
+
+
+def _score_matched(points: DataFrame, model: Model) -> DataFrame:
+    """Score every matched point as a reading of the one series that won it."""
+    nearest = Nearest.accepting(model)
+    matched = with_bands(of_runs(points, model.rows), model).where(nearest.exists)
+    readings = materialize(matched.selectExpr("run_id", "catalogue_id", "x", "y", f"{nearest.rank} AS series_rank"))
+    scores = scoring.score(model.catalogue.align(readings), ["y"], parts=["series_rank"], measures=_counting_values)
+    names = model.rows.select("run_id", "series_rank", "series_name")
+    return scores.drop("series_name").join(names, ["run_id", "series_rank"])

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from curvematch.functions.numeric import TIE_MARGIN, is_finite
 from curvematch.functions.sql_text import quoted, string
-from curvematch.operators.catalogue import Catalogue
-from curvematch.operators.skew import gather
 
 # Maps the columns of the observed and the candidate value to a list of named SQL aggregates.
 Measures = Callable[[str, str], str]
@@ -24,21 +22,6 @@ def least_squares(observed: str, expected: str) -> str:
     return f"sum({error} * {error}) AS sse, max(abs({error})) AS max_dev, count({error}) AS n_overlap"
 
 
-def align(readings: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """Keep the readings that lie on their catalogue's grid, and add the candidates' values as `curves`."""
-    return by_run(readings, catalogue, lambda rows: catalogue.lookup(rows, "inner"))
-
-
-def by_run(readings: DataFrame, catalogue: Catalogue, look_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply `look_up` and leave the rows of a run side by side, so that partial aggregation shrinks them.
-
-    A broadcast lookup keeps rows in place, so they are gathered first, while they are still narrow.
-    """
-    if catalogue.join_hint == "broadcast":
-        return look_up(gather(readings, "run_id"))
-    return gather(look_up(readings), "run_id")
-
-
 def score(
     aligned: DataFrame,
     series: Sequence[str],
@@ -49,8 +32,8 @@ def score(
 ) -> DataFrame:
     """One row of `measures` per `keys`, `parts`, `series_name` and candidate `slot`, partitioned by `keys`.
 
-    `parts` are further keys with only a few values, such as folds. `expected` may put something derived
-    in place of the candidate's tabulated value, `y_candidate`.
+    `aligned` comes from `Catalogue.align`. `parts` are further keys with only a few values, such as folds.
+    `expected` may put something derived in place of the candidate's tabulated value, `y_candidate`.
     """
     pairs = aligned.selectExpr("*", "posexplode(curves) AS (slot, y_candidate)")
     if expected is not None:

@@ -73,7 +73,7 @@ def value_of_series(series: Sequence[str]) -> Column:
 
 def score_pairs(inputs: FitInputs) -> DataFrame:
     """`sse`, `max_dev` and `n_overlap` of every series against every candidate `slot` of its catalogue."""
-    return scoring.score(scoring.align(inputs.readings(), inputs.catalogue), inputs.series)
+    return scoring.score(inputs.catalogue.align(inputs.readings()), inputs.series)
 
 
 def pair_sse(inputs: FitInputs) -> DataFrame:

@@ -13,17 +13,23 @@ from pyspark.sql.types import ArrayType
 from curvematch.functions.sql_text import quoted
 from curvematch.runtime import fits_broadcast, list_exceptions, union_all
 
-# A key with more rows than this is joined in several parts.
-ROWS_PER_PART = 100_000
+# A key with more rows than this is handled in several parts.
+ROWS_PER_PART = 25_000
 
+# How much each row of a side counts towards the size of a block.
+Weight = Callable[[DataFrame], Column]
 
-def gather(frame: DataFrame, *keys: str) -> DataFrame:
-    """Bring rows with equal keys together, except that Spark spreads a heavy key over several tasks.
 
-    Rebalancing by a hash of the keys, not the keys themselves, keeps a later aggregation from
-    relying on this layout, which would forbid the spreading.
+def gather(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys`, except that a heavy key is spread over several tasks.
+
+    If no key is heavy, aggregations and windows by these keys need no further shuffle.
     """
-    return frame.withColumn("_home", F.xxhash64(*keys)).hint("rebalance", "_home").drop("_home")
+    heavy = _heavy_keys(rows, keys)
+    if heavy is None:
+        return rows.repartition(*keys)
+    salted = _with_n_parts(rows, keys, heavy).withColumn("_salt", _salt(_plain_columns(rows)))
+    return salted.repartition(*keys, "_salt").drop("_salt", "_n_parts")
 
 
 def join_per_key(
@@ -37,23 +43,28 @@ def join_per_key(
     keys = list(keys)
     if rows.isStreaming or fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
-    # Inside a struct, a null key can be found heavy too.
-    key = F.struct(*keys)
-    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_PART).alias("_n_parts"))
-    heavy = list_exceptions(counts.where("_n_parts > 1").select(key.alias("_key"), "_n_parts"))
+    heavy = _heavy_keys(rows, keys)
     if heavy is None:
         return rows.join(lookup, keys, how)
+    parts = _with_n_parts(rows, keys, heavy).withColumn("_salt", _salt(spread_by))
+    copies = _with_n_parts(lookup, keys, heavy).withColumn("_salt", F.explode(F.expr("sequence(0, _n_parts - 1)")))
+    return parts.join(copies, [*keys, "_salt"], how).drop("_salt", "_n_parts")
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.withColumn("_key", key).join(heavy, "_key", "left").withColumn("_salt", salt).drop(*heavy.columns)
 
-    parts = salted(rows, F.pmod(F.xxhash64(*spread_by), F.expr("ifnull(_n_parts, 1)")))
-    copies = salted(lookup, F.explode(F.expr("sequence(0, ifnull(_n_parts, 1) - 1)")))
-    return parts.join(copies, [*keys, "_salt"], how).drop("_salt")
+def with_salt(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `_salt`, which divides every heavy key into parts of moderate size and is 0 for all other keys."""
+    heavy = _heavy_keys(rows, keys)
+    if heavy is None:
+        return rows.withColumn("_salt", F.lit(0))
+    return _with_n_parts(rows, keys, heavy).withColumn("_salt", _salt(_plain_columns(rows))).drop("_n_parts")
+
+
+def one_per_row(side: DataFrame) -> Column:
+    return F.lit(1)
 
 
 def with_block_counts(
-    sides: Sequence[DataFrame], keys: Sequence[str], size: int, weight: Callable[[DataFrame], Column]
+    sides: Sequence[DataFrame], keys: Sequence[str], size: int, weight: Weight = one_per_row
 ) -> list[DataFrame]:
     """Add to every side the array `_n_blocks`: how many blocks of `size` the row's group fills on each side."""
     weights = union_all(side.select(*keys, weight(side).alias(f"weight_{index}")) for index, side in enumerate(sides))
@@ -68,11 +79,7 @@ def with_block_counts(
 
 
 def cut_into_tiles(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    size: int,
-    weight: Callable[[DataFrame], Column] = lambda side: F.lit(1),
+    left: DataFrame, right: DataFrame, keys: Sequence[str], size: int, weight: Weight = one_per_row
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Prepare two sides that may both be heavy in a key. Returns them and the columns that name a tile.
 
@@ -82,11 +89,29 @@ def cut_into_tiles(
     return _cut(left, own=0, other=1), _cut(right, own=1, other=0), [*keys, "_block_0", "_block_1"]
 
 
+def _heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_PART).alias("_n_parts"))
+    # Inside a struct, a null key can be found heavy too.
+    return list_exceptions(counts.where("_n_parts > 1").select(F.struct(*keys).alias("_key"), "_n_parts"))
+
+
+def _with_n_parts(side: DataFrame, keys: Sequence[str], heavy: DataFrame) -> DataFrame:
+    return side.withColumn("_key", F.struct(*keys)).join(heavy, "_key", "left").drop("_key").fillna(1, ["_n_parts"])
+
+
+def _salt(spread_by: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*map(quoted, spread_by)), "_n_parts")
+
+
+def _plain_columns(frame: DataFrame) -> list[str]:
+    return [field.name for field in frame.schema if not isinstance(field.dataType, ArrayType)]
+
+
 def _cut(side: DataFrame, own: int, other: int) -> DataFrame:
     """Put each row into one block of its own side, and send it to every block of the other."""
-    identity = [field.name for field in side.schema if not isinstance(field.dataType, ArrayType)]
+    identity = ", ".join(map(quoted, _plain_columns(side)))
     return side.selectExpr(
         "* EXCEPT (_n_blocks)",
-        f"pmod(xxhash64({own}, {', '.join(map(quoted, identity))}), _n_blocks[{own}]) AS _block_{own}",
+        f"pmod(xxhash64({own}, {identity}), _n_blocks[{own}]) AS _block_{own}",
         f"explode(sequence(0L, _n_blocks[{other}] - 1)) AS _block_{other}",
     )

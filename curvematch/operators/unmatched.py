@@ -1,6 +1,6 @@
 """What the unmatched points have in common: outages, and curves that the model lacks."""
 
-from itertools import batched
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ EXPLAIN_WITHIN = 0.5
 EXPLAIN_PICKS = 3
 MIN_EXPLAINED = 5
 
-_WORD_BITS = 25
+_WORD_BITS = 64
 
 
 def unmatched_streaks(labelled: DataFrame, runs: DataFrame, min_points: int = MIN_STREAK) -> DataFrame:
@@ -58,22 +58,7 @@ def explain_unmatched(
 
     Points that the same candidates explain are counted together first, so the picks run on those counts.
     """
-    chosen = ", ".join(band.slot for band in model.bands())
-    slots = range(len(model.catalogue.names))
-    # Each point notes the candidates near it as bits; only the distinct patterns are spelled out as lists.
-    words = [
-        " + ".join(f"if(abs(y - curves[{slot}]) <= {double(within)}, {1 << bit}, 0)" for bit, slot in enumerate(word))
-        for word in batched(slots, _WORD_BITS)
-    ]
-    near = f"filter(sequence(0, {slots[-1]}), slot -> getbit(bits[slot DIV {_WORD_BITS}], slot % {_WORD_BITS}) = 1)"
-    remaining = materialize(
-        with_bands(points, model)
-        .where(f"catalogue_id IS NOT NULL AND NOT {Nearest.accepting(model).exists}")
-        .selectExpr("run_id", f"array({chosen}) AS chosen", f"array({', '.join(words)}) AS bits")
-        .groupBy("run_id", "chosen", "bits")
-        .agg(F.count("*").alias("n_points"))
-        .selectExpr("run_id", f"array_except({near}, chosen) AS slots", "n_points")
-    )
+    remaining = materialize(_points_by_explaining_slots(points, model, within))
     picks = []
     for pick_no in range(1, n_picks + 1):
         pick = materialize(_most_explaining(remaining).where(F.col("n_explained") >= min_explained))
@@ -84,6 +69,30 @@ def explain_unmatched(
     return union_all(picks).select("run_id", "pick_no", name, "n_explained", "n_left")
 
 
+def _points_by_explaining_slots(points: DataFrame, model: Model, within: float) -> DataFrame:
+    """Count each run's unmatched points by the list of unchosen candidates that are near them."""
+    n_slots, is_near = len(model.catalogue.names), f"abs(y - y_candidate) <= {double(within)}"
+    chosen = f"array({', '.join(band.slot for band in model.bands())}) AS chosen"
+    # A point notes its candidates as bits; only the distinct patterns are spelled out as lists.
+    words = [
+        f"bit_or(if({is_near} AND slot DIV {_WORD_BITS} = {word}, shiftleft(1L, slot % {_WORD_BITS}), 0))"
+        for word in range(math.ceil(n_slots / _WORD_BITS))
+    ]
+    slots = f"filter(sequence(0, {n_slots - 1}), slot -> getbit(bits[slot DIV {_WORD_BITS}], slot % {_WORD_BITS}) = 1)"
+    return (
+        with_bands(points, model)
+        .where(f"catalogue_id IS NOT NULL AND NOT {Nearest.accepting(model).exists}")
+        .selectExpr("run_id", "point_id", "y", chosen, "posexplode_outer(curves) AS (slot, y_candidate)")
+        .where(f"ifnull(slot, 0) = 0 OR {is_near}")
+        .withColumn("y_candidate", F.expr("if(array_contains(chosen, slot), NULL, y_candidate)"))
+        .groupBy("run_id", "point_id")
+        .agg(F.expr(f"array({', '.join(words)}) AS bits"))
+        .groupBy("run_id", "bits")
+        .agg(F.count("*").alias("n_points"))
+        .selectExpr("run_id", f"{slots} AS slots", "n_points")
+    )
+
+
 def _most_explaining(remaining: DataFrame) -> DataFrame:
     # Every point also counts under the slot null, which gives the run's total in the same pass.
     counts = (

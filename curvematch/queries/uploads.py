@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from curvematch.plans import submissions
 from curvematch.runtime import scratch_folder
 from curvematch.sources.tables import store
-from curvematch.sources.uploads import bad_lines, judge_files, read_cells, read_uploads
+from curvematch.sources.uploads import bad_lines, check_files, read_cells, read_uploads
 
 
 def validate_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict on every file, with its shape and the columns that it lacks."""
-    return judge_files(read_uploads(spark, folder)).drop("submission_id", "received_at", "header")
+    return check_files(read_uploads(spark, folder)).drop("submission_id", "received_at", "header")
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from curvematch.functions.numeric import floor_div
 from curvematch.functions.sql_text import quoted
 
 MAX_PARTITIONS = 256
-IDS_PER_STRIPE = 4096
+IDS_PER_STRIPE = 512
 
 
 class Stamp(NamedTuple):
@@ -129,8 +129,9 @@ class Table:
     def _folders_near(self, current: _Commit, rows: DataFrame) -> set[str]:
         if self._partition is None or not current.folders:
             return set(current.folders)
-        names = {f"_part={number}" for (number,) in rows.select(self._partition).distinct().collect()}
-        return {folder for folder in current.folders if folder.rpartition("/")[2] in names}
+        # There are at most `MAX_PARTITIONS` numbers. A folder written without one may hold any row.
+        numbers = {"", *(str(number) for (number,) in rows.select(self._partition).distinct().collect())}
+        return {folder for folder in current.folders if folder.partition("/_part=")[2] in numbers}
 
     def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
         if not folders:

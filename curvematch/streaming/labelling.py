@@ -8,9 +8,9 @@ from pyspark.sql.types import StructType
 from curvematch.functions.clock import utc_day
 from curvematch.functions.numeric import canonical
 from curvematch.operators.assignment import LABEL_COLUMNS, POINT_COLUMNS, assign_points
-from curvematch.operators.corrections import VERSION_KEY, VERSIONED_MODEL_SCHEMA, assign_as_of, model_versions
 from curvematch.operators.model import Model
 from curvematch.operators.selection import FitInputs
+from curvematch.operators.versions import VERSION_KEY, VERSIONED_MODEL_SCHEMA, assign_as_of, model_versions
 from curvematch.schemas import BIGINT, DOUBLE, STRING, TEST_POINTS, TIMESTAMP, schema
 from curvematch.sources.tables import Stamp, Table, by_day, store
 from curvematch.streaming.batches import Schedule, for_each_batch

@@ -78,9 +78,8 @@ def best_pairs(all_series: pa.Table, all_candidates: pa.Table, keep: int, coveri
         order = np.lexsort((candidates["candidate_id"].to_numpy()[j], exact["sse"], i))
         place = np.arange(len(i)) - np.searchsorted(i, i)
         best = order[(place < keep) & np.isfinite(exact["sse"][order])]
-        yield columns_at(candidates, j[best]) | columns_at(series, i[best]) | {
-            name: exact[name][best] for name in exact
-        }
+        figures = {name: values[best] for name, values in exact.items()}
+        yield columns_at(candidates, j[best]) | columns_at(series, i[best]) | figures
 
 
 def count_within(all_series: pa.Table, all_candidates: pa.Table) -> Iterator[dict]:
@@ -88,12 +87,10 @@ def count_within(all_series: pa.Table, all_candidates: pa.Table) -> Iterator[dic
     for series, candidates, grid in blocks(all_series, all_candidates):
         scores = PairScores(series, candidates, grid)
         limit = series["limit"].to_numpy()[:, None]
-        open_question = np.isfinite(scores.low) & (
-            np.isinf(scores.high) | (scores.low <= limit) & (limit < scores.high)
-        )
+        straddles = (scores.low <= limit) & (limit < scores.high)
+        undecided = np.isfinite(scores.low) & (np.isinf(scores.high) | straddles)
         sse = scores.high
-        sse[open_question] = scores.exact(*np.nonzero(open_question))["sse"]
-        counts = {
-            "n_eligible": np.isfinite(sse).sum(axis=0), "n_within": (np.isfinite(sse) & (sse <= limit)).sum(axis=0)
-        }
+        sse[undecided] = scores.exact(*np.nonzero(undecided))["sse"]
+        eligible = np.isfinite(sse)
+        counts = {"n_eligible": eligible.sum(axis=0), "n_within": (eligible & (sse <= limit)).sum(axis=0)}
         yield columns_at(candidates, np.arange(candidates.num_rows)) | counts

@@ -16,9 +16,8 @@ def link_neighbours(curves: pa.Table, partners: pa.Table, within: float) -> Iter
     curve is near all of a part or none of it, so a crowd of near copies is settled without listing pairs.
     """
     left, right = (pc.list_flatten(side["ys"]).to_numpy().reshape(side.num_rows, -1) for side in (curves, partners))
-    ids, nodes = np.unique(
-        np.concatenate([side["candidate_id"].to_numpy() for side in (curves, partners)]), return_inverse=True
-    )
+    all_ids = np.concatenate([side["candidate_id"].to_numpy() for side in (curves, partners)])
+    ids, nodes = np.unique(all_ids, return_inverse=True)
     left_node, right_node = nodes[: len(left)], nodes[len(left) :]
     copies = partners["n_copies"].to_numpy()
     root, n_near = np.arange(len(ids)), np.zeros(len(ids), np.int64)

@@ -23,9 +23,8 @@ def nearest_pivots(all_candidates: pa.Table, all_pivots: pa.Table) -> Iterator[d
         distance = np.log(scores.high / np.maximum(scores.overlap, 1)) + MISMATCH_WEIGHT * mismatch
         nearest = distance.argmin(axis=1)
         rows = np.arange(candidates.num_rows)
-        yield columns_at(candidates, rows) | {
-            "pivot": pivots["pivot"].take(nearest), "distance": distance[rows, nearest]
-        }
+        found = {"pivot": pivots["pivot"].take(nearest), "distance": distance[rows, nearest]}
+        yield columns_at(candidates, rows) | found
 
 
 def likeliest_cells(series: pa.Table, boxes: pa.Table, covering: bool) -> Iterator[dict]:
@@ -38,9 +37,8 @@ def likeliest_cells(series: pa.Table, boxes: pa.Table, covering: bool) -> Iterat
             distance[scores.overlap < lengths(some_series)[:, None]] = np.inf
         rows = np.flatnonzero(np.isfinite(distance).any(axis=1))
         nearest = distance[rows].argmin(axis=1)
-        yield columns_at(some_series, rows) | {
-            "cell": some_boxes["cell"].take(nearest), "distance": distance[rows, nearest]
-        }
+        found = {"cell": some_boxes["cell"].take(nearest), "distance": distance[rows, nearest]}
+        yield columns_at(some_series, rows) | found
 
 
 def cells_within_reach(series: pa.Table, boxes: pa.Table, covering: bool) -> Iterator[dict]:

@@ -2,9 +2,9 @@
 
 Three methods share the work, and each returns only a few contenders per series:
 
-* A group with a moderate number of candidates is searched tile by tile with matrix products.
-* A group with very many is first divided into cells of similar curves. A series visits its likeliest
-  cell, and then only those whose bounding box could still hold something better.
+* A group of moderate size is searched tile by tile with matrix products.
+* In a very large one the candidates are first divided into cells of similar curves. A series visits its
+  likeliest cell, and then only those whose bounding box could still hold something better.
 * Curves too long to pack are joined on x and aggregated.
 """
 
@@ -24,8 +24,8 @@ from curvematch.studies.curves import SERIES_KEY, Curves, described_by, unpack
 from curvematch.studies.kernels import least_squares
 from curvematch.studies.tiles import tiled
 
-# Above this many candidates in a group, dividing them into cells costs less than it saves.
-MAX_UNINDEXED_CANDIDATES = 30_000
+# Forming cells takes a dozen further jobs, which pay off if they spare at least this many pairs.
+MIN_PAIRS_SPARED = 200_000_000
 
 _SCORES = {"sse": DOUBLE, "max_dev": DOUBLE, "n_overlap": BIGINT}
 
@@ -49,7 +49,7 @@ def contenders(series: Curves, candidates: Curves, search: Search) -> DataFrame:
     """Exactly scored, eligible pairs among which are the best of every series."""
     keys = list(search.keys)
     packed = candidates.packed
-    large = list_exceptions(packed.groupBy(*keys).count().where(F.col("count") > MAX_UNINDEXED_CANDIDATES))
+    large = list_exceptions(_worth_dividing(series.packed, packed, keys))
     parts = []
     if large is not None:
         parts.append(_search_cells(series.packed, packed.join(large, keys), search))
@@ -73,6 +73,14 @@ def oversized_scores(series: Curves, candidates: Curves, search: Search) -> list
     return parts
 
 
+def _worth_dividing(series: DataFrame, candidates: DataFrame, keys: list[str]) -> DataFrame:
+    """The groups for which cells pay off, with their `count` of candidates. Every curve meets each pivot once."""
+    curves = union_all([series.selectExpr(*keys, "1 AS series"), candidates.selectExpr(*keys, "1 AS candidate")])
+    sizes = curves.groupBy(*keys).agg(F.expr("double(count(series)) AS n_series"), F.count("candidate").alias("count"))
+    spared = F.expr("n_series * count - (n_series + count) * sqrt(count)")
+    return sizes.where(spared >= MIN_PAIRS_SPARED).drop("n_series")
+
+
 def _placed(pairs: DataFrame, search: Search) -> DataFrame:
     series = list(dict.fromkeys([*search.keys, *SERIES_KEY]))
     others = [name for name in pairs.columns if name not in (*series, *_SCORES, "candidate_id")]

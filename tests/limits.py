@@ -13,13 +13,14 @@ from curvematch.studies.kernels import packed
 
 TINY_LIMITS = [
     (catalogue, "MAX_HASHED_VALUES", 1),
+    (catalogue, "ROWS_PER_LANE", 8),
     (catalogue, "ROWS_PER_TILE_SIDE", 4),
     (skew, "ROWS_PER_PART", 20),
     (ordering, "ROWS_PER_CHUNK", 3),
     (tables, "IDS_PER_STRIPE", 2),
     (curves, "MAX_PACKED_SAMPLES", 14),
     (tiles, "SAMPLES_PER_BLOCK", 90),
-    (search, "MAX_UNINDEXED_CANDIDATES", 12),
+    (search, "MIN_PAIRS_SPARED", 200),
     (packed, "MAX_PAIRS", 40),
     (clustering, "START_SERIES", 12),
 ]

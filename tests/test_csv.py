@@ -10,7 +10,7 @@ from curvematch import DataLoadError
 from curvematch.operators.ordering import with_row_ids
 from curvematch.schemas import CSV_UPLOADS, doubles, schema
 from curvematch.sources.csv_files import FILE_ORDER, read_csv, write_csv
-from curvematch.sources.uploads import bad_lines, judge_files, read_cells, read_uploads
+from curvematch.sources.uploads import bad_lines, check_files, read_cells, read_uploads
 from tests.brute_force import parse_csv
 from tests.frames import frame
 from tests.support import assert_rows, rows_of
@@ -79,12 +79,12 @@ def test_uploads_can_come_from_a_folder_where_a_bad_file_stops_no_other(spark, t
         (tmp_path / name).write_text(text)
     uploads = read_uploads(spark, str(tmp_path))
     assert_rows(
-        judge_files(uploads).select("submission_id", "kind", "status"), [(1, "test", "ok"), (2, "test", "not_numeric")]
+        check_files(uploads).select("submission_id", "kind", "status"), [(1, "test", "ok"), (2, "test", "not_numeric")]
     )
     assert_rows(read_cells(uploads).drop("file_id"), [(1, "y", 1, 2)])
 
 
-def test_random_text_is_judged_like_the_standard_parser_would(spark):
+def test_random_text_is_validated_like_the_standard_parser_would(spark):
     random = Random(0)
     pieces = ['"', '"', '""', ",", ",", "1", "2.5", "e3", "-", " ", "NA", "inf", "\n", "\r\n", "x", " "]
     headers = ["x,y\n"] * 5 + ['"y","x"\r\n', 'x,"y\n', "\n\nx,y,\n", ""]
@@ -93,7 +93,7 @@ def test_random_text_is_judged_like_the_standard_parser_would(spark):
     files = [parse_csv(dict(zip(CSV_UPLOADS.names, row, strict=True))) for row in rows]
     uploads = frame(spark, rows, CSV_UPLOADS)
     assert_rows(
-        judge_files(uploads).select("file_id", "status", "n_rows", "header"),
+        check_files(uploads).select("file_id", "status", "n_rows", "header"),
         [(number, file.status, file.n_rows, file.header) for number, file in enumerate(files)],
     )
     faulty = [(number, file) for number, file in enumerate(files) if file.status in ("ragged", "not_numeric")]

@@ -36,6 +36,15 @@ def test_points_are_not_shuffled_when_model_and_catalogue_are_small(spark, awkwa
     assert "Exchange" not in down_to_the_points
 
 
+def test_candidate_values_are_not_shuffled_along_with_the_readings(spark, awkward_folder, as_if_huge, plan_of):
+    plan = plan_of(select_best_fit(read_fit_inputs(spark, awkward_folder)))
+    from_unfolding_to_the_join = re.search(
+        r"posexplode\(curves.*?SortMergeJoin \[catalogue_id", plan, re.DOTALL
+    ).group()
+    assert "Exchange" not in from_unfolding_to_the_join
+    assert not re.search(r"hashpartitioning\(catalogue_id[^\n]*_lane", plan)
+
+
 def test_counting_reads_only_the_columns_that_decide_a_label(spark, awkward_folder, plan_of):
     assert "ReadSchema: struct<run_id:bigint,x:double,y:double>" in plan_of(reports.run_summary(spark, awkward_folder))
 

@@ -58,7 +58,7 @@ def test_cells_spare_most_candidates_and_lose_no_winner(spark, monkeypatch):
         n_pairs.append(left.join(right, keys).count())
         return tiled(left, right, keys, *arguments, **added)
 
-    monkeypatch.setattr(search, "MAX_UNINDEXED_CANDIDATES", 100)
+    monkeypatch.setattr(search, "MIN_PAIRS_SPARED", 100)
     monkeypatch.setattr(search, "tiled", counting)
     assert_rows(search.best_candidates(*packed, search.Search(keep=2)).select(*columns), exhaustive)
     n_pairs.clear()
