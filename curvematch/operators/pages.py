@@ -18,8 +18,9 @@ from curvematch.runtime import materialize
 WIDTH = 240
 HEIGHT = 120
 
-# One colour per series, in order of rank, and the grey of unmatched points and of observed series.
+# One colour for each of the first series and a dark grey for any others; readings and unmatched points are grey.
 COLOURS = ("#2a78d6", "#eb6834", "#1baf7a", "#4a3aa7")
+DARK_GREY = "#52514e"
 GREY = "#898781"
 
 _STYLE = (
@@ -28,7 +29,8 @@ _STYLE = (
     "svg{display:block;border:1px solid #e1e0d9;margin:4px 0}small{color:#52514e}"
     "th,td{padding:2px 12px;text-align:right}"
     "path{fill:none;stroke-linecap:round;stroke-linejoin:round;stroke-width:2;vector-effect:non-scaling-stroke}"
-    "path.matched,path.unmatched{stroke-width:8}path.unmatched{stroke-width:5;stroke-linecap:square}"
+    "text{font-size:7px;fill:#52514e;dominant-baseline:middle}.points text{font-size:3.5px}"
+    "path.matched{stroke-width:8}path.series,path.unmatched{stroke-width:5}path.unmatched{stroke-linecap:square}"
 )
 _PAGE = (
     '<!DOCTYPE html><html><head><meta charset="utf-8"/><title>Run %1$d</title><style>%2$s</style></head><body>'
@@ -36,12 +38,14 @@ _PAGE = (
     "<table><tr><th></th><th>Series</th><th>Curve</th><th>Squared error</th><th>Largest deviation</th></tr>%6$s</table>"
     "%7$s</body></html>"
 )
+_FIT_CELLS = ("series_name", "ideal_func_no", "sse_text", "max_dev_text")
 _FIT_ROW = '<tr><td style="color:%s">&#9679;</td><td>%s</td><td>%s</td><td>%s</td><td>%s</td></tr>'
 _FIGURE = (
-    f'<figure class="%s"><figcaption>%s</figcaption><svg viewBox="-3 -3 {WIDTH + 6} {HEIGHT + 6}">%s</svg>'
+    f'<figure class="%s"><figcaption>%s</figcaption><svg viewBox="-3 -3 {WIDTH + 20} {HEIGHT + 6}">%s</svg>'
     "<small>x from %.4g to %.4g, y from %.4g to %.4g</small></figure>"
 )
 _PATH = '<path class="%s" stroke="%s" d="M%s"><title>%s</title></path>'
+_LABEL = f'<text x="{WIDTH + 3}" y="%d">%s</text>'
 
 # The chart of points comes after those of the series, which are numbered by rank.
 _POINTS_PANEL = 2**31 - 1
@@ -51,33 +55,32 @@ _TRACE = [*_PANEL, "layer", "ideal_func_no"]
 
 def result_pages(inputs: FitInputs, model: Model, labelled: DataFrame) -> DataFrame:
     """One row per run with its page, `html`. Points beyond the range of the chosen curves sit on the border."""
-    colour = f"get({string_array(COLOURS)}, pmod(first_rank - 1, {len(COLOURS)})) AS colour"
-    # Series that share a curve share its colour.
-    fits = materialize(
-        reports.fit_report(model)
-        .join(model.rows.select("run_id", "series_name", "series_rank"), ["run_id", "series_name"])
-        .selectExpr("*", "min(series_rank) OVER (PARTITION BY run_id, ideal_func_no) AS first_rank")
-        .selectExpr("*", colour)
-    )
-    cells = ", ".join(
-        _escaped(f"ifnull({name}, '-')") for name in ("series_name", "ideal_func_no", "sse_text", "max_dev_text")
-    )
+    fits, marks = materialize(_coloured_fits(model)), materialize(_marks(inputs, model, labelled))
+    cells = ", ".join(_escaped(f"ifnull({name}, '-')") for name in _FIT_CELLS)
     fit_row = f"format_string({string(_FIT_ROW)}, if(ideal_func_no IS NULL, 'transparent', colour), {cells})"
     tables = fits.groupBy("run_id").agg(F.expr(f"{_joined(fit_row, 'series_rank')} AS fits"))
-
-    marks = materialize(_marks(inputs, model, labelled))
     counts = marks.groupBy("run_id").agg(
         F.expr("count_if(layer = 'matched') AS n_matched"), F.expr("count_if(layer = 'unmatched') AS n_unmatched")
     )
     figures = "n_matched + n_unmatched, n_matched, n_unmatched, fits, ifnull(charts, '')"
     return (
         tables.join(counts, "run_id", "left")
-        .join(_charts(marks.where(is_finite("x") & is_finite("y")), fits), "run_id", "left")
+        .join(_charts(marks, fits), "run_id", "left")
         .fillna(0, ["n_matched", "n_unmatched"])
         .selectExpr("run_id", f"format_string({string(_PAGE)}, run_id, {string(_STYLE)}, {figures}) AS html")
     )
 
 
+def _coloured_fits(model: Model) -> DataFrame:
+    """The fit report with a `colour` per series. Series that share a curve share the first one's colour."""
+    return (
+        reports.fit_report(model)
+        .join(model.rows.select("run_id", "series_name", "series_rank"), ["run_id", "series_name"])
+        .selectExpr("*", "min(series_rank) OVER (PARTITION BY run_id, ideal_func_no) AS first_rank")
+        .selectExpr("*", f"ifnull(get({string_array(COLOURS)}, first_rank - 1), {string(DARK_GREY)}) AS colour")
+    )
+
+
 def _marks(inputs: FitInputs, model: Model, labelled: DataFrame) -> DataFrame:
     """Everything to be drawn, as the `x` and `y` of a layer in a panel."""
     panels = model.rows.selectExpr("run_id", "series_name", "series_rank AS panel")
@@ -88,40 +91,47 @@ def _marks(inputs: FitInputs, model: Model, labelled: DataFrame) -> DataFrame:
 
 
 def _charts(marks: DataFrame, fits: DataFrame) -> DataFrame:
-    marks = marks.withColumn("is_line", F.expr("layer IN ('series', 'curve')"))
+    """All figures of each run, as one string."""
+    marks = marks.where(is_finite("x") & is_finite("y")).withColumn("is_line", F.expr("layer IN ('series', 'curve')"))
     ends = [
         F.expr(f"ifnull({end}(if(is_line, {axis}, NULL)), {end}({axis})) AS {end}_{axis}")
         for axis in "xy"
         for end in ("min", "max")
     ]
     extents = materialize(marks.groupBy(*_PANEL).agg(*ends))
-    # A line keeps its highest and lowest pixel in every column; points keep each pixel that they hit.
-    pixels = (
-        join_per_key(marks, extents, _PANEL, spread_by=["x", "y"])
-        .selectExpr(*_TRACE, "is_line", f"{_pixel('x', WIDTH)} AS px", f"{HEIGHT} - {_pixel('y', HEIGHT)} AS py")
-        .groupBy(*_TRACE, "is_line", "px", F.expr("if(is_line, NULL, py) AS dot"))
-        .agg(F.min("py").alias("top"), F.max("py").alias("bottom"))
-    )
-    step = "concat_ws(' ', px, top, if(is_line, if(bottom > top, concat('V', bottom), NULL), 'h0'))"
-    steps = "array_join(sort_array(collect_list(struct(px, step))).step, if(is_line, 'L', 'M')) AS steps"
-    traces = pixels.withColumn("step", F.expr(step)).groupBy(*_TRACE, "is_line").agg(F.expr(steps))
 
-    colours = fits.where("series_rank = first_rank").select("run_id", "ideal_func_no", "colour")
-    stroke = f"if(layer IN ('curve', 'matched'), colour, {string(GREY)})"
+    is_coloured = "layer IN ('curve', 'matched')"
     hint = _escaped("if(layer = 'series', 'readings', concat_ws(' ', layer, ideal_func_no))")
-    path = f"format_string({string(_PATH)}, layer, {stroke}, steps, {hint})"
-    grey_first = "layer IN ('curve', 'matched')"
+    path = f"format_string({string(_PATH)}, layer, if({is_coloured}, colour, {string(GREY)}), steps, {hint})"
+    label = f"if(layer = 'curve', format_string({string(_LABEL)}, end_height, {_escaped('ideal_func_no')}), '')"
     caption = _escaped("ifnull(title, 'Points and the curves that take them')")
     kind = f"if(panel = {_POINTS_PANEL}, 'points', 'fit')"
     figure = f"format_string({string(_FIGURE)}, {kind}, {caption}, paths, min_x, max_x, min_y, max_y)"
+    colours = fits.where("series_rank = first_rank").select("run_id", "ideal_func_no", "colour")
     return (
-        traces.join(colours, ["run_id", "ideal_func_no"], "left")
+        _traces(marks, extents)
+        .join(colours, ["run_id", "ideal_func_no"], "left")
         .groupBy(*_PANEL)
-        .agg(F.expr(f"{_joined(path, grey_first)} AS paths"))
+        .agg(F.expr(_joined(f"concat({path}, {label})", is_coloured)).alias("paths"))
         .join(extents, _PANEL)
         .join(fits.selectExpr("run_id", "series_rank AS panel", "title"), _PANEL, "left")
         .groupBy("run_id")
-        .agg(F.expr(f"{_joined(figure, 'panel')} AS charts"))
+        .agg(F.expr(_joined(figure, "panel")).alias("charts"))
+    )
+
+
+def _traces(marks: DataFrame, extents: DataFrame) -> DataFrame:
+    """The `steps` of each layer's path. A line keeps its range in every pixel column, points each pixel hit."""
+    step = "concat_ws(' ', px, top, if(is_line, if(bottom > top, concat('V', bottom), NULL), 'h0'))"
+    steps = "array_join(sort_array(collect_list(struct(px, step))).step, if(is_line, 'L', 'M')) AS steps"
+    return (
+        join_per_key(marks, extents, _PANEL, spread_by=["x", "y"])
+        .selectExpr(*_TRACE, "is_line", f"{_pixel('x', WIDTH)} AS px", f"{HEIGHT} - {_pixel('y', HEIGHT)} AS py")
+        .groupBy(*_TRACE, "is_line", "px", F.expr("if(is_line, NULL, py) AS dot"))
+        .agg(F.min("py").alias("top"), F.max("py").alias("bottom"))
+        .withColumn("step", F.expr(step))
+        .groupBy(*_TRACE, "is_line")
+        .agg(F.expr(steps), F.max_by("top", "px").alias("end_height"))
     )
 
 
