@@ -30,8 +30,18 @@ class PairScores:
         error = magnitude * PRODUCT_ERROR + np.finfo(float).tiny
         # After an overflow nothing is known: NaN becomes 0 in the lower bound and infinity in the upper.
         self.low, self.high = np.fmax(estimate - error, 0), np.fmin(estimate + error, np.inf)
-        ruled_out = (self.overlap == 0) | self._has_infinite_residual()
-        self.low[ruled_out] = self.high[ruled_out] = np.inf
+        self.rule_out((self.overlap == 0) | self._has_infinite_residual())
+
+    def rule_out(self, pairs: np.ndarray) -> None:
+        """Exclude the pairs in a boolean matrix, or whole candidates given as one row of it."""
+        for bound in (self.low, self.high):
+            np.copyto(bound, np.inf, where=pairs)
+
+    def earlier_copies(self, ids: np.ndarray) -> np.ndarray:
+        """For each candidate, how many with a lower id have the same values."""
+        _, family = np.unique(self._curves.view(f"V{self._curves[0].nbytes}").ravel(), return_inverse=True)
+        order = np.lexsort((ids, family))
+        return _places_in_runs(family[order])[np.argsort(order)]
 
     def exact(self, series: np.ndarray, candidates: np.ndarray) -> dict[str, np.ndarray]:
         """Score the listed pairs term by term in the series' own order, so identical curves tie exactly."""
@@ -67,17 +77,16 @@ class PairScores:
 def best_pairs(all_series: pa.Table, all_candidates: pa.Table, keep: int, covering: bool) -> Iterator[dict]:
     """Each series' `keep` best eligible candidates in every block, ties going to the lower id."""
     for series, candidates, grid in blocks(all_series, all_candidates):
-        scores = PairScores(series, candidates, grid)
+        scores, ids = PairScores(series, candidates, grid), candidates["candidate_id"].to_numpy()
+        scores.rule_out(scores.earlier_copies(ids) >= keep)
         if covering:
-            partial = scores.overlap < lengths(series)[:, None]
-            scores.low[partial] = scores.high[partial] = np.inf
+            scores.rule_out(scores.overlap < lengths(series)[:, None])
         last = min(keep, candidates.num_rows) - 1
         bar = np.partition(scores.high, last, axis=1)[:, last, None]
         i, j = np.nonzero(scores.low <= np.minimum(bar, np.finfo(float).max))
         exact = scores.exact(i, j)
-        order = np.lexsort((candidates["candidate_id"].to_numpy()[j], exact["sse"], i))
-        place = np.arange(len(i)) - np.searchsorted(i, i)
-        best = order[(place < keep) & np.isfinite(exact["sse"][order])]
+        order = np.lexsort((ids[j], exact["sse"], i))
+        best = order[(_places_in_runs(i) < keep) & np.isfinite(exact["sse"][order])]
         figures = {name: values[best] for name, values in exact.items()}
         yield columns_at(candidates, j[best]) | columns_at(series, i[best]) | figures
 
@@ -94,3 +103,8 @@ def count_within(all_series: pa.Table, all_candidates: pa.Table) -> Iterator[dic
         eligible = np.isfinite(sse)
         counts = {"n_eligible": eligible.sum(axis=0), "n_within": (eligible & (sse <= limit)).sum(axis=0)}
         yield columns_at(candidates, np.arange(candidates.num_rows)) | counts
+
+
+def _places_in_runs(ascending: np.ndarray) -> np.ndarray:
+    """0 for the first of equal values, 1 for the second, and so on."""
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)

@@ -16,12 +16,12 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curvematch.functions.numeric import is_finite, residual
 from curvematch.runtime import list_exceptions, materialize, union_all
 from curvematch.schemas import BIGINT, DOUBLE
 from curvematch.studies.cells import Cells
 from curvematch.studies.curves import SERIES_KEY, Curves, described_by, unpack
 from curvematch.studies.kernels import least_squares
+from curvematch.studies.long_curves import score_by_join
 from curvematch.studies.tiles import tiled
 
 # Forming cells takes a dozen further jobs, which pay off if they spare at least this many pairs.
@@ -67,9 +67,9 @@ def oversized_scores(series: Curves, candidates: Curves, search: Search) -> list
     """The eligible pairs in which at least one curve is too long to pack."""
     parts = []
     if series.oversized is not None:
-        parts.append(_join_and_score(series.oversized, candidates.samples(), search))
+        parts.append(score_by_join(series.oversized, candidates.samples(), search.keys, search.covering))
     if candidates.oversized is not None:
-        parts.append(_join_and_score(unpack(series.packed), candidates.oversized, search))
+        parts.append(score_by_join(unpack(series.packed), candidates.oversized, search.keys, search.covering))
     return parts
 
 
@@ -106,34 +106,3 @@ def _search_cells(series: DataFrame, candidates: DataFrame, search: Search) -> D
     limits = last.select(*who, (F.col("sse") / search.slack).alias("limit"))
     reached = cells.within_reach(series.join(limits, who, "left").fillna(math.inf, ["limit"]))
     return at_home.unionByName(visit(materialize(reached.join(homes, [*who, "cell"], "left_anti"))))
-
-
-def _join_and_score(series: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
-    """Score by a join on x.
-
-    Squares are summed as integers of 46 to 62 bits within bands of magnitude, so that the result does not
-    depend on the order of the rows and identical curves tie exactly. A pair has at most 125 such bands.
-    """
-    who, pair = described_by(series), described_by(series, candidates)
-    readings = series.groupBy(*who, "x", "y").agg(F.count("*").alias("n"))
-    bands = (
-        readings.join(candidates.withColumnRenamed("y", "y_candidate"), [*search.keys, "x"])
-        .withColumn("size", F.abs(residual("y", "y_candidate")))
-        .where("size IS NOT NULL")
-        .withColumn("unit", F.expr("pow(2, 16 * least(greatest(floor(log2(size * size) / 16), -60), 64) - 46)"))
-        .groupBy(*pair, "unit")
-        .agg(
-            F.expr("double(sum(CAST(try_cast(size * size / unit AS bigint) AS decimal(19)) * n)) * unit AS part"),
-            F.max("size").alias("max_dev"),
-            F.sum("n").alias("n_overlap"),
-        )
-    )
-    scores = bands.groupBy(*pair).agg(
-        F.expr("aggregate(sort_array(collect_list(part)), 0D, (total, part) -> total + part) AS sse"),
-        F.max("max_dev").alias("max_dev"),
-        F.sum("n_overlap").alias("n_overlap"),
-    )
-    eligible = scores.where(is_finite("sse") & is_finite(F.expr("max_dev * max_dev")))
-    if not search.covering:
-        return eligible
-    return eligible.join(series.groupBy(*who).agg(F.count("*").alias("n_overlap")), [*who, "n_overlap"], "left_semi")
