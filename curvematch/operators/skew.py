@@ -20,6 +20,10 @@ ROWS_PER_PART = 25_000
 Weight = Callable[[DataFrame], Column]
 
 
+def one_per_row(side: DataFrame) -> Column:
+    return F.lit(1)
+
+
 def gather(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys`, except that a heavy key is spread over several tasks.
 
@@ -59,10 +63,6 @@ def with_salt(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _with_n_parts(rows, keys, heavy).withColumn("_salt", _salt(_plain_columns(rows))).drop("_n_parts")
 
 
-def one_per_row(side: DataFrame) -> Column:
-    return F.lit(1)
-
-
 def with_block_counts(
     sides: Sequence[DataFrame], keys: Sequence[str], size: int, weight: Weight = one_per_row
 ) -> list[DataFrame]:

@@ -1,6 +1,6 @@
 """Open the inputs of a fit, and save and load its model."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from curvematch.operators.catalogue import Catalogue
 from curvematch.operators.model import MODEL_SCHEMA, Model
@@ -35,5 +35,5 @@ def fit_and_save(inputs: FitInputs, location: str) -> Model:
 
 def load_model(location: str, catalogue: Catalogue) -> Model:
     """A saved model, to label points against `catalogue` without fitting again."""
-    rows: DataFrame = Table(catalogue.grid.sparkSession, location).read()
+    rows = Table(catalogue.grid.sparkSession, location).read()
     return Model(rows, catalogue, n_series=rows.selectExpr("ifnull(max(series_rank), 1)").first()[0])

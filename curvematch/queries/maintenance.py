@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curvematch.operators import versions
 from curvematch.operators.assignment import POINT_COLUMNS, assign_points
+from curvematch.operators.model import FIT_COLUMNS
 from curvematch.plans import maintenance
 from curvematch.plans.drift import DriftTable
 from curvematch.plans.loading import fit_and_save, model_table, read_fit_inputs
 from curvematch.queries.shared import (
     FITTED,
+    INPUTS,
     LABELLED,
     clean,
     fit_sql,
@@ -86,6 +89,38 @@ SELECT point_id, run_id,
 FROM labelled o JOIN new_labelled n USING (point_id, run_id) WHERE o.ideal_func_no IS DISTINCT FROM n.ideal_func_no"""
 
 
+def model_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every run's model as it stood at first, where `model_at` is null, and after each time it was corrected."""
+    inputs = read_fit_inputs(spark, folder)
+    history = versions.model_versions(inputs, read_input(spark, folder, "training_corrections"))
+    return history.select("run_id", "model_at", *FIT_COLUMNS[1:])
+
+
+# Stands in for the start time of a run's first model.
+BEFORE_ALL_CHANGES = -(2**63) + 1
+
+VERSIONED = f"""{INPUTS},
+changes AS (
+    SELECT DISTINCT * EXCLUDE (issued_at), epoch_us(issued_at) AS issued FROM training_corrections
+    WHERE {clean("x")} IS NOT NULL),
+versions AS (SELECT run_id, issued AS version FROM changes UNION SELECT run_id, {BEFORE_ALL_CHANGES} FROM fit_runs),
+in_force AS (
+    FROM versions JOIN changes USING (run_id) WHERE issued <= version
+    QUALIFY row_number() OVER (PARTITION BY run_id, version, x + 0 ORDER BY issued DESC, correction_id DESC) = 1),
+versioned AS (
+    SELECT run_id, version, x, y1, y2, y3, y4
+    FROM training_data JOIN versions USING (run_id) ANTI JOIN in_force USING (run_id, version, x)
+    UNION ALL SELECT run_id, version, x, y1, y2, y3, y4 FROM in_force WHERE NOT withdrawn),
+{samples_sql("versioned_samples", "versioned")}, {fit_sql("", "versioned_samples", keys="run_id, version")}"""
+
+MODEL_VERSIONS_SQL = f"""
+WITH {VERSIONED}
+SELECT run_id, make_timestamp(nullif(version, {BEFORE_ALL_CHANGES})) AS model_at, series_name, ideal_func_no, sse,
+       max_dev, coalesce(n_overlap, 0) AS n_overlap
+FROM (SELECT *, unnest(['y1', 'y2', 'y3', 'y4']) AS series_name FROM versions)
+LEFT JOIN winners USING (run_id, version, series_name)"""
+
+
 def daily_drift(spark: SparkSession, folder: str, n_loads: int = 2) -> DataFrame:
     """Fill the drift table in `n_loads` increments of equal length by time of arrival, and read it."""
     points, model = read_points(spark, folder), fitted_model(spark, folder)

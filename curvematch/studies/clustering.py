@@ -55,7 +55,7 @@ def learn_candidate_curves(series: DataFrame, n_clusters: int = N_CLUSTERS, edit
 
     used = errors.select("study_id", "cluster").distinct()
     numbers = used.withColumn("cluster_no", F.row_number().over(Window.partitionBy("study_id").orderBy("cluster")))
-    members = errors.join(numbers, ["study_id", "cluster"])
+    members = join_per_key(errors, numbers, ["study_id", "cluster"], spread_by=["series_id"])
     learned = (
         curves.selectExpr("study_id", "x", "posexplode(means) AS (cluster, y)")
         .where("y IS NOT NULL")
