@@ -10,7 +10,7 @@ from curvematch.runtime import materialize, scratch_folder
 from curvematch.schemas import CANDIDATES
 from curvematch.sources.csv_files import write_csv
 from curvematch.sources.inputs import read_input, read_inputs
-from curvematch.studies import selection, similarity
+from curvematch.studies import selection, similarity, usage
 from curvematch.studies.curves import CANDIDATE_KEY
 from curvematch.studies.history import joining_editions
 
@@ -82,7 +82,7 @@ FROM ranked WHERE place <= 5"""
 
 def candidate_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Which candidates win, which only come close, and which are never needed."""
-    return selection.candidate_usage(*_series_and_candidates(spark, folder))
+    return usage.candidate_usage(*_series_and_candidates(spark, folder))
 
 
 CANDIDATE_USAGE_SQL = f"""

@@ -25,7 +25,7 @@ from curvematch.studies.long_curves import score_by_join
 from curvematch.studies.tiles import tiled
 
 # Forming cells takes a dozen further jobs, which pay off if they spare at least this many pairs.
-MIN_PAIRS_SPARED = 200_000_000
+MIN_PAIRS_SPARED = 1_000_000_000
 
 _SCORES = {"sse": DOUBLE, "max_dev": DOUBLE, "n_overlap": BIGINT}
 
@@ -49,7 +49,7 @@ def contenders(series: Curves, candidates: Curves, search: Search) -> DataFrame:
     """Exactly scored, eligible pairs among which are the best of every series."""
     keys = list(search.keys)
     packed = candidates.packed
-    large = list_exceptions(_worth_dividing(series.packed, packed, keys))
+    large = large_groups(series.packed, packed, keys)
     parts = []
     if large is not None:
         parts.append(_search_cells(series.packed, packed.join(large, keys), search))
@@ -73,12 +73,12 @@ def oversized_scores(series: Curves, candidates: Curves, search: Search) -> list
     return parts
 
 
-def _worth_dividing(series: DataFrame, candidates: DataFrame, keys: list[str]) -> DataFrame:
+def large_groups(series: DataFrame, candidates: DataFrame, keys: list[str]) -> DataFrame | None:
     """The groups for which cells pay off, with their `count` of candidates. Every curve meets each pivot once."""
     curves = union_all([series.selectExpr(*keys, "1 AS series"), candidates.selectExpr(*keys, "1 AS candidate")])
     sizes = curves.groupBy(*keys).agg(F.expr("double(count(series)) AS n_series"), F.count("candidate").alias("count"))
     spared = F.expr("n_series * count - (n_series + count) * sqrt(count)")
-    return sizes.where(spared >= MIN_PAIRS_SPARED).drop("n_series")
+    return list_exceptions(sizes.where(spared >= MIN_PAIRS_SPARED).drop("n_series"))
 
 
 def _placed(pairs: DataFrame, search: Search) -> DataFrame:

@@ -1,15 +1,13 @@
-"""Least-squares selection for studies, and what it shows about their catalogues."""
+"""Least-squares selection for studies: the winner, the best few, and a near-best one among all studies."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvematch.functions.numeric import is_finite
-from curvematch.runtime import materialize, run_together, union_all
+from curvematch.runtime import run_together
 from curvematch.schemas import BIGINT, DOUBLE, schema
 from curvematch.studies.curves import CANDIDATE_KEY, SERIES_KEY, Curves, candidate_samples, pack, series_samples
-from curvematch.studies.kernels.least_squares import count_within
-from curvematch.studies.search import Search, best_candidates, oversized_scores
-from curvematch.studies.tiles import tiled
+from curvematch.studies.search import Search, best_candidates
 
 STUDY_MODEL_SCHEMA = schema(
     study_id=BIGINT, series_id=BIGINT, candidate_id=BIGINT, sse=DOUBLE, max_dev=DOUBLE, n_overlap=BIGINT
@@ -17,9 +15,6 @@ STUDY_MODEL_SCHEMA = schema(
 
 N_PLACES = 5
 
-# A candidate comes close if its sum of squares is at most this many times the winner's.
-CLOSE_RATIO = 2.0
-
 # A near-best fit is at most this many times worse than the best.
 NEAR_BEST_RATIO = 1.1
 
@@ -51,34 +46,6 @@ def top_candidates(series: DataFrame, candidates: DataFrame, n_places: int = N_P
     return ranked.selectExpr(*SERIES_KEY, "place", "candidate_id", "sse", "max_dev", "n_overlap", ratio)
 
 
-def candidate_usage(series: DataFrame, candidates: DataFrame, close_ratio: float = CLOSE_RATIO) -> DataFrame:
-    """For every candidate, the series that it could serve, wins, or loses narrowly. Guides pruning."""
-    packed_series, packed_candidates = pack_studies(series, candidates)
-    winners = materialize(best_candidates(packed_series, packed_candidates, Search()))
-    limits = winners.select(*SERIES_KEY, (F.col("sse") * close_ratio).alias("limit"))
-    limited = packed_series.transform(lambda curves: curves.join(limits, SERIES_KEY))
-    counted = {"n_eligible": BIGINT, "n_within": BIGINT}
-    findings = [
-        candidates.select(*CANDIDATE_KEY),
-        winners.selectExpr(*CANDIDATE_KEY, "max_dev"),
-        tiled(limited.packed, packed_candidates.packed, ["study_id"], count_within, CANDIDATE_KEY, **counted),
-        *(
-            pairs.selectExpr(*CANDIDATE_KEY, "1L AS n_eligible", "bigint(sse <= `limit`) AS n_within")
-            for pairs in oversized_scores(limited, packed_candidates, Search())
-        ),
-    ]
-    return (
-        union_all(findings)
-        .groupBy(*CANDIDATE_KEY)
-        .agg(
-            F.expr("ifnull(sum(n_eligible), 0) AS n_eligible"),
-            F.expr("count(max_dev) AS n_wins"),
-            F.expr("ifnull(sum(n_within), 0) - count(max_dev) AS n_close"),
-            F.expr("max(max_dev) AS widest_max_dev"),
-        )
-    )
-
-
 def approx_best_fit(series: DataFrame, candidates: DataFrame, slack: float = NEAR_BEST_RATIO) -> DataFrame:
     """For every series, a candidate of any study that has a value at all its finite samples and fits near best.
 
