@@ -46,8 +46,8 @@ def hide_columns(rows: DataFrame, **working: Column) -> DataFrame:
 
 def restore_columns(hidden: DataFrame, original: DataFrame, **added: Column) -> DataFrame:
     """Undo `hide_columns`: the columns of `original`, followed or replaced by the `added` ones."""
-    restored = [F.col(alias).alias(name) for alias, name in _aliases(original).items() if name.lower() not in added]
-    return hidden.select(*restored, *(column.alias(name) for name, column in added.items()))
+    names = {alias: name for alias, name in _aliases(original).items() if name.lower() not in added}
+    return hidden.select(*names, *added.values()).toDF(*names.values(), *added)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
