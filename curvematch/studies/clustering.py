@@ -6,25 +6,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvematch.functions.numeric import is_finite
+from curvematch.functions.sql_text import double
 from curvematch.operators.skew import join_per_key
-from curvematch.runtime import materialize
+from curvematch.runtime import list_exceptions, materialize
 from curvematch.schemas import BIGINT, DOUBLE, INT, schema
 from curvematch.studies.curves import SERIES_KEY, series_samples
-from curvematch.studies.kernels.kmeans import first_clusters
 
 LEARNED_CURVES_SCHEMA = schema(sample_id=BIGINT, study_id=BIGINT, candidate_id=BIGINT, edition=INT, x=DOUBLE, y=DOUBLE)
 
 N_CLUSTERS = 8
-MAX_PASSES = 50
 
 # A series is unsettled if another cluster's curve lowers its error by more than this share; the
 # iteration ends once at most `MAX_UNSETTLED_SHARE` of all series are.
 MIN_GAIN = 0.005
 MAX_UNSETTLED_SHARE = 0.03
 
-# The starting clusters come from at most this many series and positions of each study.
-START_SERIES = 1000
-START_POSITIONS = 512
+# Errors below this share of a series' own sum of squares are rounding.
+NOISE_FLOOR = 1e-24
+
+# A settled clustering that keeps more than this share of the error of one cluster per study is compared with those
+# from further random starts.
+GOOD_ERROR_SHARE = 0.5
+N_STARTS = 3
 
 
 class Clustering(NamedTuple):
@@ -34,24 +37,30 @@ class Clustering(NamedTuple):
     curves: DataFrame
 
 
+class _Pass(NamedTuple):
+    """The mean `curves` of some clusters, every series' `errors` against all of them, and two figures on those."""
+
+    curves: DataFrame
+    errors: DataFrame
+    total_error: float
+    unsettled_share: float
+
+
 def learn_candidate_curves(series: DataFrame, n_clusters: int = N_CLUSTERS, edition: int = 1) -> Clustering:
     """Split every study's series into at most `n_clusters` clusters, whose mean curves can serve as candidates.
 
-    An excerpt of each study only provides the start. Every pass then averages all samples into curves and
-    measures all series against them, until nearly all are with their nearest curve.
+    Each study starts as one cluster. Every pass averages all samples into curves, moves each series to its nearest
+    curve, and fills empty clusters with badly fitted series. It ends when nearly all series stay where they are and
+    no cluster is left to fill. Each move lowers the error, so that point is always reached.
     """
     samples = series_samples(series).where(is_finite("x") & is_finite("y"))
-    clusters = materialize(_starting_clusters(samples, n_clusters))
-    for _ in range(MAX_PASSES):
-        curves = materialize(_mean_curves(samples, clusters, n_clusters))
-        errors = materialize(_errors(samples, curves, n_clusters).join(clusters, SERIES_KEY, "left"))
-        unplaced, unsettled = errors.agg(F.count_if(F.isnull("cluster")), F.avg(_is_unsettled().cast("int"))).first()
-        if not unplaced and (unsettled or 0) <= MAX_UNSETTLED_SHARE:
+    start = _measure(samples.withColumn("cluster", F.lit(0)), n_clusters)
+    trials = []
+    for seed in range(N_STARTS):
+        trials.append(_settle(samples, start, n_clusters, seed))
+        if not trials[-1].total_error > GOOD_ERROR_SHARE * start.total_error:
             break
-        nearest = F.expr("int(array_position(errors, array_min(errors))) - 1")
-        clusters = errors.select(
-            *SERIES_KEY, F.when(_is_unsettled(), nearest).otherwise(F.col("cluster")).alias("cluster")
-        )
+    curves, errors, *_ = min(trials, key=lambda trial: trial.total_error)
 
     used = errors.select("study_id", "cluster").distinct()
     numbers = used.withColumn("cluster_no", F.row_number().over(Window.partitionBy("study_id").orderBy("cluster")))
@@ -68,37 +77,52 @@ def learn_candidate_curves(series: DataFrame, n_clusters: int = N_CLUSTERS, edit
     )
 
 
-def _starting_clusters(samples: DataFrame, n_clusters: int) -> DataFrame:
-    def first(rows: DataFrame, count: int, *order: Column) -> DataFrame:
-        ranking = Window.partitionBy("study_id").orderBy(*order)
-        return rows.withColumn("_place", F.row_number().over(ranking)).where(F.col("_place") <= count)
-
-    some_series = first(samples.select(*SERIES_KEY).distinct(), START_SERIES, F.xxhash64("series_id"))
-    some_positions = first(samples.groupBy("study_id", "x").count(), START_POSITIONS, F.desc("count"), F.xxhash64("x"))
-    return (
-        join_per_key(samples, some_series, SERIES_KEY, "left_semi", spread_by=["x", "y"])
-        .join(some_positions, ["study_id", "x"], "left_semi")
-        .groupBy(*SERIES_KEY, "x")
-        .agg(F.avg("y").alias("y"), F.count("*").alias("n"))
-        .groupBy("study_id")
-        .applyInArrow(
-            lambda excerpt: first_clusters(excerpt, n_clusters), "study_id bigint, series_id bigint, cluster int"
-        )
-    )
+def _settle(samples: DataFrame, current: _Pass, n_clusters: int, seed: int) -> _Pass:
+    nearest = F.expr("int(array_position(errors, array_min(errors))) - 1")
+    while True:
+        moved = current.errors.withColumn("cluster", F.when(_is_unsettled(), nearest).otherwise(F.col("cluster")))
+        founders = list_exceptions(_founders(moved, n_clusters, seed))
+        if founders is not None:
+            moved = moved.join(founders, SERIES_KEY, "left").withColumn("cluster", F.ifnull("founded", "cluster"))
+        elif current.unsettled_share <= MAX_UNSETTLED_SHARE:
+            return current
+        placed = join_per_key(samples, moved.select(*SERIES_KEY, "cluster"), SERIES_KEY, spread_by=["x", "y"])
+        current = _measure(placed, n_clusters)
 
 
-def _mean_curves(samples: DataFrame, clusters: DataFrame, n_clusters: int) -> DataFrame:
-    """Per study and position, each cluster's mean, and the study's for clusters that have no sample there."""
-    means = ", ".join(f"avg(if(cluster = {cluster}, y, NULL))" for cluster in range(n_clusters))
-    placed = join_per_key(samples, clusters, SERIES_KEY, "left", spread_by=["x", "y"])
-    return placed.groupBy("study_id", "x").agg(F.expr(f"array({means}) AS means"), F.avg("y").alias("overall"))
+def _founders(members: DataFrame, n_clusters: int, seed: int) -> DataFrame:
+    """The series that leave to become the only member of an empty cluster, which is then `founded`.
 
+    Each cluster with at least half the error of its study's worst gives one. As in k-means++, it is drawn in
+    proportion to its error, so a few outliers do not use up the empty clusters.
+    """
+    error = F.expr("errors[cluster]")
+    uniform = (F.pmod(F.xxhash64(F.lit(seed), *SERIES_KEY), F.lit(1 << 32)) + 0.5) / (1 << 32)
+    ticket = F.when(error > F.col("noise"), F.struct(error / -F.log(uniform), "series_id"))
+    founder = F.when(F.count("*") > 1, F.max(ticket)["series_id"])
+    clusters = members.groupBy("study_id", "cluster").agg(F.sum(error).alias("error"), founder.alias("series_id"))
+    studies = clusters.groupBy("study_id").agg(
+        F.expr(f"array_except(sequence(0, {n_clusters - 1}), collect_list(cluster)) AS empty"),
+        F.expr("sort_array(collect_list(if(series_id IS NULL, NULL, struct(series_id, error)))) AS offers"),
+    )
+    worst = "filter(offers, offer -> 2 * offer.error >= array_max(offers.error)).series_id"
+    founders = studies.selectExpr("study_id", f"inline(arrays_zip({worst}, empty)) AS (series_id, founded)")
+    return founders.dropna()
 
-def _errors(samples: DataFrame, curves: DataFrame, n_clusters: int) -> DataFrame:
-    errors = ", ".join(f"sum(pow(y - ifnull(means[{cluster}], overall), 2))" for cluster in range(n_clusters))
-    compared = join_per_key(samples, curves, ["study_id", "x"], spread_by=["series_id"])
-    return compared.groupBy(*SERIES_KEY).agg(F.count("*").alias("n_samples"), F.expr(f"array({errors}) AS errors"))
+
+def _measure(placed: DataFrame, n_clusters: int) -> _Pass:
+    """Where a cluster has no sample at a position, the mean of the whole study stands in for its curve."""
+    means = ", ".join(f"avg(if(cluster = {cluster}, y, NULL))" for cluster in range(n_clusters))
+    by_position = placed.groupBy("study_id", "x")
+    curves = materialize(by_position.agg(F.expr(f"array({means}) AS means"), F.avg("y").alias("overall")))
+    sums = ", ".join(f"sum(pow(y - ifnull(means[{cluster}], overall), 2))" for cluster in range(n_clusters))
+    figures = ("count(*) AS n_samples", f"array({sums}) AS errors", f"sum(y * y) * {double(NOISE_FLOOR)} AS noise")
+    compared = join_per_key(placed, curves, ["study_id", "x"], spread_by=["series_id", "y"])
+    errors = materialize(compared.groupBy(*SERIES_KEY, "cluster").agg(*map(F.expr, figures)))
+    totals = errors.agg(F.expr("sum(errors[cluster])"), F.avg(_is_unsettled().cast("int"))).first()
+    return _Pass(curves, errors, *(figure or 0.0 for figure in totals))
 
 
 def _is_unsettled() -> Column:
-    return F.isnull("cluster") | (F.array_min("errors") < F.expr("errors[cluster]") * (1 - MIN_GAIN) - 1e-12)
+    own = F.expr("errors[cluster]")
+    return is_finite(own) & (F.array_min("errors") < own * (1 - MIN_GAIN) - F.col("noise"))
