@@ -55,6 +55,21 @@ def join_per_key(
     return parts.join(copies, [*keys, "_salt"], how).drop("_salt", "_n_parts")
 
 
+def with_group_figures(
+    rows: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str], having: str = "true", **figures: Column
+) -> DataFrame:
+    """Keep the rows whose group of non-null `keys` is `having` a condition, and add the group's aggregate `figures`.
+
+    This does the work of a window without gathering a group. Every group is salted, with as many salts as there are
+    shuffle partitions, and its figures are sent to just the salts that it uses. `rows` is computed twice.
+    """
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*map(quoted, spread_by)), F.lit(n_salts)))
+    named = [figure.alias(name) for name, figure in figures.items()]
+    groups = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"), *named).where(having)
+    return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
+
+
 def with_salt(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `_salt`, which divides every heavy key into parts of moderate size and is 0 for all other keys."""
     heavy = _heavy_keys(rows, keys)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvematch.functions.numeric import is_finite
-from curvematch.runtime import materialize
+from curvematch.runtime import list_exceptions, materialize
 from curvematch.schemas import BIGINT, DOUBLE
 from curvematch.studies import curves
 from curvematch.studies.curves import described_by, unpack, wide_hash
@@ -27,7 +27,8 @@ class Cells:
         self._groups = list(keys)
         self._covering = covering
         self.keys = [*keys, "cell"]
-        self.members = materialize(self._around_pivots(materialize(self._first_copies(candidates, n_copies))))
+        distinct = materialize(self._first_copies(candidates, n_copies))
+        self.members = self._narrowed(materialize(self._around_pivots(distinct)))
         self._boxes = materialize(self._bounding_boxes())
 
     def likeliest(self, series: DataFrame) -> DataFrame:
@@ -39,9 +40,7 @@ class Cells:
     def within_reach(self, series: DataFrame) -> DataFrame:
         """Each series with every `cell` that may hold a candidate whose sum of squares is within its `limit`."""
         who, kernel = described_by(series.drop("limit")), partial(cells_within_reach, covering=self._covering)
-        reached = tiled(series, self._boxes, self._groups, kernel, who, cell=BIGINT)
-        unboxed = self.members.select(*self.keys).distinct().join(self._boxes, self.keys, "left_anti")
-        return reached.unionByName(series.select(*who).join(unboxed, self._groups))
+        return tiled(series, self._boxes, self._groups, kernel, who, cell=BIGINT)
 
     def _first_copies(self, candidates: DataFrame, n_copies: int) -> DataFrame:
         copies = Window.partitionBy(*wide_hash(*self._groups, "xs", "ys"))
@@ -67,15 +66,24 @@ class Cells:
             *candidates.columns, f"xxhash64(pivot, {gaps}) AS cell"
         )
 
+    def _narrowed(self, members: DataFrame) -> DataFrame:
+        """Split each cell with too many positions for one box into cells whose members all have the same."""
+        widths = unpack(members).groupBy(*self.keys).agg(F.count_distinct("x").alias("width"))
+        too_wide = list_exceptions(widths.where(F.col("width") > curves.MAX_PACKED_SAMPLES))
+        if too_wide is None:
+            return members
+        split = F.expr("if(width IS NULL, cell, xxhash64(cell, xs))")
+        return materialize(members.join(too_wide, self.keys, "left").withColumn("cell", split).drop("width"))
+
     def _bounding_boxes(self) -> DataFrame:
-        """The range and mean of each cell's finite values by position. A cell with too many positions gets none."""
+        """The range and mean of each cell's finite values by position."""
         figures = ("min(y) AS low", "max(y) AS high", "avg(y) AS middle", "min(length) AS shortest")
         samples = unpack(_with_length(self.members)).where(is_finite("y"))
         ranges = materialize(samples.groupBy(*self.keys, "x").agg(*map(F.expr, figures)))
-        sizes = ranges.groupBy(*self.keys).agg(F.count("*").alias("n"), F.expr("count(*) - min(shortest) AS n_gaps"))
+        sizes = ranges.groupBy(*self.keys).agg(F.expr("count(*) - min(shortest) AS n_gaps"))
         lists = ("box.x AS xs", "box.low AS lows", "box.high AS highs", "box.middle AS middles")
         return (
-            ranges.join(sizes.where(F.col("n") <= curves.MAX_PACKED_SAMPLES), self.keys)
+            ranges.join(sizes, self.keys)
             .groupBy(*self.keys, "n_gaps")
             .agg(F.collect_list(F.struct("x", "low", "high", "middle")).alias("box"))
             .selectExpr(*self.keys, "n_gaps", *lists)

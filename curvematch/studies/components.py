@@ -9,33 +9,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curvematch.operators.skew import join_per_key
+from curvematch.operators.skew import with_group_figures
 from curvematch.runtime import materialize
 
 
 def component_roots(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Given edges from a `node` to a lower `root`, point every node but the lowest of its component at that one."""
     keys = list(keys)
-    edges = edges.select(*keys, "node", "root").where("root < node").distinct()
+    edges = edges.select(*keys, "node", "root").where("root < node")
     while not _are_stars(edges, keys):
         edges = materialize(_small_star(_large_star(edges, keys), keys))
     return edges
 
 
-def _lowest_neighbours(edges: DataFrame, keys: list[str]) -> DataFrame:
-    return edges.groupBy(*keys, "node").agg(F.min("root").alias("lowest"))
-
-
 def _large_star(edges: DataFrame, keys: list[str]) -> DataFrame:
-    """Hand every node's higher neighbours to its lowest one."""
-    onward = _lowest_neighbours(edges, keys).withColumnRenamed("node", "root")
-    joined = join_per_key(edges, onward, [*keys, "root"], "left", spread_by=["node"])
-    return joined.selectExpr(*keys, "node", "ifnull(lowest, root) AS root").distinct()
+    """Hand every node's higher neighbours to its lowest one. An edge remembers the node that it came `via`."""
+    ends = edges.withColumn("end", F.explode(F.array("node", "root")))
+    joined = with_group_figures(ends, [*keys, "end"], spread_by=["node", "root"], lowest=F.min("root"))
+    return joined.where("end = root").selectExpr(*keys, "node", "lowest AS root", "end AS via")
 
 
 def _small_star(edges: DataFrame, keys: list[str]) -> DataFrame:
     """Hand every node and its lower neighbours to the lowest of them."""
-    joined = edges.join(_lowest_neighbours(edges, keys), [*keys, "node"])
+    joined = with_group_figures(edges, [*keys, "node"], spread_by=["via"], lowest=F.min("root"))
     return joined.selectExpr(*keys, "if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 

@@ -63,21 +63,21 @@ def candidate_samples(candidates: DataFrame) -> DataFrame:
     )
 
 
-def pack(
-    rows: DataFrame, key: Sequence[str], clean: Callable[[DataFrame], DataFrame] = lambda rows: rows, **tags: Column
-) -> Curves:
-    """Pack the samples that `clean` makes of `rows`, and give every curve the columns `tags`.
-
-    The curves are counted first, so every list is bounded.
-    """
+def pack(rows: DataFrame, key: Sequence[str], clean: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Curves:
+    """Pack the samples that `clean` makes of `rows`. The curves are counted first, so every list is bounded."""
     too_long = list_exceptions(rows.groupBy(*key).count().where(F.col("count") > MAX_PACKED_SAMPLES))
     oversized = None
     if too_long is not None:
-        oversized = materialize(clean(rows.join(too_long, list(key), "left_semi")).withColumns(tags))
+        oversized = materialize(clean(rows.join(too_long, list(key), "left_semi")))
         rows = rows.join(too_long, list(key), "left_anti")
     # One shuffle by curve serves both the cleaning and the packing.
-    lists = clean(rows.repartition(*key)).groupBy(*key).agg(F.expr("sort_array(collect_list(struct(x, y))) AS s"))
-    return Curves(materialize(lists.selectExpr(*key, "s.x AS xs", "s.y AS ys").withColumns(tags)), oversized)
+    return Curves(materialize(listed(clean(rows.repartition(*key)), key)), oversized)
+
+
+def listed(samples: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The packed rows of curves that are known to be short."""
+    lists = samples.groupBy(*key).agg(F.expr("sort_array(collect_list(struct(x, y))) AS s"))
+    return lists.selectExpr(*key, "s.x AS xs", "s.y AS ys")
 
 
 def wide_hash(*values: Column | str) -> list[Column]:

@@ -7,7 +7,7 @@ from curvematch.operators.skew import join_per_key
 from curvematch.runtime import materialize
 from curvematch.schemas import BIGINT, DOUBLE, INT, require_columns, schema
 from curvematch.studies.curves import CANDIDATE_KEY, SERIES_KEY
-from curvematch.studies.search import Search, best_candidates
+from curvematch.studies.search import Search, best_candidates, with_tied_sse
 from curvematch.studies.selection import pack_studies
 
 HISTORY_SCHEMA = schema(
@@ -42,11 +42,12 @@ def periods(contenders: DataFrame) -> DataFrame:
     A stored history holds every contender that can still matter, so adding new challengers to it and
     applying this again gives the history of all editions.
     """
-    timeline = Window.partitionBy(*SERIES_KEY).orderBy("from_edition", "sse", "candidate_id")
-    merit = F.struct("sse", "candidate_id")
+    timeline = Window.partitionBy(*SERIES_KEY).orderBy("from_edition", "tied_sse", "candidate_id")
+    merit = F.struct("tied_sse", "candidate_id")
     to_beat = F.min(merit).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        contenders.withColumn("_wins", F.ifnull(merit < to_beat, F.lit(True)))
+        with_tied_sse(contenders, SERIES_KEY)
+        .withColumn("_wins", F.ifnull(merit < to_beat, F.lit(True)))
         .where("_wins")
         .withColumn("to_edition", F.lead("from_edition").over(timeline))
         .select(*HISTORY_SCHEMA.names)

@@ -92,16 +92,19 @@ def best_pairs(all_series: pa.Table, all_candidates: pa.Table, keep: int, coveri
 
 
 def count_within(all_series: pa.Table, all_candidates: pa.Table) -> Iterator[dict]:
-    """Per candidate, the series it is eligible for, and those whose `limit` its sum of squares keeps to."""
+    """Per candidate, the series it is eligible for, and those whose `limit` its sum of squares keeps to.
+
+    A row stands for `n_series` series.
+    """
     for series, candidates, grid in blocks(all_series, all_candidates):
         scores = PairScores(series, candidates, grid)
-        limit = series["limit"].to_numpy()[:, None]
+        limit, weights = series["limit"].to_numpy()[:, None], series["n_series"].to_numpy()
         straddles = (scores.low <= limit) & (limit < scores.high)
         undecided = np.isfinite(scores.low) & (np.isinf(scores.high) | straddles)
         sse = scores.high
         sse[undecided] = scores.exact(*np.nonzero(undecided))["sse"]
         eligible = np.isfinite(sse)
-        counts = {"n_eligible": eligible.sum(axis=0), "n_within": (eligible & (sse <= limit)).sum(axis=0)}
+        counts = {"n_eligible": weights @ eligible, "n_within": weights @ (eligible & (sse <= limit))}
         yield columns_at(candidates, np.arange(candidates.num_rows)) | counts
 
 

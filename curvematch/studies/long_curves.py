@@ -1,31 +1,104 @@
-"""Score curves that are too long to pack, by a join on x.
+"""Score curves that are too long to pack, by a join on x of only those pairs that can matter.
 
-A series is first reduced to a few sums per position, so its length does not multiply the work. The squares
-are then added as integers within bands of magnitude. That makes the total independent of the order of the
+Every curve is outlined by a few figures per segment of x, from which a pair's sum of squares is bounded. For the
+pairs that remain, a series is reduced to a few sums per position, so its length does not multiply the work. The
+squares are then added as integers within bands of magnitude. That makes the total independent of the order of the
 rows, so identical candidates tie exactly.
 """
 
+import math
 from collections.abc import Sequence
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvematch.functions.numeric import is_finite, residual
-from curvematch.operators.skew import join_per_key
-from curvematch.runtime import materialize
+from curvematch.operators.skew import cut_into_tiles, join_per_key
+from curvematch.runtime import materialize, union_all
+from curvematch.schemas import DOUBLE
 from curvematch.studies.curves import described_by
+from curvematch.studies.kernels.outlines import likeliest_pairs, pairs_within_reach
+from curvematch.studies.tiles import tiled
+
+N_SEGMENTS = 128
+
+# A series' positions meet its listed candidates in tiles with this many of either.
+ROWS_PER_TILE_SIDE = 2_000
 
 # The power of two in which `squares` comes to an integer of 46 to 62 bits. There are 125 such units.
 _UNIT = "pow(2, 16 * least(greatest(floor(log2(squares) / 16), -60), 64) - 46)"
 
 
-def score_by_join(series: DataFrame, candidates: DataFrame, keys: Sequence[str], covering: bool) -> DataFrame:
-    """`sse`, `max_dev` and `n_overlap` of the eligible pairs among samples with equal `keys`."""
-    who, pair = described_by(series), described_by(series, candidates)
+class LongCurves:
+    """The samples of some series and some candidates, which meet where their `keys` are equal."""
+
+    def __init__(self, series: DataFrame, candidates: DataFrame, keys: Sequence[str]):
+        self.series, self.candidates, self._keys = series, candidates, list(keys)
+        self._who, self._pair = described_by(series), described_by(series, candidates)
+
+    def likeliest(self, keep: int, covering: bool) -> DataFrame:
+        """For each series, the `keep` candidates whose outlines are nearest."""
+        kernel = partial(likeliest_pairs, keep=keep, covering=covering)
+        found = tiled(*self._outlines, self._keys, kernel, self._pair, unmet=DOUBLE, estimate=DOUBLE)
+        place = F.row_number().over(Window.partitionBy(*self._who).orderBy("unmet", "estimate", *self._pair))
+        return found.withColumn("place", place).where(F.col("place") <= keep).select(*self._pair)
+
+    def within_reach(self, limits: DataFrame | None = None) -> DataFrame:
+        """The pairs that may be eligible and within the series' `limit`, if it has one among the `limits`."""
+        series, candidates = self._outlines
+        if limits is None:
+            series = series.withColumn("limit", F.lit(math.inf))
+        else:
+            series = series.join(limits, self._who, "left").fillna(math.inf, ["limit"])
+        return tiled(series, candidates, self._keys, pairs_within_reach, self._pair)
+
+    def score(self, pairs: DataFrame, covering: bool = False) -> DataFrame:
+        """`sse`, `max_dev` and `n_overlap` of the eligible among `pairs`."""
+        sums, pairs, tile = cut_into_tiles(self._sums, materialize(pairs), self._who, ROWS_PER_TILE_SIDE)
+        aligned = sums.join(pairs, tile).join(self.candidates, [*described_by(self.candidates), "x"])
+        eligible = _add_squares(aligned, self._pair)
+        if not covering:
+            return eligible
+        lengths = self._sums.groupBy(*self._who).agg(F.sum("n").alias("n_overlap"))
+        return eligible.join(lengths, [*self._who, "n_overlap"], "left_semi")
+
+    @cached_property
+    def _sums(self) -> DataFrame:
+        return materialize(_sums_by_position(self.series, self._who))
+
+    @cached_property
+    def _outlines(self) -> list[DataFrame]:
+        """Both sides with one row per curve: its segments as `xs`, and lists of figures on its finite values there."""
+        sides, segment = [side.where(is_finite("y")) for side in (self.series, self.candidates)], [*self._keys, "xs"]
+        positions = materialize(union_all(side.select(*self._keys, "x") for side in sides).distinct())
+        ends = positions.groupBy(*self._keys).agg(F.percentile_approx("x", [0.01, 0.99]).alias("ends"))
+        number = F.expr(f"ifnull(width_bucket(x, ends[0], ends[1], {N_SEGMENTS}), 0)")
+        located = partial(join_per_key, lookup=materialize(ends), keys=self._keys)
+        sizes = materialize(located(positions, spread_by=["x"]).withColumn("xs", number).groupBy(*segment).count())
+        figures = {
+            "lows": F.min("y"),
+            "highs": F.max("y"),
+            "means": F.avg("y"),
+            "n_rows": F.count("*"),
+            "n_positions": F.count_distinct("x"),
+        }
+
+        def outline(samples: DataFrame) -> DataFrame:
+            who = described_by(samples)
+            by_segment = located(samples, spread_by=samples.columns).withColumn("xs", number).groupBy(*who, "xs")
+            measured = materialize(by_segment.agg(*(figure.alias(name) for name, figure in figures.items())))
+            entry = F.struct("xs", *figures, F.expr("count - n_positions AS n_gaps"))
+            curves = join_per_key(measured, sizes, segment, spread_by=who).groupBy(*who)
+            listed = curves.agg(F.collect_list(entry).alias("s"))
+            return materialize(listed.select(*who, *(f"s.{name}" for name in ("xs", *figures, "n_gaps"))))
+
+        return [outline(side) for side in sides]
+
+
+def _add_squares(aligned: DataFrame, pair: list[str]) -> DataFrame:
     bands = (
-        materialize(_sums_by_position(series, who))
-        .join(candidates, [*keys, "x"])
-        .withColumn("shift", residual("low", "y"))
+        aligned.withColumn("shift", residual("low", "y"))
         .where("shift IS NOT NULL")
         .withColumn("squares", F.expr("rise_squares + shift * (2 * rise + n * shift)"))
         .withColumn("unit", F.expr(_UNIT))
@@ -41,10 +114,7 @@ def score_by_join(series: DataFrame, candidates: DataFrame, keys: Sequence[str],
         F.max("max_dev").alias("max_dev"),
         F.sum("n_overlap").alias("n_overlap"),
     )
-    eligible = scores.where(is_finite("sse") & is_finite(F.expr("max_dev * max_dev")))
-    if not covering:
-        return eligible
-    return eligible.join(series.groupBy(*who).agg(F.count("*").alias("n_overlap")), [*who, "n_overlap"], "left_semi")
+    return scores.where(is_finite("sse") & is_finite(F.expr("max_dev * max_dev")))
 
 
 def _sums_by_position(series: DataFrame, who: list[str]) -> DataFrame:

@@ -5,23 +5,25 @@ Three methods share the work, and each returns only a few contenders per series:
 * A group of moderate size is searched tile by tile with matrix products.
 * In a very large one the candidates are first divided into cells of similar curves. A series visits its
   likeliest cell, and then only those whose bounding box could still hold something better.
-* Curves too long to pack are joined on x and aggregated.
+* Curves too long to pack are compared by outlines, and only the pairs that those leave are joined on x.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curvematch.functions.numeric import TIE_MARGIN
+from curvematch.operators.skew import join_per_key
 from curvematch.runtime import list_exceptions, materialize, union_all
 from curvematch.schemas import BIGINT, DOUBLE
 from curvematch.studies.cells import Cells
 from curvematch.studies.curves import SERIES_KEY, Curves, described_by, unpack
 from curvematch.studies.kernels import least_squares
-from curvematch.studies.long_curves import score_by_join
+from curvematch.studies.long_curves import LongCurves
 from curvematch.studies.tiles import tiled
 
 # Forming cells takes a dozen further jobs, which pay off if they spare at least this many pairs.
@@ -36,7 +38,7 @@ class Search:
 
     Series meet the candidates that have equal `keys`, and want their `keep` best. With `covering`, a
     candidate must have a value at every sample. With a `slack` above 1, a result may be that many times
-    worse than the best, which lets the search pass over more cells.
+    worse than the best. Such a search goes by cells in groups of any size, and passes over more of them.
     """
 
     keys: tuple[str, ...] = ("study_id",)
@@ -47,15 +49,16 @@ class Search:
 
 def contenders(series: Curves, candidates: Curves, search: Search) -> DataFrame:
     """Exactly scored, eligible pairs among which are the best of every series."""
-    keys = list(search.keys)
-    packed = candidates.packed
+    keys, packed = list(search.keys), candidates.packed
+    parts = [_search_long(curves, search) for curves in long_curves(series, candidates, keys)]
+    if search.slack > 1:
+        counted = join_per_key(packed, packed.groupBy(*keys).count(), keys, spread_by=["candidate_id"])
+        return union_all([_search_cells(series.packed, counted, search), *parts])
     large = large_groups(series.packed, packed, keys)
-    parts = []
     if large is not None:
         parts.append(_search_cells(series.packed, packed.join(large, keys), search))
         packed = packed.join(large, keys, "left_anti")
-    parts.append(_search_tiles(series.packed, packed, keys, search))
-    return union_all(parts + oversized_scores(series, candidates, search))
+    return union_all([_search_tiles(series.packed, packed, keys, search), *parts])
 
 
 def best_candidates(series: Curves, candidates: Curves, search: Search) -> DataFrame:
@@ -63,14 +66,23 @@ def best_candidates(series: Curves, candidates: Curves, search: Search) -> DataF
     return _placed(contenders(series, candidates, search), search).where(F.col("place") <= search.keep)
 
 
-def oversized_scores(series: Curves, candidates: Curves, search: Search) -> list[DataFrame]:
-    """The eligible pairs in which at least one curve is too long to pack."""
-    parts = []
+def with_tied_sse(pairs: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Add `tied_sse`, which is equal for sums of one series that differ by rounding only.
+
+    Packed and long curves add their squares in different ways, so their raw sums do not tie reliably.
+    """
+    ascending = Window.partitionBy(*series).orderBy("sse")
+    is_tied = F.col("sse") <= F.lag("sse").over(ascending) * (1 + TIE_MARGIN)
+    leaders = pairs.withColumn("tied_sse", F.when(is_tied, None).otherwise(F.col("sse")))
+    return leaders.withColumn("tied_sse", F.max("tied_sse").over(ascending))
+
+
+def long_curves(series: Curves, candidates: Curves, keys: Sequence[str]) -> Iterator[LongCurves]:
+    """The parts of a search in which at least one side is too long to pack."""
     if series.oversized is not None:
-        parts.append(score_by_join(series.oversized, candidates.samples(), search.keys, search.covering))
+        yield LongCurves(series.oversized, candidates.samples(), keys)
     if candidates.oversized is not None:
-        parts.append(score_by_join(unpack(series.packed), candidates.oversized, search.keys, search.covering))
-    return parts
+        yield LongCurves(unpack(series.packed), candidates.oversized, keys)
 
 
 def large_groups(series: DataFrame, candidates: DataFrame, keys: list[str]) -> DataFrame | None:
@@ -84,8 +96,20 @@ def large_groups(series: DataFrame, candidates: DataFrame, keys: list[str]) -> D
 def _placed(pairs: DataFrame, search: Search) -> DataFrame:
     series = list(dict.fromkeys([*search.keys, *SERIES_KEY]))
     others = [name for name in pairs.columns if name not in (*series, *_SCORES, "candidate_id")]
-    ranking = Window.partitionBy(*series).orderBy("sse", "candidate_id", *others)
-    return pairs.withColumn("place", F.row_number().over(ranking))
+    ranking = Window.partitionBy(*series).orderBy("tied_sse", "candidate_id", *others)
+    return with_tied_sse(pairs, series).withColumn("place", F.row_number().over(ranking)).drop("tied_sse")
+
+
+def _limits(scores: DataFrame, who: Sequence[str], search: Search) -> DataFrame:
+    """Whatever is to displace the last place among some first `scores` must not be worse than it."""
+    last = _placed(scores, search).where(F.col("place") == search.keep)
+    return last.select(*who, (F.col("sse") / search.slack).alias("limit"))
+
+
+def _search_long(curves: LongCurves, search: Search) -> DataFrame:
+    first = curves.score(curves.likeliest(search.keep, search.covering), search.covering)
+    limits = materialize(_limits(first, described_by(curves.series), replace(search, slack=1.0)))
+    return materialize(curves.score(curves.within_reach(limits), search.covering))
 
 
 def _search_tiles(series: DataFrame, candidates: DataFrame, keys: Sequence[str], search: Search) -> DataFrame:
@@ -101,8 +125,5 @@ def _search_cells(series: DataFrame, candidates: DataFrame, search: Search) -> D
 
     homes = materialize(cells.likeliest(series))
     at_home = materialize(visit(homes))
-    # Whatever is to displace the last place found so far must not be worse than it.
-    last = _placed(at_home, search).where(F.col("place") == search.keep)
-    limits = last.select(*who, (F.col("sse") / search.slack).alias("limit"))
-    reached = cells.within_reach(series.join(limits, who, "left").fillna(math.inf, ["limit"]))
+    reached = cells.within_reach(series.join(_limits(at_home, who, search), who, "left").fillna(math.inf, ["limit"]))
     return at_home.unionByName(visit(materialize(reached.join(homes, [*who, "cell"], "left_anti"))))

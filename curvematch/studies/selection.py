@@ -1,12 +1,21 @@
 """Least-squares selection for studies: the winner, the best few, and a near-best one among all studies."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curvematch.functions.numeric import is_finite
-from curvematch.runtime import run_together
+from curvematch.operators.skew import join_per_key
+from curvematch.runtime import materialize, run_together
 from curvematch.schemas import BIGINT, DOUBLE, schema
-from curvematch.studies.curves import CANDIDATE_KEY, SERIES_KEY, Curves, candidate_samples, pack, series_samples
+from curvematch.studies.curves import (
+    CANDIDATE_KEY,
+    SERIES_KEY,
+    Curves,
+    candidate_samples,
+    described_by,
+    pack,
+    series_samples,
+)
 from curvematch.studies.search import Search, best_candidates
 
 STUDY_MODEL_SCHEMA = schema(
@@ -19,13 +28,13 @@ N_PLACES = 5
 NEAR_BEST_RATIO = 1.1
 
 
-def pack_studies(series: DataFrame, candidates: DataFrame, finite_only: bool = False, **tags: Column) -> list[Curves]:
+def pack_studies(series: DataFrame, candidates: DataFrame, finite_only: bool = False) -> list[Curves]:
     """The usable samples of both tables, packed."""
     usable = is_finite("x") & is_finite("y") if finite_only else F.isnotnull("y")
     return run_together(
         series.sparkSession,
-        lambda: pack(series_samples(series).where(usable), SERIES_KEY, **tags),
-        lambda: pack(candidates, CANDIDATE_KEY, lambda rows: candidate_samples(rows).where(usable), **tags),
+        lambda: pack(series_samples(series).where(usable), SERIES_KEY),
+        lambda: pack(candidates, CANDIDATE_KEY, lambda rows: candidate_samples(rows).where(usable)),
     )
 
 
@@ -50,11 +59,30 @@ def approx_best_fit(series: DataFrame, candidates: DataFrame, slack: float = NEA
     """For every series, a candidate of any study that has a value at all its finite samples and fits near best.
 
     The bound holds for every row: `sse` is the pair's true sum and at most `slack` times the least possible.
+    A series looks only among the candidates that have its rarest position, and there only in the cells of similar
+    curves that are near enough.
     """
-    packed_series, packed_candidates = pack_studies(series, candidates, finite_only=True, pool=F.lit("all studies"))
-    best = best_candidates(
-        packed_series,
-        packed_candidates.transform(lambda curves: curves.withColumnRenamed("study_id", "candidate_study_id")),
-        Search(keys=("pool",), covering=True, slack=slack),
-    )
+    packed_series, packed_candidates = pack_studies(series, candidates, finite_only=True)
+    renamed = packed_candidates.transform(lambda curves: curves.withColumnRenamed("study_id", "candidate_study_id"))
+    anchored = _by_rarest_position(packed_series, renamed)
+    best = best_candidates(*anchored, Search(keys=("anchor",), covering=True, slack=slack))
     return best.selectExpr(*SERIES_KEY, "n_overlap AS n_samples", "candidate_study_id", "candidate_id", "sse")
+
+
+def _by_rarest_position(series: Curves, candidates: Curves) -> list[Curves]:
+    """Give each series the position that fewest candidates have as its `anchor`, and each candidate all that it has.
+
+    All series rank the positions alike, so those on one grid mostly agree and a candidate has few anchors.
+    """
+    tabulated = candidates.samples().drop("y")
+    frequencies = materialize(tabulated.groupBy("x").count())
+    counted = join_per_key(series.samples(), frequencies, ["x"], "left", spread_by=[*SERIES_KEY, "y"])
+    anchors = materialize(counted.groupBy(*SERIES_KEY).agg(F.expr("min(struct(count, x)).x AS anchor")))
+    wanted = anchors.selectExpr("anchor AS x").distinct()
+    offers = join_per_key(tabulated, wanted, ["x"], "left_semi", spread_by=tabulated.columns)
+    return [_tagged(series, anchors), _tagged(candidates, materialize(offers.withColumnRenamed("x", "anchor")))]
+
+
+def _tagged(curves: Curves, tags: DataFrame) -> Curves:
+    key = described_by(curves.packed)
+    return curves.transform(lambda part: materialize(join_per_key(part, tags, key, spread_by=part.columns)))

@@ -10,7 +10,7 @@ from curvematch.operators.skew import join_per_key
 from curvematch.runtime import materialize
 from curvematch.schemas import BIGINT
 from curvematch.studies.components import component_roots
-from curvematch.studies.curves import CANDIDATE_KEY, candidate_samples, fingerprint, pack
+from curvematch.studies.curves import CANDIDATE_KEY, candidate_samples, fingerprint, listed, pack
 from curvematch.studies.kernels.neighbours import link_neighbours
 from curvematch.studies.tiles import tiled, with_lane_counts
 
@@ -20,6 +20,9 @@ LINK_DISTANCE = 0.05
 # The height of the strips by which curves are dealt to tasks, in link distances.
 STRIP_HEIGHT = 16
 
+# Curves too long to pack are first compared at this many positions.
+N_PROBES = 256
+
 _SAME_POSITIONS = ["study_id", "positions"]
 
 
@@ -105,7 +108,37 @@ def _link_packed(curves: DataFrame, within: float) -> DataFrame:
 
 
 def _link_oversized(samples: DataFrame, originals: DataFrame, within: float) -> DataFrame:
-    """The same for curves too long to pack: those of similar height are compared by a join on x."""
+    """The same for curves too long to pack.
+
+    Linked curves are close at any few of their positions, so those sort the curves into families. Within one, only
+    the positions at which its members spread too far can still separate them. A crowd of near copies has none.
+    """
+    probe = F.pmod(F.xxhash64("x"), F.lit(N_PROBES)).alias("probe")
+    probes = samples.groupBy(*CANDIDATE_KEY, probe).agg(F.min_by("y", F.xxhash64("x")).alias("y"))
+    probed = materialize(listed(probes.withColumnRenamed("probe", "x"), CANDIDATE_KEY).join(originals, CANDIDATE_KEY))
+    alike = materialize(_link_packed(probed, within))
+    roots = component_roots(alike.withColumnRenamed("candidate_id", "node"), ["study_id"])
+    families = materialize(
+        originals.join(alike, CANDIDATE_KEY, "left_semi")
+        .join(roots.withColumnRenamed("node", "candidate_id"), CANDIDATE_KEY, "left")
+        .withColumn("positions", F.expr("string(ifnull(root, candidate_id))"))
+        .drop("root")
+    )
+    members = join_per_key(samples, families.select(*CANDIDATE_KEY, "positions"), CANDIDATE_KEY, spread_by=["x"])
+    place = [*_SAME_POSITIONS, "x"]
+    spreads = members.groupBy(*place).agg(F.expr("max(y) - min(y) AS spread")).where(F.col("spread") > within)
+    decisive = join_per_key(members, materialize(spreads), place, "left_semi", spread_by=["candidate_id"])
+    # The height, put where no sample can be, keeps a curve that has no decisive position.
+    heights = families.selectExpr(*CANDIDATE_KEY, "double('inf') AS x", "height AS y")
+    shortened = pack(materialize(decisive.select(*heights.columns).union(heights)), CANDIDATE_KEY)
+    links = _link_packed(shortened.packed.join(families, CANDIDATE_KEY), within)
+    if shortened.oversized is None:
+        return links
+    return links.unionByName(_link_by_join(shortened.oversized, families, within))
+
+
+def _link_by_join(samples: DataFrame, originals: DataFrame, within: float) -> DataFrame:
+    """The same for curves that are still too long: those of one family and similar height are joined on x."""
     curves = originals.join(samples.select(*CANDIDATE_KEY).distinct(), CANDIDATE_KEY)
     strips = _strips(within)
     partners = curves.select(

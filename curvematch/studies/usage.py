@@ -9,9 +9,10 @@ from curvematch.operators.skew import join_per_key
 from curvematch.runtime import materialize, union_all
 from curvematch.schemas import BIGINT
 from curvematch.studies.cells import Cells
-from curvematch.studies.curves import CANDIDATE_KEY, SERIES_KEY, wide_hash
+from curvematch.studies.curves import CANDIDATE_KEY, SERIES_KEY, fingerprint, wide_hash
 from curvematch.studies.kernels.least_squares import count_within
-from curvematch.studies.search import Search, best_candidates, large_groups, oversized_scores
+from curvematch.studies.long_curves import LongCurves
+from curvematch.studies.search import Search, best_candidates, large_groups, long_curves
 from curvematch.studies.selection import pack_studies
 from curvematch.studies.tiles import tiled
 
@@ -19,7 +20,8 @@ from curvematch.studies.tiles import tiled
 CLOSE_RATIO = 2.0
 
 # Eligibility depends only on where a curve has values, and on those so large that a sum of squares may overflow.
-_PATTERN = "transform(ys, y -> if(abs(y) < 1e100, 0, y))"
+_TRAIT = "if(abs(y) < 1e100, 0, y)"
+_PATTERN = f"transform(ys, y -> {_TRAIT})"
 
 _STUDY = ["study_id"]
 
@@ -29,15 +31,12 @@ def candidate_usage(series: DataFrame, candidates: DataFrame, close_ratio: float
     packed_series, packed_candidates = pack_studies(series, candidates)
     winners = materialize(best_candidates(packed_series, packed_candidates, Search()))
     limits = winners.select(*SERIES_KEY, (F.col("sse") * close_ratio).alias("limit"))
-    limited = packed_series.transform(lambda curves: curves.join(limits, SERIES_KEY))
+    limited = packed_series.transform(lambda curves: _of_curves(curves, limits, SERIES_KEY))
     findings = [
         candidates.select(*CANDIDATE_KEY),
         winners.select(*CANDIDATE_KEY, "max_dev"),
-        *_count_packed(limited.packed, packed_candidates.packed),
-        *(
-            pairs.selectExpr(*CANDIDATE_KEY, "1L AS n_eligible", "bigint(sse <= `limit`) AS n_within")
-            for pairs in oversized_scores(limited, packed_candidates, Search())
-        ),
+        *_count_packed(packed_series.packed.join(limits, SERIES_KEY), packed_candidates.packed),
+        *(_count_long(curves, limits) for curves in long_curves(limited, packed_candidates, _STUDY)),
     ]
     figures = (
         "ifnull(sum(n_eligible), 0) AS n_eligible",
@@ -51,10 +50,10 @@ def candidate_usage(series: DataFrame, candidates: DataFrame, close_ratio: float
 def _count_packed(series: DataFrame, candidates: DataFrame) -> list[DataFrame]:
     """Partial counts, per candidate, of the series that it is eligible for and whose `limit` it is within.
 
-    In a very large study, eligibility is tested once per pattern of gaps, and a series' limit only against the
-    cells that can come within it.
+    In a very large study, eligibility is tested between patterns of gaps, not between curves, and a series' limit
+    only against the cells that can come within it.
     """
-    large = large_groups(series, candidates, _STUDY)
+    large, series = large_groups(series, candidates, _STUDY), series.withColumn("n_series", F.lit(1))
     if large is None:
         return [_count(series, candidates, _STUDY)]
     many_series, many = series.join(large, _STUDY, "left_semi"), candidates.join(large, _STUDY)
@@ -64,13 +63,43 @@ def _count_packed(series: DataFrame, candidates: DataFrame) -> list[DataFrame]:
         visits = many_series.join(materialize(cells.within_reach(many_series)), SERIES_KEY)
         return _count(visits, cells.members, cells.keys)
 
+    alike = many_series.groupBy(*_STUDY, "xs", F.expr(f"{_PATTERN} AS ys"))
+    stand_in = ("min(series_id) AS series_id", "count(*) AS n_series", "0D AS `limit`")
+    patterns = materialize(alike.agg(*map(F.expr, stand_in)))
     return [
         _count(series.join(large, _STUDY, "left_anti"), candidates.join(large, _STUDY, "left_anti"), _STUDY),
-        _once_per_family(many, _PATTERN, "n_eligible", lambda distinct: _count(many_series, distinct, _STUDY)),
+        _once_per_family(many, _PATTERN, "n_eligible", lambda distinct: _count(patterns, distinct, _STUDY)),
         _once_per_family(many, "ys", "n_within", in_cells),
     ]
 
 
+def _count_long(curves: LongCurves, limits: DataFrame) -> DataFrame:
+    """The same counts where curves are too long to pack."""
+    close = curves.score(curves.within_reach(limits)).join(limits, SERIES_KEY).where("sse <= `limit`")
+    series, series_patterns = _patterns(curves.series, SERIES_KEY)
+    candidates, candidate_patterns = _patterns(curves.candidates, CANDIDATE_KEY)
+    patterns = LongCurves(series_patterns, candidate_patterns, _STUDY)
+    weights = series.groupBy("study_id", F.col("first_id").alias("series_id")).count()
+    eligible = patterns.score(patterns.within_reach()).join(weights, SERIES_KEY)
+    by_pattern = eligible.groupBy("study_id", F.col("candidate_id").alias("first_id"))
+    totals = by_pattern.agg(F.sum("count").alias("n_eligible"))
+    shared = join_per_key(candidates, materialize(totals), ["study_id", "first_id"], spread_by=["candidate_id"])
+    return union_all([close.selectExpr(*CANDIDATE_KEY, "1L AS n_within"), shared.drop("first_id")])
+
+
+def _patterns(samples: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Each curve with the `first_id` of those that have its pattern, and the samples of these patterns."""
+    traits = materialize(samples.withColumn("y", F.expr(_TRAIT)).distinct())
+    members = materialize(traits.groupBy(*key).agg(fingerprint("x", "y").alias("family")))
+    firsts = members.groupBy("study_id", "family").agg(F.min(key[-1]).alias("first_id"))
+    members = materialize(join_per_key(members, firsts, ["study_id", "family"], spread_by=key).drop("family"))
+    return members, _of_curves(traits, members.where(F.col(key[-1]) == F.col("first_id")), key)
+
+
+def _of_curves(rows: DataFrame, curves: DataFrame, key: list[str]) -> DataFrame:
+    return join_per_key(rows, curves.select(*key), key, "left_semi", spread_by=rows.columns)
+
+
 def _count(series: DataFrame, candidates: DataFrame, keys: list[str]) -> DataFrame:
     return tiled(series, candidates, keys, count_within, CANDIDATE_KEY, n_eligible=BIGINT, n_within=BIGINT)
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curvematch import runtime
-from curvematch.operators.skew import cut_into_tiles, join_per_key
+from curvematch.operators.skew import cut_into_tiles, join_per_key, with_group_figures
 from tests.support import assert_rows, rows_of
 
 
@@ -39,3 +39,9 @@ def test_any_two_rows_of_a_key_share_exactly_one_small_tile(spark):
     cut_left, cut_right, tile = cut_into_tiles(left, right, ["key"], size=10)
     assert_rows(cut_left.join(cut_right, tile).select("key", "a", "b"), left.join(right, "key"))
     assert all(row[-1] <= 20 for side in (cut_left, cut_right) for row in rows_of(side.groupBy(*tile).count()))
+
+
+def test_group_figures_equal_a_window_and_are_balanced(rows, many_tasks):
+    figured = with_group_figures(rows, ["key"], spread_by=["id"], having="first < 99", first=F.min("id"))
+    assert_rows(figured, rows.dropna().selectExpr("*", "min(id) OVER (PARTITION BY key) AS first").where("first < 99"))
+    assert largest_share(figured) < 0.5

@@ -10,18 +10,23 @@ from hypothesis import strategies as st
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from curvematch import study_best_fit
+from curvematch import study_assign_points, study_best_fit
 from curvematch.plans.studies import learn_and_store_curves, train_family_classifier
-from curvematch.schemas import SERIES_LABELS
+from curvematch.runtime import materialize, run_together
+from curvematch.schemas import SERIES_LABELS, STUDY_POINTS
 from curvematch.sources.inputs import read_input, read_inputs
 from curvematch.sources.tables import Table
 from curvematch.studies import curves, search
+from curvematch.studies.clustering import learn_candidate_curves
 from curvematch.studies.components import component_roots
 from curvematch.studies.families import classify_series_family, predict_families, shape_features
+from curvematch.studies.history import challengers, periods
 from curvematch.studies.kernels.bands import nearest_bands
-from curvematch.studies.selection import pack_studies, top_candidates
+from curvematch.studies.long_curves import LongCurves
+from curvematch.studies.selection import approx_best_fit, pack_studies, top_candidates
 from curvematch.studies.similarity import candidate_groups
 from curvematch.studies.tiles import tiled
+from curvematch.studies.usage import candidate_usage
 from tests.frames import frame, study_candidates, study_series
 from tests.support import assert_rows, data_folder, rows_of
 
@@ -46,6 +51,74 @@ def test_identical_curves_too_long_to_pack_tie_in_order_of_id(spark, many_tasks)
     ]
 
 
+@pytest.mark.parametrize("long_id", [1, 2])
+def test_identical_curves_on_both_sides_of_the_packing_limit_tie_in_order_of_id(spark, monkeypatch, long_id):
+    monkeypatch.setattr(curves, "MAX_PACKED_SAMPLES", 60)
+    random = Random(long_id)
+    curve = [random.uniform(-9, 9) for _ in range(50)]
+    series = study_series(spark, {number: [random.gauss(y, 1) for y in curve] for number in range(100)})
+    twins = study_candidates(spark, {1: curve, 2: curve}).withColumn("edition", F.expr("int(3 - candidate_id)"))
+    candidates = twins.union(twins.where(F.col("candidate_id") == long_id))
+
+    def counted(rows, *columns):
+        return rows.groupBy(*columns).count()
+
+    def winners_and_labels():
+        model = materialize(study_best_fit(series, candidates))
+        assert_rows(counted(model, "candidate_id"), [(1, 100)])
+        labelled = study_assign_points(frame(spark, [(1, 1, 0, curve[0])], STUDY_POINTS), model, candidates)
+        assert_rows(labelled.select("candidate_id"), [(1,)])
+
+    def places():
+        assert_rows(counted(top_candidates(series, candidates), "place", "candidate_id"), [(1, 1, 100), (2, 2, 100)])
+
+    def usage():
+        counts = candidate_usage(series, candidates).drop("widest_max_dev")
+        assert_rows(counts, [(1, 1, 100, 100, 0), (1, 2, 100, 0, 100)])
+
+    def history():
+        winners = periods(challengers(series, candidates))
+        assert_rows(counted(winners, "from_edition", "candidate_id"), [(1, 2, 100), (2, 1, 100)])
+
+    run_together(spark, winners_and_labels, places, usage, history)
+
+
+def noisy_parabolas(spark, count):
+    """Candidates of many levels, slopes and bends, and one noisy series along each."""
+    random = Random(count)
+    shapes = [[random.uniform(-5, 5) for _ in range(3)] for _ in range(count)]
+    exact = dict(enumerate([a + b * x / 8 + c * (x / 8) ** 2 for x in range(-8, 8)] for a, b, c in shapes))
+    noisy = {number: [random.gauss(y, 0.01) for y in values] for number, values in exact.items()}
+    return study_series(spark, noisy), study_candidates(spark, exact)
+
+
+def test_four_times_the_curves_cost_a_near_best_search_far_less_than_sixteen_times_the_pairs(spark, monkeypatch):
+    def counting(left, right, keys, *arguments, **added):
+        n_pairs[-1] += left.join(right, keys).count()
+        return tiled(left, right, keys, *arguments, **added)
+
+    monkeypatch.setattr(search, "tiled", counting)
+    n_pairs = []
+    for count in (1_000, 4_000):
+        n_pairs.append(0)
+        fits = rows_of(approx_best_fit(*noisy_parabolas(spark, count)).select("sse"))
+        assert len(fits) == count and max(fits)[0] < 0.01
+    assert n_pairs[0] < 1_000**2 / 10 and n_pairs[1] < 10 * n_pairs[0]
+
+
+def test_long_curves_are_joined_only_with_those_whose_outlines_are_near(spark, monkeypatch):
+    def counting(self, pairs, covering):
+        n_pairs.append(pairs.count())
+        return score(self, pairs, covering)
+
+    n_pairs, score = [], LongCurves.score
+    monkeypatch.setattr(curves, "MAX_PACKED_SAMPLES", 8)
+    monkeypatch.setattr(LongCurves, "score", counting)
+    winners = study_best_fit(*noisy_parabolas(spark, 300)).select("series_id", "candidate_id")
+    assert_rows(winners, [(number, number) for number in range(300)])
+    assert sum(n_pairs) < 3 * 300
+
+
 def test_cells_spare_most_candidates_and_lose_no_winner(spark, monkeypatch):
     series, candidates = read_inputs(spark, data_folder("sf0.1"), "study_series", "study_candidates")
     packed = pack_studies(*(table.withColumn("study_id", F.lit(1).cast("bigint")) for table in (series, candidates)))
@@ -104,7 +177,9 @@ def test_a_chain_of_neighbours_is_one_group_across_tiles(spark, as_if_huge):
     assert_rows(candidate_groups(chain), expected)
 
 
-def test_a_crowd_of_near_copies_is_counted_without_listing_its_pairs(spark):
+@pytest.mark.parametrize("max_packed", [100, 2])
+def test_a_crowd_of_near_copies_is_counted_without_listing_its_pairs(spark, monkeypatch, max_packed):
+    monkeypatch.setattr(curves, "MAX_PACKED_SAMPLES", max_packed)
     crowd = spark.range(120_000).selectExpr(
         "id AS sample_id",
         "1L AS study_id",
@@ -117,6 +192,16 @@ def test_a_crowd_of_near_copies_is_counted_without_listing_its_pairs(spark):
     )
 
 
+def test_series_that_differ_only_at_their_rarest_positions_are_split(spark):
+    shared = [0] * 512
+    longer = {number: shared + [100 * (-1) ** number] * 10 for number in range(1, 21)}
+    series = study_series(spark, {0: shared, **longer})
+    members = rows_of(learn_candidate_curves(series).members.select("series_id", "cluster_no", "sse"))
+    rising, falling = ({cluster for number, cluster, _ in members if number and number % 2 == odd} for odd in (0, 1))
+    assert rising.isdisjoint(falling)
+    assert len(members) == 21 and not any(sse for _, _, sse in members)
+
+
 def test_learned_curves_are_repeatable_and_serve_as_candidates(spark, tmp_path):
     series = read_input(spark, data_folder("sf0.001"), "study_series")
     clusters = learn_and_store_curves(series, str(tmp_path))
