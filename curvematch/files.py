@@ -1,5 +1,6 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,7 @@ class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -19,9 +21,22 @@ class Location:
         """The names of the files and folders directly inside."""
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
-    def count_entries(self) -> int:
-        """The number of files and folders directly inside; 0 if the folder is absent."""
-        return len(self._system.listStatus(self._path)) if self.exists() else 0
+    def n_bytes(self) -> int:
+        return self._system.getContentSummary(self._path).getLength()
+
+    def n_files(self) -> int:
+        """The number of files at any depth inside."""
+        return self._system.getContentSummary(self._path).getFileCount()
+
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """Of every file at any depth inside: the path below this folder, the size, and the last change in millis."""
+        for status in self._system.listStatus(self._path):
+            name = status.getPath().getName()
+            if status.isDirectory():
+                inner = Location(self._spark, status.getPath().toString())
+                yield from ((f"{name}/{below}", size, changed) for below, size, changed in inner.files())
+            else:
+                yield name, status.getLen(), status.getModificationTime()
 
     def read_text(self) -> str:
         with closing(self._system.open(self._path)) as stream:
@@ -37,6 +52,10 @@ class Location:
         self._system.mkdirs(target._path.getParent())
         return not target.exists() and self._system.rename(self._path, target._path)
 
+    def remove(self) -> None:
+        """Delete it with all that is inside. This is only for what the running process has created itself."""
+        self._system.delete(self._path, True)
+
 
 class TemporaryFolder(Location):
     """A folder that is created here, never an existing one, and is removed at the latest when the application ends."""
@@ -49,5 +68,5 @@ class TemporaryFolder(Location):
         self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        self._system.delete(self._path, True)
+        super().remove()
         self._system.cancelDeleteOnExit(self._path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curvematch.functions.sql_text import double
 from curvematch.operators.catalogue import Catalogue
+from curvematch.runtime import materialize, run_together
 from curvematch.schemas import BIGINT, DOUBLE, INT, SERIES, STRING, require_columns, schema
 
 MODEL_SCHEMA = schema(
@@ -86,3 +87,17 @@ class Model:
             for source, target in (("slot", band.slot), ("nanvl(max_dev, NULL)", band.max_dev))
         ]
         return slotted.groupBy(*self.keys).agg(F.max("catalogue_id").alias("catalogue_id"), *columns)
+
+    def prepared(self) -> "Model":
+        """The same model with both of its lookups computed once, for labelling batch after batch."""
+        spark = self.rows.sparkSession
+        catalogue, bands = run_together(spark, self.catalogue.materialized, lambda: materialize(self.side_by_side()))
+        return _PreparedModel(self.rows, catalogue, self.n_series, self.keys, stored_bands=bands)
+
+
+@dataclass(frozen=True, kw_only=True)
+class _PreparedModel(Model):
+    stored_bands: DataFrame
+
+    def side_by_side(self) -> DataFrame:
+        return self.stored_bands

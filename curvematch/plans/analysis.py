@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curvematch.errors import DataLoadError, TableError
 from curvematch.functions.sql_text import quoted
 from curvematch.operators.assignment import POINT_COLUMNS, assign_points
 from curvematch.operators.catalogue import Catalogue
@@ -17,8 +18,9 @@ from curvematch.operators.reports import label_counts
 from curvematch.operators.selection import FitInputs, select_best_fit
 from curvematch.runtime import run_together
 from curvematch.schemas import BIGINT, CANDIDATES, FIT_RUNS, SERIES, STRING, doubles, schema
+from curvematch.sources.commits import Commits
 from curvematch.sources.inputs import read_input, require_rows
-from curvematch.sources.tables import Stamp, Table
+from curvematch.sources.tables import Layout, Stamp, Table
 
 logger = logging.getLogger(__name__)
 
@@ -30,6 +32,9 @@ STORED_SCHEMAS = {
     "test_results": schema(id=BIGINT, run_id=BIGINT, **doubles("x", "y", "delta_y"), ideal_func_no=STRING),
 }
 
+# Input columns that say where a row stands or when it came. They are accepted, though they are not stored.
+BOOKKEEPING_COLUMNS = ("row_id", "point_id", "measured_at", "received_at")
+
 
 class AnalysisInputs(NamedTuple):
     """The four typed input tables."""
@@ -60,62 +65,95 @@ class AnalysisReport(NamedTuple):
 
 
 class AnalysisStore:
-    """The tables of `STORED_SCHEMAS` under one output location."""
+    """The tables of `STORED_SCHEMAS` under one output location.
+
+    Readers see the table versions that the last finished job has published together, or those of a given
+    `release`. What a running or interrupted job has written stays out of their sight.
+    """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, release: int | None = None):
         self.spark = spark
         self.output = output
-
-    def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.output}/{name}", STORED_SCHEMAS[name])
+        self._release = release
+        self._releases = Commits(spark, f"{output}/releases")
+
+    def table(self, name: str, layout: Layout | None = None) -> Table:
+        """A table to write to."""
+        return Table(self.spark, f"{self.output}/{name}", STORED_SCHEMAS[name], layout)
+
+    def publish(self) -> None:
+        """Show readers the tables as they are now, all in one step."""
+        versions, latest = {name: self.table(name).version() for name in STORED_SCHEMAS}, self._releases.latest()
+        if not latest or self._releases.read(latest) != versions:
+            self._releases.write(latest + 1, versions)
+
+    def pinned(self) -> "AnalysisStore":
+        """The analysis as it is published now, whatever follows. Raises `TableError` if none has finished."""
+        release = self._release or self._releases.latest()
+        if not release:
+            raise TableError(f"there is no finished analysis at {self.output}")
+        return AnalysisStore(self.spark, self.output, release)
 
     def read(self, name: str) -> DataFrame:
-        """A stored table. Raises `TableError` if no analysis has created it."""
-        return Table(self.spark, f"{self.output}/{name}").read()
+        return self.table(name).read(self._versions()[name])
+
+    def retire(self) -> None:
+        """Remove from storage the rows that this process wrote and that a later analysis has replaced."""
+        for name, version in AnalysisStore(self.spark, self.output)._versions().items():
+            self.table(name).retire(version)
 
     def fit_inputs(self) -> FitInputs:
         """The stored inputs, with their ids as `row_id`."""
-        training = self.read("training_data").withColumnRenamed("id", "row_id")
-        sheets = self.read("ideal_functions").withColumnRenamed("id", "row_id")
-        return FitInputs(self.read("fit_runs"), training, Catalogue.from_sheets(sheets))
+        runs, training, sheets = map(self.pinned().read, ("fit_runs", "training_data", "ideal_functions"))
+        catalogue = Catalogue.from_sheets(sheets.withColumnRenamed("id", "row_id"))
+        return FitInputs(runs, training.withColumnRenamed("id", "row_id"), catalogue)
 
     def model(self) -> Model:
-        return self.fit_inputs().model_of(self.read("model"))
+        published = self.pinned()
+        return published.fit_inputs().model_of(published.read("model"))
 
     def labelled(self) -> DataFrame:
         """The stored results, with their ids as `point_id`."""
         return self.read("test_results").withColumnRenamed("id", "point_id")
 
+    def register_views(self) -> None:
+        """Make the published tables readable by name in the session. Call it again to see a later analysis."""
+        published = self.pinned()
+        for name in STORED_SCHEMAS:
+            published.read(name).createOrReplaceTempView(name)
+
     def sql(self, text: str) -> DataFrame:
-        """Run a query in which the stored tables go by their names.
+        """Run a statement, such as a query, DESCRIBE or EXPLAIN, in which the stored tables go by their names.
 
-        The names are bound for this query alone, so they neither replace nor outlast the session's views.
+        It runs in a session of its own with the same settings, so the caller's views are left alone.
         """
-        tables = {name: self.read(name) for name in STORED_SCHEMAS}
-        bindings = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
-        query = text.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
-        return self.spark.sql(f"WITH {bindings} (\n{query}\n)", **tables)
+        session = self.spark.newSession()
+        for name, value in self.spark.conf.getAll.items():
+            if session.conf.isModifiable(name):
+                session.conf.set(name, value)
+        AnalysisStore(session, self.output, self._release).register_views()
+        return session.sql(text)
 
     def report(self) -> AnalysisReport:
-        n_training, n_ideal, points = run_together(
-            self.spark,
-            self.read("training_data").count,
-            self.read("ideal_functions").count,
-            self.read("test_results").agg(*label_counts()).first,
-        )
-        return AnalysisReport(n_training, n_ideal, *points)
+        training, sheets, results = map(self.pinned().read, ("training_data", "ideal_functions", "test_results"))
+        *sizes, points = run_together(self.spark, training.count, sheets.count, results.agg(*label_counts()).first)
+        return AnalysisReport(*sizes, *points)
 
     def run_totals(self) -> DataFrame:
         """Per run, what the stored tables hold for it."""
-        totals = self.read("fit_runs").select("run_id")
+        published = self.pinned()
+        totals = published.read("fit_runs").select("run_id")
         for name, figures in {
             "training_data": ["count(*) AS n_training_rows"],
             "model": ["count(ideal_func_no) AS n_winners"],
             "test_results": ["count(*) AS n_points", "count(delta_y) AS n_matched", "sum(delta_y) AS sum_delta_y"],
         }.items():
-            totals = totals.join(self.read(name).groupBy("run_id").agg(*map(F.expr, figures)), "run_id", "left")
+            totals = totals.join(published.read(name).groupBy("run_id").agg(*map(F.expr, figures)), "run_id", "left")
         return totals.fillna(0, ["n_training_rows", "n_winners", "n_points", "n_matched"])
 
+    def _versions(self) -> dict[str, int]:
+        return self._releases.read(self.pinned()._release)
+
 
 def analyse_tables(spark: SparkSession, folder: str, output: str, job_id: str | None = None) -> AnalysisReport:
     """Analyse the Parquet tables in `folder` and replace the stored tables under `output`.
@@ -137,9 +175,11 @@ def run_analysis(inputs: AnalysisInputs, store: AnalysisStore, job_id: str | Non
 def analysis_stages(inputs: AnalysisInputs, store: AnalysisStore, job_id: str | None = None) -> Iterator[list[str]]:
     """Run the analysis stage by stage, yielding after each the names of the tables that it wrote.
 
-    Every table records the job that last replaced it, in the same step that publishes its rows. That is the
-    durable record of finished work: a table that already holds this job's outcome is skipped.
+    Every table records the job that last replaced it, in the same step that commits its rows. That is the
+    durable record of finished work: a table that already holds this job's outcome is skipped. Readers see nothing
+    of the job until the last stage has ended.
     """
+    _refuse_extra_columns(inputs)
     stamp = Stamp(job_id or uuid.uuid4().hex)
     tables = {name: store.table(name).create() for name in STORED_SCHEMAS}
     fit_inputs = inputs.for_fit()
@@ -161,9 +201,20 @@ def analysis_stages(inputs: AnalysisInputs, store: AnalysisStore, job_id: str |
         pending = {name: rows for name, rows in stage.items() if not tables[name].holds(stamp)}
         writes = [lambda name=name, rows=rows: tables[name].replace(rows(), stamp) for name, rows in pending.items()]
         run_together(store.spark, *writes)
+        if stage is stages[-1]:
+            store.publish()
         yield list(pending)
 
 
+def _refuse_extra_columns(inputs: AnalysisInputs) -> None:
+    """A further series or candidate would otherwise be dropped without a word."""
+    sources = (inputs.training_data, inputs.ideal_functions, inputs.test_points)
+    for name, rows in zip(("training_data", "ideal_functions", "test_results"), sources, strict=True):
+        extra = [column for column in rows.columns if column not in (*STORED_SCHEMAS[name].names, *BOOKKEEPING_COLUMNS)]
+        if extra:
+            raise DataLoadError(f"the input of {name} has columns that its table lacks: {', '.join(extra)}")
+
+
 def _numbered(sheet: DataFrame, owner: str, curves: tuple[str, ...]) -> DataFrame:
     values = [f"nanvl({quoted(name)}, NULL) AS {quoted(name)}" for name in ("x", *curves)]
     return with_row_ids(sheet.selectExpr("row_id", owner, *values), "row_id").drop("row_id")

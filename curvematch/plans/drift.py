@@ -6,60 +6,60 @@ from pyspark.sql import functions as F
 from curvematch.functions.clock import utc_day
 from curvematch.operators.assignment import Nearest, with_bands
 from curvematch.operators.model import Model
-from curvematch.schemas import BIGINT, DATE, DOUBLE, STRING, TIMED_POINTS, require_columns, schema
-from curvematch.sources.tables import Stamp, Table, by_day
+from curvematch.operators.skew import join_per_key
+from curvematch.runtime import materialize, scratch_scope
+from curvematch.schemas import BIGINT, DATE, DOUBLE, STRING, TEST_POINTS, require_columns, schema
+from curvematch.sources.tables import Table, by_day
 
+DEVIATIONS_SCHEMA = schema(point_id=BIGINT, run_id=BIGINT, ideal_func_no=STRING, measured_day=DATE, deviation=DOUBLE)
 DRIFT_SCHEMA = schema(run_id=BIGINT, ideal_func_no=STRING, measured_day=DATE, n_points=BIGINT, sum_deviation=DOUBLE)
 
 PRIOR_DAYS = 7
 
 _CURVE = ["run_id", "ideal_func_no"]
+_DAY = [*_CURVE, "measured_day"]
 
 
 class DriftTable:
-    """Stores counts and sums, which late points can add to; the means are derived when it is read."""
+    """Stores each matched point's deviation, and counts and sums by day; the means are derived when it is read."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._table = Table(spark, location, DRIFT_SCHEMA, by_day("measured_day"))
+        self._deviations = Table(spark, f"{location}/points", DEVIATIONS_SCHEMA, by_day("measured_day", "run_id"))
+        self._days = Table(spark, f"{location}/days", DRIFT_SCHEMA, by_day("measured_day", "run_id"))
 
-    def load(self, points: DataFrame, model: Model, until_micros: int) -> None:
-        """Add the points received after the previous load and up to `until_micros`, an instant since the epoch.
+    def load(self, points: DataFrame, model: Model) -> None:
+        """Add the points whose `point_id` is new, and total the days that they fall on again.
 
-        The table remembers how far it has been loaded, so repeating a load changes nothing.
+        Loads may come in any order, overlap in time or in points, and be repeated.
         """
-        require_columns(points, TIMED_POINTS.names, "test_points")
-        stamp, previous = Stamp("received_until", until_micros), self._table.stamp()
-        if self._table.holds(stamp):
-            return
-        increment = points.where(f"measured_at IS NOT NULL AND received_at <= timestamp_micros({until_micros:d})")
-        if previous:
-            increment = increment.where(f"received_at > timestamp_micros({previous.number:d})")
-        increment = increment.withColumn("measured_day", utc_day("measured_at"))
-
-        nearest = Nearest.accepting(model)
-        matched = with_bands(increment, model).where(nearest.exists)
-        added = matched.select(
-            "run_id",
-            model.catalogue.name_of(nearest.slot).alias("ideal_func_no"),
-            "measured_day",
-            F.lit(1).alias("n_points"),
-            F.expr(f"y - {nearest.value} AS sum_deviation"),
-        )
-
-        def revise(stored: DataFrame) -> DataFrame:
-            days = stored.unionByName(added).groupBy(*_CURVE, "measured_day")
-            return days.agg(F.sum("n_points").alias("n_points"), F.sum("sum_deviation").alias("sum_deviation"))
-
-        self._table.merge(increment, revise, stamp)
+        with scratch_scope():
+            arrived = materialize(_deviations(points, model))
+            self._deviations.append(arrived.join(self._deviations.read_near(arrived), "point_id", "left_anti"))
+            days = materialize(arrived.select(*_DAY).distinct())
+            affected = join_per_key(self._deviations.read_near(days), days, _DAY, "left_semi", spread_by=["point_id"])
+            totals = [F.count("*").alias("n_points"), F.sum("deviation").alias("sum_deviation")]
+            self._days.upsert(affected.groupBy(*_DAY).agg(*totals), _DAY, scope=days)
 
     def read(self, prior_days: int = PRIOR_DAYS) -> DataFrame:
         """Each day's mean signed deviation beside that of the calendar days before it."""
         # A curve has one row per day, however many points it has.
         before = Window.partitionBy(*_CURVE).orderBy(F.unix_date("measured_day")).rangeBetween(-prior_days, -1)
-        return self._table.read().select(
-            *_CURVE,
-            "measured_day",
+        return self._days.read().select(
+            *_DAY,
             "n_points",
             F.expr("sum_deviation / n_points AS mean_deviation"),
             (F.sum("sum_deviation").over(before) / F.sum("n_points").over(before)).alias("prior_mean"),
         )
+
+
+def _deviations(points: DataFrame, model: Model) -> DataFrame:
+    require_columns(points, [*TEST_POINTS.names, "measured_at"], "test_points")
+    nearest = Nearest.accepting(model)
+    matched = with_bands(points.where("measured_at IS NOT NULL"), model).where(nearest.exists)
+    return matched.select(
+        "point_id",
+        "run_id",
+        model.catalogue.name_of(nearest.slot).alias("ideal_func_no"),
+        utc_day("measured_at").alias("measured_day"),
+        F.expr(f"y - {nearest.value} AS deviation"),
+    )

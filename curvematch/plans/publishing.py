@@ -11,37 +11,45 @@ from curvematch.operators.pages import result_pages
 from curvematch.operators.selection import FitInputs
 from curvematch.plans.analysis import AnalysisStore
 from curvematch.runtime import run_together, union_all
-from curvematch.sources.tables import Table, by_id
+from curvematch.sources.tables import Layout, Table
 
 REPORTS = ("fit_report", "fit_overlay", "run_summary", "assignment_layers")
 PAGES = "result_pages"
 
+# A report has one partition for so many runs, until listing its folders would cost more than it saves.
+RUNS_PER_PARTITION = 64
+MAX_PARTITIONS = 65_536
+
 
 def publish_reports(inputs: FitInputs, model: Model, labelled: DataFrame, output: str) -> None:
-    """Replace the four `REPORTS` under `output`. All rest on the same model and labels."""
-    frames = (
-        reports.fit_report(model),
-        reports.fit_overlay(inputs, model),
-        reports.run_summary(model, labelled),
-        reports.assignment_layers(model, labelled),
+    """Replace the four `REPORTS` under `output`. All rest on the same model and labels, which are read once."""
+    publish = partial(_publish, output, _by_run(model.runs().count()))
+
+    def layers_then_summary() -> None:
+        layers = publish("assignment_layers", reports.assignment_layers(model, labelled))
+        publish("run_summary", reports.run_summary(model, layers.read().where("layer <> 'curve'")))
+
+    run_together(
+        labelled.sparkSession,
+        layers_then_summary,
+        lambda: publish("fit_overlay", reports.fit_overlay(inputs, model)),
+        lambda: publish("fit_report", reports.fit_report(model)),
     )
-    writes = [partial(_publish, frame, f"{output}/{name}") for name, frame in zip(REPORTS, frames, strict=True)]
-    run_together(labelled.sparkSession, *writes)
 
 
 def publish_analysis(analysis: AnalysisStore) -> None:
     """Write the reports of a stored analysis, and its `PAGES`, to the folder `reports` beside its tables."""
+    analysis = analysis.pinned()
     inputs, model, labelled = analysis.fit_inputs(), analysis.model(), analysis.labelled()
     output = f"{analysis.output}/reports"
     publish_reports(inputs, model, labelled, output)
-    _publish(result_pages(inputs, model, labelled), f"{output}/{PAGES}")
+    _publish(output, _by_run(model.runs().count()), PAGES, result_pages(inputs, model, labelled))
 
 
 def fetch_run(spark: SparkSession, output: str, report: str, run_id: int) -> DataFrame:
-    """One run's rows of a published report, read from the one partition that holds them."""
+    """One run's rows of a published report, read from the one partition that holds them, which is sorted by run."""
     wanted = spark.range(run_id, run_id + 1, numPartitions=1).toDF("run_id")
-    table = Table(spark, f"{output}/{report}", partition=by_id("run_id"))
-    return table.read_near(wanted).where(F.col("run_id") == run_id)
+    return Table(spark, f"{output}/{report}", layout=_by_run()).read_near(wanted).where(F.col("run_id") == run_id)
 
 
 def list_reports(spark: SparkSession, output: str) -> DataFrame:
@@ -50,5 +58,12 @@ def list_reports(spark: SparkSession, output: str) -> DataFrame:
     return union_all(rows).groupBy("report", "run_id").agg(F.count("*").alias("n_rows"))
 
 
-def _publish(report: DataFrame, location: str) -> None:
-    Table(report.sparkSession, location, report.schema, by_id("run_id")).replace(report)
+def _by_run(n_runs: int = 0) -> Layout:
+    n_partitions = min(n_runs // RUNS_PER_PARTITION + 1, MAX_PARTITIONS)
+    return Layout(F.expr("xxhash64(bigint(run_id))"), ("run_id",), n_partitions)
+
+
+def _publish(output: str, layout: Layout, name: str, report: DataFrame) -> Table:
+    table = Table(report.sparkSession, f"{output}/{name}", report.schema, layout)
+    table.replace(report)
+    return table

@@ -1,11 +1,29 @@
 """The whole analysis on the typed tables, and questions put to its stored tables in SQL."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
 
-from curvematch.plans.analysis import AnalysisInputs, AnalysisStore, analyse_tables, analysis_stages, run_analysis
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from curvematch.operators.corrections import addressed, apply_corrections, standing
+from curvematch.operators.ordering import with_row_ids
+from curvematch.plans import archiving
+from curvematch.plans.analysis import (
+    STORED_SCHEMAS,
+    AnalysisInputs,
+    AnalysisStore,
+    analyse_tables,
+    analysis_stages,
+    run_analysis,
+)
 from curvematch.queries.shared import LABELLED
-from curvematch.runtime import scratch_folder
-from curvematch.schemas import CANDIDATES
+from curvematch.runtime import materialize, scratch_folder, union_all
+from curvematch.schemas import CANDIDATES, STRING, TRAINING_DATA
+from curvematch.sources.inputs import read_input
+
+NUMBERED_TABLES = ("training_data", "ideal_functions", "test_results")
+
+IDLE_BEFORE = datetime(2025, 3, 24, tzinfo=UTC)
 
 
 def analysis_from_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,3 +111,45 @@ WITH {LABELLED}
 SELECT catalogue_id, ideal_func_no, count(*) AS n_points, count(DISTINCT run_id) AS n_runs,
        avg(delta_y) AS mean_delta_y, max(delta_y) AS max_delta_y, count(*) FILTER (y > y_ideal) AS n_above
 FROM labelled JOIN fit_runs USING (run_id) WHERE delta_y IS NOT NULL GROUP BY ALL"""
+
+
+def publish_named_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace an analysis by one on the corrected readings, and describe its columns by name in a new session."""
+    inputs, store = AnalysisInputs.read(spark, folder), AnalysisStore(spark, scratch_folder(spark, "analysis"))
+    run_analysis(inputs, store)
+    corrections = addressed(read_input(spark, folder, "training_corrections"))
+    corrected = materialize(standing(apply_corrections(inputs.training_data, corrections)))
+    renumbered = with_row_ids(corrected, "correction_id", "row_id").withColumn("row_id", F.col("id"))
+    run_analysis(inputs._replace(training_data=materialize(renumbered.select(*TRAINING_DATA.names))), store)
+    store.retire()
+    return store.sql(" UNION ALL ".join(map(_column_listing, NUMBERED_TABLES)))
+
+
+def _column_listing(table: str) -> str:
+    entries = []
+    for field in STORED_SCHEMAS[table]:
+        number = "double(NULL)" if field.dataType == STRING else f"{field.name} + 0D"
+        entries.append(
+            f"struct('{table}' AS table_name, '{field.name}' AS column_name, typeof(max({field.name})) AS data_type, "
+            f"count(*) AS n_rows, count(*) - count({field.name}) AS n_null, "
+            f"min({number}) AS min_value, max({number}) AS max_value)"
+        )
+    return f"SELECT inline(entries) FROM (SELECT array({', '.join(entries)}) AS entries FROM {table})"
+
+
+def archive_idle_runs(spark: SparkSession, folder: str, cutoff: datetime = IDLE_BEFORE) -> DataFrame:
+    """Store an analysis, archive the runs that were last active before `cutoff`, and list what is then where."""
+    inputs = AnalysisInputs.read(spark, folder)
+    places = {place: AnalysisStore(spark, scratch_folder(spark, place)) for place in ("live", "archive")}
+    run_analysis(inputs, places["live"])
+    archiving.record_activity(inputs, places["live"].output)
+    archiving.archive_idle_runs(spark, places["live"].output, places["archive"].output, cutoff)
+    rows = union_all(
+        store.read(name).withColumns({
+            "place": F.lit(place), "table_name": F.lit(name), "owner_id": F.col(archiving.owner_of(name))
+        })
+        for place, store in places.items()
+        for name in ("fit_runs", *NUMBERED_TABLES)
+    )
+    figures = ("count(*) AS n_rows", "min(id) AS min_id", "max(id) AS max_id")
+    return rows.groupBy("place", "table_name", "owner_id").agg(*map(F.expr, figures))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curvematch.functions.numeric import floor_div
 from curvematch.operators import versions
 from curvematch.operators.assignment import POINT_COLUMNS, assign_points
 from curvematch.operators.model import FIT_COLUMNS
@@ -127,8 +128,9 @@ def daily_drift(spark: SparkSession, folder: str, n_loads: int = 2) -> DataFrame
     drift = DriftTable(spark, scratch_folder(spark, "drift"))
     first, last = points.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
     if first is not None:
-        for load in range(1, n_loads + 1):
-            drift.load(points, model, until_micros=first + (last - first) * load // n_loads)
+        increment = floor_div(F.unix_micros("received_at") - first, (last - first) // n_loads + 1)
+        for load in range(n_loads):
+            drift.load(points.where(increment == load), model)
     return drift.read()
 
 

@@ -25,7 +25,7 @@ _scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", defau
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session for stand-alone use. The library itself works in any session and changes none."""
+    """A session for stand-alone use. Any other classic session works too; Spark Connect does not."""
     builder = SparkSession.builder.appName("curvematch")
     if master:
         builder = builder.master(master)

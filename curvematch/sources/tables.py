@@ -3,12 +3,11 @@
 Overwriting a Parquet folder removes the old rows before the new ones exist. Here every write goes to
 a new folder under `data/`, and only then does a small numbered file under `commits/` name the
 folders that make up the table. A failed write therefore changes nothing, and a DataFrame that was
-read earlier stays valid. Nothing is ever deleted; `Table.folders` tells a retention job what to
-keep. A table has one writer at a time.
+read earlier stays valid until `Table.retire` is called. A table has one writer at a time.
 """
 
-import json
 import uuid
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
@@ -20,10 +19,17 @@ from curvematch.errors import TableError
 from curvematch.files import Location
 from curvematch.functions.numeric import floor_div
 from curvematch.functions.sql_text import quoted
+from curvematch.sources.commits import Commits
 
-MAX_PARTITIONS = 256
+DEFAULT_PARTITIONS = 256
 IDS_PER_STRIPE = 512
 
+# Partial rows are combined in storage once this many writes of similar size have piled up.
+WRITES_PER_FOLD = 8
+
+# By table location, the folders that this process has written and not removed. No others are ever removed.
+_own_folders: dict[str, set[str]] = defaultdict(set)
+
 
 class Stamp(NamedTuple):
     """Identifies a unit of work, so that a table can tell whether it already holds its outcome."""
@@ -32,105 +38,131 @@ class Stamp(NamedTuple):
     number: int = 0
 
 
+class Layout(NamedTuple):
+    """Rows go to partition `key` modulo `n_partitions`, and are sorted there so that a reader can skip most.
+
+    A table remembers its number of partitions; the one given here applies when it is created or replaced.
+    """
+
+    key: Column
+    order: tuple[str, ...]
+    n_partitions: int
+
+
 class _Commit(NamedTuple):
     version: int
     schema: StructType
+    n_partitions: int
     folders: list[str]
     stamp: Stamp | None
 
 
-def by_id(name: str) -> Column:
+def by_id(name: str, n_partitions: int = DEFAULT_PARTITIONS) -> Layout:
     """Partition by stripes of neighbouring ids, which tend to be active at the same time."""
-    return floor_div(name, IDS_PER_STRIPE)
+    return Layout(floor_div(name, IDS_PER_STRIPE), (name,), n_partitions)
 
 
-def by_day(day: Column | str) -> Column:
+def by_day(day: Column | str, *order: str, n_partitions: int = DEFAULT_PARTITIONS) -> Layout:
     """Partition by a date."""
-    return F.unix_date(day)
+    return Layout(F.unix_date(day), order, n_partitions)
 
 
 class Table:
     """A stored table at `location`.
 
-    `schema` is needed only to create it. `partition` is an integer expression over its columns, such
-    as `by_id` or `by_day`; a merge rewrites only the partitions that its changes fall into.
+    `schema` is needed only to create it. With a `layout`, such as `by_id` or `by_day`, a merge rewrites only
+    the partitions that its changes fall into.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: StructType | None = None, partition: Column | None = None
+        self, spark: SparkSession, location: str, schema: StructType | None = None, layout: Layout | None = None
     ):
         self.spark = spark
         self.location = location
         self._declared = schema
-        self._partition = None if partition is None else F.pmod(F.ifnull(partition, F.lit(0)), F.lit(MAX_PARTITIONS))
+        self._layout = layout
+        self._commits = Commits(spark, f"{location}/commits")
 
-    def exists(self) -> bool:
-        return self._version() > 0
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._commits.latest()
 
     def create(self) -> "Table":
         """Create the table, empty, unless it exists."""
-        current = self._current()
+        current = self._at()
         if not current.version:
             self._commit(current, [], None)
         return self
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows."""
-        return [f"{self.location}/{folder}" for folder in self._current().folders]
-
-    def stamp(self) -> Stamp | None:
-        """The stamp of the last write."""
-        return self._current().stamp
+        return [f"{self.location}/{folder}" for folder in self._at().folders]
 
     def holds(self, stamp: Stamp | None) -> bool:
         """Whether the last write was this unit of work, or a later one of the same writer."""
-        return _covers(self.stamp(), stamp)
+        return _covers(self._at().stamp, stamp)
 
-    def read(self) -> DataFrame:
-        current = self._current()
-        return self._scan(current.schema, current.folders)
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current rows, or those of an earlier `version`."""
+        commit = self._at(version)
+        return self._scan(commit.schema, commit.folders)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` fall into."""
-        current = self._current()
+        current = self._at()
         return self._scan(current.schema, self._folders_near(current, rows))
 
     def replace(self, rows: DataFrame, stamp: Stamp | None = None) -> None:
         """Make `rows` the table's whole contents. Like every write, it is skipped if `stamp` is held."""
-        current = self._current()
+        current = self._at()._replace(n_partitions=self._declared_partitions())
         if not _covers(current.stamp, stamp):
-            self._commit(current, self._write(current.schema, rows), stamp)
+            self._commit(current, self._write(current, rows), stamp)
 
     def append(self, rows: DataFrame, stamp: Stamp | None = None) -> None:
-        current = self._current()
+        current = self._at()
         if not _covers(current.stamp, stamp):
-            self._commit(current, current.folders + self._write(current.schema, rows), stamp)
+            self._commit(current, current.folders + self._write(current, rows), stamp)
 
     def merge(self, changes: DataFrame, revise: Callable[[DataFrame], DataFrame], stamp: Stamp | None = None) -> None:
         """Replace the stored rows of the partitions that `changes` fall into by `revise(those rows)`."""
-        current = self._current()
-        if _covers(current.stamp, stamp):
-            return
-        touched = self._folders_near(current, changes)
-        written = self._write(current.schema, revise(self._scan(current.schema, touched)))
-        self._commit(current, [folder for folder in current.folders if folder not in touched] + written, stamp)
+        current = self._at()
+        if not _covers(current.stamp, stamp):
+            self._rewrite(current, self._folders_near(current, changes), revise, stamp)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], stamp: Stamp | None = None, scope: DataFrame | None = None
     ) -> None:
-        """Put `rows` in place of all stored rows whose `keys` occur in `scope`, by default in `rows`."""
+        """Put `rows` in place of all stored rows whose `keys`, null or not, occur in `scope`, by default in `rows`."""
         scope = (rows if scope is None else scope).select(*keys)
 
         def revise(stored: DataFrame) -> DataFrame:
-            return stored.join(scope.distinct(), list(keys), "left_anti").unionByName(rows, allowMissingColumns=True)
+            replaced = _conform(scope, stored.schema).select(F.struct(*keys).alias("_replaced")).distinct()
+            remaining = stored.join(replaced, F.struct(*keys) == F.col("_replaced"), "left_anti")
+            return remaining.unionByName(rows, allowMissingColumns=True)
 
         self.merge(scope, revise, stamp)
 
+    def retire(self, *kept_versions: int) -> None:
+        """Remove the superseded folders that this process wrote. DataFrames that were read from them stop working.
+
+        Those of other processes are left to a retention job, which must keep the current `folders`.
+        """
+        needed = {folder for version in (None, *kept_versions) for folder in self._at(version).folders}
+        for folder in _own_folders[self.location] - needed:
+            Location(self.spark, f"{self.location}/{folder}").remove()
+            _own_folders[self.location].discard(folder)
+
+    def _declared_partitions(self) -> int:
+        return self._layout.n_partitions if self._layout else DEFAULT_PARTITIONS
+
+    def _partition(self, commit: _Commit) -> Column:
+        return F.pmod(F.zeroifnull(self._layout.key), F.lit(commit.n_partitions))
+
     def _folders_near(self, current: _Commit, rows: DataFrame) -> set[str]:
-        if self._partition is None or not current.folders:
+        if self._layout is None or not current.folders:
             return set(current.folders)
-        # There are at most `MAX_PARTITIONS` numbers. A folder written without one may hold any row.
-        numbers = {"", *(str(number) for (number,) in rows.select(self._partition).distinct().collect())}
+        # There are at most `n_partitions` numbers. A folder written without one may hold any row.
+        numbers = {"", *(str(number) for (number,) in rows.select(self._partition(current)).distinct().collect())}
         return {folder for folder in current.folders if folder.partition("/_part=")[2] in numbers}
 
     def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
@@ -139,40 +171,81 @@ class Table:
         paths = [f"{self.location}/{folder}" for folder in sorted(folders)]
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _write(self, schema: StructType, rows: DataFrame) -> list[str]:
-        unknown = [name for name in rows.columns if name not in schema.names]
+    def _rewrite(
+        self, current: _Commit, touched: set[str], revise: Callable[[DataFrame], DataFrame], stamp: Stamp | None
+    ) -> None:
+        written = self._write(current, revise(self._scan(current.schema, touched)))
+        self._commit(current, [folder for folder in current.folders if folder not in touched] + written, stamp)
+
+    def _write(self, current: _Commit, rows: DataFrame) -> list[str]:
+        unknown = [name for name in rows.columns if name not in current.schema.names]
         if unknown:
             raise TableError(f"the table at {self.location} has no columns named {', '.join(unknown)}")
-        rows = _conform(rows, schema)
+        rows = _conform(rows, current.schema)
         folder = f"data/{uuid.uuid4().hex}"
-        path = f"{self.location}/{folder}"
-        if self._partition is None:
+        path, written = f"{self.location}/{folder}", [folder]
+        if self._layout is None:
             rows.write.parquet(path)
-            return [folder]
-        rows.withColumn("_part", self._partition).hint("rebalance", "_part").write.partitionBy("_part").parquet(path)
-        return [f"{folder}/{name}" for name in Location(self.spark, path).entries() if name.startswith("_part=")]
-
-    def _version(self) -> int:
-        return Location(self.spark, f"{self.location}/commits").count_entries()
-
-    def _commit_file(self, version: int) -> Location:
-        return Location(self.spark, f"{self.location}/commits/{version:010d}.json")
-
-    def _current(self) -> _Commit:
-        version = self._version()
-        if version:
-            record = json.loads(self._commit_file(version).read_text())
-            stamp = record["stamp"] and Stamp(*record["stamp"])
-            return _Commit(version, StructType.fromJson(record["schema"]), record["folders"], stamp)
+        else:
+            dealt = rows.withColumn("_part", self._partition(current)).hint("rebalance", "_part")
+            dealt.sortWithinPartitions("_part", *self._layout.order).write.partitionBy("_part").parquet(path)
+            written = [f"{folder}/{name}" for name in Location(self.spark, path).entries() if name.startswith("_part=")]
+        _own_folders[self.location].update(written)
+        return written
+
+    def _at(self, version: int | None = None) -> _Commit:
+        if version := version or self.version():
+            record = self._commits.read(version)
+            schema, stamp = StructType.fromJson(record["schema"]), record["stamp"] and Stamp(*record["stamp"])
+            return _Commit(version, schema, record.get("n_partitions", DEFAULT_PARTITIONS), record["folders"], stamp)
         if self._declared is None:
             raise TableError(f"there is no table at {self.location}")
-        return _Commit(0, self._declared, [], None)
+        return _Commit(0, self._declared, self._declared_partitions(), [], None)
 
     def _commit(self, base: _Commit, folders: list[str], stamp: Stamp | None) -> None:
-        draft = Location(self.spark, f"{self.location}/data/{uuid.uuid4().hex}.json")
-        draft.write_text(json.dumps({"schema": base.schema.jsonValue(), "folders": folders, "stamp": stamp}))
-        if not draft.rename_to(self._commit_file(base.version + 1)):
-            raise TableError(f"another writer changed the table at {self.location}")
+        record = {"schema": base.schema.jsonValue(), "n_partitions": base.n_partitions}
+        self._commits.write(base.version + 1, record | {"folders": folders, "stamp": stamp})
+
+
+class FoldedTable(Table):
+    """A table that stores partial rows and applies `fold` to them when it is read, so a change is only appended.
+
+    Folding some of the rows first must not change the outcome. `read_near` gives the partial rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        layout: Layout,
+        fold: Callable[[DataFrame], DataFrame],
+    ):
+        super().__init__(spark, location, schema, layout)
+        self.fold = fold
+
+    def read(self, version: int | None = None) -> DataFrame:
+        return self.fold(super().read(version)).select(*self._declared.names)
+
+    def append(self, rows: DataFrame, stamp: Stamp | None = None) -> None:
+        """Add partial rows. Now and then the latest writes are folded into one, which keeps the files few."""
+        super().append(rows, stamp)
+        current = self._at()
+        if ripe := self._ripe_folders(current.folders):
+            self._rewrite(current, ripe, self.fold, current.stamp)
+
+    def _ripe_folders(self, folders: list[str]) -> set[str]:
+        """A write is folded only with later ones that together match its size, so a row is rewritten rarely."""
+        write_of = {folder: folder.partition("/_part=")[0] for folder in folders}
+        writes = list(dict.fromkeys(write_of.values()))
+        if len(writes) < WRITES_PER_FOLD:
+            return set()
+        sizes = Counter({write: Location(self.spark, f"{self.location}/{write}").n_bytes() for write in writes})
+        for oldest in writes[: len(writes) - WRITES_PER_FOLD + 1]:
+            if 2 * sizes[oldest] <= sizes.total():
+                return {folder for folder in folders if write_of[folder] in sizes}
+            del sizes[oldest]
+        return set()
 
 
 def store(rows: DataFrame, location: str, schema: StructType | None = None) -> DataFrame:

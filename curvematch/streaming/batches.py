@@ -36,10 +36,15 @@ def read_arrivals(
 
 
 def for_each_batch(stream: DataFrame, schedule: Schedule, apply: Callable[[DataFrame, Stamp], None]) -> StreamingQuery:
-    """Start a query that calls `apply` with every batch and the stamp that its writes must carry."""
+    """Start a query that calls `apply` with every batch and the stamp that its writes must carry.
+
+    The stamp names the query by the id that its checkpoint holds, not by the checkpoint's path. A new checkpoint is
+    thus a new stream, which reads its source from the beginning.
+    """
 
     def process(batch: DataFrame, number: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
-            apply(batch, Stamp(schedule.checkpoint, number))
+            apply(batch, Stamp(query_id, number))
 
     return schedule.writer(stream).foreachBatch(process).start()

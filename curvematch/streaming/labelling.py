@@ -7,12 +7,12 @@ from pyspark.sql.types import StructType
 
 from curvematch.functions.clock import utc_day
 from curvematch.functions.numeric import canonical
-from curvematch.operators.assignment import LABEL_COLUMNS, POINT_COLUMNS, assign_points
+from curvematch.operators.assignment import LABEL_COLUMNS, LABELLED_SCHEMA, POINT_COLUMNS, assign_points
 from curvematch.operators.model import Model
 from curvematch.operators.selection import FitInputs
 from curvematch.operators.versions import VERSION_KEY, VERSIONED_MODEL_SCHEMA, assign_as_of, model_versions
 from curvematch.schemas import BIGINT, DOUBLE, STRING, TEST_POINTS, TIMESTAMP, schema
-from curvematch.sources.tables import Stamp, Table, by_day, store
+from curvematch.sources.tables import FoldedTable, Stamp, Table, by_day, store
 from curvematch.streaming.batches import Schedule, for_each_batch
 
 LIVE_LABELS_SCHEMA = schema(point_id=BIGINT, run_id=BIGINT, model_at=TIMESTAMP, delta_y=DOUBLE, ideal_func_no=STRING)
@@ -29,12 +29,18 @@ MEASUREMENTS_SCHEMA = StructType(
 _MEASUREMENT = ["run_id", "x", "y", "measured_at"]
 
 
-def assign_stream(points: DataFrame, model: Model, output: str, schedule: Schedule) -> StreamingQuery:
-    """Append every arriving point, labelled by a fixed model, to the Parquet table at `output`.
+def labels_table(spark: SparkSession, location: str) -> Table:
+    return Table(spark, location, LABELLED_SCHEMA)
 
-    This needs no state, and Spark's file sink commits each batch exactly once.
-    """
-    return schedule.writer(assign_points(points.select(*POINT_COLUMNS), model)).format("parquet").start(output)
+
+def assign_stream(points: DataFrame, model: Model, labels: Table, schedule: Schedule) -> StreamingQuery:
+    """Append every arriving point to `labels`, labelled by a fixed model. A busy run is spread over many tasks."""
+    model = model.prepared()
+
+    def append(batch: DataFrame, stamp: Stamp) -> None:
+        labels.append(assign_points(batch, model), stamp)
+
+    return for_each_batch(points.select(*POINT_COLUMNS), schedule, append)
 
 
 def store_model_versions(inputs: FitInputs, corrections: DataFrame, location: str) -> Model:
@@ -48,6 +54,7 @@ def live_labels_table(spark: SparkSession, location: str) -> Table:
 
 def assign_stream_live_model(points: DataFrame, versions: Model, labels: Table, schedule: Schedule) -> StreamingQuery:
     """Append every arriving point to `labels`, labelled by the model version in force when it was received."""
+    versions = versions.prepared()
 
     def append(batch: DataFrame, stamp: Stamp) -> None:
         labels.append(assign_as_of(batch, versions).select(*LIVE_LABELS_SCHEMA.names), stamp)
@@ -56,34 +63,26 @@ def assign_stream_live_model(points: DataFrame, versions: Model, labels: Table,
 
 
 def measurements_table(spark: SparkSession, location: str) -> Table:
-    return Table(spark, location, MEASUREMENTS_SCHEMA, by_day(utc_day("measured_at")))
+    layout = by_day(utc_day("measured_at"), "run_id")
+    return FoldedTable(spark, location, MEASUREMENTS_SCHEMA, layout, _one_per_measurement)
 
 
 def stream_upsert_results(points: DataFrame, model: Model, measurements: Table, schedule: Schedule) -> StreamingQuery:
     """Keep one labelled row per measurement, however often and however far apart it is delivered."""
+    model = model.prepared()
+    delivery = {"x": canonical("x"), "y": canonical("y"), "n_deliveries": F.lit(1)}
 
     def upsert(batch: DataFrame, stamp: Stamp) -> None:
-        deliveries = assign_points(batch, model).withColumns(
-            {
-                "x": canonical("x"),
-                "y": canonical("y"),
-                "n_deliveries": F.lit(1),
-                "last_received_at": F.col("received_at"),
-            }
-        )
-
-        def revise(stored: DataFrame) -> DataFrame:
-            # The model is fixed, so all deliveries of a measurement have the same label.
-            return (
-                stored.unionByName(deliveries.select(*stored.columns))
-                .groupBy(*_MEASUREMENT, *LABEL_COLUMNS)
-                .agg(
-                    F.min("point_id").alias("point_id"),
-                    F.sum("n_deliveries").alias("n_deliveries"),
-                    F.max("last_received_at").alias("last_received_at"),
-                )
-            )
-
-        measurements.merge(batch, revise, stamp)
+        labelled = assign_points(batch, model).withColumnRenamed("received_at", "last_received_at")
+        measurements.append(labelled.withColumns(delivery).select(*MEASUREMENTS_SCHEMA.names), stamp)
 
     return for_each_batch(points, schedule, upsert)
+
+
+def _one_per_measurement(deliveries: DataFrame) -> DataFrame:
+    # The model is fixed, so all deliveries of a measurement have the same label.
+    return deliveries.groupBy(*_MEASUREMENT, *LABEL_COLUMNS).agg(
+        F.min("point_id").alias("point_id"),
+        F.sum("n_deliveries").alias("n_deliveries"),
+        F.max("last_received_at").alias("last_received_at"),
+    )

@@ -1,6 +1,6 @@
 """Watch arriving points: hourly counts, and alerts for bursts of unmatched points."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,9 +8,11 @@ from curvematch.functions.clock import MICROS_PER_HOUR, MICROS_PER_SECOND, micro
 from curvematch.functions.numeric import floor_div
 from curvematch.operators.assignment import assign_points
 from curvematch.operators.model import Model
-from curvematch.runtime import materialize
+from curvematch.operators.ordering import GreatestBefore, RunningSum, in_order
+from curvematch.operators.skew import join_per_key
+from curvematch.runtime import materialize, union_all
 from curvematch.schemas import BIGINT, TIMESTAMP, schema
-from curvematch.sources.tables import Stamp, Table, by_day, by_id
+from curvematch.sources.tables import FoldedTable, Stamp, Table, by_day, by_id
 from curvematch.streaming.batches import Schedule, for_each_batch
 
 HOURLY_COUNTS_SCHEMA = schema(
@@ -24,13 +26,16 @@ LATE_AFTER_MICROS = MICROS_PER_HOUR
 BURST_GAP_MICROS = 60 * MICROS_PER_SECOND
 MIN_BURST = 10
 
+_START = ["run_id", "started_at"]
+
 
 def hourly_counts_table(spark: SparkSession, location: str) -> Table:
-    return Table(spark, location, HOURLY_COUNTS_SCHEMA, by_day(utc_day("hour_start")))
+    return FoldedTable(spark, location, HOURLY_COUNTS_SCHEMA, by_day(utc_day("hour_start"), "run_id"), _sum_by_hour)
 
 
 def stream_match_counts(points: DataFrame, model: Model, counts: Table, schedule: Schedule) -> StreamingQuery:
     """Count matched, unmatched and late points by run and hour of measurement, however late they arrive."""
+    model = model.prepared()
 
     def add(batch: DataFrame, stamp: Stamp) -> None:
         ones = assign_points(batch, model).select(
@@ -41,36 +46,52 @@ def stream_match_counts(points: DataFrame, model: Model, counts: Table, schedule
             F.expr("int(delta_y IS NULL) AS n_unmatched"),
             (micros_between("measured_at", "received_at") > LATE_AFTER_MICROS).cast("int").alias("n_late"),
         )
-        sums = [F.sum(name).alias(name) for name in ones.columns[2:]]
-        counts.merge(batch, lambda stored: stored.unionByName(ones).groupBy("run_id", "hour_start").agg(*sums), stamp)
+        counts.append(_sum_by_hour(ones), stamp)
 
     timed = points.where("measured_at IS NOT NULL").withColumn("hour_start", utc_hour("measured_at"))
     return for_each_batch(timed, schedule, add)
 
 
+def _sum_by_hour(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("run_id", "hour_start").agg(*(F.sum(name).alias(name) for name in counts.columns[2:]))
+
+
 class BurstTables:
-    """`bursts` holds bursts of any size, since later points may extend or join them; `alerts` the large ones."""
+    """`bursts` holds bursts of any size, since later points may extend or join them; `alerts` the large ones.
+
+    A burst that grows is appended again, and then hides its earlier forms, which lie within it.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.bursts = Table(spark, f"{output}/bursts", BURSTS_SCHEMA, by_id("run_id"))
-        self.alerts = Table(spark, f"{output}/alerts", BURSTS_SCHEMA, by_id("run_id"))
+        self.bursts = FoldedTable(spark, f"{output}/bursts", BURSTS_SCHEMA, by_id("run_id"), _latest_forms)
+        self.alerts = FoldedTable(spark, f"{output}/alerts", BURSTS_SCHEMA, by_id("run_id"), _latest_forms)
 
 
 def stream_unmatched_bursts(
     points: DataFrame, model: Model, tables: BurstTables, schedule: Schedule, min_points: int = MIN_BURST
 ) -> StreamingQuery:
-    """Raise an alert as soon as a run's burst of unmatched points is large enough, and keep it up to date."""
+    """Raise an alert as soon as a run's burst of unmatched points is large enough, and keep it up to date.
+
+    A batch looks only at the stored bursts within its own span of time, and writes only those that it changes.
+    """
+    model = model.prepared()
 
     def add(batch: DataFrame, stamp: Stamp) -> None:
         unmatched = assign_points(batch, model).where("delta_y IS NULL")
-        pieces = materialize(_burst_pieces(unmatched).join(model.runs(), "run_id", "left_semi"))
-        tables.bursts.merge(pieces, lambda stored: _join_up(stored.unionByName(pieces)), stamp)
-        large = tables.bursts.read_near(pieces).where(F.col("n_points") >= min_points)
-        tables.alerts.merge(pieces, lambda _: large, stamp)
+        pieces = materialize(_of_runs(_burst_pieces(unmatched), model.runs(), "left_semi"))
+        stored = materialize(_within_reach(tables.bursts.read_near(pieces), pieces))
+        changed = materialize(_join_up(stored, pieces))
+        # The bursts come last: once they hold the batch, a replay could not tell what it had changed.
+        tables.alerts.append(changed.where(F.col("n_points") >= min_points), stamp)
+        tables.bursts.append(changed, stamp)
 
     return for_each_batch(points.select("run_id", "x", "y", "received_at"), schedule, add)
 
 
+def _of_runs(bursts: DataFrame, runs: DataFrame, how: str) -> DataFrame:
+    return join_per_key(bursts, runs, ["run_id"], how, spread_by=["started_at"])
+
+
 def _burst_pieces(unmatched: DataFrame) -> DataFrame:
     """Points in one time slot as long as the gap are surely one burst, so a run has one row per slot at most."""
     slot = floor_div(F.unix_micros("received_at"), BURST_GAP_MICROS).alias("slot")
@@ -78,18 +99,28 @@ def _burst_pieces(unmatched: DataFrame) -> DataFrame:
     return unmatched.groupBy("run_id", slot).agg(*ends, F.count("*").alias("n_points")).drop("slot")
 
 
-def _join_up(pieces: DataFrame) -> DataFrame:
-    """Merge the pieces of a run that overlap or follow each other within the gap."""
-    in_time = Window.partitionBy("run_id").orderBy("started_at", "ended_at")
-    reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        pieces.withColumn("is_new", micros_between(reached, "started_at") > BURST_GAP_MICROS)
-        .withColumn("burst", F.count_if("is_new").over(in_time))
-        .groupBy("run_id", "burst")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("n_points").alias("n_points"),
-        )
-        .drop("burst")
-    )
+def _within_reach(stored: DataFrame, pieces: DataFrame) -> DataFrame:
+    spans = pieces.groupBy("run_id").agg(F.min("started_at").alias("first_at"), F.max("ended_at").alias("last_at"))
+    distance = F.greatest(micros_between("ended_at", "first_at"), micros_between("last_at", "started_at"))
+    return _of_runs(stored, spans, "inner").where(distance <= BURST_GAP_MICROS).select(*BURSTS_SCHEMA.names)
+
+
+def _latest_forms(bursts: DataFrame) -> DataFrame:
+    by_start = bursts.groupBy(*_START).agg(*(F.max(name).alias(name) for name in ("ended_at", "n_points")))
+    return _with_reach(by_start).where("reached IS NULL OR reached < ended_at").drop("reached")
+
+
+def _join_up(stored: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Merge what overlaps or follows within the gap, and keep the bursts that have one of the new `pieces`."""
+    totals = ["max(ended_at) AS ended_at", "sum(n_points) AS n_points", "any(is_new) AS is_new"]
+    parts = union_all([_latest_forms(stored), pieces.withColumn("is_new", F.lit(True))])
+    by_start = materialize(parts.groupBy(*_START).agg(*map(F.expr, totals)))
+    pauses = RunningSum(F.when(micros_between("reached", "started_at") > BURST_GAP_MICROS, 1).otherwise(0))
+    numbered = in_order(_with_reach(by_start), ["run_id"], ["started_at"], burst=pauses)
+    bursts = numbered.groupBy("run_id", "burst").agg(F.min("started_at").alias("started_at"), *map(F.expr, totals))
+    return bursts.where("is_new").select(*BURSTS_SCHEMA.names)
+
+
+def _with_reach(bursts: DataFrame) -> DataFrame:
+    """Add how far the run's earlier bursts have `reached`. A run with many is cut into chunks for that."""
+    return in_order(bursts, ["run_id"], ["started_at"], reached=GreatestBefore(F.col("ended_at")))

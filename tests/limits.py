@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from curvematch.operators import catalogue, ordering, skew
 from curvematch.sources import tables
-from curvematch.studies import clustering, curves, search, tiles
+from curvematch.studies import curves, long_curves, search, similarity, tiles
 from curvematch.studies.kernels import packed
 
 TINY_LIMITS = [
@@ -22,7 +22,9 @@ TINY_LIMITS = [
     (tiles, "SAMPLES_PER_BLOCK", 90),
     (search, "MIN_PAIRS_SPARED", 200),
     (packed, "MAX_PAIRS", 40),
-    (clustering, "START_SERIES", 12),
+    (long_curves, "N_SEGMENTS", 4),
+    (similarity, "N_PROBES", 2),
+    (tables, "WRITES_PER_FOLD", 3),
 ]
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from curvematch import DataLoadError
 from curvematch.operators.ordering import with_row_ids
+from curvematch.plans.submissions import stray_files
 from curvematch.schemas import CSV_UPLOADS, doubles, schema
 from curvematch.sources.csv_files import FILE_ORDER, read_csv, write_csv
 from curvematch.sources.uploads import bad_lines, check_files, read_cells, read_uploads
@@ -84,6 +85,26 @@ def test_uploads_can_come_from_a_folder_where_a_bad_file_stops_no_other(spark, t
     assert_rows(read_cells(uploads).drop("file_id"), [(1, "y", 1, 2)])
 
 
+def test_every_csv_file_in_an_upload_folder_gets_a_verdict(spark, tmp_path):
+    names = ["7/test.csv", "lab-a/test.csv", "8/Test.CSV", "test.csv", "9/_test.csv", "9/notes.csv", "9/readme.txt"]
+    for name, text in {**dict.fromkeys(names, "x,y\n1,2\n"), "10/test.csv": ""}.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    uploads = read_uploads(spark, str(tmp_path))
+    assert_rows(
+        check_files(uploads).select("submission_id", "kind", "status"),
+        [(number, "test", "ok") for number in (7, None, 8, None)]
+        + [(9, "", "missing_file"), (9, "notes", "ok"), (10, "test", "empty")],
+    )
+    strays = rows_of(stray_files(uploads).select("path", "reason"))
+    assert {path.partition(f"{tmp_path}/")[2]: reason for path, reason in strays} == {
+        "lab-a/test.csv": "no_submission",
+        "test.csv": "no_submission",
+        "9/_test.csv": "unknown_kind",
+        "9/notes.csv": "unknown_kind",
+    }
+
+
 def test_random_text_is_validated_like_the_standard_parser_would(spark):
     random = Random(0)
     pieces = ['"', '"', '""', ",", ",", "1", "2.5", "e3", "-", " ", "NA", "inf", "\n", "\r\n", "x", " "]

@@ -1,12 +1,15 @@
 """Streams give the batch result, whatever the order of arrival and although a batch is replayed."""
 
+import re
 from dataclasses import replace
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from curvematch import assign_points, read_fit_inputs, select_best_fit
+from curvematch.operators import ordering
 from curvematch.queries.assignment import ASSIGN_POINTS_SQL
 from curvematch.queries.shared import fitted_model, read_points
 from curvematch.schemas import CSV_UPLOADS, TIMED_POINTS, TRAINING_DATA
@@ -49,11 +52,67 @@ def labelled(spark, awkward_folder, model):
 
 
 def test_assign_stream(spark, awkward_folder, tmp_path, deliver, model):
-    output = str(tmp_path / "labels")
+    labels = labelling.labels_table(spark, str(tmp_path / "labels"))
     deliver(
-        "test_points", TIMED_POINTS, lambda points, schedule: labelling.assign_stream(points, model, output, schedule)
+        "test_points", TIMED_POINTS, lambda points, schedule: labelling.assign_stream(points, model, labels, schedule)
     )
-    assert_matches_sql(spark.read.parquet(output), ASSIGN_POINTS_SQL, awkward_folder)
+    assert_matches_sql(labels.read(), ASSIGN_POINTS_SQL, awkward_folder)
+
+
+def test_a_respelled_checkpoint_doubles_no_batch_and_a_new_one_skips_none(spark, tmp_path, model):
+    labels = labelling.labels_table(spark, str(tmp_path / "labels"))
+
+    def run(landing, checkpoint):
+        points = read_arrivals(spark, str(tmp_path / landing), TIMED_POINTS)
+        labelling.assign_stream(points, model, labels, Schedule(f"{tmp_path}/{checkpoint}")).awaitTermination()
+        return labels.read().count()
+
+    busy_run(spark, 0, 10).write.parquet(str(tmp_path / "first"))
+    busy_run(spark, 10, 15).write.parquet(str(tmp_path / "second"))
+    assert run("first", "progress") == 10
+    for acknowledgement in tmp_path.glob("progress/commits/*0*"):
+        acknowledgement.unlink()
+    assert run("first", "./progress/") == 10
+    (tmp_path / "progress").rename(tmp_path / "earlier-progress")
+    assert run("second", "progress") == 15
+
+
+def test_a_busy_run_is_labelled_by_many_tasks(spark, tmp_path, model, many_tasks):
+    busy_run(spark, 0, 4_000).coalesce(1).write.parquet(str(tmp_path / "landing"))
+    points = read_arrivals(spark, str(tmp_path / "landing"), TIMED_POINTS)
+    labels = labelling.labels_table(spark, str(tmp_path / "labels"))
+    # With the catalogue broadcast, the files show how the points were dealt for the join by run.
+    model = replace(model, catalogue=replace(model.catalogue, join_hint="broadcast"))
+    labelling.assign_stream(points, model, labels, Schedule(str(tmp_path / "progress"))).awaitTermination()
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("labels/data/*/*.parquet")]
+    assert sum(sizes) == 4_000 and max(sizes) < 1_000
+
+
+def test_the_bursts_of_a_busy_run_are_found_in_chunks_and_a_small_batch_writes_little(
+    spark, tmp_path, model, monkeypatch, capsys
+):
+    monkeypatch.setattr(ordering, "ROWS_PER_CHUNK", 100)
+    tables, schedule = monitoring.BurstTables(spark, str(tmp_path)), Schedule(str(tmp_path / "progress"))
+
+    def rows_stored_after(arrivals):
+        arrivals.write.parquet(str(tmp_path / "landing"), mode="append")
+        points = read_arrivals(spark, str(tmp_path / "landing"), TIMED_POINTS)
+        monitoring.stream_unmatched_bursts(points, model, tables, schedule, min_points=3).awaitTermination()
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("bursts/data/*/*/*.parquet"))
+
+    assert rows_stored_after(busy_run(spark, 0, 2_000)) == 2_000
+    assert rows_stored_after(busy_run(spark, 0, 1).withColumn("received_at", F.timestamp_seconds(F.lit(150)))) == 2_001
+    assert_rows(tables.alerts.read().selectExpr("int(started_at)", "int(ended_at)", "n_points"), [(100, 200, 3)])
+    bursts = tables.bursts.read()
+    bursts.explain()
+    assert re.search(r"windowspecdefinition\(run_id#\w+, _chunk#\w+, started_at", capsys.readouterr().out)
+    assert bursts.count() == 1_999
+
+
+def busy_run(spark, first, end):
+    """Unmatched points of run 1, 100 seconds apart."""
+    times = [f"timestamp_seconds(100 * id) AS {name}" for name in ("measured_at", "received_at")]
+    return spark.range(first, end).selectExpr("id AS point_id", "1L AS run_id", "0D AS x", "id + 1e6 AS y", *times)
 
 
 def test_stream_upsert_results(spark, tmp_path, deliver, model, labelled):
@@ -115,7 +174,7 @@ def test_stream_best_fit(spark, awkward_folder, tmp_path, deliver):
         TRAINING_DATA,
         lambda rows, schedule: fitting.stream_best_fit(replace(inputs, training=rows), tables, schedule),
     )
-    assert_rows(tables.model.read(), select_best_fit(inputs.only(inputs.training)))
+    assert_rows(tables.model.read().drop("revision"), select_best_fit(inputs.only(inputs.training)))
 
 
 def test_stream_csv_submissions(spark, awkward_folder, tmp_path, deliver):

@@ -1,11 +1,14 @@
 """Stored tables change all at once or not at all."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from curvematch import TableError
 from curvematch.schemas import BIGINT, DOUBLE, schema
-from curvematch.sources.tables import IDS_PER_STRIPE, Stamp, Table, by_id
+from curvematch.sources.tables import IDS_PER_STRIPE, WRITES_PER_FOLD, FoldedTable, Stamp, Table, by_id
 from tests.frames import frame
 from tests.support import assert_rows
 
@@ -77,3 +80,41 @@ def test_a_merge_that_was_overtaken_is_refused(spark, table):
     with pytest.raises(TableError, match="another writer"):
         table.merge(spark.range(2), revise)
     assert_rows(table.read(), [(9, 9)])
+
+
+def test_an_upsert_matches_null_keys(spark, table):
+    table.upsert(frame(spark, [(None, 9)], COLUMNS), ["id"])
+    assert_rows(table.read().where("id IS NULL"), [(None, 9)])
+
+
+def test_stray_files_among_the_commits_do_no_harm(spark, table):
+    for name in ("notes.txt", "0000000099.json.bak", "2.json"):
+        Path(table.location, "commits", name).write_text("not a commit")
+    table.append(frame(spark, [(5, 5)], COLUMNS))
+    assert table.version() == 2 and table.read().count() == 5
+
+
+def test_a_table_remembers_its_number_of_partitions(spark, tmp_path):
+    Table(spark, str(tmp_path), COLUMNS, by_id("id", n_partitions=2)).replace(frame(spark, [(1, 1), (FAR, 3)], COLUMNS))
+    assert_rows(Table(spark, str(tmp_path), layout=by_id("id")).read_near(spark.range(FAR, FAR + 1)), [(FAR, 3)])
+
+
+def test_retiring_removes_only_superseded_folders_that_this_process_wrote(spark, table):
+    before, foreign = set(table.folders()), Path(table.location, "data", "of-another-process")
+    foreign.mkdir()
+    table.upsert(frame(spark, [(FAR, 9)], COLUMNS), ["id"])
+    table.retire()
+    assert {folder for folder in before if Path(folder).exists()} == before & set(table.folders()) != before
+    assert foreign.exists() and table.read().count() == 4
+
+
+def test_small_changes_to_a_folded_table_are_combined_without_rewriting_its_history(spark, tmp_path):
+    table = FoldedTable(
+        spark, str(tmp_path), COLUMNS, by_id("id", 1), lambda rows: rows.groupBy("id").agg(F.sum("y").alias("y"))
+    )
+    table.append(spark.range(50_000).selectExpr("id", "sqrt(id) AS y"))
+    history = table.folders()
+    for number in [*range(WRITES_PER_FOLD), WRITES_PER_FOLD - 1]:
+        table.append(frame(spark, [(4, 1)], COLUMNS), Stamp("feed", number))
+    assert table.folders()[:-1] == history
+    assert_rows(table.read().where("id = 4"), [(4, 2 + WRITES_PER_FOLD)])
