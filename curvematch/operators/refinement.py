@@ -66,32 +66,39 @@ def _counting_values(observed: str, expected: str) -> str:
 
 
 def _clipping_passes(inputs: FitInputs, sigmas: float, max_passes: int) -> Iterator[DataFrame]:
-    """The winners of each pass, and whether the series then `drops` readings."""
-    kept = inputs.catalogue.align(inputs.readings())
+    """The winners of each pass, and whether the series then `drops` readings.
+
+    A pass stores only one row per series. The readings that it works on follow from the cuts of the passes before.
+    """
+    readings, cuts = inputs.readings(), []
+    kept = inputs.catalogue.align(readings)
     for pass_no in range(1, max_passes + 1):
         best = scoring.winners(scoring.score(kept, inputs.series, measures=_counting_values))
         best = materialize(best.withColumn("cutoff", sigmas * F.sqrt(F.expr("sse / n_overlap"))))
         best = best.withColumn("drops", F.expr("max_dev > cutoff") & F.lit(pass_no < max_passes))
         yield best.withColumn("pass_no", F.lit(pass_no))
-        dropping = best.where("drops")
-        if dropping.isEmpty():
+        cuts.append(best.where("drops"))
+        if cuts[-1].isEmpty():
             return
         if pass_no == 1:
-            # Most runs are settled by now; the others meet their catalogue a second and last time.
-            kept = inputs.catalogue.align(inputs.only(dropping).readings())
-        kept = materialize(_clip(kept, dropping, inputs.series))
-
-
-def _clip(aligned: DataFrame, dropping: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Blank the values beyond their series' cutoff, and all values of the series that have settled."""
-    cuts = F.expr("map_from_entries(collect_list(struct(series_name, struct(slot, cutoff)))) AS cuts")
-    values = []
-    for name in series:
-        cut, value = f"cuts[{string(name)}]", quoted(name)
-        beyond = f"nanvl(abs({value} - curves[{cut}.slot]), NULL) > {cut}.cutoff"
-        values.append(f"if({cut} IS NULL OR {beyond}, NULL, {value}) AS {value}")
-    with_cuts = join_per_key(aligned, dropping.groupBy("run_id").agg(cuts), ["run_id"], spread_by=["row_id"])
-    return with_cuts.selectExpr("run_id", "row_id", *values, "curves")
+            # Most runs are settled by now, so the readings of the others are set aside.
+            inputs = inputs.only(cuts[0]).with_materialized_catalogue()
+            readings = materialize(inputs.readings())
+        kept = _clip(readings, cuts, inputs)
+
+
+def _clip(readings: DataFrame, cuts_by_pass: Sequence[DataFrame], inputs: FitInputs) -> DataFrame:
+    """Align the readings of unsettled runs, and blank values beyond a cutoff and those of series that have settled."""
+    by_series = union_all(cuts_by_pass).groupBy(*_SERIES).agg(F.expr("collect_list(struct(slot, cutoff)) AS cuts"))
+    lists, values = [], []
+    for number, name in enumerate(inputs.series):
+        cuts, value = f"_cuts_{number}", quoted(name)
+        lists.append(F.expr(f"any_value(if(series_name = {string(name)}, cuts, NULL), true) AS {cuts}"))
+        beyond = f"exists({cuts}, cut -> nanvl(abs({value} - curves[cut.slot]), NULL) > cut.cutoff)"
+        values.append(f"if({cuts} IS NULL OR {beyond}, NULL, {value}) AS {value}")
+    by_run = by_series.where(F.size("cuts") == len(cuts_by_pass)).groupBy("run_id").agg(*lists)
+    with_cuts = join_per_key(readings, materialize(by_run), ["run_id"], spread_by=["row_id"])
+    return inputs.catalogue.align(with_cuts).selectExpr("run_id", *values, "curves")
 
 
 def _refining_passes(inputs: FitInputs, points: DataFrame, max_passes: int) -> Iterator[DataFrame]:
