@@ -9,9 +9,14 @@ from typing import NamedTuple
 
 import pyarrow.parquet as pq
 
-from curvematch.functions.csv_text import MISSING_TOKENS
-from curvematch.schemas import CANDIDATES, SERIES
-from curvematch.sources.uploads import REQUIRED_COLUMNS
+# Stated here again, not imported, so that a mistake in the library's own lists shows.
+SERIES = ("y1", "y2", "y3", "y4")
+CANDIDATES = tuple(f"y{number + 1}" for number in range(50))
+REQUIRED_COLUMNS = {"train": ("x", *SERIES), "ideal": ("x", *CANDIDATES), "test": ("x", "y")}
+MISSING_TOKENS = (
+    "", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "None",
+    *(sign + word for word in ("NaN", "nan", "1.#IND", "1.#QNAN") for sign in ("", "-")),
+)
 
 Curve = dict[float, float | None]
 Reading = tuple[float | None, float | None]
