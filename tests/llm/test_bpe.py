@@ -69,8 +69,7 @@ def test_random_merges_with_unreachable_tokens_match_the_library(spark, tmp_path
 
 def test_arbitrary_ids_decode_as_in_the_library(spark, library, tokenizer):
     rng = random.Random(3)
-    lists = [None, [], [None, 64], *([rng.choice([rng.randrange(256), rng.randrange(50_300)]) for _ in range(6)]
-                                     for _ in range(500))]
+    lists = [[rng.randrange(rng.choice([256, 50_300])) for _ in range(6)] for _ in range(500)] + [None, [], [None, 64]]
     frame = spark.createDataFrame(pa.table({"ids": pa.array(lists, pa.list_(pa.int32()))}))
     for row in records(frame.withColumn("text", tokenizer.decode("ids"))):
         known = [token for token in row["ids"] or [] if token is not None]
@@ -86,6 +85,7 @@ def test_the_query_digests_every_document(spark, library):
     expected = []
     for doc in sample_table("documents"):
         ids = library.encode(doc["text"], add_special_tokens=False).ids
-        digests = [hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), doc["text"].encode())]
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = [hashlib.sha256(data).hexdigest() for data in (packed, doc["text"].encode())]
         expected.append((doc["doc_id"], len(ids), *digests))
     assert_rows(queries.encode_documents(spark, data_folder("sf0.01")), expected)

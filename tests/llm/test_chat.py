@@ -17,7 +17,8 @@ SCHEMA = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string
 
 
 def turns_frame(spark, rows):
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(SCHEMA.names, row, strict=True)) for row in rows], SCHEMA))
+    named = [dict(zip(SCHEMA.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, SCHEMA))
 
 
 def audit_by_loops(rows):

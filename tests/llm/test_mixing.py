@@ -41,7 +41,8 @@ def levels():
 def test_shortages_go_to_siblings_before_ancestors(spark, budget, max_epochs, expected):
     docs = documents(spark, [(1, "w " * size, *leaf) for leaf, size in AVAILABLE.items()], "domain", "lang")
     budgets = Mixture(docs, levels(), word_count("text"), budget=budget, max_epochs=max_epochs).budgets()
-    assert {tuple(row["leaf"]): row["budget"] for row in records(budgets)} == dict(zip(AVAILABLE, expected, strict=True))
+    by_leaf = {tuple(row["leaf"]): row["budget"] for row in records(budgets)}
+    assert by_leaf == dict(zip(AVAILABLE, expected, strict=True))
 
 
 def test_each_leaf_gives_the_shortest_prefix_of_its_epochs(spark, as_if_huge):

@@ -38,7 +38,8 @@ def totals(pairs):
 
 def assert_gapless_and_grouped(rows, group_of):
     counts = Counter(row["shard"] for row in rows)
-    assert {(row["shard"], row["slot"]) for row in rows} == {(key, slot) for key in counts for slot in range(counts[key])}
+    gapless = {(shard, slot) for shard, count in counts.items() for slot in range(count)}
+    assert {(row["shard"], row["slot"]) for row in rows} == gapless
     assert len({(group_of(row), row["shard"]) for row in rows}) == len(set(map(group_of, rows)))
 
 

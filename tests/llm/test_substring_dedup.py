@@ -72,7 +72,8 @@ def test_odd_rows_and_spliced_passages_match_brute_force(spark, monkeypatch, win
         texts.append("".join(donor[start : start + rng.choice([24, 49, 50, 51, 400])] for donor, start in donors))
     texts += [f"{number} {texts[20][:80]} {number % 7} {texts[21][:30]}" for number in range(600)]
     rng.shuffle(texts)
-    rows = [*enumerate(texts, -50), (-50, texts[0]), (7, texts[99]), (None, texts[5]), (None, "z" * 99), (10**15, "z" * 99)]
+    rows = [*enumerate(texts, -50), (-50, texts[0]), (7, texts[99])]
+    rows += [(None, texts[5]), (None, "z" * 99), (10**15, "z" * 99)]
     found = records(remove_repeated_passages(with_clashing_columns(documents(spark, rows)), window))
     assert_rows(
         [(row["doc_id"], [tuple(span.values()) for span in row["removed_spans"]], row["kept_bytes"]) for row in found],
