@@ -60,7 +60,7 @@ def _count_packed(series: DataFrame, candidates: DataFrame) -> list[DataFrame]:
 
     def in_cells(distinct: DataFrame) -> DataFrame:
         cells = Cells(distinct, _STUDY, n_copies=1, covering=False)
-        visits = many_series.join(materialize(cells.within_reach(many_series)), SERIES_KEY)
+        visits = many_series.join(materialize(cells.within_reach(many_series.drop("n_series"))), SERIES_KEY)
         return _count(visits, cells.members, cells.keys)
 
     alike = many_series.groupBy(*_STUDY, "xs", F.expr(f"{_PATTERN} AS ys"))
