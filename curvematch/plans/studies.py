@@ -3,12 +3,15 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from curvematch.sources.tables import Table, store
 from curvematch.studies.assignment import STUDY_RESULTS_SCHEMA, study_assign_points
 from curvematch.studies.clustering import LEARNED_CURVES_SCHEMA, learn_candidate_curves
+from curvematch.studies.curves import CANDIDATE_KEY, of_curves
 from curvematch.studies.families import classify_series_family, held_out_accuracy
 from curvematch.studies.history import HISTORY_SCHEMA, challengers, periods
+from curvematch.studies.pruning import SERVING_FACTOR, prune_catalogue
 from curvematch.studies.selection import STUDY_MODEL_SCHEMA, study_best_fit
 
 logger = logging.getLogger(__name__)
@@ -32,6 +35,17 @@ def add_editions(series: DataFrame, new_candidates: DataFrame, location: str) ->
     return history.read()
 
 
+def store_pruned_catalogue(
+    series: DataFrame, candidates: DataFrame, output: str, factor: float = SERVING_FACTOR
+) -> DataFrame:
+    """Store the kept `candidates` and the `model` on them under `output`; return each pick with what it now wins."""
+    picks, model = prune_catalogue(series, candidates, factor)
+    store(of_curves(candidates, picks, CANDIDATE_KEY), f"{output}/candidates", candidates.schema)
+    by_winner = store(model, f"{output}/model", STUDY_MODEL_SCHEMA).groupBy(*CANDIDATE_KEY)
+    wins = by_winner.agg(F.count("*").alias("n_wins"), F.sum("sse").alias("total_sse"))
+    return picks.join(wins, CANDIDATE_KEY, "left").fillna(0, ["n_wins", "total_sse"])
+
+
 def learn_and_store_curves(series: DataFrame, location: str) -> DataFrame:
     """Store each study's learned curves as a candidate table at `location`; return the series' clusters."""
     clustering = learn_candidate_curves(series)

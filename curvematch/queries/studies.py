@@ -176,6 +176,11 @@ FROM curves JOIN (SELECT *, row_number() OVER (PARTITION BY study_id ORDER BY ca
 USING (study_id, candidate_id) GROUP BY ALL"""
 
 
+def prune_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """The few candidates per study that fit every series at most twice as badly as its winner, in order of use."""
+    return studies.store_pruned_catalogue(*_series_and_candidates(spark, folder), scratch_folder(spark, "pruned"))
+
+
 def learn_candidate_curves(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster each study's series, store the clusters' mean curves as candidates, and return the clusters."""
     return studies.learn_and_store_curves(read_input(spark, folder, "study_series"), scratch_folder(spark, "curves"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvematch.functions.numeric import canonical, nan_to_null
+from curvematch.operators.skew import join_per_key
 from curvematch.runtime import list_exceptions, materialize
 from curvematch.schemas import STUDY_SERIES, require_columns
 
@@ -46,6 +47,11 @@ def described_by(*sides: DataFrame) -> list[str]:
     return list(dict.fromkeys(name for side in sides for name in side.columns if name not in ("x", "y", "xs", "ys")))
 
 
+def of_curves(rows: DataFrame, curves: DataFrame, key: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """The rows whose `key` is that of one of the `curves`, or with "left_anti" the others."""
+    return join_per_key(rows, curves.select(*key), key, how, spread_by=rows.columns)
+
+
 def series_samples(series: DataFrame) -> DataFrame:
     """The readings that have an x and a y, repeats included."""
     require_columns(series, STUDY_SERIES.names, "study_series")

@@ -97,17 +97,31 @@ def count_within(all_series: pa.Table, all_candidates: pa.Table) -> Iterator[dic
     A row stands for `n_series` series.
     """
     for series, candidates, grid in blocks(all_series, all_candidates):
-        scores = PairScores(series, candidates, grid)
-        limit, weights = series["limit"].to_numpy()[:, None], series["n_series"].to_numpy()
-        straddles = (scores.low <= limit) & (limit < scores.high)
-        undecided = np.isfinite(scores.low) & (np.isinf(scores.high) | straddles)
-        sse = scores.high
-        sse[undecided] = scores.exact(*np.nonzero(undecided))["sse"]
-        eligible = np.isfinite(sse)
-        counts = {"n_eligible": weights @ eligible, "n_within": weights @ (eligible & (sse <= limit))}
+        eligible, within = _eligible_and_within(series, candidates, grid)
+        weights = series["n_series"].to_numpy()
+        counts = {"n_eligible": weights @ eligible, "n_within": weights @ within}
         yield columns_at(candidates, np.arange(candidates.num_rows)) | counts
 
 
+def favourites(all_series: pa.Table, all_candidates: pa.Table) -> Iterator[dict]:
+    """Per series and block, the candidate within its `limit` that has the greatest `n_served`, then the lowest id."""
+    ranked = all_candidates.sort_by([("n_served", "descending"), ("candidate_id", "ascending")])
+    for series, candidates, grid in blocks(all_series, ranked):
+        _, within = _eligible_and_within(series, candidates, grid)
+        rows = np.flatnonzero(within.any(axis=1))
+        yield columns_at(candidates, within[rows].argmax(axis=1)) | columns_at(series, rows)
+
+
+def _eligible_and_within(series: pa.Table, candidates: pa.Table, grid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs are eligible, and which of those keep to the series' `limit`. Only doubtful ones are scored."""
+    scores, limit = PairScores(series, candidates, grid), series["limit"].to_numpy()[:, None]
+    straddles = (scores.low <= limit) & (limit < scores.high)
+    undecided = np.isfinite(scores.low) & (np.isinf(scores.high) | straddles)
+    sse = scores.high
+    sse[undecided] = scores.exact(*np.nonzero(undecided))["sse"]
+    return np.isfinite(sse), np.isfinite(sse) & (sse <= limit)
+
+
 def _places_in_runs(ascending: np.ndarray) -> np.ndarray:
     """0 for the first of equal values, 1 for the second, and so on."""
     return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)

@@ -53,6 +53,11 @@ class LongCurves:
             series = series.join(limits, self._who, "left").fillna(math.inf, ["limit"])
         return tiled(series, candidates, self._keys, pairs_within_reach, self._pair)
 
+    def within(self, limits: DataFrame) -> DataFrame:
+        """The eligible pairs that are within the series' `limit`."""
+        scores = self.score(self.within_reach(limits)).join(limits, self._who)
+        return scores.where("sse <= `limit`").select(*self._pair)
+
     def score(self, pairs: DataFrame, covering: bool = False) -> DataFrame:
         """`sse`, `max_dev` and `n_overlap` of the eligible among `pairs`."""
         sums, pairs, tile = cut_into_tiles(self._sums, materialize(pairs), self._who, ROWS_PER_TILE_SIDE)

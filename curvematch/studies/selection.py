@@ -43,7 +43,11 @@ def study_best_fit(series: DataFrame, candidates: DataFrame) -> DataFrame:
 
     The rules are those of `select_best_fit`, with ties going to the lowest `candidate_id`.
     """
-    best = best_candidates(*pack_studies(series, candidates), Search())
+    return model_of(series, best_candidates(*pack_studies(series, candidates), Search()))
+
+
+def model_of(series: DataFrame, best: DataFrame) -> DataFrame:
+    """One row per series, with its pair among the `best` or with nulls."""
     every_series = series.select(*SERIES_KEY).distinct()
     return every_series.join(best, SERIES_KEY, "left").fillna(0, ["n_overlap"]).select(*STUDY_MODEL_SCHEMA.names)
 

@@ -9,7 +9,7 @@ from curvematch.operators.skew import join_per_key
 from curvematch.runtime import materialize, union_all
 from curvematch.schemas import BIGINT
 from curvematch.studies.cells import Cells
-from curvematch.studies.curves import CANDIDATE_KEY, SERIES_KEY, fingerprint, wide_hash
+from curvematch.studies.curves import CANDIDATE_KEY, SERIES_KEY, fingerprint, of_curves, wide_hash
 from curvematch.studies.kernels.least_squares import count_within
 from curvematch.studies.long_curves import LongCurves
 from curvematch.studies.search import Search, best_candidates, large_groups, long_curves
@@ -31,7 +31,7 @@ def candidate_usage(series: DataFrame, candidates: DataFrame, close_ratio: float
     packed_series, packed_candidates = pack_studies(series, candidates)
     winners = materialize(best_candidates(packed_series, packed_candidates, Search()))
     limits = winners.select(*SERIES_KEY, (F.col("sse") * close_ratio).alias("limit"))
-    limited = packed_series.transform(lambda curves: _of_curves(curves, limits, SERIES_KEY))
+    limited = packed_series.transform(lambda curves: of_curves(curves, limits, SERIES_KEY))
     findings = [
         candidates.select(*CANDIDATE_KEY),
         winners.select(*CANDIDATE_KEY, "max_dev"),
@@ -75,7 +75,6 @@ def _count_packed(series: DataFrame, candidates: DataFrame) -> list[DataFrame]:
 
 def _count_long(curves: LongCurves, limits: DataFrame) -> DataFrame:
     """The same counts where curves are too long to pack."""
-    close = curves.score(curves.within_reach(limits)).join(limits, SERIES_KEY).where("sse <= `limit`")
     series, series_patterns = _patterns(curves.series, SERIES_KEY)
     candidates, candidate_patterns = _patterns(curves.candidates, CANDIDATE_KEY)
     patterns = LongCurves(series_patterns, candidate_patterns, _STUDY)
@@ -84,7 +83,7 @@ def _count_long(curves: LongCurves, limits: DataFrame) -> DataFrame:
     by_pattern = eligible.groupBy("study_id", F.col("candidate_id").alias("first_id"))
     totals = by_pattern.agg(F.sum("count").alias("n_eligible"))
     shared = join_per_key(candidates, materialize(totals), ["study_id", "first_id"], spread_by=["candidate_id"])
-    return union_all([close.selectExpr(*CANDIDATE_KEY, "1L AS n_within"), shared.drop("first_id")])
+    return union_all([curves.within(limits).selectExpr(*CANDIDATE_KEY, "1L AS n_within"), shared.drop("first_id")])
 
 
 def _patterns(samples: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -93,11 +92,7 @@ def _patterns(samples: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]
     members = materialize(traits.groupBy(*key).agg(fingerprint("x", "y").alias("family")))
     firsts = members.groupBy("study_id", "family").agg(F.min(key[-1]).alias("first_id"))
     members = materialize(join_per_key(members, firsts, ["study_id", "family"], spread_by=key).drop("family"))
-    return members, _of_curves(traits, members.where(F.col(key[-1]) == F.col("first_id")), key)
-
-
-def _of_curves(rows: DataFrame, curves: DataFrame, key: list[str]) -> DataFrame:
-    return join_per_key(rows, curves.select(*key), key, "left_semi", spread_by=rows.columns)
+    return members, of_curves(traits, members.where(F.col(key[-1]) == F.col("first_id")), key)
 
 
 def _count(series: DataFrame, candidates: DataFrame, keys: list[str]) -> DataFrame:

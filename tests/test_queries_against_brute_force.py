@@ -1,12 +1,12 @@
 """The queries that SQL cannot state agree with plain loops, or keep their stated bounds."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from curvematch.queries import assignment, reports, selection, studies, uploads
-from curvematch.sources.uploads import REQUIRED_COLUMNS
 from tests import brute_force
 from tests.brute_force import deviation, grouped, is_finite, label, read_runs, records, select, tabulate
 from tests.support import assert_rows, data_folder, rows_of, run_sql
@@ -134,6 +134,32 @@ def test_approx_best_fit_is_near_best_for_every_covered_series(spark, folder):
     assert not result
 
 
+def test_prune_catalogue_equals_picking_one_by_one(spark, folder):
+    samples = sorted(records(folder, "study_candidates"), key=lambda row: -row["sample_id"])
+    by_candidate = grouped((row for row in samples if row["x"] is not None), "study_id", "candidate_id")
+    curves = {key: {row["x"]: row["y"] for row in rows} for key, rows in by_candidate.items()}
+
+    def errors_of(study, readings):
+        points = [(row["x"], row["y"]) for row in readings]
+        fits = {number: select(points, {"only": curve}) for (own, number), curve in curves.items() if own == study}
+        return {number: fit.sse for number, fit in fits.items() if fit.name}
+
+    expected = []
+    for (study,), readings in grouped(records(folder, "study_series"), "study_id").items():
+        series = [errors for rows in grouped(readings, "series_id").values() if (errors := errors_of(study, rows))]
+        unserved = [{number for number in errors if errors[number] <= 2 * min(errors.values())} for errors in series]
+        picks = {}
+        while unserved:
+            gains = Counter(number for servers in unserved for number in servers)
+            pick = min(gains, key=lambda number: (-gains[number], number))
+            picks[pick], unserved = gains[pick], [servers for servers in unserved if pick not in servers]
+        refits = [min((errors[pick], pick) for pick in picks if pick in errors) for errors in series]
+        for place, (pick, n_served) in enumerate(picks.items(), 1):
+            won = [sse for sse, winner in refits if winner == pick]
+            expected.append((study, pick, place, n_served, len(won), sum(won)))
+    assert_rows(studies.prune_catalogue(spark, folder), expected)
+
+
 def test_learned_clusters_are_settled_and_halve_the_error(spark, folder):
     series = finite_study_series(folder)
     result = {row[:2]: row[2:] for row in rows_of(studies.learn_candidate_curves(spark, folder))}
@@ -164,7 +190,7 @@ def test_learned_clusters_are_settled_and_halve_the_error(spark, folder):
 def test_validate_csv_files(spark, folder):
     expected = []
     for file in brute_force.read_csv_files(folder):
-        absent = [name for name in REQUIRED_COLUMNS.get(file.upload["kind"], ()) if name not in file.header]
+        absent = [name for name in brute_force.REQUIRED_COLUMNS.get(file.upload["kind"], ()) if name not in file.header]
         shape = (file.n_rows, len(file.header), len(file.extra), len(absent), ",".join(absent))
         expected.append((file.upload["file_id"], file.upload["kind"], file.status, *shape))
     assert_rows(uploads.validate_csv_files(spark, folder), expected)
