@@ -46,7 +46,9 @@ def _shared_probes(rows: DataFrame) -> DataFrame:
 def _resolve(survivors: DataFrame) -> DataFrame:
     """Group by the full hash. Every group is salted by `doc_id`, so only one summary per salt meets in one task."""
     salt = F.pmod(F.xxhash64("doc_id"), F.lit(n_partitions(survivors.sparkSession)))
-    hashed = survivors.withColumns({"digest": F.unhex(F.sha2("content", 256)), "salt": salt})
+    # Spark would test a nullable join key at the scan, and so hash the texts that have been ruled out too.
+    digest = F.ifnull(F.unhex(F.sha2("content", 256)), F.lit(b""))
+    hashed = survivors.withColumns({"digest": digest, "salt": salt})
     group = Window.partitionBy("digest")
     verdicts = hashed.groupBy("digest", "salt").agg(
         F.max(F.max("doc_id")).over(group).alias("keep_id"), F.sum(F.count("*")).over(group).alias("group_size")

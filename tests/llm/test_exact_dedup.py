@@ -43,6 +43,12 @@ def test_dropping_keeps_one_row_per_normalised_text_and_all_columns(spark):
     assert_rows([(row["doc_id"], row["kept"]) for row in records(kept)], expected)
 
 
+def test_whole_texts_are_hashed_only_after_the_survivors_are_chosen(spark, capsys):
+    mark_exact_duplicates(queries.read_table(spark, data_folder("sf0.001"), "documents")).explain()
+    hashing = [line for line in capsys.readouterr().out.splitlines() if "sha2" in line]
+    assert hashing and not any("Filter" in line or "FileScan" in line for line in hashing)
+
+
 def test_the_query_matches_its_sql(spark):
     folder = data_folder("sf0.01")
     with duckdb.connect() as connection:
