@@ -4,6 +4,8 @@ Each stage takes the documents that the one before kept. Its result is written t
 a lost executor costs at most the work of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from curvematch.llm.exact_dedup import drop_exact_duplicates
@@ -11,7 +13,8 @@ from curvematch.llm.language_id import fit_language_identifier
 from curvematch.llm.mixing import Mixture, word_count
 from curvematch.llm.near_dedup import Similarity, drop_near_duplicates
 from curvematch.llm.queries import read_table, training_levels, with_token_ids
-from curvematch.llm.shuffles import store
+from curvematch.llm.shuffles import transient_shuffles
+from curvematch.runtime import build_session, scratch_folder, scratch_scope
 
 # The mix repeats nothing, so it can only approach its weights by leaving some words out.
 MIXED_SHARE = 0.8
@@ -55,6 +58,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` of a data folder. No documents give no rows."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        location = f"{scratch_folder(spark, name)}/rows"
+        with scratch_scope(), transient_shuffles(spark):
+            stage(spark, docs, sf_dir).write.parquet(location)
+        docs = spark.read.parquet(location)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.folder).write.parquet(options.output)

@@ -51,6 +51,8 @@ class Mixture:
         max_epochs: int = 1,
         seed: int = 0,
     ):
+        if not levels or max_epochs < 1 or share < 0 or (budget or 0) < 0:
+            raise ValueError("a mixture needs a level, at least one epoch, and a budget that is not negative")
         self._docs, self._seed = docs, seed
         self._rows = hide_columns(
             docs,
