@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import numpy as np
 import pytest
@@ -9,15 +11,33 @@ import pytest
 from curvematch.queries import assignment, reports, selection, studies, uploads
 from tests import brute_force
 from tests.brute_force import deviation, grouped, is_finite, label, read_runs, records, select, tabulate
+from tests.limits import tiny_limits
 from tests.support import assert_rows, data_folder, rows_of, run_sql
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(scope="module", params=["sample", "awkward"])
 def folder(request, awkward_folder):
-    if request.param == "sample":
-        return data_folder("sf0.01")
-    request.getfixturevalue("as_if_huge")
-    return awkward_folder
+    return data_folder("sf0.01") if request.param == "sample" else awkward_folder
+
+
+@pytest.fixture(scope="module")
+def started(request, spark, folder, awkward_folder):
+    """The queries of all selected tests, run side by side: on so few rows each keeps only one core busy."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    queries = dict.fromkeys(item.callspec.params["query"] for item in tests)
+    with tiny_limits(spark) if folder == awkward_folder else nullcontext(), ThreadPoolExecutor(max_workers=5) as pool:
+        yield {query: pool.submit(lambda run: run(spark, folder).toArrow(), query) for query in queries}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def answer(started, query):
+    return started[query].result()
+
+
+def of_query(query):
+    """Give a test the `answer` of this query."""
+    return pytest.mark.parametrize("query", [query])
 
 
 def finite_study_series(folder):
@@ -25,7 +45,8 @@ def finite_study_series(folder):
     return grouped(samples, "study_id", "series_id")
 
 
-def test_clipped_best_fit(spark, folder):
+@of_query(selection.clipped_best_fit)
+def test_clipped_best_fit(answer, folder):
     expected = []
     for run in read_runs(folder):
         for name, readings in run.series.items():
@@ -38,10 +59,11 @@ def test_clipped_best_fit(spark, folder):
                 kept = [reading for reading in kept if (deviation(reading, run.curves[fit.name]) or 0) <= cutoff]
             expected.append((run.run_id, name, *fit, n_passes, len(readings) - len(kept)))
     assert max(row[-2] for row in expected) > 1
-    assert_rows(selection.clipped_best_fit(spark, folder), expected)
+    assert_rows(answer, expected)
 
 
-def test_refine_fit_with_points(spark, folder):
+@of_query(selection.refine_fit_with_points)
+def test_refine_fit_with_points(answer, folder):
     expected = []
     for run in read_runs(folder):
         fits = first = {name: select(readings, run.curves) for name, readings in run.series.items()}
@@ -56,11 +78,12 @@ def test_refine_fit_with_points(spark, folder):
             if all(before[name].name == fits[name].name for name in fits):
                 break
         expected += outcome
-    assert_rows(selection.refine_fit_with_points(spark, folder), expected)
+    assert_rows(answer, expected)
 
 
-def test_scaled_best_fit_reaches_the_least_error(spark, folder):
-    result = {row[:2]: row[2:] for row in rows_of(selection.scaled_best_fit(spark, folder))}
+@of_query(selection.scaled_best_fit)
+def test_scaled_best_fit_reaches_the_least_error(answer, folder):
+    result = {row[:2]: row[2:] for row in rows_of(answer)}
     for run in read_runs(folder):
         for name, readings in run.series.items():
             samples = [(x, y) for x, y in readings if is_finite(y) and x in run.curves["y1"]]
@@ -80,8 +103,9 @@ def test_scaled_best_fit_reaches_the_least_error(spark, folder):
     assert not result
 
 
-def test_polynomial_fit_reaches_the_least_error(spark, folder):
-    result = {row[:2]: row[2:] for row in rows_of(selection.polynomial_fit(spark, folder))}
+@of_query(selection.polynomial_fit)
+def test_polynomial_fit_reaches_the_least_error(answer, folder):
+    result = {row[:2]: row[2:] for row in rows_of(answer)}
     for run in read_runs(folder):
         for name, readings in run.series.items():
             x, y = np.array([reading for reading in readings if is_finite(*reading)]).reshape(-1, 2).T
@@ -95,9 +119,10 @@ def test_polynomial_fit_reaches_the_least_error(spark, folder):
     assert not result
 
 
-def test_sample_chart_points_takes_up_to_100_true_members_of_every_layer(spark, folder):
+@of_query(reports.sample_chart_points)
+def test_sample_chart_points_takes_up_to_100_true_members_of_every_layer(answer, folder):
     layers = grouped(run_sql(assignment.ASSIGN_POINTS_SQL, folder).to_pylist(), "run_id", "ideal_func_no")
-    sampled = grouped(reports.sample_chart_points(spark, folder).toArrow().to_pylist(), "run_id", "ideal_func_no")
+    sampled = grouped(answer.to_pylist(), "run_id", "ideal_func_no")
     assert sampled.keys() == layers.keys()
     for layer, sample in sampled.items():
         members = {point["point_id"]: point | {"n_layer": len(layers[layer])} for point in layers[layer]}
@@ -105,10 +130,11 @@ def test_sample_chart_points_takes_up_to_100_true_members_of_every_layer(spark,
         assert all(point == members.pop(point["point_id"]) for point in sample)
 
 
-def test_deviation_quantiles_keep_their_rank_error(spark, folder):
+@of_query(reports.deviation_quantiles)
+def test_deviation_quantiles_keep_their_rank_error(answer, folder):
     matched = [row for row in run_sql(assignment.ASSIGN_POINTS_SQL, folder).to_pylist() if row["ideal_func_no"]]
     layers = grouped(matched, "run_id", "ideal_func_no")
-    for run_id, curve, n_points, largest, *estimates in rows_of(reports.deviation_quantiles(spark, folder)):
+    for run_id, curve, n_points, largest, *estimates in rows_of(answer):
         deviations = sorted(point["delta_y"] for point in layers.pop((run_id, curve)))
         assert (n_points, largest) == (len(deviations), deviations[-1])
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
@@ -117,10 +143,11 @@ def test_deviation_quantiles_keep_their_rank_error(spark, folder):
     assert not layers
 
 
-def test_approx_best_fit_is_near_best_for_every_covered_series(spark, folder):
+@of_query(studies.approx_best_fit)
+def test_approx_best_fit_is_near_best_for_every_covered_series(answer, folder):
     candidates = grouped(records(folder, "study_candidates"), "study_id", "candidate_id")
     curves = {key: tabulate(rows, "y", "sample_id") for key, rows in candidates.items()}
-    result = {row[:2]: row[2:] for row in rows_of(studies.approx_best_fit(spark, folder))}
+    result = {row[:2]: row[2:] for row in rows_of(answer)}
     for series, samples in finite_study_series(folder).items():
         errors = {
             key: sum((sample["y"] - curve[sample["x"]]) ** 2 for sample in samples)
@@ -134,7 +161,8 @@ def test_approx_best_fit_is_near_best_for_every_covered_series(spark, folder):
     assert not result
 
 
-def test_prune_catalogue_equals_picking_one_by_one(spark, folder):
+@of_query(studies.prune_catalogue)
+def test_prune_catalogue_equals_picking_one_by_one(answer, folder):
     samples = sorted(records(folder, "study_candidates"), key=lambda row: -row["sample_id"])
     by_candidate = grouped((row for row in samples if row["x"] is not None), "study_id", "candidate_id")
     curves = {key: {row["x"]: row["y"] for row in rows} for key, rows in by_candidate.items()}
@@ -157,12 +185,13 @@ def test_prune_catalogue_equals_picking_one_by_one(spark, folder):
         for place, (pick, n_served) in enumerate(picks.items(), 1):
             won = [sse for sse, winner in refits if winner == pick]
             expected.append((study, pick, place, n_served, len(won), sum(won)))
-    assert_rows(studies.prune_catalogue(spark, folder), expected)
+    assert_rows(answer, expected)
 
 
-def test_learned_clusters_are_settled_and_halve_the_error(spark, folder):
+@of_query(studies.learn_candidate_curves)
+def test_learned_clusters_are_settled_and_halve_the_error(answer, folder):
     series = finite_study_series(folder)
-    result = {row[:2]: row[2:] for row in rows_of(studies.learn_candidate_curves(spark, folder))}
+    result = {row[:2]: row[2:] for row in rows_of(answer)}
     assert result.keys() == series.keys()
     samples = [sample | {"cluster": result[key][1]} for key in series for sample in series[key]]
 
@@ -187,16 +216,18 @@ def test_learned_clusters_are_settled_and_halve_the_error(spark, folder):
     ) / 2
 
 
-def test_validate_csv_files(spark, folder):
+@of_query(uploads.validate_csv_files)
+def test_validate_csv_files(answer, folder):
     expected = []
     for file in brute_force.read_csv_files(folder):
         absent = [name for name in brute_force.REQUIRED_COLUMNS.get(file.upload["kind"], ()) if name not in file.header]
         shape = (file.n_rows, len(file.header), len(file.extra), len(absent), ",".join(absent))
         expected.append((file.upload["file_id"], file.upload["kind"], file.status, *shape))
-    assert_rows(uploads.validate_csv_files(spark, folder), expected)
+    assert_rows(answer, expected)
 
 
-def test_csv_scan(spark, folder):
+@of_query(uploads.csv_scan)
+def test_csv_scan(answer, folder):
     expected = [
         (file.upload["file_id"], row_no, name, row["x"], row[name])
         for file in brute_force.read_csv_files(folder)
@@ -204,18 +235,20 @@ def test_csv_scan(spark, folder):
         for row_no, row in enumerate(file.rows, 1)
         for name in row.keys() - {"x"}
     ]
-    assert_rows(uploads.csv_scan(spark, folder), expected)
+    assert_rows(answer, expected)
 
 
-def test_csv_bad_lines(spark, folder):
+@of_query(uploads.csv_bad_lines)
+def test_csv_bad_lines(answer, folder):
     faulty = [
         file for file in brute_force.read_csv_files(folder) if file.status in ("ragged", "not_numeric", "repeated_x")
     ]
     expected = [(file.upload["file_id"], *fault) for file in faulty for fault in file.faults]
-    assert_rows(uploads.csv_bad_lines(spark, folder), expected)
+    assert_rows(answer, expected)
 
 
-def test_store_csv_inputs(spark, folder):
+@of_query(uploads.store_csv_inputs)
+def test_store_csv_inputs(answer, folder):
     expected = []
     files = [file.upload | {"file": file} for file in brute_force.read_csv_files(folder)]
     for (submission, kind), entries in grouped(files, "submission_id", "kind").items():
@@ -226,10 +259,11 @@ def test_store_csv_inputs(spark, folder):
         n_missing = sum(value is None for row in rows for name, value in row.items() if name != "x")
         figures = (len(entries) - len(good), len(rows), len(rows) or None, rows[0]["x"] if rows else None, n_missing)
         expected.append((submission, "training_data" if kind == "train" else "ideal_functions", file_id, *figures))
-    assert_rows(uploads.store_csv_inputs(spark, folder), expected)
+    assert_rows(answer, expected)
 
 
-def test_analysis_from_csv(spark, folder):
+@of_query(uploads.analysis_from_csv)
+def test_analysis_from_csv(answer, folder):
     expected = brute_force.analyse_submissions(brute_force.read_csv_files(folder))
     assert any(row[-1] for row in expected)
-    assert_rows(uploads.analysis_from_csv(spark, folder), expected)
+    assert_rows(answer, expected)

@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from curvematch import runtime
+from curvematch import assign_points, runtime
 from curvematch.operators.skew import cut_into_tiles, join_per_key, with_group_figures
+from tests.frames import hand_made_model
+from tests.limits import setting
 from tests.support import assert_rows, rows_of
 
 
@@ -45,3 +47,14 @@ def test_group_figures_equal_a_window_and_are_balanced(rows, many_tasks):
     figured = with_group_figures(rows, ["key"], spread_by=["id"], having="first < 99", first=F.min("id"))
     assert_rows(figured, rows.dropna().selectExpr("*", "min(id) OVER (PARTITION BY key) AS first").where("first < 99"))
     assert largest_share(figured) < 0.5
+
+
+def test_points_stuck_at_one_position_are_labelled_by_many_tasks(spark, many_tasks):
+    model = hand_made_model(spark, range(50), {"line": range(50)}, ("line", 1.0))
+    stuck = runtime.materialize(spark.range(20_000).selectExpr("1L AS run_id", "7D AS x", "id / 1000 AS y"))
+    with (
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k"),
+    ):
+        labelled = runtime.materialize(assign_points(stuck, model).withColumn("task", F.spark_partition_id()))
+    assert max(count for _, count in rows_of(labelled.groupBy("task").count())) < 20_000 / 3
