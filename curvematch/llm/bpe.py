@@ -7,6 +7,7 @@ the last token of its prefix, so a prefix that many words share is encoded once.
 import json
 import os
 import sys
+from collections.abc import Callable
 from functools import cache, partial
 from pathlib import Path
 from typing import Self
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from curvematch.llm.columns import MEGABYTE, map_texts
-from curvematch.llm.kernels.bpe_trie import Encoder, Vocabulary, decode
+from curvematch.llm.kernels.bpe_trie import Encoder, Vocabulary, decode, round_trip
 from curvematch.llm.kernels.bpe_words import LETTER, NUMBER, OTHER, SPACE
 
 # Larger batches share more words and prefixes.
@@ -50,10 +51,21 @@ class BytePairTokenizer:
 
         A null array gives an empty text, null and unknown ids are skipped, and a broken character becomes U+FFFD.
         """
+        return map_texts(self._decoder(), "string", ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """Encode and decode in one pass, into a struct of `token_ids`, `ids_sha256` and `decoded_sha256`.
+
+        The digests are of the ids as little-endian 32-bit integers, and of the text that they decode to.
+        """
+        kernel = partial(round_trip, Encoder(self._vocabulary), self._decoder())
+        fields = "token_ids array<int>, ids_sha256 string, decoded_sha256 string"
+        return map_texts(kernel, fields, F.make_valid_utf8(text), size=BYTES_PER_TRIE)
+
+    def _decoder(self) -> Callable[[pa.Array], pa.Array]:
         spellings = dict(zip(self._vocabulary.ids, self._vocabulary.spellings, strict=True))
         spellings |= {token_id: spelling for spelling, token_id in self._vocabulary.special_ids.items()}
-        by_id = pa.array([spellings.get(token_id) for token_id in range(max(spellings) + 1)], pa.large_binary())
-        return map_texts(partial(decode, by_id), "string", ids)
+        return partial(decode, pa.array(map(spellings.get, range(max(spellings) + 1)), pa.large_binary()))
 
 
 def _read_vocabulary(definition: dict) -> Vocabulary:

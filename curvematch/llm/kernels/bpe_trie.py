@@ -6,6 +6,7 @@ encoding exactly if every two neighbours in it are one (Berglund and van der Mer
 tokens of the node's ancestors.
 """
 
+import hashlib
 import sys
 from collections.abc import Callable, Hashable, Iterator
 from functools import cached_property, partial
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from curvematch.llm.kernels.arrays import offsets_of, ranges, to_lists
+from curvematch.llm.kernels.arrays import offsets_of, ranges, to_lists, to_struct
 from curvematch.llm.kernels.bpe_words import split_words
 from curvematch.llm.kernels.texts import Texts, read_texts
 
@@ -170,3 +171,16 @@ def decode(spellings_by_id: pa.Array, id_lists: pa.ListArray) -> pa.Array:
     first_tokens = offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
     joined = Texts(tokens.data, tokens.offsets[first_tokens]).to_arrow()
     return pa.array([text.decode(errors="replace") for text in joined.to_numpy(zero_copy_only=False)], pa.string())
+
+
+def round_trip(encode: Encoder, decode_lists: Callable[[pa.Array], pa.Array], column: pa.Array) -> pa.StructArray:
+    id_lists = encode(column)
+    return to_struct(
+        token_ids=id_lists,
+        ids_sha256=_digests(id_lists.values.to_numpy().astype("<u4"), id_lists.offsets.to_numpy()),
+        decoded_sha256=_digests(*read_texts(decode_lists(id_lists))),
+    )
+
+
+def _digests(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.array([hashlib.sha256(part).hexdigest() for part in np.split(values, offsets[1:-1])])

@@ -1,14 +1,11 @@
 """Ready-made queries: each applies one operator, with production settings, to a whole table of a data folder."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvematch.llm.bpe import BytePairTokenizer
 from curvematch.llm.chat import ChatTemplate, format_conversations
-from curvematch.llm.columns import map_texts, or_empty
+from curvematch.llm.columns import or_empty, with_fields
 from curvematch.llm.exact_dedup import mark_exact_duplicates
 from curvematch.llm.language_id import fit_language_identifier
 from curvematch.llm.lm_scoring import cross_entropy_difference
@@ -36,16 +33,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def with_token_ids(docs: DataFrame) -> DataFrame:
     """Add `token_ids` and `n_tokens`, and SHA-256 digests of the ids and of the text that they decode to."""
-
-    def digest(id_lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists])
-
-    tokenizer = BytePairTokenizer.from_file(TOKENIZER_FILE)
-    return docs.withColumn("token_ids", tokenizer.encode("text")).withColumns({
-        "n_tokens": F.size("token_ids").cast("long"),
-        "ids_sha256": map_texts(digest, "string", "token_ids"),
-        "decoded_sha256": _sha256(tokenizer.decode("token_ids")),
-    })
+    encoded = with_fields(docs, BytePairTokenizer.from_file(TOKENIZER_FILE).round_trip("text"))
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,10 +97,8 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How unlike the documents that are labelled good and not toxic every document is; lower is closer."""
-    labels = read_table(spark, folder, "labels")
-    approved = labels.groupBy("doc_id").agg(F.expr("every(quality = 1 AND toxic = 0) AS is_approved"))
-    docs = read_table(spark, folder, "documents").select("doc_id", "text").join(approved, "doc_id", "left")
-    return cross_entropy_difference(docs, F.col("is_approved"))
+    approved = read_table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
+    return cross_entropy_difference(read_table(spark, folder, "documents"), approved)
 
 
 def training_levels() -> list[Level]:
