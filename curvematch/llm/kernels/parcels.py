@@ -23,7 +23,7 @@ def pack(block: pa.Table, n_buckets: int, keys: np.ndarray, **columns: np.ndarra
     buckets = buckets_of(keys[order], n_buckets)
     firsts, lengths = runs(buckets)
     lists = {name: to_lists(values[order], offsets_of(lengths)) for name, values in {"keys": keys, **columns}.items()}
-    senders = pa.repeat(block["block"][0], len(firsts))
+    senders = block["block"].take(np.zeros_like(firsts))
     return pa.table({"block": senders, "bucket": buckets[firsts].astype(np.int64), **lists})
 
 

@@ -24,6 +24,13 @@ def count_words(column: pa.Array) -> pa.RecordBatch:
     return pa.record_batch({"word": words, "count": np.bincount(codes)})
 
 
+def _documents_of(block: pa.Table) -> pa.Table:
+    """The rows that are not marks, with whether a mark puts them `in_target`."""
+    marked = block["doc_id"].filter(block["is_mark"]).combine_chunks()
+    documents = block.filter(pc.invert(block["is_mark"]))
+    return documents.append_column("in_target", pc.is_in(documents["doc_id"], marked))
+
+
 @dataclass(frozen=True)
 class MatchedModels:
     """The settings that the target and the background model share."""
@@ -35,6 +42,7 @@ class MatchedModels:
 
     def count(self, block: pa.Table) -> pa.Table:
         """How often each n-gram, of every length from 0, occurs in all texts of a block and in its target texts."""
+        block = _documents_of(block)
         keys, codes, offsets = self._grams(block)
         in_target = np.repeat(block["in_target"].to_numpy(), np.diff(offsets))
         background = np.bincount(codes.ravel()).astype(np.int32)
@@ -51,6 +59,7 @@ class MatchedModels:
 
     def score(self, block: pa.Table, replies: pa.Table) -> pa.Table:
         """Each text's mean loss under both models, in bits per token."""
+        block = _documents_of(block)
         keys, codes, offsets = self._grams(block)
         places = np.empty(len(keys), np.int32)
         places[parcel_order(keys, self.n_buckets)] = np.arange(len(keys))

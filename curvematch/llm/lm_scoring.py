@@ -14,13 +14,14 @@ costs one record per block.
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curvematch.llm.columns import MEGABYTE
 from curvematch.llm.kernels.texts import slices
 from curvematch.llm.kernels.word_grams import MAX_ORDER, MAX_WORDS, MatchedModels, count_words
-from curvematch.llm.shuffles import n_blocks, store
+from curvematch.llm.shuffles import keep_members, n_blocks, store
+from curvematch.runtime import union_all
 
 BYTES_PER_BLOCK = 6 * MEGABYTE
 
@@ -33,13 +34,13 @@ LOSSES = "doc_id long, n_tokens long, target_bits double, background_bits double
 
 
 def cross_entropy_difference(
-    docs: DataFrame, in_target: Column, order: int = 2, prior_weight: float = 1000.0, min_word_share: float = 1e-6
+    docs: DataFrame, target: DataFrame, order: int = 2, prior_weight: float = 1000.0, min_word_share: float = 1e-6
 ) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, the `target_bits` and `background_bits` per token, and their difference `score`.
 
-    The lower the score, the more a text resembles the rows that are `in_target`, where null counts as false. To
-    aim at another corpus, add its rows. Each token is scored without its own occurrence, so that being counted is
-    no advantage; repeated rows do count for each other.
+    The lower the score, the more a text resembles the documents whose `doc_id` occurs in `target`; a null id never
+    does. To aim at another corpus, add its rows. Each token is scored without its own occurrence, so that being
+    counted is no advantage; repeated rows do count for each other.
 
     Tokens are the words between white space, with A to Z in lower case, and an end mark. A null or empty text is
     scored by that mark alone. The vocabulary has the words that the target has twice and that make up at least
@@ -48,12 +49,17 @@ def cross_entropy_difference(
     """
     if not (1 <= order <= MAX_ORDER and prior_weight > 0 and min_word_share * MAX_WORDS >= 1):
         raise ValueError(f"need an order up to {MAX_ORDER}, a positive prior and a word share from 1/{MAX_WORDS}")
-    texts = docs.select(F.col("doc_id").cast("long"), "text", F.ifnull(in_target, F.lit(False)).alias("in_target"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    target = target.select(F.col("doc_id").cast("long")).dropna().distinct()
     n_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + BYTES_PER_ROW)).first()[0]
     n_buckets = n_blocks(docs.sparkSession, n_bytes or 0, BYTES_PER_BLOCK)
-    models = MatchedModels(_vocabulary(texts.where("in_target"), min_word_share), order, prior_weight, n_buckets)
+    vocabulary = _vocabulary(keep_members(texts, target, "doc_id"), min_word_share)
+    models = MatchedModels(vocabulary, order, prior_weight, n_buckets)
 
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_buckets))).groupBy("block")
+    # The target's ids travel to their documents' blocks as marks, which spares the texts a shuffle for a join.
+    rows = union_all([texts.withColumn("is_mark", F.lit(False)), target.withColumn("is_mark", F.lit(True))])
+    block = F.pmod(F.xxhash64(F.ifnull("doc_id", F.xxhash64("text"))), F.lit(n_buckets))
+    blocks = rows.withColumn("block", block).groupBy("block")
     counts = blocks.applyInArrow(lambda rows: models.count(rows), COUNTS)
     totals = counts.groupBy("bucket").applyInArrow(models.add_up, TOTALS).groupBy("block")
     losses = blocks.cogroup(totals).applyInArrow(lambda rows, replies: models.score(rows, replies), LOSSES)

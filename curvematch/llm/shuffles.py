@@ -58,9 +58,9 @@ def sift(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
 
 
 def keep_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` is among the `members`. Most of the others are dropped before the shuffle."""
+    """The rows whose `key` is among `members` of any number. Most of the others are dropped before the shuffle."""
     likely = sift(rows, members, key, "_likely").where("_likely").drop("_likely")
-    return likely.join(members.select(key), key, "left_semi")
+    return likely.join(members.select(key).hint("merge"), key, "left_semi")
 
 
 def with_total_before(

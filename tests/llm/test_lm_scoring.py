@@ -60,12 +60,18 @@ def test_odd_rows_match_brute_force(spark, order, target):
     rng = random.Random(order)
     rows = [(number, prose(rng, rng.randint(0, 60), name), name) for number, name in enumerate(["aa", "bb"] * 60)]
     rows += [(-number, text, None) for number, text in enumerate(ODD_TEXTS, 1)] + [(None, "Ka KA mi", "aa")] * 40
+    rows += rows[:5]
     docs = with_clashing_columns(documents(spark, rows, "lang"), "in_target", "block")
-    flagged = [(doc_id, text, language == target) for doc_id, text, language in rows]
-    scores = cross_entropy_difference(docs, F.col("lang") == target, order, 5.0, 0.001)
+    flagged = [(doc_id, text, language == target and doc_id is not None) for doc_id, text, language in rows]
+    scores = cross_entropy_difference(docs, docs.where(F.col("lang") == target), order, 5.0, 0.001)
     assert_rows(scores, scores_by_brute_force(flagged, order, 5.0, 0.001))
 
 
+def test_target_ids_without_a_document_are_ignored(spark):
+    scores = cross_entropy_difference(documents(spark, [(1, "a a b")]), spark.range(99).toDF("doc_id"))
+    assert_rows(scores, scores_by_brute_force([(1, "a a b", True)], 2, 1000, 0))
+
+
 def test_the_query_ranks_poor_documents_below_good_ones_that_are_not_in_its_target(spark):
     scores = {row["doc_id"]: row["score"] for row in records(queries.score_documents(spark, data_folder("sf0.01")))}
     labels = sample_table("labels")
