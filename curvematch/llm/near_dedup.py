@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from curvematch.llm.columns import hide_columns, map_texts, restore_columns
 from curvematch.llm.kernels.shingles import compare, list_shingles, sketch
 from curvematch.llm.shuffles import keep_members, sift, store
-from curvematch.operators.skew import cut_into_tiles, join_per_key
+from curvematch.operators.skew import cut_into_tiles, join_per_key, with_group_figures
 from curvematch.studies.components import component_roots
 
 # The prefix filter compares at most about this many nodes with as many others in one task.
@@ -80,82 +80,91 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     by_set = sketches.where("n_shingles > 0").groupBy("digest")
     sets = store(by_set.agg(F.min("node").alias("node"), F.any_value("buckets").alias("buckets")))
 
-    members = _members_of_shared_buckets(sets)
-    centralities = store(members.groupBy("node").agg(F.sum("n_members").alias("centrality")))
-    texts = store(keep_members(texts, centralities, "node"))
-    roots = component_roots(_confirm(_pairs_with_centres(members, centralities), texts, similarity), [])
-    undecided = store(texts.join(_undecided_nodes(members, roots), "node"))
+    members = store(_members_of_shared_buckets(sets))
+    texts = store(keep_members(texts, members, "node"))
+    roots = component_roots(_confirm(_pairs_with_centres(members), texts, similarity), [])
+    undecided = _shingles_of(_undecided_nodes(members, roots), texts, similarity)
     if not undecided.isEmpty():
-        links = _confirm(_pairs_by_prefix(undecided, similarity), texts, similarity)
+        links = _confirm(_pairs_by_prefix(undecided, similarity.percent), texts, similarity)
         roots = roots if links.isEmpty() else component_roots(roots.unionByName(links), [])
 
-    classes = store(_with_roots(sets, roots).select("digest", "root"))
-    rows = join_per_key(sketches.drop("buckets"), classes, ["digest"], "left", spread_by=["node"])
-    return rows.selectExpr("node", "n_shingles", "ifnull(root, node) AS root")
+    filled = _with_roots(sketches.where("n_shingles > 0"), roots)
+    classes = with_group_figures(filled, ["digest"], spread_by=["node"], lowest=F.min("root"))
+    wordless = sketches.where("n_shingles = 0").select("node", "n_shingles", "node")
+    return classes.selectExpr("node", "n_shingles", "lowest AS root").union(wordless)
 
 
 def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.ifnull("root", "node"))
 
 
+def _most_central(name: str) -> Column:
+    return F.max(F.struct("centrality", name))[name]
+
+
+def _spans_components() -> Column:
+    return F.min("root") != F.max("root")
+
+
 def _members_of_shared_buckets(sets: DataFrame) -> DataFrame:
+    """A node's `centrality` is the number of nodes that it meets in all bands together."""
     entries = sets.select("node", F.explode("buckets").alias("bucket"))
-    shared = store(entries.groupBy("bucket").agg(F.count("*").alias("n_members")).where("n_members > 1"))
+    shared = entries.groupBy("bucket").count().where("count > 1")
     likely = sift(entries, shared, "bucket", "is_likely").where("is_likely").drop("is_likely")
-    return store(join_per_key(likely, shared, ["bucket"], spread_by=["node"]))
+    members = with_group_figures(likely, ["bucket"], spread_by=["node"], having="n_members > 1", n_members=F.count("*"))
+    return members.withColumn("centrality", F.sum("n_members").over(Window.partitionBy("node")))
 
 
-def _pairs_with_centres(members: DataFrame, centralities: DataFrame) -> DataFrame:
-    """Pair each node with the member of each of its buckets that meets the most others, in all bands together."""
-    centre = F.max(F.struct("centrality", "node"))["node"].alias("other")
-    centres = store(members.join(centralities, "node").groupBy("bucket").agg(centre))
-    pairs = join_per_key(members, centres, ["bucket"], spread_by=["node"])
+def _pairs_with_centres(members: DataFrame) -> DataFrame:
+    pairs = with_group_figures(members, ["bucket"], spread_by=["node"], other=_most_central("node"))
     return pairs.where("node != other").select("node", "other")
 
 
 def _undecided_nodes(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The `node` and `root` of the members of buckets that span components. In a bucket of two, both were compared."""
-    rooted = store(_with_roots(members.where("n_members > 2"), roots))
-    mixed = rooted.groupBy("bucket").agg(F.expr("min(root) != max(root) AS is_mixed")).where("is_mixed")
-    return join_per_key(rooted, store(mixed), ["bucket"], spread_by=["node"]).select("node", "root").distinct()
+    """The members of buckets that span several components. In a bucket of two, both were compared."""
+    rooted = _with_roots(members.where("n_members > 2"), roots)
+    mixed = with_group_figures(rooted, ["bucket"], spread_by=["node"], having="spans", spans=_spans_components())
+    return mixed.select("node", "root", "centrality").dropDuplicates(["node"])
 
 
-def _pairs_by_prefix(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _shingles_of(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each node's `shingles`, and a short `number`, which is stable because it is stored."""
+    shingles = map_texts(partial(list_shingles, similarity.shingle_words), "array<long>", "text")
+    added = {"shingles": shingles, "number": F.monotonically_increasing_id()}
+    return store(nodes.join(texts, "node").withColumns(added).drop("text"))
+
+
+def _pairs_by_prefix(sets: DataFrame, percent: int) -> DataFrame:
     """Every pair from different components that may be linked, judging by the rarest shingle that they share.
 
     With all sets ordered from rare to frequent, two of them share at most what `remains` of each from there on.
+    One node of such a pair lies outside the shingle's `main` component, so only those look for partners.
     """
-    shingles = map_texts(partial(list_shingles, similarity.shingle_words), "array<long>", "text")
-    sets = store(nodes.select("node", "root", shingles.alias("shingles")))
-    entries = sets.selectExpr("node", "root", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
-    frequencies = store(entries.groupBy("shingle").count().where("count > 1"))
-    frequent_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-    percent = similarity.percent
-    prefixes = store(
-        join_per_key(entries, frequencies, ["shingle"], spread_by=["node"])
-        .withColumn("remains", F.dense_rank().over(frequent_first).cast("long"))
+    entries = sets.select("number", F.explode("shingles").alias("shingle"))
+    shared = with_group_figures(entries, ["shingle"], spread_by=["number"], having="n_sets > 1", n_sets=F.count("*"))
+    frequent_first = Window.partitionBy("number").orderBy(F.desc("n_sets"), "shingle")
+    prefixes = (
+        shared.withColumn("remains", F.row_number().over(frequent_first).cast("long"))
+        .join(sets.selectExpr("number", "node", "root", "centrality", "bigint(size(shingles)) AS size"), "number")
         .where(f"100 * remains >= {percent} * size")
-        .drop("count")
     )
-    # Any pair from different components has a node outside the one that has the shingle most often.
-    counts = prefixes.groupBy("shingle", "root").count()
-    majorities = store(counts.groupBy("shingle").agg(F.max(F.struct("count", "root"))["root"].alias("majority")))
-    outsiders = join_per_key(prefixes, majorities, ["shingle"], spread_by=["node"]).where("root != majority")
+    figures = {"main": _most_central("root"), "spans": _spans_components()}
+    prefixes = store(with_group_figures(prefixes, ["shingle"], spread_by=["number"], having="spans", **figures))
     others = prefixes.select("shingle", F.struct("node", "root", "size", "remains").alias("other"))
-    outsiders, others, tile = cut_into_tiles(store(outsiders), others, ["shingle"], NODES_PER_TILE)
+    outsiders, others, tile = cut_into_tiles(prefixes.where("root != main"), others, ["shingle"], NODES_PER_TILE)
     can_link = f"{100 + percent} * least(remains, other.remains) >= {percent} * (size + other.size)"
     pairs = outsiders.join(others, tile).where(f"root != other.root AND {can_link}")
-    return pairs.selectExpr("node", "other.node AS other")
+    return pairs.selectExpr("greatest(node, other.node) AS node", "least(node, other.node) AS other")
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The links among `pairs`, each from the higher `node` to the lower, its `root`."""
-    with_text = store(pairs.distinct()).join(texts, "node")
-    with_both = join_per_key(with_text, texts.toDF("other", "other_text"), ["other"], spread_by=["node"])
+    others = texts.selectExpr("node AS other", "text AS other_text")
+    with_texts = join_per_key(store(pairs.distinct()), others, ["other"], spread_by=["node"]).join(texts, "node")
     kernel = partial(compare, similarity.shingle_words)
     overlap = map_texts(kernel, "n_shared long, n_together long", "text", "other_text")
     return store(
-        with_both.select("node", "other", overlap.alias("overlap"))
+        with_texts.select("node", "other", overlap.alias("overlap"))
         .where(f"100 * overlap.n_shared >= {similarity.percent} * overlap.n_together")
         .selectExpr("greatest(node, other) AS node", "least(node, other) AS root")
     )
