@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from curvematch.schemas import INPUT_SCHEMAS
 
@@ -51,6 +52,12 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert_rows(rows_of(actual), rows_of(expected))
 
 
+def largest_share(frame: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    counts = [count for _, count in rows_of(frame.groupBy(F.spark_partition_id()).count())]
+    return max(counts) / sum(counts)
+
+
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_").partition("[")[0]) for field in table.schema]
 

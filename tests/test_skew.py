@@ -7,7 +7,7 @@ from curvematch import assign_points, runtime
 from curvematch.operators.skew import cut_into_tiles, join_per_key, with_group_figures
 from tests.frames import hand_made_model
 from tests.limits import setting
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, largest_share, rows_of
 
 
 @pytest.fixture
@@ -16,11 +16,6 @@ def rows(spark):
     return spark.range(3000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 200 END AS key", "id")
 
 
-def largest_share(frame):
-    counts = [count for _, count in rows_of(frame.groupBy(F.spark_partition_id()).count())]
-    return max(counts) / sum(counts)
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one_and_is_balanced(spark, rows, many_tasks, how):
     lookup = spark.range(100).selectExpr("id AS key", "-id AS value")
