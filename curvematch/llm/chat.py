@@ -6,7 +6,7 @@ can be read back.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from itertools import product
 
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from curvematch.llm.columns import let, or_empty
 
-# Running totals within an array are added up in pages of this many, so that long conversations cost little.
-PIECES_PER_PAGE = 128
+# Arrays are aggregated in pages of this many items first, so that a long conversation is not copied once per turn.
+ITEMS_PER_PAGE = 128
 
 # What opens and closes a block of each role, in the widespread instruction format.
 INSTRUCTION_MARKERS = {
@@ -114,8 +114,8 @@ def format_conversations(
     turn = F.struct(F.isnull("turn"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     conversations = turns.groupBy(*(key.alias(name) for name, key in keys.items()))
     collected = conversations.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    blocks = F.transform(let(F.col("turns"), _merge_neighbours), template.pieces)
-    pieces = F.array_prepend(F.flatten(blocks), _piece(F.lit(template.begin)))
+    blocks = _fold(F.transform("turns", lambda one: F.array(one)), _append_blocks)
+    pieces = F.array_prepend(F.flatten(F.transform(blocks, template.pieces)), _piece(F.lit(template.begin)))
     return collected.withColumn("pieces", pieces).select(
         *keys,
         F.array_join("pieces.text", "").alias("formatted"),
@@ -131,37 +131,34 @@ def _piece(text: Column, trained: Column | bool = False) -> Column:
     return F.struct(text.alias("text"), F.lit(trained).alias("trained"))
 
 
-def _merge_neighbours(turns: Column) -> Column:
-    """One array of turns for each run of turns with the same role."""
-    borders = F.filter(
-        F.sequence(F.lit(0), F.size(turns)),
-        lambda place: ~F.get(turns, place - 1).role.eqNullSafe(F.get(turns, place).role),
-    )
+def _fold(items: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Aggregate an array with `join`, which appends one array to another and is associative."""
 
-    def runs(starts: Column) -> Column:
-        ends = F.slice(starts, 2, F.size(starts))
-        return F.transform(ends, lambda end, run: F.slice(turns, starts[run] + 1, end - starts[run]))
+    def fold(bound: Column) -> Column:
+        nothing, firsts = F.slice(bound, 1, 0), F.sequence(F.lit(1), F.size(bound), F.lit(ITEMS_PER_PAGE))
+        pages = F.transform(firsts, lambda first: F.slice(bound, first, ITEMS_PER_PAGE))
+        folded = F.transform(pages, lambda page: F.aggregate(page, nothing, lambda done, one: join(done, F.array(one))))
+        return F.aggregate(folded, nothing, join)
 
-    return let(borders, runs)
+    return let(items, fold)
 
 
-def _trained_spans(pieces: Column) -> Column:
-    def spans(ends: Column) -> Column:
-        trained = F.filter(F.sequence(F.lit(1), F.size(pieces) - 1), lambda place: pieces[place].trained)
-        return F.transform(trained, lambda place: F.struct(ends[place - 1].alias("start"), ends[place].alias("end")))
+def _append_blocks(earlier: Column, later: Column) -> Column:
+    """A block is an array of turns of one role. The two that meet are merged if their roles are equal."""
+    last, first = F.try_element_at(earlier, F.lit(-1)), later[0]
+    before, after = F.slice(earlier, 1, F.size(earlier) - 1), F.slice(later, 2, F.size(later))
+    merged = F.concat(before, F.array(F.concat(last, first)), after)
+    return F.when(last[0].role == first[0].role, merged).otherwise(F.concat(earlier, later))
 
-    return let(let(F.transform(pieces, lambda piece: F.octet_length(piece.text)), _running_totals), spans)
 
+def _append_running_totals(earlier: Column, later: Column) -> Column:
+    carry = F.zeroifnull(F.try_element_at(earlier, F.lit(-1)))
+    return F.concat(earlier, F.transform(later, lambda total: total + carry))
 
-def _running_totals(values: Column) -> Column:
-    def add_value(totals: Column, value: Column) -> Column:
-        return F.array_append(totals, F.element_at(totals, -1) + value)
 
-    def add_page(pages: Column, first: Column) -> Column:
-        carry = F.slice(F.element_at(pages, -1), -1, 1)
-        totals = F.aggregate(F.slice(values, first, PIECES_PER_PAGE), carry, add_value)
-        return F.array_append(pages, F.slice(totals, 2, PIECES_PER_PAGE))
+def _trained_spans(pieces: Column) -> Column:
+    def spans(ends: Column) -> Column:
+        trained = F.filter(F.sequence(F.lit(1), F.size(pieces) - 1), lambda place: pieces[place].trained)
+        return F.transform(trained, lambda place: F.struct(ends[place - 1].alias("start"), ends[place].alias("end")))
 
-    firsts = F.sequence(F.lit(1), F.size(values), F.lit(PIECES_PER_PAGE))
-    pages = F.aggregate(firsts, F.array(F.array(F.lit(0))), add_page)
-    return F.slice(F.flatten(pages), 2, F.size(values))
+    return let(_fold(F.transform(pieces, lambda piece: F.octet_length(piece.text)), _append_running_totals), spans)

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvematch.llm.columns import hide_columns, restore_columns
-from curvematch.llm.shuffles import store, with_total_before
-from curvematch.operators.skew import join_per_key
+from curvematch.llm.shuffles import n_partitions, store, with_total_before
+from curvematch.runtime import fits_broadcast
 
 
 @dataclass(frozen=True)
@@ -79,15 +79,22 @@ class Mixture:
             "leaf", "int(budget div available) AS last_epoch", "budget % available AS remainder"
         )
         draw = F.xxhash64(F.lit(self._seed), "last_epoch", "identity")
-        unfinished = join_per_key(self._units, leaves.where("remainder > 0"), ["leaf"], spread_by=["identity"])
+        unfinished = self._join_leaves(self._units, leaves.where("remainder > 0"))
         ordered = with_total_before(unfinished.withColumn("draw", draw), "before", F.col("tokens"), "leaf", "draw")
         last_draws = ordered.where("before < remainder").groupBy("leaf").agg(F.max("draw").alias("last_draw"))
-        limits = store(leaves.join(last_draws, "leaf", "left"))
-        rows = join_per_key(self._rows, limits, ["leaf"], spread_by=["identity"])
+        rows = self._join_leaves(self._rows, store(leaves.join(last_draws, "leaf", "left")))
         n_epochs = F.col("last_epoch") + F.when(draw <= F.col("last_draw"), 1).otherwise(0)
         drawn = rows.where(n_epochs > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), n_epochs - 1)))
         return restore_columns(drawn, self._docs, **({epoch_column: F.col("epoch")} if epoch_column else {}))
 
+    def _join_leaves(self, rows: DataFrame, leaves: DataFrame) -> DataFrame:
+        """Add each row's leaf. If the leaves are too many to broadcast, a large one is spread over all tasks."""
+        if fits_broadcast(leaves):
+            return rows.join(leaves, "leaf")
+        salt = F.pmod("identity", F.lit(n_partitions(rows.sparkSession))).alias("salt")
+        copies = leaves.join(self._units.select("leaf", salt).distinct(), "leaf")
+        return rows.select("*", salt).join(copies, ["leaf", "salt"])
+
 
 def word_count(text: Column | str) -> Column:
     """A stand-in for the number of tokens where texts are not encoded yet."""
