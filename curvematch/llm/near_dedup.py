@@ -61,9 +61,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity | None = None
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_classes`, the first, with its columns unchanged."""
-    firsts = _classify(docs, similarity or Similarity()).where("node = root")
-    kept = hide_columns(docs, node=_node()).join(firsts, "node", "left_semi")
-    return restore_columns(kept.dropDuplicates(["node"]), docs)
+    nodes = _classify(docs, similarity or Similarity()).groupBy("node", "root").count()
+    affected = store(nodes.where("count > 1 OR node != root"))
+    rows = sift(hide_columns(docs, node=_node()), affected, "node", "is_affected")
+    firsts = rows.where("is_affected").join(affected.where("node != root"), "node", "left_anti")
+    kept = rows.where("NOT is_affected").unionByName(firsts.dropDuplicates(["node"]))
+    return restore_columns(kept, docs)
 
 
 def _node() -> Column:
