@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from curvematch.operators.skew import join_per_key
 from curvematch.plans.analysis import STORED_SCHEMAS, AnalysisInputs, AnalysisStore
 from curvematch.runtime import materialize, run_together, union_all
+from curvematch.schemas import require_columns
 from curvematch.sources.tables import Table, by_id, store
 
 ACTIVITY = "run_activity"
@@ -21,9 +22,12 @@ def owner_of(table: str) -> str:
 
 def record_activity(inputs: AnalysisInputs, output: str) -> None:
     """Store beside an analysis when each run was opened or last received a reading or a point, whichever is later."""
-    arrivals = [rows.select("run_id", "received_at") for rows in (inputs.training_data, inputs.test_points)]
-    events = union_all([inputs.fit_runs.selectExpr("run_id", "opened_at AS received_at"), *arrivals])
-    store(events.groupBy("run_id").agg(F.max("received_at").alias("last_active_at")), f"{output}/{ACTIVITY}")
+    times = {"fit_runs": "opened_at", "training_data": "received_at", "test_points": "received_at"}
+    events = union_all(
+        require_columns(getattr(inputs, name), [time], name).select("run_id", F.col(time).alias("active_at"))
+        for name, time in times.items()
+    )
+    store(events.groupBy("run_id").agg(F.max("active_at").alias("last_active_at")), f"{output}/{ACTIVITY}")
 
 
 def archive_idle_runs(spark: SparkSession, live: str, archive: str, cutoff: datetime) -> None:
