@@ -19,9 +19,17 @@ from curvematch.runtime import build_session, scratch_folder, scratch_scope
 # The mix repeats nothing, so it can only approach its weights by leaving some words out.
 MIXED_SHARE = 0.8
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python no more text at once than it works on; a batch is held several times off heap."""
+    spark.conf.set(BATCH_SETTING, "4m")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter or are unlike every language in `lang`; all of them if it names none."""
+    use_small_batches(spark)
     return fit_language_identifier(docs).drop_rejected(docs)
 
 
@@ -32,6 +40,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked by five-word shingles that are 80 % alike, keep the one with the smallest `doc_id`."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
@@ -43,6 +52,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text, null being empty, by its `token_ids` and a digest of what they decode to."""
+    use_small_batches(spark)
     return with_token_ids(docs).drop("text")
 
 
@@ -57,12 +67,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` of a data folder. No documents give no rows."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        location = f"{scratch_folder(spark, name)}/rows"
-        with scratch_scope(), transient_shuffles(spark):
-            stage(spark, docs, sf_dir).write.parquet(location)
-        docs = spark.read.parquet(location)
+    docs, batch_bytes = read_table(spark, sf_dir, "documents"), spark.conf.get(BATCH_SETTING)
+    try:
+        for name, stage in STAGES:
+            location = f"{scratch_folder(spark, name)}/rows"
+            with scratch_scope(), transient_shuffles(spark):
+                stage(spark, docs, sf_dir).write.parquet(location)
+            docs = spark.read.parquet(location)
+    finally:
+        spark.conf.set(BATCH_SETTING, batch_bytes)
     return docs
 
 

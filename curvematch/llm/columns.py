@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvematch.functions.sql_text import quoted
+from curvematch.llm.kernels.memory import release_free_memory
 from curvematch.llm.kernels.texts import slices
 
 MEGABYTE = 1 << 20
@@ -33,6 +34,7 @@ def map_texts(kernel: Callable[..., pa.Array], returns: str, *inputs: Column | s
             columns = batch if isinstance(batch, tuple) else (batch,)
             for part in slices(columns[0], size):
                 yield kernel(*(column[part] for column in columns))
+        release_free_memory()
 
     # The mark keeps Spark from running the kernel again for each filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(*inputs)
