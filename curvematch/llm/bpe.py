@@ -18,13 +18,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
-from curvematch.llm.columns import MEGABYTE, map_texts
+from curvematch.llm.columns import map_texts
 from curvematch.llm.kernels.bpe_trie import Encoder, Vocabulary, decode, round_trip
 from curvematch.llm.kernels.bpe_words import LETTER, NUMBER, OTHER, SPACE
 
-# Larger batches share more words and prefixes.
-BYTES_PER_TRIE = 4 * MEGABYTE
-
 
 class BytePairTokenizer:
     """Gives the ids that the `tokenizers` library gives for the same file, with no tokens added and none cut off."""
@@ -44,7 +41,7 @@ class BytePairTokenizer:
         A null or empty text has none. A special token that is spelled out in a text becomes its id. Bytes that
         are not UTF-8 are read as U+FFFD.
         """
-        return map_texts(Encoder(self._vocabulary), "array<int>", F.make_valid_utf8(text), size=BYTES_PER_TRIE)
+        return map_texts(Encoder(self._vocabulary), "array<int>", F.make_valid_utf8(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of each `array<int>`, special tokens included.
@@ -60,7 +57,7 @@ class BytePairTokenizer:
         """
         kernel = partial(round_trip, Encoder(self._vocabulary), self._decoder())
         fields = "token_ids array<int>, ids_sha256 string, decoded_sha256 string"
-        return map_texts(kernel, fields, F.make_valid_utf8(text), size=BYTES_PER_TRIE)
+        return map_texts(kernel, fields, F.make_valid_utf8(text))
 
     def _decoder(self) -> Callable[[pa.Array], pa.Array]:
         spellings = dict(zip(self._vocabulary.ids, self._vocabulary.spellings, strict=True))

@@ -21,13 +21,16 @@ from curvematch.llm.kernels.arrays import (
     segment_sums,
     to_struct,
 )
-from curvematch.llm.kernels.texts import code_points, read_texts
+from curvematch.llm.kernels.texts import code_points, read_texts, slices
 
 GAP = ord(" ")
 
 # Below the unigrams, every model spreads its probability evenly over this many characters.
 ALPHABET_SIZE = 1 << 16
 
+# Training texts are counted about this many bytes at a time.
+BYTES_PER_STEP = 1 << 19
+
 
 class CharModel(NamedTuple):
     """P(c | context) = weight of (context, c) + backoff of context * P(c | context without its first character)."""
@@ -74,8 +77,7 @@ def read_grams(column: pa.Array, order: int) -> Grams:
 
 def estimate(column: pa.Array, order: int) -> CharModel:
     """Fit a model to texts of which at least one has a letter."""
-    grams, codes, _ = read_grams(column, order)
-    counts, levels = np.bincount(codes), []
+    (grams, counts), levels = _count_grams(column, order), []
     while grams.shape[1]:
         once, twice = np.sum(counts == 1) + 1, np.sum(counts == 2) + 1
         discount = once / (once + 2 * twice)
@@ -101,6 +103,13 @@ def cross_entropies(models: Sequence[CharModel], order: int, column: pa.Array) -
     return to_struct(n_chars=n_chars, bits=rows_to_lists(bits / np.maximum(n_chars, 1)[:, None]))
 
 
+def _count_grams(column: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    steps = (read_grams(column[part], order) for part in slices(column, BYTES_PER_STEP))
+    grams, counts = map(np.concatenate, zip(*((step.distinct, np.bincount(step.codes)) for step in steps), strict=True))
+    _, codes = factorize(_hash_rows(grams))
+    return grams[is_first(codes)], np.bincount(codes, counts)
+
+
 def _fold(points: np.ndarray) -> np.ndarray:
     present = np.bincount(points)
     folded = np.full(len(present), GAP, np.uint32)

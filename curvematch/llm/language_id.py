@@ -119,7 +119,7 @@ def _has_letter() -> Column:
 
 def _measure(models: dict[str, CharModel], order: int) -> Column:
     kernel = partial(cross_entropies, list(models.values()), order)
-    return map_texts(kernel, "n_chars long, bits array<double>", F.make_valid_utf8("text"), size=2 * MEGABYTE)
+    return map_texts(kernel, "n_chars long, bits array<double>", F.make_valid_utf8("text"))
 
 
 def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
