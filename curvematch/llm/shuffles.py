@@ -68,10 +68,10 @@ def with_total_before(
 ) -> DataFrame:
     """Add the summed `weight` of the rows of the same non-null `key` that come earlier by `draw`, a 64-bit hash.
 
-    The draw's leading bits cut every key into about as many ranges as there are shuffle partitions, so no task
+    The draw's leading bits cut every key into more ranges than there are shuffle partitions, so no task
     gets a whole key. The result does not depend on that number.
     """
-    n_bits = max(n_partitions(rows.sparkSession).bit_length() - 1, 1)
+    n_bits = n_partitions(rows.sparkSession).bit_length()
     ranged = rows.withColumn("_range", F.shiftright(draw, 64 - n_bits))
     earlier_ranges = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     totals = ranged.groupBy(key, "_range").agg(F.sum(weight).alias("_total"))
