@@ -126,10 +126,11 @@ def _split_among_siblings(nodes: DataFrame) -> DataFrame:
     Siblings run out in the order of capacity per weight. Assuming that the first k have run out gives a rate that is
     never too high, and is right for the true k, so the rate is the greatest over all k.
     """
-    siblings = Window.partitionBy("parent")
-    by_endurance = siblings.orderBy(F.try_divide("capacity", "weight"), "node")
+    siblings, endurance = Window.partitionBy("parent"), F.try_divide("capacity", "weight")
+    by_endurance = siblings.orderBy(endurance, "node")
     exhausted = F.zeroifnull(F.sum("capacity").over(by_endurance.rowsBetween(Window.unboundedPreceding, -1)))
-    remaining = F.sum("weight").over(by_endurance.rowsBetween(0, Window.unboundedFollowing))
+    # Summed in reverse order, because Spark adds up a frame that reaches to the last row anew for every row.
+    remaining = F.sum("weight").over(siblings.orderBy(endurance.desc(), F.desc("node")))
     # Rounding the running total, not each share, keeps the sum of the whole-token budgets.
     running = F.round(F.sum("share").over(by_endurance)).cast("long")
     return (

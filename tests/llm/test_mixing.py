@@ -18,7 +18,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words,
 )
-from tests.support import data_folder
+from tests.support import assert_rows, data_folder
 
 # The words that each leaf has. The domain "spam" has no weight.
 AVAILABLE = {("web", "en"): 1_000, ("web", "de"): 50, ("books", "en"): 100, ("books", None): 100, ("spam", "en"): 900}
@@ -45,6 +45,12 @@ def test_shortages_go_to_siblings_before_ancestors(spark, budget, max_epochs, ex
     assert by_leaf == dict(zip(AVAILABLE, expected, strict=True))
 
 
+def test_a_hundred_thousand_siblings_share_one_budget(spark):
+    docs = spark.range(100_000).selectExpr("id AS doc_id", "'' AS text", "if(id % 2 = 0, 1, 9) AS size")
+    budgets = Mixture(docs, [Level(F.col("doc_id"))], F.col("size"), budget=300_000).budgets()
+    assert_rows(budgets.groupBy("available", "budget").count(), [(1, 1, 50_000), (9, 5, 50_000)])
+
+
 def test_each_leaf_gives_the_shortest_prefix_of_its_epochs(spark, as_if_huge):
     rng = random.Random(1)
     leaves = rng.choices(list(AVAILABLE), AVAILABLE.values(), k=400)
