@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from curvematch.llm.bin_packing import Placement, best_fit_decreasing, least_capacity
 from curvematch.llm.columns import hide_columns, restore_columns
 from curvematch.llm.shuffles import store, with_total_before
-from curvematch.operators.skew import join_per_key
+from curvematch.operators.skew import join_per_key, with_block_counts
 
 # The groups of one size meet their placements in pages of this many, so that a frequent size is no heavy key.
 GROUPS_PER_PAGE = 128
@@ -48,15 +48,26 @@ def with_slots(sharded: DataFrame, identity: Sequence[str] = ("doc_id",)) -> Dat
 
     Rows that are equal in `identity`, null or not, get neighbouring slots in no fixed order.
     """
-    hidden = hide_columns(sharded, shard=F.col("shard"), draw=F.xxhash64(*identity), identity=F.struct(*identity))
+    hidden = _with_slot_order(sharded, identity)
     numbered = with_total_before(hidden, "slot", F.lit(1), "shard", "draw", ties=["identity"])
     return restore_columns(numbered, sharded, slot=F.col("slot"))
 
 
-def write_shards(sharded: DataFrame, location: str, identity: Sequence[str] = ("doc_id",)) -> None:
-    """Write one Parquet file per `shard` into a new folder, with the rows in the order of their slots."""
-    ordered = sharded.repartition("shard").sortWithinPartitions("shard", F.xxhash64(*identity), *identity)
-    ordered.write.partitionBy("shard").parquet(location)
+def write_shards(
+    sharded: DataFrame, location: str, identity: Sequence[str] = ("doc_id",), rows_per_part: int = 250_000
+) -> None:
+    """Write a new folder with one Parquet folder per `shard`, whose numbered files hold its rows in slot order.
+
+    A shard of up to `rows_per_part` rows is one file. A larger one is cut into parts that separate tasks can write.
+    """
+    (rows,) = with_block_counts([_with_slot_order(sharded, identity)], ["shard"], rows_per_part)
+    part = F.expr("least(floor((draw / pow(2, 64) + 0.5) * _n_blocks[0]), _n_blocks[0] - 1)")
+    ordered = rows.repartitionByRange("shard", part).sortWithinPartitions("shard", "draw", "identity")
+    restore_columns(ordered, sharded, shard=F.col("shard")).write.partitionBy("shard").parquet(location)
+
+
+def _with_slot_order(sharded: DataFrame, identity: Sequence[str]) -> DataFrame:
+    return hide_columns(sharded, shard=F.col("shard"), draw=F.xxhash64(*identity), identity=F.struct(*identity))
 
 
 def _shards_of_groups(groups: DataFrame, plan: Iterable[Placement]) -> DataFrame:

@@ -89,6 +89,17 @@ def test_files_hold_their_rows_in_slot_order(spark, tmp_path):
         assert [slots[doc_id] for doc_id in pq.ParquetFile(file).read()["doc_id"].to_pylist()] == list(range(20))
 
 
+def test_a_large_shard_is_written_by_several_tasks_in_slot_order(spark, tmp_path, many_tasks):
+    docs = with_clashing_columns(documents(spark, ((number, "t") for number in range(900))), "part")
+    sharded = docs.withColumn("shard", (F.col("doc_id") >= 40).cast("int"))
+    write_shards(sharded, str(tmp_path / "shards"), rows_per_part=100)
+    slots = {row["doc_id"]: row["slot"] for row in records(with_slots(sharded))}
+    small, large = (sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet")) for shard in (0, 1))
+    parts = [pq.ParquetFile(file).read() for file in large]
+    assert len(small) == 1 and max(map(len, parts)) < 300 and parts[0].column_names == docs.columns
+    assert [slots[doc_id] for part in parts for doc_id in part["doc_id"].to_pylist()] == list(range(860))
+
+
 @pytest.mark.parametrize("limits", [{}, {"capacity": 5, "n_shards": 5}, {"n_shards": 0}])
 def test_exactly_one_positive_limit_is_needed(spark, limits):
     with pytest.raises(ValueError):
