@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from curvematch.llm.columns import MEGABYTE
 from curvematch.llm.kernels.texts import slices
 from curvematch.llm.kernels.word_grams import MAX_ORDER, MAX_WORDS, MatchedModels, count_words
-from curvematch.llm.shuffles import keep_members, n_blocks, store
+from curvematch.llm.shuffles import keep_members, n_blocks, split_crowded, store
+from curvematch.operators.skew import join_per_key
 from curvematch.runtime import union_all
 
 BYTES_PER_BLOCK = 6 * MEGABYTE
@@ -53,19 +54,27 @@ def cross_entropy_difference(
     target = target.select(F.col("doc_id").cast("long")).dropna().distinct()
     n_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + BYTES_PER_ROW)).first()[0]
     n_buckets = n_blocks(docs.sparkSession, n_bytes or 0, BYTES_PER_BLOCK)
-    vocabulary = _vocabulary(keep_members(texts, target, "doc_id"), min_word_share)
+    ordinary, crowded = split_crowded(texts)
+    crowded = _placed(crowded, "_number", n_buckets)
+    crowded_targets = join_per_key(crowded, target, ["doc_id"], "left_semi", spread_by=["_number"])
+    vocabulary = _vocabulary(union_all([keep_members(ordinary, target, "doc_id"), crowded_targets]), min_word_share)
     models = MatchedModels(vocabulary, order, prior_weight, n_buckets)
 
     # The target's ids travel to their documents' blocks as marks, which spares the texts a shuffle for a join.
-    rows = union_all([texts.withColumn("is_mark", F.lit(False)), target.withColumn("is_mark", F.lit(True))])
-    block = F.pmod(F.xxhash64(F.ifnull("doc_id", F.xxhash64("text"))), F.lit(n_buckets))
-    blocks = rows.withColumn("block", block).groupBy("block")
+    marks = _placed(target, "doc_id", n_buckets).union(crowded_targets.select("doc_id", "block").distinct())
+    texts = _placed(ordinary, "doc_id", n_buckets).unionByName(crowded.drop("_number"))
+    rows = union_all([texts.withColumn("is_mark", F.lit(False)), marks.withColumn("is_mark", F.lit(True))])
+    blocks = rows.groupBy("block")
     counts = blocks.applyInArrow(lambda rows: models.count(rows), COUNTS)
     totals = counts.groupBy("bucket").applyInArrow(models.add_up, TOTALS).groupBy("block")
     losses = blocks.cogroup(totals).applyInArrow(lambda rows, replies: models.score(rows, replies), LOSSES)
     return losses.withColumn("score", F.col("target_bits") - F.col("background_bits"))
 
 
+def _placed(rows: DataFrame, by: str, n_buckets: int) -> DataFrame:
+    return rows.withColumn("block", F.pmod(F.xxhash64(by), F.lit(n_buckets)))
+
+
 def _vocabulary(target: DataFrame, min_word_share: float) -> pa.Array:
     """The sorted hashes of at most 1 / `min_word_share` words."""
 

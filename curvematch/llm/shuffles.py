@@ -14,6 +14,9 @@ CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A sieve has at most this many 64-bit words, which bounds its broadcast whatever the number of members.
 SIEVE_WORDS = 1 << 19
 
+# A `doc_id` on more rows than this is crowded, as a placeholder or the id of a much repeated row is.
+MAX_ROWS_PER_ID = 16
+
 
 def n_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -63,6 +66,19 @@ def keep_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
     return likely.join(members.select(key).hint("merge"), key, "left_semi")
 
 
+def split_crowded(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide `rows` into those that are safe to place by `doc_id`, and the rest. Null counts as one id.
+
+    The rest is stored with a `_number`, which spreads even identical rows, and in the same way on every retry.
+    """
+    ids = store(rows.groupBy("doc_id").count().where(F.col("count") > MAX_ROWS_PER_ID))
+    if ids.isEmpty():
+        return rows, rows.limit(0).withColumn("_number", F.lit(0))
+    sifted = sift(rows, ids, "doc_id", "_crowded")
+    ordinary, crowded = (sifted.where(F.col("_crowded") == flag).drop("_crowded") for flag in (False, True))
+    return ordinary, store(crowded.withColumn("_number", F.monotonically_increasing_id()))
+
+
 def with_total_before(
     rows: DataFrame, name: str, weight: Column, key: str, draw: str, ties: Sequence[str] = ()
 ) -> DataFrame:

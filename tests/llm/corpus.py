@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -71,6 +71,17 @@ def records(frame: DataFrame) -> list[dict]:
     return rows
 
 
+def refusing_blocks_above(n_rows: int, method: Callable) -> Callable:
+    """A kernel's `method` that fails its task when it is handed a larger block."""
+
+    def guarded(kernel, block: pa.Table, *more):
+        if len(block) > n_rows:
+            raise MemoryError(f"a block of {len(block)} rows")
+        return method(kernel, block, *more)
+
+    return guarded
+
+
 def sample_table(name: str, scale: str = "sf0.01") -> list[dict]:
     return pq.read_table(f"{data_folder(scale)}/{name}.parquet").to_pylist()
 

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from curvematch.llm import queries
+from curvematch.llm import lm_scoring, queries
+from curvematch.llm.kernels.word_grams import MatchedModels
 from curvematch.llm.lm_scoring import cross_entropy_difference
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -16,6 +17,7 @@ from tests.llm.corpus import (
     lower_ascii,
     prose,
     records,
+    refusing_blocks_above,
     sample_table,
     with_clashing_columns,
     words,
@@ -67,6 +69,16 @@ def test_odd_rows_match_brute_force(spark, order, target):
     assert_rows(scores, scores_by_brute_force(flagged, order, 5.0, 0.001))
 
 
+def test_the_rows_of_a_crowded_id_are_spread_over_the_blocks(spark, monkeypatch, as_if_huge):
+    monkeypatch.setattr(lm_scoring, "BYTES_PER_BLOCK", 2_000)
+    monkeypatch.setattr(MatchedModels, "count", refusing_blocks_above(200, MatchedModels.count))
+    rng = random.Random(1)
+    rows = [(doc_id, prose(rng, 5)) for doc_id in [*range(50), *[-1] * 300]] + [(-2, "ka mi"), (None, "mi to")] * 300
+    scores = cross_entropy_difference(documents(spark, rows), spark.range(-1, 20).toDF("doc_id"))
+    flagged = [(doc_id, text, doc_id in range(-1, 20)) for doc_id, text in rows]
+    assert_rows(scores, scores_by_brute_force(flagged, 2, 1000, 0))
+
+
 def test_target_ids_without_a_document_are_ignored(spark):
     scores = cross_entropy_difference(documents(spark, [(1, "a a b")]), spark.range(99).toDF("doc_id"))
     assert_rows(scores, scores_by_brute_force([(1, "a a b", True)], 2, 1000, 0))
