@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from curvematch.llm.columns import hide_columns, let, map_texts, restore_columns
 from curvematch.llm.kernels.anchors import Anchoring
 from curvematch.llm.kernels.repeats import cut_spans, match_passages
-from curvematch.llm.shuffles import n_blocks, store
+from curvematch.llm.shuffles import n_blocks, split_crowded, store
+from curvematch.operators.skew import join_per_key
 from curvematch.runtime import union_all
 
 # Long texts are cut into overlapping sections of this many windows, which bounds every block and every index.
@@ -41,9 +42,12 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     results. A row without a `doc_id` neither loses nor takes anything. No rows give no rows.
     """
     identity = ["doc_id", "text_hash"]
+    ordinary, crowded = split_crowded(hide_columns(docs, text_hash=F.xxhash64("text")))
+    texts = union_all(part.select("doc_id", "text") for part in (ordinary, crowded.dropDuplicates(identity)))
     span = F.struct("start", F.expr("start + length AS end"))
-    spans = repeated_spans(docs, min_bytes).groupBy(*identity).agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    rows = hide_columns(docs, text_hash=F.xxhash64("text")).join(spans, identity, "left")
+    spans = repeated_spans(texts, min_bytes).groupBy(*identity).agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    spread = join_per_key(crowded, spans, identity, "left", spread_by=["_number"])
+    rows = union_all([ordinary.join(spans, identity, "left"), spread])
     cut = rows.withColumn("cut", map_texts(cut_spans, CUT, F.col("text").cast("binary"), "spans"))
     return restore_columns(cut, docs, removed_spans=F.col("cut.removed_spans"), kept_bytes=F.col("cut.kept_bytes"))
 

@@ -15,7 +15,15 @@ from curvematch.llm.kernels import anchors, repeats
 from curvematch.llm.kernels.run_index import RunIndex
 from curvematch.llm.kernels.texts import read_texts
 from curvematch.llm.substring_dedup import remove_repeated_passages
-from tests.llm.corpus import ODD_TEXTS, documents, prose, records, sample_table, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    records,
+    refusing_blocks_above,
+    sample_table,
+    with_clashing_columns,
+)
 from tests.support import assert_rows, data_folder
 
 GROUPED_TEXTS = st.lists(st.tuples(st.integers(0, 2), st.text("abc\0", max_size=40)), min_size=1, max_size=6)
@@ -81,6 +89,15 @@ def test_odd_rows_and_spliced_passages_match_brute_force(spark, monkeypatch, win
     )
 
 
+def test_a_row_that_repeats_very_often_enters_its_block_once(spark, monkeypatch, as_if_huge):
+    monkeypatch.setattr(anchors.Anchoring, "claim", refusing_blocks_above(200, anchors.Anchoring.claim))
+    first, second = prose(random.Random(1), 30), prose(random.Random(2), 30)
+    rows = [(1, first), (3, second), *[(2, f"{first} {second}"), (None, first)] * 300]
+    found = records(remove_repeated_passages(with_clashing_columns(documents(spark, rows), "_number")))
+    expected = [(doc_id, kept) for doc_id, _, kept in cut_by_brute_force(rows, 50)]
+    assert_rows([(row["doc_id"], row["kept_bytes"]) for row in found], expected)
+
+
 @pytest.mark.parametrize("texts", [["short", None], ["a" * 60, "b" * 60]])
 def test_a_corpus_without_repeats_stays_whole(spark, texts):
     kept = remove_repeated_passages(documents(spark, enumerate(texts))).select("kept_bytes", "removed_spans")
