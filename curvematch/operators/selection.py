@@ -48,6 +48,10 @@ class FitInputs:
     def with_materialized_catalogue(self) -> "FitInputs":
         return replace(self, catalogue=self.catalogue.materialized())
 
+    def with_large_catalogue_materialized(self) -> "FitInputs":
+        """For jobs with a few lookups, where a catalogue that can be broadcast is quicker to rebuild than to store."""
+        return self if self.catalogue.join_hint == "broadcast" else self.with_materialized_catalogue()
+
     def model_of(self, rows: DataFrame, keys: Sequence[str] = ("run_id",)) -> Model:
         """The model that `rows`, a selection on these inputs, describe."""
         return Model(rows, self.catalogue, len(self.series), tuple(keys))

@@ -1,6 +1,6 @@
 """Write the reports behind every run's result page, laid out so that one run can be fetched cheaply."""
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,29 +21,45 @@ RUNS_PER_PARTITION = 64
 MAX_PARTITIONS = 65_536
 
 
-def publish_reports(inputs: FitInputs, model: Model, labelled: DataFrame, output: str) -> None:
-    """Replace the four `REPORTS` under `output`. All rest on the same model and labels, which are read once."""
-    publish = partial(_publish, output, _by_run(model.runs().count()))
+class Publisher:
+    """Replaces the reports on one model under `output`. Those on the fit need not wait for the labels."""
+
+    def __init__(self, model: Model, output: str):
+        self._model = model
+        self._output = output
+        self._layout = _by_run(model.runs().count())
+
+    def publish_fit(self, inputs: FitInputs) -> None:
+        run_together(
+            inputs.runs.sparkSession,
+            lambda: self.publish("fit_overlay", reports.fit_overlay(inputs, self._model)),
+            lambda: self.publish("fit_report", reports.fit_report(self._model)),
+        )
+
+    def publish_labels(self, labelled: DataFrame) -> None:
+        """The summary is counted from the written layers, so the labels are computed once."""
+        layers = self.publish("assignment_layers", reports.assignment_layers(self._model, labelled))
+        self.publish("run_summary", reports.run_summary(self._model, layers.read().where("layer <> 'curve'")))
 
-    def layers_then_summary() -> None:
-        layers = publish("assignment_layers", reports.assignment_layers(model, labelled))
-        publish("run_summary", reports.run_summary(model, layers.read().where("layer <> 'curve'")))
+    def publish(self, name: str, report: DataFrame) -> Table:
+        table = Table(report.sparkSession, f"{self._output}/{name}", report.schema, self._layout)
+        table.replace(report)
+        return table
 
-    run_together(
-        labelled.sparkSession,
-        layers_then_summary,
-        lambda: publish("fit_overlay", reports.fit_overlay(inputs, model)),
-        lambda: publish("fit_report", reports.fit_report(model)),
-    )
+
+def publish_reports(inputs: FitInputs, model: Model, labelled: DataFrame, output: str) -> None:
+    """Replace the four `REPORTS` under `output`. All rest on the same model and labels, which are read once."""
+    spark, publisher = labelled.sparkSession, Publisher(model, output)
+    run_together(spark, lambda: publisher.publish_labels(labelled), lambda: publisher.publish_fit(inputs))
 
 
 def publish_analysis(analysis: AnalysisStore) -> None:
     """Write the reports of a stored analysis, and its `PAGES`, to the folder `reports` beside its tables."""
     analysis = analysis.pinned()
-    inputs, model, labelled = analysis.fit_inputs(), analysis.model(), analysis.labelled()
-    output = f"{analysis.output}/reports"
+    inputs, labelled = analysis.fit_inputs().with_large_catalogue_materialized(), analysis.labelled()
+    model, output = replace(analysis.model(), catalogue=inputs.catalogue), f"{analysis.output}/reports"
     publish_reports(inputs, model, labelled, output)
-    _publish(output, _by_run(model.runs().count()), PAGES, result_pages(inputs, model, labelled))
+    Publisher(model, output).publish(PAGES, result_pages(inputs, model, labelled))
 
 
 def fetch_run(spark: SparkSession, output: str, report: str, run_id: int) -> DataFrame:
@@ -61,9 +77,3 @@ def list_reports(spark: SparkSession, output: str) -> DataFrame:
 def _by_run(n_runs: int = 0) -> Layout:
     n_partitions = min(n_runs // RUNS_PER_PARTITION + 1, MAX_PARTITIONS)
     return Layout(F.expr("xxhash64(bigint(run_id))"), ("run_id",), n_partitions)
-
-
-def _publish(output: str, layout: Layout, name: str, report: DataFrame) -> Table:
-    table = Table(report.sparkSession, f"{output}/{name}", report.schema, layout)
-    table.replace(report)
-    return table

@@ -115,8 +115,8 @@ def result_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write the four reports of the result page, and list how many rows each has per run."""
-    inputs, output = read_fit_inputs(spark, folder), scratch_folder(spark, "reports")
-    model = fit_model(inputs)
+    inputs = read_fit_inputs(spark, folder).with_large_catalogue_materialized()
+    model, output = fit_model(inputs), scratch_folder(spark, "reports")
     publishing.publish_reports(inputs, model, assign_points(read_points(spark, folder), model), output)
     return publishing.list_reports(spark, output)
 
