@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = 0x9E3779B97F4A7C15
@@ -80,5 +81,21 @@ def rows_to_lists(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
+def to_varints(lists: pa.Array | pa.ChunkedArray) -> pa.ListArray:
+    """Lists of counts in as few bytes as each needs: seven bits to a byte, and the sign on a count's first byte."""
+    values = pc.list_flatten(lists).to_numpy()
+    widths = np.searchsorted(1 << np.arange(7, 63, 7), values, "right") + 1
+    offsets = offsets_of(widths)
+    digits = ((np.repeat(values, widths) >> 7 * ranges(0, widths)) & 0x7F).astype(np.int8)
+    digits[offsets[:-1]] |= -0x80
+    return to_lists(digits, offsets[offsets_of(pc.list_value_length(lists).to_numpy())])
+
+
+def from_varints(digits: np.ndarray) -> np.ndarray:
+    """The counts that the lists of `to_varints` hold, end to end."""
+    offsets = np.append(np.flatnonzero(digits < 0), len(digits))
+    return segment_sums((digits & 0x7F).astype(np.int64) << 7 * ranges(0, np.diff(offsets)), offsets)
+
+
 def to_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -7,21 +7,53 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from curvematch.llm.kernels.arrays import factorize, offsets_of, ranges, segment_sums
+from curvematch.llm.kernels.arrays import factorize, from_varints, mix, offsets_of, ranges, segment_sums, to_varints
 from curvematch.llm.kernels.parcels import pack, parcel_order, reply, unpack
 from curvematch.llm.kernels.texts import find_words, lower_ascii, read_texts
 
-START, END, UNKNOWN, FIRST_WORD = 1, 2, 3, 4
+# A word's key is its 64-bit hash, and an n-gram's is a hash of its tokens' keys. These keys stand for no word.
+NO_GRAM, START, END, UNKNOWN = -1, 1, 2, 3
 
-# An n-gram's key is its token numbers side by side, so no two n-grams share one.
-TOKEN_BITS = 21
-MAX_ORDER = 63 // TOKEN_BITS
-MAX_WORDS = (1 << TOKEN_BITS) - FIRST_WORD
+# The words that the target has only once teach its model how likely an unknown word is.
+MIN_WORD_COUNT = 2
 
 
-def count_words(column: pa.Array) -> pa.RecordBatch:
-    words, codes = factorize(find_words(lower_ascii(read_texts(column))).hashes.view(np.int64))
-    return pa.record_batch({"word": words, "count": np.bincount(codes)})
+def count_words(block: pa.Table, n_buckets: int) -> pa.Table:
+    """Every word of a block, with how often the block's target texts have it."""
+    block = _documents_of(block)
+    keys, codes, n_words = _words_of(block)
+    in_target = np.repeat(block["in_target"].to_numpy(), n_words)
+    return pack(block, n_buckets, keys, target=np.bincount(codes[in_target], minlength=len(keys)).astype(np.int32))
+
+
+def settle_words(parcels: pa.Table) -> pa.Table:
+    """Answer every count with whether its word is `known`. Each reply also has the bucket's number of known words."""
+    keys, counts = unpack(parcels, "keys", "target")
+    _, codes = factorize(keys)
+    known = np.bincount(codes, counts) >= MIN_WORD_COUNT
+    replies = reply(parcels, known=known[codes])
+    return replies.append_column("n_known", pa.array(np.full(len(replies), known.sum())))
+
+
+def _words_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted keys of the block's words, every word's number among them, and how many words each text has."""
+    words = find_words(lower_ascii(read_texts(block["text"])))
+    return *_ranked(words.hashes.view(np.int64)), np.diff(words.offsets)
+
+
+def _ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like `factorize`, but sorted, so that the order in which a block's rows arrive does not matter."""
+    keys, codes = factorize(values)
+    order = np.argsort(keys)
+    ranks = np.empty(len(keys), np.int32)
+    ranks[order] = np.arange(len(keys))
+    return keys[order], ranks[codes]
+
+
+def _narrowed(parcels: pa.Table) -> pa.Table:
+    """Most counts are small, so they take far less room in a shuffle as varints."""
+    counts = {name: to_varints(parcels[name]) for name in ("target", "background")}
+    return pa.table({name: parcels[name] for name in parcels.column_names} | counts)
 
 
 def _documents_of(block: pa.Table) -> pa.Table:
@@ -33,38 +65,39 @@ def _documents_of(block: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class MatchedModels:
-    """The settings that the target and the background model share."""
+    """The settings that the target and the background model share.
 
-    vocabulary: pa.Array
+    A block's `replies` include those of `settle_words`, which are all that it needs of the vocabulary.
+    """
+
+    n_known_words: int
     order: int
     prior_weight: float
     n_buckets: int
 
-    def count(self, block: pa.Table) -> pa.Table:
+    def count(self, block: pa.Table, replies: pa.Table) -> pa.Table:
         """How often each n-gram, of every length from 0, occurs in all texts of a block and in its target texts."""
         block = _documents_of(block)
-        keys, codes, offsets = self._grams(block)
+        keys, codes, offsets = self._grams(block, replies)
         in_target = np.repeat(block["in_target"].to_numpy(), np.diff(offsets))
-        background = np.bincount(codes.ravel()).astype(np.int32)
-        target = np.bincount(codes[:, in_target].ravel(), minlength=len(keys)).astype(np.int32)
-        return pack(block, self.n_buckets, keys, target=target, background=background)
+        background = np.bincount(codes.ravel())
+        target = np.bincount(codes[:, in_target].ravel(), minlength=len(keys))
+        return _narrowed(pack(block, self.n_buckets, keys, target=target, background=background))
 
     @staticmethod
     def add_up(parcels: pa.Table) -> pa.Table:
         """Answer every count with the total of its n-gram. Replies keep the order of the counts, so need no keys."""
         keys, *counts = unpack(parcels, "keys", "target", "background")
         _, codes = factorize(keys)
-        target, background = (np.bincount(codes, column).astype(np.int64)[codes] for column in counts)
-        return reply(parcels, target=target, background=background)
+        target, background = (np.bincount(codes, from_varints(column)).astype(np.int64)[codes] for column in counts)
+        return _narrowed(reply(parcels, target=target, background=background))
 
     def score(self, block: pa.Table, replies: pa.Table) -> pa.Table:
         """Each text's mean loss under both models, in bits per token."""
         block = _documents_of(block)
-        keys, codes, offsets = self._grams(block)
-        places = np.empty(len(keys), np.int32)
-        places[parcel_order(keys, self.n_buckets)] = np.arange(len(keys))
-        codes = places[codes]
-        target, background = unpack(replies.sort_by("bucket"), "target", "background")
+        keys, codes, offsets = self._grams(block, replies)
+        codes = self._places(keys)[codes]
+        target, background = map(from_varints, unpack(replies.sort_by("bucket"), "target", "background"))
         in_target = np.repeat(block["in_target"].to_numpy(), np.diff(offsets))
         return pa.table({
             "doc_id": block["doc_id"],
@@ -78,34 +111,41 @@ class MatchedModels:
     ) -> np.ndarray:
         """`own` is what each position added to the totals itself, and is left out of them."""
         history = ranges(0, np.diff(offsets))
-        probabilities = np.where(history > 0, 1 / (len(self.vocabulary) + len([END, UNKNOWN])), 1.0)
+        probabilities = np.where(history > 0, 1 / (self.n_known_words + len([END, UNKNOWN])), 1.0)
         for length, (contexts, grams) in enumerate(pairwise(codes), 1):
             n_contexts = totals[np.roll(contexts, 1) if length > 1 else contexts] - own
             smoothed = (totals[grams] - own + self.prior_weight * probabilities) / (n_contexts + self.prior_weight)
             np.copyto(probabilities, smoothed, where=history >= max(length - 1, 1))
         return segment_sums(-np.log2(probabilities), offsets, np.float64) / (np.diff(offsets) - 1)
 
-    def _grams(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The block's sorted keys; by length and position, the number of the n-gram that ends there; text offsets.
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        """Where the answer to each of the block's sorted `keys` lies in the replies, taken by bucket."""
+        places = np.empty(len(keys), np.int32)
+        places[parcel_order(keys, self.n_buckets)] = np.arange(len(keys))
+        return places
 
-        The key is 0 for the empty n-gram at a predicted token, and -1 where there is no n-gram.
-        """
-        words = find_words(lower_ascii(read_texts(block["text"])))
-        n_words = np.diff(words.offsets)
+    def _tokens(self, block: pa.Table, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The key of every token, and text offsets."""
+        keys, codes, n_words = _words_of(block)
+        (known,) = unpack(replies.sort_by("bucket"), "known")
         offsets = offsets_of(n_words + 2)
-        starts = offsets[:-1]
-        known = pc.index_in(pa.array(words.hashes.view(np.int64)), self.vocabulary)
         tokens = np.full(offsets[-1], END)
-        tokens[starts] = START
-        tokens[ranges(starts + 1, n_words)] = pc.add(known, FIRST_WORD).fill_null(UNKNOWN).to_numpy()
+        tokens[offsets[:-1]] = START
+        tokens[ranges(offsets[:-1] + 1, n_words)] = np.where(known[self._places(keys)], keys, UNKNOWN)[codes]
+        return tokens, offsets
+
+    def _grams(self, block: pa.Table, replies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The block's sorted keys; by length and position, the number of the n-gram that ends there; text offsets.
 
+        The key is 0 for the empty n-gram at a predicted token, and `NO_GRAM` where there is no n-gram.
+        """
+        tokens, offsets = self._tokens(block, replies)
+        starts = offsets[:-1]
         grams = np.zeros((self.order + 1, len(tokens)), np.int64)
-        grams[0, starts], grams[1] = -1, tokens
+        grams[0, starts], grams[1] = NO_GRAM, tokens
         for shorter, longer in pairwise(grams[1:]):
-            longer[1:] = np.maximum(shorter[:-1] << TOKEN_BITS | tokens[1:], -1)
-            longer[starts] = -1
-        keys, codes = factorize(grams.ravel())
-        order = np.argsort(keys)
-        ranks = np.empty(len(keys), np.int32)
-        ranks[order] = np.arange(len(keys))
-        return keys[order], ranks[codes].reshape(grams.shape), offsets
+            hashes = mix(mix(shorter[:-1].view(np.uint64)) + tokens[1:].view(np.uint64))
+            longer[1:] = np.where(shorter[:-1] == NO_GRAM, NO_GRAM, hashes.view(np.int64))
+            longer[starts] = NO_GRAM
+        keys, codes = _ranked(grams.ravel())
+        return keys, codes.reshape(grams.shape), offsets

@@ -8,19 +8,16 @@ the same vocabulary, order and smoothing:
 
 The counts cover every document and are never gathered in one place. Each block of documents sends its own counts
 to the buckets of their n-grams, gets the totals back, and scores its documents with those. A frequent n-gram thus
-costs one record per block.
+costs one record per block. The vocabulary is settled by the same exchange beforehand: a block learns which of its own
+words are known, so no process holds them all.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curvematch.llm.columns import MEGABYTE
-from curvematch.llm.kernels.texts import slices
-from curvematch.llm.kernels.word_grams import MAX_ORDER, MAX_WORDS, MatchedModels, count_words
-from curvematch.llm.shuffles import keep_members, n_blocks, split_crowded, store
+from curvematch.llm.kernels.word_grams import MatchedModels, count_words, settle_words
+from curvematch.llm.shuffles import n_blocks, split_crowded, store
 from curvematch.operators.skew import join_per_key
 from curvematch.runtime import union_all
 
@@ -29,13 +26,15 @@ BYTES_PER_BLOCK = 6 * MEGABYTE
 # What a row weighs in its block besides its text.
 BYTES_PER_ROW = 16
 
-TOTALS = "block long, bucket long, target array<long>, background array<long>"
-COUNTS = "block long, bucket long, keys array<long>, target array<int>, background array<int>"
+WORDS = "block long, bucket long, keys array<long>, target array<int>"
+VOCABULARY = "block long, bucket long, known array<boolean>, n_known long"
+TOTALS = "block long, bucket long, target array<byte>, background array<byte>"
+COUNTS = "block long, bucket long, keys array<long>, target array<byte>, background array<byte>"
 LOSSES = "doc_id long, n_tokens long, target_bits double, background_bits double"
 
 
 def cross_entropy_difference(
-    docs: DataFrame, target: DataFrame, order: int = 2, prior_weight: float = 1000.0, min_word_share: float = 1e-6
+    docs: DataFrame, target: DataFrame, order: int = 2, prior_weight: float = 1000.0
 ) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, the `target_bits` and `background_bits` per token, and their difference `score`.
 
@@ -44,12 +43,11 @@ def cross_entropy_difference(
     counted is no advantage; repeated rows do count for each other.
 
     Tokens are the words between white space, with A to Z in lower case, and an end mark. A null or empty text is
-    scored by that mark alone. The vocabulary has the words that the target has twice and that make up at least
-    `min_word_share` of it, which bounds its size; all others are one unknown word. Without target rows the target
-    model is uniform. No rows give no rows.
+    scored by that mark alone. The vocabulary has every word that the target has at least twice, however large the
+    target is; all others are one unknown word. Without target rows the target model is uniform. No rows give no rows.
     """
-    if not (1 <= order <= MAX_ORDER and prior_weight > 0 and min_word_share * MAX_WORDS >= 1):
-        raise ValueError(f"need an order up to {MAX_ORDER}, a positive prior and a word share from 1/{MAX_WORDS}")
+    if not (order >= 1 and prior_weight > 0):
+        raise ValueError("need an order of at least 1 and a positive prior")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     target = target.select(F.col("doc_id").cast("long")).dropna().distinct()
     n_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + BYTES_PER_ROW)).first()[0]
@@ -57,34 +55,24 @@ def cross_entropy_difference(
     ordinary, crowded = split_crowded(texts)
     crowded = _placed(crowded, "_number", n_buckets)
     crowded_targets = join_per_key(crowded, target, ["doc_id"], "left_semi", spread_by=["_number"])
-    vocabulary = _vocabulary(union_all([keep_members(ordinary, target, "doc_id"), crowded_targets]), min_word_share)
-    models = MatchedModels(vocabulary, order, prior_weight, n_buckets)
 
     # The target's ids travel to their documents' blocks as marks, which spares the texts a shuffle for a join.
     marks = _placed(target, "doc_id", n_buckets).union(crowded_targets.select("doc_id", "block").distinct())
     texts = _placed(ordinary, "doc_id", n_buckets).unionByName(crowded.drop("_number"))
     rows = union_all([texts.withColumn("is_mark", F.lit(False)), marks.withColumn("is_mark", F.lit(True))])
     blocks = rows.groupBy("block")
-    counts = blocks.applyInArrow(lambda rows: models.count(rows), COUNTS)
-    totals = counts.groupBy("bucket").applyInArrow(models.add_up, TOTALS).groupBy("block")
-    losses = blocks.cogroup(totals).applyInArrow(lambda rows, replies: models.score(rows, replies), LOSSES)
+    words = blocks.applyInArrow(lambda rows: count_words(rows, n_buckets), WORDS)
+    vocabulary = store(words.groupBy("bucket").applyInArrow(settle_words, VOCABULARY))
+    n_known = vocabulary.select("bucket", "n_known").distinct().agg(F.sum("n_known")).first()[0]
+    models = MatchedModels(n_known or 0, order, prior_weight, n_buckets)
+
+    known = vocabulary.drop("n_known")
+    counts = blocks.cogroup(known.groupBy("block")).applyInArrow(lambda rows, flags: models.count(rows, flags), COUNTS)
+    totals = counts.groupBy("bucket").applyInArrow(models.add_up, TOTALS)
+    answers = union_all([totals, known]).groupBy("block")
+    losses = blocks.cogroup(answers).applyInArrow(lambda rows, replies: models.score(rows, replies), LOSSES)
     return losses.withColumn("score", F.col("target_bits") - F.col("background_bits"))
 
 
 def _placed(rows: DataFrame, by: str, n_buckets: int) -> DataFrame:
     return rows.withColumn("block", F.pmod(F.xxhash64(by), F.lit(n_buckets)))
-
-
-def _vocabulary(target: DataFrame, min_word_share: float) -> pa.Array:
-    """The sorted hashes of at most 1 / `min_word_share` words."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"], BYTES_PER_BLOCK):
-                yield count_words(batch["text"][part])
-
-    partial_counts = target.select("text").mapInArrow(count, "word long, count long")
-    counts = store(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-    n_words = counts.agg(F.sum("count")).first()[0] or 0
-    frequent = counts.where(F.col("count") >= max(2, n_words * min_word_share)).select("word")
-    return frequent.toArrow()["word"].combine_chunks().sort()

@@ -5,10 +5,12 @@ from collections import Counter
 from math import log2
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from curvematch.llm import lm_scoring, queries
+from curvematch.llm.kernels.arrays import from_varints, to_varints
 from curvematch.llm.kernels.word_grams import MatchedModels
 from curvematch.llm.lm_scoring import cross_entropy_difference
 from tests.llm.corpus import (
@@ -27,10 +29,9 @@ from tests.support import assert_rows, data_folder
 START, END, UNKNOWN = 0, 1, 2
 
 
-def scores_by_brute_force(rows, order, prior_weight, min_word_share):
+def scores_by_brute_force(rows, order, prior_weight):
     seen = Counter(word for _, text, in_target in rows if in_target for word in words(lower_ascii(text)))
-    least = max(2, min_word_share * seen.total())
-    vocabulary = {word for word, count in seen.items() if count >= least}
+    vocabulary = {word for word, count in seen.items() if count >= 2}
 
     def events(text):
         """For each predicted token, its n-grams from short to long."""
@@ -57,7 +58,7 @@ def scores_by_brute_force(rows, order, prior_weight, min_word_share):
         yield doc_id, len(words(text)) + 1, near, far, near - far
 
 
-@pytest.mark.parametrize(("order", "target"), [(1, "aa"), (2, "aa"), (3, "aa"), (2, "none")])
+@pytest.mark.parametrize(("order", "target"), [(1, "aa"), (2, "aa"), (3, "aa"), (4, "aa"), (2, "none")])
 def test_odd_rows_match_brute_force(spark, order, target):
     rng = random.Random(order)
     rows = [(number, prose(rng, rng.randint(0, 60), name), name) for number, name in enumerate(["aa", "bb"] * 60)]
@@ -65,8 +66,8 @@ def test_odd_rows_match_brute_force(spark, order, target):
     rows += rows[:5]
     docs = with_clashing_columns(documents(spark, rows, "lang"), "in_target", "block")
     flagged = [(doc_id, text, language == target and doc_id is not None) for doc_id, text, language in rows]
-    scores = cross_entropy_difference(docs, docs.where(F.col("lang") == target), order, 5.0, 0.001)
-    assert_rows(scores, scores_by_brute_force(flagged, order, 5.0, 0.001))
+    scores = cross_entropy_difference(docs, docs.where(F.col("lang") == target), order, 5.0)
+    assert_rows(scores, scores_by_brute_force(flagged, order, 5.0))
 
 
 def test_the_rows_of_a_crowded_id_are_spread_over_the_blocks(spark, monkeypatch, as_if_huge):
@@ -76,12 +77,38 @@ def test_the_rows_of_a_crowded_id_are_spread_over_the_blocks(spark, monkeypatch,
     rows = [(doc_id, prose(rng, 5)) for doc_id in [*range(50), *[-1] * 300]] + [(-2, "ka mi"), (None, "mi to")] * 300
     scores = cross_entropy_difference(documents(spark, rows), spark.range(-1, 20).toDF("doc_id"))
     flagged = [(doc_id, text, doc_id in range(-1, 20)) for doc_id, text in rows]
-    assert_rows(scores, scores_by_brute_force(flagged, 2, 1000, 0))
+    assert_rows(scores, scores_by_brute_force(flagged, 2, 1000))
+
+
+def test_every_word_seen_twice_is_known_among_millions(spark):
+    n_texts, length, prior = 4_400, 1_000, 1000.0
+    text = f"array_join(sequence(id div 2 * {length} + 1, (id div 2 + 1) * {length}), ' ') AS text"
+    pairs = spark.range(n_texts).selectExpr("id AS doc_id", text)
+
+    def smoothed(n_others, n_contexts, shorter):
+        return (n_others + prior * shorter) / (n_contexts + prior)
+
+    uniform, n_other_tokens = 1 / (n_texts // 2 * length + 2), n_texts * (length + 1) - 1
+    word, end = smoothed(1, n_other_tokens, uniform), smoothed(n_texts - 1, n_other_tokens, uniform)
+    chances = [smoothed(1, n_texts - 1, word), *[smoothed(1, 1, word)] * (length - 1), smoothed(1, 1, end)]
+    bits = -sum(map(log2, chances)) / len(chances)
+    scores = cross_entropy_difference(pairs, pairs, 2, prior).drop("score")
+    assert_rows(scores, [(doc_id, length + 1, bits, bits) for doc_id in range(n_texts)])
+
+
+def test_counts_of_every_size_are_the_same_after_packing():
+    counts = [[0, 1], [], *([(1 << bits) - 1, 1 << bits] for bits in range(63)), [(1 << 63) - 1]]
+    assert [from_varints(digits.values.to_numpy()).tolist() for digits in to_varints(pa.array(counts))] == counts
+
+
+def test_texts_without_any_word_are_scored_by_their_end(spark):
+    scores = cross_entropy_difference(documents(spark, [(0, None), (1, " ")]), spark.range(1).toDF("doc_id"))
+    assert_rows(scores, scores_by_brute_force([(0, None, True), (1, " ", False)], 2, 1000))
 
 
 def test_target_ids_without_a_document_are_ignored(spark):
     scores = cross_entropy_difference(documents(spark, [(1, "a a b")]), spark.range(99).toDF("doc_id"))
-    assert_rows(scores, scores_by_brute_force([(1, "a a b", True)], 2, 1000, 0))
+    assert_rows(scores, scores_by_brute_force([(1, "a a b", True)], 2, 1000))
 
 
 def test_the_query_ranks_poor_documents_below_good_ones_that_are_not_in_its_target(spark):
