@@ -16,9 +16,6 @@ from curvematch.llm.queries import read_table, training_levels, with_token_ids
 from curvematch.llm.shuffles import transient_shuffles
 from curvematch.runtime import build_session, scratch_folder, scratch_scope
 
-# The mix repeats nothing, so it can only approach its weights by leaving some words out.
-MIXED_SHARE = 0.8
-
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -45,8 +42,12 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the domains, languages and sources that exceed their weights; null counts as one of each."""
-    mixture = Mixture(docs, training_levels(), word_count("text"), share=MIXED_SHARE, max_epochs=1)
+    """Thin out the domains, languages and sources that exceed their weights; null counts as one of each.
+
+    Nothing is repeated, so the mix approaches its weights by leaving words out: as many as the sources have beyond
+    their weighted parts of the corpus. A corpus that is on target stays whole.
+    """
+    mixture = Mixture(docs, training_levels(), word_count("text"), share=None, max_epochs=1)
     return mixture.select(epoch_column=None)
 
 

@@ -45,6 +45,13 @@ def test_shortages_go_to_siblings_before_ancestors(spark, budget, max_epochs, ex
     assert by_leaf == dict(zip(AVAILABLE, expected, strict=True))
 
 
+def test_without_a_share_the_budget_is_what_the_leaves_have_within_their_weights(spark):
+    docs = documents(spark, [(1, "w " * size, *leaf) for leaf, size in AVAILABLE.items()], "domain", "lang")
+    budgets = Mixture(docs, levels(), word_count("text"), share=None).budgets()
+    # Only English web text has more than its due, which is 3/8 of the 1,250 words that have a weight.
+    assert_rows(budgets.agg(F.sum("budget")), [(469 + 50 + 100 + 100,)])
+
+
 def test_a_hundred_thousand_siblings_share_one_budget(spark):
     docs = spark.range(100_000).selectExpr("id AS doc_id", "'' AS text", "if(id % 2 = 0, 1, 9) AS size")
     budgets = Mixture(docs, [Level(F.col("doc_id"))], F.col("size"), budget=300_000).budgets()

@@ -1,6 +1,7 @@
 """The corpus pipeline on planted cases, and everything on empty tables."""
 
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -28,6 +29,7 @@ JOBS = [
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
     rng = random.Random(1)
     clean = [(number, prose(rng, 150, name), name, f"s{number % 3}") for number, name in enumerate(["aa", "bb"] * 150)]
+    clean += [(number, prose(rng, 150), "aa", "s0") for number in range(300, 330)]
     foreign = (900, prose(rng, 150, "cc"), None, None)
     exact_copy, near_copy = (901, *clean[0][1:]), (902, clean[1][1] + " ung", "bb", None)
     letterless = [(None, text, "aa", "s0") for text in ODD_TEXTS[:4]]
@@ -45,10 +47,20 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
     assert ids["exact_dedup"] == sorted(set(ids["language_id"]) - {0})
     assert ids["near_dedup"] == sorted(set(ids["exact_dedup"]) - {902})
     before, after = (sum(len(words(row["text"])) for row in kept[name]) for name in ("near_dedup", "mixing"))
-    assert after / before == pytest.approx(0.81, abs=0.015) and set(ids["mixing"]) < set(ids["near_dedup"])
+    leaves = Counter((row["lang"], row["source"]) for row in kept["near_dedup"] for _ in words(row["text"]))
+    # The weights are equal here, and each leaf may give up to one document more than its budget.
+    budget = sum(min(n_words, before // len(leaves)) for n_words in leaves.values())
+    assert budget <= after < budget + 150 * len(leaves) < before and set(ids["mixing"]) < set(ids["near_dedup"])
     assert ids["bpe"] == ids["mixing"] and all(len(row["token_ids"]) == row["n_tokens"] > 0 for row in kept["bpe"])
 
 
+def test_a_corpus_that_meets_the_weights_is_kept_whole(spark):
+    texts = ["w " * 10] * 6 + [("w" * (queries.LONG_FORM_BYTES // 10) + " ") * 10] * 4
+    leaves = [(text, lang, source) for text in texts for lang in ("en", "en", "de", None) for source in ("s0", None)]
+    rows = [(number, *leaf) for number, leaf in enumerate(leaves)]
+    assert_rows(corpus_pipeline.mix_to_weights(spark, documents(spark, rows, "lang", "source"), "unused"), rows)
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     for name in ("documents.parquet", "labels.parquet"):
