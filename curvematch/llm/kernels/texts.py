@@ -8,7 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from curvematch.llm.kernels.arrays import GOLDEN, mix, offsets_of, ranges, run_heads, segment_sums
+from curvematch.llm.kernels.arrays import GOLDEN, mix, offsets_of, ranges, run_heads, segment_numbers, segment_sums
+
+# Characters are decoded about this many bytes at a time, however long their text is.
+BYTES_PER_WINDOW = 1 << 20
 
 
 class Texts(NamedTuple):
@@ -88,3 +91,19 @@ def find_words(texts: Texts) -> Words:
 def code_points(data: np.ndarray) -> np.ndarray:
     """The characters of valid UTF-8 bytes."""
     return np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+
+
+def char_windows(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The characters of all texts, end to end, in windows of bounded size, with the number of the text of each."""
+    start = 0
+    while start < len(texts.data):
+        end = min(start + BYTES_PER_WINDOW, len(texts.data))
+        while end < len(texts.data) and _is_continuation(texts.data[end]):
+            end += 1
+        data = texts.data[start:end]
+        yield code_points(data), segment_numbers(texts.offsets.clip(start, end))[~_is_continuation(data)]
+        start = end
+
+
+def _is_continuation(data: np.ndarray) -> np.ndarray:
+    return data & 0xC0 == 0x80

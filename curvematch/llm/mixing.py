@@ -101,11 +101,6 @@ class Mixture:
         return rows.select("*", salt).join(copies, ["leaf", "salt"])
 
 
-def word_count(text: Column | str) -> Column:
-    """A stand-in for the number of tokens where texts are not encoded yet."""
-    return F.regexp_count(text, F.lit(r"\S+"))
-
-
 def _tokens_within_weights(leaves: DataFrame, levels: Sequence[Level]) -> int:
     """The sum over the leaves of what each can supply of its due: its part of all tokens if no leaf ran short."""
     leaves = leaves.where(_has_weight(levels) & (F.col("available") > 0))

@@ -5,16 +5,20 @@ from pyspark.sql import functions as F
 
 from curvematch.llm.bpe import BytePairTokenizer
 from curvematch.llm.chat import ChatTemplate, format_conversations
-from curvematch.llm.columns import or_empty, with_fields
+from curvematch.llm.columns import or_empty, with_fields, word_count
 from curvematch.llm.exact_dedup import mark_exact_duplicates
 from curvematch.llm.language_id import fit_language_identifier
 from curvematch.llm.lm_scoring import cross_entropy_difference
-from curvematch.llm.mixing import Level, Mixture, word_count
+from curvematch.llm.mixing import Level, Mixture
 from curvematch.llm.near_dedup import Similarity, near_duplicate_classes
+from curvematch.llm.prefix_trie import PrefixTrie
 from curvematch.llm.quality import assess_quality, examples_from_document_labels, fit_line_model
+from curvematch.llm.repair import ConversationRepair
 from curvematch.llm.sharding import assign_shards, with_slots
 from curvematch.llm.shuffles import store
 from curvematch.llm.substring_dedup import remove_repeated_passages
+from curvematch.llm.toxicity import fit_toxicity_model, labelled_texts
+from curvematch.llm.turns import conversation_key, joined_digests
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -26,6 +30,12 @@ ID_BYTES = 8
 # Documents have no column for a domain, so the mix tells long-form from short-form text at this size.
 LONG_FORM_BYTES = 4_000
 
+# A document counts as toxic from this score on, since keeping a toxic one costs more than losing a clean one.
+TOXIC_FROM = 0.3
+
+# The ids of identical conversations are spelled out in pages of this many before they meet to be hashed.
+IDS_PER_PAGE = 1 << 16
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -89,8 +99,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, by models that have not seen the quarter that is `held_out`."""
-    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-    docs = read_table(spark, folder, "documents").withColumn("held_out", held_out)
+    docs = read_table(spark, folder, "documents").withColumn("held_out", _is_held_out())
     predicted = fit_language_identifier(docs.where("NOT held_out")).predict(docs)
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "bits_per_char", "rejected")
 
@@ -148,5 +157,39 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return assess_quality(docs, model).select("doc_id", *measures, "base_failed", "kept", "content_share")
 
 
+def summarize_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a digest of the ascending ids of those that end there."""
+    trie = PrefixTrie(turns, conversations)
+    ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
+    pages = trie.ends().dropna().groupBy("node_id", F.expr(f"conv_id div {IDS_PER_PAGE} AS place"))
+    digests = joined_digests(pages.agg(ids.alias("piece")), "node_id", ",")
+    figures = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+    return trie.nodes().join(digests, "node_id", "left").select(*figures, _digest_or_of_nothing().alias("ends_sha256"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, by a model that has not seen the labels of the quarter that is `held_out`."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    scored = fit_toxicity_model(labelled_texts(docs, labels.where(~_is_held_out()))).predict(docs, TOXIC_FROM)
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def audit_repairs(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The faults and the cheapest repair of every conversation, with a digest of its repaired `role:text` lines."""
+    repair = ConversationRepair(turns, conversations)
+    lines = repair.turns().select(conversation_key(), F.expr("turn AS place"), F.expr("role || ':' || text AS piece"))
+    report = repair.report()
+    joined = report.select("*", conversation_key()).join(joined_digests(lines, "conv", "\n"), "conv", "left")
+    return joined.select(*report.columns, _digest_or_of_nothing().alias("repaired_sha256"))
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def _digest_or_of_nothing() -> Column:
+    return F.ifnull("sha256", _sha256(F.lit("")))
+
+
 def _sha256(content: Column) -> Column:
     return F.sha2(content, 256)

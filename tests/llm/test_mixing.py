@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from curvematch.llm import queries
-from curvematch.llm.mixing import Level, Mixture, word_count
+from curvematch.llm.columns import word_count
+from curvematch.llm.mixing import Level, Mixture
 from tests.limits import setting
 from tests.llm.corpus import (
     ODD_TEXTS,
