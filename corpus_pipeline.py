@@ -8,9 +8,10 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curvematch.llm.columns import word_count
 from curvematch.llm.exact_dedup import drop_exact_duplicates
 from curvematch.llm.language_id import fit_language_identifier
-from curvematch.llm.mixing import Mixture, word_count
+from curvematch.llm.mixing import Mixture
 from curvematch.llm.near_dedup import Similarity, drop_near_duplicates
 from curvematch.llm.queries import read_table, training_levels, with_token_ids
 from curvematch.llm.shuffles import transient_shuffles
