@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from curvematch.plans import submissions
 from curvematch.runtime import scratch_folder
 from curvematch.sources.tables import store
-from curvematch.sources.uploads import bad_lines, check_files, read_cells, read_uploads
+from curvematch.sources.upload_files import read_uploads
+from curvematch.sources.uploads import bad_lines, check_files, read_cells
 
 
 def validate_csv_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,20 +1,24 @@
 """Reading and writing CSV. All file contents are made up for the tests, many of them damaged on purpose."""
 
 import math
+import os
 from datetime import UTC, datetime
 from random import Random
 
 import pytest
 
-from curvematch import DataLoadError
+from curvematch import DataLoadError, analyse_submissions
 from curvematch.operators.ordering import with_row_ids
 from curvematch.plans.submissions import stray_files
 from curvematch.schemas import CSV_UPLOADS, doubles, schema
 from curvematch.sources.csv_files import FILE_ORDER, read_csv, write_csv
-from curvematch.sources.uploads import bad_lines, check_files, read_cells, read_uploads
+from curvematch.sources.upload_files import Uploads, read_uploads
+from curvematch.sources.uploads import bad_lines, check_files, read_cells
+from tests import brute_force
 from tests.brute_force import parse_csv
 from tests.frames import frame
-from tests.support import assert_rows, rows_of
+from tests.limits import setting
+from tests.support import assert_rows, largest_share, rows_of
 
 POINTS = schema(**doubles("x", "y"))
 
@@ -112,10 +116,59 @@ def test_random_text_is_validated_like_the_standard_parser_would(spark):
     texts = [random.choice(headers) + "".join(random.choices(pieces, k=random.randint(0, 6))) for _ in range(6000)]
     rows = [(number, 1, "test", datetime(2025, 1, 1, tzinfo=UTC), text) for number, text in enumerate(texts)]
     files = [parse_csv(dict(zip(CSV_UPLOADS.names, row, strict=True))) for row in rows]
-    uploads = frame(spark, rows, CSV_UPLOADS)
+    uploads = Uploads(frame(spark, rows, CSV_UPLOADS))
     assert_rows(
         check_files(uploads).select("file_id", "status", "n_rows", "header"),
         [(number, file.status, file.n_rows, file.header) for number, file in enumerate(files)],
     )
     faulty = [(number, file) for number, file in enumerate(files) if file.status in ("ragged", "not_numeric")]
     assert_rows(bad_lines(uploads), [(number, *fault) for number, file in faulty for fault in file.faults])
+
+
+def assert_read_in_ranges_as_if_whole(spark, folder, texts, range_bytes):
+    """Each text is the point file of one submission. Returns the uploads as read from the folder."""
+    for number, text in enumerate(texts):
+        (folder / str(number)).mkdir(parents=True)
+        (folder / str(number) / "test.csv").write_bytes(text.encode())
+    whole = [parse_csv({"kind": "test", "content": text}) for text in texts]
+    with setting(spark, "spark.sql.files.maxPartitionBytes", str(range_bytes)):
+        uploads = read_uploads(spark, str(folder))
+    assert_rows(
+        check_files(uploads).select("submission_id", "status", "n_rows", "n_columns"),
+        [(number, file.status, file.n_rows, len(file.header)) for number, file in enumerate(whole)],
+    )
+    faults = uploads.files.select("file_id", "submission_id").join(bad_lines(uploads), "file_id").drop("file_id")
+    faulty = [(number, file) for number, file in enumerate(whole) if file.status in ("ragged", "not_numeric")]
+    assert_rows(faults, [(number, *fault) for number, file in faulty for fault in file.faults])
+    return uploads
+
+
+def test_odd_line_ends_get_the_same_verdict_wherever_the_ranges_end(spark, tmp_path):
+    random = Random(1)
+    pieces = ["1,2", "1,2", ",", "é", "\n", "\n", "\r\n", "\r\n", "\r", '"']
+    headers = ["x,y\n", "\ufeffy,x\r\n", "\r\n\n\n\r\n\r\n\n\nx,y\n", "\ufeff\nx,y\n"]
+    texts = [random.choice(headers) + "".join(random.choices(pieces, k=random.randint(0, 6))) for _ in range(20)]
+    texts += ["\r", "\n\r", "\ufeff", "x,y\r", "x,y\n1,2\r", "\ufeffx,y\n1,2\r", "x,y\n1,2\n\r", "x,y\n\r\r\n1,2"]
+    assert_read_in_ranges_as_if_whole(spark, tmp_path / "an upload folder", texts, 9)
+
+
+def test_one_large_file_is_read_by_many_tasks_with_the_same_row_numbers(spark, tmp_path, many_tasks):
+    lines = [f"{-row},{row}" + ("\r\n\n" if row % 7 else "\n") for row in range(1, 6_001)]
+    damaged = [line if row % 999 else f"{line.strip()}?\n" for row, line in enumerate(lines, 1)]
+    texts = ["y,x\n" + "".join(lines), "x,y\n" + "".join(damaged)]
+    uploads = assert_read_in_ranges_as_if_whole(spark, tmp_path, texts, 8_000)
+    cells = read_cells(uploads)
+    assert_rows(cells.select("row_no", "x", "y"), [(row, row, -row) for row in range(1, 6_001)])
+    assert uploads.ranges.count() > 16 and largest_share(cells) < 0.4
+
+
+def test_a_folder_of_submissions_is_analysed_like_their_table(spark, awkward_folder, tmp_path):
+    files = sorted(brute_force.records(awkward_folder, "csv_uploads"), key=lambda f: (f["received_at"], f["file_id"]))
+    for second, file in enumerate(files):
+        path = tmp_path / "in" / str(file["submission_id"]) / f"{file['kind']}-{second}.csv"
+        if file["kind"].islower():
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes((file["content"] or "").encode())
+            os.utime(path, (second, second))
+    results = analyse_submissions(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert_rows(results, brute_force.analyse_submissions(brute_force.read_csv_files(awkward_folder)))
