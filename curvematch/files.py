@@ -17,12 +17,13 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def entries(self) -> list[str]:
-        """The names of the files and folders directly inside."""
-        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which is the same however the path was spelled."""
+        return self._system.makeQualified(self._path).toString()
 
-    def n_bytes(self) -> int:
-        return self._system.getContentSummary(self._path).getLength()
+    def entries(self) -> list[str]:
+        """The names of the files and folders directly inside; none if there is no such folder."""
+        return [status.getPath().getName() for status in self._system.listStatus(self._path)] if self.exists() else []
 
     def n_files(self) -> int:
         """The number of files at any depth inside."""

@@ -49,8 +49,7 @@ class Nearest:
 def with_run_bands(points: DataFrame, model: Model) -> DataFrame:
     """Add the run's `catalogue_id`, and the slot and largest deviation of every band."""
     require_columns(points, [*model.keys, "x", "y"], "test_points")
-    points = points.withColumns(without_nan("x", "y"))
-    return join_per_key(points, model.side_by_side(), model.keys, "left", spread_by=["x", "y"])
+    return model.attach_bands(points.withColumns(without_nan("x", "y")))
 
 
 def of_runs(points: DataFrame, runs: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -104,8 +103,7 @@ def points_for_curve(points: DataFrame, model: Model, name: str) -> DataFrame:
 
 def point_lookup(points: DataFrame, model: Model, factor: float = TOLERANCE_FACTOR) -> DataFrame:
     """The comparison behind each label: one row per point on the grid and series with a chosen curve."""
-    modelled = join_per_key(points.select(*POINT_COLUMNS), model.listed("max_dev"), ["run_id"], spread_by=["point_id"])
-    located = model.catalogue.lookup(modelled, "inner")
+    located = model.catalogue.lookup(model.attach_winners(points.select(*POINT_COLUMNS)), "inner")
     distance = F.abs(residual("y", value_in("slot")))
     threshold = F.col("max_dev") * factor
     return located.select("point_id", "y", "curves", F.inline("series")).select(

@@ -5,12 +5,14 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from curvematch.functions.numeric import canonical, nan_to_null
 from curvematch.functions.sql_text import quoted, string_array
 from curvematch.operators.skew import cut_into_tiles, gather, with_block_counts, with_salt
-from curvematch.runtime import materialize
+from curvematch.runtime import materialize, scratch_folder
 from curvematch.schemas import CANDIDATES, require_columns
+from curvematch.sources.lookups import BucketedLookup
 
 # The most catalogue values (64 MB) that are held as a hash table, whether broadcast or in one task.
 MAX_HASHED_VALUES = 8_000_000
@@ -51,6 +53,22 @@ class Catalogue:
         )
         return cls(grid, tuple(names), _join_hint(sheets, len(names)))
 
+    @staticmethod
+    def from_buckets(buckets: BucketedLookup, names: Sequence[str]) -> "Catalogue":
+        """The catalogues that `bucketed` has stored."""
+        return _BucketedCatalogue(buckets.rows().drop("_position"), tuple(names), "merge", buckets)
+
+    def bucketed(self, location: str, n_copies: int = 1, n_buckets: int | None = None) -> "Catalogue":
+        """The same catalogues, stored in the new folder `location` so that no `lookup` shuffles the grid."""
+        grid, keys = self.grid.withColumn("_position", _position("x")), ["catalogue_id", "_position"]
+        return self.from_buckets(BucketedLookup.write(grid, location, keys, n_copies, n_buckets), self.names)
+
+    def prepared(self) -> "Catalogue":
+        """The same catalogues in the form that suits lookups by batch after batch."""
+        if self.join_hint == "broadcast":
+            return self.materialized()
+        return self.bucketed(scratch_folder(self.grid.sparkSession, "grid"))
+
     def materialized(self) -> "Catalogue":
         """The same catalogues computed once, for jobs that look them up again and again."""
         return replace(self, grid=materialize(self.grid))
@@ -102,11 +120,32 @@ class Catalogue:
         return F.expr(f"CAST(nullif(array_position({string_array(self.names)}, {name}), 0) - 1 AS int)")
 
 
+@dataclass(frozen=True)
+class _BucketedCatalogue(Catalogue):
+    buckets: BucketedLookup
+
+    def lookup(self, rows: DataFrame, how: str = "left", at: str = "x", into: str = "curves") -> DataFrame:
+        values = replace(self.buckets, copies=self.buckets.copies.drop("x").withColumnRenamed("curves", into))
+        return values.join(rows.withColumn("_position", _position(at)), how, _numbers_of(rows)).drop("_position")
+
+    def prepared(self) -> Catalogue:
+        return self
+
+
 def value_in(slot: Column | str, curves: str = "curves") -> Column:
     """One candidate's value out of a looked-up array; null if it is missing."""
     return nan_to_null(F.get(curves, slot))
 
 
+def _position(x: str) -> Column:
+    """An integer that stands for x exactly, since the hash is one to one on a single 64-bit value."""
+    return F.when(F.isnotnull(x), F.xxhash64(F.col(x).cast("double") + 0.0))
+
+
+def _numbers_of(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+
+
 def _join_hint(sheets: DataFrame, n_candidates: int) -> str:
     """Spark takes an array for one value when it estimates sizes, so the rows are counted instead.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curvematch.functions.sql_text import double
 from curvematch.operators.catalogue import Catalogue
+from curvematch.operators.skew import join_per_key
 from curvematch.runtime import materialize, run_together
 from curvematch.schemas import BIGINT, DOUBLE, INT, SERIES, STRING, require_columns, schema
 
@@ -88,10 +89,18 @@ class Model:
         ]
         return slotted.groupBy(*self.keys).agg(F.max("catalogue_id").alias("catalogue_id"), *columns)
 
+    def attach_bands(self, points: DataFrame) -> DataFrame:
+        """Give every point its run's row of `side_by_side`, or nulls."""
+        return join_per_key(points, self.side_by_side(), self.keys, "left", spread_by=["x", "y"])
+
+    def attach_winners(self, points: DataFrame) -> DataFrame:
+        """Keep the points whose run has a winner, and add its `listed` series with their largest deviations."""
+        return join_per_key(points, self.listed("max_dev"), self.keys, spread_by=["point_id"])
+
     def prepared(self) -> "Model":
         """The same model with both of its lookups computed once, for labelling batch after batch."""
         spark = self.rows.sparkSession
-        catalogue, bands = run_together(spark, self.catalogue.materialized, lambda: materialize(self.side_by_side()))
+        catalogue, bands = run_together(spark, self.catalogue.prepared, lambda: materialize(self.side_by_side()))
         return _PreparedModel(self.rows, catalogue, self.n_series, self.keys, stored_bands=bands)
 
 

@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from curvematch.functions.sql_text import quoted
-from curvematch.runtime import fits_broadcast, list_exceptions, union_all
+from curvematch.runtime import fits_broadcast, list_exceptions, scratch_folder, union_all
+from curvematch.sources.lookups import BucketedLookup
 
 # A key with more rows than this is handled in several parts.
 ROWS_PER_PART = 25_000
 
+# The heavy keys of a stream are not known beforehand, so every key is ready to be handled in this many parts.
+COPIES_PER_KEY = 32
+
 # How much each row of a side counts towards the size of a block.
 Weight = Callable[[DataFrame], Column]
 
@@ -43,10 +47,14 @@ def join_per_key(
 
     If the lookup is too large to broadcast, the rows of each heavy key are salted by a hash of `spread_by`,
     and only those keys' lookup rows are copied. Finding them takes one more pass over the keys of `rows`.
+    For a stream, such a lookup is stored once in salted buckets instead, so that no batch shuffles it.
     """
     keys = list(keys)
-    if rows.isStreaming or fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
+    if rows.isStreaming:
+        stored = BucketedLookup.write(lookup, scratch_folder(lookup.sparkSession, "lookup"), keys, COPIES_PER_KEY)
+        return stored.join(rows, how, spread_by)
     heavy = _heavy_keys(rows, keys)
     if heavy is None:
         return rows.join(lookup, keys, how)
