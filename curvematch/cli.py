@@ -3,19 +3,23 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from curvematch.errors import ConfigurationError, DataLoadError, TableError
+from curvematch.errors import ConfigurationError, DataLoadError, StatementError, TableError
 from curvematch.operators.assignment import assign_points
 from curvematch.operators.reports import label_counts
-from curvematch.plans.analysis import AnalysisStore, analyse_tables
+from curvematch.plans.analysis import AnalysisInputs, AnalysisStore, analyse_tables
+from curvematch.plans.archiving import archive_idle_runs
 from curvematch.plans.csv_analysis import analyse_csv_folders, analyse_files
+from curvematch.plans.exports import export_analysis
+from curvematch.plans.loads import add_load
 from curvematch.plans.publishing import PAGES, fetch_run, publish_analysis
 from curvematch.plans.submissions import analyse_submissions
 from curvematch.runtime import build_session
-from curvematch.sources.inputs import read_input
+from curvematch.sources.inputs import read_input, read_inputs
 from curvematch.sources.tables import store
 
 _OUTPUT = "where the analysis keeps its tables"
@@ -26,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     command = options.pop("command")
     try:
         command(SparkSession.getActiveSession() or build_session(), **options)
-    except (DataLoadError, TableError, ConfigurationError, AnalysisException) as error:
+    except (DataLoadError, TableError, StatementError, ConfigurationError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -53,6 +57,35 @@ def _analyse_uploads(spark: SparkSession, source: str, output: str) -> None:
     _print_figures(analyse_submissions(spark, source, output).agg(*label_counts()).first().asDict())
 
 
+def _load(spark: SparkSession, output: str, folder: str, number: int) -> None:
+    """Add a load of training rows and points to a stored analysis, or begin one with it."""
+    analysis = AnalysisStore(spark, output)
+    add_load(AnalysisInputs(*read_inputs(spark, folder, *AnalysisInputs._fields)), analysis, number)
+    _print_figures(analysis.report()._asdict())
+
+
+def _export(spark: SparkSession, output: str, location: str) -> None:
+    """Write the tables of a stored analysis as plain Parquet folders."""
+    export_analysis(AnalysisStore(spark, output), location)
+
+
+def _register(spark: SparkSession, output: str, database: str) -> None:
+    """Enter the tables of a stored analysis in the catalog that Spark is configured with."""
+    AnalysisStore(spark, output).register_tables(database)
+
+
+def _archive(spark: SparkSession, output: str, archive: str, cutoff: datetime) -> None:
+    """Move idle runs to an archive, and list the folders of replaced rows that are then safe to remove."""
+    for folder in archive_idle_runs(spark, output, archive, cutoff.replace(tzinfo=cutoff.tzinfo or UTC)):
+        print(folder)
+
+
+def _replaced(spark: SparkSession, output: str) -> None:
+    """List the folders of replaced rows, which are safe to remove while no job writes to the analysis."""
+    for folder in AnalysisStore(spark, output).retire():
+        print(folder)
+
+
 def _label(spark: SparkSession, output: str, folder: str, labels: str) -> None:
     """Label further points with the model of a stored analysis."""
     labelled = assign_points(read_input(spark, folder, "test_points"), AnalysisStore(spark, output).model())
@@ -99,6 +132,13 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("--job-id", help="give the same id again to resume an interrupted analysis")
     add("analyse-folders", _analyse_folders, folder="holds fit_runs", **sheets, output="table of labelled points")
     add("analyse-uploads", _analyse_uploads, source="holds csv_uploads, or <id>/<kind>.csv files", output=_OUTPUT)
+    load = add("load", _load, output=_OUTPUT, folder="holds the load's input tables")
+    load.add_argument("number", type=int, help="a load whose number is known changes nothing")
+    add("export", _export, output=_OUTPUT, location="gets one folder per table")
+    add("register", _register, output=_OUTPUT, database="is created if it is absent")
+    archive = add("archive", _archive, output=_OUTPUT, archive="where the archive keeps its tables")
+    archive.add_argument("cutoff", type=datetime.fromisoformat, help="an ISO time, by default in UTC")
+    add("replaced", _replaced, output=_OUTPUT)
     add("label", _label, output=_OUTPUT, folder="holds test_points", labels="table of labelled points")
     add("sql", _sql, output=_OUTPUT, query="the SQL text").add_argument("--rows", type=int, default=20, help="to show")
     add("publish", _publish, output=_OUTPUT)

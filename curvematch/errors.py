@@ -11,3 +11,7 @@ class TableError(Exception):
 
 class ConfigurationError(Exception):
     """The Spark session lacks a setting that the job cannot run safely without."""
+
+
+class StatementError(Exception):
+    """An SQL statement was refused, before it ran, because it could change something."""

@@ -3,35 +3,65 @@
 import logging
 import uuid
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvematch.errors import DataLoadError, TableError
+from curvematch.functions.numeric import TOLERANCE_FACTOR
 from curvematch.functions.sql_text import quoted
-from curvematch.operators.assignment import POINT_COLUMNS, assign_points
+from curvematch.operators.assignment import LABEL_COLUMNS, assign_points
 from curvematch.operators.catalogue import Catalogue
 from curvematch.operators.model import MODEL_SCHEMA, Model
 from curvematch.operators.ordering import with_row_ids
 from curvematch.operators.reports import label_counts
 from curvematch.operators.selection import FitInputs, select_best_fit
-from curvematch.runtime import run_together
-from curvematch.schemas import BIGINT, CANDIDATES, FIT_RUNS, SERIES, STRING, doubles, schema
+from curvematch.runtime import run_together, union_all
+from curvematch.schemas import (
+    BIGINT,
+    BOOLEAN,
+    CANDIDATES,
+    INPUT_SCHEMAS,
+    INT,
+    SERIES,
+    STRING,
+    TIMESTAMP,
+    doubles,
+    require_columns,
+    schema,
+)
+from curvematch.sources.catalog import CatalogTable
 from curvematch.sources.commits import Commits
 from curvematch.sources.inputs import read_input, require_rows
+from curvematch.sources.statements import require_read_only
 from curvematch.sources.tables import Layout, Stamp, Table
 
 logger = logging.getLogger(__name__)
 
 STORED_SCHEMAS = {
-    "fit_runs": FIT_RUNS,
+    "fit_runs": schema(run_id=BIGINT, catalogue_id=BIGINT, opened_at=TIMESTAMP),
     "training_data": schema(id=BIGINT, run_id=BIGINT, **doubles("x", *SERIES)),
     "ideal_functions": schema(id=BIGINT, catalogue_id=BIGINT, **doubles("x", *CANDIDATES)),
     "model": MODEL_SCHEMA,
     "test_results": schema(id=BIGINT, run_id=BIGINT, **doubles("x", "y", "delta_y"), ideal_func_no=STRING),
 }
 
+NUMBERED_TABLES = ("training_data", "ideal_functions", "test_results")
+
+LOAD_TOTALS = ("n_training_rows", "n_winners", "n_points", "n_matched", "n_relabelled")
+
+# What an analysis records about itself. These are published in the same step as its rows.
+RECORD_SCHEMAS = {
+    "run_activity": schema(run_id=BIGINT, last_active_at=TIMESTAMP, is_archived=BOOLEAN),
+    "load_log": schema(
+        load_no=INT, run_id=BIGINT, **dict.fromkeys(LOAD_TOTALS, BIGINT), last_training_id=BIGINT, last_point_id=BIGINT
+    ),
+}
+
+_SCHEMAS = STORED_SCHEMAS | RECORD_SCHEMAS
+
 # Input columns that say where a row stands or when it came. They are accepted, though they are not stored.
 BOOKKEEPING_COLUMNS = ("row_id", "point_id", "measured_at", "received_at")
 
@@ -53,6 +83,31 @@ class AnalysisInputs(NamedTuple):
     def for_fit(self) -> FitInputs:
         return FitInputs(self.fit_runs, self.training_data, Catalogue.from_sheets(self.ideal_functions))
 
+    def require_storable(self) -> None:
+        """Raise `DataLoadError` for a missing column, or a further series or candidate, which would be dropped."""
+        for name, rows in self._asdict().items():
+            require_columns(rows, INPUT_SCHEMAS[name].names, name)
+        for name, rows in zip(NUMBERED_TABLES, self[1:], strict=True):
+            extra = [column for column in rows.columns if column not in (*_SCHEMAS[name].names, *BOOKKEEPING_COLUMNS)]
+            if extra:
+                raise DataLoadError(f"the input of {name} has columns that its table lacks: {', '.join(extra)}")
+
+    def stored_form(self, table: str) -> DataFrame:
+        """What these inputs put into a stored table, numbered in input order. Points have no labels yet."""
+        match table:
+            case "fit_runs":
+                return self.fit_runs.select(*(name for name in _SCHEMAS[table].names if name in self.fit_runs.columns))
+            case "training_data":
+                return _numbered(self.training_data, "row_id", "run_id", SERIES)
+            case "ideal_functions":
+                return _numbered(self.ideal_functions, "row_id", "catalogue_id", CANDIDATES)
+            case "test_results":
+                return _numbered(self.test_points, "point_id", "run_id", ("y",))
+            case "run_activity":
+                arrivals = [_events(rows, "received_at") for rows in (self.training_data, self.test_points)]
+                return last_activity(union_all([_events(self.fit_runs, "opened_at"), *arrivals]))
+        raise KeyError(table)
+
 
 class AnalysisReport(NamedTuple):
     """The rows written to each table, and how many points were matched."""
@@ -76,16 +131,27 @@ class AnalysisStore:
         self.output = output
         self._release = release
         self._releases = Commits(spark, f"{output}/releases")
+        self._registrations = Commits(spark, f"{output}/named/databases")
 
     def table(self, name: str, layout: Layout | None = None) -> Table:
         """A table to write to."""
-        return Table(self.spark, f"{self.output}/{name}", STORED_SCHEMAS[name], layout)
+        counts = label_counts() if name == "test_results" else [F.expr("count(*) AS n_rows")]
+        return Table(self.spark, f"{self.output}/{name}", _SCHEMAS[name], layout, counts)
 
     def publish(self) -> None:
-        """Show readers the tables as they are now, all in one step."""
-        versions, latest = {name: self.table(name).version() for name in STORED_SCHEMAS}, self._releases.latest()
+        """Show readers the tables as they are now, all in one step. Those in the catalog then follow."""
+        versions, latest = {name: self.table(name).version() for name in _SCHEMAS}, self._releases.latest()
         if not latest or self._releases.read(latest) != versions:
             self._releases.write(latest + 1, versions)
+        for database in self._databases():
+            if any(table.is_registered() for table in self._catalog_tables(database).values()):
+                AnalysisStore(self.spark, self.output).register_tables(database)
+
+    def rewind(self) -> None:
+        """Discard what unfinished jobs have written, so that the next write builds on the published rows."""
+        published = self._releases.read(latest) if (latest := self._releases.latest()) else {}
+        for name in _SCHEMAS:
+            self.table(name).restore(published.get(name, 0))
 
     def pinned(self) -> "AnalysisStore":
         """The analysis as it is published now, whatever follows. Raises `TableError` if none has finished."""
@@ -97,10 +163,19 @@ class AnalysisStore:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read(self._versions()[name])
 
-    def retire(self) -> None:
-        """Remove from storage the rows that this process wrote and that a later analysis has replaced."""
-        for name, version in AnalysisStore(self.spark, self.output)._versions().items():
-            self.table(name).retire(version)
+    def edition(self, name: str) -> str:
+        """A text that changes whenever the published rows of the table may have."""
+        return self.table(name).edition(self._versions()[name])
+
+    def retire(self) -> list[str]:
+        """Remove from storage the rows that a later analysis has replaced, as far as this process wrote them.
+
+        Returns the folders of replaced rows that other processes wrote, and logs a warning about them. Nothing reads
+        those any more, so the caller or a retention job may remove them.
+        """
+        versions = AnalysisStore(self.spark, self.output)._versions()
+        left = [folder for name, version in versions.items() for folder in self.table(name).retire(version)]
+        return left + [folder for name in NUMBERED_TABLES for folder in self._named_copy(name).retire()]
 
     def fit_inputs(self) -> FitInputs:
         """The stored inputs, with their ids as `row_id`."""
@@ -119,25 +194,54 @@ class AnalysisStore:
     def register_views(self) -> None:
         """Make the published tables readable by name in the session. Call it again to see a later analysis."""
         published = self.pinned()
-        for name in STORED_SCHEMAS:
-            published.read(name).createOrReplaceTempView(name)
+        for name, columns in _SCHEMAS.items():
+            # Spark would let an INSERT through a view that is a bare scan.
+            published.read(name).select(*columns.names).createOrReplaceTempView(name)
+
+    def register_tables(self, database: str | None = None) -> None:
+        """Enter the `NUMBERED_TABLES` in the catalog, with statistics, by default in the current database.
+
+        They are ordinary external Parquet tables, for every session and tool that shares the catalog, and they follow
+        each later analysis that is published through it. Since anyone may write to such a table, each rests on a copy
+        of its rows. Raises `TableError`, and changes nothing, if one of the names belongs to another table.
+        """
+        database, published = database or self.spark.catalog.currentDatabase(), self.pinned()
+        tables = self._catalog_tables(database)
+        for table in tables.values():
+            table.require_available()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+        if database not in self._databases():
+            self._registrations.write(self._registrations.latest() + 1, {"names": [*self._databases(), database]})
+
+        def copy(name: str) -> None:
+            self._named_copy(name).replace(published.read(name), Stamp(f"version {published._versions()[name]}"))
+
+        def enter(name: str) -> None:
+            (folder,) = self._named_copy(name).folders()
+            tables[name].point_at(folder, _SCHEMAS[name], ["id", owner_of(name), "x"])
+
+        for step in (copy, enter):
+            run_together(self.spark, *(partial(step, name) for name in tables))
 
     def sql(self, text: str) -> DataFrame:
-        """Run a statement, such as a query, DESCRIBE or EXPLAIN, in which the stored tables go by their names.
+        """Run a query, or DESCRIBE, EXPLAIN or SHOW, in which the stored tables go by their names.
 
-        It runs in a session of its own with the same settings, so the caller's views are left alone.
+        Any other statement raises a `StatementError` and does not run. The session is one of its own with the same
+        settings, so the caller's views are left alone.
         """
         session = self.spark.newSession()
         for name, value in self.spark.conf.getAll.items():
             if session.conf.isModifiable(name):
                 session.conf.set(name, value)
+        require_read_only(session, text)
         AnalysisStore(session, self.output, self._release).register_views()
         return session.sql(text)
 
     def report(self) -> AnalysisReport:
-        training, sheets, results = map(self.pinned().read, ("training_data", "ideal_functions", "test_results"))
-        *sizes, points = run_together(self.spark, training.count, sheets.count, results.agg(*label_counts()).first)
-        return AnalysisReport(*sizes, *points)
+        """The counts that were observed while the published tables were written."""
+        versions = self._versions()
+        training, sheets, results = (self.table(name).counts(versions[name]) for name in NUMBERED_TABLES)
+        return AnalysisReport(training["n_rows"], sheets["n_rows"], **results)
 
     def run_totals(self) -> DataFrame:
         """Per run, what the stored tables hold for it."""
@@ -152,7 +256,17 @@ class AnalysisStore:
         return totals.fillna(0, ["n_training_rows", "n_winners", "n_points", "n_matched"])
 
     def _versions(self) -> dict[str, int]:
-        return self._releases.read(self.pinned()._release)
+        return dict.fromkeys(_SCHEMAS, 0) | self._releases.read(self.pinned()._release)
+
+    def _databases(self) -> list[str]:
+        """Where the tables have been registered, in whichever catalog."""
+        return self._registrations.read(latest)["names"] if (latest := self._registrations.latest()) else []
+
+    def _catalog_tables(self, database: str) -> dict[str, CatalogTable]:
+        return {name: CatalogTable(self.spark, database, name, self.output) for name in NUMBERED_TABLES}
+
+    def _named_copy(self, name: str) -> Table:
+        return Table(self.spark, f"{self.output}/named/{name}", _SCHEMAS[name])
 
 
 def analyse_tables(spark: SparkSession, folder: str, output: str, job_id: str | None = None) -> AnalysisReport:
@@ -167,34 +281,33 @@ def analyse_tables(spark: SparkSession, folder: str, output: str, job_id: str |
     return report
 
 
-def run_analysis(inputs: AnalysisInputs, store: AnalysisStore, job_id: str | None = None) -> None:
-    for written in analysis_stages(inputs, store, job_id):
+def run_analysis(
+    inputs: AnalysisInputs, store: AnalysisStore, job_id: str | None = None, factor: float = TOLERANCE_FACTOR
+) -> None:
+    for written in analysis_stages(inputs, store, job_id, factor):
         logger.info("stored: %s", ", ".join(written) or "nothing, this stage was already finished")
 
 
-def analysis_stages(inputs: AnalysisInputs, store: AnalysisStore, job_id: str | None = None) -> Iterator[list[str]]:
+def analysis_stages(
+    inputs: AnalysisInputs, store: AnalysisStore, job_id: str | None = None, factor: float = TOLERANCE_FACTOR
+) -> Iterator[list[str]]:
     """Run the analysis stage by stage, yielding after each the names of the tables that it wrote.
 
     Every table records the job that last replaced it, in the same step that commits its rows. That is the
     durable record of finished work: a table that already holds this job's outcome is skipped. Readers see nothing
     of the job until the last stage has ended.
     """
-    _refuse_extra_columns(inputs)
+    inputs.require_storable()
     stamp = Stamp(job_id or uuid.uuid4().hex)
-    tables = {name: store.table(name).create() for name in STORED_SCHEMAS}
+    tables = {name: store.table(name).create() for name in (*STORED_SCHEMAS, "run_activity")}
     fit_inputs = inputs.for_fit()
 
     def results() -> DataFrame:
-        points = with_row_ids(inputs.test_points.select(*POINT_COLUMNS), "point_id").drop("point_id")
-        return assign_points(points, fit_inputs.model_of(tables["model"].read()))
+        return assign_points(inputs.stored_form("test_results"), fit_inputs.model_of(tables["model"].read()), factor)
 
+    given = ("fit_runs", "training_data", "ideal_functions", "run_activity")
     stages = [
-        {
-            "fit_runs": lambda: inputs.fit_runs.select(*FIT_RUNS.names),
-            "training_data": lambda: _numbered(inputs.training_data, "run_id", SERIES),
-            "ideal_functions": lambda: _numbered(inputs.ideal_functions, "catalogue_id", CANDIDATES),
-            "model": lambda: select_best_fit(fit_inputs),
-        },
+        {name: partial(inputs.stored_form, name) for name in given} | {"model": lambda: select_best_fit(fit_inputs)},
         {"test_results": results},
     ]
     for stage in stages:
@@ -202,19 +315,36 @@ def analysis_stages(inputs: AnalysisInputs, store: AnalysisStore, job_id: str |
         writes = [lambda name=name, rows=rows: tables[name].replace(rows(), stamp) for name, rows in pending.items()]
         run_together(store.spark, *writes)
         if stage is stages[-1]:
+            store.table("load_log").restore(0)
             store.publish()
         yield list(pending)
 
 
-def _refuse_extra_columns(inputs: AnalysisInputs) -> None:
-    """A further series or candidate would otherwise be dropped without a word."""
-    sources = (inputs.training_data, inputs.ideal_functions, inputs.test_points)
-    for name, rows in zip(("training_data", "ideal_functions", "test_results"), sources, strict=True):
-        extra = [column for column in rows.columns if column not in (*STORED_SCHEMAS[name].names, *BOOKKEEPING_COLUMNS)]
-        if extra:
-            raise DataLoadError(f"the input of {name} has columns that its table lacks: {', '.join(extra)}")
+def relabel(store: AnalysisStore, factor: float) -> None:
+    """Label the stored points again with another tolerance factor. Nothing is fitted, and no other table changes."""
+    published = store.pinned()
+    store.rewind()
+    points = published.read("test_results").drop(*LABEL_COLUMNS)
+    store.table("test_results").replace(assign_points(points, published.model(), factor))
+    store.publish()
+
+
+def owner_of(table: str) -> str:
+    """The column that decides where a stored table's rows belong."""
+    return "catalogue_id" if table == "ideal_functions" else "run_id"
+
+
+def last_activity(events: DataFrame) -> DataFrame:
+    """Combine rows like those of `run_activity` into one per run. Its time is unknown if that of any row is."""
+    latest = F.expr("if(every(last_active_at IS NOT NULL), max(last_active_at), NULL) AS last_active_at")
+    return events.groupBy("run_id").agg(latest, F.expr("any(is_archived) AS is_archived"))
+
+
+def _events(rows: DataFrame, time: str) -> DataFrame:
+    instant = time if time in rows.columns else "NULL"
+    return rows.selectExpr("run_id", f"timestamp({instant}) AS last_active_at", "false AS is_archived")
 
 
-def _numbered(sheet: DataFrame, owner: str, curves: tuple[str, ...]) -> DataFrame:
+def _numbered(rows: DataFrame, order: str, owner: str, curves: tuple[str, ...]) -> DataFrame:
     values = [f"nanvl({quoted(name)}, NULL) AS {quoted(name)}" for name in ("x", *curves)]
-    return with_row_ids(sheet.selectExpr("row_id", owner, *values), "row_id").drop("row_id")
+    return with_row_ids(rows.selectExpr(order, owner, *values), order).drop(order)

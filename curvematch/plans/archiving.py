@@ -7,37 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvematch.operators.skew import join_per_key
-from curvematch.plans.analysis import STORED_SCHEMAS, AnalysisInputs, AnalysisStore
-from curvematch.runtime import materialize, run_together, union_all
-from curvematch.schemas import require_columns
-from curvematch.sources.tables import Table, by_id, store
+from curvematch.plans.analysis import STORED_SCHEMAS, AnalysisStore, owner_of
+from curvematch.runtime import materialize, run_together
+from curvematch.sources.tables import by_id
 
-ACTIVITY = "run_activity"
 
-
-def owner_of(table: str) -> str:
-    """The column that decides where a stored table's rows belong."""
-    return "catalogue_id" if table == "ideal_functions" else "run_id"
-
-
-def record_activity(inputs: AnalysisInputs, output: str) -> None:
-    """Store beside an analysis when each run was opened or last received a reading or a point, whichever is later."""
-    times = {"fit_runs": "opened_at", "training_data": "received_at", "test_points": "received_at"}
-    events = union_all(
-        require_columns(getattr(inputs, name), [time], name).select("run_id", F.col(time).alias("active_at"))
-        for name, time in times.items()
-    )
-    store(events.groupBy("run_id").agg(F.max("active_at").alias("last_active_at")), f"{output}/{ACTIVITY}")
-
-
-def archive_idle_runs(spark: SparkSession, live: str, archive: str, cutoff: datetime) -> None:
+def archive_idle_runs(spark: SparkSession, live: str, archive: str, cutoff: datetime) -> list[str]:
     """Move the runs that were last active before `cutoff`, with their ids, models and labels unchanged.
 
-    Their catalogues are archived too, and also stay live if a remaining run uses them. The archive is published
-    before anything leaves the live tables, so a stop loses no row, and a rerun finishes the move.
+    Their catalogues are archived too, and also stay live if a remaining run uses them. A run whose inputs had no
+    times is never idle. The archive is published before anything leaves the live tables, so a stop loses no row, and
+    a rerun finishes the move. Returns the folders of replaced rows that `AnalysisStore.retire` had to leave.
     """
     source, target = AnalysisStore(spark, live).pinned(), AnalysisStore(spark, archive)
-    quiet = Table(spark, f"{live}/{ACTIVITY}").read().where(F.col("last_active_at") < cutoff)
+    quiet = source.read("run_activity").where(F.col("last_active_at") < cutoff)
     idle = materialize(source.read("fit_runs").join(quiet, "run_id", "left_semi"))
     in_use = source.read("fit_runs").join(idle, "run_id", "left_anti").select("catalogue_id").distinct()
     moving = {"run_id": idle.select("run_id"), "catalogue_id": idle.select("catalogue_id").distinct()}
@@ -54,9 +37,14 @@ def archive_idle_runs(spark: SparkSession, live: str, archive: str, cutoff: date
     def remove(name: str) -> None:
         source.table(name).replace(rows_of(name, leaving, "left_anti"))
 
+    def mark() -> None:
+        marked = rows_of("run_activity", moving, "left_semi").withColumn("is_archived", F.lit(True))
+        source.table("run_activity").upsert(marked, ["run_id"])
+
     run_together(spark, *(partial(add, name) for name in STORED_SCHEMAS))
     target.publish()
     if not idle.isEmpty():
-        run_together(spark, *(partial(remove, name) for name in STORED_SCHEMAS))
+        source.rewind()
+        run_together(spark, mark, *(partial(remove, name) for name in STORED_SCHEMAS))
         source.publish()
-        source.retire()
+    return source.retire() + target.retire()

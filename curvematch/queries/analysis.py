@@ -1,29 +1,37 @@
 """The whole analysis on the typed tables, and questions put to its stored tables in SQL."""
 
+import uuid
+from collections.abc import Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curvematch.functions.numeric import TOLERANCE_FACTOR
+from curvematch.functions.sql_text import string
 from curvematch.operators.corrections import addressed, apply_corrections, standing
 from curvematch.operators.ordering import with_row_ids
-from curvematch.plans import archiving
+from curvematch.plans import archiving, exports
 from curvematch.plans.analysis import (
+    LOAD_TOTALS,
+    NUMBERED_TABLES,
     STORED_SCHEMAS,
     AnalysisInputs,
     AnalysisStore,
     analyse_tables,
     analysis_stages,
+    owner_of,
+    relabel,
     run_analysis,
 )
-from curvematch.queries.shared import LABELLED
+from curvematch.plans.loads import add_load
+from curvematch.queries.shared import INPUTS, LABELLED, clean, fit_sql, labels_sql, samples_sql
 from curvematch.runtime import materialize, scratch_folder, union_all
-from curvematch.schemas import CANDIDATES, STRING, TRAINING_DATA
-from curvematch.sources.inputs import read_input
-
-NUMBERED_TABLES = ("training_data", "ideal_functions", "test_results")
+from curvematch.schemas import CANDIDATES, SERIES, STRING, TRAINING_DATA
+from curvematch.sources.inputs import read_input, read_inputs
 
 IDLE_BEFORE = datetime(2025, 3, 24, tzinfo=UTC)
+FIRST_LOAD_BEFORE = datetime(2025, 3, 14, tzinfo=UTC)
 
 
 def analysis_from_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,15 +122,19 @@ FROM labelled JOIN fit_runs USING (run_id) WHERE delta_y IS NOT NULL GROUP BY AL
 
 
 def publish_named_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace an analysis by one on the corrected readings, and describe its columns by name in a new session."""
+    """Replace an analysis by one on the corrected readings, and describe its columns through the catalog."""
     inputs, store = AnalysisInputs.read(spark, folder), AnalysisStore(spark, scratch_folder(spark, "analysis"))
     run_analysis(inputs, store)
+    session, database = spark.newSession(), f"analysis_{uuid.uuid4().hex}"
+    session.sql(f"CREATE DATABASE {database} LOCATION {string(f'{store.output}/database')}")
+    session.catalog.setCurrentDatabase(database)
+    AnalysisStore(session, store.output).register_tables()
     corrections = addressed(read_input(spark, folder, "training_corrections"))
     corrected = materialize(standing(apply_corrections(inputs.training_data, corrections)))
     renumbered = with_row_ids(corrected, "correction_id", "row_id").withColumn("row_id", F.col("id"))
     run_analysis(inputs._replace(training_data=materialize(renumbered.select(*TRAINING_DATA.names))), store)
     store.retire()
-    return store.sql(" UNION ALL ".join(map(_column_listing, NUMBERED_TABLES)))
+    return session.sql(" UNION ALL ".join(map(_column_listing, NUMBERED_TABLES)))
 
 
 def _column_listing(table: str) -> str:
@@ -142,14 +154,93 @@ def archive_idle_runs(spark: SparkSession, folder: str, cutoff: datetime = IDLE_
     inputs = AnalysisInputs.read(spark, folder)
     places = {place: AnalysisStore(spark, scratch_folder(spark, place)) for place in ("live", "archive")}
     run_analysis(inputs, places["live"])
-    archiving.record_activity(inputs, places["live"].output)
     archiving.archive_idle_runs(spark, places["live"].output, places["archive"].output, cutoff)
-    rows = union_all(
-        store.read(name).withColumns({
-            "place": F.lit(place), "table_name": F.lit(name), "owner_id": F.col(archiving.owner_of(name))
-        })
+    tables = [
+        (name, store.read(name).withColumn("place", F.lit(place)))
         for place, store in places.items()
         for name in ("fit_runs", *NUMBERED_TABLES)
+    ]
+    return _list_by_owner(tables, ["place"])
+
+
+def export_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Export an analysis labelled with factor 1, then over it one labelled as usual, and list the plain files' rows."""
+    store, location = AnalysisStore(spark, scratch_folder(spark, "analysis")), scratch_folder(spark, "export")
+    run_analysis(AnalysisInputs.read(spark, folder), store, factor=1.0)
+    exports.export_analysis(store, location)
+    relabel(store, TOLERANCE_FACTOR)
+    exports.export_analysis(AnalysisStore(spark.newSession(), store.output), location)
+    tables = []
+    for name in exports.EXPORTED_TABLES:
+        rows = spark.read.parquet(f"{location}/{name}")
+        tables.append((name, rows.selectExpr("*", f"{' + '.join(f'int({c} IS NULL)' for c in rows.columns)} AS nulls")))
+    n_matched = "if(table_name = 'test_results', count(ideal_func_no), NULL) AS n_matched"
+    return _list_by_owner(tables, [], "sum(nulls) AS n_null", n_matched)
+
+
+def _list_by_owner(tables: Iterable[tuple[str, DataFrame]], keys: list[str], *more_figures: str) -> DataFrame:
+    rows = union_all(
+        rows.withColumns({"table_name": F.lit(name), "owner_id": F.col(owner_of(name))}) for name, rows in tables
     )
-    figures = ("count(*) AS n_rows", "min(id) AS min_id", "max(id) AS max_id")
-    return rows.groupBy("place", "table_name", "owner_id").agg(*map(F.expr, figures))
+    figures = ("count(*) AS n_rows", "min(id) AS min_id", "max(id) AS max_id", *more_figures)
+    return rows.groupBy(*keys, "table_name", "owner_id").agg(*map(F.expr, figures))
+
+
+def _nulls_sql(*columns: str) -> str:
+    return " + ".join(f"({clean(column)} IS NULL)::INT" for column in columns)
+
+
+EXPORTED_ROWS_SQL = f"""
+WITH {LABELLED},
+exported(table_name, owner_id, id, n_null, is_matched) AS (
+    SELECT 'fit_runs', run_id, NULL, {_nulls_sql("run_id", "catalogue_id", "opened_at")}, NULL FROM fit_runs
+    UNION ALL SELECT 'training_data', run_id, row_number() OVER (ORDER BY row_id),
+                     {_nulls_sql("run_id", "x", *SERIES)}, NULL FROM training_data
+    UNION ALL SELECT 'ideal_functions', catalogue_id, row_number() OVER (ORDER BY row_id),
+                     {_nulls_sql("catalogue_id", "x", *CANDIDATES)}, NULL FROM ideal_functions
+    UNION ALL SELECT 'test_results', run_id, row_number() OVER (ORDER BY point_id),
+                     {_nulls_sql("run_id", "x", "y", "delta_y", "ideal_func_no")}, delta_y IS NOT NULL FROM labelled)
+SELECT table_name, owner_id, count(*) AS n_rows, min(id) AS min_id, max(id) AS max_id, sum(n_null)::BIGINT AS n_null,
+       sum(is_matched::INT)::BIGINT AS n_matched
+FROM exported GROUP BY ALL"""
+
+
+def update_analysis(spark: SparkSession, folder: str, cutoff: datetime = FIRST_LOAD_BEFORE) -> DataFrame:
+    """Build an analysis from three loads, and return its log of what each left stored for every run in it.
+
+    The first brings what was received before `cutoff`, the second the other points, the third the other readings.
+    """
+    whole = AnalysisInputs(*read_inputs(spark, folder, *AnalysisInputs._fields))
+    store, early = AnalysisStore(spark, scratch_folder(spark, "analysis")), F.col("received_at") < cutoff
+    for load_no, (readings, points) in enumerate([(early, early), (F.lit(False), ~early), (~early, F.lit(False))], 1):
+        arrived = {"training_data": whole.training_data.where(readings), "test_points": whole.test_points.where(points)}
+        add_load(whole._replace(**arrived), store, load_no)
+    return store.read("load_log").select("load_no", "run_id", *LOAD_TOTALS)
+
+
+def _load_totals_sql(load_no: int, arrivals: str, training: str, winners: str, labelled: str, before: str) -> str:
+    """Each total is counted afresh from all rows so far; `before` has the labels of the earlier loads."""
+    same_run = "WHERE t.run_id IS NOT DISTINCT FROM r.run_id"
+    return f"""
+SELECT {load_no} AS load_no, run_id, (SELECT count(*) FROM {training} t {same_run}) AS n_training_rows,
+       (SELECT count(*) FROM {winners} t {same_run}) AS n_winners,
+       (SELECT count(*) FROM {labelled} t {same_run}) AS n_points,
+       (SELECT count(delta_y) FROM {labelled} t {same_run}) AS n_matched,
+       (SELECT count(*) FROM {labelled} t JOIN {before} b USING (point_id)
+        {same_run} AND t.ideal_func_no IS DISTINCT FROM b.ideal_func_no) AS n_relabelled
+FROM (SELECT DISTINCT run_id FROM {arrivals}) r"""
+
+
+_IS_EARLY = f"epoch(received_at) < {FIRST_LOAD_BEFORE.timestamp()}"
+
+LOAD_LOG_SQL = f"""
+WITH {INPUTS},
+early_rows AS (FROM training_data WHERE {_IS_EARLY}), late_rows AS (FROM training_data WHERE NOT {_IS_EARLY}),
+late_points AS (FROM points WHERE NOT {_IS_EARLY}),
+{samples_sql("early_samples", "early_rows")}, {fit_sql("early_", "early_samples")},
+{labels_sql("early_", "early_winners")}, {fit_sql("", "samples")}, {labels_sql("", "winners")},
+first_labelled AS (FROM early_labelled WHERE {_IS_EARLY}),
+first_arrivals AS (SELECT run_id FROM early_rows UNION SELECT run_id FROM first_labelled)
+{_load_totals_sql(1, "first_arrivals", "early_rows", "early_winners", "first_labelled", "first_labelled")}
+UNION ALL {_load_totals_sql(2, "late_points", "early_rows", "early_winners", "early_labelled", "first_labelled")}
+UNION ALL {_load_totals_sql(3, "late_rows", "training_data", "winners", "labelled", "early_labelled")}"""

@@ -6,12 +6,13 @@ folders that make up the table. A failed write therefore changes nothing, and a
 read earlier stays valid until `Table.retire` is called. A table has one writer at a time.
 """
 
+import logging
 import uuid
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,14 +22,13 @@ from curvematch.functions.numeric import floor_div
 from curvematch.functions.sql_text import quoted
 from curvematch.sources.commits import Commits
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_PARTITIONS = 256
 IDS_PER_STRIPE = 512
 
-# Partial rows are combined in storage once this many writes of similar size have piled up.
-WRITES_PER_FOLD = 8
-
-# By table location, the folders that this process has written and not removed. No others are ever removed.
-_own_folders: dict[str, set[str]] = defaultdict(set)
+# By table location, the folders under `data/` that this process has created. No others are ever removed.
+_own_writes: dict[str, set[str]] = defaultdict(set)
 
 
 class Stamp(NamedTuple):
@@ -39,22 +39,23 @@ class Stamp(NamedTuple):
 
 
 class Layout(NamedTuple):
-    """Rows go to partition `key` modulo `n_partitions`, and are sorted there so that a reader can skip most.
+    """Rows go to partition `key` modulo any `n_partitions`, and are sorted there so that a reader can skip most.
 
     A table remembers its number of partitions; the one given here applies when it is created or replaced.
     """
 
     key: Column
     order: tuple[str, ...]
-    n_partitions: int
+    n_partitions: int | None
 
 
 class _Commit(NamedTuple):
     version: int
     schema: StructType
-    n_partitions: int
+    n_partitions: int | None
     folders: list[str]
     stamp: Stamp | None
+    counts: dict[str, int] | None
 
 
 def by_id(name: str, n_partitions: int = DEFAULT_PARTITIONS) -> Layout:
@@ -62,25 +63,32 @@ def by_id(name: str, n_partitions: int = DEFAULT_PARTITIONS) -> Layout:
     return Layout(floor_div(name, IDS_PER_STRIPE), (name,), n_partitions)
 
 
-def by_day(day: Column | str, *order: str, n_partitions: int = DEFAULT_PARTITIONS) -> Layout:
-    """Partition by a date."""
-    return Layout(F.unix_date(day), order, n_partitions)
+def by_day(day: Column | str, *order: str) -> Layout:
+    """One partition per date, numbered in days from 1970, so the size of a partition does not grow with history."""
+    return Layout(F.unix_date(day), order, None)
 
 
 class Table:
     """A stored table at `location`.
 
     `schema` is needed only to create it. With a `layout`, such as `by_id` or `by_day`, a merge rewrites only
-    the partitions that its changes fall into.
+    the partitions that its changes fall into. `counts` are named aggregates that count rows; they are observed
+    while the rows are written.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: StructType | None = None, layout: Layout | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | None = None,
+        layout: Layout | None = None,
+        counts: Sequence[Column] = (),
     ):
         self.spark = spark
         self.location = location
         self._declared = schema
         self._layout = layout
+        self._counts = counts
         self._commits = Commits(spark, f"{location}/commits")
 
     def version(self) -> int:
@@ -98,6 +106,14 @@ class Table:
         """The folders that hold the current rows."""
         return [f"{self.location}/{folder}" for folder in self._at().folders]
 
+    def edition(self, version: int | None = None) -> str:
+        """A text that differs between any two writes of any tables, unless both left no files."""
+        return " ".join(self._at(version).folders)
+
+    def counts(self, version: int | None = None) -> dict[str, int]:
+        """The `counts` over all rows. These are read for it only after a merge, whose write saw just some of them."""
+        return self._at(version).counts or self.read(version).agg(*self._counts).first().asDict()
+
     def holds(self, stamp: Stamp | None) -> bool:
         """Whether the last write was this unit of work, or a later one of the same writer."""
         return _covers(self._at().stamp, stamp)
@@ -112,16 +128,29 @@ class Table:
         current = self._at()
         return self._scan(current.schema, self._folders_near(current, rows))
 
+    def read_from(self, first: int) -> DataFrame:
+        """The stored rows of the partitions numbered `first` or higher."""
+        current = self._at()
+        later = [folder for folder in current.folders if int(folder.partition("/_part=")[2] or first) >= first]
+        return self._scan(current.schema, later)
+
     def replace(self, rows: DataFrame, stamp: Stamp | None = None) -> None:
         """Make `rows` the table's whole contents. Like every write, it is skipped if `stamp` is held."""
         current = self._at()._replace(n_partitions=self._declared_partitions())
         if not _covers(current.stamp, stamp):
-            self._commit(current, self._write(current, rows), stamp)
+            written, counts = self._write(current, rows)
+            self._commit(current, written, stamp, counts)
+
+    def restore(self, version: int) -> None:
+        """Make the rows of an earlier `version` the current ones again; version 0 has none. No row is copied."""
+        current, earlier = self._at(), self._at(version)
+        if current.folders != earlier.folders:
+            self._commit(earlier._replace(version=current.version), earlier.folders, earlier.stamp, earlier.counts)
 
     def append(self, rows: DataFrame, stamp: Stamp | None = None) -> None:
         current = self._at()
         if not _covers(current.stamp, stamp):
-            self._commit(current, current.folders + self._write(current, rows), stamp)
+            self._rewrite(current, set(), lambda _: rows, stamp)
 
     def merge(self, changes: DataFrame, revise: Callable[[DataFrame], DataFrame], stamp: Stamp | None = None) -> None:
         """Replace the stored rows of the partitions that `changes` fall into by `revise(those rows)`."""
@@ -142,26 +171,45 @@ class Table:
 
         self.merge(scope, revise, stamp)
 
-    def retire(self, *kept_versions: int) -> None:
-        """Remove the superseded folders that this process wrote. DataFrames that were read from them stop working.
+    def free(self, *kept_versions: int) -> list[str]:
+        """Remove the folders that neither the current nor the `kept_versions` need, if this process wrote them.
 
-        Those of other processes are left to a retention job, which must keep the current `folders`.
+        DataFrames that were read from them stop working. Returns the other such folders, which are safe to remove.
         """
         needed = {folder for version in (None, *kept_versions) for folder in self._at(version).folders}
-        for folder in _own_folders[self.location] - needed:
-            Location(self.spark, f"{self.location}/{folder}").remove()
-            _own_folders[self.location].discard(folder)
-
-    def _declared_partitions(self) -> int:
+        partly_needed, left = {folder.partition("/_part=")[0] for folder in needed}, []
+        for write in sorted({f"data/{name}" for name in self._folder("data").entries()} - needed):
+            for folder in sorted(set(self._partitions_of(write)) - needed) if write in partly_needed else [write]:
+                if write in _own_writes[self.location]:
+                    self._folder(folder).remove()
+                else:
+                    left.append(f"{self.location}/{folder}")
+        _own_writes[self.location] &= partly_needed
+        return left
+
+    def retire(self, *kept_versions: int) -> list[str]:
+        """Like `free`, with a warning if any folders are left."""
+        if left := self.free(*kept_versions):
+            logger.warning("%d folders of replaced rows are from another process and stay: %s", len(left), left)
+        return left
+
+    def _folder(self, name: str) -> Location:
+        return Location(self.spark, f"{self.location}/{name}")
+
+    def _partitions_of(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._folder(write).entries() if name.startswith("_part=")]
+
+    def _declared_partitions(self) -> int | None:
         return self._layout.n_partitions if self._layout else DEFAULT_PARTITIONS
 
     def _partition(self, commit: _Commit) -> Column:
-        return F.pmod(F.zeroifnull(self._layout.key), F.lit(commit.n_partitions))
+        key = F.zeroifnull(self._layout.key)
+        return F.pmod(key, F.lit(commit.n_partitions)) if commit.n_partitions else key
 
     def _folders_near(self, current: _Commit, rows: DataFrame) -> set[str]:
         if self._layout is None or not current.folders:
             return set(current.folders)
-        # There are at most `n_partitions` numbers. A folder written without one may hold any row.
+        # There is one number per partition. A folder written without one may hold any row.
         numbers = {"", *(str(number) for (number,) in rows.select(self._partition(current)).distinct().collect())}
         return {folder for folder in current.folders if folder.partition("/_part=")[2] in numbers}
 
@@ -174,78 +222,43 @@ class Table:
     def _rewrite(
         self, current: _Commit, touched: set[str], revise: Callable[[DataFrame], DataFrame], stamp: Stamp | None
     ) -> None:
-        written = self._write(current, revise(self._scan(current.schema, touched)))
-        self._commit(current, [folder for folder in current.folders if folder not in touched] + written, stamp)
-
-    def _write(self, current: _Commit, rows: DataFrame) -> list[str]:
+        written, counts = self._write(current, revise(self._scan(current.schema, touched)))
+        untouched = [folder for folder in current.folders if folder not in touched]
+        if untouched:
+            is_additive = counts and current.counts and not touched
+            counts = {name: count + current.counts[name] for name, count in counts.items()} if is_additive else None
+        self._commit(current, untouched + written, stamp, counts)
+
+    def _write(self, current: _Commit, rows: DataFrame) -> tuple[list[str], dict[str, int] | None]:
+        """The new folders, and the counts over their rows."""
         unknown = [name for name in rows.columns if name not in current.schema.names]
         if unknown:
             raise TableError(f"the table at {self.location} has no columns named {', '.join(unknown)}")
-        rows = _conform(rows, current.schema)
-        folder = f"data/{uuid.uuid4().hex}"
-        path, written = f"{self.location}/{folder}", [folder]
+        rows, observed, write = _conform(rows, current.schema), Observation(), f"data/{uuid.uuid4().hex}"
+        if self._layout is not None:
+            rows = rows.withColumn("_part", self._partition(current)).hint("rebalance", "_part")
+        # Observed after the last shuffle, where a task that is run again counts only once.
+        rows = rows.observe(observed, *self._counts) if self._counts else rows
+        _own_writes[self.location].add(write)
         if self._layout is None:
-            rows.write.parquet(path)
+            rows.write.parquet(f"{self.location}/{write}")
         else:
-            dealt = rows.withColumn("_part", self._partition(current)).hint("rebalance", "_part")
-            dealt.sortWithinPartitions("_part", *self._layout.order).write.partitionBy("_part").parquet(path)
-            written = [f"{folder}/{name}" for name in Location(self.spark, path).entries() if name.startswith("_part=")]
-        _own_folders[self.location].update(written)
-        return written
+            ordered = rows.sortWithinPartitions("_part", *self._layout.order)
+            ordered.write.partitionBy("_part").parquet(f"{self.location}/{write}")
+        return [write] if self._layout is None else self._partitions_of(write), observed.get if self._counts else None
 
     def _at(self, version: int | None = None) -> _Commit:
-        if version := version or self.version():
+        if version := self.version() if version is None else version:
             record = self._commits.read(version)
             schema, stamp = StructType.fromJson(record["schema"]), record["stamp"] and Stamp(*record["stamp"])
-            return _Commit(version, schema, record.get("n_partitions", DEFAULT_PARTITIONS), record["folders"], stamp)
+            return _Commit(version, schema, record["n_partitions"], record["folders"], stamp, record.get("counts"))
         if self._declared is None:
             raise TableError(f"there is no table at {self.location}")
-        return _Commit(0, self._declared, self._declared_partitions(), [], None)
+        return _Commit(0, self._declared, self._declared_partitions(), [], None, None)
 
-    def _commit(self, base: _Commit, folders: list[str], stamp: Stamp | None) -> None:
+    def _commit(self, base: _Commit, folders: list[str], stamp: Stamp | None, counts: dict | None = None) -> None:
         record = {"schema": base.schema.jsonValue(), "n_partitions": base.n_partitions}
-        self._commits.write(base.version + 1, record | {"folders": folders, "stamp": stamp})
-
-
-class FoldedTable(Table):
-    """A table that stores partial rows and applies `fold` to them when it is read, so a change is only appended.
-
-    Folding some of the rows first must not change the outcome. `read_near` gives the partial rows.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: StructType,
-        layout: Layout,
-        fold: Callable[[DataFrame], DataFrame],
-    ):
-        super().__init__(spark, location, schema, layout)
-        self.fold = fold
-
-    def read(self, version: int | None = None) -> DataFrame:
-        return self.fold(super().read(version)).select(*self._declared.names)
-
-    def append(self, rows: DataFrame, stamp: Stamp | None = None) -> None:
-        """Add partial rows. Now and then the latest writes are folded into one, which keeps the files few."""
-        super().append(rows, stamp)
-        current = self._at()
-        if ripe := self._ripe_folders(current.folders):
-            self._rewrite(current, ripe, self.fold, current.stamp)
-
-    def _ripe_folders(self, folders: list[str]) -> set[str]:
-        """A write is folded only with later ones that together match its size, so a row is rewritten rarely."""
-        write_of = {folder: folder.partition("/_part=")[0] for folder in folders}
-        writes = list(dict.fromkeys(write_of.values()))
-        if len(writes) < WRITES_PER_FOLD:
-            return set()
-        sizes = Counter({write: Location(self.spark, f"{self.location}/{write}").n_bytes() for write in writes})
-        for oldest in writes[: len(writes) - WRITES_PER_FOLD + 1]:
-            if 2 * sizes[oldest] <= sizes.total():
-                return {folder for folder in folders if write_of[folder] in sizes}
-            del sizes[oldest]
-        return set()
+        self._commits.write(base.version + 1, record | {"folders": folders, "stamp": stamp, "counts": counts})
 
 
 def store(rows: DataFrame, location: str, schema: StructType | None = None) -> DataFrame:

@@ -28,6 +28,7 @@ def write_awkward_tables(folder: Path, seed: int = 0, empty: bool = False) -> No
     random = Random(seed)
     tables = _run_tables(random) | _study_tables(random) | {"csv_uploads": _uploads(random)}
     schemas = INPUT_SCHEMAS | {
+        "fit_runs": StructType([*INPUT_SCHEMAS["fit_runs"], *schema(opened_at=TIMESTAMP)]),
         "test_points": TIMED_POINTS,
         "training_data": StructType([*TRAINING_DATA, *schema(received_at=TIMESTAMP)]),
     }
@@ -88,7 +89,7 @@ def _run_tables(random: Random) -> dict[str, list[tuple]]:
     points += [(*point[:4], _instant(random)) for point in random.choices(points, k=60)]
     corrections = _numbered(random, corrections)
     return {
-        "fit_runs": list(RUNS.items()),
+        "fit_runs": [(*run, START) for run in RUNS.items()],
         "ideal_functions": _numbered(random, sheets),
         "training_data": _numbered(random, training),
         "training_corrections": corrections + random.sample(corrections, 8),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from curvematch import TableError
 from curvematch.schemas import BIGINT, DOUBLE, schema
-from curvematch.sources.tables import IDS_PER_STRIPE, WRITES_PER_FOLD, FoldedTable, Stamp, Table, by_id
+from curvematch.sources.tables import IDS_PER_STRIPE, Stamp, Table, by_id
 from tests.frames import frame
 from tests.support import assert_rows
 
@@ -99,22 +99,34 @@ def test_a_table_remembers_its_number_of_partitions(spark, tmp_path):
     assert_rows(Table(spark, str(tmp_path), layout=by_id("id")).read_near(spark.range(FAR, FAR + 1)), [(FAR, 3)])
 
 
-def test_retiring_removes_only_superseded_folders_that_this_process_wrote(spark, table):
+def test_retiring_removes_only_superseded_folders_that_this_process_wrote(spark, table, caplog):
     before, foreign = set(table.folders()), Path(table.location, "data", "of-another-process")
     foreign.mkdir()
     table.upsert(frame(spark, [(FAR, 9)], COLUMNS), ["id"])
-    table.retire()
+    assert table.retire() == [str(foreign)] and str(foreign) in caplog.text
     assert {folder for folder in before if Path(folder).exists()} == before & set(table.folders()) != before
     assert foreign.exists() and table.read().count() == 4
 
 
-def test_small_changes_to_a_folded_table_are_combined_without_rewriting_its_history(spark, tmp_path):
-    table = FoldedTable(
-        spark, str(tmp_path), COLUMNS, by_id("id", 1), lambda rows: rows.groupBy("id").agg(F.sum("y").alias("y"))
-    )
-    table.append(spark.range(50_000).selectExpr("id", "sqrt(id) AS y"))
-    history = table.folders()
-    for number in [*range(WRITES_PER_FOLD), WRITES_PER_FOLD - 1]:
-        table.append(frame(spark, [(4, 1)], COLUMNS), Stamp("feed", number))
-    assert table.folders()[:-1] == history
-    assert_rows(table.read().where("id = 4"), [(4, 2 + WRITES_PER_FOLD)])
+@pytest.mark.parametrize("layout", [None, "id"])
+def test_counts_are_observed_during_writes_and_read_only_after_a_merge(spark, tmp_path, layout):
+    counts = [F.expr("count(*) AS n_rows"), F.expr("count(y) AS n_values")]
+    table = Table(spark, str(tmp_path), COLUMNS, layout and by_id(layout), counts)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(Table, "read")
+        table.replace(spark.range(9).repartition(2).where("id < 0"))
+        assert table.counts() == {"n_rows": 0, "n_values": 0}
+        table.replace(frame(spark, [(1, 1), (FAR, None)], COLUMNS))
+        table.append(frame(spark, [(2, 2)], COLUMNS))
+        table.append(frame(spark, [], COLUMNS))
+        assert Table(spark, str(tmp_path)).counts() == {"n_rows": 3, "n_values": 2}
+    table.upsert(frame(spark, [(FAR, 5)], COLUMNS), ["id"])
+    assert table.counts() == {"n_rows": 3, "n_values": 3}
+
+
+def test_an_earlier_version_can_be_restored(spark, table):
+    table.replace(frame(spark, [(9, 9)], COLUMNS))
+    table.restore(1)
+    assert table.read().count() == 4
+    table.restore(0)
+    assert table.read().isEmpty()
