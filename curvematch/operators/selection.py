@@ -82,9 +82,13 @@ def score_pairs(inputs: FitInputs) -> DataFrame:
 
 def pair_sse(inputs: FitInputs) -> DataFrame:
     """The score of every pair of a series and a named candidate that has at least one residual."""
-    name = inputs.catalogue.name_of("slot").alias("ideal_func_no")
-    overlapping = score_pairs(inputs).where(F.col("n_overlap") > 0)
-    return overlapping.select("run_id", "series_name", name, "sse", "max_dev", "n_overlap")
+    return named_scores(score_pairs(inputs), inputs.catalogue)
+
+
+def named_scores(scores: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """The `scores` that have at least one residual, with the candidate's name in place of its slot."""
+    name = catalogue.name_of("slot").alias("ideal_func_no")
+    return scores.where(F.col("n_overlap") > 0).select("run_id", "series_name", name, "sse", "max_dev", "n_overlap")
 
 
 def model_rows(inputs: FitInputs, scores: DataFrame, keys: Sequence[str] = ("run_id",)) -> DataFrame:

@@ -16,10 +16,10 @@ from pyspark.sql.types import StructType
 
 from curvematch.functions.numeric import canonical
 from curvematch.operators import scoring
-from curvematch.operators.assignment import LABEL_COLUMNS, assign_points, of_runs
+from curvematch.operators.assignment import LABEL_COLUMNS, assign_points
 from curvematch.operators.corrections import addressed, latest_corrections, standing
 from curvematch.operators.model import MODEL_SCHEMA, Model
-from curvematch.operators.ordering import GreatestBefore, GroupSize, LeastAfter, in_order, row_number
+from curvematch.operators.ordering import GroupSize, LeastAfter, in_order, row_number
 from curvematch.operators.selection import FitInputs, model_rows
 from curvematch.operators.skew import join_per_key
 from curvematch.runtime import materialize
@@ -28,6 +28,9 @@ from curvematch.schemas import BIGINT, TIMESTAMP, require_columns, schema
 VERSION_KEY = ["run_id", "version"]
 VERSIONED_MODEL_SCHEMA = StructType([*MODEL_SCHEMA, *schema(version=BIGINT, model_at=TIMESTAMP)])
 
+# A run's start times are searched in pages of this many.
+STARTS_PER_PAGE = 64
+
 _READING = ["run_id", "x"]
 _LEVELS = "sequence(0, length(bin(n_leaves)) - 1)"
 _PATH_TO_ROOT = f"transform({_LEVELS}, level -> shiftright(n_leaves + version, level))"
@@ -61,22 +64,35 @@ def model_versions(inputs: FitInputs, corrections: DataFrame) -> DataFrame:
 
 
 def assign_as_of(points: DataFrame, versions: Model) -> DataFrame:
-    """Label each point by the version of its run's model that was in force at its `received_at`."""
+    """Label each point by the version of its run's model that was in force at its `received_at`.
+
+    The version is found by descending a search tree of start times, with one lookup per level. No point meets
+    another, so `points` may be a stream.
+    """
     require_columns(points, ["point_id", "run_id", "received_at"], "test_points")
-    starts = versions.rows.where("version > 0 AND series_rank = 1").selectExpr(
-        "run_id", "model_at AS received_at", "struct(version, model_at) AS _start"
-    )
-    # A start has no point id, so it sorts before the points received at the same instant.
-    timeline = of_runs(points, starts).unionByName(starts, allowMissingColumns=True)
-    dated = in_order(timeline, ["run_id"], ["received_at", "point_id"], _in_force=GreatestBefore(F.col("_start")))
-    placed = (
-        dated.where("_start IS NULL")
-        .unionByName(of_runs(points, starts, "left_anti"), allowMissingColumns=True)
-        .selectExpr(*points.columns, "ifnull(_in_force.version, 0) AS version", "_in_force.model_at AS model_at")
-    )
+    starts = versions.rows.where("version > 0 AND series_rank = 1")
+    strides, last_version = [1], starts.selectExpr("ifnull(max(version), 0)").first()[0]
+    while strides[0] * STARTS_PER_PAGE <= last_version:
+        strides.insert(0, strides[0] * STARTS_PER_PAGE)
+    placed = points.selectExpr("*", "0L AS version", "timestamp(NULL) AS model_at")
+    passed = F.filter(F.ifnull("_starts", F.array()), lambda start: start <= F.col("received_at"))
+    for stride in strides:
+        pages = materialize(_pages_of_starts(starts, stride))
+        placed = join_per_key(placed, pages, VERSION_KEY, "left", spread_by=["point_id"]).withColumns({
+            "version": F.col("version") + stride * F.size(passed).cast("bigint"),
+            "model_at": F.ifnull(F.array_max(passed), "model_at"),
+        }).drop("_starts")
     return assign_points(placed, versions).select(*points.columns, "model_at", *LABEL_COLUMNS)
 
 
+def _pages_of_starts(starts: DataFrame, stride: int) -> DataFrame:
+    """One level of the tree: after which `version` a page begins, and the `_starts` of every `stride`-th one in it."""
+    offset = F.col("version") % (stride * STARTS_PER_PAGE)
+    listed = starts.where((offset > 0) & (offset % stride == 0))
+    pages = listed.groupBy("run_id", (F.col("version") - offset).cast("bigint").alias("version"))
+    return pages.agg(F.collect_list("model_at").alias("_starts"))
+
+
 def _version_starts(changes: DataFrame) -> DataFrame:
     """Number each run's times of correction from 1, and size its tree to hold them and version 0."""
     times = changes.select("run_id", "issued_at").distinct()

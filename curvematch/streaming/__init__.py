@@ -1,5 +1,5 @@
 """Jobs on arriving files. Each returns a started query that resumes from its checkpoint when run again.
 
-No input is too late to count, so nothing could ever be evicted from a state store. The jobs append what
-each batch adds to partitioned tables instead, and stamp every write with its batch so that a replay changes nothing.
+Rows that never change go to Spark's exactly-once file sink. Running totals live in Spark's state store, and each batch
+upserts the keys that it has changed into a table. No input is too late to count, so no state is ever evicted.
 """

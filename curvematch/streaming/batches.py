@@ -1,14 +1,26 @@
 """Read arriving files as a stream, and hand its batches to a job exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from curvematch.runtime import scratch_scope
-from curvematch.sources.tables import Stamp
+from curvematch.runtime import scratch_folder, scratch_scope
+from curvematch.sources.tables import Stamp, Table
+
+# State that is never evicted outgrows the heap, so it is kept in RocksDB and only its changes are checkpointed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# What a job does with the rows of a batch, and the stamp that its writes must carry.
+BatchJob = Callable[[DataFrame, Stamp], None]
 
 
 class Schedule(NamedTuple):
@@ -35,7 +47,7 @@ def read_arrivals(
     return reader.parquet(folder)
 
 
-def for_each_batch(stream: DataFrame, schedule: Schedule, apply: Callable[[DataFrame, Stamp], None]) -> StreamingQuery:
+def for_each_batch(stream: DataFrame, schedule: Schedule, apply: BatchJob, mode: str = "append") -> StreamingQuery:
     """Start a query that calls `apply` with every batch and the stamp that its writes must carry.
 
     The stamp names the query by the id that its checkpoint holds, not by the checkpoint's path. A new checkpoint is
@@ -47,4 +59,38 @@ def for_each_batch(stream: DataFrame, schedule: Schedule, apply: Callable[[DataF
         with scratch_scope():
             apply(batch, Stamp(query_id, number))
 
-    return schedule.writer(stream).foreachBatch(process).start()
+    return schedule.writer(stream).outputMode(mode).foreachBatch(process).start()
+
+
+def for_each_update(totals: DataFrame, schedule: Schedule, apply: BatchJob) -> StreamingQuery:
+    """Keep a streaming aggregation in Spark's state store, and call `apply` with the rows that each batch changes."""
+    spark = totals.sparkSession
+
+    def process(changed: DataFrame, stamp: Stamp) -> None:
+        # Computing the rows is what advances the state, so that must happen once and for all of them. They are read
+        # back in the caller's session, since a stateful query's own has adaptive execution turned off.
+        folder = f"{scratch_folder(spark, 'changes')}/rows"
+        changed.write.parquet(folder)
+        apply(spark.read.schema(changed.schema).parquet(folder), stamp)
+
+    with _state_settings(spark):
+        return for_each_batch(totals, schedule, process, "update")
+
+
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str], stamp: Stamp, scope: DataFrame | None = None) -> None:
+    """Upsert a batch's rows and free what earlier ones replaced. Readers of the version before are not disturbed."""
+    table.upsert(rows, keys, stamp, scope)
+    table.free(table.version() - 1)
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A query takes its settings when it starts. Those that the session has set itself are respected."""
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

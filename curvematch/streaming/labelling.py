@@ -7,13 +7,14 @@ from pyspark.sql.types import StructType
 
 from curvematch.functions.clock import utc_day
 from curvematch.functions.numeric import canonical
-from curvematch.operators.assignment import LABEL_COLUMNS, LABELLED_SCHEMA, POINT_COLUMNS, assign_points
+from curvematch.operators.assignment import LABELLED_SCHEMA, POINT_COLUMNS, assign_points
 from curvematch.operators.model import Model
 from curvematch.operators.selection import FitInputs
 from curvematch.operators.versions import VERSION_KEY, VERSIONED_MODEL_SCHEMA, assign_as_of, model_versions
 from curvematch.schemas import BIGINT, DOUBLE, STRING, TEST_POINTS, TIMESTAMP, schema
-from curvematch.sources.tables import FoldedTable, Stamp, Table, by_day, store
-from curvematch.streaming.batches import Schedule, for_each_batch
+from curvematch.sources.tables import Stamp, Table, by_day, store
+from curvematch.streaming.batches import Schedule, for_each_update, upsert
+from curvematch.streaming.sinks import FileSink
 
 LIVE_LABELS_SCHEMA = schema(point_id=BIGINT, run_id=BIGINT, model_at=TIMESTAMP, delta_y=DOUBLE, ideal_func_no=STRING)
 MEASUREMENTS_SCHEMA = StructType(
@@ -29,18 +30,16 @@ MEASUREMENTS_SCHEMA = StructType(
 _MEASUREMENT = ["run_id", "x", "y", "measured_at"]
 
 
-def labels_table(spark: SparkSession, location: str) -> Table:
-    return Table(spark, location, LABELLED_SCHEMA)
+def labels_table(spark: SparkSession, location: str) -> FileSink:
+    return FileSink(spark, location, LABELLED_SCHEMA)
 
 
-def assign_stream(points: DataFrame, model: Model, labels: Table, schedule: Schedule) -> StreamingQuery:
-    """Append every arriving point to `labels`, labelled by a fixed model. A busy run is spread over many tasks."""
-    model = model.prepared()
-
-    def append(batch: DataFrame, stamp: Stamp) -> None:
-        labels.append(assign_points(batch, model), stamp)
+def assign_stream(points: DataFrame, model: Model, labels: FileSink, schedule: Schedule) -> StreamingQuery:
+    """Append every arriving point to `labels`, labelled by a fixed model.
 
-    return for_each_batch(points.select(*POINT_COLUMNS), schedule, append)
+    A model too large to broadcast is looked up in buckets, where a busy run is spread over many tasks.
+    """
+    return labels.start(assign_points(points.select(*POINT_COLUMNS), model.prepared()), schedule)
 
 
 def store_model_versions(inputs: FitInputs, corrections: DataFrame, location: str) -> Model:
@@ -48,41 +47,28 @@ def store_model_versions(inputs: FitInputs, corrections: DataFrame, location: st
     return inputs.model_of(store(model_versions(inputs, corrections), location, VERSIONED_MODEL_SCHEMA), VERSION_KEY)
 
 
-def live_labels_table(spark: SparkSession, location: str) -> Table:
-    return Table(spark, location, LIVE_LABELS_SCHEMA)
+def live_labels_table(spark: SparkSession, location: str) -> FileSink:
+    return FileSink(spark, location, LIVE_LABELS_SCHEMA)
 
 
-def assign_stream_live_model(points: DataFrame, versions: Model, labels: Table, schedule: Schedule) -> StreamingQuery:
+def assign_stream_live_model(
+    points: DataFrame, versions: Model, labels: FileSink, schedule: Schedule
+) -> StreamingQuery:
     """Append every arriving point to `labels`, labelled by the model version in force when it was received."""
-    versions = versions.prepared()
-
-    def append(batch: DataFrame, stamp: Stamp) -> None:
-        labels.append(assign_as_of(batch, versions).select(*LIVE_LABELS_SCHEMA.names), stamp)
-
-    return for_each_batch(points.select(*POINT_COLUMNS, "received_at"), schedule, append)
+    return labels.start(assign_as_of(points.select(*POINT_COLUMNS, "received_at"), versions.prepared()), schedule)
 
 
 def measurements_table(spark: SparkSession, location: str) -> Table:
-    layout = by_day(utc_day("measured_at"), "run_id")
-    return FoldedTable(spark, location, MEASUREMENTS_SCHEMA, layout, _one_per_measurement)
+    return Table(spark, location, MEASUREMENTS_SCHEMA, by_day(utc_day("measured_at"), "run_id"))
 
 
 def stream_upsert_results(points: DataFrame, model: Model, measurements: Table, schedule: Schedule) -> StreamingQuery:
     """Keep one labelled row per measurement, however often and however far apart it is delivered."""
     model = model.prepared()
-    delivery = {"x": canonical("x"), "y": canonical("y"), "n_deliveries": F.lit(1)}
-
-    def upsert(batch: DataFrame, stamp: Stamp) -> None:
-        labelled = assign_points(batch, model).withColumnRenamed("received_at", "last_received_at")
-        measurements.append(labelled.withColumns(delivery).select(*MEASUREMENTS_SCHEMA.names), stamp)
-
-    return for_each_batch(points, schedule, upsert)
+    deliveries = points.withColumns({"x": canonical("x"), "y": canonical("y")}).groupBy(*_MEASUREMENT)
+    totals = ("min(point_id) AS point_id", "count(*) AS n_deliveries", "max(received_at) AS last_received_at")
 
+    def update(changed: DataFrame, stamp: Stamp) -> None:
+        upsert(measurements, assign_points(changed, model), _MEASUREMENT, stamp, scope=changed)
 
-def _one_per_measurement(deliveries: DataFrame) -> DataFrame:
-    # The model is fixed, so all deliveries of a measurement have the same label.
-    return deliveries.groupBy(*_MEASUREMENT, *LABEL_COLUMNS).agg(
-        F.min("point_id").alias("point_id"),
-        F.sum("n_deliveries").alias("n_deliveries"),
-        F.max("last_received_at").alias("last_received_at"),
-    )
+    return for_each_update(deliveries.agg(*map(F.expr, totals)), schedule, update)

@@ -4,16 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curvematch.functions.clock import MICROS_PER_HOUR, MICROS_PER_SECOND, micros_between, utc_day, utc_hour
+from curvematch.functions.clock import (
+    MICROS_PER_DAY,
+    MICROS_PER_HOUR,
+    MICROS_PER_SECOND,
+    micros_between,
+    utc_day,
+    utc_hour,
+)
 from curvematch.functions.numeric import floor_div
 from curvematch.operators.assignment import assign_points
 from curvematch.operators.model import Model
 from curvematch.operators.ordering import GreatestBefore, RunningSum, in_order
+from curvematch.operators.reports import label_counts
 from curvematch.operators.skew import join_per_key
 from curvematch.runtime import materialize, union_all
 from curvematch.schemas import BIGINT, TIMESTAMP, schema
-from curvematch.sources.tables import FoldedTable, Stamp, Table, by_day, by_id
-from curvematch.streaming.batches import Schedule, for_each_batch
+from curvematch.sources.tables import Stamp, Table, by_day
+from curvematch.streaming.batches import Schedule, for_each_batch, for_each_update, upsert
 
 HOURLY_COUNTS_SCHEMA = schema(
     run_id=BIGINT, hour_start=TIMESTAMP, n_points=BIGINT, n_matched=BIGINT, n_unmatched=BIGINT, n_late=BIGINT
@@ -26,45 +34,32 @@ LATE_AFTER_MICROS = MICROS_PER_HOUR
 BURST_GAP_MICROS = 60 * MICROS_PER_SECOND
 MIN_BURST = 10
 
-_START = ["run_id", "started_at"]
+_END = ["run_id", "ended_at"]
 
 
 def hourly_counts_table(spark: SparkSession, location: str) -> Table:
-    return FoldedTable(spark, location, HOURLY_COUNTS_SCHEMA, by_day(utc_day("hour_start"), "run_id"), _sum_by_hour)
+    return Table(spark, location, HOURLY_COUNTS_SCHEMA, by_day(utc_day("hour_start"), "run_id"))
 
 
 def stream_match_counts(points: DataFrame, model: Model, counts: Table, schedule: Schedule) -> StreamingQuery:
     """Count matched, unmatched and late points by run and hour of measurement, however late they arrive."""
-    model = model.prepared()
-
-    def add(batch: DataFrame, stamp: Stamp) -> None:
-        ones = assign_points(batch, model).select(
-            "run_id",
-            "hour_start",
-            F.expr("1 AS n_points"),
-            F.expr("int(delta_y IS NOT NULL) AS n_matched"),
-            F.expr("int(delta_y IS NULL) AS n_unmatched"),
-            (micros_between("measured_at", "received_at") > LATE_AFTER_MICROS).cast("int").alias("n_late"),
-        )
-        counts.append(_sum_by_hour(ones), stamp)
-
-    timed = points.where("measured_at IS NOT NULL").withColumn("hour_start", utc_hour("measured_at"))
-    return for_each_batch(timed, schedule, add)
+    labelled = assign_points(points.where("measured_at IS NOT NULL"), model.prepared())
+    n_late = F.count_if(micros_between("measured_at", "received_at") > LATE_AFTER_MICROS).alias("n_late")
+    totals = labelled.groupBy("run_id", utc_hour("measured_at").alias("hour_start")).agg(*label_counts(), n_late)
 
+    def update(changed: DataFrame, stamp: Stamp) -> None:
+        upsert(counts, changed, ["run_id", "hour_start"], stamp)
 
-def _sum_by_hour(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("run_id", "hour_start").agg(*(F.sum(name).alias(name) for name in counts.columns[2:]))
+    return for_each_update(totals, schedule, update)
 
 
 class BurstTables:
-    """`bursts` holds bursts of any size, since later points may extend or join them; `alerts` the large ones.
-
-    A burst that grows is appended again, and then hides its earlier forms, which lie within it.
-    """
+    """`bursts` holds bursts of any size, since later points may extend or join them; `alerts` the large ones."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self.bursts = FoldedTable(spark, f"{output}/bursts", BURSTS_SCHEMA, by_id("run_id"), _latest_forms)
-        self.alerts = FoldedTable(spark, f"{output}/alerts", BURSTS_SCHEMA, by_id("run_id"), _latest_forms)
+        layout = by_day(utc_day("ended_at"), "run_id")
+        self.bursts = Table(spark, f"{output}/bursts", BURSTS_SCHEMA, layout)
+        self.alerts = Table(spark, f"{output}/alerts", BURSTS_SCHEMA, layout)
 
 
 def stream_unmatched_bursts(
@@ -72,19 +67,25 @@ def stream_unmatched_bursts(
 ) -> StreamingQuery:
     """Raise an alert as soon as a run's burst of unmatched points is large enough, and keep it up to date.
 
-    A batch looks only at the stored bursts within its own span of time, and writes only those that it changes.
+    A batch reads only the days from its earliest point on, and rewrites only those in which it changes a burst.
     """
     model = model.prepared()
 
     def add(batch: DataFrame, stamp: Stamp) -> None:
         unmatched = assign_points(batch, model).where("delta_y IS NULL")
         pieces = materialize(_of_runs(_burst_pieces(unmatched), model.runs(), "left_semi"))
-        stored = materialize(_within_reach(tables.bursts.read_near(pieces), pieces))
-        changed = materialize(_join_up(stored, pieces))
+        earliest = pieces.agg(F.unix_micros(F.min("started_at"))).first()[0]
+        if earliest is None:
+            return
+        recent = tables.bursts.read_from((earliest - BURST_GAP_MICROS) // MICROS_PER_DAY)
+        changes = materialize(_changes(materialize(_within_reach(recent, pieces)), pieces))
         # The bursts come last: once they hold the batch, a replay could not tell what it had changed.
-        tables.alerts.append(changed.where(F.col("n_points") >= min_points), stamp)
-        tables.bursts.append(changed, stamp)
+        for table, least in ((tables.alerts, min_points), (tables.bursts, 1)):
+            scope = changes.where(F.col("n_points") >= least)
+            upsert(table, scope.where("is_new").drop("is_new"), _END, stamp, scope)
 
+    tables.alerts.create()
+    tables.bursts.create()
     return for_each_batch(points.select("run_id", "x", "y", "received_at"), schedule, add)
 
 
@@ -105,22 +106,18 @@ def _within_reach(stored: DataFrame, pieces: DataFrame) -> DataFrame:
     return _of_runs(stored, spans, "inner").where(distance <= BURST_GAP_MICROS).select(*BURSTS_SCHEMA.names)
 
 
-def _latest_forms(bursts: DataFrame) -> DataFrame:
-    by_start = bursts.groupBy(*_START).agg(*(F.max(name).alias(name) for name in ("ended_at", "n_points")))
-    return _with_reach(by_start).where("reached IS NULL OR reached < ended_at").drop("reached")
+def _changes(stored: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The `stored` bursts that the new `pieces` extend or join, and with `is_new` those that take their place."""
+    forms = [stored.withColumn("is_new", F.lit(False)), _join_up(stored, pieces).withColumn("is_new", F.lit(True))]
+    counted = union_all(forms).groupBy(*BURSTS_SCHEMA.names).agg(F.expr("any(is_new) AS is_new"), F.expr("count(*) n"))
+    return counted.where("n = 1").drop("n")
 
 
 def _join_up(stored: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Merge what overlaps or follows within the gap, and keep the bursts that have one of the new `pieces`."""
-    totals = ["max(ended_at) AS ended_at", "sum(n_points) AS n_points", "any(is_new) AS is_new"]
-    parts = union_all([_latest_forms(stored), pieces.withColumn("is_new", F.lit(True))])
-    by_start = materialize(parts.groupBy(*_START).agg(*map(F.expr, totals)))
+    """Merge what overlaps or follows within the gap. A run with many bursts is cut into chunks for that."""
+    totals = [F.expr("max(ended_at) AS ended_at"), F.expr("sum(n_points) AS n_points")]
+    by_start = materialize(union_all([stored, pieces]).groupBy("run_id", "started_at").agg(*totals))
+    reaching = in_order(by_start, ["run_id"], ["started_at"], reached=GreatestBefore(F.col("ended_at")))
     pauses = RunningSum(F.when(micros_between("reached", "started_at") > BURST_GAP_MICROS, 1).otherwise(0))
-    numbered = in_order(_with_reach(by_start), ["run_id"], ["started_at"], burst=pauses)
-    bursts = numbered.groupBy("run_id", "burst").agg(F.min("started_at").alias("started_at"), *map(F.expr, totals))
-    return bursts.where("is_new").select(*BURSTS_SCHEMA.names)
-
-
-def _with_reach(bursts: DataFrame) -> DataFrame:
-    """Add how far the run's earlier bursts have `reached`. A run with many is cut into chunks for that."""
-    return in_order(bursts, ["run_id"], ["started_at"], reached=GreatestBefore(F.col("ended_at")))
+    numbered = in_order(reaching, ["run_id"], ["started_at"], burst=pauses)
+    return numbered.groupBy("run_id", "burst").agg(F.min("started_at").alias("started_at"), *totals).drop("burst")

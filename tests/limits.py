@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from curvematch.operators import catalogue, ordering, skew
+from curvematch.operators import catalogue, ordering, skew, versions
 from curvematch.sources import tables
 from curvematch.studies import curves, long_curves, search, similarity, tiles
 from curvematch.studies.kernels import packed
@@ -24,7 +24,7 @@ TINY_LIMITS = [
     (packed, "MAX_PAIRS", 40),
     (long_curves, "N_SEGMENTS", 4),
     (similarity, "N_PROBES", 2),
-    (tables, "WRITES_PER_FOLD", 3),
+    (versions, "STARTS_PER_PAGE", 3),
 ]
 
 

@@ -1,8 +1,10 @@
 """Streams give the batch result, whatever the order of arrival and although a batch is replayed."""
 
 import re
+import shutil
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,10 +12,13 @@ from pyspark.sql import functions as F
 
 from curvematch import assign_points, read_fit_inputs, select_best_fit
 from curvematch.operators import ordering
+from curvematch.plans.loading import model_table
 from curvematch.queries.assignment import ASSIGN_POINTS_SQL
+from curvematch.queries.selection import PAIR_SSE_SQL
 from curvematch.queries.shared import fitted_model, read_points
 from curvematch.schemas import CSV_UPLOADS, TIMED_POINTS, TRAINING_DATA
 from curvematch.sources.inputs import read_input
+from curvematch.sources.tables import Table
 from curvematch.streaming import fitting, labelling, monitoring, submissions
 from curvematch.streaming.batches import Schedule, read_arrivals
 from tests import brute_force
@@ -84,29 +89,86 @@ def test_a_busy_run_is_labelled_by_many_tasks(spark, tmp_path, model, many_tasks
     # With the catalogue broadcast, the files show how the points were dealt for the join by run.
     model = replace(model, catalogue=replace(model.catalogue, join_hint="broadcast"))
     labelling.assign_stream(points, model, labels, Schedule(str(tmp_path / "progress"))).awaitTermination()
-    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("labels/data/*/*.parquet")]
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("labels/stream-*/*.parquet")]
     assert sum(sizes) == 4_000 and max(sizes) < 1_000
 
 
-def test_the_bursts_of_a_busy_run_are_found_in_chunks_and_a_small_batch_writes_little(
-    spark, tmp_path, model, monkeypatch, capsys
+def test_a_batch_logs_only_its_own_files_and_readers_ignore_all_others(spark, tmp_path, model):
+    busy_run(spark, 0, 13).repartitionByRange(13, "point_id").write.parquet(str(tmp_path / "landing"))
+    points = read_arrivals(spark, str(tmp_path / "landing"), TIMED_POINTS, files_per_batch=1)
+    labels = labelling.labels_table(spark, str(tmp_path / "labels"))
+    assert labels.read().isEmpty()
+    labelling.assign_stream(points, model, labels, Schedule(str(tmp_path / "progress"))).awaitTermination()
+    (folder,) = map(Path, labels.folders())
+    first, last = ((folder / "_spark_metadata" / batch).stat().st_size for batch in ("0", "12"))
+    assert last < 1.1 * first
+    shutil.copy(next(folder.glob("*.parquet")), folder / "of-a-failed-batch.parquet")
+    assert labels.read().count() == spark.read.parquet(str(folder)).count() == 13
+
+
+def test_a_large_model_stays_in_its_buckets_while_a_stream_is_labelled(spark, tmp_path, awkward_folder, as_if_huge):
+    read_points(spark, awkward_folder).write.parquet(str(tmp_path / "landing"))
+    points = read_arrivals(spark, str(tmp_path / "landing"), TIMED_POINTS)
+    labels, schedule = labelling.labels_table(spark, str(tmp_path / "labels")), Schedule(str(tmp_path / "progress"))
+    query = labelling.assign_stream(points, fitted_model(spark, awkward_folder), labels, schedule)
+    query.awaitTermination()
+    assert_matches_sql(labels.read(), ASSIGN_POINTS_SQL, awkward_folder)
+    plan = query._jsq.explainInternal(False).partition("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == plan.count("SortMergeJoin") == 2
+
+
+def test_the_bursts_of_a_busy_run_are_found_in_chunks_and_a_small_batch_rewrites_only_its_day(
+    spark, tmp_path, model, monkeypatch
 ):
     monkeypatch.setattr(ordering, "ROWS_PER_CHUNK", 100)
     tables, schedule = monitoring.BurstTables(spark, str(tmp_path)), Schedule(str(tmp_path / "progress"))
+    merged, read = (results_of(monkeypatch, *step) for step in ((monitoring, "_join_up"), (Table, "read_from")))
 
-    def rows_stored_after(arrivals):
+    def folders_after(arrivals):
         arrivals.write.parquet(str(tmp_path / "landing"), mode="append")
         points = read_arrivals(spark, str(tmp_path / "landing"), TIMED_POINTS)
         monitoring.stream_unmatched_bursts(points, model, tables, schedule, min_points=3).awaitTermination()
-        return sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("bursts/data/*/*/*.parquet"))
+        return set(tables.bursts.folders())
+
+    days = folders_after(busy_run(spark, 0, 2_000))
+    plan = merged[0]._jdf.queryExecution().analyzed().toString()
+    assert len(days) == 3 and re.search(r"windowspecdefinition\(run_id#\w+, _chunk#\w+, started_at", plan)
+    late, at_midnight = (
+        busy_run(spark, 0, 1).withColumn("received_at", F.timestamp_seconds(F.lit(at))) for at in (190_050, 86_350)
+    )
+    assert len(folders_after(late) & days) == 2
+    assert {Path(file).parent.name for file in read[-1].inputFiles()} == {"_part=2"}
+    folders_after(at_midnight)
+    alerts = Table(spark, tables.alerts.location).read().selectExpr("int(started_at)", "int(ended_at)", "n_points")
+    assert_rows(alerts, [(86_300, 86_400, 3), (190_000, 190_100, 3)])
+    assert tables.bursts.read().count() == 1_998
 
-    assert rows_stored_after(busy_run(spark, 0, 2_000)) == 2_000
-    assert rows_stored_after(busy_run(spark, 0, 1).withColumn("received_at", F.timestamp_seconds(F.lit(150)))) == 2_001
-    assert_rows(tables.alerts.read().selectExpr("int(started_at)", "int(ended_at)", "n_points"), [(100, 200, 3)])
-    bursts = tables.bursts.read()
-    bursts.explain()
-    assert re.search(r"windowspecdefinition\(run_id#\w+, _chunk#\w+, started_at", capsys.readouterr().out)
-    assert bursts.count() == 1_999
+
+def test_a_batch_upserts_only_the_counts_that_it_changes_and_frees_what_it_replaces(spark, tmp_path, model):
+    counts, schedule = monitoring.hourly_counts_table(spark, str(tmp_path / "counts")), Schedule(str(tmp_path / "job"))
+
+    def state_after(arrivals):
+        arrivals.write.parquet(str(tmp_path / "landing"), mode="append")
+        points = read_arrivals(spark, str(tmp_path / "landing"), TIMED_POINTS)
+        query = monitoring.stream_match_counts(points, model, counts, schedule)
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0]
+
+    assert state_after(busy_run(spark, 0, 2_000)).numRowsUpdated == 56
+    days = set(counts.folders())
+    for _ in range(2):
+        state = state_after(busy_run(spark, 0, 1))
+    assert (state.numRowsTotal, state.numRowsUpdated) == (56, 1) and "rocksdbGetCount" in state.customMetrics
+    assert len(days & set(counts.folders())) == 2 and len(list(tmp_path.glob("counts/data/*/_part=*"))) == 4
+    assert Table(spark, counts.location).read().where("int(hour_start) = 0").first().n_points == 38
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def results_of(monkeypatch, owner, name):
+    """The list to which the results of all later calls of a function are added."""
+    results, function = [], getattr(owner, name)
+    monkeypatch.setattr(owner, name, lambda *arguments: results.append(function(*arguments)) or results[-1])
+    return results
 
 
 def busy_run(spark, first, end):
@@ -127,7 +189,7 @@ def test_stream_upsert_results(spark, tmp_path, deliver, model, labelled):
         for key, rows in grouped(labelled, "run_id", "x", "y", "measured_at", "delta_y", "ideal_func_no").items()
     ]
     assert len(expected) < len(labelled)
-    assert_rows(table.read(), expected)
+    assert_rows(Table(spark, table.location).read(), expected)
 
 
 def test_stream_match_counts(spark, tmp_path, deliver, model, labelled):
@@ -168,13 +230,29 @@ def test_stream_unmatched_bursts(spark, awkward_folder, tmp_path, deliver, model
 
 
 def test_stream_best_fit(spark, awkward_folder, tmp_path, deliver):
-    inputs, tables = read_fit_inputs(spark, awkward_folder), fitting.FitTables(spark, str(tmp_path / "fit"))
+    inputs, saved = read_fit_inputs(spark, awkward_folder), model_table(spark, str(tmp_path / "fit"))
+    deliver(
+        "training_data",
+        TRAINING_DATA,
+        lambda rows, schedule: fitting.stream_best_fit(replace(inputs, training=rows), saved, schedule),
+    )
+    expected = select_best_fit(inputs.only(inputs.training))
+    assert_rows(Table(spark, saved.location).read(), expected)
+
+    inputs.training.where("run_id = 1").withColumn("x", F.lit(0.123)).write.parquet(f"{tmp_path}/landing", "append")
+    off_grid = replace(inputs, training=read_arrivals(spark, f"{tmp_path}/landing", TRAINING_DATA))
+    fitting.stream_best_fit(off_grid, saved, Schedule(f"{tmp_path}/checkpoint")).awaitTermination()
+    assert_rows(saved.read(), expected)
+
+
+def test_stream_pair_sse(spark, awkward_folder, tmp_path, deliver, as_if_huge):
+    inputs, scores = read_fit_inputs(spark, awkward_folder), fitting.scores_table(spark, str(tmp_path / "scores"))
     deliver(
         "training_data",
         TRAINING_DATA,
-        lambda rows, schedule: fitting.stream_best_fit(replace(inputs, training=rows), tables, schedule),
+        lambda rows, schedule: fitting.stream_pair_sse(replace(inputs, training=rows), scores, schedule),
     )
-    assert_rows(tables.model.read().drop("revision"), select_best_fit(inputs.only(inputs.training)))
+    assert_matches_sql(Table(spark, scores.location).read(), PAIR_SSE_SQL, awkward_folder)
 
 
 def test_stream_csv_submissions(spark, awkward_folder, tmp_path, deliver):
