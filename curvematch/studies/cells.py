@@ -1,12 +1,19 @@
-"""Divide a very large set of candidates into cells of similar curves, so that a series can pass over most."""
+"""Index a very large set of candidates by a tree of cells of similar curves, so that a series can pass over most.
 
-from collections.abc import Sequence
+Every cell is split around a few of its own members, level by level, and is described by a bounding box: the range of
+its members' values at each position, and where they may have gaps. A series descends only into the cells whose box
+could hold a good enough candidate, so it meets a few boxes on each level instead of all of them.
+"""
+
+from collections.abc import Callable, Sequence
 from functools import partial
+from math import ceil, log
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvematch.functions.numeric import is_finite
+from curvematch.operators.skew import with_group_figures
 from curvematch.runtime import list_exceptions, materialize
 from curvematch.schemas import BIGINT, DOUBLE
 from curvematch.studies import curves
@@ -14,9 +21,16 @@ from curvematch.studies.curves import described_by, unpack, wide_hash
 from curvematch.studies.kernels.routing import cells_within_reach, likeliest_cells, nearest_pivots
 from curvematch.studies.tiles import tiled
 
+# On average, a cell has at most this many children, and one on the last level this many members.
+FAN_OUT = 64
+CANDIDATES_PER_LEAF = 6
+
+# In search of a good first candidate, a series follows this many cells on each level.
+BEAM_WIDTH = 3
+
 
 class Cells:
-    """The candidates of each group of `keys` as `members` of a `cell`, with a bounding box per cell.
+    """The candidates of each group of `keys` as `members` of a `cell` on the last level of the group's tree.
 
     `candidates` are packed and carry the size of their group as `count`. Of identical curves only the first
     `n_copies` are kept, since no later one can take a place. With `covering`, a series is sent only to cells
@@ -27,44 +41,60 @@ class Cells:
         self._groups = list(keys)
         self._covering = covering
         self.keys = [*keys, "cell"]
-        distinct = materialize(self._first_copies(candidates, n_copies))
-        self.members = self._narrowed(materialize(self._around_pivots(distinct)))
-        self._boxes = materialize(self._bounding_boxes())
+        members = materialize(self._first_copies(candidates, n_copies).withColumn("cell", F.lit(0).cast(BIGINT)))
+        largest = members.agg(F.max("count")).first()[0] or 1
+        self.n_levels = max(ceil(log(largest / CANDIDATES_PER_LEAF, FAN_OUT)), 1)
+        members = members.drop("count").withColumn("path", F.array("cell"))
+        for level in range(self.n_levels):
+            members = materialize(self._around_pivots(members, self.n_levels - level))
+            members = (members if level else self._narrowed(members)).withColumn("path", F.expr("path || array(cell)"))
+        self.members = members.drop("path")
+        self._boxes = materialize(self._bounding_boxes(members))
 
     def likeliest(self, series: DataFrame) -> DataFrame:
-        """For each series, the `cell` whose mean curve is nearest."""
-        who, kernel = described_by(series), partial(likeliest_cells, covering=self._covering)
-        found = tiled(series, self._boxes, self._groups, kernel, who, cell=BIGINT, distance=DOUBLE)
-        return found.groupBy(*who).agg(F.expr("min_by(cell, struct(distance, cell)) AS cell"))
+        """Each series with a few `cell`s, reached by following the nearest mean curves."""
+        who, kernel = described_by(series), partial(likeliest_cells, covering=self._covering, width=BEAM_WIDTH)
+        place = F.row_number().over(Window.partitionBy(*who).orderBy("distance", "cell"))
+
+        def step(asking: DataFrame, boxes: DataFrame, keys: list[str]) -> DataFrame:
+            found = tiled(asking, boxes, keys, kernel, who, cell=BIGINT, distance=DOUBLE)
+            return found.withColumn("_place", place).where(F.col("_place") <= BEAM_WIDTH).select(*who, "cell")
+
+        return self._descend(series, who, step)
 
     def within_reach(self, series: DataFrame) -> DataFrame:
         """Each series with every `cell` that may hold a candidate whose sum of squares is within its `limit`."""
         who, kernel = described_by(series.drop("limit")), partial(cells_within_reach, covering=self._covering)
-        return tiled(series, self._boxes, self._groups, kernel, who, cell=BIGINT)
+        return self._descend(series, who, lambda *meeting: tiled(*meeting, kernel, who, cell=BIGINT))
+
+    def _descend(
+        self, series: DataFrame, who: list[str], step: Callable[[DataFrame, DataFrame, list[str]], DataFrame]
+    ) -> DataFrame:
+        """On each level, `step` chooses for the series among the children of the cells that they have reached."""
+        keys = [*self._groups, "parent"]
+        routes = step(series.withColumn("parent", F.lit(0).cast(BIGINT)), self._boxes.where("level = 0"), keys)
+        for level in range(1, self.n_levels):
+            asking = series.join(materialize(routes).withColumnRenamed("cell", "parent"), who)
+            routes = step(asking, self._boxes.where(F.col("level") == level), keys)
+        return routes
 
     def _first_copies(self, candidates: DataFrame, n_copies: int) -> DataFrame:
         copies = Window.partitionBy(*wide_hash(*self._groups, "xs", "ys"))
         place = F.row_number().over(copies.orderBy("candidate_id", *described_by(candidates)))
         return candidates.withColumn("_copy", place).where(F.col("_copy") <= n_copies).drop("_copy")
 
-    def _around_pivots(self, counted: DataFrame) -> DataFrame:
-        """Draw about the square root of a group's size as pivots, and send each curve to the most similar."""
-        candidates = counted.drop("count")
-        who, pivot = described_by(candidates), [*self._groups, "pivot"]
-        pivots = counted.withColumn("pivot", F.xxhash64(*who)).where("pmod(pivot, ceil(sqrt(count))) = 0")
-        pivots = pivots.select(*pivot, "xs", "ys")
-        nearest = materialize(
-            tiled(candidates, pivots, self._groups, nearest_pivots, who, pivot=BIGINT, distance=DOUBLE)
+    def _around_pivots(self, members: DataFrame, n_levels_left: int) -> DataFrame:
+        """Draw so many pivots in each cell that the levels left fan out equally, and send each curve to the nearest."""
+        packed = members.drop("path")
+        who, spacing = described_by(packed), f"ceil(count / pow(count / {CANDIDATES_PER_LEAF}, 1 / {n_levels_left}))"
+        counted = with_group_figures(packed, self.keys, spread_by=who, count=F.count("*"))
+        pivots = materialize(counted.withColumn("pivot", F.xxhash64(*who)).where(f"pmod(pivot, {spacing}) = 0"))
+        nearest = (
+            tiled(packed, pivots, self.keys, nearest_pivots, who, pivot=BIGINT, distance=DOUBLE)
             .groupBy(*who)
             .agg(F.expr("min_by(pivot, struct(distance, pivot)) AS pivot"))
-            .join(_with_length(candidates).select(*who, "length"), who)
-        )
-        # Gaps weaken a box, so curves with none, a few and many get separate cells.
-        usual = nearest.groupBy(*pivot).agg(F.mode("length", deterministic=True).alias("usual"))
-        gaps = "least(ceil(8 * abs(usual - length) / greatest(usual, 1)), 2)"
-        return candidates.join(nearest.join(usual, pivot), who, "left").selectExpr(
-            *candidates.columns, f"xxhash64(pivot, {gaps}) AS cell"
         )
+        return members.join(nearest, who, "left").withColumn("cell", F.xxhash64("cell", "pivot")).drop("pivot")
 
     def _narrowed(self, members: DataFrame) -> DataFrame:
         """Split each cell with too many positions for one box into cells whose members all have the same."""
@@ -75,20 +105,28 @@ class Cells:
         split = F.expr("if(width IS NULL, cell, xxhash64(cell, xs))")
         return materialize(members.join(too_wide, self.keys, "left").withColumn("cell", split).drop("width"))
 
-    def _bounding_boxes(self) -> DataFrame:
-        """The range and mean of each cell's finite values by position."""
-        figures = ("min(y) AS low", "max(y) AS high", "avg(y) AS middle", "min(length) AS shortest")
-        samples = unpack(_with_length(self.members)).where(is_finite("y"))
-        ranges = materialize(samples.groupBy(*self.keys, "x").agg(*map(F.expr, figures)))
-        sizes = ranges.groupBy(*self.keys).agg(F.expr("count(*) - min(shortest) AS n_gaps"))
-        lists = ("box.x AS xs", "box.low AS lows", "box.high AS highs", "box.middle AS middles")
-        return (
-            ranges.join(sizes, self.keys)
-            .groupBy(*self.keys, "n_gaps")
-            .agg(F.collect_list(F.struct("x", "low", "high", "middle")).alias("box"))
-            .selectExpr(*self.keys, "n_gaps", *lists)
-        )
+    def _bounding_boxes(self, members: DataFrame) -> DataFrame:
+        """For the cells of all levels: the range and mean of their finite values by position, and their gaps.
 
+        `shares` has the share of the members with a value at each position. None lacks more than `n_gaps` of them.
+        """
+        box = [*self._groups, "level", "parent", "cell"]
+        figures = ("min(y) AS low", "max(y) AS high", "avg(y) AS middle", "count(*) AS n_values")
+        samples = unpack(self._on_every_level(members)).where(is_finite("y"))
+        ranges = samples.groupBy(*box, "x").agg(*map(F.expr, figures))
+        lists = ranges.groupBy(*box).agg(F.collect_list(F.struct("x", "low", "high", "middle", "n_values")).alias("at"))
+        shortest = F.min(F.size(F.filter("ys", is_finite))).alias("shortest")
+        sizes = self._on_every_level(members).groupBy(*box).agg(F.count("*").alias("n_members"), shortest)
+        return lists.join(sizes, box).selectExpr(
+            *box,
+            "size(at) - shortest AS n_gaps",
+            "at.x AS xs",
+            "at.low AS lows",
+            "at.high AS highs",
+            "at.middle AS middles",
+            "transform(at.n_values, n -> n / n_members) AS shares",
+        )
 
-def _with_length(packed: DataFrame) -> DataFrame:
-    return packed.withColumn("length", F.size(F.filter("ys", is_finite)))
+    def _on_every_level(self, members: DataFrame) -> DataFrame:
+        steps = ", ".join(f"struct({level}, path[{level}], path[{level + 1}])" for level in range(self.n_levels))
+        return members.selectExpr(*self._groups, "xs", "ys", f"inline(array({steps})) AS (level, parent, cell)")

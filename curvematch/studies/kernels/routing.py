@@ -27,16 +27,17 @@ def nearest_pivots(all_candidates: pa.Table, all_pivots: pa.Table) -> Iterator[d
         yield columns_at(candidates, rows) | found
 
 
-def likeliest_cells(series: pa.Table, boxes: pa.Table, covering: bool) -> Iterator[dict]:
-    """Each series' cell with the nearest middle in every block, among those that can hold a match."""
+def likeliest_cells(series: pa.Table, boxes: pa.Table, covering: bool, width: int) -> Iterator[dict]:
+    """Each series' `width` cells with the nearest middles in every block, among those that can hold a match."""
     for some_series, some_boxes, grid in blocks(series, boxes):
         middles = some_boxes.select(["xs", "middles"]).rename_columns(["xs", "ys"])
         scores = PairScores(some_series, middles, grid)
         distance = scores.high / np.maximum(scores.overlap, 1)
         if covering:
             distance[scores.overlap < lengths(some_series)[:, None]] = np.inf
-        rows = np.flatnonzero(np.isfinite(distance).any(axis=1))
-        nearest = distance[rows].argmin(axis=1)
+        ranking = distance.argsort(axis=1)[:, :width]
+        rows, places = np.nonzero(np.isfinite(np.take_along_axis(distance, ranking, axis=1)))
+        nearest = ranking[rows, places]
         found = {"cell": some_boxes["cell"].take(nearest), "distance": distance[rows, nearest]}
         yield columns_at(some_series, rows) | found
 
@@ -44,8 +45,8 @@ def likeliest_cells(series: pa.Table, boxes: pa.Table, covering: bool) -> Iterat
 def cells_within_reach(series: pa.Table, boxes: pa.Table, covering: bool) -> Iterator[dict]:
     """Every series and cell for which some member's sum of squares may be within the series' `limit`.
 
-    No member comes closer to a sample than the edge of the cell's box. A member may lack up to `n_gaps` of
-    the box's positions, so that many of the largest terms are left out, unless it has to cover the series.
+    No member comes closer to a sample than the edge of the cell's box. The terms at positions that all members
+    have always count. Of the others, the `n_gaps` largest are left out, unless a member has to cover the series.
     """
     for some_series, some_boxes, grid in blocks(series, boxes):
         samples = OnGrid(some_series, grid)
@@ -55,7 +56,7 @@ def cells_within_reach(series: pa.Table, boxes: pa.Table, covering: bool) -> Ite
         least, greatest = np.full(samples.shape, np.nan), np.full(samples.shape, np.nan)
         np.fmin.at(least, (samples.row[finite], samples.column[finite]), samples.y[finite])
         np.fmax.at(greatest, (samples.row[finite], samples.column[finite]), samples.y[finite])
-        lows, highs = (OnGrid(some_boxes, grid, edge).matrix() for edge in ("lows", "highs"))
+        lows, highs, shares = (OnGrid(some_boxes, grid, name).matrix() for name in ("lows", "highs", "shares"))
         overlap = counts @ np.isfinite(lows).T.astype(float)
         possible = overlap >= (lengths(some_series)[:, None] if covering else 1)
         limit = some_series["limit"].to_numpy()
@@ -64,7 +65,8 @@ def cells_within_reach(series: pa.Table, boxes: pa.Table, covering: bool) -> Ite
             outside = np.fmax(np.fmax(lows[box] - greatest[rows], least[rows] - highs[box]), 0)
             terms = counts[rows] * outside * outside
             if n_gaps and not covering:
-                terms = np.sort(terms, axis=1)[:, :-n_gaps]
+                doubtful = np.sort(terms[:, shares[box] < 1], axis=1)
+                terms = np.hstack([terms[:, shares[box] == 1], doubtful[:, :-n_gaps]])
             possible[rows, box] = terms.sum(axis=1) * SAFETY <= limit[rows]
         rows, reached = np.nonzero(possible)
         yield columns_at(some_series, rows) | {"cell": some_boxes["cell"].take(reached)}

@@ -3,8 +3,8 @@
 Three methods share the work, and each returns only a few contenders per series:
 
 * A group of moderate size is searched tile by tile with matrix products.
-* In a very large one the candidates are first divided into cells of similar curves. A series visits its
-  likeliest cell, and then only those whose bounding box could still hold something better.
+* In a very large one the candidates are first indexed by a tree of cells of similar curves. A series visits its
+  likeliest cells, and then only those whose bounding box could still hold something better.
 * Curves too long to pack are compared by outlines, and only the pairs that those leave are joined on x.
 """
 
@@ -26,7 +26,7 @@ from curvematch.studies.kernels import least_squares
 from curvematch.studies.long_curves import LongCurves
 from curvematch.studies.tiles import tiled
 
-# Forming cells takes a dozen further jobs, which pay off if they spare at least this many pairs.
+# Forming cells takes some dozens of further jobs, which pay off if they spare at least this many pairs.
 MIN_PAIRS_SPARED = 1_000_000_000
 
 _SCORES = {"sse": DOUBLE, "max_dev": DOUBLE, "n_overlap": BIGINT}
@@ -86,7 +86,7 @@ def long_curves(series: Curves, candidates: Curves, keys: Sequence[str]) -> Iter
 
 
 def large_groups(series: DataFrame, candidates: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The groups for which cells pay off, with their `count` of candidates. Every curve meets each pivot once."""
+    """The groups for which cells pay off, with their `count` of candidates. A curve meets at most √count pivots."""
     curves = union_all([series.selectExpr(*keys, "1 AS series"), candidates.selectExpr(*keys, "1 AS candidate")])
     sizes = curves.groupBy(*keys).agg(F.expr("double(count(series)) AS n_series"), F.count("candidate").alias("count"))
     spared = F.expr("n_series * count - (n_series + count) * sqrt(count)")
