@@ -103,6 +103,13 @@ def count_within(all_series: pa.Table, all_candidates: pa.Table) -> Iterator[dic
         yield columns_at(candidates, np.arange(candidates.num_rows)) | counts
 
 
+def pairs_within(all_series: pa.Table, all_candidates: pa.Table) -> Iterator[dict]:
+    """The pairs that keep to their series' `limit`, for callers who have counted them and found them few."""
+    for series, candidates, grid in blocks(all_series, all_candidates):
+        rows, columns = np.nonzero(_eligible_and_within(series, candidates, grid)[1])
+        yield columns_at(candidates, columns) | columns_at(series, rows)
+
+
 def favourites(all_series: pa.Table, all_candidates: pa.Table) -> Iterator[dict]:
     """Per series and block, the candidate within its `limit` that has the greatest `n_served`, then the lowest id."""
     ranked = all_candidates.sort_by([("n_served", "descending"), ("candidate_id", "ascending")])

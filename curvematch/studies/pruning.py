@@ -1,8 +1,9 @@
 """Shrink each study's catalogue to a few candidates that still fit every series closely, by greedy set cover.
 
-The greedy order need not be followed step by step. Every unserved series votes for the candidate that serves it and
-the most others. One that gets the votes of all its series cannot lose any of them to an earlier pick, so all such
-candidates are kept at once. Pairs of packed curves are counted in tiles and never listed.
+The links between series and the candidates that serve them are counted in tiles. Where they prove few they are listed,
+and every connected part of them that fits a task is covered there. For the rest, every unserved series votes for the
+candidate that serves it and the most others. One that gets the votes of all its series cannot lose any of them to an
+earlier pick, so all such candidates are kept at once, and the links that remain are counted again.
 """
 
 from collections.abc import Iterator
@@ -12,11 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curvematch.operators.ordering import in_order, row_number
-from curvematch.runtime import materialize, union_all
+from curvematch.operators.skew import join_per_key, with_group_figures
+from curvematch.runtime import list_exceptions, materialize, union_all
 from curvematch.schemas import BIGINT
 from curvematch.studies.cells import Cells
+from curvematch.studies.components import component_roots
 from curvematch.studies.curves import CANDIDATE_KEY, SERIES_KEY, Curves, of_curves
-from curvematch.studies.kernels.least_squares import count_within, favourites
+from curvematch.studies.kernels.least_squares import count_within, favourites, pairs_within
+from curvematch.studies.kernels.set_cover import greedy_cover
 from curvematch.studies.search import Search, best_candidates, large_groups, long_curves
 from curvematch.studies.selection import model_of, pack_studies
 from curvematch.studies.tiles import tiled
@@ -24,7 +28,12 @@ from curvematch.studies.tiles import tiled
 # A candidate serves a series if its sum of squares is at most this many times the winner's.
 SERVING_FACTOR = 2.0
 
+# One task covers at most this many links. A study with more is listed only if its series have few each.
+LINKS_PER_TASK = 2_000_000
+LINKS_PER_SERIES = 32
+
 _STUDY = ["study_id"]
+_LINK = [*SERIES_KEY, "candidate_id"]
 
 
 class Pruning(NamedTuple):
@@ -62,16 +71,28 @@ class _Serving:
         self._long_pairs = [materialize(curves.within(limits)) for curves in long_curves(limited, candidates, _STUDY)]
 
     def picks(self) -> Iterator[DataFrame]:
-        """The candidates that are kept in each round of voting, with `n_served`."""
+        """The candidates that are kept in each step, with `n_served`."""
         unserved = self._limits
         while True:
-            votes = materialize(self._votes(unserved, materialize(self._gains(unserved))))
+            gains = materialize(self._gains(unserved))
+            parts = _small_parts(materialize(self._links(_of_sparse_studies(unserved, gains))))
+            yield parts.groupBy(*_STUDY, "part").applyInArrow(greedy_cover, gains.schema)
+            unserved = materialize(unserved.join(parts, SERIES_KEY, "left_anti"))
+            if unserved.isEmpty():
+                return
+            votes = materialize(self._votes(unserved, gains))
             picks = votes.groupBy(*CANDIDATE_KEY, "n_served").count().where("count = n_served").drop("count")
             yield picks
-            unserved = materialize(of_curves(votes, picks, CANDIDATE_KEY, "left_anti"))
+            unserved = materialize(of_curves(votes, picks, CANDIDATE_KEY, "left_anti").select(*SERIES_KEY))
             if unserved.isEmpty():
                 return
 
+    def _links(self, series: DataFrame) -> DataFrame:
+        links = [_among(pairs, series) for pairs in self._long_pairs]
+        for asking, candidates, keys in self._meetings:
+            links.append(tiled(_among(asking, series), candidates, keys, pairs_within, _LINK))
+        return union_all(links).select(*_LINK)
+
     def _gains(self, unserved: DataFrame) -> DataFrame:
         counts = [_among(pairs, unserved).withColumn("n_within", F.lit(1)) for pairs in self._long_pairs]
         for series, candidates, keys in self._meetings:
@@ -99,5 +120,26 @@ def _meetings(series: DataFrame, candidates: DataFrame) -> Iterator[tuple[DataFr
     yield series, candidates, _STUDY
 
 
+def _of_sparse_studies(series: DataFrame, gains: DataFrame) -> DataFrame:
+    """The `series` of the studies whose links are few enough to be listed."""
+    sizes = union_all([series, gains]).groupBy(*_STUDY).agg(F.expr("count(series_id) n"), F.expr("sum(n_served) links"))
+    sparse = sizes.where(f"links <= greatest({LINKS_PER_TASK}, {LINKS_PER_SERIES} * n)")
+    return materialize(of_curves(series.select(*SERIES_KEY), sparse, _STUDY))
+
+
+def _small_parts(links: DataFrame) -> DataFrame:
+    """The links that lie in a `part` which fits a task: their whole study, or else their connected component."""
+    large = list_exceptions(links.groupBy(*_STUDY).count().where(F.col("count") > LINKS_PER_TASK))
+    if large is None:
+        return links.withColumn("part", F.lit(0))
+    ends = ("struct(1 AS side, series_id AS id) AS node", "struct(0 AS side, candidate_id AS id) AS root")
+    edges = links.join(large, _STUDY, "left_semi").selectExpr("*", *ends)
+    roots = component_roots(edges, _STUDY).selectExpr(*_STUDY, "node", "root.id AS part")
+    placed = join_per_key(edges, roots, [*_STUDY, "node"], spread_by=_LINK).select(*_LINK, "part")
+    fits = f"n <= {LINKS_PER_TASK}"
+    small = with_group_figures(placed, [*_STUDY, "part"], spread_by=_LINK, having=fits, n=F.count("*"))
+    return materialize(union_all([small.drop("n"), links.join(large, _STUDY, "left_anti")]))
+
+
 def _among(rows: DataFrame, series: DataFrame) -> DataFrame:
     return rows.join(series.select(*SERIES_KEY), SERIES_KEY, "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from curvematch.operators import catalogue, ordering, skew, versions
 from curvematch.sources import tables
-from curvematch.studies import curves, long_curves, search, similarity, tiles
+from curvematch.studies import cells, curves, long_curves, pruning, search, similarity, tiles
 from curvematch.studies.kernels import packed
 
 TINY_LIMITS = [
@@ -21,6 +21,9 @@ TINY_LIMITS = [
     (curves, "MAX_PACKED_SAMPLES", 14),
     (tiles, "SAMPLES_PER_BLOCK", 90),
     (search, "MIN_PAIRS_SPARED", 200),
+    (cells, "FAN_OUT", 6),
+    (cells, "CANDIDATES_PER_LEAF", 3),
+    (pruning, "LINKS_PER_TASK", 8),
     (packed, "MAX_PAIRS", 40),
     (long_curves, "N_SEGMENTS", 4),
     (similarity, "N_PROBES", 2),
