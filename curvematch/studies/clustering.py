@@ -11,6 +11,7 @@ from curvematch.operators.skew import join_per_key
 from curvematch.runtime import list_exceptions, materialize
 from curvematch.schemas import BIGINT, DOUBLE, INT, schema
 from curvematch.studies.curves import SERIES_KEY, series_samples
+from curvematch.studies.seeding import first_clusters
 
 LEARNED_CURVES_SCHEMA = schema(sample_id=BIGINT, study_id=BIGINT, candidate_id=BIGINT, edition=INT, x=DOUBLE, y=DOUBLE)
 
@@ -24,11 +25,6 @@ MAX_UNSETTLED_SHARE = 0.03
 # Errors below this share of a series' own sum of squares are rounding.
 NOISE_FLOOR = 1e-24
 
-# A settled clustering that keeps more than this share of the error of one cluster per study is compared with those
-# from further random starts.
-GOOD_ERROR_SHARE = 0.5
-N_STARTS = 3
-
 
 class Clustering(NamedTuple):
     """`members` gives each series its `cluster_no` and error; `curves` is a table of candidates."""
@@ -38,29 +34,25 @@ class Clustering(NamedTuple):
 
 
 class _Pass(NamedTuple):
-    """The mean `curves` of some clusters, every series' `errors` against all of them, and two figures on those."""
+    """The mean `curves` of some clusters, every series' `errors` against all of them, and the share that would move."""
 
     curves: DataFrame
     errors: DataFrame
-    total_error: float
     unsettled_share: float
 
 
 def learn_candidate_curves(series: DataFrame, n_clusters: int = N_CLUSTERS, edition: int = 1) -> Clustering:
     """Split every study's series into at most `n_clusters` clusters, whose mean curves can serve as candidates.
 
-    Each study starts as one cluster. Every pass averages all samples into curves, moves each series to its nearest
-    curve, and fills empty clusters with badly fitted series. It ends when nearly all series stay where they are and
-    no cluster is left to fill. Each move lowers the error, so that point is always reached.
+    It starts from the `first_clusters` that bisection finds. Every pass averages all samples into curves, moves each
+    series to its nearest curve, and fills empty clusters with badly fitted series. It ends when nearly all series stay
+    where they are and no cluster is left to fill. Each move lowers the error, so that point is always reached.
     """
     samples = series_samples(series).where(is_finite("x") & is_finite("y"))
-    start = _measure(samples.withColumn("cluster", F.lit(0)), n_clusters)
-    trials = []
-    for seed in range(N_STARTS):
-        trials.append(_settle(samples, start, n_clusters, seed))
-        if not trials[-1].total_error > GOOD_ERROR_SHARE * start.total_error:
-            break
-    curves, errors, *_ = min(trials, key=lambda trial: trial.total_error)
+    means = materialize(samples.groupBy("study_id", "x").agg(F.avg("y").alias("mean")))
+    compared = join_per_key(samples, means, ["study_id", "x"], spread_by=["series_id", "y"])
+    start = first_clusters(compared.withColumn("y", F.col("y") - F.col("mean")), n_clusters)
+    curves, errors, _ = _settle(samples, _measure(samples, start, n_clusters), n_clusters)
 
     used = errors.select("study_id", "cluster").distinct()
     numbers = used.withColumn("cluster_no", F.row_number().over(Window.partitionBy("study_id").orderBy("cluster")))
@@ -77,27 +69,26 @@ def learn_candidate_curves(series: DataFrame, n_clusters: int = N_CLUSTERS, edit
     )
 
 
-def _settle(samples: DataFrame, current: _Pass, n_clusters: int, seed: int) -> _Pass:
+def _settle(samples: DataFrame, current: _Pass, n_clusters: int) -> _Pass:
     nearest = F.expr("int(array_position(errors, array_min(errors))) - 1")
     while True:
         moved = current.errors.withColumn("cluster", F.when(_is_unsettled(), nearest).otherwise(F.col("cluster")))
-        founders = list_exceptions(_founders(moved, n_clusters, seed))
+        founders = list_exceptions(_founders(moved, n_clusters))
         if founders is not None:
             moved = moved.join(founders, SERIES_KEY, "left").withColumn("cluster", F.ifnull("founded", "cluster"))
         elif current.unsettled_share <= MAX_UNSETTLED_SHARE:
             return current
-        placed = join_per_key(samples, moved.select(*SERIES_KEY, "cluster"), SERIES_KEY, spread_by=["x", "y"])
-        current = _measure(placed, n_clusters)
+        current = _measure(samples, moved, n_clusters)
 
 
-def _founders(members: DataFrame, n_clusters: int, seed: int) -> DataFrame:
+def _founders(members: DataFrame, n_clusters: int) -> DataFrame:
     """The series that leave to become the only member of an empty cluster, which is then `founded`.
 
     Each cluster with at least half the error of its study's worst gives one. As in k-means++, it is drawn in
     proportion to its error, so a few outliers do not use up the empty clusters.
     """
     error = F.expr("errors[cluster]")
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), *SERIES_KEY), F.lit(1 << 32)) + 0.5) / (1 << 32)
+    uniform = (F.pmod(F.xxhash64(*SERIES_KEY), F.lit(1 << 32)) + 0.5) / (1 << 32)
     ticket = F.when(error > F.col("noise"), F.struct(error / -F.log(uniform), "series_id"))
     founder = F.when(F.count("*") > 1, F.max(ticket)["series_id"])
     clusters = members.groupBy("study_id", "cluster").agg(F.sum(error).alias("error"), founder.alias("series_id"))
@@ -110,8 +101,9 @@ def _founders(members: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     return founders.dropna()
 
 
-def _measure(placed: DataFrame, n_clusters: int) -> _Pass:
+def _measure(samples: DataFrame, members: DataFrame, n_clusters: int) -> _Pass:
     """Where a cluster has no sample at a position, the mean of the whole study stands in for its curve."""
+    placed = join_per_key(samples, members.select(*SERIES_KEY, "cluster"), SERIES_KEY, spread_by=["x", "y"])
     means = ", ".join(f"avg(if(cluster = {cluster}, y, NULL))" for cluster in range(n_clusters))
     by_position = placed.groupBy("study_id", "x")
     curves = materialize(by_position.agg(F.expr(f"array({means}) AS means"), F.avg("y").alias("overall")))
@@ -119,8 +111,7 @@ def _measure(placed: DataFrame, n_clusters: int) -> _Pass:
     figures = ("count(*) AS n_samples", f"array({sums}) AS errors", f"sum(y * y) * {double(NOISE_FLOOR)} AS noise")
     compared = join_per_key(placed, curves, ["study_id", "x"], spread_by=["series_id", "y"])
     errors = materialize(compared.groupBy(*SERIES_KEY, "cluster").agg(*map(F.expr, figures)))
-    totals = errors.agg(F.expr("sum(errors[cluster])"), F.avg(_is_unsettled().cast("int"))).first()
-    return _Pass(curves, errors, *(figure or 0.0 for figure in totals))
+    return _Pass(curves, errors, errors.agg(F.avg(_is_unsettled().cast("int"))).first()[0] or 0.0)
 
 
 def _is_unsettled() -> Column:

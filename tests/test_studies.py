@@ -3,6 +3,7 @@
 import math
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -16,7 +17,7 @@ from curvematch.runtime import materialize, run_together
 from curvematch.schemas import SERIES_LABELS, STUDY_POINTS
 from curvematch.sources.inputs import read_input, read_inputs
 from curvematch.sources.tables import Table
-from curvematch.studies import curves, search
+from curvematch.studies import cells, curves, pruning, search, seeding
 from curvematch.studies.clustering import learn_candidate_curves
 from curvematch.studies.components import component_roots
 from curvematch.studies.families import classify_series_family, predict_families, shape_features
@@ -136,7 +137,41 @@ def test_cells_spare_most_candidates_and_lose_no_winner(spark, monkeypatch):
     assert_rows(search.best_candidates(*packed, search.Search(keep=2)).select(*columns), exhaustive)
     n_pairs.clear()
     search.contenders(*packed, search.Search())
-    assert 0 < sum(n_pairs) < packed[0].packed.count() * packed[1].packed.count() / 2
+    assert 0 < sum(n_pairs) < packed[0].packed.count() * packed[1].packed.count() / 10
+
+
+def test_a_deep_tree_meets_few_boxes_and_finds_winners_that_win_by_their_gaps(spark, monkeypatch):
+    series, candidates = noisy_parabolas(spark, 1_500)
+    n_lost = "CASE candidate_id % 50 WHEN 0 THEN 14 WHEN 1 THEN 6 ELSE candidate_id % 2 END"
+    packed = pack_studies(series, candidates.where(f"pmod(hash(sample_id), 16) >= {n_lost}"))
+    columns = ["series_id", "candidate_id", "sse", "n_overlap"]
+    exhaustive = rows_of(search.best_candidates(*packed, search.Search()).select(*columns))
+    assert sum(row[0] != row[1] for row in exhaustive) > 20
+
+    def counting(left, right, keys, kernel, *arguments, **added):
+        if "limit" in left.columns:
+            n_boxes.append((left.join(right, keys).count() / 1_500, right.count()))
+        return tiled(left, right, keys, kernel, *arguments, **added)
+
+    n_boxes = []
+    monkeypatch.setattr(search, "MIN_PAIRS_SPARED", 100)
+    monkeypatch.setattr(cells, "FAN_OUT", 8)
+    monkeypatch.setattr(cells, "tiled", counting)
+    assert_rows(search.best_candidates(*packed, search.Search()).select(*columns), exhaustive)
+    met_per_series, n_leaves = n_boxes[-1]
+    assert len(n_boxes) == 3 and met_per_series < n_leaves / 2
+
+
+@pytest.mark.parametrize("links_per_task", [pruning.LINKS_PER_TASK, 500])
+def test_long_chains_of_equally_useful_candidates_are_pruned_without_voting(spark, monkeypatch, links_per_task):
+    """Each series lies midway between two neighbouring candidates, but for a break after every 200."""
+    monkeypatch.setattr(pruning, "LINKS_PER_TASK", links_per_task)
+    monkeypatch.delattr(pruning._Serving, "_votes")
+    series = study_series(spark, {number: [number + 0.5] for number in range(1_000) if number % 200 != 199})
+    picks = pruning.prune_catalogue(series, study_candidates(spark, {n: [n] for n in range(1_000)})).picks
+    serving_two = [(number, 2) for number in range(1, 1_000, 2) if number % 200 != 199]
+    expected = [*serving_two, *((number, 1) for number in range(198, 1_000, 200))]
+    assert rows_of(picks.orderBy("pick_no").select("candidate_id", "n_served")) == expected
 
 
 _LEVELS = st.sampled_from([-1e9, -1.0, -1e-20, 0.0, 1e-20, 2e-20, 0.1, 0.2, 0.1 + 0.2, 0.3, 1.0, 1e9])
@@ -202,6 +237,18 @@ def test_series_that_differ_only_at_their_rarest_positions_are_split(spark):
     assert len(members) == 21 and not any(sse for _, _, sse in members)
 
 
+@pytest.mark.parametrize("items_per_block", [seeding.ITEMS_PER_BLOCK, 64])
+def test_planted_curves_are_found_under_noise_that_barely_lets_the_error_halve(spark, monkeypatch, items_per_block):
+    """Each of ten studies has eight curves of its own, with twenty series along each."""
+    monkeypatch.setattr(seeding, "ITEMS_PER_BLOCK", items_per_block)
+    rng, (study, number, x) = np.random.default_rng(items_per_block), np.indices((10, 160, 400)).reshape(3, -1)
+    y = rng.normal(size=(10, 8, 400))[study, number % 8, x] + rng.normal(scale=np.where(study % 2, 0.92, 0.85))
+    series = spark.createDataFrame(pa.table({"series_id": number, "study_id": study, "x": x.astype(float), "y": y}))
+    members = learn_candidate_curves(materialize(series)).members
+    assert_rows(members.groupBy("study_id", "cluster_no", F.col("series_id") % 8).count().select("count"), [(20,)] * 80)
+    assert members.select("study_id", "cluster_no").distinct().count() == 80
+
+
 def test_learned_curves_are_repeatable_and_serve_as_candidates(spark, tmp_path):
     series = read_input(spark, data_folder("sf0.001"), "study_series")
     clusters = learn_and_store_curves(series, str(tmp_path))
