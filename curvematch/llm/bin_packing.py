@@ -5,7 +5,9 @@ them are placed at once. The work follows the number of distinct sizes and of bi
 """
 
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from heapq import heappop, heappush
 from typing import NamedTuple
 
 
@@ -80,6 +82,42 @@ def least_capacity(counts_by_size: Mapping[int, int], n_bins: int) -> int:
     return even_share + bisect_left(range(enough), True, lo=enough // 2, key=suffices)
 
 
+def levelled(plan: Iterable[Placement], n_bins: int) -> Iterator[Placement]:
+    """Spread a packing over all `n_bins`, by moving items from the fullest bins to the emptiest while that helps.
+
+    Afterwards no bin exceeds the emptiest by more than its own smallest item of a positive size.
+    """
+    contents, loads = [Counter() for _ in range(n_bins)], [0] * n_bins
+    for placed in plan:
+        contents[placed.bin][placed.size] += placed.n_items
+        loads[placed.bin] += placed.size * placed.n_items
+    # An entry of either heap is out of date once its bin's load has changed.
+    emptiest, fullest = (sorted((sign * load, number) for number, load in enumerate(loads)) for sign in (1, -1))
+    while fullest:
+        while emptiest[0][0] != loads[emptiest[0][1]]:
+            heappop(emptiest)
+        (negated, giver), (least, taker) = heappop(fullest), emptiest[0]
+        if -negated == loads[giver] and (move := _evening_move(contents[giver], loads[giver] - least)):
+            size, n_items = move
+            for number, change in ((giver, -n_items), (taker, n_items)):
+                contents[number][size] += change
+                loads[number] += change * size
+                heappush(emptiest, (loads[number], number))
+                heappush(fullest, (-loads[number], number))
+
+    n_placed = Counter()
+    for number, items in enumerate(contents):
+        for size, n_items in (+items).items():
+            yield Placement(size, n_placed[size], n_items, number)
+            n_placed[size] += n_items
+
+
+def _evening_move(items: Mapping[int, int], gap: int) -> tuple[int, int] | None:
+    """The size and number of equal items that come closest to half the `gap`; None if no item narrows it."""
+    moves = [(size, min(count, gap // (2 * size) or 1)) for size, count in items.items() if count and 0 < size < gap]
+    return min(moves, key=lambda move: (abs(gap - 2 * move[0] * move[1]), move), default=None)
+
+
 def _height(node: _Node | None) -> int:
     return node.height if node else 0
 

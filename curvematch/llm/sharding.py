@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curvematch.llm.bin_packing import Placement, best_fit_decreasing, least_capacity
+from curvematch.llm.bin_packing import Placement, best_fit_decreasing, least_capacity, levelled
 from curvematch.llm.columns import hide_columns, restore_columns
 from curvematch.llm.shuffles import store, with_total_before
 from curvematch.operators.skew import join_per_key, with_block_counts
@@ -27,9 +27,10 @@ def assign_shards(
     """Add `shard`, numbered from 0. Rows with an equal `group`, which should be short, get the same one.
 
     Give either the `capacity` of a shard, or `n_shards` to have the least capacity found that needs no more shards
-    than that; their sizes are then nearly equal. A group above the capacity gets a shard to itself. Groups of equal
-    size are placed in the order of their hashes. A null group is a group like any other, a null or negative size
-    counts as 0, repeated rows all count, and no rows give no shards.
+    than that. In the latter case the shards are then levelled, so that none exceeds the smallest by more than one of
+    its groups. A group above the capacity, such as a very long text, gets a shard to itself. Groups of equal size are
+    placed in the order of their hashes. A null group is a group like any other, a null or negative size counts as 0,
+    repeated rows all count, other columns pass through, and no rows give no shards.
     """
     if (capacity is None) == (n_shards is None) or (capacity or n_shards or 0) < 1:
         raise ValueError("give either a positive capacity or a positive number of shards")
@@ -39,6 +40,7 @@ def assign_shards(
     histogram = groups.groupBy("size").count().toArrow().to_pydict()
     counts = dict(zip(histogram["size"], histogram["count"], strict=True))
     plan = best_fit_decreasing(counts, capacity or least_capacity(counts, n_shards))
+    plan = levelled(plan, n_shards) if n_shards else plan
     placed = join_per_key(members, store(_shards_of_groups(groups, plan)), ["group"], spread_by=["doc_id"])
     return restore_columns(placed, rows, shard=F.col("shard"))
 

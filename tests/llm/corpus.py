@@ -3,6 +3,7 @@
 import random
 import re
 from collections.abc import Callable, Iterable
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -74,10 +75,11 @@ def records(frame: DataFrame) -> list[dict]:
 def refusing_blocks_above(n_rows: int, method: Callable) -> Callable:
     """A kernel's `method` that fails its task when it is handed a larger block."""
 
-    def guarded(kernel, block: pa.Table, *more):
+    def guarded(kernel, *arguments):
+        block = next(argument for argument in arguments if isinstance(argument, pa.Table))
         if len(block) > n_rows:
             raise MemoryError(f"a block of {len(block)} rows")
-        return method(kernel, block, *more)
+        return method(kernel, *arguments)
 
     return guarded
 
@@ -86,6 +88,12 @@ def sample_table(name: str, scale: str = "sf0.01") -> list[dict]:
     return pq.read_table(f"{data_folder(scale)}/{name}.parquet").to_pylist()
 
 
+def write_table(folder: Path, name: str, rows: list[dict]) -> str:
+    """Put a table into a data folder, and return the folder as the queries take it."""
+    pq.write_table(pa.Table.from_pylist(rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def assert_runs_no_python(frame: DataFrame) -> None:
     plan = frame._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", plan)

@@ -11,9 +11,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from curvematch.llm import queries
-from curvematch.llm.bin_packing import OpenBin, OpenBins, best_fit_decreasing, least_capacity
+from curvematch.llm.bin_packing import OpenBin, OpenBins, best_fit_decreasing, least_capacity, levelled
 from curvematch.llm.sharding import assign_shards, with_slots, write_shards
-from tests.llm.corpus import ODD_TEXTS, documents, prose, records, sample_table, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, records, sample_table, with_clashing_columns, write_table
 from tests.support import data_folder
 
 SIZES = st.lists(st.integers(0, 60), max_size=80)
@@ -54,6 +54,18 @@ def test_the_least_capacity_needs_no_more_bins_than_asked(sizes, n_bins):
     assert len(loads_one_by_one(sizes, least_capacity(Counter(sizes), n_bins))) <= n_bins
 
 
+@given(SIZES, st.integers(1, 12))
+def test_no_levelled_bin_exceeds_the_emptiest_by_more_than_any_of_its_items(sizes, n_bins):
+    counts = Counter(sizes)
+    plan = list(levelled(best_fit_decreasing(counts, least_capacity(counts, n_bins)), n_bins))
+    items = [(placed.size, placed.first + step) for placed in plan for step in range(placed.n_items)]
+    assert sorted(items) == sorted((size, number) for size, count in counts.items() for number in range(count))
+    loads = totals((placed.bin, placed.size * placed.n_items) for placed in plan)
+    least = min(loads[number] for number in range(n_bins))
+    assert all(loads[placed.bin] - least <= placed.size for placed in plan if placed.size)
+    assert max(loads.values()) <= max(loads_one_by_one(sizes, least_capacity(counts, n_bins)).values(), default=0)
+
+
 def test_an_oversized_item_leaves_the_other_bins_even():
     assert least_capacity({1_000: 1, 1: 90}, 4) == 30
 
@@ -115,3 +127,12 @@ def test_the_query_fills_all_shards_evenly(spark):
     loads = totals((row["shard"], row["size"]) for row in rows)
     assert sorted(loads) == list(range(24)) and max(loads.values()) < 1.005 * min(loads.values())
     assert_gapless_and_grouped(rows, lambda row: texts[row["doc_id"]])
+
+
+@pytest.mark.parametrize("n_groups", [25, 100, 250])
+def test_the_query_deals_a_few_equal_groups_to_all_shards(spark, tmp_path, n_groups):
+    docs = [{"doc_id": number, "text": f"text {number % n_groups:03}"} for number in range(4 * n_groups)]
+    rows = records(queries.shard_documents(spark, write_table(tmp_path, "documents", docs)))
+    dealt_in_turn = totals((group % 24, 4 * 16) for group in range(n_groups))
+    assert sorted(totals((row["shard"], row["size"]) for row in rows).values()) == sorted(dealt_in_turn.values())
+    assert_gapless_and_grouped(rows, lambda row: row["doc_id"] % n_groups)
