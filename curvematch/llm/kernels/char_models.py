@@ -4,7 +4,7 @@ See Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language M
 """
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,16 +21,13 @@ from curvematch.llm.kernels.arrays import (
     segment_sums,
     to_struct,
 )
-from curvematch.llm.kernels.texts import code_points, read_texts, slices
+from curvematch.llm.kernels.texts import char_windows, read_texts
 
 GAP = ord(" ")
 
 # Below the unigrams, every model spreads its probability evenly over this many characters.
 ALPHABET_SIZE = 1 << 16
 
-# Training texts are counted about this many bytes at a time.
-BYTES_PER_STEP = 1 << 19
-
 
 class CharModel(NamedTuple):
     """P(c | context) = weight of (context, c) + backoff of context * P(c | context without its first character)."""
@@ -51,33 +48,84 @@ class CharModel(NamedTuple):
 
 
 class Grams(NamedTuple):
-    """The distinct n-grams of a batch, the one that ends at each predicted character, and where each text starts."""
+    """The distinct n-grams of a window, the one that ends at each predicted character, and where each text starts."""
 
     distinct: np.ndarray
     codes: np.ndarray
     offsets: np.ndarray
 
 
-def read_grams(column: pa.Array, order: int) -> Grams:
-    """Letters and their marks are lower-cased, and everything between two words becomes one gap."""
+class GramCounts(NamedTuple):
+    grams: np.ndarray
+    counts: np.ndarray
+
+
+def read_grams(column: pa.Array, order: int) -> Iterator[Grams]:
+    """The n-grams of all texts, in windows of bounded size that carry their context over.
+
+    Letters and their marks are lower-cased, and everything between two words becomes one gap.
+    """
     margin = " " * (order - 1)
     padded = pc.binary_join_element_wise(margin, column.cast(pa.string()).fill_null(""), " ", "")
-    offsets = offsets_of(pc.utf8_length(padded).to_numpy())
-    symbols = _fold(code_points(read_texts(padded).data))
-    is_predicted = symbols != GAP
-    is_predicted[1:] |= symbols[:-1] != GAP
-    is_kept = is_predicted.copy()
-    is_kept[offsets[:-1, None] + np.arange(len(margin))] = True
-
-    windows = sliding_window_view(symbols[is_kept], order)
-    predicted = np.flatnonzero(is_predicted[is_kept][len(margin) :])
-    _, codes = factorize(_hash_rows(windows)[predicted])
-    return Grams(windows[predicted[is_first(codes)]], codes, offsets_of(segment_sums(is_predicted, offsets)))
+    margins = (offsets_of(pc.utf8_length(padded).to_numpy())[:-1, None] + np.arange(len(margin))).ravel()
+    context = np.full(order, GAP, np.uint32)
+    for points, text_numbers in char_windows(read_texts(padded)):
+        symbols = _fold(points)
+        is_predicted = (symbols != GAP) | (np.append(context[-1], symbols[:-1]) != GAP)
+        is_kept = is_predicted.copy()
+        is_kept[margins[margins < len(symbols)]] = True
+
+        kept = np.append(context, symbols[is_kept])
+        windows, predicted = sliding_window_view(kept, order)[1:], np.flatnonzero(is_predicted[is_kept])
+        _, codes = factorize(_hash_rows(windows)[predicted])
+        n_predicted = segment_sums(is_predicted, np.searchsorted(text_numbers, np.arange(len(column) + 1)))
+        yield Grams(windows[predicted[is_first(codes)]], codes, offsets_of(n_predicted))
+        context, margins = kept[-order:], margins[margins >= len(symbols)] - len(symbols)
 
 
 def estimate(column: pa.Array, order: int) -> CharModel:
     """Fit a model to texts of which at least one has a letter."""
-    (grams, counts), levels = _count_grams(column, order), []
+    return _smoothed(_count_grams(column, order))
+
+
+def cross_validate(column: pa.Array, order: int, n_folds: int) -> tuple[CharModel, np.ndarray]:
+    """The model of all texts, and each text's bits per character under a model of the other folds; NaN without any."""
+    folds = [np.arange(first, len(column), n_folds) for first in range(min(n_folds, len(column)))]
+    counts, bits = [_count_grams(column.take(rows), order) for rows in folds], np.full(len(column), np.nan)
+    for place, rows in enumerate(folds):
+        if others := counts[:place] + counts[place + 1 :]:
+            bits[rows] = _mean_bits([_smoothed(_added(others))], order, column.take(rows))[1][:, 0]
+    return _smoothed(_added(counts)), bits
+
+
+def cross_entropies(models: Sequence[CharModel], order: int, column: pa.Array) -> pa.StructArray:
+    """Per text: the number of predicted characters, and the bits per character under each model."""
+    n_chars, bits = _mean_bits(models, order, column)
+    return to_struct(n_chars=n_chars, bits=rows_to_lists(bits))
+
+
+def _mean_bits(models: Sequence[CharModel], order: int, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    n_chars, bits = np.zeros(len(column), np.int64), np.zeros((len(column), len(models)))
+    for grams in read_grams(column, order):
+        n_chars += np.diff(grams.offsets)
+        for place, model in enumerate(models):
+            losses = -np.log2(model.probabilities(grams.distinct))
+            bits[:, place] += segment_sums(losses.take(grams.codes), grams.offsets, np.float64)
+    return n_chars, bits / np.maximum(n_chars, 1)[:, None]
+
+
+def _count_grams(column: pa.Array, order: int) -> GramCounts:
+    return _added(GramCounts(window.distinct, np.bincount(window.codes)) for window in read_grams(column, order))
+
+
+def _added(parts: Iterable[GramCounts]) -> GramCounts:
+    grams, counts = map(np.concatenate, zip(*parts, strict=True))
+    _, codes = factorize(_hash_rows(grams))
+    return GramCounts(grams[is_first(codes)], np.bincount(codes, counts))
+
+
+def _smoothed(counted: GramCounts) -> CharModel:
+    (grams, counts), levels = counted, []
     while grams.shape[1]:
         once, twice = np.sum(counts == 1) + 1, np.sum(counts == 2) + 1
         discount = once / (once + 2 * twice)
@@ -92,24 +140,6 @@ def estimate(column: pa.Array, order: int) -> CharModel:
     return CharModel(*_sorted_by_hash(hashes, weights), *_sorted_by_hash(contexts, backoffs))
 
 
-def cross_entropies(models: Sequence[CharModel], order: int, column: pa.Array) -> pa.StructArray:
-    """Per text: the number of predicted characters, and the bits per character under each model."""
-    grams = read_grams(column, order)
-    n_chars = np.diff(grams.offsets)
-    bits = np.zeros((len(column), len(models)))
-    for place, model in enumerate(models):
-        losses = -np.log2(model.probabilities(grams.distinct))
-        bits[:, place] = segment_sums(losses.take(grams.codes), grams.offsets, np.float64)
-    return to_struct(n_chars=n_chars, bits=rows_to_lists(bits / np.maximum(n_chars, 1)[:, None]))
-
-
-def _count_grams(column: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    steps = (read_grams(column[part], order) for part in slices(column, BYTES_PER_STEP))
-    grams, counts = map(np.concatenate, zip(*((step.distinct, np.bincount(step.codes)) for step in steps), strict=True))
-    _, codes = factorize(_hash_rows(grams))
-    return grams[is_first(codes)], np.bincount(codes, counts)
-
-
 def _fold(points: np.ndarray) -> np.ndarray:
     present = np.bincount(points)
     folded = np.full(len(present), GAP, np.uint32)

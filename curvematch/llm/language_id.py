@@ -1,12 +1,12 @@
 """Identify languages with one interpolated Kneser-Ney character model per language.
 
-A text belongs to the language whose model needs the fewest bits per character for it. Labelled texts that the
-models have not seen calibrate how sure that choice is, and how many bits are too many for any known language.
+A text belongs to the language whose model needs the fewest bits per character for it. Cross-validation on the
+labelled texts calibrates how sure that choice is, and how many bits are too many for any known language.
 """
 
 from dataclasses import dataclass
 from functools import partial
-from math import log
+from math import log, log2
 from statistics import NormalDist
 
 import numpy as np
@@ -15,23 +15,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvematch.llm.columns import MEGABYTE, hide_columns, map_texts, restore_columns
-from curvematch.llm.kernels.char_models import CharModel, cross_entropies, estimate
+from curvematch.llm.kernels.char_models import ALPHABET_SIZE, CharModel, cross_entropies, cross_validate
 from curvematch.llm.shuffles import store
 from curvematch.operators.skew import join_per_key
 
 UNDETERMINED = "und"
 
-# One sampled text in this many is held apart for calibration.
-CALIBRATION_STRIDE = 5
+N_FOLDS = 4
 
-# With fewer calibration texts than this, no limit can be trusted and nothing is rejected for its bits.
-MIN_CALIBRATION_TEXTS = 20
+# Before any evidence, a known language may need half the bits that a character of an unseen script does.
+PRIOR_BITS = log2(ALPHABET_SIZE) / 2
+
+# A language's typical bits are drawn towards those of all languages, as if it had this many more texts with those.
+POOLED_TEXTS = 10
+
+# A text that needs this many times its language's median bits is taken for wrongly labelled, and sets no limit.
+OUTLIER_FACTOR = 2.5
 
 # A sampled text counts as at least this long, which also bounds the number of calibration rows.
 MIN_SAMPLED_BYTES = 100
 
 MODEL_SCHEMA = (
-    "lang string, gram_hashes array<long>, weights array<float>, context_hashes array<long>, backoffs array<float>"
+    "lang string, gram_hashes array<long>, weights array<float>, context_hashes array<long>, backoffs array<float>, "
+    "unseen_bits array<double>"
 )
 
 
@@ -43,7 +49,7 @@ class Calibration:
     """
 
     typical_bits: list[float]
-    margin: float = np.inf
+    margin: float = 0.0
     short_chars: float = 0.0
     sharpness: float = log(2)
 
@@ -57,9 +63,10 @@ class LanguageIdentifier:
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add `lang_pred`, its probability `score`, its `bits_per_char`, and whether the text is `rejected`.
 
-        Only `text` is read, all of it. A rejected text is unlike every learned language, but still names the
-        nearest. Ties go to the first language by name. If the text is null or has no letter, or no language was
-        learned, the result is "und", 0, null and rejected. Every row, repeated or not, gives one row.
+        Only `text` is read, all of it; a long one is scored in pieces. A rejected text is unlike every learned
+        language, but still names the nearest. Ties go to the first language by name. If the text is null or has no
+        letter, or no language was learned, the result is "und", 0, null and rejected. Every row, repeated or not,
+        gives one row, and other columns pass through.
         """
         measured = hide_columns(docs, measured=_measure(self.models, self.order)).select("*", "measured.*")
         calibration, n_chars, least = self.calibration, F.col("n_chars"), F.array_min("bits")
@@ -90,27 +97,32 @@ def fit_language_identifier(
     """Learn from the `text` and `lang` of a sample; rows without a language or without a letter are ignored.
 
     The sample has at most `sample_bytes`, shared equally by the languages, plus one text for each. It is drawn by
-    a hash of the text, and has no text twice. That bounds the models, which are sent to every task.
+    a hash of the text, and has no text twice. That bounds the models, which are sent to every task. Every language
+    gets a finite limit for rejection: the fewer texts it has, the closer to that of all languages together.
     """
     sample = store(_sample(labelled, sample_bytes))
 
     def fit(texts: pa.Table) -> pa.Table:
-        model = estimate(texts["text"].combine_chunks(), order)
-        return pa.table({"lang": texts["lang"][:1], **{name: [array] for name, array in model._asdict().items()}})
+        model, unseen_bits = cross_validate(texts.sort_by("draw")["text"].combine_chunks(), order, N_FOLDS)
+        arrays = model._asdict() | {"unseen_bits": unseen_bits}
+        return pa.table({"lang": texts["lang"][:1], **{name: [array] for name, array in arrays.items()}})
 
-    fitted = sample.where("NOT calibrates").groupBy("lang").applyInArrow(fit, MODEL_SCHEMA).toArrow().sort_by("lang")
+    fitted = sample.groupBy("lang").applyInArrow(fit, MODEL_SCHEMA).toArrow().sort_by("lang")
     models = {
         language: CharModel(*(np.array(fitted[name][place].values) for name in CharModel._fields))
         for place, language in enumerate(fitted["lang"].to_pylist())
     }
-    unseen = sample.where("calibrates").select("lang", "draw", _measure(models, order).alias("measured"))
-    measured = unseen.select("lang", "draw", "measured.*").toArrow().sort_by("draw").to_pydict()
-    if len(measured["lang"]) < MIN_CALIBRATION_TEXTS:
-        return LanguageIdentifier(models, order, Calibration([np.inf] * len(models)))
-    is_true = np.array(measured["lang"])[:, None] == np.array(list(models))
+    if not models:
+        return LanguageIdentifier(models, order, Calibration([]))
+    scored = sample.select("lang", "draw", _measure(models, order).alias("measured"))
+    measured = scored.select("lang", "draw", "measured.*").toArrow().sort_by("draw").sort_by("lang").to_pydict()
+    is_true = np.array(measured["lang"], object)[:, None] == np.array(list(models), object)
     bits, n_chars = np.array(measured["bits"]), np.array(measured["n_chars"])
-    limits = _fit_limits(bits[is_true], n_chars, is_true, false_rejection_rate)
-    return LanguageIdentifier(models, order, Calibration(*limits, _fit_sharpness(bits, n_chars, is_true)))
+    # A text has only been seen by the model of its own language.
+    bits[is_true] = np.concatenate(fitted["unseen_bits"].to_pylist())
+    usable = ~np.isnan(bits[is_true]) & (n_chars > 0)
+    calibration = _calibrate(bits[usable], n_chars[usable], is_true[usable], false_rejection_rate)
+    return LanguageIdentifier(models, order, calibration)
 
 
 def _has_letter() -> Column:
@@ -138,18 +150,33 @@ def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
         .where(F.col("draw") <= F.col("first_draw") + 2 * share / F.col("total"))
         .dropDuplicates(["lang", "draw"])
         .withColumn("before", F.sum("size").over(by_draw) - F.col("size"))
-        .withColumn("calibrates", F.row_number().over(by_draw) % CALIBRATION_STRIDE == 0)
         .where(F.col("before") < share)
-        .select("lang", "text", "draw", "calibrates")
+        .select("lang", "text", "draw")
     )
 
 
-def _fit_limits(
-    bits: np.ndarray, n_chars: np.ndarray, is_true: np.ndarray, false_rejection_rate: float
-) -> tuple[list[float], float, float]:
-    """The typical bits of each language, the margin above them, and the length below which texts vary more."""
-    typical = np.array([np.median(bits[rows]) if rows.any() else np.inf for rows in is_true.T])
-    excess = bits - typical[is_true.argmax(axis=1)]
+def _calibrate(bits: np.ndarray, n_chars: np.ndarray, is_true: np.ndarray, false_rejection_rate: float) -> Calibration:
+    """Fit to the `bits` of texts under models that have not seen them. Limits go by the nearest language."""
+    if not len(bits):
+        return Calibration([PRIOR_BITS] * bits.shape[1])
+    least, nearest = bits.min(axis=1), bits.argmin(axis=1)
+    own = [least[(nearest == place) & is_labelled] for place, is_labelled in enumerate(is_true.T)]
+    pooled = _drawn_towards(PRIOR_BITS, 1, least)
+    typical = np.array([_drawn_towards(pooled, POOLED_TEXTS, values) for values in own])
+    # The spread is taken around each language's own median, so that the poor model of a rare one does not widen it.
+    medians = np.array([np.median(values if len(values) else least) for values in own])[nearest]
+    is_plausible = least <= OUTLIER_FACTOR * medians
+    margin = _fit_margin((least - medians)[is_plausible], n_chars[is_plausible], false_rejection_rate)
+    return Calibration(typical.tolist(), *margin, _fit_sharpness(bits, n_chars, is_true))
+
+
+def _drawn_towards(prior: float, weight: int, values: np.ndarray) -> float:
+    """The median of `values`, averaged with a `prior` that counts as `weight` of them."""
+    return float(np.average([prior, np.median(values)], weights=[weight, len(values)])) if len(values) else prior
+
+
+def _fit_margin(excess: np.ndarray, n_chars: np.ndarray, false_rejection_rate: float) -> tuple[float, float]:
+    """The margin above a language's typical bits, and the length below which texts vary more."""
 
     def deviance(short_chars: float) -> float:
         variances = 1 + short_chars / n_chars
@@ -160,7 +187,7 @@ def _fit_limits(
     # The normal limit holds up where the texts are too few to show so rare an excess.
     normal_limit = NormalDist().inv_cdf(1 - false_rejection_rate) * np.sqrt(np.mean(scaled**2))
     margin = max(np.quantile(scaled, 1 - false_rejection_rate, method="higher"), normal_limit)
-    return typical.tolist(), float(margin), float(short_chars)
+    return float(margin), float(short_chars)
 
 
 def _fit_sharpness(bits: np.ndarray, n_chars: np.ndarray, is_true: np.ndarray) -> float:
