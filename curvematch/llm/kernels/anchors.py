@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from curvematch.llm.kernels.arrays import GOLDEN, factorize, is_first, odd_multipliers, run_heads, runs
-from curvematch.llm.kernels.parcels import pack, reply, unpack
+from curvematch.llm.kernels.parcels import Hop, reply, unpack
 from curvematch.llm.kernels.texts import Texts, octets, read_texts
 
 # Hashes are computed for this many positions at a time, which keeps them in the processor's cache.
@@ -26,7 +26,7 @@ class Anchoring:
     window: int
     choices: int
     seed: int
-    n_buckets: int
+    hop: Hop
 
     def claim(self, block: pa.Table) -> pa.Table:
         """For each anchor of a block: its first place there, and 1 plus its uses by the block's other documents."""
@@ -37,34 +37,14 @@ class Anchoring:
         owners = doc_ids[first_rows]
         uses = 1 + np.bincount(codes[doc_ids[rows] != owners[codes]], minlength=len(keys))
         sections = block["section"].to_numpy()[first_rows]
-        return pack(block, self.n_buckets, keys, owners=owners, sections=sections, uses=uses.astype(np.int32))
-
-    @staticmethod
-    def settle(claims: pa.Table) -> pa.Table:
-        """Name the owner of every anchor that is used more than once, and the number of tasks that its uses need."""
-        keys, owners, sections, uses = unpack(claims, "keys", "owners", "sections", "uses")
-        distinct, codes = factorize(keys)
-        totals = np.bincount(codes, uses)
-        shared = np.flatnonzero(totals[codes] > 1)
-        codes, owners, sections = codes[shared], owners[shared], sections[shared]
-        order = np.lexsort((sections, owners, codes))
-        firsts = order[run_heads(codes[order])]
-        winners = np.zeros(len(distinct), np.int64)
-        winners[codes[firsts]] = firsts
-        # The owner's passage is copied to every part, so the square root balances that against the size of a part.
-        n_parts = 1 << np.maximum(np.log2(totals[codes]).astype(np.int32) // 2 - 3, 0)
-        won = winners[codes]
-        return reply(claims, shared, keys=keys[shared], owners=owners[won], sections=sections[won], n_parts=n_parts)
+        return self.hop.pack(block["block"], keys, owners=owners, sections=sections, uses=uses.astype(np.int32))
 
     def cut_passages(self, block: pa.Table, replies: pa.Table) -> pa.Table:
         """Cut out every longest run of windows whose anchors are shared and have the same owner."""
         block = _in_reading_order(block)
         texts = read_texts(block["content"])
         rows, starts, ends, anchors = self._stretches(texts)
-        keys, *routes = unpack(replies, "keys", "owners", "sections", "n_parts")
-        answers = pc.index_in(pa.array(anchors), pa.array(keys)).fill_null(-1).to_numpy()
-        shared = np.flatnonzero(answers >= 0)
-        owners, sections, n_parts = (column[answers[shared]] for column in routes)
+        shared, owners, sections, n_parts = _look_up(anchors, replies)
         firsts, counts = runs(rows[shared], shared - np.arange(len(shared)), owners, sections, n_parts)
         rows, starts, ends = rows[shared[firsts]], starts[shared[firsts]], ends[shared[firsts + counts - 1]]
         return pa.table({
@@ -109,6 +89,50 @@ class Anchoring:
         return least
 
 
+class ClaimTally:
+    """Names the owner of every anchor that is used more than once, and the number of tasks that its uses need."""
+
+    def settle(self, claims: pa.Table) -> pa.Table:
+        keys, owners, sections, uses = unpack(claims, "keys", "owners", "sections", "uses")
+        distinct, codes = factorize(keys)
+        totals = np.bincount(codes, uses)
+        shared = np.flatnonzero(totals[codes] > 1)
+        codes, owners, sections = codes[shared], owners[shared], sections[shared]
+        firsts = _earliest(codes, owners, sections)
+        winners = np.zeros(len(distinct), np.int64)
+        winners[codes[firsts]] = firsts
+        # The owner's passage is copied to every part, so the square root balances that against the size of a part.
+        n_parts = 1 << np.maximum(np.log2(totals[codes]).astype(np.int32) // 2 - 3, 0)
+        won = winners[codes]
+        return reply(claims, shared, keys=keys[shared], owners=owners[won], sections=sections[won], n_parts=n_parts)
+
+    def combine(self, hop: Hop, claims: pa.Table) -> pa.Table:
+        keys, owners, sections, uses = unpack(claims, "keys", "owners", "sections", "uses")
+        distinct, codes = factorize(keys)
+        won = _earliest(codes, owners, sections)
+        totals = np.minimum(np.bincount(codes, uses), np.iinfo(np.int32).max).astype(np.int32)
+        return hop.pack(claims["bucket"], distinct, owners=owners[won], sections=sections[won], uses=totals)
+
+    def relay(self, hop: Hop, claims: pa.Table, replies: pa.Table) -> pa.Table:
+        (keys,) = unpack(claims, "keys")
+        shared, owners, sections, n_parts = _look_up(keys, replies)
+        return reply(claims, shared, keys=keys[shared], owners=owners, sections=sections, n_parts=n_parts)
+
+
+def _earliest(codes: np.ndarray, owners: np.ndarray, sections: np.ndarray) -> np.ndarray:
+    """For each of the `codes` in ascending order, the claim with the first section of the first document."""
+    order = np.lexsort((sections, owners, codes))
+    return order[run_heads(codes[order])]
+
+
+def _look_up(anchors: np.ndarray, replies: pa.Table) -> tuple[np.ndarray, ...]:
+    """Which of the `anchors` the `replies` call shared, and the owner, section and number of parts of each."""
+    keys, *routes = unpack(replies, "keys", "owners", "sections", "n_parts")
+    answers = pc.index_in(pa.array(anchors), pa.array(keys)).fill_null(-1).to_numpy()
+    shared = np.flatnonzero(answers >= 0)
+    return shared, *(column[answers[shared]] for column in routes)
+
+
 def _in_reading_order(block: pa.Table) -> pa.Table:
     """The block's distinct rows, by document and position."""
     place = ["doc_id", "start", "text_hash"]

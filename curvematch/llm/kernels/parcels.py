@@ -1,4 +1,9 @@
-"""Parcels: rows that carry, in parallel lists, all records that one block of texts has for one bucket of keys."""
+"""Parcels: rows that carry, in parallel lists, all records that one `block` has for one `bucket` of keys.
+
+Blocks and buckets are numbered alike, so a bucket can combine what it gets and send it on as a block itself.
+"""
+
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -7,24 +12,44 @@ import pyarrow.compute as pc
 from curvematch.llm.kernels.arrays import mix, offsets_of, runs, to_lists
 
 
-def buckets_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
-    # The narrowest type lets a stable sort work by radix.
-    return (mix(keys.view(np.uint64)) % n_buckets).astype(np.min_scalar_type(n_buckets))
+class Hop(NamedTuple):
+    """Leads to the bucket that has the sender's number, but at place `stride` the digit of the key's hash."""
+
+    radix: int
+    stride: int = 1
+
+    def digits(self, keys: np.ndarray) -> np.ndarray:
+        # The narrowest type lets a stable sort work by radix.
+        return (mix(keys.view(np.uint64)) // self.stride % self.radix).astype(np.min_scalar_type(self.radix))
+
+    def pack(self, senders: pa.ChunkedArray, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
+        """One parcel to every bucket that one of the `keys` falls in. All `senders` are the same number."""
+        digits, sender = self.digits(keys), senders[0].as_py()
+        order = np.argsort(digits, kind="stable")
+        firsts, lengths = runs(digits[order])
+        buckets = sender + (digits[order[firsts]].astype(np.int64) - sender // self.stride % self.radix) * self.stride
+        offsets = offsets_of(lengths)
+        lists = {name: to_lists(values[order], offsets) for name, values in {"keys": keys, **columns}.items()}
+        return pa.table({"block": np.full(len(buckets), sender), "bucket": buckets, **lists})
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where each of the packed `keys` lies in the parcels, and so its answer in the replies, taken by bucket."""
+        places = np.empty(len(keys), np.int32)
+        places[np.argsort(self.digits(keys), kind="stable")] = np.arange(len(keys))
+        return places
+
 
+class Tally(Protocol):
+    """What a bucket does with the parcels that it gets."""
 
-def parcel_order(keys: np.ndarray, n_buckets: int) -> np.ndarray:
-    """The order in which `pack` lays out the records, parcel after parcel."""
-    return np.argsort(buckets_of(keys, n_buckets), kind="stable")
+    def settle(self, parcels: pa.Table) -> pa.Table:
+        """Reply to parcels that hold all records of their keys."""
 
+    def combine(self, hop: Hop, parcels: pa.Table) -> pa.Table:
+        """Send one record per key on."""
 
-def pack(block: pa.Table, n_buckets: int, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """One parcel from `block` to every bucket that one of the `keys` falls in."""
-    order = parcel_order(keys, n_buckets)
-    buckets = buckets_of(keys[order], n_buckets)
-    firsts, lengths = runs(buckets)
-    lists = {name: to_lists(values[order], offsets_of(lengths)) for name, values in {"keys": keys, **columns}.items()}
-    senders = block["block"].take(np.zeros_like(firsts))
-    return pa.table({"block": senders, "bucket": buckets[firsts].astype(np.int64), **lists})
+    def relay(self, hop: Hop, parcels: pa.Table, replies: pa.Table) -> pa.Table:
+        """Hand the `replies` to the combined records back to the senders of the `parcels`."""
 
 
 def unpack(parcels: pa.Table, *names: str) -> list[np.ndarray]:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from curvematch.llm.kernels.arrays import factorize, from_varints, mix, offsets_of, ranges, segment_sums, to_varints
-from curvematch.llm.kernels.parcels import pack, parcel_order, reply, unpack
+from curvematch.llm.kernels.parcels import Hop, reply, unpack
 from curvematch.llm.kernels.texts import find_words, lower_ascii, read_texts
 
 # A word's key is its 64-bit hash, and an n-gram's is a hash of its tokens' keys. These keys stand for no word.
@@ -18,21 +18,64 @@ NO_GRAM, START, END, UNKNOWN = -1, 1, 2, 3
 MIN_WORD_COUNT = 2
 
 
-def count_words(block: pa.Table, n_buckets: int) -> pa.Table:
+def count_words(block: pa.Table, hop: Hop) -> pa.Table:
     """Every word of a block, with how often the block's target texts have it."""
-    block = _documents_of(block)
-    keys, codes, n_words = _words_of(block)
-    in_target = np.repeat(block["in_target"].to_numpy(), n_words)
-    return pack(block, n_buckets, keys, target=np.bincount(codes[in_target], minlength=len(keys)).astype(np.int32))
+    texts = _documents_of(block)
+    keys, codes, n_words = _words_of(texts)
+    counts = np.bincount(codes[np.repeat(texts["in_target"].to_numpy(), n_words)], minlength=len(keys))
+    return hop.pack(block["block"], keys, target=counts.astype(np.int32))
 
 
-def settle_words(parcels: pa.Table) -> pa.Table:
-    """Answer every count with whether its word is `known`. Each reply also has the bucket's number of known words."""
-    keys, counts = unpack(parcels, "keys", "target")
-    _, codes = factorize(keys)
-    known = np.bincount(codes, counts) >= MIN_WORD_COUNT
-    replies = reply(parcels, known=known[codes])
-    return replies.append_column("n_known", pa.array(np.full(len(replies), known.sum())))
+class WordTally:
+    """Answers every count with whether its word is `known`. The `n_known` of all replies add up to their number."""
+
+    def settle(self, parcels: pa.Table) -> pa.Table:
+        keys, counts = unpack(parcels, "keys", "target")
+        _, codes = factorize(keys)
+        known = np.bincount(codes, counts) >= MIN_WORD_COUNT
+        return self._reply(parcels, known[codes], known.sum())
+
+    def combine(self, hop: Hop, parcels: pa.Table) -> pa.Table:
+        keys, counts = unpack(parcels, "keys", "target")
+        keys, codes = _ranked(keys)
+        enough = np.minimum(np.bincount(codes, counts), MIN_WORD_COUNT)
+        return hop.pack(parcels["bucket"], keys, target=enough.astype(np.int32))
+
+    def relay(self, hop: Hop, parcels: pa.Table, replies: pa.Table) -> pa.Table:
+        (known,) = unpack(replies.sort_by("bucket"), "known")
+        return self._reply(parcels, known[_answer_places(hop, parcels)], replies["n_known"].to_numpy().sum())
+
+    def _reply(self, parcels: pa.Table, known: np.ndarray, n_known: int) -> pa.Table:
+        replies = reply(parcels, known=known)
+        return replies.append_column("n_known", pa.array(n_known * (np.arange(len(replies)) == 0)))
+
+
+class GramTally:
+    """Answers every count with the total of its n-gram. Replies keep the order of the counts, so need no keys."""
+
+    def settle(self, parcels: pa.Table) -> pa.Table:
+        _, codes = factorize(*unpack(parcels, "keys"))
+        target, background = self._totals(parcels, codes)
+        return _narrowed(reply(parcels, target=target[codes], background=background[codes]))
+
+    def combine(self, hop: Hop, parcels: pa.Table) -> pa.Table:
+        keys, codes = _ranked(*unpack(parcels, "keys"))
+        target, background = self._totals(parcels, codes)
+        return _narrowed(hop.pack(parcels["bucket"], keys, target=target, background=background))
+
+    def relay(self, hop: Hop, parcels: pa.Table, replies: pa.Table) -> pa.Table:
+        places = _answer_places(hop, parcels)
+        target, background = _counts_of(replies.sort_by("bucket"))
+        return _narrowed(reply(parcels, target=target[places], background=background[places]))
+
+    def _totals(self, parcels: pa.Table, codes: np.ndarray) -> list[np.ndarray]:
+        return [np.bincount(codes, counts).astype(np.int64) for counts in _counts_of(parcels)]
+
+
+def _answer_places(hop: Hop, parcels: pa.Table) -> np.ndarray:
+    """For each record of the `parcels`, where the replies to their combined records have its answer."""
+    keys, codes = _ranked(*unpack(parcels, "keys"))
+    return hop.places(keys)[codes]
 
 
 def _words_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,6 +99,10 @@ def _narrowed(parcels: pa.Table) -> pa.Table:
     return pa.table({name: parcels[name] for name in parcels.column_names} | counts)
 
 
+def _counts_of(parcels: pa.Table) -> list[np.ndarray]:
+    return [from_varints(digits) for digits in unpack(parcels, "target", "background")]
+
+
 def _documents_of(block: pa.Table) -> pa.Table:
     """The rows that are not marks, with whether a mark puts them `in_target`."""
     marked = block["doc_id"].filter(block["is_mark"]).combine_chunks()
@@ -67,37 +114,29 @@ def _documents_of(block: pa.Table) -> pa.Table:
 class MatchedModels:
     """The settings that the target and the background model share.
 
-    A block's `replies` include those of `settle_words`, which are all that it needs of the vocabulary.
+    A block's `replies` include those of the `WordTally`, which are all that it needs of the vocabulary.
     """
 
     n_known_words: int
     order: int
     prior_weight: float
-    n_buckets: int
+    hop: Hop
 
     def count(self, block: pa.Table, replies: pa.Table) -> pa.Table:
         """How often each n-gram, of every length from 0, occurs in all texts of a block and in its target texts."""
-        block = _documents_of(block)
-        keys, codes, offsets = self._grams(block, replies)
-        in_target = np.repeat(block["in_target"].to_numpy(), np.diff(offsets))
+        texts = _documents_of(block)
+        keys, codes, offsets = self._grams(texts, replies)
+        in_target = np.repeat(texts["in_target"].to_numpy(), np.diff(offsets))
         background = np.bincount(codes.ravel())
         target = np.bincount(codes[:, in_target].ravel(), minlength=len(keys))
-        return _narrowed(pack(block, self.n_buckets, keys, target=target, background=background))
-
-    @staticmethod
-    def add_up(parcels: pa.Table) -> pa.Table:
-        """Answer every count with the total of its n-gram. Replies keep the order of the counts, so need no keys."""
-        keys, *counts = unpack(parcels, "keys", "target", "background")
-        _, codes = factorize(keys)
-        target, background = (np.bincount(codes, from_varints(column)).astype(np.int64)[codes] for column in counts)
-        return _narrowed(reply(parcels, target=target, background=background))
+        return _narrowed(self.hop.pack(block["block"], keys, target=target, background=background))
 
     def score(self, block: pa.Table, replies: pa.Table) -> pa.Table:
         """Each text's mean loss under both models, in bits per token."""
         block = _documents_of(block)
         keys, codes, offsets = self._grams(block, replies)
-        codes = self._places(keys)[codes]
-        target, background = map(from_varints, unpack(replies.sort_by("bucket"), "target", "background"))
+        codes = self.hop.places(keys)[codes]
+        target, background = _counts_of(replies.sort_by("bucket"))
         in_target = np.repeat(block["in_target"].to_numpy(), np.diff(offsets))
         return pa.table({
             "doc_id": block["doc_id"],
@@ -118,12 +157,6 @@ class MatchedModels:
             np.copyto(probabilities, smoothed, where=history >= max(length - 1, 1))
         return segment_sums(-np.log2(probabilities), offsets, np.float64) / (np.diff(offsets) - 1)
 
-    def _places(self, keys: np.ndarray) -> np.ndarray:
-        """Where the answer to each of the block's sorted `keys` lies in the replies, taken by bucket."""
-        places = np.empty(len(keys), np.int32)
-        places[parcel_order(keys, self.n_buckets)] = np.arange(len(keys))
-        return places
-
     def _tokens(self, block: pa.Table, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The key of every token, and text offsets."""
         keys, codes, n_words = _words_of(block)
@@ -131,7 +164,7 @@ class MatchedModels:
         offsets = offsets_of(n_words + 2)
         tokens = np.full(offsets[-1], END)
         tokens[offsets[:-1]] = START
-        tokens[ranges(offsets[:-1] + 1, n_words)] = np.where(known[self._places(keys)], keys, UNKNOWN)[codes]
+        tokens[ranges(offsets[:-1] + 1, n_words)] = np.where(known[self.hop.places(keys)], keys, UNKNOWN)[codes]
         return tokens, offsets
 
     def _grams(self, block: pa.Table, replies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -7,16 +7,16 @@ the same vocabulary, order and smoothing:
                         / (count(history) + prior_weight)
 
 The counts cover every document and are never gathered in one place. Each block of documents sends its own counts
-to the buckets of their n-grams, gets the totals back, and scores its documents with those. A frequent n-gram thus
-costs one record per block. The vocabulary is settled by the same exchange beforehand: a block learns which of its own
-words are known, so no process holds them all.
+into an `Exchange`, gets the totals back, and scores its documents with those. The vocabulary is settled in the same
+way beforehand: a block learns which of its own words are known, so no process holds them all.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curvematch.llm.columns import MEGABYTE
-from curvematch.llm.kernels.word_grams import MatchedModels, count_words, settle_words
+from curvematch.llm.exchange import Exchange
+from curvematch.llm.kernels.word_grams import GramTally, MatchedModels, WordTally, count_words
 from curvematch.llm.shuffles import n_blocks, split_crowded, store
 from curvematch.operators.skew import join_per_key
 from curvematch.runtime import union_all
@@ -43,36 +43,36 @@ def cross_entropy_difference(
     counted is no advantage; repeated rows do count for each other.
 
     Tokens are the words between white space, with A to Z in lower case, and an end mark. A null or empty text is
-    scored by that mark alone. The vocabulary has every word that the target has at least twice, however large the
-    target is; all others are one unknown word. Without target rows the target model is uniform. No rows give no rows.
+    scored by that mark alone, and a long one whole, in one task. The vocabulary has every word that the target has at
+    least twice, however large the target is; all others are one unknown word. Without target rows the target model is
+    uniform. Other columns are ignored, and no rows give no rows.
     """
     if not (order >= 1 and prior_weight > 0):
         raise ValueError("need an order of at least 1 and a positive prior")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     target = target.select(F.col("doc_id").cast("long")).dropna().distinct()
     n_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + BYTES_PER_ROW)).first()[0]
-    n_buckets = n_blocks(docs.sparkSession, n_bytes or 0, BYTES_PER_BLOCK)
+    exchange = Exchange(n_blocks(docs.sparkSession, n_bytes or 0, BYTES_PER_BLOCK))
     ordinary, crowded = split_crowded(texts)
-    crowded = _placed(crowded, "_number", n_buckets)
+    crowded = _placed(crowded, "_number", exchange)
     crowded_targets = join_per_key(crowded, target, ["doc_id"], "left_semi", spread_by=["_number"])
 
     # The target's ids travel to their documents' blocks as marks, which spares the texts a shuffle for a join.
-    marks = _placed(target, "doc_id", n_buckets).union(crowded_targets.select("doc_id", "block").distinct())
-    texts = _placed(ordinary, "doc_id", n_buckets).unionByName(crowded.drop("_number"))
+    marks = _placed(target, "doc_id", exchange).union(crowded_targets.select("doc_id", "block").distinct())
+    texts = _placed(ordinary, "doc_id", exchange).unionByName(crowded.drop("_number"))
     rows = union_all([texts.withColumn("is_mark", F.lit(False)), marks.withColumn("is_mark", F.lit(True))])
-    blocks = rows.groupBy("block")
-    words = blocks.applyInArrow(lambda rows: count_words(rows, n_buckets), WORDS)
-    vocabulary = store(words.groupBy("bucket").applyInArrow(settle_words, VOCABULARY))
-    n_known = vocabulary.select("bucket", "n_known").distinct().agg(F.sum("n_known")).first()[0]
-    models = MatchedModels(n_known or 0, order, prior_weight, n_buckets)
+    blocks, hop = exchange.grouped(rows, "block"), exchange.hops[0]
+    words = blocks.applyInArrow(lambda rows: count_words(rows, hop), WORDS)
+    vocabulary = store(exchange.answer(words, WordTally(), VOCABULARY))
+    models = MatchedModels(vocabulary.agg(F.sum("n_known")).first()[0] or 0, order, prior_weight, hop)
 
     known = vocabulary.drop("n_known")
-    counts = blocks.cogroup(known.groupBy("block")).applyInArrow(lambda rows, flags: models.count(rows, flags), COUNTS)
-    totals = counts.groupBy("bucket").applyInArrow(models.add_up, TOTALS)
-    answers = union_all([totals, known]).groupBy("block")
+    informed = blocks.cogroup(exchange.grouped(known, "block"))
+    counts = informed.applyInArrow(lambda rows, flags: models.count(rows, flags), COUNTS)
+    answers = exchange.grouped(union_all([exchange.answer(counts, GramTally(), TOTALS), known]), "block")
     losses = blocks.cogroup(answers).applyInArrow(lambda rows, replies: models.score(rows, replies), LOSSES)
     return losses.withColumn("score", F.col("target_bits") - F.col("background_bits"))
 
 
-def _placed(rows: DataFrame, by: str, n_buckets: int) -> DataFrame:
-    return rows.withColumn("block", F.pmod(F.xxhash64(by), F.lit(n_buckets)))
+def _placed(rows: DataFrame, by: str, exchange: Exchange) -> DataFrame:
+    return rows.withColumn("block", F.pmod(F.xxhash64(by), F.lit(exchange.n_blocks)))

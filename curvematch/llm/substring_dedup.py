@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curvematch.llm.columns import hide_columns, let, map_texts, restore_columns
-from curvematch.llm.kernels.anchors import Anchoring
+from curvematch.llm.exchange import Exchange
+from curvematch.llm.kernels.anchors import Anchoring, ClaimTally
 from curvematch.llm.kernels.repeats import cut_spans, match_passages
 from curvematch.llm.shuffles import n_blocks, split_crowded, store
 from curvematch.operators.skew import join_per_key
@@ -38,8 +39,9 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
     Earlier means a smaller `doc_id`, and documents are compared as they came in. Spans are the longest removed
     stretches, as half-open offsets into the UTF-8 bytes; since they may split a character, what is kept is binary.
-    A null text is empty. Rows with the same `doc_id` take nothing from each other, so repeated rows get equal
-    results. A row without a `doc_id` neither loses nor takes anything. No rows give no rows.
+    A null text is empty, and a long one is searched in overlapping sections. Rows with the same `doc_id` take nothing
+    from each other, so repeated rows get equal results. A row without a `doc_id` neither loses nor takes anything.
+    Other columns pass through, and no rows give no rows.
     """
     identity = ["doc_id", "text_hash"]
     ordinary, crowded = split_crowded(hide_columns(docs, text_hash=F.xxhash64("text")))
@@ -62,8 +64,9 @@ def repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
         n_bytes = excerpts.agg(F.sum(F.length("content"))).first()[0]
         if not n_bytes:
             return union_all(found).select("doc_id", "text_hash", "start", "length")
-        blocks = n_blocks(docs.sparkSession, n_bytes, ANCHORS_PER_BLOCK * (choices + 1) / 2)
-        parts = store(_match(_route(excerpts, Anchoring(min_bytes, choices, seed, blocks)), min_bytes))
+        exchange = Exchange(n_blocks(docs.sparkSession, n_bytes, ANCHORS_PER_BLOCK * (choices + 1) / 2))
+        anchoring = Anchoring(min_bytes, choices, seed, exchange.hops[0])
+        parts = store(_match(_route(excerpts, anchoring, exchange), min_bytes))
         found.append(parts.where("content IS NULL"))
         excerpts, choices = parts.where("content IS NOT NULL").drop("length"), 1
 
@@ -80,12 +83,12 @@ def _sections(docs: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _route(excerpts: DataFrame, anchoring: Anchoring) -> DataFrame:
+def _route(excerpts: DataFrame, anchoring: Anchoring, exchange: Exchange) -> DataFrame:
     """The passages with a shared anchor, and their owners. A block claims an anchor once, however frequent it is."""
-    block = F.pmod(F.xxhash64("doc_id", "text_hash", "start"), F.lit(anchoring.n_buckets))
-    blocks = excerpts.withColumn("block", block).groupBy("block")
+    block = F.pmod(F.xxhash64("doc_id", "text_hash", "start"), F.lit(exchange.n_blocks))
+    blocks = exchange.grouped(excerpts.withColumn("block", block), "block")
     claims = blocks.applyInArrow(lambda rows: anchoring.claim(rows), CLAIMS)
-    replies = claims.groupBy("bucket").applyInArrow(anchoring.settle, REPLIES).groupBy("block")
+    replies = exchange.grouped(exchange.answer(claims, ClaimTally(), REPLIES), "block")
     return blocks.cogroup(replies).applyInArrow(lambda rows, owners: anchoring.cut_passages(rows, owners), PASSAGES)
 
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 from math import log2
 
 import numpy as np
@@ -9,9 +10,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from curvematch.llm import lm_scoring, queries
+from curvematch.llm import exchange, lm_scoring, queries
 from curvematch.llm.kernels.arrays import from_varints, to_varints
-from curvematch.llm.kernels.word_grams import MatchedModels
+from curvematch.llm.kernels.word_grams import GramTally, MatchedModels, WordTally
 from curvematch.llm.lm_scoring import cross_entropy_difference
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -80,6 +81,19 @@ def test_the_rows_of_a_crowded_id_are_spread_over_the_blocks(spark, monkeypatch,
     assert_rows(scores, scores_by_brute_force(flagged, 2, 1000))
 
 
+@pytest.mark.parametrize("max_senders", [4, 7])
+def test_no_bucket_hears_from_all_blocks_that_have_a_word(spark, monkeypatch, max_senders):
+    monkeypatch.setattr(lm_scoring, "n_blocks", lambda *_: 40)
+    monkeypatch.setattr(exchange, "MAX_SENDERS", max_senders)
+    monkeypatch.setattr(exchange, "GROUPS_PER_TASK", 4)
+    for tally, step in product((WordTally, GramTally), ("combine", "settle", "relay")):
+        monkeypatch.setattr(tally, step, refusing_blocks_above(max_senders, getattr(tally, step)))
+    rng = random.Random(2)
+    rows = list(enumerate([*ODD_TEXTS, *(f"common {prose(rng, 20)}" for _ in range(200))]))
+    scores = cross_entropy_difference(documents(spark, rows), spark.range(60).toDF("doc_id"))
+    assert_rows(scores, scores_by_brute_force([(doc_id, text, doc_id < 60) for doc_id, text in rows], 2, 1000))
+
+
 def test_every_word_seen_twice_is_known_among_millions(spark):
     n_texts, length, prior = 4_400, 1_000, 1000.0
     text = f"array_join(sequence(id div 2 * {length} + 1, (id div 2 + 1) * {length}), ' ') AS text"
@@ -117,3 +131,9 @@ def test_the_query_ranks_poor_documents_below_good_ones_that_are_not_in_its_targ
     poor = [scores[label["doc_id"]] for label in labels if not label["quality"]]
     good = [scores[label["doc_id"]] for label in labels if label["quality"] and label["toxic"]]
     assert len(scores) == len(sample_table("documents")) and np.greater.outer(poor, good).mean() > 0.9
+
+
+def test_the_query_matches_brute_force(spark):
+    target = {row["doc_id"] for row in sample_table("labels", "sf0.001") if (row["quality"], row["toxic"]) == (1, 0)}
+    rows = [(doc["doc_id"], doc["text"], doc["doc_id"] in target) for doc in sample_table("documents", "sf0.001")]
+    assert_rows(queries.score_documents(spark, data_folder("sf0.001")), scores_by_brute_force(rows, 2, 1000))

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from curvematch.llm import queries, substring_dedup
+from curvematch.llm import exchange, queries, substring_dedup
 from curvematch.llm.kernels import anchors, repeats
 from curvematch.llm.kernels.run_index import RunIndex
 from curvematch.llm.kernels.texts import read_texts
@@ -98,6 +98,18 @@ def test_a_row_that_repeats_very_often_enters_its_block_once(spark, monkeypatch,
     assert_rows([(row["doc_id"], row["kept_bytes"]) for row in found], expected)
 
 
+def test_no_bucket_hears_from_all_blocks_that_have_a_passage(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "n_blocks", lambda *_: 40)
+    monkeypatch.setattr(exchange, "MAX_SENDERS", 4)
+    for step in ("combine", "settle", "relay"):
+        monkeypatch.setattr(anchors.ClaimTally, step, refusing_blocks_above(4, getattr(anchors.ClaimTally, step)))
+    rng = random.Random(3)
+    common, *rare = (prose(rng, 15) for _ in range(100))
+    rows = [(number, f"{prose(rng, 9)} {common} {prose(rng, 9)} {rng.choice(rare)}") for number in range(200)]
+    found = remove_repeated_passages(documents(spark, rows)).select("doc_id", "kept_bytes")
+    assert_rows(found, [(doc_id, kept) for doc_id, _, kept in cut_by_brute_force(rows, 50)])
+
+
 @pytest.mark.parametrize("texts", [["short", None], ["a" * 60, "b" * 60]])
 def test_a_corpus_without_repeats_stays_whole(spark, texts):
     kept = remove_repeated_passages(documents(spark, enumerate(texts))).select("kept_bytes", "removed_spans")
