@@ -5,9 +5,11 @@ Sets that agree in a band of the signature share a bucket. Pairs within a bucket
 
 1. Documents with the same set become one node.
 2. Each node is compared with the most central member of its buckets, and the links are joined into components.
-3. Nodes in a bucket that still spans several components go through an exact prefix filter, which proposes only pairs
-   from different components that can still be similar enough (Xiao et al., "Efficient Similarity Joins for Near
-   Duplicate Detection", 2008).
+3. Nodes in a bucket that still spans several components go through an exact prefix filter, which rules out those
+   whose rare shingles leave no room for a link (Xiao et al., "Efficient Similarity Joins for Near Duplicate
+   Detection", 2008).
+4. The rest, typically texts from one template, are packed into blocks of neighbours. Two blocks that share a bucket
+   are compared within one task, which reports only the components that it can join.
 
 So two similar sets end up in one class unless they agree in no band.
 """
@@ -20,13 +22,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvematch.llm.columns import hide_columns, map_texts, restore_columns
+from curvematch.llm.kernels.overlaps import link_tile
 from curvematch.llm.kernels.shingles import compare, list_shingles, sketch
 from curvematch.llm.shuffles import keep_members, sift, store
-from curvematch.operators.skew import cut_into_tiles, join_per_key, with_group_figures
+from curvematch.operators.skew import cut_into_tiles, join_per_key, with_block_counts, with_group_figures
 from curvematch.studies.components import component_roots
 
-# The prefix filter compares at most about this many nodes with as many others in one task.
-NODES_PER_TILE = 2_000
+# A block has about this many shingles. Every set counts as at least the second number, which bounds the sets too.
+SHINGLES_PER_BLOCK = 1 << 19
+MIN_SHINGLES_PER_SET = 512
+
+# One task pairs at most about this many blocks of a bucket with as many others.
+BLOCKS_PER_TASK = 2_000
 
 
 @dataclass(frozen=True)
@@ -51,8 +58,9 @@ class Similarity:
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, `component_id`, the smallest id that links reach, and `kept` if that is its own.
 
-    A null text or one without words has no shingles and no links. Repeated rows get equal results, and rows that
-    share only their id are separate documents. A null `doc_id` ranks above all others. No rows give no rows.
+    A null text or one without words has no shingles and no links; a long one is shingled whole, in one task. Repeated
+    rows get equal results, and rows that share only their id are separate documents. A null `doc_id` ranks above all
+    others. Other columns are ignored, and no rows give no rows.
     """
     return _classify(docs, similarity or Similarity()).selectExpr(
         "node.doc_id", "n_shingles", "root.doc_id AS component_id", "node.doc_id <=> root.doc_id AS kept"
@@ -86,10 +94,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     members = store(_members_of_shared_buckets(sets))
     texts = store(keep_members(texts, members, "node"))
     roots = component_roots(_confirm(_pairs_with_centres(members), texts, similarity), [])
-    undecided = _shingles_of(_undecided_nodes(members, roots), texts, similarity)
-    if not undecided.isEmpty():
-        links = _confirm(_pairs_by_prefix(undecided, similarity.percent), texts, similarity)
-        roots = roots if links.isEmpty() else component_roots(roots.unionByName(links), [])
+    roots = _join_undecided(members, roots, texts, similarity)
 
     filled = _with_roots(sketches.where("n_shingles > 0"), roots)
     classes = with_group_figures(filled, ["digest"], spread_by=["node"], lowest=F.min("root"))
@@ -101,10 +106,6 @@ def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.ifnull("root", "node"))
 
 
-def _most_central(name: str) -> Column:
-    return F.max(F.struct("centrality", name))[name]
-
-
 def _spans_components() -> Column:
     return F.min("root") != F.max("root")
 
@@ -119,15 +120,30 @@ def _members_of_shared_buckets(sets: DataFrame) -> DataFrame:
 
 
 def _pairs_with_centres(members: DataFrame) -> DataFrame:
-    pairs = with_group_figures(members, ["bucket"], spread_by=["node"], other=_most_central("node"))
+    centre = F.max(F.struct("centrality", "node"))["node"]
+    pairs = with_group_figures(members, ["bucket"], spread_by=["node"], other=centre)
     return pairs.where("node != other").select("node", "other")
 
 
-def _undecided_nodes(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of buckets that span several components. In a bucket of two, both were compared."""
-    rooted = _with_roots(members.where("n_members > 2"), roots)
-    mixed = with_group_figures(rooted, ["bucket"], spread_by=["node"], having="spans", spans=_spans_components())
-    return mixed.select("node", "root", "centrality").dropDuplicates(["node"])
+def _join_undecided(members: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Extend `roots` by the links that the centres did not find. In a bucket of two, both members were compared."""
+    undecided = store(_in_mixed_buckets(_with_roots(members.where("n_members > 2"), roots)))
+    if undecided.isEmpty():
+        return roots
+    sets = _shingles_of(undecided.select("node", "root").distinct(), texts, similarity)
+    linkable = store(_linkable_nodes(sets, similarity.percent))
+    if linkable.isEmpty():
+        return roots
+    members = store(_in_mixed_buckets(undecided.join(linkable, "node", "left_semi")))
+    links = _links_between_blocks(members, store(_in_blocks(sets, members)), similarity.percent)
+    return roots if links.isEmpty() else component_roots(roots.unionByName(links), [])
+
+
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that span several components, with the centrality and root of the bucket's `centre`."""
+    figures = {"spans": _spans_components(), "centre": F.max(F.struct("centrality", "root"))}
+    members = members.select("bucket", "node", "root", "centrality")
+    return with_group_figures(members, ["bucket"], spread_by=["node"], having="spans", **figures).drop("spans")
 
 
 def _shingles_of(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -137,37 +153,69 @@ def _shingles_of(nodes: DataFrame, texts: DataFrame, similarity: Similarity) ->
     return store(nodes.join(texts, "node").withColumns(added).drop("text"))
 
 
-def _pairs_by_prefix(sets: DataFrame, percent: int) -> DataFrame:
-    """Every pair from different components that may be linked, judging by the rarest shingle that they share.
+def _linkable_nodes(sets: DataFrame, percent: int) -> DataFrame:
+    """Every `node` that may be linked to another component, judging by the rarest shingle that the two sets share.
 
     With all sets ordered from rare to frequent, two of them share at most what `remains` of each from there on.
-    One node of such a pair lies outside the shingle's `main` component, so only those look for partners.
     """
+
+    def leaves_room(other_size: str) -> Column:
+        return (100 + percent) * F.col("remains") >= percent * (F.col("size") + F.col(other_size))
+
     entries = sets.select("number", F.explode("shingles").alias("shingle"))
     shared = with_group_figures(entries, ["shingle"], spread_by=["number"], having="n_sets > 1", n_sets=F.count("*"))
     frequent_first = Window.partitionBy("number").orderBy(F.desc("n_sets"), "shingle")
     prefixes = (
         shared.withColumn("remains", F.row_number().over(frequent_first).cast("long"))
-        .join(sets.selectExpr("number", "node", "root", "centrality", "bigint(size(shingles)) AS size"), "number")
+        .join(sets.selectExpr("number", "node", "root", "bigint(size(shingles)) AS size"), "number")
         .where(f"100 * remains >= {percent} * size")
     )
-    figures = {"main": _most_central("root"), "spans": _spans_components()}
-    prefixes = store(with_group_figures(prefixes, ["shingle"], spread_by=["number"], having="spans", **figures))
-    others = prefixes.select("shingle", F.struct("node", "root", "size", "remains").alias("other"))
-    outsiders, others, tile = cut_into_tiles(prefixes.where("root != main"), others, ["shingle"], NODES_PER_TILE)
-    can_link = f"{100 + percent} * least(remains, other.remains) >= {percent} * (size + other.size)"
-    pairs = outsiders.join(others, tile).where(f"root != other.root AND {can_link}")
-    return pairs.selectExpr("greatest(node, other.node) AS node", "least(node, other.node) AS other")
+    # The smaller set of a linked pair leaves room for one of its own size.
+    figures = {"spans": _spans_components(), "least_size": F.min(F.when(leaves_room("size"), F.col("size")))}
+    met = with_group_figures(prefixes, ["shingle"], spread_by=["number"], having="spans", **figures)
+    return met.where(leaves_room("least_size")).select("node").distinct()
+
+
+def _in_blocks(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """The sets of the `members`, each in a `block` with others whose most central neighbour has the same root.
+
+    That component has blocks of its own, so it is never compared with itself, however large it is.
+    """
+
+    def weight(rows: DataFrame) -> Column:
+        return F.greatest(F.size(rows.shingles), F.lit(MIN_SHINGLES_PER_SET))
+
+    homes = members.groupBy("node").agg(F.max("centre")["root"].alias("home"))
+    housed = sets.join(homes, "node").withColumn("home", F.xxhash64("home", F.expr("root = home")))
+    (housed,) = with_block_counts([housed], ["home"], SHINGLES_PER_BLOCK, weight)
+    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("_n_blocks")[0]))
+    return housed.select(block.alias("block"), "node", "root", "shingles")
+
+
+def _links_between_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare the blocks that meet in a bucket. Of two members from different components, one is not the centre's."""
+    placed = members.join(sets.select("node", "block"), "node")
+    outsiders = placed.where("root != centre.root").select("bucket", "block").distinct()
+    others = placed.selectExpr("bucket", "block AS other").distinct()
+    outsiders, others, keys = cut_into_tiles(outsiders, others, ["bucket"], BLOCKS_PER_TASK)
+    tiles = outsiders.join(others, keys).selectExpr("least(block, other) AS first", "greatest(block, other) AS second")
+    sides = store(tiles.distinct()).selectExpr("*", "explode(array_distinct(array(first, second))) AS block")
+    contents = sets.select("block", "root", F.xxhash64("root").alias("component"), "shingles")
+    filled = join_per_key(sides, contents, ["block"], spread_by=["first", "second"]).groupBy("first", "second")
+    pair = sets.selectExpr("root AS node", "root AS other").schema
+    return _as_links(filled.applyInArrow(lambda tile: link_tile(percent, tile), pair))
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links among `pairs`, each from the higher `node` to the lower, its `root`."""
+    """The links among `pairs`."""
     others = texts.selectExpr("node AS other", "text AS other_text")
     with_texts = join_per_key(store(pairs.distinct()), others, ["other"], spread_by=["node"]).join(texts, "node")
     kernel = partial(compare, similarity.shingle_words)
     overlap = map_texts(kernel, "n_shared long, n_together long", "text", "other_text")
-    return store(
-        with_texts.select("node", "other", overlap.alias("overlap"))
-        .where(f"100 * overlap.n_shared >= {similarity.percent} * overlap.n_together")
-        .selectExpr("greatest(node, other) AS node", "least(node, other) AS root")
-    )
+    compared = with_texts.select("node", "other", overlap.alias("overlap"))
+    return _as_links(compared.where(f"100 * overlap.n_shared >= {similarity.percent} * overlap.n_together"))
+
+
+def _as_links(pairs: DataFrame) -> DataFrame:
+    """Store each pair as a link from the higher `node` to the lower, its `root`."""
+    return store(pairs.selectExpr("greatest(node, other) AS node", "least(node, other) AS root"))

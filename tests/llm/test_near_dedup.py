@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from curvematch.llm import near_dedup, queries
-from curvematch.llm.kernels.shingles import min_max_signatures, shingle_sets
+from curvematch.llm.kernels import overlaps
+from curvematch.llm.kernels.shingles import min_max_signatures, shingle_sets, sketch
 from curvematch.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -55,14 +56,43 @@ def compared_pairs(monkeypatch):
     return counts
 
 
+@pytest.fixture
+def tiled_sets(spark, monkeypatch):
+    """Counts the sets that are sent into tiles."""
+    counter = spark.sparkContext.accumulator(0)
+
+    def counting(percent, tile):
+        counter.add(len(tile))
+        return overlaps.link_tile(percent, tile)
+
+    monkeypatch.setattr(near_dedup, "link_tile", counting)
+    return counter
+
+
+def templated(rng, n_texts, n_words):
+    """Texts in which every fifth word has two variants, so that their word pairs are about two thirds alike."""
+    variants = [[f"a{place}", f"b{place}"][: 1 + (place % 5 == 2)] for place in range(n_words)]
+    return list(enumerate(" ".join(map(rng.choice, variants)) for _ in range(n_texts)))
+
+
 def test_minima_and_maxima_both_estimate_the_similarity():
     texts = [" ".join(map(str, range(start, start + 3_000))) for start in (0, 1_000)]
     one, other = min_max_signatures(*shingle_sets(pa.array(texts), 1), 2_000)
     assert np.mean(one == other, axis=0) == pytest.approx([0.5, 0.5], abs=0.04)
 
 
-def test_chains_borderline_families_and_odd_rows_match_all_pairs(spark, monkeypatch, as_if_huge, compared_pairs):
-    monkeypatch.setattr(near_dedup, "NODES_PER_TILE", 40)
+def test_all_pairs_at_exactly_the_threshold_share_a_bucket():
+    similarity = Similarity()
+    texts = [" ".join(f"{pair}-{start + word}" for word in range(45)) for pair in range(5_000) for start in (0, 5)]
+    buckets = sketch(1, similarity.n_bands, similarity.permutations_per_band, pa.array(texts)).field("buckets")
+    ones, others = np.array(buckets.to_pylist()).reshape(-1, 2, similarity.n_bands).swapaxes(0, 1)
+    assert (ones == others).any(axis=1).all()
+
+
+def test_chains_borderline_families_and_odd_rows_match_all_pairs(spark, monkeypatch, as_if_huge, tiled_sets):
+    monkeypatch.setattr(near_dedup, "SHINGLES_PER_BLOCK", 30 * near_dedup.MIN_SHINGLES_PER_SET)
+    monkeypatch.setattr(near_dedup, "BLOCKS_PER_TASK", 4)
+    monkeypatch.setattr(overlaps, "CELLS_PER_STEP", 1_000)
     rng = random.Random(1)
     texts = [prose(rng, 60)]
     for _ in range(260):
@@ -74,7 +104,27 @@ def test_chains_borderline_families_and_odd_rows_match_all_pairs(spark, monkeypa
     similarity = Similarity(shingle_words=2, permutations_per_band=1)
     found = near_duplicate_classes(with_clashing_columns(documents(spark, rows)), similarity)
     assert_rows(found, classes_by_all_pairs(rows, 2))
-    assert len(compared_pairs) == 2 and all(compared_pairs)
+    assert tiled_sets.value
+
+
+def test_a_family_from_one_template_matches_all_pairs(spark):
+    rows = templated(random.Random(4), 300, 150)
+    expected = classes_by_all_pairs(rows, 2)
+    assert 10 < sum(kept for *_, kept in expected) < 290
+    assert_rows(near_duplicate_classes(documents(spark, rows), Similarity(shingle_words=2)), expected)
+
+
+def test_the_texts_of_a_template_are_not_shuffled_pair_by_pair(spark, compared_pairs, tiled_sets):
+    def n_shuffled(size):
+        compared_pairs.clear()
+        tiled_sets.value = 0
+        rows = templated(random.Random(size), size, 500)
+        found = near_duplicate_classes(documents(spark, rows), Similarity(shingle_words=2))
+        assert_rows(found, classes_by_all_pairs(rows, 2))
+        return 2 * sum(compared_pairs) + tiled_sets.value
+
+    # Listing all pairs would take 16 times as many.
+    assert n_shuffled(400) < 8 * n_shuffled(100)
 
 
 def test_comparisons_grow_with_the_size_of_a_family_and_not_with_its_square(spark, compared_pairs):
