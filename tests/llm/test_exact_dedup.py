@@ -1,11 +1,14 @@
-"""Exact deduplication, on hand-worked rows and against SQL."""
+"""Exact deduplication, on hand-worked rows, and against SQL and a dictionary of texts."""
+
+import hashlib
+from collections import defaultdict
 
 import duckdb
 from pyspark.sql import functions as F
 
 from curvematch.llm import queries
 from curvematch.llm.exact_dedup import PREFIX_CHARS, drop_exact_duplicates, mark_exact_duplicates
-from tests.llm.corpus import assert_runs_no_python, documents, records, with_clashing_columns
+from tests.llm.corpus import assert_runs_no_python, documents, records, sample_table, with_clashing_columns, write_table
 from tests.support import assert_rows, data_folder
 
 STEM = "s" * (400 * PREFIX_CHARS)
@@ -54,3 +57,17 @@ def test_the_query_matches_its_sql(spark):
     with duckdb.connect() as connection:
         connection.sql(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
         assert_rows(queries.exact_duplicates(spark, folder), connection.sql(queries.EXACT_DUPLICATES_SQL).fetchall())
+
+
+def test_the_query_matches_a_dictionary_of_texts(spark, tmp_path):
+    texts = [doc["text"] for doc in sample_table("documents")] + [case[1] for case in CASES]
+    copies = defaultdict(list)
+    for doc_id, text in enumerate(texts):
+        copies[text or ""].append(doc_id)
+    expected = [
+        (doc_id, max(ids), len(ids), doc_id == max(ids), hashlib.sha256(text.encode()).hexdigest())
+        for text, ids in copies.items()
+        for doc_id in ids
+    ]
+    docs = [{"doc_id": doc_id, "text": text} for doc_id, text in enumerate(texts)]
+    assert_rows(queries.exact_duplicates(spark, write_table(tmp_path, "documents", docs)), expected)
