@@ -34,29 +34,36 @@ class Crf(NamedTuple):
                 labels[place - 1] = best_before.pop()[labels[place]]
         return np.array(labels, bool)
 
-    def expectations(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For features by place and sequence: each item's chance of label 1, and the expected transition counts."""
+    def expectations(self, features: np.ndarray, is_present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each item's chance of label 1, and the expected transition counts.
+
+        Items are given by place and sequence; those that are not `is_present` only pad the end of a shorter sequence.
+        """
         scores = features @ self.weights
         emissions = np.exp(np.stack([-np.maximum(scores, 0), np.minimum(scores, 0)], axis=1))
         steps = np.exp(self.transitions - self.transitions.max())
         forward, backward = emissions.copy(), np.ones_like(emissions)
         for place in range(1, len(emissions)):
             forward[place] *= _normalized(steps.T @ forward[place - 1])
-            backward[-place - 1] = _normalized(steps @ (emissions[-place] * backward[-place]))
+            following = _normalized(steps @ (emissions[-place] * backward[-place]))
+            np.copyto(backward[-place - 1], following, where=is_present[-place])
         pairs = forward[:-1, :, None] * steps[:, :, None] * (emissions * backward)[1:, None]
-        pairs /= pairs.sum(axis=(1, 2), keepdims=True)
+        pairs *= is_present[1:, None, None] / pairs.sum(axis=(1, 2), keepdims=True)
         singles = forward * backward
-        return singles[:, 1] / singles.sum(axis=1), pairs.sum(axis=(0, 3))
+        return is_present * singles[:, 1] / singles.sum(axis=1), pairs.sum(axis=(0, 3))
 
 
-def fit(features: np.ndarray, labels: np.ndarray, penalty: float) -> Crf:
-    """Maximise the likelihood of equally long sequences, given by place and sequence, less an L2 `penalty`."""
-    seen_transitions = np.bincount((2 * labels[:-1] + labels[1:]).ravel(), minlength=4)
+def fit(features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, penalty: float) -> Crf:
+    """Maximise the likelihood of the sequences that start at `offsets`, less an L2 `penalty`."""
+    items = offsets[:-1] + np.arange(np.diff(offsets).max(initial=0))[:, None]
+    is_present = items < offsets[1:]
+    features, labels = features[items * is_present], labels[items * is_present] * is_present
+    seen_transitions = np.bincount((2 * labels[:-1] + labels[1:])[is_present[1:]], minlength=4)
     parameters = np.zeros(features.shape[-1] + 4)
     model = Crf(parameters[:-4], parameters[-4:].reshape(2, 2))
     step_sizes, direction = np.full_like(parameters, 0.05), np.zeros_like(parameters)
     for _ in range(N_STEPS):
-        chances, transitions = model.expectations(features)
+        chances, transitions = model.expectations(features, is_present)
         gradient = np.append(np.tensordot(labels - chances, features), seen_transitions - transitions.ravel())
         previous, direction = direction, np.sign(gradient - penalty * parameters)
         step_sizes *= np.where(previous * direction < 0, SLOWER, FASTER)

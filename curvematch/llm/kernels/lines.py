@@ -4,12 +4,15 @@ import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from curvematch.llm.kernels.arrays import (
     GOLDEN,
     factorize,
     is_first,
+    mix,
     odd_multipliers,
+    offsets_of,
     ranges,
     rows_to_lists,
     run_heads,
@@ -26,6 +29,7 @@ WINDOW_WORDS = 8
 
 # The kinds of characters within words. A character beyond ASCII is counted by its first byte, as a small letter.
 UNCOUNTED, SMALL, CAPITAL, DIGIT, SYMBOL, EXCLAMATION, PUNCTUATION = range(7)
+NOT_SMALL = (UNCOUNTED, CAPITAL, DIGIT, SYMBOL, EXCLAMATION, PUNCTUATION)
 CHARACTERS_BY_KIND = {
     UNCOUNTED: string.whitespace.encode() + bytes(range(0x80, 0xC0)),
     SMALL: string.ascii_lowercase.encode() + bytes(range(0xC0, 0x100)),
@@ -35,6 +39,7 @@ CHARACTERS_BY_KIND = {
     EXCLAMATION: b"!",
 }
 
+# All but the last can be read from a line's own text.
 FEATURES = (
     "constant",
     "log_words",
@@ -49,8 +54,12 @@ FEATURES = (
     "is_duplicate",
     "opens_with_capital",
     "closes_with_punctuation",
+    "recurs_in_corpus",
 )
 
+# The last feature's value. Few lines recur, and at 1 the penalty would leave it too weak to outweigh their neighbours.
+RECURRENCE = 4.0
+
 
 def _kinds_of_bytes() -> np.ndarray:
     kinds = np.full(256, PUNCTUATION, np.uint8)
@@ -63,40 +72,54 @@ KIND_OF_BYTE = _kinds_of_bytes()
 
 
 class Lines:
-    """The lines that have a word. `numbers` are their places among all lines of the batch, blank ones included."""
+    """The lines that have a word. `numbers` are their places in their texts, where blank lines count too."""
 
     def __init__(self, column: pa.Array):
-        texts = read_texts(column)
-        words = find_words(texts)
+        self.texts = texts = read_texts(column)
+        self.words = words = find_words(texts)
         breaks = np.flatnonzero(texts.data == ord("\n"))
         starts, ends = np.sort(np.append(texts.offsets[:-1], breaks + 1)), np.sort(np.append(texts.offsets[1:], breaks))
         first_words = np.searchsorted(words.starts, starts)
-        self.numbers = np.flatnonzero(np.searchsorted(words.starts, ends) > first_words)
-        self.offsets_with_blanks = np.searchsorted(breaks, texts.offsets) + np.arange(len(texts.offsets))
-        self.offsets = np.searchsorted(self.numbers, self.offsets_with_blanks)
-        starts, ends = starts[self.numbers], ends[self.numbers]
+        filled = np.flatnonzero(np.searchsorted(words.starts, ends) > first_words)
+        offsets_with_blanks = np.searchsorted(breaks, texts.offsets) + np.arange(len(texts.offsets))
+        self.n_with_blanks = np.diff(offsets_with_blanks)
+        self.offsets = np.searchsorted(filled, offsets_with_blanks)
+        self.numbers = (filled - np.repeat(offsets_with_blanks[:-1], np.diff(self.offsets))).astype(np.int32)
+        self.starts, self.ends = starts[filled], ends[filled]
+        self.hashes = span_hashes(texts.data, self.starts, self.ends)
+        self.word_offsets = np.append(first_words[filled], len(words.starts))
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        return segment_sums(values, self.offsets)
+
+    def listed(self, **fields: np.ndarray | pa.Array) -> pa.ListArray:
+        """Per text, the `number` and the given fields of each line."""
+        return to_lists(to_struct(number=self.numbers, **fields), self.offsets)
+
 
-        word_offsets = np.append(first_words[self.numbers], len(words.starts))
+class MeasuredLines(Lines):
+    def __init__(self, column: pa.Array):
+        super().__init__(column)
+        words, word_offsets = self.words, self.word_offsets
         self.n_words = np.diff(word_offsets)
         self.n_repeated = segment_sums(_in_repeated_window(words), word_offsets)
         self.n_stutters = segment_sums(~run_heads(words.hashes, segment_numbers(word_offsets)), word_offsets)
         text_salts = segment_numbers(self.offsets).view(np.uint64) * GOLDEN
-        self.is_duplicate = ~is_first(factorize(span_hashes(texts.data, starts, ends) + text_salts)[1])
+        self.is_duplicate = ~is_first(factorize(self.hashes + text_salts)[1])
 
-        kinds, n_kinds = KIND_OF_BYTE.take(texts.data), PUNCTUATION + 1
-        # Line 0 stands for the white space before the first line.
-        cells = np.repeat(np.arange(len(starts) + 1) * n_kinds, np.diff(starts, prepend=0, append=len(kinds))) + kinds
-        self.n_by_kind = np.bincount(cells, minlength=(len(starts) + 1) * n_kinds).reshape(-1, n_kinds)[1:]
-        self.n_chars = self.n_by_kind[:, SMALL:].sum(axis=1)
-        self.first_kind, self.last_kind = kinds[words.starts[word_offsets[:-1]]], kinds[ends - 1]
+        # Only white space, which is not counted, lies between one line and the next.
+        kinds, bounds = KIND_OF_BYTE[self.texts.data], np.append(self.starts, len(self.texts.data))
+        counts = [np.diff(np.searchsorted(np.flatnonzero(kinds == kind), bounds)) for kind in NOT_SMALL]
+        self.n_chars, self.n_by_kind = np.diff(bounds) - counts[0], np.column_stack(counts[1:])
+        self.first_kind, self.last_kind = kinds[words.starts[word_offsets[:-1]]], kinds[self.ends - 1]
 
     def features(self) -> np.ndarray:
-        """One row per line, in the order of `FEATURES`. Square roots let small shares of a kind stand out."""
+        """One row per line, with all `FEATURES` but the last. Square roots let small shares of a kind stand out."""
         return np.column_stack([
             np.ones(len(self.numbers)),
             np.log(self.n_words) / 4,
             np.log(self.n_chars / self.n_words / 5),
-            np.sqrt(self.n_by_kind[:, CAPITAL:] / self.n_chars[:, None]),
+            np.sqrt(self.n_by_kind / self.n_chars[:, None]),
             self.n_repeated / self.n_words,
             self.n_stutters / self.n_words,
             self.is_duplicate,
@@ -104,34 +127,74 @@ class Lines:
             self.last_kind == PUNCTUATION,
         ])
 
-    def per_text(self, values: np.ndarray) -> np.ndarray:
-        return segment_sums(values, self.offsets)
 
+def fingerprint(column: pa.Array) -> pa.StructArray:
+    """Per text: the `hash` of each of its `lines`, and its `kin`, the least hash of two neighbouring words.
 
-def list_features(column: pa.Array) -> pa.ListArray:
-    """Per text, the number and the features of each line that has a word."""
+    Two texts have the same kin about as often as they are alike.
+    """
     lines = Lines(column)
-    numbers = lines.numbers - np.repeat(lines.offsets_with_blanks[:-1], np.diff(lines.offsets))
-    return to_lists(to_struct(number=numbers.astype(np.int32), features=rows_to_lists(lines.features())), lines.offsets)
+    hashes, offsets = lines.words.hashes, lines.words.offsets
+    before = np.where(run_heads(segment_numbers(offsets)), 0, np.roll(hashes, 1))
+    kin, has_words = np.zeros(len(column), np.int64), np.diff(offsets) > 0
+    kin[has_words] = np.minimum.reduceat(mix(before * GOLDEN + hashes).view(np.int64), offsets[:-1][has_words])
+    return to_struct(kin=kin, lines=lines.listed(hash=lines.hashes.view(np.int64)))
 
 
-def assess(model: Crf, column: pa.Array) -> pa.StructArray:
-    lines = Lines(column)
-    labels = model.decode(lines.features(), lines.offsets)
-    is_boilerplate = np.zeros(lines.offsets_with_blanks[-1], bool)
-    is_boilerplate[lines.numbers] = labels
-    word_chars = lines.per_text(lines.n_chars)
+def flag_lines(numbers: pa.ListArray, n_lines: pa.Array) -> pa.ListArray:
+    """Per text, a flag for each of its `n_lines` that is set for the given `numbers`; null gives none."""
+    offsets = offsets_of(n_lines.to_numpy())
+    flags = np.zeros(offsets[-1], bool)
+    flags[_places(numbers, numbers.flatten(), offsets)] = True
+    return to_lists(flags, offsets)
+
+
+def list_features(column: pa.Array, recurring: pa.ListArray) -> pa.ListArray:
+    """Per text, the number and the features of each line that has a word."""
+    lines = MeasuredLines(column)
+    offsets = offsets_of(lines.n_with_blanks)
+    recurs = _recurrence(np.repeat(offsets[:-1], np.diff(lines.offsets)) + lines.numbers, recurring, offsets)
+    return lines.listed(features=rows_to_lists(np.column_stack([lines.features(), recurs])))
+
+
+def measure(model: Crf, column: pa.Array) -> pa.StructArray:
+    """The counts of each text, and of each of its `lines` as little as `label` needs: its size and its own `score`."""
+    lines = MeasuredLines(column)
     return to_struct(
         n_words=lines.per_text(lines.n_words),
-        word_chars=word_chars,
-        n_symbols=lines.per_text(lines.n_by_kind[:, SYMBOL]),
+        word_chars=lines.per_text(lines.n_chars),
+        n_symbols=lines.per_text(lines.n_by_kind[:, SYMBOL - CAPITAL]),
         n_dup_lines=lines.per_text(lines.is_duplicate),
         n_repeat_words=lines.per_text(lines.n_repeated),
-        is_boilerplate=to_lists(is_boilerplate, lines.offsets_with_blanks),
-        content_share=lines.per_text(lines.n_chars * ~labels) / np.maximum(word_chars, 1),
+        n_lines=lines.n_with_blanks,
+        lines=lines.listed(n_chars=lines.n_chars, score=lines.features() @ model.weights[:-1]),
+    )
+
+
+def label(model: Crf, lines: pa.ListArray, n_lines: pa.Array, recurring: pa.ListArray) -> pa.StructArray:
+    """Decode the `lines` that `measure` gave for each text, now that the numbers of the `recurring` ones are known."""
+    fields, offsets_with_blanks = lines.flatten(), offsets_of(n_lines.to_numpy())
+    offsets, n_chars = offsets_of(lines.value_lengths().to_numpy()), fields.field("n_chars").to_numpy()
+    places = _places(lines, fields.field("number"), offsets_with_blanks)
+    features = np.column_stack([fields.field("score"), _recurrence(places, recurring, offsets_with_blanks)])
+    labels = model._replace(weights=np.array([1, model.weights[-1]])).decode(features, offsets)
+    is_boilerplate = np.zeros(offsets_with_blanks[-1], bool)
+    is_boilerplate[places] = labels
+    return to_struct(
+        is_boilerplate=to_lists(is_boilerplate, offsets_with_blanks),
+        content_share=segment_sums(n_chars * ~labels, offsets) / np.maximum(segment_sums(n_chars, offsets), 1),
     )
 
 
+def _places(lists: pa.ListArray, numbers: pa.Array, offsets: np.ndarray) -> np.ndarray:
+    """Turn the line `numbers` within each text, one for every item of `lists`, into places among all lines."""
+    return np.repeat(offsets[:-1], pc.list_value_length(lists).fill_null(0).to_numpy()) + numbers.to_numpy()
+
+
+def _recurrence(places: np.ndarray, recurring: pa.ListArray, offsets: np.ndarray) -> np.ndarray:
+    return RECURRENCE * np.isin(places, _places(recurring, recurring.flatten(), offsets))
+
+
 def _in_repeated_window(words: Words) -> np.ndarray:
     n_windows = np.maximum(np.diff(words.offsets) - WINDOW_WORDS + 1, 0)
     firsts = ranges(words.offsets[:-1], n_windows)

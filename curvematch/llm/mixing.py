@@ -35,12 +35,10 @@ class Level:
 class Mixture:
     """A plan for drawing about `budget` tokens from `docs`, or `share` times as many as they have.
 
-    If both are None, the budget is the tokens that they have, less what each leaf has beyond its weighted part of
-    them. That is all of them if they already meet the weights.
-
     No document is drawn more than `max_epochs` times; if that is too little, everything is drawn that often. A node
     without a positive weight gets nothing. A null level is a value like any other, and null or negative `tokens`
-    count as 0. Rows of a leaf with the same `doc_id` and `text` are drawn together. No rows give no rows.
+    count as 0. Rows of a leaf with the same `doc_id` and `text` are drawn together, and a text of any length is drawn
+    whole or not at all. Other columns pass through, whatever their names. No rows give no rows.
     """
 
     def __init__(
@@ -50,11 +48,11 @@ class Mixture:
         tokens: Column,
         *,
         budget: int | None = None,
-        share: float | None = 1.0,
+        share: float = 1.0,
         max_epochs: int = 1,
         seed: int = 0,
     ):
-        if not levels or max_epochs < 1 or (share or 0) < 0 or (budget or 0) < 0:
+        if not levels or max_epochs < 1 or share < 0 or (budget or 0) < 0:
             raise ValueError("a mixture needs a level, at least one epoch, and a budget that is not negative")
         self._docs, self._seed = docs, seed
         self._rows = hide_columns(
@@ -65,9 +63,7 @@ class Mixture:
         )
         self._units = store(self._rows.groupBy("leaf", "identity").agg(F.sum("tokens").alias("tokens")))
         leaves = store(self._units.groupBy("leaf").agg(F.sum("tokens").alias("available")))
-        if budget is None and share is None:
-            budget = _tokens_within_weights(leaves, levels)
-        elif budget is None:
+        if budget is None:
             budget = round(share * (leaves.agg(F.sum("available")).first()[0] or 0))
         self._budgets = store(_propagate(leaves, levels, budget, max_epochs))
 
@@ -101,14 +97,6 @@ class Mixture:
         return rows.select("*", salt).join(copies, ["leaf", "salt"])
 
 
-def _tokens_within_weights(leaves: DataFrame, levels: Sequence[Level]) -> int:
-    """The sum over the leaves of what each can supply of its due: its part of all tokens if no leaf ran short."""
-    leaves = leaves.where(_has_weight(levels) & (F.col("available") > 0))
-    total = leaves.agg(F.sum("available")).first()[0] or 0
-    dues = _propagate(leaves.withColumn("available", F.lit(float(total))), levels, total, 1).drop("available")
-    return int(leaves.join(dues, "leaf").agg(F.sum(F.least("available", "budget"))).first()[0] or 0)
-
-
 def _has_weight(levels: Sequence[Level]) -> Column:
     """Whether all weights on the path to a `leaf` are positive."""
     return F.array_min(F.array(*(level.weight_of(F.col("leaf")[depth]) for depth, level in enumerate(levels)))) > 0

@@ -1,31 +1,37 @@
 """Judge documents by the share of their text that is content, line by line.
 
 A linear-chain conditional random field labels each line as content or boilerplate, from its length, its kinds of
-characters and its repetitions, and from the labels of its neighbours. Viterbi decoding finds the best labelling of
-each whole document. The features name no words, so one model serves all languages that separate words by spaces.
+characters, its repetitions within its text and across the corpus, and from the labels of its neighbours. Viterbi
+decoding finds the best labelling of each whole document. The features name no words, so one model serves all languages
+that separate words by spaces. Only a few numbers per line are shuffled, besides the columns that the caller keeps.
 """
 
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curvematch.llm.columns import map_texts, or_empty, with_fields
+from curvematch.llm.columns import hide_columns, map_texts, or_empty, restore_columns
 from curvematch.llm.kernels import crf
-from curvematch.llm.kernels.lines import FEATURES, assess, list_features
+from curvematch.llm.kernels.arrays import offsets_of, runs
+from curvematch.llm.kernels.lines import FEATURES, fingerprint, flag_lines, label, list_features, measure
+from curvematch.llm.shuffles import sift, store
+from curvematch.operators.skew import join_per_key
 
-# Training sequences are laid together from runs of consecutive lines, so the model also sees where labels change
-# when each example has only one.
+# Documents are sampled for training in runs of this many consecutive lines, so that a long one cannot fill the sample.
 LINES_PER_RUN = 16
-LINES_PER_SEQUENCE = 32
 
-ASSESSMENT = (
+# An edit gives at most one near copy in five a kin of its own: one for every four that keep the common kin.
+COPIES_PER_STRAY_KIN = 4
+
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "is_boilerplate array<boolean>, content_share double"
+    "n_lines long, lines array<struct<number: int, n_chars: long, score: double>>"
 )
+LABELS = "is_boilerplate array<boolean>, content_share double"
 
 
 @dataclass(frozen=True)
@@ -35,28 +41,59 @@ class QualityRules:
     min_content_share: float = 0.5
 
 
-def assess_quality(docs: DataFrame, model: crf.Crf, rules: QualityRules | None = None) -> DataFrame:
+def recurring_lines(docs: DataFrame, min_documents: int = 6) -> DataFrame:
+    """Per `text_hash`, the numbers from 0 of the `recurring` lines: those that `min_documents` unrelated texts have.
+
+    Copies and near copies of one text do not make its lines recur, however many they are. Texts without such a line
+    have no row.
+    """
+    marks = map_texts(fingerprint, "kin long, lines array<struct<number: int, hash: long>>", "text")
+    texts = docs.select(_text_hash().alias("text_hash"), marks.alias("marks")).select("text_hash", "marks.*")
+    lines = store(texts.dropDuplicates(["text_hash"])).select("text_hash", "kin", F.inline("lines"))
+    by_text = lines.select("hash", "kin", "text_hash").distinct()
+    by_kin = by_text.groupBy("hash", "kin").agg((F.count("*") - 1).alias("n_copies"))
+    n_unrelated = F.count("*") - F.sum("n_copies") / COPIES_PER_STRAY_KIN
+    common = store(by_kin.groupBy("hash").agg(n_unrelated.alias("n")).where(F.col("n") >= min_documents).drop("n"))
+    likely = sift(lines, common, "hash", "is_likely").where("is_likely")
+    found = join_per_key(likely, common, ["hash"], spread_by=["text_hash"])
+    return store(found.groupBy("text_hash").agg(F.collect_list("number").alias("recurring")))
+
+
+def assess_quality(
+    docs: DataFrame, model: crf.Crf, recurring: DataFrame | None = None, rules: QualityRules | None = None
+) -> DataFrame:
     """Add measures of each whole text, the label of each of its lines, and the verdicts `base_failed` and `kept`.
 
-    Words lie between ASCII white space, and lines between line feeds.
+    Words lie between ASCII white space, and lines between line feeds. `recurring` is the result of `recurring_lines`
+    for a corpus with these texts; without it, each text is judged by itself alone.
 
     - `n_words` and `word_chars`: the words, and their code points.
     - `n_symbols`: the characters `# * $ % & | < >`.
     - `n_dup_lines`: the lines with a word that equal an earlier line.
     - `n_repeat_words`: the words within any run of eight that the text has more than once.
-    - `is_boilerplate`: one flag per line; false for a blank one.
+    - `is_boilerplate`: one flag per line; false for a blank one. Ties go to content.
     - `content_share`: the share of `word_chars` in the other lines.
     - `base_failed`: too few words, or too many repeated ones.
     - `kept`: not that, and at least the required content share.
 
-    A null text is empty: it counts 0 everywhere and is not kept. Every row, repeated or not, gives one row.
+    A null text is empty: it counts 0 everywhere and is not kept. A long one is measured whole, in one task. Every row,
+    repeated or not, gives one row, and other columns pass through.
     """
     rules = rules or QualityRules()
-    n_words = F.col("n_words")
-    failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeated_percent * n_words)
-    assessed = with_fields(docs, map_texts(partial(assess, model), ASSESSMENT, "text"))
-    kept = ~failed & (F.col("content_share") >= rules.min_content_share)
-    return assessed.withColumns({"base_failed": failed, "kept": kept})
+    rows = hide_columns(docs, text_hash=_text_hash(), own=map_texts(partial(measure, model), MEASURES, "text"))
+    labels = map_texts(partial(label, model), LABELS, "own.lines", "own.n_lines", "recurring")
+    counts, share = {name: F.col("own")[name] for name in COUNTS}, F.col("labels.content_share")
+    n_words, n_repeated = counts["n_words"], counts["n_repeat_words"]
+    failed = (n_words < rules.min_words) | (100 * n_repeated > rules.max_repeated_percent * n_words)
+    return restore_columns(
+        _with_recurring(rows, recurring).withColumn("labels", labels),
+        docs,
+        **counts,
+        is_boilerplate=F.col("labels.is_boilerplate"),
+        content_share=share,
+        base_failed=failed,
+        kept=~failed & (share >= rules.min_content_share),
+    )
 
 
 def content_text() -> Column:
@@ -65,39 +102,58 @@ def content_text() -> Column:
     return F.array_join(content, "\n")
 
 
-def examples_from_document_labels(docs: DataFrame, labels: DataFrame, max_documents: int = 4_000) -> DataFrame:
-    """Training examples where only documents are labelled: all lines of one with `quality` 0 count as boilerplate.
+def derive_examples(
+    docs: DataFrame, labels: DataFrame, recurring: DataFrame | None = None, max_documents: int = 4_000
+) -> DataFrame:
+    """Training examples where no line is labelled by hand, but some documents have a `quality` in `labels`.
 
-    At most `max_documents` are drawn, by a hash of their id. Null labels are ignored, and of several the lowest holds.
+    Boilerplate is every `recurring` line, and every line of a document with quality 0. At most `max_documents` are
+    drawn, by a hash of their id. Null labels are ignored, and of several the lowest holds.
     """
     known = labels.dropna(subset=["doc_id", "quality"])
     verdicts = known.groupBy("doc_id").agg((F.min("quality") == 0).alias("is_poor"))
     sample = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_documents)
-    examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    return examples.select("text", F.array_repeat("is_poor", F.size(_lines())).alias("is_boilerplate"))
+    texts = store(docs.select("doc_id", "text", _text_hash().alias("text_hash")).join(F.broadcast(sample), "doc_id"))
+    recurs = map_texts(flag_lines, "array<boolean>", "recurring", F.size(_lines()))
+    flagged = _with_recurring(texts, recurring).withColumn("recurs", recurs)
+    return store(flagged.selectExpr("doc_id", "text", "transform(recurs, flag -> flag OR is_poor) AS is_boilerplate"))
 
 
-def fit_line_model(examples: DataFrame, max_lines: int = 32_000, penalty: float = 1.0) -> crf.Crf:
-    """Fit the model to a sample of at most `max_lines` lines of `text`, with their flags in `is_boilerplate`.
+def fit_line_model(
+    examples: DataFrame, recurring: DataFrame | None = None, max_lines: int = 32_000, penalty: float = 1.0
+) -> crf.Crf:
+    """Fit the model to a sample of at most `max_lines` lines of documents that have their flags in `is_boilerplate`.
 
-    Lines without a word or without a flag are ignored. With no lines at all, the model calls everything content.
+    Lines without a word or without a flag are ignored, and where copies of a text disagree, boilerplate holds. With
+    no lines at all, the model calls everything content.
     """
-    described = map_texts(list_features, "array<struct<number: int, features: array<double>>>", "text")
+    texts = examples.select("doc_id", "text", "is_boilerplate", _text_hash().alias("text_hash"))
+    described = map_texts(list_features, "array<struct<number: int, features: array<double>>>", "text", "recurring")
     sample = (
-        examples.select(F.xxhash64("text").alias("example"), "is_boilerplate", described.alias("lines"))
-        .select("example", "is_boilerplate", F.inline("lines"))
-        .withColumn("label", F.get("is_boilerplate", "number").cast("int"))
+        _with_recurring(texts, recurring)
+        .select("text_hash", "is_boilerplate", described.alias("lines"))
+        .select("text_hash", "is_boilerplate", F.inline("lines"))
+        .groupBy("text_hash", "number", "features")
+        .agg(F.max(F.get("is_boilerplate", "number").cast("int")).alias("label"))
         .where("label IS NOT NULL")
-        .select("example", "number", "label", "features")
-        .dropDuplicates(["example", "number", "label"])
-        .orderBy(F.expr(f"xxhash64(example, number div {LINES_PER_RUN})"), "number", "label")
+        .withColumn("run", F.expr(f"xxhash64(text_hash, number div {LINES_PER_RUN})"))
+        .orderBy("run", "number")
         .limit(max_lines)
         .toArrow()
     )
     features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, len(FEATURES))
-    # By place and sequence. The last sequence is completed with the first lines.
-    lines = np.resize(np.arange(len(sample)), (-(-len(sample) // LINES_PER_SEQUENCE), LINES_PER_SEQUENCE)).T
-    return crf.fit(features[lines], sample["label"].to_numpy()[lines], penalty)
+    _, run_lengths = runs(sample["run"].to_numpy())
+    return crf.fit(features, sample["label"].to_numpy(), offsets_of(run_lengths), penalty)
+
+
+def _with_recurring(rows: DataFrame, recurring: DataFrame | None) -> DataFrame:
+    if recurring is None:
+        return rows.withColumn("recurring", F.lit(None).cast("array<int>"))
+    return join_per_key(rows, recurring, ["text_hash"], "left", spread_by=["doc_id"])
+
+
+def _text_hash() -> Column:
+    return F.xxhash64("text")
 
 
 def _lines() -> Column:

@@ -12,7 +12,7 @@ from curvematch.llm.lm_scoring import cross_entropy_difference
 from curvematch.llm.mixing import Level, Mixture
 from curvematch.llm.near_dedup import Similarity, near_duplicate_classes
 from curvematch.llm.prefix_trie import PrefixTrie
-from curvematch.llm.quality import assess_quality, examples_from_document_labels, fit_line_model
+from curvematch.llm.quality import assess_quality, derive_examples, fit_line_model, recurring_lines
 from curvematch.llm.repair import ConversationRepair
 from curvematch.llm.sharding import assign_shards, with_slots
 from curvematch.llm.shuffles import store
@@ -110,20 +110,20 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     return cross_entropy_difference(read_table(spark, folder, "documents"), approved)
 
 
-def training_levels() -> list[Level]:
-    """The target weights: by domain, within it by language, and within that equally by source."""
+def training_mixture(docs: DataFrame) -> Mixture:
+    """As many words as `docs` has, in at most two epochs, weighted by domain, then language, then equally by source."""
     domain = F.when(F.octet_length("text") >= LONG_FORM_BYTES, "long-form").otherwise("short-form")
-    return [
+    levels = [
         Level(domain, {"short-form": 0.6, "long-form": 0.4}),
         Level(F.col("lang"), {"en": 0.4}, default=0.2),
         Level(F.col("source")),
     ]
+    return Mixture(docs, levels, word_count("text"), share=1.0, max_epochs=2)
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """A mix with as many words as the corpus, at the target weights, that has no document more than twice."""
-    docs = read_table(spark, folder, "documents")
-    return Mixture(docs, training_levels(), word_count("text"), share=1.0, max_epochs=2).select()
+    """The documents of the `training_mixture`, each with the `epoch` that it is drawn in."""
+    return training_mixture(read_table(spark, folder, "documents")).select()
 
 
 def audit_conversations(turns: DataFrame) -> DataFrame:
@@ -152,9 +152,12 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality verdict on every document, by a line model that learns from the labelled ones."""
     docs = read_table(spark, folder, "documents")
-    model = fit_line_model(examples_from_document_labels(docs, read_table(spark, folder, "labels")))
+    recurring = recurring_lines(docs)
+    model = fit_line_model(derive_examples(docs, read_table(spark, folder, "labels"), recurring), recurring)
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return assess_quality(docs, model).select("doc_id", *measures, "base_failed", "kept", "content_share")
+    n_flagged = F.size(F.array_remove("is_boilerplate", False)).cast("long").alias("n_boilerplate_lines")
+    assessed = assess_quality(docs, model, recurring)
+    return assessed.select("doc_id", *measures, "base_failed", "kept", "content_share", n_flagged)
 
 
 def summarize_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:

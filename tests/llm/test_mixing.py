@@ -1,7 +1,7 @@
 """Budgets on hand-worked trees, and the prefixes that fill them."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,6 +29,23 @@ def levels():
     return [Level(F.col("domain"), {"web": 1, "books": 1}, default=0), Level(F.col("lang"), {"en": 3})]
 
 
+def budgets_by_recursion(capacities, weights, budget, path=()):
+    """Split a budget by the weights, again and again without the children that cannot supply their parts."""
+    if len(path) == len(weights):
+        return {path: budget}
+    unsettled, parts = Counter(), {}
+    for leaf, capacity in capacities.items():
+        if leaf[: len(path)] == path:
+            unsettled[leaf[len(path)]] += capacity
+    while unsettled:
+        rate = (budget - sum(parts.values())) / sum(map(weights[len(path)], unsettled))
+        dues = {child: rate * weights[len(path)](child) for child in unsettled}
+        parts |= {child: capacity for child, capacity in unsettled.items() if capacity < dues[child]} or dues
+        unsettled = {child: capacity for child, capacity in unsettled.items() if child not in parts}
+    below = (budgets_by_recursion(capacities, weights, part, (*path, child)) for child, part in parts.items())
+    return {leaf: part for budgets in below for leaf, part in budgets.items()}
+
+
 @pytest.mark.parametrize(
     ("budget", "max_epochs", "expected"),
     [
@@ -46,13 +63,6 @@ def test_shortages_go_to_siblings_before_ancestors(spark, budget, max_epochs, ex
     assert by_leaf == dict(zip(AVAILABLE, expected, strict=True))
 
 
-def test_without_a_share_the_budget_is_what_the_leaves_have_within_their_weights(spark):
-    docs = documents(spark, [(1, "w " * size, *leaf) for leaf, size in AVAILABLE.items()], "domain", "lang")
-    budgets = Mixture(docs, levels(), word_count("text"), share=None).budgets()
-    # Only English web text has more than its due, which is 3/8 of the 1,250 words that have a weight.
-    assert_rows(budgets.agg(F.sum("budget")), [(469 + 50 + 100 + 100,)])
-
-
 def test_a_hundred_thousand_siblings_share_one_budget(spark):
     docs = spark.range(100_000).selectExpr("id AS doc_id", "'' AS text", "if(id % 2 = 0, 1, 9) AS size")
     budgets = Mixture(docs, [Level(F.col("doc_id"))], F.col("size"), budget=300_000).budgets()
@@ -100,3 +110,19 @@ def test_the_query_reaches_its_budget_and_weights(spark):
     for row in records(queries.mix_sources(spark, data_folder("sf0.1"))):
         by_domain[len(row["text"].encode()) >= queries.LONG_FORM_BYTES] += len(words(row["text"])) / total
     assert by_domain == pytest.approx({False: 0.6, True: 0.4}, abs=0.03)
+
+
+def test_the_query_draws_what_recursive_budgets_and_sorted_epochs_give(spark):
+    draws = F.array(*(F.xxhash64(F.lit(0), F.lit(epoch), F.xxhash64("doc_id", "text")) for epoch in range(2)))
+    members = defaultdict(list)
+    for doc in records(queries.read_table(spark, data_folder("sf0.01"), "documents").withColumn("draws", draws)):
+        leaf = (len(doc["text"].encode()) >= queries.LONG_FORM_BYTES, doc["lang"], doc["source"])
+        members[leaf] += [(*place, doc["doc_id"], len(words(doc["text"]))) for place in enumerate(doc["draws"])]
+    capacities = {leaf: sum(draw[-1] for draw in own) for leaf, own in members.items()}
+    weights = [lambda is_long: 2 if is_long else 3, lambda lang: 2 if lang == "en" else 1, lambda source: 1]
+    drawn = Counter((row["doc_id"], row["epoch"]) for row in records(queries.mix_sources(spark, data_folder("sf0.01"))))
+    for leaf, missing in budgets_by_recursion(capacities, weights, sum(capacities.values()) / 2).items():
+        for epoch, _, doc_id, n_words in sorted(members[leaf]):
+            # Budgets are whole words, so each of the three levels may round by one.
+            assert drawn[doc_id, epoch] == (missing > 0) or abs(missing) < 3
+            missing -= n_words

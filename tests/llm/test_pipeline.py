@@ -22,10 +22,15 @@ JOBS = [
     queries.mix_sources,
     queries.near_duplicates,
     queries.document_quality,
+    queries.document_toxicity,
     corpus_pipeline.run,
 ]
 
 
+def words_by_leaf(rows):
+    return Counter((row["lang"], row["source"]) for row in rows for _ in words(row["text"]))
+
+
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
     rng = random.Random(1)
     clean = [(number, prose(rng, 150, name), name, f"s{number % 3}") for number, name in enumerate(["aa", "bb"] * 150)]
@@ -46,11 +51,10 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
     assert {0, 1, 2, 901, 902} <= set(ids["language_id"])
     assert ids["exact_dedup"] == sorted(set(ids["language_id"]) - {0})
     assert ids["near_dedup"] == sorted(set(ids["exact_dedup"]) - {902})
-    before, after = (sum(len(words(row["text"])) for row in kept[name]) for name in ("near_dedup", "mixing"))
-    leaves = Counter((row["lang"], row["source"]) for row in kept["near_dedup"] for _ in words(row["text"]))
+    before, after = (words_by_leaf(kept[name]) for name in ("near_dedup", "mixing"))
     # The weights are equal here, and each leaf may give up to one document more than its budget.
-    budget = sum(min(n_words, before // len(leaves)) for n_words in leaves.values())
-    assert budget <= after < budget + 150 * len(leaves) < before and set(ids["mixing"]) < set(ids["near_dedup"])
+    assert all(0 <= after[leaf] - before.total() // len(before) <= 150 for leaf in before) and after != before
+    assert set(ids["mixing"]) < set(ids["near_dedup"])
     assert ids["bpe"] == ids["mixing"] and all(len(row["token_ids"]) == row["n_tokens"] > 0 for row in kept["bpe"])
 
 
@@ -61,6 +65,25 @@ def test_a_corpus_that_meets_the_weights_is_kept_whole(spark):
     assert_rows(corpus_pipeline.mix_to_weights(spark, documents(spark, rows, "lang", "source"), "unused"), rows)
 
 
+@pytest.mark.parametrize(
+    "strays",
+    [
+        pytest.param([("long " * 1_000, "en", "web")], id="one long document"),
+        pytest.param([("w " * 20, "en", f"tiny {number}") for number in range(20)], id="twenty sources of one"),
+    ],
+)
+def test_stray_rows_displace_no_more_words_than_they_have(spark, strays):
+    rows = [(number, *row) for number, row in enumerate([("w " * 20, "en", "web")] * 5_000 + strays)]
+    mixed = corpus_pipeline.mix_to_weights(spark, documents(spark, rows, "lang", "source"), "unused")
+    n_displaced = sum(len(words(text)) for text, *_ in strays) // 20
+    assert mixed.select("doc_id").distinct().count() == len(rows) - n_displaced
+
+
+def test_without_any_language_label_all_documents_pass(spark):
+    rows = [(number, text, None) for number, text in enumerate(ODD_TEXTS)]
+    assert_rows(corpus_pipeline.keep_known_languages(spark, documents(spark, rows, "lang"), "unused"), rows)
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     for name in ("documents.parquet", "labels.parquet"):

@@ -5,14 +5,24 @@ from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from curvematch.llm import queries
 from curvematch.llm.kernels.crf import Crf
-from curvematch.llm.kernels.lines import FEATURES
-from curvematch.llm.quality import assess_quality, content_text, examples_from_document_labels, fit_line_model
-from tests.llm.corpus import ODD_TEXTS, documents, prose, records, sample_table, with_clashing_columns, words
+from curvematch.llm.kernels.lines import FEATURES, list_features
+from curvematch.llm.quality import assess_quality, content_text, derive_examples, fit_line_model, recurring_lines
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    records,
+    sample_table,
+    with_clashing_columns,
+    words,
+    write_table,
+)
 from tests.support import assert_rows, data_folder
 
 MEASURES = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -35,6 +45,20 @@ def labelling_scores(model, features):
     }
 
 
+def best_labelling(model, features):
+    """Keep, line after line, the best labelling that ends in either label."""
+    best = [(0.0, ())]
+    for row in features:
+        gain = model.weights @ row
+        extended = [
+            (score + own * gain + (model.transitions[labels[-1], own] if labels else 0), (*labels, own))
+            for score, labels in best
+            for own in (0, 1)
+        ]
+        best = [max(option for option in extended if option[1][-1] == own) for own in (0, 1)]
+    return max(best)[1]
+
+
 def page(rng, n_paragraphs, n_menus):
     """A made-up page: paragraphs between two blocks of menu lines."""
     menus = [" | ".join(prose(rng, 12).split()) for _ in range(2 * n_menus)]
@@ -53,8 +77,9 @@ def test_decoding_and_expectations_equal_enumeration(seed):
     scores = labelling_scores(model, features)
     chances = np.exp(list(scores.values())) / np.exp(list(scores.values())).sum()
     n_switches = [list(pairwise(labels)).count((0, 1)) for labels in scores]
-    singles, transitions = model.expectations(features[:, None])
-    assert singles.ravel() == pytest.approx(chances @ list(scores))
+    padded = np.vstack([features, rng.normal(size=(2, 3))])
+    singles, transitions = model.expectations(padded[:, None], np.arange(10)[:, None] < 8)
+    assert singles.ravel() == pytest.approx([*chances @ list(scores), 0, 0])
     assert transitions[0, 1] == pytest.approx(chances @ n_switches)
 
 
@@ -81,12 +106,56 @@ def test_menus_are_cut_and_the_content_share_decides(spark):
 
 def test_document_labels_teach_a_model_that_holds_on_other_documents(spark):
     docs, labels = (queries.read_table(spark, data_folder("sf0.1"), name) for name in ("documents", "labels"))
-    model = fit_line_model(examples_from_document_labels(docs, labels.where("doc_id % 2 = 0")))
+    model = fit_line_model(derive_examples(docs, labels.where("doc_id % 2 = 0")))
     rows = records(assess_quality(docs.join(labels.where("doc_id % 2 = 1"), "doc_id"), model).where("NOT base_failed"))
     assert np.mean([row["kept"] for row in rows if row["quality"]]) > 0.99
     assert np.mean([row["kept"] for row in rows if not row["quality"]]) < 0.05
 
 
+def test_lines_recur_among_unrelated_texts_and_not_among_copies(spark, as_if_huge):
+    rng = random.Random(3)
+    original = [prose(rng, 30) for _ in range(5)]
+    copies = ["\n".join(original)] * 200 + ["\n".join([*original, f"copy {number}"]) for number in range(200)]
+    signed = [f"{prose(rng, 40)}\n\nthe footer\n{prose(rng, 40)}\nthe footer" for _ in range(9)]
+    rare = [f"{prose(rng, 40)}\na rare footer" for _ in range(5)]
+    docs = documents(spark, [(None, text) for text in [*copies, *signed, *signed, *rare, *ODD_TEXTS]])
+    texts = docs.select("text", F.xxhash64("text").alias("text_hash")).distinct()
+    found = recurring_lines(with_clashing_columns(docs)).join(texts, "text_hash")
+    assert_rows(found.select("text", F.sort_array("recurring")), [(text, [2, 4]) for text in signed])
+
+
+def test_the_query_flags_planted_lines_in_unseen_documents_and_keeps_their_prose(spark, tmp_path):
+    rng, docs, labels = random.Random(4), sample_table("documents"), sample_table("labels")
+    unseen = {label["doc_id"] for label in labels[::3] if label["quality"]}
+    # Made up for the test: notices that look like any sentence, and that no labelled document has.
+    notices = ["All rights are reserved by the owner of this page.", "Sign up today, and never miss a story again."]
+    for doc in docs:
+        if doc["doc_id"] in unseen:
+            lines = doc["text"].split("\n")
+            lines.insert(rng.randint(0, len(lines)), rng.choice(notices))
+            doc["text"] = "\n".join(lines)
+    write_table(tmp_path, "labels", [label for label in labels if label["doc_id"] not in unseen])
+    folder = write_table(tmp_path, "documents", docs)
+    frame, known = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
+    recurring = recurring_lines(frame)
+    model = fit_line_model(derive_examples(frame, known, recurring), recurring)
+
+    n_texts = Counter(line for text in {doc["text"] for doc in docs} for line in set(text.split("\n")))
+    expected, planted, own = [], [], []
+    for doc in records(frame.join(recurring, F.xxhash64("text") == F.col("text_hash"), "left")):
+        [listed] = list_features(pa.array([doc["text"]]), pa.array([doc["recurring"]], pa.list_(pa.int32())))
+        flags = best_labelling(model, [line["features"] for line in listed.as_py()])
+        lines = list(zip(filter(words, doc["text"].split("\n")), flags, strict=True))
+        _, _, n_chars, *_, failed = measures_by_loops(None, doc["text"])
+        n_content = sum(len(word) for line, flag in lines if not flag for word in words(line))
+        expected.append((doc["doc_id"], not failed and 2 * n_content >= n_chars, sum(flags)))
+        if doc["doc_id"] in unseen and not failed:
+            planted += [flag for line, flag in lines if line in notices]
+            own += [flag for line, flag in lines if n_texts[line] == 1]
+    assert_rows(queries.document_quality(spark, folder).select("doc_id", "kept", "n_boilerplate_lines"), expected)
+    assert len(planted) > 50 and np.mean(planted) > 0.98 and np.mean(own) < 0.02
+
+
 def test_the_query_measures_every_document(spark):
     expected = [measures_by_loops(doc["doc_id"], doc["text"]) for doc in sample_table("documents")]
     assert_rows(queries.document_quality(spark, data_folder("sf0.01")).select(MEASURES), expected)
