@@ -1,19 +1,17 @@
 """From raw documents to token ids for training.
 
 Each stage takes the documents that the one before kept. Its result is written to shared storage and read back, so
-a lost executor costs at most the work of one stage.
+a lost executor costs at most the work of one stage. Every stage passes further columns through, whatever their names.
 """
 
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curvematch.llm.columns import word_count
 from curvematch.llm.exact_dedup import drop_exact_duplicates
 from curvematch.llm.language_id import fit_language_identifier
-from curvematch.llm.mixing import Mixture
 from curvematch.llm.near_dedup import Similarity, drop_near_duplicates
-from curvematch.llm.queries import read_table, training_levels, with_token_ids
+from curvematch.llm.queries import read_table, training_mixture, with_token_ids
 from curvematch.llm.shuffles import transient_shuffles
 from curvematch.runtime import build_session, scratch_folder, scratch_scope
 
@@ -26,34 +24,52 @@ def use_small_batches(spark: SparkSession) -> None:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or are unlike every language in `lang`; all of them if it names none."""
+    """Drop the documents that have no letter, as null and empty texts, or are unlike every language in `lang`.
+
+    If `lang` names no language, there is nothing to judge by and all rows stay. A long text is scored whole, in pieces.
+    Repeated rows stay or go together, other columns are unchanged, and no rows give no rows.
+    """
     use_small_batches(spark)
-    return fit_language_identifier(docs).drop_rejected(docs)
+    identifier = fit_language_identifier(docs)
+    return identifier.drop_rejected(docs) if identifier.models else docs
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, and of repeated rows, keep the one with the largest `doc_id`."""
+    """Of identical texts, and of repeated rows, keep one: that with the largest `doc_id`.
+
+    A null text equals an empty one, and long texts are compared whole. Other columns are unchanged, and no rows give
+    no rows.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by five-word shingles that are 80 % alike, keep the one with the smallest `doc_id`."""
+    """Of each group linked by five-word shingles that are 80 % alike, keep the one with the smallest `doc_id`.
+
+    Null and empty texts link to nothing, long texts are compared whole, and one of repeated rows stays. Other columns
+    are unchanged, and no rows give no rows.
+    """
     use_small_batches(spark)
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the domains, languages and sources that exceed their weights; null counts as one of each.
+    """Draw as many words as came in, at the target weights of domains, languages and sources; null is one of each.
 
-    Nothing is repeated, so the mix approaches its weights by leaving words out: as many as the sources have beyond
-    their weighted parts of the corpus. A corpus that is on target stays whole.
+    A source below its weight is drawn up to twice, and what it still lacks goes to its siblings. So those above their
+    weights lose only what the others gain, and a corpus that is on target stays as it is. Null and empty texts have no
+    words, a long text is drawn whole, and repeated rows are drawn together. Other columns are unchanged, and no rows
+    give no rows.
     """
-    mixture = Mixture(docs, training_levels(), word_count("text"), share=None, max_epochs=1)
-    return mixture.select(epoch_column=None)
+    return training_mixture(docs).select(epoch_column=None)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text, null being empty, by its `token_ids` and a digest of what they decode to."""
+    """Replace each whole text, however long, by its `token_ids`, their number, and digests of them and their decoding.
+
+    A null or empty text has no tokens. Every row, repeated or not, gives one row, and a column that has the name of a
+    new one is replaced.
+    """
     use_small_batches(spark)
     return with_token_ids(docs).drop("text")
 
