@@ -54,6 +54,7 @@ FEATURES = (
     "is_duplicate",
     "opens_with_capital",
     "closes_with_punctuation",
+    "log_words_if_prose",
     "recurs_in_corpus",
 )
 
@@ -111,10 +112,13 @@ class MeasuredLines(Lines):
         kinds, bounds = KIND_OF_BYTE[self.texts.data], np.append(self.starts, len(self.texts.data))
         counts = [np.diff(np.searchsorted(np.flatnonzero(kinds == kind), bounds)) for kind in NOT_SMALL]
         self.n_chars, self.n_by_kind = np.diff(bounds) - counts[0], np.column_stack(counts[1:])
+        self.n_symbols = counts[NOT_SMALL.index(SYMBOL)]
         self.first_kind, self.last_kind = kinds[words.starts[word_offsets[:-1]]], kinds[self.ends - 1]
 
     def features(self) -> np.ndarray:
         """One row per line, with all `FEATURES` but the last. Square roots let small shares of a kind stand out."""
+        opens, closes = self.first_kind == CAPITAL, self.last_kind == PUNCTUATION
+        is_prose = opens & closes & (self.n_symbols == 0) & (self.n_repeated == 0)
         return np.column_stack([
             np.ones(len(self.numbers)),
             np.log(self.n_words) / 4,
@@ -123,8 +127,9 @@ class MeasuredLines(Lines):
             self.n_repeated / self.n_words,
             self.n_stutters / self.n_words,
             self.is_duplicate,
-            self.first_kind == CAPITAL,
-            self.last_kind == PUNCTUATION,
+            opens,
+            closes,
+            is_prose * np.log1p(self.n_words),
         ])
 
 
@@ -163,7 +168,7 @@ def measure(model: Crf, column: pa.Array) -> pa.StructArray:
     return to_struct(
         n_words=lines.per_text(lines.n_words),
         word_chars=lines.per_text(lines.n_chars),
-        n_symbols=lines.per_text(lines.n_by_kind[:, SYMBOL - CAPITAL]),
+        n_symbols=lines.per_text(lines.n_symbols),
         n_dup_lines=lines.per_text(lines.is_duplicate),
         n_repeat_words=lines.per_text(lines.n_repeated),
         n_lines=lines.n_with_blanks,
