@@ -12,7 +12,7 @@ from curvematch.plans.exports import export_analysis
 from curvematch.plans.loading import fit_and_save, load_model, read_fit_inputs
 from curvematch.plans.loads import add_load
 from curvematch.plans.serving import load_bucketed_model, save_bucketed_model
-from curvematch.plans.submissions import analyse_submissions
+from curvematch.plans.submissions import SubmissionStore, analyse_submissions
 from curvematch.runtime import build_session
 from curvematch.studies.assignment import study_assign_points
 from curvematch.studies.selection import study_best_fit
@@ -26,6 +26,7 @@ __all__ = [
     "FitInputs",
     "Model",
     "StatementError",
+    "SubmissionStore",
     "TableError",
     "add_load",
     "analyse_csv_folders",

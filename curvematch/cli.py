@@ -17,9 +17,10 @@ from curvematch.plans.csv_analysis import analyse_csv_folders, analyse_files
 from curvematch.plans.exports import export_analysis
 from curvematch.plans.loads import add_load
 from curvematch.plans.publishing import PAGES, fetch_run, publish_analysis
-from curvematch.plans.submissions import analyse_submissions
+from curvematch.plans.submissions import SubmissionStore, analyse_submissions
 from curvematch.runtime import build_session
 from curvematch.sources.inputs import read_input, read_inputs
+from curvematch.sources.releases import TableSet
 from curvematch.sources.tables import store
 
 _OUTPUT = "where the analysis keeps its tables"
@@ -54,7 +55,8 @@ def _analyse_folders(spark: SparkSession, folder: str, train: str, ideal: str, t
 
 def _analyse_uploads(spark: SparkSession, source: str, output: str) -> None:
     """Analyse every submission among uploaded CSV files."""
-    _print_figures(analyse_submissions(spark, source, output).agg(*label_counts()).first().asDict())
+    analyse_submissions(spark, source, output)
+    _print_figures(SubmissionStore(spark, output).counts("test_results"))
 
 
 def _load(spark: SparkSession, output: str, folder: str, number: int) -> None:
@@ -82,7 +84,7 @@ def _archive(spark: SparkSession, output: str, archive: str, cutoff: datetime) -
 
 def _replaced(spark: SparkSession, output: str) -> None:
     """List the folders of replaced rows, which are safe to remove while no job writes to the analysis."""
-    for folder in AnalysisStore(spark, output).retire():
+    for folder in _stored(spark, output).retire():
         print(folder)
 
 
@@ -94,7 +96,7 @@ def _label(spark: SparkSession, output: str, folder: str, labels: str) -> None:
 
 def _sql(spark: SparkSession, output: str, query: str, rows: int) -> None:
     """Ask a stored analysis a question in SQL."""
-    AnalysisStore(spark, output).sql(query).show(rows, truncate=False)
+    _stored(spark, output).sql(query).show(rows, truncate=False)
 
 
 def _publish(spark: SparkSession, output: str) -> None:
@@ -110,6 +112,12 @@ def _page(spark: SparkSession, output: str, run_id: int) -> None:
     print(page["html"])
 
 
+def _stored(spark: SparkSession, output: str) -> TableSet:
+    """The analysis of runs or of submissions, whichever `output` holds."""
+    runs = AnalysisStore(spark, output)
+    return SubmissionStore(spark, output) if runs.is_foreign() else runs
+
+
 def _print_figures(figures: dict[str, int]) -> None:
     for name, value in figures.items():
         print(f"{name}: {value}")

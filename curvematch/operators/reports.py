@@ -71,6 +71,11 @@ def label_counts() -> list[Column]:
     ]
 
 
+def table_counts(table: str) -> list[Column]:
+    """What is counted while a stored table is written: the `label_counts` of the results, and the rows of any other."""
+    return label_counts() if table == "test_results" else [F.expr("count(*) AS n_rows")]
+
+
 def run_summary(model: Model, labelled: DataFrame) -> DataFrame:
     """Each run's chosen pairs with its totals of matched and unmatched points."""
     counts = labelled.groupBy("run_id").agg(*label_counts())

@@ -9,14 +9,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvematch.errors import DataLoadError, TableError
+from curvematch.errors import DataLoadError
 from curvematch.functions.numeric import TOLERANCE_FACTOR
 from curvematch.functions.sql_text import quoted
 from curvematch.operators.assignment import LABEL_COLUMNS, assign_points
 from curvematch.operators.catalogue import Catalogue
 from curvematch.operators.model import MODEL_SCHEMA, Model
 from curvematch.operators.ordering import with_row_ids
-from curvematch.operators.reports import label_counts
+from curvematch.operators.reports import table_counts
 from curvematch.operators.selection import FitInputs, select_best_fit
 from curvematch.runtime import run_together, union_all
 from curvematch.schemas import (
@@ -35,7 +35,7 @@ from curvematch.schemas import (
 from curvematch.sources.catalog import CatalogTable
 from curvematch.sources.commits import Commits
 from curvematch.sources.inputs import read_input, require_rows
-from curvematch.sources.statements import require_read_only
+from curvematch.sources.releases import TableSet
 from curvematch.sources.tables import Layout, Stamp, Table
 
 logger = logging.getLogger(__name__)
@@ -119,63 +119,23 @@ class AnalysisReport(NamedTuple):
     n_unmatched: int
 
 
-class AnalysisStore:
-    """The tables of `STORED_SCHEMAS` under one output location.
+class AnalysisStore(TableSet):
+    """The inputs, model and labels of many runs under one output location, with the analysis' records of itself."""
 
-    Readers see the table versions that the last finished job has published together, or those of a given
-    `release`. What a running or interrupted job has written stays out of their sight.
-    """
-
-    def __init__(self, spark: SparkSession, output: str, release: int | None = None):
-        self.spark = spark
-        self.output = output
-        self._release = release
-        self._releases = Commits(spark, f"{output}/releases")
-        self._registrations = Commits(spark, f"{output}/named/databases")
+    schemas = _SCHEMAS
 
     def table(self, name: str, layout: Layout | None = None) -> Table:
-        """A table to write to."""
-        counts = label_counts() if name == "test_results" else [F.expr("count(*) AS n_rows")]
-        return Table(self.spark, f"{self.output}/{name}", _SCHEMAS[name], layout, counts)
+        return Table(self.spark, f"{self.output}/{name}", _SCHEMAS[name], layout, table_counts(name))
 
     def publish(self) -> None:
         """Show readers the tables as they are now, all in one step. Those in the catalog then follow."""
-        versions, latest = {name: self.table(name).version() for name in _SCHEMAS}, self._releases.latest()
-        if not latest or self._releases.read(latest) != versions:
-            self._releases.write(latest + 1, versions)
+        super().publish()
         for database in self._databases():
             if any(table.is_registered() for table in self._catalog_tables(database).values()):
                 AnalysisStore(self.spark, self.output).register_tables(database)
 
-    def rewind(self) -> None:
-        """Discard what unfinished jobs have written, so that the next write builds on the published rows."""
-        published = self._releases.read(latest) if (latest := self._releases.latest()) else {}
-        for name in _SCHEMAS:
-            self.table(name).restore(published.get(name, 0))
-
-    def pinned(self) -> "AnalysisStore":
-        """The analysis as it is published now, whatever follows. Raises `TableError` if none has finished."""
-        release = self._release or self._releases.latest()
-        if not release:
-            raise TableError(f"there is no finished analysis at {self.output}")
-        return AnalysisStore(self.spark, self.output, release)
-
-    def read(self, name: str) -> DataFrame:
-        return self.table(name).read(self._versions()[name])
-
-    def edition(self, name: str) -> str:
-        """A text that changes whenever the published rows of the table may have."""
-        return self.table(name).edition(self._versions()[name])
-
     def retire(self) -> list[str]:
-        """Remove from storage the rows that a later analysis has replaced, as far as this process wrote them.
-
-        Returns the folders of replaced rows that other processes wrote, and logs a warning about them. Nothing reads
-        those any more, so the caller or a retention job may remove them.
-        """
-        versions = AnalysisStore(self.spark, self.output)._versions()
-        left = [folder for name, version in versions.items() for folder in self.table(name).retire(version)]
-        return left + [folder for name in NUMBERED_TABLES for folder in self._named_copy(name).retire()]
+        return super().retire() + [folder for name in NUMBERED_TABLES for folder in self._named_copy(name).retire()]
 
     def fit_inputs(self) -> FitInputs:
         """The stored inputs, with their ids as `row_id`."""
@@ -191,13 +151,6 @@ class AnalysisStore:
         """The stored results, with their ids as `point_id`."""
         return self.read("test_results").withColumnRenamed("id", "point_id")
 
-    def register_views(self) -> None:
-        """Make the published tables readable by name in the session. Call it again to see a later analysis."""
-        published = self.pinned()
-        for name, columns in _SCHEMAS.items():
-            # Spark would let an INSERT through a view that is a bare scan.
-            published.read(name).select(*columns.names).createOrReplaceTempView(name)
-
     def register_tables(self, database: str | None = None) -> None:
         """Enter the `NUMBERED_TABLES` in the catalog, with statistics, by default in the current database.
 
@@ -211,7 +164,8 @@ class AnalysisStore:
             table.require_available()
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
         if database not in self._databases():
-            self._registrations.write(self._registrations.latest() + 1, {"names": [*self._databases(), database]})
+            registrations = self._registrations()
+            registrations.write(registrations.latest() + 1, {"names": [*self._databases(), database]})
 
         def copy(name: str) -> None:
             self._named_copy(name).replace(published.read(name), Stamp(f"version {published._versions()[name]}"))
@@ -223,24 +177,9 @@ class AnalysisStore:
         for step in (copy, enter):
             run_together(self.spark, *(partial(step, name) for name in tables))
 
-    def sql(self, text: str) -> DataFrame:
-        """Run a query, or DESCRIBE, EXPLAIN or SHOW, in which the stored tables go by their names.
-
-        Any other statement raises a `StatementError` and does not run. The session is one of its own with the same
-        settings, so the caller's views are left alone.
-        """
-        session = self.spark.newSession()
-        for name, value in self.spark.conf.getAll.items():
-            if session.conf.isModifiable(name):
-                session.conf.set(name, value)
-        require_read_only(session, text)
-        AnalysisStore(session, self.output, self._release).register_views()
-        return session.sql(text)
-
     def report(self) -> AnalysisReport:
         """The counts that were observed while the published tables were written."""
-        versions = self._versions()
-        training, sheets, results = (self.table(name).counts(versions[name]) for name in NUMBERED_TABLES)
+        training, sheets, results = map(self.pinned().counts, NUMBERED_TABLES)
         return AnalysisReport(training["n_rows"], sheets["n_rows"], **results)
 
     def run_totals(self) -> DataFrame:
@@ -255,12 +194,12 @@ class AnalysisStore:
             totals = totals.join(published.read(name).groupBy("run_id").agg(*map(F.expr, figures)), "run_id", "left")
         return totals.fillna(0, ["n_training_rows", "n_winners", "n_points", "n_matched"])
 
-    def _versions(self) -> dict[str, int]:
-        return dict.fromkeys(_SCHEMAS, 0) | self._releases.read(self.pinned()._release)
+    def _registrations(self) -> Commits:
+        return Commits(self.spark, f"{self.output}/named/databases")
 
     def _databases(self) -> list[str]:
         """Where the tables have been registered, in whichever catalog."""
-        return self._registrations.read(latest)["names"] if (latest := self._registrations.latest()) else []
+        return self._registrations().read(latest)["names"] if (latest := self._registrations().latest()) else []
 
     def _catalog_tables(self, database: str) -> dict[str, CatalogTable]:
         return {name: CatalogTable(self.spark, database, name, self.output) for name in NUMBERED_TABLES}
@@ -298,6 +237,7 @@ def analysis_stages(
     of the job until the last stage has ended.
     """
     inputs.require_storable()
+    store.require_own()
     stamp = Stamp(job_id or uuid.uuid4().hex)
     tables = {name: store.table(name).create() for name in (*STORED_SCHEMAS, "run_activity")}
     fit_inputs = inputs.for_fit()

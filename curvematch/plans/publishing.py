@@ -11,9 +11,22 @@ from curvematch.operators.pages import result_pages
 from curvematch.operators.selection import FitInputs
 from curvematch.plans.analysis import AnalysisStore
 from curvematch.runtime import run_together, union_all
+from curvematch.schemas import BIGINT, DOUBLE, STRING, doubles, schema
 from curvematch.sources.tables import Layout, Table
 
-REPORTS = ("fit_report", "fit_overlay", "run_summary", "assignment_layers")
+_SERIES = {"run_id": BIGINT, "series_name": STRING}
+REPORTS = {
+    "fit_report": schema(
+        **_SERIES, ideal_func_no=STRING, **doubles("sse", "max_dev"), title=STRING, sse_text=STRING, max_dev_text=STRING
+    ),
+    "fit_overlay": schema(
+        **_SERIES, x=DOUBLE, row_id=BIGINT, ideal_func_no=STRING, **doubles("y_series", "y_candidate")
+    ),
+    "run_summary": schema(**_SERIES, ideal_func_no=STRING, n_points=BIGINT, n_matched=BIGINT, n_unmatched=BIGINT),
+    "assignment_layers": schema(
+        layer=STRING, run_id=BIGINT, ideal_func_no=STRING, point_id=BIGINT, **doubles("x", "y", "delta_y")
+    ),
+}
 PAGES = "result_pages"
 
 # A report has one partition for so many runs, until listing its folders would cost more than it saves.
@@ -42,7 +55,7 @@ class Publisher:
         self.publish("run_summary", reports.run_summary(self._model, layers.read().where("layer <> 'curve'")))
 
     def publish(self, name: str, report: DataFrame) -> Table:
-        table = Table(report.sparkSession, f"{self._output}/{name}", report.schema, self._layout)
+        table = Table(report.sparkSession, f"{self._output}/{name}", REPORTS.get(name, report.schema), self._layout)
         table.replace(report)
         return table
 
