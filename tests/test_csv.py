@@ -156,10 +156,11 @@ def test_one_large_file_is_read_by_many_tasks_with_the_same_row_numbers(spark, t
     lines = [f"{-row},{row}" + ("\r\n\n" if row % 7 else "\n") for row in range(1, 6_001)]
     damaged = [line if row % 999 else f"{line.strip()}?\n" for row, line in enumerate(lines, 1)]
     texts = ["y,x\n" + "".join(lines), "x,y\n" + "".join(damaged)]
-    uploads = assert_read_in_ranges_as_if_whole(spark, tmp_path, texts, 8_000)
+    # Ranges go to tasks by a hash of their path, so only many of them are sure to spread evenly.
+    uploads = assert_read_in_ranges_as_if_whole(spark, tmp_path, texts, 2_000)
     cells = read_cells(uploads)
     assert_rows(cells.select("row_no", "x", "y"), [(row, row, -row) for row in range(1, 6_001)])
-    assert uploads.ranges.count() > 16 and largest_share(cells) < 0.4
+    assert uploads.ranges.count() > 64 and largest_share(cells) < 0.4
 
 
 def test_a_folder_of_submissions_is_analysed_like_their_table(spark, awkward_folder, tmp_path):
