@@ -83,13 +83,11 @@ def read_grams(column: pa.Array, order: int) -> Iterator[Grams]:
         context, margins = kept[-order:], margins[margins >= len(symbols)] - len(symbols)
 
 
-def estimate(column: pa.Array, order: int) -> CharModel:
-    """Fit a model to texts of which at least one has a letter."""
-    return _smoothed(_count_grams(column, order))
-
-
 def cross_validate(column: pa.Array, order: int, n_folds: int) -> tuple[CharModel, np.ndarray]:
-    """The model of all texts, and each text's bits per character under a model of the other folds; NaN without any."""
+    """Fit a model to texts that each have a letter.
+
+    Also returns each text's bits per character under a model of the other folds; NaN if there are none.
+    """
     folds = [np.arange(first, len(column), n_folds) for first in range(min(n_folds, len(column)))]
     counts, bits = [_count_grams(column.take(rows), order) for rows in folds], np.full(len(column), np.nan)
     for place, rows in enumerate(folds):
