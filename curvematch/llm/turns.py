@@ -10,14 +10,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from curvematch.llm.columns import or_empty
 from curvematch.llm.kernels.digests import digest_runs
 from curvematch.llm.shuffles import sift, store
-from curvematch.operators.ordering import GroupSize, RunningSum, in_order
+from curvematch.operators.ordering import GroupSize, RunningSum, in_order, row_number
+from curvematch.operators.skew import join_per_key
+from curvematch.runtime import union_all
 
+# Distinct texts are divided among tasks by this much of their beginning, which bounds the cuts that are broadcast.
+ROLE_BYTES, TEXT_BYTES = 32, 256
 
-class _Position(RunningSum):
-    """A row number whose tie-break, which may be long, stays out of the cuts between chunks."""
+
+class _TextRank(RunningSum):
+    """A row number by whole roles and texts, which may be long and so stay out of the cuts between chunks."""
 
     def local(self, rows: WindowSpec, order: Sequence[str]) -> Column:
-        return super().local(rows, [*order, "tie_break"])
+        return super().local(rows, ["role", "text"])
 
 
 def conversation_key() -> Column:
@@ -39,13 +44,20 @@ def turn_content() -> Column:
 def in_turn_order(rows: DataFrame, **measures: Column) -> DataFrame:
     """Per row of `conversation_rows`: `conv`, `turn`, its `measures`, and its `position` from 1 among `n_turns`.
 
-    Rows are ordered by turn, null first, and ties by role and text. Only the texts of ties are shuffled for that.
+    Rows are ordered by turn, null first, and ties by role and text. Only the distinct texts of ties are shuffled for
+    that. Each row thus gets a short key of its own, so a large conversation is divided among tasks even if all its
+    rows have the same turn number, or are copies of one row.
     """
     placed = rows.withColumn("place", F.struct("conv", "turn"))
-    sifted = sift(placed, placed.groupBy("place").count().where("count > 1"), "place", "is_tied")
-    tie_break = F.when(F.col("is_tied"), F.struct("role", "text")).alias("tie_break")
-    narrow = store(sifted.select("conv", "turn", tie_break, *(value.alias(name) for name, value in measures.items())))
-    return in_order(narrow, ["conv"], ["turn"], position=_Position(F.lit(1)), n_turns=GroupSize()).drop("tie_break")
+    ties = store(placed.groupBy("place").count().where("count > 1"))
+    columns = ["conv", "turn", F.monotonically_increasing_id().alias("row_no")]
+    columns += [value.alias(name) for name, value in measures.items()]
+    if ties.isEmpty():
+        ranked = store(placed.select(*columns, F.lit(0).alias("tie_rank")))
+    else:
+        ranked = _with_tie_ranks(sift(placed, ties, "place", "is_tied"), columns)
+    ordered = in_order(ranked, ["conv"], ["turn", "tie_rank", "row_no"], position=row_number(), n_turns=GroupSize())
+    return ordered.drop("tie_rank", "row_no")
 
 
 def joined_digests(pieces: DataFrame, key: str, separator: str) -> DataFrame:
@@ -56,3 +68,18 @@ def joined_digests(pieces: DataFrame, key: str, separator: str) -> DataFrame:
     schema = pieces.select(key, F.lit(None).cast("string").alias("sha256")).schema
     ordered = pieces.repartition(key).sortWithinPartitions(key, "place").select(key, F.col("piece").cast("binary"))
     return ordered.mapInArrow(partial(digest_runs, to_arrow_schema(schema), separator.encode()), schema)
+
+
+def _with_tie_ranks(rows: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+    """The `columns` of all rows. Each that `is_tied` also gets the `tie_rank` of its role and text among all such."""
+    narrow = store(rows.select(*columns, F.when(F.col("is_tied"), turn_content()).alias("tie")))
+    beginnings = store(rows.where("is_tied").select("role", "text").distinct()).selectExpr(
+        "*",
+        f"substring(binary(role), 1, {ROLE_BYTES}) AS role_start",
+        # After a role that may have been cut short, the text says nothing about the order.
+        f"substring(binary(text), 1, if(octet_length(role) < {ROLE_BYTES}, {TEXT_BYTES}, 0)) AS text_start",
+    )
+    texts = in_order(beginnings, [], ["role_start", "text_start"], tie_rank=_TextRank(F.lit(1)))
+    ranks = store(texts.select(turn_content().alias("tie"), "tie_rank"))
+    tied = store(join_per_key(narrow.where("tie IS NOT NULL"), ranks, ["tie"], spread_by=["row_no"]))
+    return union_all([tied, narrow.where("tie IS NULL")]).drop("tie")
