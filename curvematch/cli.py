@@ -9,9 +9,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from curvematch.errors import ConfigurationError, DataLoadError, StatementError, TableError
+from curvematch.functions.numeric import TOLERANCE_FACTOR
 from curvematch.operators.assignment import assign_points
 from curvematch.operators.reports import label_counts
-from curvematch.plans.analysis import AnalysisInputs, AnalysisStore, analyse_tables
+from curvematch.plans.analysis import AnalysisInputs, AnalysisStore, analyse_tables, relabel
 from curvematch.plans.archiving import archive_idle_runs
 from curvematch.plans.csv_analysis import analyse_csv_folders, analyse_files
 from curvematch.plans.exports import export_analysis
@@ -24,6 +25,7 @@ from curvematch.sources.releases import TableSet
 from curvematch.sources.tables import store
 
 _OUTPUT = "where the analysis keeps its tables"
+_FACTOR = "a point may lie this many times a series' largest deviation from its curve"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -42,9 +44,9 @@ def _analyse_files(spark: SparkSession, train: str, ideal: str, test: str, outpu
     _print_figures(analyse_files(spark, train, ideal, test, output)._asdict())
 
 
-def _analyse_tables(spark: SparkSession, folder: str, output: str, job_id: str | None) -> None:
+def _analyse_tables(spark: SparkSession, folder: str, output: str, job_id: str | None, factor: float) -> None:
     """Analyse all runs in a folder of Parquet tables."""
-    _print_figures(analyse_tables(spark, folder, output, job_id)._asdict())
+    _print_figures(analyse_tables(spark, folder, output, job_id, factor)._asdict())
 
 
 def _analyse_folders(spark: SparkSession, folder: str, train: str, ideal: str, test: str, output: str) -> None:
@@ -66,6 +68,13 @@ def _load(spark: SparkSession, output: str, folder: str, number: int) -> None:
     _print_figures(analysis.report()._asdict())
 
 
+def _relabel(spark: SparkSession, output: str, factor: float) -> None:
+    """Label the points of a stored analysis again with another tolerance factor, which it then keeps."""
+    analysis = AnalysisStore(spark, output)
+    relabel(analysis, factor)
+    _print_figures(analysis.report()._asdict())
+
+
 def _export(spark: SparkSession, output: str, location: str) -> None:
     """Write the tables of a stored analysis as plain Parquet folders."""
     export_analysis(AnalysisStore(spark, output), location)
@@ -138,10 +147,12 @@ def _parser() -> argparse.ArgumentParser:
     add("analyse-files", _analyse_files, **sheets, output=_OUTPUT)
     tables = add("analyse-tables", _analyse_tables, folder="holds the input tables", output=_OUTPUT)
     tables.add_argument("--job-id", help="give the same id again to resume an interrupted analysis")
+    tables.add_argument("--factor", type=float, default=TOLERANCE_FACTOR, help=_FACTOR)
     add("analyse-folders", _analyse_folders, folder="holds fit_runs", **sheets, output="table of labelled points")
     add("analyse-uploads", _analyse_uploads, source="holds csv_uploads, or <id>/<kind>.csv files", output=_OUTPUT)
     load = add("load", _load, output=_OUTPUT, folder="holds the load's input tables")
     load.add_argument("number", type=int, help="a load whose number is known changes nothing")
+    add("relabel", _relabel, output=_OUTPUT).add_argument("factor", type=float, help=_FACTOR)
     add("export", _export, output=_OUTPUT, location="gets one folder per table")
     add("register", _register, output=_OUTPUT, database="is created if it is absent")
     archive = add("archive", _archive, output=_OUTPUT, archive="where the archive keeps its tables")

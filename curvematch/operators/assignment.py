@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curvematch.functions.numeric import TOLERANCE_FACTOR, residual, round_deviation, without_nan
+from curvematch.functions.numeric import residual, round_deviation, without_nan
 from curvematch.functions.sql_text import finite
 from curvematch.operators.catalogue import value_in
 from curvematch.operators.model import Band, Model
@@ -41,9 +41,9 @@ class Nearest:
         self.value = f"{best}.value"
 
     @classmethod
-    def accepting(cls, model: Model, factor: float = TOLERANCE_FACTOR) -> "Nearest":
+    def accepting(cls, model: Model, factor: float | None = None) -> "Nearest":
         """Tolerances are applied first, so a farther curve wins if the nearest one refuses the point."""
-        return cls(model.bands(), lambda band: band.accepts(factor))
+        return cls(model.bands(), lambda band: band.accepts(model.effective_factor(factor)))
 
 
 def with_run_bands(points: DataFrame, model: Model) -> DataFrame:
@@ -72,7 +72,7 @@ def with_bands(points: DataFrame, model: Model) -> DataFrame:
     return with_distances(with_values(model.catalogue.lookup(with_run_bands(points, model)), model), model)
 
 
-def label_columns(model: Model, factor: float = TOLERANCE_FACTOR) -> list[Column]:
+def label_columns(model: Model, factor: float | None = None) -> list[Column]:
     """`delta_y` and `ideal_func_no` for rows that carry their bands."""
     nearest = Nearest.accepting(model, factor)
     return [
@@ -81,11 +81,11 @@ def label_columns(model: Model, factor: float = TOLERANCE_FACTOR) -> list[Column
     ]
 
 
-def assign_points(points: DataFrame, model: Model, factor: float = TOLERANCE_FACTOR) -> DataFrame:
+def assign_points(points: DataFrame, model: Model, factor: float | None = None) -> DataFrame:
     """Every row of `points` with the curve that takes it, `ideal_func_no`, and its distance, `delta_y`.
 
     A series accepts a point that lies within `factor` times its largest deviation of its chosen curve,
-    at exactly the point's x. Both columns are null if no series does.
+    at exactly the point's x. Both columns are null if no series does. By default the factor is the model's.
     """
     # The caller's other columns travel under names that cannot clash with those that labelling adds.
     names = [name if name in (*model.keys, "x", "y") else f"_own_{index}" for index, name in enumerate(points.columns)]
@@ -101,11 +101,11 @@ def points_for_curve(points: DataFrame, model: Model, name: str) -> DataFrame:
     return labelled.where(named).drop("ideal_func_no")
 
 
-def point_lookup(points: DataFrame, model: Model, factor: float = TOLERANCE_FACTOR) -> DataFrame:
+def point_lookup(points: DataFrame, model: Model, factor: float | None = None) -> DataFrame:
     """The comparison behind each label: one row per point on the grid and series with a chosen curve."""
     located = model.catalogue.lookup(model.attach_winners(points.select(*POINT_COLUMNS)), "inner")
     distance = F.abs(residual("y", value_in("slot")))
-    threshold = F.col("max_dev") * factor
+    threshold = F.col("max_dev") * model.effective_factor(factor)
     return located.select("point_id", "y", "curves", F.inline("series")).select(
         "point_id",
         "series_name",
@@ -117,7 +117,7 @@ def point_lookup(points: DataFrame, model: Model, factor: float = TOLERANCE_FACT
     )
 
 
-def unmatched_points(points: DataFrame, model: Model, factor: float = TOLERANCE_FACTOR) -> DataFrame:
+def unmatched_points(points: DataFrame, model: Model, factor: float | None = None) -> DataFrame:
     """The points that no curve accepts, with the `reason` and the curve that came nearest."""
     closest = Nearest(model.bands(), lambda band: finite(band.distance))
     reason = (
@@ -135,8 +135,9 @@ def unmatched_points(points: DataFrame, model: Model, factor: float = TOLERANCE_
     )
 
 
-def ambiguous_points(points: DataFrame, model: Model, factor: float = TOLERANCE_FACTOR) -> DataFrame:
+def ambiguous_points(points: DataFrame, model: Model, factor: float | None = None) -> DataFrame:
     """The points that two or more different curves accept, with the runner-up and its `margin`."""
+    factor = model.effective_factor(factor)
     first = Nearest.accepting(model, factor)
     second = Nearest(model.bands(), lambda band: f"{band.accepts(factor)} AND {band.slot} <> _winner")
     accepting = [F.expr(f"if({band.accepts(factor)}, {band.slot}, _winner)") for band in model.bands()]

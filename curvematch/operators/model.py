@@ -1,10 +1,13 @@
 """The outcome of a fit: a chosen curve and a largest deviation for every series."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curvematch.errors import ConfigurationError
+from curvematch.functions.numeric import TOLERANCE_FACTOR
 from curvematch.functions.sql_text import double
 from curvematch.operators.catalogue import Catalogue
 from curvematch.operators.skew import join_per_key
@@ -26,6 +29,12 @@ MODEL_SCHEMA = schema(
 FIT_COLUMNS = ("run_id", "series_name", "ideal_func_no", "sse", "max_dev", "n_overlap")
 
 
+def require_factor(factor: float) -> None:
+    """Raise a `ConfigurationError` for a tolerance factor by which no labels make sense."""
+    if not 0 <= factor < math.inf:
+        raise ConfigurationError(f"a tolerance factor must be finite and not negative, unlike {factor}")
+
+
 class Band:
     """One series' chosen curve on a row that holds all series of a run, as column names and SQL."""
 
@@ -46,17 +55,23 @@ class Model:
     """Rows of `MODEL_SCHEMA` together with the catalogues that they refer to.
 
     `series_rank` numbers a run's `n_series` series from 1 and breaks ties between them. `keys` tell
-    which rows apply to a point: those of its run, unless a run has several versions.
+    which rows apply to a point: those of its run, unless a run has several versions. `factor` times a series'
+    largest deviation is its tolerance, in every operator and stream that is not given another.
     """
 
     rows: DataFrame
     catalogue: Catalogue
     n_series: int = len(SERIES)
     keys: tuple[str, ...] = ("run_id",)
+    factor: float = TOLERANCE_FACTOR
 
     def __post_init__(self):
         needed = ["catalogue_id", "series_name", "series_rank", "ideal_func_no", "max_dev"]
         require_columns(self.rows, [*self.keys, *needed], "the model")
+        require_factor(self.factor)
+
+    def effective_factor(self, override: float | None) -> float:
+        return self.factor if override is None else override
 
     def bands(self) -> list[Band]:
         return [Band(rank) for rank in range(1, self.n_series + 1)]
@@ -101,7 +116,7 @@ class Model:
         """The same model with both of its lookups computed once, for labelling batch after batch."""
         spark = self.rows.sparkSession
         catalogue, bands = run_together(spark, self.catalogue.prepared, lambda: materialize(self.side_by_side()))
-        return _PreparedModel(self.rows, catalogue, self.n_series, self.keys, stored_bands=bands)
+        return _PreparedModel(self.rows, catalogue, self.n_series, self.keys, self.factor, stored_bands=bands)
 
 
 @dataclass(frozen=True, kw_only=True)

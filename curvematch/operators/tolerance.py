@@ -18,7 +18,7 @@ SWEEP_FACTORS = (0.5, 1.0, TOLERANCE_FACTOR, 2.0, 3.0)
 COVERAGE_PERCENTS = (50, 80, 95)
 
 
-def tolerance_bands(model: Model, factor: float = TOLERANCE_FACTOR) -> DataFrame:
+def tolerance_bands(model: Model, factor: float | None = None) -> DataFrame:
     """The range of y that each series accepts, wherever its chosen curve has a finite value."""
     return (
         model.catalogue.along_grid(model.winners())
@@ -28,14 +28,14 @@ def tolerance_bands(model: Model, factor: float = TOLERANCE_FACTOR) -> DataFrame
             "x",
             "ideal_func_no",
             value_in("slot").alias("y_ideal"),
-            (F.col("max_dev") * factor).alias("threshold"),
+            (F.col("max_dev") * model.effective_factor(factor)).alias("threshold"),
         )
         .where(is_finite("y_ideal"))
         .selectExpr("*", "y_ideal - threshold AS y_low", "y_ideal + threshold AS y_high")
     )
 
 
-def band_overlaps(model: Model, factor: float = TOLERANCE_FACTOR) -> DataFrame:
+def band_overlaps(model: Model, factor: float | None = None) -> DataFrame:
     """The stretches of consecutive grid positions where the bands of two different curves of a run meet."""
     pair = ["run_id", "series_a", "series_b"]
     # The pairs of series columns are a fixed list, six for the standard sheet.
@@ -44,7 +44,7 @@ def band_overlaps(model: Model, factor: float = TOLERANCE_FACTOR) -> DataFrame:
     meetings = (
         model.catalogue.along_grid(pairs.where("a.slot <> b.slot"))
         .withColumn("gap", F.expr("abs(get(curves, a.slot) - get(curves, b.slot))"))
-        .where(f"gap <= (a.max_dev + b.max_dev) * {double(factor)}")
+        .where(f"gap <= (a.max_dev + b.max_dev) * {double(model.effective_factor(factor))}")
         .selectExpr("run_id", "a.series_name AS series_a", "b.series_name AS series_b", "catalogue_id", "x", "gap")
     )
     places = in_order(model.catalogue.positions().where(is_finite("x")), ["catalogue_id"], ["x"], place=row_number())
@@ -64,7 +64,7 @@ def band_overlaps(model: Model, factor: float = TOLERANCE_FACTOR) -> DataFrame:
 
 
 def factor_sweep(points: DataFrame, model: Model, factors: Sequence[float] = SWEEP_FACTORS) -> DataFrame:
-    """Per run and factor: the points matched, and those that get another curve than under the usual factor.
+    """Per run and factor: the points matched, and those that get another curve than under the model's factor.
 
     All factors are tried in one pass over the points.
     """

@@ -3,18 +3,19 @@
 import logging
 import uuid
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvematch.errors import DataLoadError
+from curvematch.errors import DataLoadError, TableError
 from curvematch.functions.numeric import TOLERANCE_FACTOR
 from curvematch.functions.sql_text import quoted
 from curvematch.operators.assignment import LABEL_COLUMNS, assign_points
 from curvematch.operators.catalogue import Catalogue
-from curvematch.operators.model import MODEL_SCHEMA, Model
+from curvematch.operators.model import MODEL_SCHEMA, Model, require_factor
 from curvematch.operators.ordering import with_row_ids
 from curvematch.operators.reports import table_counts
 from curvematch.operators.selection import FitInputs, select_best_fit
@@ -54,6 +55,7 @@ LOAD_TOTALS = ("n_training_rows", "n_winners", "n_points", "n_matched", "n_relab
 
 # What an analysis records about itself. These are published in the same step as its rows.
 RECORD_SCHEMAS = {
+    "settings": schema(**doubles("factor")),
     "run_activity": schema(run_id=BIGINT, last_active_at=TIMESTAMP, is_archived=BOOLEAN),
     "load_log": schema(
         load_no=INT, run_id=BIGINT, **dict.fromkeys(LOAD_TOTALS, BIGINT), last_training_id=BIGINT, last_point_id=BIGINT
@@ -144,8 +146,28 @@ class AnalysisStore(TableSet):
         return FitInputs(runs, training.withColumnRenamed("id", "row_id"), catalogue)
 
     def model(self) -> Model:
+        """The stored model, with the tolerance factor of the stored labels, so that it labels further points alike."""
         published = self.pinned()
-        return published.fit_inputs().model_of(published.read("model"))
+        factor = _factor_in(published.read("settings"), TOLERANCE_FACTOR)
+        return replace(published.fit_inputs().model_of(published.read("model")), factor=factor)
+
+    def set_factor(self, factor: float) -> None:
+        """Record the tolerance factor of the labels that are published next."""
+        self.table("settings").replace(self.spark.range(1, numPartitions=1).select(F.lit(factor).alias("factor")))
+
+    def agree_on_factor(self, wanted: float | None) -> float:
+        """The tolerance factor for labels that are added to the stored ones. The first labels settle it.
+
+        Raises `TableError` if another is `wanted`, since the labels of one analysis must be comparable.
+        """
+        factor = _factor_in(self.table("settings").read())
+        if factor is None:
+            factor = TOLERANCE_FACTOR if wanted is None else wanted
+            require_factor(factor)
+            self.set_factor(factor)
+        elif wanted not in (None, factor):
+            raise TableError(f"{self.output} is labelled with the factor {factor}, not {wanted}; relabel it first")
+        return factor
 
     def labelled(self) -> DataFrame:
         """The stored results, with their ids as `point_id`."""
@@ -208,13 +230,15 @@ class AnalysisStore(TableSet):
         return Table(self.spark, f"{self.output}/named/{name}", _SCHEMAS[name])
 
 
-def analyse_tables(spark: SparkSession, folder: str, output: str, job_id: str | None = None) -> AnalysisReport:
+def analyse_tables(
+    spark: SparkSession, folder: str, output: str, job_id: str | None = None, factor: float = TOLERANCE_FACTOR
+) -> AnalysisReport:
     """Analyse the Parquet tables in `folder` and replace the stored tables under `output`.
 
     Started again with the same `job_id`, it does only what the interrupted attempt left undone.
     """
     store = AnalysisStore(spark, output)
-    run_analysis(AnalysisInputs.read(spark, folder), store, job_id)
+    run_analysis(AnalysisInputs.read(spark, folder), store, job_id, factor)
     report = store.report()
     logger.info("analysis stored under %s: %s", output, report)
     return report
@@ -236,6 +260,7 @@ def analysis_stages(
     durable record of finished work: a table that already holds this job's outcome is skipped. Readers see nothing
     of the job until the last stage has ended.
     """
+    require_factor(factor)
     inputs.require_storable()
     store.require_own()
     stamp = Stamp(job_id or uuid.uuid4().hex)
@@ -243,6 +268,7 @@ def analysis_stages(
     fit_inputs = inputs.for_fit()
 
     def results() -> DataFrame:
+        store.set_factor(factor)
         return assign_points(inputs.stored_form("test_results"), fit_inputs.model_of(tables["model"].read()), factor)
 
     given = ("fit_runs", "training_data", "ideal_functions", "run_activity")
@@ -261,11 +287,13 @@ def analysis_stages(
 
 
 def relabel(store: AnalysisStore, factor: float) -> None:
-    """Label the stored points again with another tolerance factor. Nothing is fitted, and no other table changes."""
+    """Label the stored points again with another tolerance factor, which later loads keep. Nothing is fitted."""
+    require_factor(factor)
     published = store.pinned()
     store.rewind()
     points = published.read("test_results").drop(*LABEL_COLUMNS)
     store.table("test_results").replace(assign_points(points, published.model(), factor))
+    store.set_factor(factor)
     store.publish()
 
 
@@ -280,6 +308,11 @@ def last_activity(events: DataFrame) -> DataFrame:
     return events.groupBy("run_id").agg(latest, F.expr("any(is_archived) AS is_archived"))
 
 
+def _factor_in(settings: DataFrame, default: float | None = None) -> float | None:
+    recorded = settings.first()
+    return recorded["factor"] if recorded else default
+
+
 def _events(rows: DataFrame, time: str) -> DataFrame:
     instant = time if time in rows.columns else "NULL"
     return rows.selectExpr("run_id", f"timestamp({instant}) AS last_active_at", "false AS is_archived")

@@ -18,8 +18,14 @@ def archive_idle_runs(spark: SparkSession, live: str, archive: str, cutoff: date
     Their catalogues are archived too, and also stay live if a remaining run uses them. A run whose inputs had no
     times is never idle. The archive is published before anything leaves the live tables, so a stop loses no row, and
     a rerun finishes the move. Returns the folders of replaced rows that `AnalysisStore.retire` had to leave.
+
+    Raises `TableError`, and moves nothing, if `archive` is the live analysis itself, holds another kind of analysis, or
+    is labelled with another tolerance factor.
     """
     source, target = AnalysisStore(spark, live).pinned(), AnalysisStore(spark, archive)
+    source.require_apart(archive)
+    target.rewind()
+    target.agree_on_factor(source.model().factor)
     quiet = source.read("run_activity").where(F.col("last_active_at") < cutoff)
     idle = materialize(source.read("fit_runs").join(quiet, "run_id", "left_semi"))
     in_use = source.read("fit_runs").join(idle, "run_id", "left_anti").select("catalogue_id").distinct()

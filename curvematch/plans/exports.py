@@ -32,6 +32,7 @@ def export_analysis(store: AnalysisStore, location: str, discard: Callable[[str]
     passed, by path, to the caller's `discard`. Without it, they cause a `TableError` before anything is changed.
     """
     store = store.pinned()
+    store.require_apart(location)
     folders = [_Folder(store, name, location) for name in EXPORTED_TABLES]
     outdated = [path for folder in folders for path in folder.outdated]
     foreign = [path for path in outdated if path not in _own_files]

@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curvematch.functions.numeric import TOLERANCE_FACTOR
 from curvematch.operators.assignment import assign_points, of_runs
 from curvematch.operators.catalogue import Catalogue
 from curvematch.operators.model import Model
@@ -20,19 +19,21 @@ from curvematch.runtime import materialize, run_together, scratch_scope, union_a
 from curvematch.sources.tables import Table, by_id
 
 
-def add_load(load: AnalysisInputs, store: AnalysisStore, load_no: int, factor: float = TOLERANCE_FACTOR) -> None:
+def add_load(load: AnalysisInputs, store: AnalysisStore, load_no: int, factor: float | None = None) -> None:
     """Add a load's training rows and points, either of which may be empty, to the analysis, creating it if absent.
 
     Afterwards the model and the labels are those of all rows so far, and `load_log` has the totals of every run in
     the load. Its rows are numbered on from the stored ones. Runs and catalogues that the analysis lacks are added;
     known and archived ones stay as they are. A `load_no` that is in the log already changes nothing. Readers see the
     load all at once, and what a failed one has written is discarded by the next.
+
+    Only a load that begins an analysis can choose its tolerance `factor`; later ones keep the stored one.
     """
     load.require_storable()
     store.rewind()
     if store.table("load_log").read().where(F.col("load_no") == load_no).isEmpty():
         with scratch_scope():
-            _Load(load, store, factor).apply(load_no)
+            _Load(load, store, store.agree_on_factor(factor)).apply(load_no)
     store.publish()
 
 

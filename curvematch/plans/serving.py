@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curvematch.errors import TableError
 from curvematch.files import Location
+from curvematch.functions.numeric import TOLERANCE_FACTOR
 from curvematch.operators.catalogue import Catalogue
 from curvematch.operators.model import Model
 from curvematch.operators.skew import COPIES_PER_KEY
@@ -57,7 +58,7 @@ def save_bucketed_model(
         lambda: BucketedLookup.write(runs, f"{location}/bands", model.keys, copies_per_run, n_buckets),
         lambda: model.catalogue.bucketed(f"{location}/grid", copies_per_position, n_buckets),
     )
-    described = {"names": model.catalogue.names, "n_series": model.n_series}
+    described = {"names": model.catalogue.names, "n_series": model.n_series, "factor": model.factor}
     _description(spark, location).write_text(json.dumps(described))
     return load_bucketed_model(spark, location)
 
@@ -69,7 +70,8 @@ def load_bucketed_model(spark: SparkSession, location: str) -> BucketedModel:
     described = json.loads(_description(spark, location).read_text())
     by_run, grid = (BucketedLookup.read(spark, f"{location}/{name}") for name in ("bands", "grid"))
     rows, catalogue = spark.read.parquet(f"{location}/model"), Catalogue.from_buckets(grid, described["names"])
-    return BucketedModel(rows, catalogue, described["n_series"], by_run.keys, by_run=by_run)
+    factor = described.get("factor", TOLERANCE_FACTOR)
+    return BucketedModel(rows, catalogue, described["n_series"], by_run.keys, factor, by_run=by_run)
 
 
 def _description(spark: SparkSession, location: str) -> Location:

@@ -25,13 +25,14 @@ from curvematch.plans.analysis import (
     run_analysis,
 )
 from curvematch.plans.loads import add_load
-from curvematch.queries.shared import INPUTS, LABELLED, clean, fit_sql, labels_sql, samples_sql
+from curvematch.queries.shared import FITTED, INPUTS, LABELLED, clean, fit_sql, labels_sql, samples_sql
 from curvematch.runtime import materialize, scratch_folder, union_all
 from curvematch.schemas import CANDIDATES, SERIES, STRING, TRAINING_DATA
 from curvematch.sources.inputs import read_input, read_inputs
 
 IDLE_BEFORE = datetime(2025, 3, 24, tzinfo=UTC)
 FIRST_LOAD_BEFORE = datetime(2025, 3, 14, tzinfo=UTC)
+TIGHTER_FACTOR = 0.75
 
 
 def analysis_from_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,3 +245,23 @@ first_arrivals AS (SELECT run_id FROM early_rows UNION SELECT run_id FROM first_
 {_load_totals_sql(1, "first_arrivals", "early_rows", "early_winners", "first_labelled", "first_labelled")}
 UNION ALL {_load_totals_sql(2, "late_points", "early_rows", "early_winners", "early_labelled", "first_labelled")}
 UNION ALL {_load_totals_sql(3, "late_rows", "training_data", "winners", "labelled", "early_labelled")}"""
+
+
+def relabel_analysis(spark: SparkSession, folder: str, cutoff: datetime = FIRST_LOAD_BEFORE) -> DataFrame:
+    """Tighten the tolerance of a stored analysis, then load the points from `cutoff` on, and return all stored labels.
+
+    The load names no factor. It takes that of the analysis, so old and new points are judged alike.
+    """
+    whole = AnalysisInputs(*read_inputs(spark, folder, *AnalysisInputs._fields))
+    store, early = AnalysisStore(spark, scratch_folder(spark, "analysis")), F.col("received_at") < cutoff
+    run_analysis(whole._replace(test_points=whole.test_points.where(early)), store)
+    relabel(store, TIGHTER_FACTOR)
+    arrived = {"training_data": whole.training_data.where("false"), "test_points": whole.test_points.where(~early)}
+    add_load(whole._replace(**arrived), store, 1)
+    return store.read("test_results")
+
+
+TIGHTER_LABELS_SQL = f"""
+WITH {FITTED}, {labels_sql("", "winners", factor=str(TIGHTER_FACTOR))}
+SELECT row_number() OVER (ORDER BY NOT {_IS_EARLY}, point_id) AS id, run_id, x, y, delta_y, ideal_func_no
+FROM labelled"""

@@ -53,7 +53,12 @@ def fit_sql(prefix: str, samples: str, candidates: str = "candidates", keys: str
 
 
 def labels_sql(
-    prefix: str, winners: str, candidates: str = "candidates", points: str = "points", keys: str = "run_id"
+    prefix: str,
+    winners: str,
+    candidates: str = "candidates",
+    points: str = "points",
+    keys: str = "run_id",
+    factor: str = "sqrt(2)",
 ) -> str:
     """The `comparisons` of points with winners, the `nearest` accepted ones, and the `labelled` points."""
     return f"""
@@ -63,7 +68,7 @@ def labels_sql(
     FROM {points} p JOIN {winners} w USING ({keys})
     JOIN {candidates} c ON c.catalogue_id = w.catalogue_id AND c.ideal_func_no = w.ideal_func_no AND c.x = p.x),
 {prefix}nearest AS (
-    FROM {prefix}comparisons WHERE distance <= max_dev * sqrt(2)
+    FROM {prefix}comparisons WHERE distance <= max_dev * {factor}
     QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY distance, series_name) = 1),
 {prefix}labelled AS (
     SELECT p.*, round_even(n.distance * 1e6, 0) / 1e6 AS delta_y, n.ideal_func_no, n.y_ideal

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from curvematch.errors import TableError
+from curvematch.files import Location
 from curvematch.sources.commits import Commits
 from curvematch.sources.statements import require_read_only
 from curvematch.sources.tables import Table
@@ -40,6 +41,12 @@ class TableSet:
         if self.is_foreign():
             raise TableError(f"{self.output} holds another kind of analysis")
 
+    def require_apart(self, location: str) -> None:
+        """Raise a `TableError` if tables of the same names at `location`, however it is spelled, would lie in these."""
+        own, other = (f"{Location(self.spark, path).qualified()}/" for path in (self.output, location))
+        if other == own or other.startswith(tuple(f"{own}{name}/" for name in self.schemas)):
+            raise TableError(f"{location} is where the analysis keeps its own tables")
+
     def publish(self) -> None:
         """Show readers the tables as they are now, all in one step."""
         versions = {name: self.table(name).version() for name in self.schemas}

@@ -234,3 +234,13 @@ def test_archiving_follows_the_activity_of_the_published_analysis(spark, awkward
     assert_rows(store.read("fit_runs").select("run_id"), [(2,)])
     assert AnalysisStore(spark, str(tmp_path / "archive")).read("fit_runs").count() == len(RUNS) - 1
     assert len(list(Path(store.output).glob("test_results/data/*"))) == 1
+
+
+@pytest.mark.parametrize("spelling", ["{}", "file://{}/", "{}/elsewhere/..", "{}/test_results"])
+def test_an_analysis_is_neither_archived_nor_exported_into_itself(spark, shared, spelling):
+    before, location = files_in(shared.output), spelling.format(shared.output)
+    with pytest.raises(TableError, match="its own tables"):
+        archive_idle_runs(spark, shared.output, location, START + timedelta(days=99))
+    with pytest.raises(TableError, match="its own tables"):
+        export_analysis(shared, location)
+    assert files_in(shared.output) == before
