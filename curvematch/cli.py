@@ -1,6 +1,7 @@
 """The command line: run an analysis, label points with its model, and look at what it stored."""
 
 import argparse
+import json
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -20,8 +21,8 @@ from curvematch.plans.loads import add_load
 from curvematch.plans.publishing import PAGES, fetch_run, publish_analysis
 from curvematch.plans.submissions import SubmissionStore, analyse_submissions
 from curvematch.runtime import build_session
+from curvematch.sources.catalog import NamedTableSet
 from curvematch.sources.inputs import read_input, read_inputs
-from curvematch.sources.releases import TableSet
 from curvematch.sources.tables import store
 
 _OUTPUT = "where the analysis keeps its tables"
@@ -77,12 +78,12 @@ def _relabel(spark: SparkSession, output: str, factor: float) -> None:
 
 def _export(spark: SparkSession, output: str, location: str) -> None:
     """Write the tables of a stored analysis as plain Parquet folders."""
-    export_analysis(AnalysisStore(spark, output), location)
+    export_analysis(_stored(spark, output), location)
 
 
 def _register(spark: SparkSession, output: str, database: str) -> None:
     """Enter the tables of a stored analysis in the catalog that Spark is configured with."""
-    AnalysisStore(spark, output).register_tables(database)
+    _stored(spark, output).register_tables(database)
 
 
 def _archive(spark: SparkSession, output: str, archive: str, cutoff: datetime) -> None:
@@ -103,9 +104,13 @@ def _label(spark: SparkSession, output: str, folder: str, labels: str) -> None:
     _print_figures(store(labelled, labels).agg(*label_counts()).first().asDict())
 
 
-def _sql(spark: SparkSession, output: str, query: str, rows: int) -> None:
+def _sql(spark: SparkSession, output: str, query: str, param: list[tuple[str, object]], rows: int, to: str) -> None:
     """Ask a stored analysis a question in SQL."""
-    _stored(spark, output).sql(query).show(rows, truncate=False)
+    answer = _stored(spark, output).sql(query, **dict(param))
+    if to:
+        answer.write.parquet(to)
+    else:
+        answer.show(rows, truncate=False)
 
 
 def _publish(spark: SparkSession, output: str) -> None:
@@ -121,12 +126,21 @@ def _page(spark: SparkSession, output: str, run_id: int) -> None:
     print(page["html"])
 
 
-def _stored(spark: SparkSession, output: str) -> TableSet:
+def _stored(spark: SparkSession, output: str) -> NamedTableSet:
     """The analysis of runs or of submissions, whichever `output` holds."""
     runs = AnalysisStore(spark, output)
     return SubmissionStore(spark, output) if runs.is_foreign() else runs
 
 
+def _parameter(assignment: str) -> tuple[str, object]:
+    """`name=value`, where the value is read as JSON if it can be, and is a string otherwise."""
+    name, value = assignment.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _print_figures(figures: dict[str, int]) -> None:
     for name, value in figures.items():
         print(f"{name}: {value}")
@@ -159,7 +173,10 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("cutoff", type=datetime.fromisoformat, help="an ISO time, by default in UTC")
     add("replaced", _replaced, output=_OUTPUT)
     add("label", _label, output=_OUTPUT, folder="holds test_points", labels="table of labelled points")
-    add("sql", _sql, output=_OUTPUT, query="the SQL text").add_argument("--rows", type=int, default=20, help="to show")
+    sql = add("sql", _sql, output=_OUTPUT, query="the SQL text")
+    sql.add_argument("--param", type=_parameter, action="append", default=[], help="name=value for the marker :name")
+    sql.add_argument("--rows", type=int, default=20, help="to show")
+    sql.add_argument("--to", default="", help="a new folder that gets the whole answer as Parquet instead")
     add("publish", _publish, output=_OUTPUT)
     add("page", _page, output=_OUTPUT).add_argument("--run-id", type=int, default=1)
     return parser

@@ -33,10 +33,8 @@ from curvematch.schemas import (
     require_columns,
     schema,
 )
-from curvematch.sources.catalog import CatalogTable
-from curvematch.sources.commits import Commits
+from curvematch.sources.catalog import NamedTableSet
 from curvematch.sources.inputs import read_input, require_rows
-from curvematch.sources.releases import TableSet
 from curvematch.sources.tables import Layout, Stamp, Table
 
 logger = logging.getLogger(__name__)
@@ -68,6 +66,11 @@ _SCHEMAS = STORED_SCHEMAS | RECORD_SCHEMAS
 BOOKKEEPING_COLUMNS = ("row_id", "point_id", "measured_at", "received_at")
 
 
+def owner_of(table: str) -> str:
+    """The column that decides where a stored table's rows belong."""
+    return "catalogue_id" if table == "ideal_functions" else "run_id"
+
+
 class AnalysisInputs(NamedTuple):
     """The four typed input tables."""
 
@@ -121,24 +124,16 @@ class AnalysisReport(NamedTuple):
     n_unmatched: int
 
 
-class AnalysisStore(TableSet):
+class AnalysisStore(NamedTableSet):
     """The inputs, model and labels of many runs under one output location, with the analysis' records of itself."""
 
     schemas = _SCHEMAS
+    named = {name: ("id", owner_of(name), "x") for name in NUMBERED_TABLES}
+    exported = ("fit_runs", *NUMBERED_TABLES)
 
     def table(self, name: str, layout: Layout | None = None) -> Table:
         return Table(self.spark, f"{self.output}/{name}", _SCHEMAS[name], layout, table_counts(name))
 
-    def publish(self) -> None:
-        """Show readers the tables as they are now, all in one step. Those in the catalog then follow."""
-        super().publish()
-        for database in self._databases():
-            if any(table.is_registered() for table in self._catalog_tables(database).values()):
-                AnalysisStore(self.spark, self.output).register_tables(database)
-
-    def retire(self) -> list[str]:
-        return super().retire() + [folder for name in NUMBERED_TABLES for folder in self._named_copy(name).retire()]
-
     def fit_inputs(self) -> FitInputs:
         """The stored inputs, with their ids as `row_id`."""
         runs, training, sheets = map(self.pinned().read, ("fit_runs", "training_data", "ideal_functions"))
@@ -173,32 +168,6 @@ class AnalysisStore(TableSet):
         """The stored results, with their ids as `point_id`."""
         return self.read("test_results").withColumnRenamed("id", "point_id")
 
-    def register_tables(self, database: str | None = None) -> None:
-        """Enter the `NUMBERED_TABLES` in the catalog, with statistics, by default in the current database.
-
-        They are ordinary external Parquet tables, for every session and tool that shares the catalog, and they follow
-        each later analysis that is published through it. Since anyone may write to such a table, each rests on a copy
-        of its rows. Raises `TableError`, and changes nothing, if one of the names belongs to another table.
-        """
-        database, published = database or self.spark.catalog.currentDatabase(), self.pinned()
-        tables = self._catalog_tables(database)
-        for table in tables.values():
-            table.require_available()
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-        if database not in self._databases():
-            registrations = self._registrations()
-            registrations.write(registrations.latest() + 1, {"names": [*self._databases(), database]})
-
-        def copy(name: str) -> None:
-            self._named_copy(name).replace(published.read(name), Stamp(f"version {published._versions()[name]}"))
-
-        def enter(name: str) -> None:
-            (folder,) = self._named_copy(name).folders()
-            tables[name].point_at(folder, _SCHEMAS[name], ["id", owner_of(name), "x"])
-
-        for step in (copy, enter):
-            run_together(self.spark, *(partial(step, name) for name in tables))
-
     def report(self) -> AnalysisReport:
         """The counts that were observed while the published tables were written."""
         training, sheets, results = map(self.pinned().counts, NUMBERED_TABLES)
@@ -216,19 +185,6 @@ class AnalysisStore(TableSet):
             totals = totals.join(published.read(name).groupBy("run_id").agg(*map(F.expr, figures)), "run_id", "left")
         return totals.fillna(0, ["n_training_rows", "n_winners", "n_points", "n_matched"])
 
-    def _registrations(self) -> Commits:
-        return Commits(self.spark, f"{self.output}/named/databases")
-
-    def _databases(self) -> list[str]:
-        """Where the tables have been registered, in whichever catalog."""
-        return self._registrations().read(latest)["names"] if (latest := self._registrations().latest()) else []
-
-    def _catalog_tables(self, database: str) -> dict[str, CatalogTable]:
-        return {name: CatalogTable(self.spark, database, name, self.output) for name in NUMBERED_TABLES}
-
-    def _named_copy(self, name: str) -> Table:
-        return Table(self.spark, f"{self.output}/named/{name}", _SCHEMAS[name])
-
 
 def analyse_tables(
     spark: SparkSession, folder: str, output: str, job_id: str | None = None, factor: float = TOLERANCE_FACTOR
@@ -297,11 +253,6 @@ def relabel(store: AnalysisStore, factor: float) -> None:
     store.publish()
 
 
-def owner_of(table: str) -> str:
-    """The column that decides where a stored table's rows belong."""
-    return "catalogue_id" if table == "ideal_functions" else "run_id"
-
-
 def last_activity(events: DataFrame) -> DataFrame:
     """Combine rows like those of `run_activity` into one per run. Its time is unknown if that of any row is."""
     latest = F.expr("if(every(last_active_at IS NOT NULL), max(last_active_at), NULL) AS last_active_at")

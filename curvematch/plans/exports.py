@@ -1,4 +1,4 @@
-"""Export a stored analysis as plain Parquet folders, which any tool can open."""
+"""Export a stored analysis, of runs or of submissions, as plain Parquet folders, which any tool can open."""
 
 import hashlib
 import re
@@ -10,10 +10,8 @@ from functools import partial
 
 from curvematch.errors import TableError
 from curvematch.files import Location, TemporaryFolder
-from curvematch.plans.analysis import AnalysisStore
 from curvematch.runtime import run_together
-
-EXPORTED_TABLES = ("fit_runs", "training_data", "ideal_functions", "test_results")
+from curvematch.sources.releases import TableSet
 
 # A file's name tells its rows' edition, its write and that write's number of files, so an export needs no other record.
 _FILE_NAME = re.compile(r"export-(?P<edition>\w{16})-(?P<write>\w{8})-\d+-of-(?P<n_files>\d+)\.parquet")
@@ -22,7 +20,7 @@ _FILE_NAME = re.compile(r"export-(?P<edition>\w{16})-(?P<write>\w{8})-\d+-of-(?P
 _own_files: set[str] = set()
 
 
-def export_analysis(store: AnalysisStore, location: str, discard: Callable[[str], object] | None = None) -> None:
+def export_analysis(store: TableSet, location: str, discard: Callable[[str], object] | None = None) -> None:
     """Make the Parquet files in each folder `location/<table>` hold exactly that table's published rows.
 
     All new files are complete before any old one goes, so a failed write leaves the earlier export. A table that is
@@ -33,7 +31,7 @@ def export_analysis(store: AnalysisStore, location: str, discard: Callable[[str]
     """
     store = store.pinned()
     store.require_apart(location)
-    folders = [_Folder(store, name, location) for name in EXPORTED_TABLES]
+    folders = [_Folder(store, name, location) for name in store.exported]
     outdated = [path for folder in folders for path in folder.outdated]
     foreign = [path for path in outdated if path not in _own_files]
     if foreign and discard is None:
@@ -54,7 +52,7 @@ def export_analysis(store: AnalysisStore, location: str, discard: Callable[[str]
 class _Folder:
     """One table's folder: whether it has all of the table's present `edition`, and its `outdated` files."""
 
-    def __init__(self, store: AnalysisStore, name: str, location: str):
+    def __init__(self, store: TableSet, name: str, location: str):
         folder = Location(store.spark, f"{location}/{name}")
         self.name, self.path = name, folder.qualified()
         self.edition = hashlib.sha256(store.edition(name).encode()).hexdigest()[:16]
@@ -65,7 +63,7 @@ class _Folder:
         self.outdated = [f"{self.path}/{file.group()}" for file in files if file["write"] != kept]
 
 
-def _write(folders: list[_Folder], store: AnalysisStore, location: str) -> None:
+def _write(folders: list[_Folder], store: TableSet, location: str) -> None:
     """Write the tables out of sight, then move their files into place: all of them, or after an error none."""
     write = uuid.uuid4().hex[:8]
     spark, staging = store.spark, f"{location}/_staging-{write}"

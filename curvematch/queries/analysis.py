@@ -1,14 +1,13 @@
 """The whole analysis on the typed tables, and questions put to its stored tables in SQL."""
 
-import uuid
 from collections.abc import Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from curvematch.functions.numeric import TOLERANCE_FACTOR
-from curvematch.functions.sql_text import string
 from curvematch.operators.corrections import addressed, apply_corrections, standing
 from curvematch.operators.ordering import with_row_ids
 from curvematch.plans import archiving, exports
@@ -25,7 +24,17 @@ from curvematch.plans.analysis import (
     run_analysis,
 )
 from curvematch.plans.loads import add_load
-from curvematch.queries.shared import FITTED, INPUTS, LABELLED, clean, fit_sql, labels_sql, samples_sql
+from curvematch.queries.maintenance import REFITTED
+from curvematch.queries.shared import (
+    FITTED,
+    INPUTS,
+    LABELLED,
+    clean,
+    fit_sql,
+    labels_sql,
+    samples_sql,
+    session_in_new_database,
+)
 from curvematch.runtime import materialize, scratch_folder, union_all
 from curvematch.schemas import CANDIDATES, SERIES, STRING, TRAINING_DATA
 from curvematch.sources.inputs import read_input, read_inputs
@@ -33,6 +42,7 @@ from curvematch.sources.inputs import read_input, read_inputs
 IDLE_BEFORE = datetime(2025, 3, 24, tzinfo=UTC)
 FIRST_LOAD_BEFORE = datetime(2025, 3, 14, tzinfo=UTC)
 TIGHTER_FACTOR = 0.75
+MARGINAL_SHARE = 0.9
 
 
 def analysis_from_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,14 +85,14 @@ SELECT run_id, catalogue_id, n_positions, x_from, x_to, n_matched, n_extrapolate
 FROM matched JOIN fit_runs USING (run_id) JOIN tabulated USING (catalogue_id)"""
 
 
-def sql_query(spark: SparkSession, folder: str, text: str = EXTRAPOLATION_QUESTION) -> DataFrame:
+def sql_query(spark: SparkSession, folder: str, text: str = EXTRAPOLATION_QUESTION, **parameters: object) -> DataFrame:
     """Analyse a folder and answer `text` from the stored tables.
 
     By default it asks how many of each run's matches lie outside the range of x that it was trained on.
     """
     store = AnalysisStore(spark, scratch_folder(spark, "analysis"))
     run_analysis(AnalysisInputs.read(spark, folder), store)
-    return store.sql(text)
+    return store.sql(text, **parameters)
 
 
 EXTRAPOLATED_MATCHES_SQL = f"""
@@ -122,13 +132,34 @@ SELECT catalogue_id, ideal_func_no, count(*) AS n_points, count(DISTINCT run_id)
 FROM labelled JOIN fit_runs USING (run_id) WHERE delta_y IS NOT NULL GROUP BY ALL"""
 
 
+MARGINAL_MATCHES_QUESTION = """
+WITH tolerances AS (
+    SELECT run_id, ideal_func_no, max(max_dev) * (SELECT factor FROM settings) AS tolerance
+    FROM model GROUP BY run_id, ideal_func_no)
+SELECT id, run_id, ideal_func_no, delta_y, tolerance
+FROM test_results JOIN tolerances USING (run_id, ideal_func_no)
+WHERE delta_y > :share * tolerance"""
+
+
+def sql_marginal_matches(spark: SparkSession, folder: str, share: float = MARGINAL_SHARE) -> DataFrame:
+    """The matches that use up more than `share` of their curve's widest tolerance, asked in SQL with a parameter."""
+    return sql_query(spark, folder, MARGINAL_MATCHES_QUESTION, share=share)
+
+
+MARGINAL_MATCHES_SQL = f"""
+WITH {LABELLED}
+SELECT id, run_id, ideal_func_no, delta_y, tolerance
+FROM (SELECT *, row_number() OVER (ORDER BY point_id) AS id FROM labelled)
+JOIN (SELECT run_id, ideal_func_no, max(max_dev) * sqrt(2) AS tolerance FROM winners GROUP BY ALL)
+USING (run_id, ideal_func_no)
+WHERE delta_y > {MARGINAL_SHARE} * tolerance"""
+
+
 def publish_named_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Replace an analysis by one on the corrected readings, and describe its columns through the catalog."""
     inputs, store = AnalysisInputs.read(spark, folder), AnalysisStore(spark, scratch_folder(spark, "analysis"))
     run_analysis(inputs, store)
-    session, database = spark.newSession(), f"analysis_{uuid.uuid4().hex}"
-    session.sql(f"CREATE DATABASE {database} LOCATION {string(f'{store.output}/database')}")
-    session.catalog.setCurrentDatabase(database)
+    session = session_in_new_database(spark)
     AnalysisStore(session, store.output).register_tables()
     corrections = addressed(read_input(spark, folder, "training_corrections"))
     corrected = materialize(standing(apply_corrections(inputs.training_data, corrections)))
@@ -150,6 +181,22 @@ def _column_listing(table: str) -> str:
     return f"SELECT inline(entries) FROM (SELECT array({', '.join(entries)}) AS entries FROM {table})"
 
 
+def _column_figures_sql(table: str, column: StructField) -> str:
+    value = clean(column.name)
+    number = "NULL::DOUBLE" if column.dataType == STRING else f"{value}::DOUBLE + 0"
+    return f"""
+SELECT '{table}' AS table_name, '{column.name}' AS column_name, '{column.dataType.simpleString()}' AS data_type,
+       count(*) AS n_rows, count(*) - count({value}) AS n_null, min({number}) AS min_value, max({number}) AS max_value
+FROM (SELECT *, row_number() OVER () AS id FROM named_{table})"""
+
+
+NAMED_COLUMNS_SQL = f"""
+WITH {INPUTS}, {REFITTED}, {labels_sql("new_", "new_winners")},
+named_training_data AS (FROM corrected), named_ideal_functions AS (FROM ideal_functions),
+named_test_results AS MATERIALIZED (FROM new_labelled)
+{" UNION ALL ".join(_column_figures_sql(name, field) for name in NUMBERED_TABLES for field in STORED_SCHEMAS[name])}"""
+
+
 def archive_idle_runs(spark: SparkSession, folder: str, cutoff: datetime = IDLE_BEFORE) -> DataFrame:
     """Store an analysis, archive the runs that were last active before `cutoff`, and list what is then where."""
     inputs = AnalysisInputs.read(spark, folder)
@@ -164,6 +211,26 @@ def archive_idle_runs(spark: SparkSession, folder: str, cutoff: datetime = IDLE_
     return _list_by_owner(tables, ["place"])
 
 
+ROWS_BY_PLACE_SQL = f"""
+WITH activity(run_id, active_at) AS (
+    SELECT run_id, opened_at FROM fit_runs UNION ALL SELECT run_id, received_at FROM training_data
+    UNION ALL SELECT run_id, received_at FROM test_points),
+placed AS (
+    SELECT run_id, catalogue_id, if(epoch(max(active_at)) < {IDLE_BEFORE.timestamp()}, 'archive', 'live') AS place
+    FROM fit_runs JOIN activity USING (run_id) GROUP BY run_id, catalogue_id),
+of_runs(table_name, run_id, id) AS (
+    SELECT 'fit_runs', run_id, NULL FROM fit_runs
+    UNION ALL SELECT 'training_data', run_id, row_number() OVER (ORDER BY row_id) FROM training_data
+    UNION ALL SELECT 'test_results', run_id, row_number() OVER (ORDER BY point_id) FROM test_points),
+stored(place, table_name, owner_id, id) AS (
+    SELECT place, table_name, run_id, id FROM of_runs LEFT JOIN placed USING (run_id)
+    UNION ALL SELECT place, 'ideal_functions', catalogue_id, id
+    FROM (SELECT catalogue_id, row_number() OVER (ORDER BY row_id) AS id FROM ideal_functions)
+    LEFT JOIN (SELECT DISTINCT catalogue_id, place FROM placed) USING (catalogue_id))
+SELECT coalesce(place, 'live') AS place, table_name, owner_id, count(*) AS n_rows, min(id) AS min_id, max(id) AS max_id
+FROM stored GROUP BY ALL"""
+
+
 def export_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Export an analysis labelled with factor 1, then over it one labelled as usual, and list the plain files' rows."""
     store, location = AnalysisStore(spark, scratch_folder(spark, "analysis")), scratch_folder(spark, "export")
@@ -172,7 +239,7 @@ def export_analysis(spark: SparkSession, folder: str) -> DataFrame:
     relabel(store, TOLERANCE_FACTOR)
     exports.export_analysis(AnalysisStore(spark.newSession(), store.output), location)
     tables = []
-    for name in exports.EXPORTED_TABLES:
+    for name in store.exported:
         rows = spark.read.parquet(f"{location}/{name}")
         tables.append((name, rows.selectExpr("*", f"{' + '.join(f'int({c} IS NULL)' for c in rows.columns)} AS nulls")))
     n_matched = "if(table_name = 'test_results', count(ideal_func_no), NULL) AS n_matched"

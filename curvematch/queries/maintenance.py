@@ -33,7 +33,7 @@ corrected AS (
     FROM training_data ANTI JOIN latest USING (run_id, x)
     UNION ALL SELECT NULL, correction_id, run_id, x, y1, y2, y3, y4 FROM latest WHERE NOT withdrawn)"""
 
-_REFITTED = f"{_CORRECTED}, {samples_sql('new_samples', 'corrected')}, {fit_sql('new_', 'new_samples')}"
+REFITTED = f"{_CORRECTED}, {samples_sql('new_samples', 'corrected')}, {fit_sql('new_', 'new_samples')}"
 
 
 def merge_corrections(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +61,7 @@ def refit_corrected_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 REFIT_CORRECTED_RUNS_SQL = f"""
-WITH {FITTED}, {_REFITTED}
+WITH {FITTED}, {REFITTED}
 SELECT run_id, series_name, n.ideal_func_no, n.sse, n.max_dev, coalesce(n.n_overlap, 0) AS n_overlap,
        o.ideal_func_no AS old_func_no, o.max_dev AS old_max_dev, run_id IN (SELECT run_id FROM latest) AS refitted
 FROM series LEFT JOIN new_winners n USING (run_id, series_name) LEFT JOIN winners o USING (run_id, series_name)"""
@@ -82,7 +82,7 @@ def reassign_after_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 REASSIGN_AFTER_CORRECTIONS_SQL = f"""
-WITH {LABELLED}, {_REFITTED}, {labels_sql("new_", "new_winners")}
+WITH {LABELLED}, {REFITTED}, {labels_sql("new_", "new_winners")}
 SELECT point_id, run_id,
        CASE WHEN o.delta_y IS NULL THEN 'gained' WHEN n.delta_y IS NULL THEN 'lost' ELSE 'moved' END AS change,
        o.ideal_func_no AS old_func_no, o.delta_y AS old_delta_y, n.ideal_func_no AS new_func_no,

@@ -1,11 +1,15 @@
 """The steps that many queries begin with, on Spark and as common table expressions."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from curvematch.functions.sql_text import string
 from curvematch.operators.assignment import assign_points
 from curvematch.operators.model import Model
 from curvematch.operators.selection import fit_model
 from curvematch.plans.loading import read_fit_inputs
+from curvematch.runtime import scratch_folder
 from curvematch.sources.inputs import read_input
 
 
@@ -22,6 +26,14 @@ def labelled_points(spark: SparkSession, folder: str) -> tuple[Model, DataFrame]
     return model, assign_points(read_points(spark, folder), model)
 
 
+def session_in_new_database(spark: SparkSession) -> SparkSession:
+    """Another session, whose current database is empty and lies in scratch space."""
+    session, database = spark.newSession(), f"analysis_{uuid.uuid4().hex}"
+    session.sql(f"CREATE DATABASE {database} LOCATION {string(scratch_folder(spark, 'database'))}")
+    session.catalog.setCurrentDatabase(database)
+    return session
+
+
 def clean(value: str) -> str:
     """NaN as null. It is tested as text, since DuckDB may skip `isnan` on the word of a file's statistics."""
     return f"if({value}::VARCHAR LIKE '%nan', NULL, {value})"

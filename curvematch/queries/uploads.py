@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curvematch.plans import submissions
+from curvematch.queries.shared import session_in_new_database
 from curvematch.runtime import scratch_folder
 from curvematch.sources.tables import store
 from curvematch.sources.upload_files import read_uploads
@@ -34,3 +35,22 @@ def store_csv_inputs(spark: SparkSession, folder: str) -> DataFrame:
 def analysis_from_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The whole analysis of every submission whose three files are in order; returns the labelled points."""
     return submissions.analyse_submissions(spark, folder, scratch_folder(spark, "submissions"))
+
+
+EXTRAPOLATED_POINTS_QUESTION = """
+SELECT test_results.*, x NOT BETWEEN x_from AND x_to AS is_extrapolated
+FROM test_results
+JOIN (SELECT submission_id, min(x) AS x_from, max(x) AS x_to FROM training_data GROUP BY submission_id)
+USING (submission_id)"""
+
+
+def named_submission_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Analyse all submissions, enter their tables in the catalog, and read the labelled points in another session.
+
+    That session's own SQL adds whether each point lies outside the range of x that its submission was trained on.
+    """
+    output = scratch_folder(spark, "submissions")
+    submissions.analyse_submissions(spark, folder, output)
+    session = session_in_new_database(spark)
+    submissions.SubmissionStore(spark, output).register_tables(session.catalog.currentDatabase())
+    return session.sql(EXTRAPOLATED_POINTS_QUESTION)

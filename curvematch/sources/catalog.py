@@ -1,6 +1,9 @@
 """Enter Parquet folders in the session's catalog as ordinary external tables."""
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial
+from typing import ClassVar
 from weakref import WeakSet
 
 from pyspark.sql import SparkSession
@@ -9,6 +12,10 @@ from pyspark.sql.types import StructType
 from curvematch.errors import TableError
 from curvematch.files import Location
 from curvematch.functions.sql_text import quoted, string
+from curvematch.runtime import run_together
+from curvematch.sources.commits import Commits
+from curvematch.sources.releases import TableSet
+from curvematch.sources.tables import Table
 
 OWNER_PROPERTY = "curvematch.source"
 
@@ -49,3 +56,74 @@ class CatalogTable:
         for session in list(_sessions):
             if session.sparkContext is self._spark.sparkContext:
                 session.catalog.refreshTable(self._name)
+
+
+class NamedTableSet(TableSet):
+    """A table set that can enter its `named` tables in the catalog. Each comes with the columns that get statistics."""
+
+    named: ClassVar[Mapping[str, Sequence[str]]]
+
+    def register_tables(self, database: str | None = None) -> None:
+        """Enter the `named` tables in the catalog, with statistics, by default in the current database.
+
+        They are ordinary external Parquet tables, for every session and tool that shares the catalog, and they follow
+        each later analysis that is published through it. Since anyone may write to such a table, each rests on a copy
+        of its rows, and registering again restores one that was written to. Raises `TableError`, and changes nothing,
+        if one of the names belongs to another table.
+        """
+        database, published = database or self.spark.catalog.currentDatabase(), self.pinned()
+        for name in self.named:
+            self._catalog_table(database, name).require_available()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+        if database not in self._databases():
+            self._registrations().append({"names": [*self._databases(), database]})
+        published._show_in({database, *self._followers()})
+
+    def publish(self) -> None:
+        """Show readers the tables as they are now, all in one step. Those in the catalog then follow."""
+        super().publish()
+        if followers := self._followers():
+            type(self)(self.spark, self.output).pinned()._show_in(followers)
+
+    def retire(self) -> list[str]:
+        return super().retire() + [folder for name in self.named for folder in self._copy(name).retire()]
+
+    def _show_in(self, databases: Collection[str]) -> None:
+        """All copies are complete before any table moves to its new one."""
+        folders = run_together(self.spark, *(partial(self._intact_copy, name) for name in self.named))
+        moves = [
+            partial(self._catalog_table(database, name).point_at, folder, self.schemas[name], keys)
+            for (name, keys), folder in zip(self.named.items(), folders, strict=True)
+            for database in databases
+        ]
+        run_together(self.spark, *moves)
+
+    def _intact_copy(self, name: str) -> str:
+        """A folder with the published rows. The last one serves while it has just the files that were written to it."""
+        copy, seals = self._copy(name), Commits(self.spark, f"{self.output}/named/{name}/seals")
+
+        def seal() -> dict[str, object]:
+            files = sorted(file for folder in copy.folders() for file in Location(self.spark, folder).entries())
+            return {"version": self._versions()[name], "files": hashlib.sha256("/".join(files).encode()).hexdigest()}
+
+        if seals.last() != seal():
+            copy.replace(self.read(name))
+            seals.append(seal())
+        return copy.folders()[0]
+
+    def _registrations(self) -> Commits:
+        return Commits(self.spark, f"{self.output}/named/databases")
+
+    def _databases(self) -> list[str]:
+        """Where the tables have been registered, in whichever catalog."""
+        return self._registrations().last().get("names", [])
+
+    def _followers(self) -> set[str]:
+        """The databases of this session's catalog that still have any of the tables."""
+        return {base for base in self._databases() for n in self.named if self._catalog_table(base, n).is_registered()}
+
+    def _catalog_table(self, database: str, name: str) -> CatalogTable:
+        return CatalogTable(self.spark, database, name, self.output)
+
+    def _copy(self, name: str) -> Table:
+        return Table(self.spark, f"{self.output}/named/{name}", self.schemas[name])

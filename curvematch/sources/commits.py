@@ -27,6 +27,13 @@ class Commits:
     def read(self, number: int) -> dict:
         return json.loads(self._file(number).read_text())
 
+    def last(self) -> dict:
+        """The latest record, or an empty one."""
+        return self.read(latest) if (latest := self.latest()) else {}
+
+    def append(self, record: dict) -> None:
+        self.write(self.latest() + 1, record)
+
     def write(self, number: int, record: dict) -> None:
         draft = Location(self._spark, f"{self._folder}/draft-{uuid.uuid4().hex}")
         draft.write_text(json.dumps(record))

@@ -1,6 +1,6 @@
 """Tables that belong together, and that readers see change all in one step."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +17,12 @@ class TableSet:
     """The tables that a subclass names in `schemas`, under one output location.
 
     Readers see the table versions that the last finished job has published together, or those of a given
-    `release`. What a running or interrupted job has written stays out of their sight.
+    `release`. What a running or interrupted job has written stays out of their sight. `exported` names the tables
+    that are of use to other tools.
     """
 
     schemas: ClassVar[Mapping[str, StructType]]
+    exported: ClassVar[Sequence[str]]
 
     def __init__(self, spark: SparkSession, output: str, release: int | None = None):
         self.spark = spark
@@ -34,7 +36,7 @@ class TableSet:
 
     def is_foreign(self) -> bool:
         """Whether another kind of table set has been published at this location."""
-        return not self._latest().keys() <= self.schemas.keys()
+        return not self._releases.last().keys() <= self.schemas.keys()
 
     def require_own(self) -> None:
         """Raise a `TableError` if writing here would damage another kind of table set."""
@@ -50,13 +52,13 @@ class TableSet:
     def publish(self) -> None:
         """Show readers the tables as they are now, all in one step."""
         versions = {name: self.table(name).version() for name in self.schemas}
-        if versions != self._latest():
-            self._releases.write(self._releases.latest() + 1, versions)
+        if versions != self._releases.last():
+            self._releases.append(versions)
 
     def rewind(self) -> None:
         """Discard what unfinished jobs have written, so that the next write builds on the published rows."""
         self.require_own()
-        published = self._latest()
+        published = self._releases.last()
         for name in self.schemas:
             self.table(name).restore(published.get(name, 0))
 
@@ -94,11 +96,12 @@ class TableSet:
             # Spark would let an INSERT through a view that is a bare scan.
             published.read(name).select(*columns.names).createOrReplaceTempView(name)
 
-    def sql(self, text: str) -> DataFrame:
+    def sql(self, text: str, /, **parameters: object) -> DataFrame:
         """Run a query, or DESCRIBE, EXPLAIN or SHOW, in which the stored tables go by their names.
 
-        Any other statement raises a `StatementError` and does not run. The session is one of its own with the same
-        settings, so the caller's views are left alone.
+        Any other statement raises a `StatementError` and does not run. A marker such as `:run` takes the value of that
+        name in `parameters`, which is never read as SQL. The session is one of its own with the same settings, so the
+        caller's views are left alone.
         """
         session = self.spark.newSession()
         for name, value in self.spark.conf.getAll.items():
@@ -106,10 +109,7 @@ class TableSet:
                 session.conf.set(name, value)
         require_read_only(session, text)
         type(self)(session, self.output, self._release).register_views()
-        return session.sql(text)
-
-    def _latest(self) -> dict[str, int]:
-        return self._releases.read(latest) if (latest := self._releases.latest()) else {}
+        return session.sql(text, parameters)
 
     def _versions(self) -> dict[str, int]:
         published = self._releases.read(self.pinned()._release)

@@ -20,6 +20,7 @@ from curvematch import (
     export_analysis,
     relabel,
 )
+from curvematch.cli import main
 from curvematch.files import Location
 from curvematch.plans import exports
 from curvematch.plans.analysis import NUMBERED_TABLES, STORED_SCHEMAS, run_analysis
@@ -108,6 +109,25 @@ def test_a_text_that_is_not_one_statement_does_not_parse(spark, text):
         require_read_only(spark, text)
 
 
+def test_a_parameter_is_a_value_whatever_it_says(shared):
+    # Made up for the test: texts that would end a string and begin another statement.
+    for text in ["'; DROP TABLE model; --", "\\'); DELETE FROM model", ":run {run}"]:
+        answer = shared.sql("SELECT :text, run_id FROM fit_runs WHERE run_id = :run", text=text, run=2)
+        assert_rows(answer, [(text, 2)])
+    assert_rows(shared.sql("SELECT count(*) FROM IDENTIFIER(:name)", name="fit_runs"), [(len(RUNS),)])
+    for statement in ("INSERT INTO IDENTIFIER(:name) TABLE model", "EXECUTE IMMEDIATE :name"):
+        with pytest.raises(StatementError):
+            shared.sql(statement, name="model")
+
+
+def test_the_command_line_binds_parameters_and_saves_a_whole_answer(spark, shared, tmp_path):
+    asked = ["sql", shared.output, "SELECT id, :note AS note FROM test_results WHERE id > :last"]
+    options = ["--param", "last=3", "--param", "note=a=b", "--to", str(tmp_path / "answer")]
+    assert [main(asked + options) for _ in range(2)] == [0, 1]
+    expected = [(number, "a=b") for number in range(4, shared.report().n_points + 1)]
+    assert_rows(rows_of(pq.read_table(tmp_path / "answer")), expected)
+
+
 def test_views_in_the_callers_own_session_take_no_writes_either(spark, shared):
     session, before = spark.newSession(), files_in(shared.output)
     AnalysisStore(session, shared.output).register_views()
@@ -150,6 +170,19 @@ def test_catalog_tables_are_permanent_have_statistics_and_follow_a_replacement(s
     assert store.read("test_results").count() == 7
 
 
+def test_registering_again_restores_written_tables_in_every_database(spark, store):
+    for database in ("first_team", "second_team"):
+        store.register_tables(database)
+    intact = spark.table("first_team.ideal_functions").inputFiles()
+    spark.sql(f"INSERT OVERWRITE first_team.test_results VALUES {ROW}")
+    spark.sql("INSERT INTO first_team.training_data (id) VALUES (-1)")
+    store.register_tables("first_team")
+    assert store.retire() == [] and spark.table("first_team.ideal_functions").inputFiles() == intact
+    for database in ("first_team", "second_team"):
+        for name in NUMBERED_TABLES:
+            assert_rows(spark.table(f"{database}.{name}"), store.read(name))
+
+
 def test_another_table_of_the_same_name_is_not_taken_over(spark, shared):
     spark.sql("CREATE DATABASE taken")
     spark.range(3).write.saveAsTable("taken.test_results")
@@ -159,7 +192,7 @@ def test_another_table_of_the_same_name_is_not_taken_over(spark, shared):
 
 
 def assert_exported(store, location):
-    for name in exports.EXPORTED_TABLES:
+    for name in store.exported:
         files = [str(path) for path in (location / name).glob("*.parquet")]
         assert_rows(rows_of(pq.read_table(files)), store.read(name))
 
@@ -178,7 +211,7 @@ def test_a_later_export_replaces_the_rows_and_spares_all_other_files(spark, stor
     assert {path.parent.name for path in first.keys() ^ second.keys()} == {"test_results"}
     assert location / "test_results" / "notes.txt" in second and files_in(store.output) == stored
     export_analysis(store, str(location))
-    assert files_in(location) == second and sorted(os.listdir(location)) == sorted(exports.EXPORTED_TABLES)
+    assert files_in(location) == second and sorted(os.listdir(location)) == sorted(store.exported)
 
 
 def test_a_failed_export_leaves_the_earlier_one(shared, store, tmp_path):
