@@ -155,6 +155,63 @@ USING (run_id, ideal_func_no)
 WHERE delta_y > {MARGINAL_SHARE} * tolerance"""
 
 
+LABEL_CHANGES_QUESTION = """
+SELECT now.run_id, old.ideal_func_no AS old_func_no, now.ideal_func_no AS new_func_no, count(*) AS n_points,
+       min(id) AS first_id
+FROM test_results now JOIN before_test_results old USING (id)
+WHERE now.ideal_func_no IS DISTINCT FROM old.ideal_func_no
+GROUP BY ALL"""
+
+
+def sql_label_changes(spark: SparkSession, folder: str, factor: float = TIGHTER_FACTOR) -> DataFrame:
+    """Relabel a stored analysis, and ask in SQL across both releases how many points went from which label to which."""
+    store = AnalysisStore(spark, scratch_folder(spark, "analysis"))
+    run_analysis(AnalysisInputs(*read_inputs(spark, folder, *AnalysisInputs._fields)), store)
+    relabel(store, factor)
+    return store.sql(LABEL_CHANGES_QUESTION, before=store.earlier())
+
+
+LABEL_CHANGES_SQL = f"""
+WITH {LABELLED}, {labels_sql("tight_", "winners", factor=str(TIGHTER_FACTOR))}
+SELECT a.run_id, a.ideal_func_no AS old_func_no, b.ideal_func_no AS new_func_no, count(*) AS n_points,
+       min(id) AS first_id
+FROM (SELECT *, row_number() OVER (ORDER BY point_id) AS id FROM labelled) a JOIN tight_labelled b USING (point_id)
+WHERE a.ideal_func_no IS DISTINCT FROM b.ideal_func_no GROUP BY ALL"""
+
+
+CURVE_USE_QUESTION = """
+WITH used AS (
+    SELECT run_id, ideal_func_no, count(*) AS n_live, 0L AS n_archived FROM test_results GROUP BY ALL
+    UNION ALL SELECT run_id, ideal_func_no, 0L, count(*) FROM archive_test_results GROUP BY ALL)
+SELECT catalogue_id, ideal_func_no, count(*) AS n_runs, sum(n_live) AS n_live, sum(n_archived) AS n_archived
+FROM used JOIN (TABLE fit_runs UNION ALL TABLE archive_fit_runs) USING (run_id)
+WHERE ideal_func_no IS NOT NULL
+GROUP BY ALL"""
+
+
+def sql_across_archive(spark: SparkSession, folder: str, cutoff: datetime = IDLE_BEFORE) -> DataFrame:
+    """Archive idle runs, and ask in one statement how many live and archived points each catalogue curve has."""
+    live, archive = (AnalysisStore(spark, scratch_folder(spark, place)) for place in ("live", "archive"))
+    run_analysis(AnalysisInputs(*read_inputs(spark, folder, *AnalysisInputs._fields)), live)
+    archiving.archive_idle_runs(spark, live.output, archive.output, cutoff)
+    return live.sql(CURVE_USE_QUESTION, archive=archive)
+
+
+_PLACED = f"""
+activity(run_id, active_at) AS (
+    SELECT run_id, opened_at FROM fit_runs UNION ALL SELECT run_id, received_at FROM training_data
+    UNION ALL SELECT run_id, received_at FROM test_points),
+placed AS (
+    SELECT run_id, catalogue_id, if(epoch(max(active_at)) < {IDLE_BEFORE.timestamp()}, 'archive', 'live') AS place
+    FROM fit_runs JOIN activity USING (run_id) GROUP BY run_id, catalogue_id)"""
+
+CURVE_USE_BY_PLACE_SQL = f"""
+WITH {LABELLED}, {_PLACED}
+SELECT catalogue_id, ideal_func_no, count(DISTINCT run_id) AS n_runs, count(*) FILTER (place = 'live') AS n_live,
+       count(*) FILTER (place = 'archive') AS n_archived
+FROM labelled JOIN placed USING (run_id) WHERE delta_y IS NOT NULL GROUP BY ALL"""
+
+
 def publish_named_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Replace an analysis by one on the corrected readings, and describe its columns through the catalog."""
     inputs, store = AnalysisInputs.read(spark, folder), AnalysisStore(spark, scratch_folder(spark, "analysis"))
@@ -212,12 +269,7 @@ def archive_idle_runs(spark: SparkSession, folder: str, cutoff: datetime = IDLE_
 
 
 ROWS_BY_PLACE_SQL = f"""
-WITH activity(run_id, active_at) AS (
-    SELECT run_id, opened_at FROM fit_runs UNION ALL SELECT run_id, received_at FROM training_data
-    UNION ALL SELECT run_id, received_at FROM test_points),
-placed AS (
-    SELECT run_id, catalogue_id, if(epoch(max(active_at)) < {IDLE_BEFORE.timestamp()}, 'archive', 'live') AS place
-    FROM fit_runs JOIN activity USING (run_id) GROUP BY run_id, catalogue_id),
+WITH {_PLACED},
 of_runs(table_name, run_id, id) AS (
     SELECT 'fit_runs', run_id, NULL FROM fit_runs
     UNION ALL SELECT 'training_data', run_id, row_number() OVER (ORDER BY row_id) FROM training_data

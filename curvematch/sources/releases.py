@@ -1,5 +1,6 @@
 """Tables that belong together, and that readers see change all in one step."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from typing import ClassVar, Self
 
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 from curvematch.errors import TableError
 from curvematch.files import Location
 from curvematch.sources.commits import Commits
-from curvematch.sources.statements import require_read_only
+from curvematch.sources.statements import reading_session, require_read_only
 from curvematch.sources.tables import Table
 
 
@@ -49,6 +50,12 @@ class TableSet:
         if other == own or other.startswith(tuple(f"{own}{name}/" for name in self.schemas)):
             raise TableError(f"{location} is where the analysis keeps its own tables")
 
+    def create(self) -> None:
+        """Publish the tables empty, unless some job has published them already."""
+        self.rewind()
+        if not self._releases.latest():
+            self.publish()
+
     def publish(self) -> None:
         """Show readers the tables as they are now, all in one step."""
         versions = {name: self.table(name).version() for name in self.schemas}
@@ -69,6 +76,17 @@ class TableSet:
             raise TableError(f"there is no finished analysis at {self.output}")
         return type(self)(self.spark, self.output, release)
 
+    def earlier(self, n_releases: int = 1) -> Self:
+        """The tables as they were that many releases before. Raises `TableError` if those rows have been retired."""
+        release = self.pinned()._release - n_releases
+        if n_releases < 0 or release < 1:
+            raise TableError(f"{self.output} has no release {n_releases} before the present one")
+        tables = type(self)(self.spark, self.output, release)
+        for name, version in tables._versions().items():
+            if not all(Location(self.spark, folder).exists() for folder in self.table(name).folders(version)):
+                raise TableError(f"the rows of release {release} of {self.output} have been retired")
+        return tables
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read(self._versions()[name])
 
@@ -89,12 +107,12 @@ class TableSet:
         versions = type(self)(self.spark, self.output)._versions()
         return [folder for name, version in versions.items() for folder in self.table(name).retire(version)]
 
-    def register_views(self) -> None:
-        """Make the published tables readable by name in the session. Call it again to see a later release."""
+    def register_views(self, prefix: str = "") -> None:
+        """Make the published tables views of the session, by `prefix` and name. A later release needs a new call."""
         published = self.pinned()
         for name, columns in self.schemas.items():
             # Spark would let an INSERT through a view that is a bare scan.
-            published.read(name).select(*columns.names).createOrReplaceTempView(name)
+            published.read(name).select(*columns.names).createOrReplaceTempView(prefix + name)
 
     def sql(self, text: str, /, **parameters: object) -> DataFrame:
         """Run a query, or DESCRIBE, EXPLAIN or SHOW, in which the stored tables go by their names.
@@ -102,15 +120,38 @@ class TableSet:
         Any other statement raises a `StatementError` and does not run. A marker such as `:run` takes the value of that
         name in `parameters`, which is never read as SQL. The session is one of its own with the same settings, so the
         caller's views are left alone.
+
+        Two kinds of parameter bring further tables instead. A DataFrame goes by its parameter's name. Another table
+        set, such as an archive or an `earlier` release, lends all its tables as `<parameter>_<table>`.
         """
-        session = self.spark.newSession()
-        for name, value in self.spark.conf.getAll.items():
-            if session.conf.isModifiable(name):
-                session.conf.set(name, value)
+        session, values = reading_session(self.spark), {}
         require_read_only(session, text)
-        type(self)(session, self.output, self._release).register_views()
-        return session.sql(text, parameters)
+        for name, value in parameters.items():
+            if isinstance(value, TableSet):
+                value._in_session(session).register_views(f"{name}_")
+            elif not isinstance(value, DataFrame):
+                values[name] = value
+            elif name.lower() in self.schemas:
+                raise TableError(f"the parameter {name} has the name of a stored table")
+            else:
+                _lend(value, session, name)
+        self._in_session(session).register_views()
+        return session.sql(text, values)
+
+    def _in_session(self, session: SparkSession) -> Self:
+        return type(self)(session, self.output, self._release)
 
     def _versions(self) -> dict[str, int]:
         published = self._releases.read(self.pinned()._release)
         return {name: published.get(name, 0) for name in self.schemas}
+
+
+def _lend(rows: DataFrame, session: SparkSession, name: str) -> None:
+    """Make `rows` a view of another session, by way of a global one that lasts only for the moment."""
+    passage = f"lent_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(passage)
+    try:
+        session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{passage}").createTempView(name)
+    finally:
+        # The catalog's own method would also evict the caller's rows from the cache.
+        session._jsparkSession.sessionState().catalog().dropGlobalTempView(passage)

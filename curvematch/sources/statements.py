@@ -15,13 +15,28 @@ _DESCRIPTIVE = ("Explain", "Describe", "Show")
 _EFFECTS = ("Command", "ParsedStatement", "InsertIntoDir", "ScriptTransformation", "Call")
 _LOGICAL_PLANS = "org.apache.spark.sql.catalyst.plans.logical"
 
+# These call any static Java method, and so could change files from inside a query.
+_REFLECTION = ("reflect", "try_reflect", "java_method")
+
+
+def reading_session(spark: SparkSession) -> SparkSession:
+    """A new session with the settings of `spark`, but neither its views nor any function that calls Java methods."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    state = session._jsparkSession.sessionState()
+    for name in _REFLECTION:
+        state.functionRegistry().dropFunction(state.sqlParser().parseFunctionIdentifier(name))
+    return session
+
 
 def require_read_only(spark: SparkSession, text: str) -> None:
     """Raise a `StatementError` unless `text` is a query, or explains, describes or shows something.
 
     The words of the text play no part, so a comment cannot hide a write and a string cannot look like one. A text
-    that is no statement at all raises Spark's `ParseException`. This guards tables against mistakes; it is no
-    sandbox, since a query may call any function that the session has.
+    that is no statement at all raises Spark's `ParseException`. A query may still call any function that the
+    session has, so run it in a `reading_session`.
     """
     parser = spark._jsparkSession.sessionState().sqlParser()
     plan = parser.parsePlan(text)

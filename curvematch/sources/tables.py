@@ -102,9 +102,9 @@ class Table:
             self._commit(current, [], None)
         return self
 
-    def folders(self) -> list[str]:
-        """The folders that hold the current rows."""
-        return [f"{self.location}/{folder}" for folder in self._at().folders]
+    def folders(self, version: int | None = None) -> list[str]:
+        """The folders that hold the current rows, or those of an earlier `version`."""
+        return [f"{self.location}/{folder}" for folder in self._at(version).folders]
 
     def edition(self, version: int | None = None) -> str:
         """A text that differs between any two writes of any tables, unless both left no files."""
