@@ -40,11 +40,13 @@ class Schedule(NamedTuple):
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that appear in `folder`, read with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The Parquet files that appear in `folder`, however old they are, read with a declared schema."""
+    return spark.readStream.schema(schema).options(**arrival_options(files_per_batch)).parquet(folder)
+
+
+def arrival_options(files_per_batch: int | None) -> dict[str, str | int]:
+    """A moved file keeps its date, and by default Spark skips one that is a week older than the newest it has seen."""
+    return {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
 
 
 def for_each_batch(stream: DataFrame, schedule: Schedule, apply: BatchJob, mode: str = "append") -> StreamingQuery:

@@ -9,6 +9,7 @@ from curvematch.functions.clock import utc_day
 from curvematch.functions.numeric import canonical
 from curvematch.operators.assignment import LABELLED_SCHEMA, POINT_COLUMNS, assign_points
 from curvematch.operators.model import Model
+from curvematch.operators.reports import label_counts
 from curvematch.operators.selection import FitInputs
 from curvematch.operators.versions import VERSION_KEY, VERSIONED_MODEL_SCHEMA, assign_as_of, model_versions
 from curvematch.schemas import BIGINT, DOUBLE, STRING, TEST_POINTS, TIMESTAMP, schema
@@ -26,6 +27,9 @@ MEASUREMENTS_SCHEMA = StructType(
     ]
 )
 
+# The name under which a batch's progress report has the `label_counts` of the points that it appended.
+LABEL_METRICS = "labels"
+
 # Deliveries that agree in these are one measurement.
 _MEASUREMENT = ["run_id", "x", "y", "measured_at"]
 
@@ -35,11 +39,12 @@ def labels_table(spark: SparkSession, location: str) -> FileSink:
 
 
 def assign_stream(points: DataFrame, model: Model, labels: FileSink, schedule: Schedule) -> StreamingQuery:
-    """Append every arriving point to `labels`, labelled by a fixed model.
+    """Append every arriving point to `labels`, labelled by a fixed model, and observe the `LABEL_METRICS`.
 
     A model too large to broadcast is looked up in buckets, where a busy run is spread over many tasks.
     """
-    return labels.start(assign_points(points.select(*POINT_COLUMNS), model.prepared()), schedule)
+    labelled = assign_points(points.select(*POINT_COLUMNS), model.prepared())
+    return labels.start(labelled.observe(LABEL_METRICS, *label_counts()), schedule)
 
 
 def store_model_versions(inputs: FitInputs, corrections: DataFrame, location: str) -> Model:
@@ -55,7 +60,8 @@ def assign_stream_live_model(
     points: DataFrame, versions: Model, labels: FileSink, schedule: Schedule
 ) -> StreamingQuery:
     """Append every arriving point to `labels`, labelled by the model version in force when it was received."""
-    return labels.start(assign_as_of(points.select(*POINT_COLUMNS, "received_at"), versions.prepared()), schedule)
+    labelled = assign_as_of(points.select(*POINT_COLUMNS, "received_at"), versions.prepared())
+    return labels.start(labelled.observe(LABEL_METRICS, *label_counts()), schedule)
 
 
 def measurements_table(spark: SparkSession, location: str) -> Table:
