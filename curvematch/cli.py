@@ -5,6 +5,8 @@ import json
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -21,13 +23,21 @@ from curvematch.plans.loads import add_load
 from curvematch.plans.publishing import PAGES, fetch_run, publish_analysis
 from curvematch.plans.submissions import SubmissionStore, analyse_submissions
 from curvematch.runtime import build_session
+from curvematch.schemas import TEST_POINTS
 from curvematch.sources.catalog import NamedTableSet
 from curvematch.sources.inputs import read_input, read_inputs
+from curvematch.sources.releases import TableSet
 from curvematch.sources.tables import store
+from curvematch.streaming.batches import Schedule, read_arrivals
+from curvematch.streaming.labelling import assign_stream, labels_table
+from curvematch.streaming.submissions import SubmissionTables, stream_upload_folder
 
 _OUTPUT = "where the analysis keeps its tables"
 _FACTOR = "a point may lie this many times a series' largest deviation from its curve"
 
+# The values of an option that is given as name=value, any number of times.
+_Named = list[tuple[str, Any]]
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
@@ -83,7 +93,10 @@ def _export(spark: SparkSession, output: str, location: str) -> None:
 
 def _register(spark: SparkSession, output: str, database: str) -> None:
     """Enter the tables of a stored analysis in the catalog that Spark is configured with."""
-    _stored(spark, output).register_tables(database)
+    tables = _stored(spark, output)
+    if not isinstance(tables, NamedTableSet):
+        raise TableError(f"the tables at {output} change with every batch of a stream; export them instead")
+    tables.register_tables(database)
 
 
 def _archive(spark: SparkSession, output: str, archive: str, cutoff: datetime) -> None:
@@ -104,9 +117,24 @@ def _label(spark: SparkSession, output: str, folder: str, labels: str) -> None:
     _print_figures(store(labelled, labels).agg(*label_counts()).first().asDict())
 
 
-def _sql(spark: SparkSession, output: str, query: str, param: list[tuple[str, object]], rows: int, to: str) -> None:
+def _watch_points(spark: SparkSession, output: str, landing: str, labels: str, checkpoint: str, every: str) -> None:
+    """Label the points that arrive as Parquet files with the model of a stored analysis, each exactly once."""
+    points, model = read_arrivals(spark, landing, TEST_POINTS), AnalysisStore(spark, output).model()
+    assign_stream(points, model, labels_table(spark, labels), Schedule(checkpoint, every)).awaitTermination()
+
+
+def _watch_uploads(spark: SparkSession, folder: str, output: str, checkpoint: str, every: str) -> None:
+    """Analyse each submission in a folder of CSV files when its files are complete or one is replaced."""
+    stream_upload_folder(folder, SubmissionTables(spark, output), Schedule(checkpoint, every)).awaitTermination()
+
+
+def _sql(
+    spark: SparkSession, output: str, query: str, param: _Named, beside: _Named, back: _Named, rows: int, to: str
+) -> None:
     """Ask a stored analysis a question in SQL."""
-    answer = _stored(spark, output).sql(query, **dict(param))
+    tables = _stored(spark, output)
+    others = {name: _stored(spark, location) for name, location in beside}
+    answer = tables.sql(query, **dict(param) | others | {name: tables.earlier(n) for name, n in back})
     if to:
         answer.write.parquet(to)
     else:
@@ -126,19 +154,24 @@ def _page(spark: SparkSession, output: str, run_id: int) -> None:
     print(page["html"])
 
 
-def _stored(spark: SparkSession, output: str) -> NamedTableSet:
-    """The analysis of runs or of submissions, whichever `output` holds."""
-    runs = AnalysisStore(spark, output)
-    return SubmissionStore(spark, output) if runs.is_foreign() else runs
+def _stored(spark: SparkSession, output: str) -> TableSet:
+    """The analysis of runs, of submissions, or of a stream of them, whichever `output` holds."""
+    for kind in (AnalysisStore, SubmissionStore, SubmissionTables):
+        if not (tables := kind(spark, output)).is_foreign():
+            return tables
+    raise TableError(f"{output} holds an unknown kind of analysis")
 
 
-def _parameter(assignment: str) -> tuple[str, object]:
-    """`name=value`, where the value is read as JSON if it can be, and is a string otherwise."""
+def _named(read: Callable[[str], object], assignment: str) -> tuple[str, object]:
     name, value = assignment.split("=", 1)
+    return name, read(value)
+
+
+def _json_or_text(value: str) -> object:
     try:
-        return name, json.loads(value)
+        return json.loads(value)
     except json.JSONDecodeError:
-        return name, value
+        return value
 
 
 def _print_figures(figures: dict[str, int]) -> None:
@@ -173,8 +206,19 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("cutoff", type=datetime.fromisoformat, help="an ISO time, by default in UTC")
     add("replaced", _replaced, output=_OUTPUT)
     add("label", _label, output=_OUTPUT, folder="holds test_points", labels="table of labelled points")
+    for watch in (
+        add("watch-points", _watch_points, output=_OUTPUT, landing="gets the points", labels="gets the labels"),
+        add("watch-uploads", _watch_uploads, folder="gets <id>/<kind>.csv files", output=_OUTPUT),
+    ):
+        watch.add_argument("checkpoint", help="give the same one again to go on where the stream stopped")
+        watch.add_argument("--every", help="an interval such as '1 minute'; without one it stops when it is done")
     sql = add("sql", _sql, output=_OUTPUT, query="the SQL text")
-    sql.add_argument("--param", type=_parameter, action="append", default=[], help="name=value for the marker :name")
+    for option, read, meaning in (
+        ("--param", _json_or_text, "name=value for the marker :name"),
+        ("--beside", str, "name=location of another analysis, whose tables go by name_<table>"),
+        ("--back", int, "name=n for the tables as they were n releases ago, which go by name_<table>"),
+    ):
+        sql.add_argument(option, type=partial(_named, read), action="append", default=[], help=meaning)
     sql.add_argument("--rows", type=int, default=20, help="to show")
     sql.add_argument("--to", default="", help="a new folder that gets the whole answer as Parquet instead")
     add("publish", _publish, output=_OUTPUT)

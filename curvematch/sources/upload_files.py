@@ -1,6 +1,7 @@
 """Where uploaded CSV files come from: a table that holds each in one row, or a folder of the files themselves."""
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -18,6 +19,7 @@ from curvematch.sources.inputs import read_input
 LINES_PER_PAGE = 512
 
 _CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 _RANGE = ["file_id", "range_start"]
 
 
@@ -88,24 +90,42 @@ def read_upload_folder(spark: SparkSession, folder: str) -> UploadFolder:
     its `path`. One that is not in a numbered folder has no `submission_id`, and one that Spark does not open, because a
     name in its path starts with "_" or ".", counts as lost.
     """
-    files = _list_files(spark, folder)
-    pieces = materialize(_read_pieces(spark, folder))
+    files = _list_files(spark, [folder])
+    if Location(spark, folder).n_files() > files.count():
+        files = files.union(spark.createDataFrame(list(_unopened_files(spark, folder)), files.schema.simpleString()))
+    return _in_ranges(_as_uploads(files), [folder])
+
+
+def read_upload_files(spark: SparkSession, paths: Sequence[str]) -> UploadFolder:
+    """Some of the files of an upload folder, with the ids that they have in it. A path is never taken as a pattern."""
+    escaped = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    return _in_ranges(_as_uploads(_list_files(spark, escaped)), escaped)
+
+
+def watch_upload_folder(spark: SparkSession, folder: str, options: Mapping[str, str | int]) -> DataFrame:
+    """A stream with the `path` of every CSV file that appears in an upload folder. None is opened."""
+    return spark.readStream.load(folder, "binaryFile", _FILE_COLUMNS, **_CSV_FILES, **options).select("path")
+
+
+def _in_ranges(files: DataFrame, paths: list[str]) -> UploadFolder:
+    pieces = materialize(_read_pieces(files.sparkSession, paths))
     ranges = materialize(_describe_ranges(pieces))
     headers = ranges.where("header_line IS NOT NULL").select("file_id", "header_line")
     files = files.join(headers, "file_id", "left").fillna("", ["header_line"])
     return UploadFolder(files, pieces.where("number IS NOT NULL"), ranges.drop("header_line"))
 
 
-def _list_files(spark: SparkSession, folder: str) -> DataFrame:
+def _list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     try:
-        files = spark.read.format("binaryFile").load(folder, **_CSV_FILES)
+        files = spark.read.format("binaryFile").load(paths, **_CSV_FILES)
     except AnalysisException as error:
-        raise DataLoadError(f"cannot read uploads from {folder}: {error.getMessage()}") from error
-    files = files.selectExpr(
+        raise DataLoadError(f"cannot read uploads from {paths[0]}: {error.getMessage()}") from error
+    return files.selectExpr(
         "_metadata.file_path AS address", "path", "unix_millis(modificationTime) AS changed", "false AS is_lost"
     )
-    if Location(spark, folder).n_files() > files.count():
-        files = files.union(spark.createDataFrame(list(_unopened_files(spark, folder)), files.schema.simpleString()))
+
+
+def _as_uploads(files: DataFrame) -> DataFrame:
     return files.selectExpr(
         "xxhash64(address) AS file_id",
         "try_cast(regexp_extract(path, '/([^/]+)/[^/]+$', 1) AS bigint) AS submission_id",
@@ -124,12 +144,12 @@ def _unopened_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, str
             yield f"{folder}/{name}", f"{folder}/{name}", changed, size > 0
 
 
-def _read_pieces(spark: SparkSession, folder: str) -> DataFrame:
+def _read_pieces(spark: SparkSession, paths: list[str]) -> DataFrame:
     """All that lies between line feeds, each with a `place` that rises by one within its range.
 
     Those that are lines, because they hold more than a line end, also have a `number` that does so.
     """
-    return spark.read.text(folder, lineSep="\n", **_CSV_FILES).selectExpr(
+    return spark.read.text(paths, lineSep="\n", **_CSV_FILES).selectExpr(
         "xxhash64(_metadata.file_path) AS file_id",
         "_metadata.file_block_start AS range_start",
         "_metadata.file_size AS file_size",

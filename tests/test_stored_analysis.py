@@ -26,6 +26,7 @@ from curvematch.plans import exports
 from curvematch.plans.analysis import NUMBERED_TABLES, STORED_SCHEMAS, run_analysis
 from curvematch.sources import tables
 from curvematch.sources.statements import require_read_only
+from curvematch.streaming.labelling import labels_table
 from tests.awkward import RUNS, START
 from tests.support import assert_rows, rows_of
 
@@ -109,6 +110,14 @@ def test_a_text_that_is_not_one_statement_does_not_parse(spark, text):
         require_read_only(spark, text)
 
 
+@pytest.mark.parametrize("function", ["reflect", "TRY_REFLECT", "java_method", "IDENTIFIER('ref' || 'lect')"])
+def test_a_query_cannot_call_java_methods_though_the_callers_session_still_can(spark, shared, function):
+    call = "SELECT {}('java.lang.System', '{}Property', 'curvematch.test', '{}')".format
+    with pytest.raises(AnalysisException, match="UNRESOLVED_ROUTINE|ROUTINE_NOT_FOUND"):
+        shared.sql(call(function, "set", "changed")).collect()
+    assert_rows(spark.sql(call(function, "get", "unchanged")), [("unchanged",)])
+
+
 def test_a_parameter_is_a_value_whatever_it_says(shared):
     # Made up for the test: texts that would end a string and begin another statement.
     for text in ["'; DROP TABLE model; --", "\\'); DELETE FROM model", ":run {run}"]:
@@ -128,6 +137,39 @@ def test_the_command_line_binds_parameters_and_saves_a_whole_answer(spark, share
     assert_rows(rows_of(pq.read_table(tmp_path / "answer")), expected)
 
 
+def test_the_callers_own_rows_can_be_joined_and_leave_no_trace(spark, shared):
+    wanted = spark.range(2, 4).toDF("run_id").cache()
+    answer = shared.sql("SELECT run_id FROM fit_runs JOIN wanted USING (run_id) WHERE run_id > :n", wanted=wanted, n=2)
+    assert_rows(answer, [(3,)])
+    assert wanted.storageLevel.useMemory and spark.sql("SHOW VIEWS IN global_temp LIKE 'lent*|wanted'").isEmpty()
+    with pytest.raises(TableError, match="name of a stored table"):
+        shared.sql("TABLE model", Model=wanted.unpersist())
+
+
+def test_an_earlier_release_can_be_asked_beside_the_present_one_until_it_is_retired(shared, store, tmp_path):
+    n_matched = store.report().n_matched
+    with pytest.raises(TableError, match="has no release"):
+        store.earlier()
+    relabel(store, 0.1)
+    counts = [f"(SELECT count(delta_y) FROM {prefix}test_results) AS {prefix}n" for prefix in ("", "old_", "twin_")]
+    asked = f"SELECT {', '.join(counts)}"
+    options = ["--back", "old=1", "--beside", f"twin={shared.output}", "--to", str(tmp_path / "answer")]
+    assert main(["sql", store.output, asked, *options]) == 0 and store.report().n_matched < n_matched
+    assert rows_of(pq.read_table(tmp_path / "answer")) == [(store.report().n_matched, n_matched, n_matched)]
+    with pytest.raises(StatementError):
+        store.sql("INSERT INTO old_model TABLE model", old=store.earlier())
+    store.retire()
+    with pytest.raises(TableError, match="have been retired"):
+        store.earlier()
+
+
+def test_the_command_line_labels_arriving_points_once(spark, awkward_folder, shared, tmp_path):
+    landing, labels, progress = (str(tmp_path / name) for name in ("landing", "labels", "progress"))
+    AnalysisInputs.read(spark, awkward_folder).test_points.write.parquet(landing)
+    assert [main(["watch-points", shared.output, landing, labels, progress]) for _ in range(2)] == [0, 0]
+    assert_rows(labels_table(spark, labels).read().drop("point_id"), shared.read("test_results").drop("id"))
+
+
 def test_views_in_the_callers_own_session_take_no_writes_either(spark, shared):
     session, before = spark.newSession(), files_in(shared.output)
     AnalysisStore(session, shared.output).register_views()

@@ -1,5 +1,6 @@
 """Streams give the batch result, whatever the order of arrival and although a batch is replayed."""
 
+import os
 import re
 import shutil
 from dataclasses import replace
@@ -82,6 +83,30 @@ def test_a_respelled_checkpoint_doubles_no_batch_and_a_new_one_skips_none(spark,
     assert run("second", "progress") == 15
 
 
+def test_a_file_that_keeps_an_old_date_when_it_is_moved_in_is_still_read(spark, tmp_path, model):
+    labels, landing = labelling.labels_table(spark, str(tmp_path / "labels")), tmp_path / "landing"
+    landing.mkdir()
+    for number, age in enumerate([timedelta(0), timedelta(days=400)]):
+        file = landing / f"{number}.parquet"
+        pq.write_table(busy_run(spark, 5 * number, 5 * number + 5).toArrow(), file)
+        os.utime(file, (0, file.stat().st_mtime - age.total_seconds()))
+        points = read_arrivals(spark, str(landing), TIMED_POINTS)
+        labelling.assign_stream(points, model, labels, Schedule(str(tmp_path / "progress"))).awaitTermination()
+    assert_rows(labels.read().select("point_id"), [(number,) for number in range(10)])
+
+
+def test_every_batch_reports_the_counts_of_its_labels(spark, awkward_folder, tmp_path, model, labelled):
+    read_points(spark, awkward_folder).repartition(3).write.parquet(str(tmp_path / "landing"))
+    points = read_arrivals(spark, str(tmp_path / "landing"), TIMED_POINTS, files_per_batch=1)
+    labels, schedule = labelling.labels_table(spark, str(tmp_path / "labels")), Schedule(str(tmp_path / "progress"))
+    query = labelling.assign_stream(points, model, labels, schedule)
+    query.awaitTermination()
+    batches = [progress.observedMetrics[labelling.LABEL_METRICS] for progress in query.recentProgress]
+    n_unmatched = sum(row["delta_y"] is None for row in labelled)
+    assert len(batches) == 3
+    assert list(map(sum, zip(*batches, strict=True))) == [len(labelled), len(labelled) - n_unmatched, n_unmatched]
+
+
 def test_a_busy_run_is_labelled_by_many_tasks(spark, tmp_path, model, many_tasks):
     busy_run(spark, 0, 4_000).coalesce(1).write.parquet(str(tmp_path / "landing"))
     points = read_arrivals(spark, str(tmp_path / "landing"), TIMED_POINTS)
@@ -263,8 +288,8 @@ def test_stream_csv_submissions(spark, awkward_folder, tmp_path, deliver):
         CSV_UPLOADS,
         lambda uploads, schedule: submissions.stream_csv_submissions(uploads, tables, schedule),
     )
-    assert_rows(tables.states.read(), brute_force.submission_standings(files))
-    assert_rows(tables.results.read(), brute_force.analyse_submissions(files))
+    assert_rows(tables.read("submissions"), brute_force.submission_standings(files))
+    assert_rows(tables.read("test_results"), brute_force.analyse_submissions(files))
 
 
 def test_assign_stream_live_model(spark, awkward_folder, tmp_path, deliver, as_if_huge):
