@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from curvematch.llm.columns import word_count
 from curvematch.llm.shuffles import store
 from curvematch.llm.turns import conversation_key, conversation_rows, in_turn_order, turn_content
-from curvematch.operators.ordering import in_order
 from curvematch.operators.skew import join_per_key
 from curvematch.runtime import union_all
 
@@ -110,10 +109,9 @@ class _RunningXor:
 
 def _steps(rows: DataFrame, tokens: Column) -> DataFrame:
     """Per turn, the node that its conversation has reached. Turns are hashed with their depth, so order counts."""
-    ordered = in_turn_order(rows, content=turn_content(), n_tokens=tokens.cast("long"))
     halves = {half: _RunningXor(F.xxhash64(F.lit(half), "position", "content")) for half in ("high", "low")}
     node_id = F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves))).alias("node_id")
-    reached = in_order(ordered, ["conv"], ["position"], **halves)
+    reached = in_turn_order(rows, halves, content=turn_content(), n_tokens=tokens.cast("long"))
     return reached.select("conv", F.col("position").alias("depth"), "n_turns", node_id, "content", "n_tokens")
 
 

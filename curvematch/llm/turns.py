@@ -1,6 +1,6 @@
 """Put the rows of conversations in order, without moving their texts or handing a long conversation to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from curvematch.llm.columns import or_empty
 from curvematch.llm.kernels.digests import digest_runs
 from curvematch.llm.shuffles import sift, store
-from curvematch.operators.ordering import GroupSize, RunningSum, in_order, row_number
+from curvematch.operators.ordering import GroupSize, RunningSum, Scan, in_order, row_number
 from curvematch.operators.skew import join_per_key
 from curvematch.runtime import union_all
 
@@ -41,12 +41,14 @@ def turn_content() -> Column:
     return F.unhex(F.substring(F.sha2(spelled, 256), 1, 32))
 
 
-def in_turn_order(rows: DataFrame, **measures: Column) -> DataFrame:
+def in_turn_order(rows: DataFrame, scans: Mapping[str, Scan] | None = None, **measures: Column) -> DataFrame:
     """Per row of `conversation_rows`: `conv`, `turn`, its `measures`, and its `position` from 1 among `n_turns`.
 
     Rows are ordered by turn, null first, and ties by role and text. Only the distinct texts of ties are shuffled for
     that. Each row thus gets a short key of its own, so a large conversation is divided among tasks even if all its
     rows have the same turn number, or are copies of one row.
+
+    Each of the `scans` adds a column. It runs along the conversation, and may use the measures and the position.
     """
     placed = rows.withColumn("place", F.struct("conv", "turn"))
     ties = store(placed.groupBy("place").count().where("count > 1"))
@@ -56,8 +58,10 @@ def in_turn_order(rows: DataFrame, **measures: Column) -> DataFrame:
         ranked = store(placed.select(*columns, F.lit(0).alias("tie_rank")))
     else:
         ranked = _with_tie_ranks(sift(placed, ties, "place", "is_tied"), columns)
-    ordered = in_order(ranked, ["conv"], ["turn", "tie_rank", "row_no"], position=row_number(), n_turns=GroupSize())
-    return ordered.drop("tie_rank", "row_no")
+    order = ["turn", "tie_rank", "row_no"]
+    ordered = in_order(ranked, ["conv"], order, position=row_number(), n_turns=GroupSize())
+    # Ordered by the stored keys again, not by position, so that finding the cuts does not number all rows once more.
+    return (in_order(ordered, ["conv"], order, **scans) if scans else ordered).drop("tie_rank", "row_no")
 
 
 def joined_digests(pieces: DataFrame, key: str, separator: str) -> DataFrame:
