@@ -5,14 +5,14 @@ finds the faults and reduces every row to one sign. The dynamic program of `kern
 bounded length, and once more over the stretches of each conversation, so a long one is repaired by many tasks.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvematch.llm.columns import map_texts
 from curvematch.llm.kernels.audits import CLOSING, OPENING, OTHER, UNUSABLE, choose_moves, list_moves
 from curvematch.llm.shuffles import store
 from curvematch.llm.turns import conversation_key, conversation_rows, in_turn_order, turn_content
-from curvematch.operators.ordering import GroupSize, Previous, in_order, row_number
+from curvematch.operators.ordering import Previous
 from curvematch.runtime import union_all
 
 ROWS_PER_STRETCH = 4096
@@ -22,6 +22,12 @@ WHITE_SPACE = " \t\n\v\f\r"
 FAULTS = ("blank", "duplicate", "truncated")
 COUNTS = ("gaps", *FAULTS, "illegal", "cost")
 
+_ROW = ["conv", "position"]
+
+# A stretch's edits that take a given row, and those that give a repaired one.
+_TAKING = "transform(regexp_extract_all(audit, '[DKR]', 0), (e, i) -> struct(e AS edit, n_taken + i + 1 AS position))"
+_GIVING = "transform(regexp_extract_all(audit, '[IKR]', 0), (e, i) -> struct(e AS edit, n_given + i AS new_turn))"
+
 
 class ConversationRepair:
     """The repair of `turns`, which has `conv_id`, `turn`, `role` and `text`; other columns are ignored.
@@ -58,38 +64,28 @@ class ConversationRepair:
 
     def turns(self) -> DataFrame:
         """The repaired rows: `conv_id`, `turn` from 0 without gaps, `role`, `text`, and the initial of their `edit`."""
-        edits = (
-            self._stretches.selectExpr("*", "posexplode(regexp_extract_all(audit, 'I*[DKR]|I+', 0)) AS (row, edits)")
-            .withColumn("position", F.col("stretch") * ROWS_PER_STRETCH + F.col("row") + 1)
-            .selectExpr("conv", "position", "posexplode(split(edits, '')) AS (step, edit)")
-            .where("edit != 'D'")
-        )
-        numbered = in_order(edits, ["conv"], ["position", "step"], number=row_number(), n_repaired=GroupSize())
         texts = self._rows.withColumn("content", turn_content()).drop("turn").dropDuplicates(["conv", "content"])
-        return (
-            numbered.join(self._examined.select("conv", "position", "content"), ["conv", "position"], "left")
-            .join(texts, ["conv", "content"], "left")
-            .selectExpr(
-                "conv.conv_id",
-                "number - 1 AS turn",
-                "if(edit = 'K', role, if((n_repaired - number) % 2 = 0, 'assistant', 'user')) AS role",
-                "if(edit = 'I', '', text) AS text",
-                "edit",
-            )
+        staying = _row_edits(self._stretches).where("edit != 'D'").join(self._examined.drop("turn"), _ROW)
+        return union_all([staying.join(texts, ["conv", "content"]), _insertions(self._stretches)]).selectExpr(
+            "conv.conv_id",
+            "new_turn AS turn",
+            "if(edit = 'K', role, if((n_repaired - new_turn) % 2 = 1, 'assistant', 'user')) AS role",
+            "ifnull(text, '') AS text",
+            "edit",
         )
 
 
 def _examine(rows: DataFrame) -> DataFrame:
     """Every row without its text, with its `fault`, and the turn and initial of the row `before`."""
     ending = F.right(F.rtrim("text", F.lit(WHITE_SPACE)), F.lit(1))
-    ordered = in_turn_order(rows, content=turn_content(), initial=F.left("role", F.lit(1)), ending=ending)
-    ordered = store(in_order(ordered, ["conv"], ["position"], before=Previous(F.struct("turn", "initial"))))
+    scans = {"before": Previous(F.struct("turn", "initial"))}
+    ordered = store(in_turn_order(rows, scans, content=turn_content(), initial=F.left("role", F.lit(1)), ending=ending))
     firsts = ordered.groupBy("conv", "content").agg(F.min("position").alias("position"), F.lit(True).alias("is_first"))
     fault = """
         CASE WHEN ending = '' THEN 'blank'
              WHEN is_first IS NULL THEN 'duplicate'
              WHEN ending NOT IN ('.', '!', '?') THEN 'truncated' END"""
-    return ordered.join(firsts.drop("content"), ["conv", "position"], "left").withColumn("fault", F.expr(fault))
+    return ordered.join(firsts.drop("content"), _ROW, "left").withColumn("fault", F.expr(fault))
 
 
 def _stretches(examined: DataFrame) -> DataFrame:
@@ -108,13 +104,38 @@ def _stretches(examined: DataFrame) -> DataFrame:
 
 
 def _with_cheapest_moves(stretches: DataFrame) -> DataFrame:
-    """Give each stretch its part of the `audit` and `cost`. Only a few costs per stretch meet to decide on them."""
+    """Give each stretch its part of the `audit` and `cost`. Only a few numbers per stretch meet to decide on them.
+
+    With `n_taken` and `n_given`, the rows before it as given and as repaired, a stretch can number its own rows.
+    """
     prices = F.transform("moves", lambda move: move.dropFields("audit")).alias("prices")
-    steps = F.sort_array(F.collect_list(F.struct("stretch", prices)))["prices"].alias("steps")
-    chosen = stretches.groupBy("conv").agg(steps).withColumn("choices", map_texts(choose_moves, "array<int>", "steps"))
-    choices = chosen.selectExpr("conv", "posexplode(choices) AS (stretch, choice)")
-    decided = stretches.join(choices.hint("merge"), ["conv", "stretch"])
-    return decided.selectExpr("* EXCEPT (moves, choice)", "moves[choice].audit AS audit", "moves[choice].cost AS cost")
+    sizes = F.expr("transform(moves, move -> length(replace(move.audit, 'D'))) AS sizes")
+    steps = F.sort_array(F.collect_list(F.struct("stretch", prices, sizes))).alias("steps")
+    choices = map_texts(choose_moves, "array<int>", "steps.prices")
+    chosen = stretches.groupBy("conv").agg(steps).withColumn("choices", choices)
+    sized = "zip_with(steps, choices, (step, choice) -> struct(step.stretch, choice, step.sizes[choice]))"
+    conversation = Window.partitionBy("conv")
+    numbered = chosen.selectExpr("conv", f"inline({sized}) AS (stretch, choice, size)").withColumns({
+        "n_taken": F.col("stretch") * ROWS_PER_STRETCH,
+        "n_given": F.sum("size").over(conversation.orderBy("stretch")) - F.col("size"),
+        "n_repaired": F.sum("size").over(conversation),
+    })
+    return stretches.join(numbered.hint("merge"), ["conv", "stretch"]).selectExpr(
+        "* EXCEPT (moves, choice, size)", "moves[choice].audit AS audit", "moves[choice].cost AS cost"
+    )
+
+
+def _row_edits(stretches: DataFrame) -> DataFrame:
+    """The `edit` of the row at every `position`. The n-th row that stays is the n-th that was not inserted."""
+    staying_first = "concat(filter(taking, t -> t.edit != 'D'), filter(taking, t -> t.edit = 'D'))"
+    paired = "(t, g) -> struct(t.edit AS edit, t.position AS position, g.new_turn AS new_turn)"
+    return stretches.selectExpr("conv", "n_repaired", f"{_TAKING} AS taking", f"{_GIVING} AS giving").selectExpr(
+        "conv", "n_repaired", f"inline(zip_with({staying_first}, filter(giving, g -> g.edit != 'I'), {paired}))"
+    )
+
+
+def _insertions(stretches: DataFrame) -> DataFrame:
+    return stretches.selectExpr("conv", "n_repaired", f"inline({_GIVING})").where("edit = 'I'")
 
 
 def _spelled(order: str, letters: Column) -> Column:
