@@ -74,6 +74,15 @@ class ConversationRepair:
             "edit",
         )
 
+    def edits(self) -> DataFrame:
+        """The audit as a table, with one row per `edit`, for finding out what became of a row and why.
+
+        An edit of a given row has its `position` from 1, its `turn` and its `fault`; an insertion has none of them.
+        `new_turn` is the turn that it has among the repaired rows, and null if it is deleted. No text is read.
+        """
+        edits = union_all([_row_edits(self._stretches).join(self._examined, _ROW), _insertions(self._stretches)])
+        return edits.select("conv.conv_id", "position", "turn", "fault", "edit", "new_turn")
+
 
 def _examine(rows: DataFrame) -> DataFrame:
     """Every row without its text, with its `fault`, and the turn and initial of the row `before`."""

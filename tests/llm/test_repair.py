@@ -3,7 +3,7 @@
 import random
 import re
 from functools import cache
-from itertools import pairwise, product
+from itertools import count, pairwise, product
 
 import pytest
 from hypothesis import given, settings
@@ -145,6 +145,28 @@ def test_the_repaired_turns_by_hand(spark):
         (7, 3, "user", "Why?", "K"),
         (7, 4, "assistant", "because", "R"),
     ]
+    assert rows_of(repaired.edits().orderBy("position")) == [
+        (7, None, None, None, "I", 1),
+        (7, 1, 0, None, "K", 0),
+        (7, 2, 2, None, "K", 2),
+        (7, 3, 4, None, "K", 3),
+        (7, 4, 6, "duplicate", "D", None),
+        (7, 5, 8, "truncated", "R", 4),
+    ]
+
+
+def test_the_table_of_edits_spells_out_the_audit_across_stretches(spark, monkeypatch):
+    monkeypatch.setattr(repair, "ROWS_PER_STRETCH", 3)
+    rows, expected = random_turns(random.Random(3), {None: 20, 1: 70, 2: 3, 3: 1}, n_texts=20), []
+    for conv_id, turns in in_order(rows).items():
+        said, unread, new_turns = [row[1:] for row in turns], enumerate(turns), count()
+        for edit in audit_by_loops(conv_id, turns)[-2]:
+            given = (None, None, None)
+            if edit != "I":
+                place, (turn, role, text) = next(unread)
+                given = (place + 1, turn, fault_of(role, text, said[:place]))
+            expected.append((conv_id, *given, edit, None if edit == "D" else next(new_turns)))
+    assert_rows(ConversationRepair(turns_frame(spark, rows)).edits(), expected)
 
 
 def test_no_conversations_give_no_rows(spark):
