@@ -65,8 +65,8 @@ class ConversationRepair:
     def turns(self) -> DataFrame:
         """The repaired rows: `conv_id`, `turn` from 0 without gaps, `role`, `text`, and the initial of their `edit`."""
         texts = self._rows.withColumn("content", turn_content()).drop("turn").dropDuplicates(["conv", "content"])
-        staying = _row_edits(self._stretches).where("edit != 'D'").join(self._examined.drop("turn"), _ROW)
-        return union_all([staying.join(texts, ["conv", "content"]), _insertions(self._stretches)]).selectExpr(
+        staying = _row_edits(self._stretches).where("edit != 'D'").join(self._examined.drop("turn"), _ROW, "left")
+        return union_all([staying.join(texts, ["conv", "content"], "left"), _insertions(self._stretches)]).selectExpr(
             "conv.conv_id",
             "new_turn AS turn",
             "if(edit = 'K', role, if((n_repaired - new_turn) % 2 = 1, 'assistant', 'user')) AS role",
@@ -80,7 +80,8 @@ class ConversationRepair:
         An edit of a given row has its `position` from 1, its `turn` and its `fault`; an insertion has none of them.
         `new_turn` is the turn that it has among the repaired rows, and null if it is deleted. No text is read.
         """
-        edits = union_all([_row_edits(self._stretches).join(self._examined, _ROW), _insertions(self._stretches)])
+        of_rows = _row_edits(self._stretches).join(self._examined, _ROW, "left")
+        edits = union_all([of_rows, _insertions(self._stretches)])
         return edits.select("conv.conv_id", "position", "turn", "fault", "edit", "new_turn")
 
 
@@ -135,7 +136,10 @@ def _with_cheapest_moves(stretches: DataFrame) -> DataFrame:
 
 
 def _row_edits(stretches: DataFrame) -> DataFrame:
-    """The `edit` of the row at every `position`. The n-th row that stays is the n-th that was not inserted."""
+    """The `edit` of the row at every `position`. The n-th row that stays is the n-th that was not inserted.
+
+    Spark takes these rows to be as few as the stretches. On the left of an outer join, it cannot broadcast them.
+    """
     staying_first = "concat(filter(taking, t -> t.edit != 'D'), filter(taking, t -> t.edit = 'D'))"
     paired = "(t, g) -> struct(t.edit AS edit, t.position AS position, g.new_turn AS new_turn)"
     return stretches.selectExpr("conv", "n_repaired", f"{_TAKING} AS taking", f"{_GIVING} AS giving").selectExpr(

@@ -169,5 +169,12 @@ def test_the_table_of_edits_spells_out_the_audit_across_stretches(spark, monkeyp
     assert_rows(ConversationRepair(turns_frame(spark, rows)).edits(), expected)
 
 
+def test_the_edits_are_never_broadcast_however_small_their_audits_look(spark):
+    repaired = ConversationRepair(turns_frame(spark, [(1, turn, "user", f"Point {turn}.") for turn in range(3_000)]))
+    for result in (repaired.turns(), repaired.edits()):
+        plan = result._jdf.queryExecution().sparkPlan().toString()
+        assert "BuildRight" in plan and "BuildLeft" not in plan
+
+
 def test_no_conversations_give_no_rows(spark):
     assert_rows(audit_repairs(turns_frame(spark, [])), [])
