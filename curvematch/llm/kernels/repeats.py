@@ -1,18 +1,33 @@
 """Match passages against the index of their owner's passages, and cut the matches out of texts."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from curvematch.llm.kernels.arrays import offsets_of, ranges, run_heads, runs, segment_numbers, to_lists, to_struct
+from curvematch.llm.kernels.arrays import (
+    factorize,
+    is_first,
+    mix,
+    offsets_of,
+    ranges,
+    run_heads,
+    runs,
+    segment_numbers,
+    to_lists,
+    to_struct,
+)
 from curvematch.llm.kernels.run_index import RunIndex
-from curvematch.llm.kernels.texts import Texts, read_texts, slices
+from curvematch.llm.kernels.texts import Texts, octets, read_texts, slices
 
 # Passages are indexed and matched about this many bytes at a time.
 BYTES_PER_STEP = 1 << 21
 
+# Before a step's passages are indexed, their windows are screened by hashes of this many bits.
+SCREEN_BITS = 24
+
 
 def match_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Split passages into repeats of an earlier document, which have no `content`, and parts that are still open.
@@ -27,15 +42,57 @@ def match_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             is_source = passages["is_source"].to_numpy(zero_copy_only=False)
             held = [passages.filter(is_source & (groups == groups[-1]))]
             if not is_source.all():
-                index = RunIndex(read_texts(passages["content"].filter(is_source)), groups[is_source])
-                yield _split_by_matches(index, passages.filter(~is_source), groups[~is_source], window)
+                grouped = _Passages(passages["content"], groups)
+                is_match = _matching_windows(grouped.filter(is_source), grouped.filter(~is_source), window)
+                yield _split_by_matches(passages.filter(~is_source), is_match, window)
+
+
+class _Passages(NamedTuple):
+    content: pa.Array
+    groups: np.ndarray
+
+    def filter(self, chosen: np.ndarray) -> "_Passages":
+        return _Passages(self.content.filter(chosen), self.groups[chosen])
+
+
+def _matching_windows(sources: _Passages, patterns: _Passages, window: int) -> np.ndarray:
+    """For every window of the patterns, whether a source of its group has it. Equal patterns are streamed once."""
+    _, codes = factorize(patterns.groups << 32 | patterns.content.dictionary_encode().indices.to_numpy())
+    distinct = patterns.filter(is_first(codes))
+    n_windows = pc.binary_length(distinct.content).to_numpy() - (window - 1)
+    is_match = np.zeros(n_windows.sum(), bool)
+    is_needed, may_match = _screen(sources, distinct, window)
+    if may_match.any():
+        sources, streamed = sources.filter(is_needed), distinct.filter(may_match)
+        index, texts = RunIndex(read_texts(sources.content), sources.groups), read_texts(streamed.content)
+        lengths = index.matching_statistics(texts, streamed.groups, window)
+        is_match[np.repeat(may_match, n_windows)] = lengths[ranges(texts.offsets[:-1], n_windows[may_match])] == window
+    return is_match[ranges(offsets_of(n_windows)[codes], n_windows[codes])]
+
+
+def _screen(sources: _Passages, patterns: _Passages, window: int) -> Iterator[np.ndarray]:
+    """For both sides, which passages may share a window with the other. Most others share no more than an anchor."""
+    sides = [_window_hashes(side, window) for side in (sources, patterns)]
+    for (hashes, firsts), (others, _) in zip(sides, reversed(sides), strict=True):
+        seen = np.zeros(1 << SCREEN_BITS, bool)
+        seen[others] = True
+        yield np.logical_or.reduceat(seen[hashes], firsts)
+
+
+def _window_hashes(passages: _Passages, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the group and the two ends of every window, and the number of each passage's first window."""
+    texts, width = read_texts(passages.content), min(window, 8)
+    n_windows, eights, unused = texts.lengths - window + 1, octets(texts.data), 64 - 8 * width
+    starts, hashes = ranges(texts.offsets[:-1], n_windows), np.repeat(passages.groups.astype(np.uint64), n_windows)
+    for shift in (0, window - width):
+        hashes = mix(hashes + (eights[shift:][starts] << unused))
+    return (hashes >> 64 - SCREEN_BITS).astype(np.int32), offsets_of(n_windows)[:-1]
 
 
-def _split_by_matches(index: RunIndex, passages: pa.RecordBatch, groups: np.ndarray, window: int) -> pa.RecordBatch:
+def _split_by_matches(passages: pa.RecordBatch, is_match: np.ndarray, window: int) -> pa.RecordBatch:
     texts = read_texts(passages["content"])
     n_windows = texts.lengths - window + 1
     positions, rows = ranges(texts.offsets[:-1], n_windows), segment_numbers(offsets_of(n_windows))
-    is_match = index.matching_statistics(texts, groups, window)[positions] == window
     firsts, counts = runs(rows, is_match)
     positions, rows, is_match, lengths = positions[firsts], rows[firsts], is_match[firsts], counts + window - 1
     parts = pa.record_batch({

@@ -4,7 +4,8 @@ No task can index the corpus, so passages are first routed by their anchors (see
 of a string reach the first document that has the string's anchor. That owner's passages become a run-length index,
 and the others are streamed through it. A string that matches is thereby settled in all its occurrences. One that
 does not stays open in all of them, and is routed again with itself as its anchor, until nothing is open. Hashes
-only decide where bytes are compared, so the result is exact.
+only decide where bytes are compared, so the search is exact. Of the documents with one text, known by its SHA-256, only
+the first and the last are searched; those in between lose what the last one loses.
 """
 
 from functools import partial
@@ -17,7 +18,7 @@ from curvematch.llm.columns import hide_columns, let, map_texts, restore_columns
 from curvematch.llm.exchange import Exchange
 from curvematch.llm.kernels.anchors import Anchoring, ClaimTally
 from curvematch.llm.kernels.repeats import cut_spans, match_passages
-from curvematch.llm.shuffles import n_blocks, split_crowded, store
+from curvematch.llm.shuffles import n_blocks, sift, split_crowded, store
 from curvematch.operators.skew import join_per_key
 from curvematch.runtime import union_all
 
@@ -33,6 +34,8 @@ EXCERPT = "doc_id long, text_hash long, section int, start long, content binary"
 PASSAGES = f"{EXCERPT}, owner long, owner_section int, n_parts int"
 CUT = "removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
 
+_IDENTITY = ["doc_id", "text_hash"]
+
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """Add `removed_spans` and `kept_bytes`: the text without each run of `min_bytes` that an earlier document has.
@@ -43,13 +46,11 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     from each other, so repeated rows get equal results. A row without a `doc_id` neither loses nor takes anything.
     Other columns pass through, and no rows give no rows.
     """
-    identity = ["doc_id", "text_hash"]
     ordinary, crowded = split_crowded(hide_columns(docs, text_hash=F.xxhash64("text")))
-    texts = union_all(part.select("doc_id", "text") for part in (ordinary, crowded.dropDuplicates(identity)))
-    span = F.struct("start", F.expr("start + length AS end"))
-    spans = repeated_spans(texts, min_bytes).groupBy(*identity).agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    spread = join_per_key(crowded, spans, identity, "left", spread_by=["_number"])
-    rows = union_all([ordinary.join(spans, identity, "left"), spread])
+    texts = union_all(part.select(*_IDENTITY, "text") for part in (ordinary, crowded.dropDuplicates(_IDENTITY)))
+    spans = _spans_by_document(texts, min_bytes)
+    spread = join_per_key(crowded, spans, _IDENTITY, "left", spread_by=["_number"])
+    rows = union_all([ordinary.join(spans, _IDENTITY, "left"), spread])
     cut = rows.withColumn("cut", map_texts(cut_spans, CUT, F.col("text").cast("binary"), "spans"))
     return restore_columns(cut, docs, removed_spans=F.col("cut.removed_spans"), kept_bytes=F.col("cut.kept_bytes"))
 
@@ -71,6 +72,34 @@ def repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
         excerpts, choices = parts.where("content IS NOT NULL").drop("length"), 1
 
 
+def _spans_by_document(texts: DataFrame, window: int) -> DataFrame:
+    """The sorted `spans` of every document that has any."""
+
+    def search(rows: DataFrame) -> DataFrame:
+        span = F.struct("start", F.expr("start + length AS end"))
+        return repeated_spans(rows, window).groupBy(*_IDENTITY).agg(F.sort_array(F.collect_list(span)).alias("spans"))
+
+    copies = _inner_copies(texts.where(F.octet_length("text") >= window))
+    if copies.isEmpty():
+        return search(texts)
+    sifted = sift(texts, copies, "doc_id", "_likely")
+    cleared = store(sifted.where("_likely").join(copies, _IDENTITY, "left_anti"))
+    spans = store(search(union_all([sifted.where("NOT _likely"), cleared])))
+    of_last = spans.withColumnRenamed("doc_id", "last_id")
+    taken_over = join_per_key(copies, of_last, ["last_id", "text_hash"], spread_by=["doc_id"])
+    return union_all([spans, taken_over.drop("last_id")])
+
+
+def _inner_copies(texts: DataFrame) -> DataFrame:
+    """The documents whose whole text both an earlier and a later one have, with the `last_id` of those."""
+    digest = F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("digest")
+    digests = store(texts.select(*_IDENTITY, digest))
+    ends = [F.expr("min(bigint(doc_id)) AS first_id"), F.expr("max(bigint(doc_id)) AS last_id")]
+    groups = store(digests.groupBy("digest").agg(*ends, F.expr("count(*) AS n")).where("n > 2"))
+    members = join_per_key(digests, groups, ["digest"], spread_by=["doc_id"])
+    return store(members.where("first_id < doc_id AND doc_id < last_id").select(*_IDENTITY, "last_id").distinct())
+
+
 def _sections(docs: DataFrame, window: int) -> DataFrame:
     starts = F.sequence(F.lit(1), F.octet_length("text") - (window - 1), F.lit(SECTION_WINDOWS))
     length = F.lit(SECTION_WINDOWS + window - 1)

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from curvematch.llm import exchange, queries, substring_dedup
+from curvematch.llm import exchange, queries, shuffles, substring_dedup
 from curvematch.llm.kernels import anchors, repeats
 from curvematch.llm.kernels.run_index import RunIndex
 from curvematch.llm.kernels.texts import read_texts
@@ -123,3 +123,33 @@ def test_the_query_matches_brute_force(spark):
         n_removed = sum(end - start for start, end in spans)
         expected.append((doc_id, len(kept) + n_removed, n_removed, len(spans), hashlib.sha256(kept).hexdigest()))
     assert_rows(queries.repeated_passages(spark, data_folder("sf0.01")), expected)
+
+
+def test_of_many_copies_only_two_are_searched(spark, monkeypatch):
+    def counting(docs, min_bytes):
+        searched.append(docs.count())
+        return search(docs, min_bytes)
+
+    searched, search, rng = [], substring_dedup.repeated_spans, random.Random(4)
+    monkeypatch.setattr(substring_dedup, "repeated_spans", counting)
+    monkeypatch.setattr(shuffles, "SIEVE_WORDS", 1)
+    first, second, third = (prose(rng, 40) for _ in range(3))
+    rows = [*enumerate([first, f"{second} {first[:70]}"] * 60), (8, first), (8, third)]
+    found = remove_repeated_passages(documents(spark, rows)).select("doc_id", "kept_bytes")
+    assert_rows(found, [(doc_id, kept) for doc_id, _, kept in cut_by_brute_force(rows, 50)])
+    assert searched == [5]
+
+
+def test_equal_passages_are_streamed_once_and_those_without_a_shared_window_never(monkeypatch):
+    def recording(index, patterns, *arguments):
+        streamed.extend(patterns.to_arrow().to_pylist())
+        return stream(index, patterns, *arguments)
+
+    streamed, stream = [], RunIndex.matching_statistics
+    monkeypatch.setattr(RunIndex, "matching_statistics", recording)
+    alike = dict.fromkeys(["text_hash", "section", "start", "owner", "group"], 0)
+    contents = enumerate([b"abcdefgh", b"xxcdexxx", *[b"xbcdefgx"] * 9])
+    passages = [alike | {"doc_id": n, "content": content, "is_source": n == 0} for n, content in contents]
+    (parts,) = repeats.match_passages(6, [pa.RecordBatch.from_pylist(passages)])
+    matches = [(part["doc_id"], part["start"], part["length"]) for part in parts.to_pylist() if part["content"] is None]
+    assert matches == [(doc_id, 1, 6) for doc_id in range(2, 11)] and streamed == [b"xbcdefgx"]
