@@ -2,13 +2,14 @@
 
 import math
 import os
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvematch.schemas import INPUT_SCHEMAS
@@ -58,6 +59,24 @@ def largest_share(frame: DataFrame) -> float:
     return max(counts) / sum(counts)
 
 
+def n_tasks_in(spark: SparkSession, job_group: str) -> int:
+    """The tasks that the jobs of a group have run. A streaming query's group is its run id."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(stage.numCompletedTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+
+def n_tasks_of(spark: SparkSession, action: Callable[[], object]) -> int:
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return n_tasks_in(spark, group)
+
+
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_").partition("[")[0]) for field in table.schema]
 

@@ -10,12 +10,12 @@ import pytest
 from curvematch import TableError, analyse_submissions
 from curvematch.cli import main
 from curvematch.schemas import CANDIDATES
-from curvematch.sources.upload_files import read_upload_files
+from curvematch.sources.upload_files import read_upload_files, watch_upload_folder
 from curvematch.streaming import submissions
-from curvematch.streaming.batches import Schedule
+from curvematch.streaming.batches import Schedule, for_each_batch
 from curvematch.streaming.submissions import SubmissionTables, add_uploads, stream_upload_folder
 from tests.limits import setting
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, n_tasks_in, n_tasks_of, rows_of
 
 IDEAL = "\n".join([",".join(["x", *CANDIDATES]), *(",".join(str(n * x) for n in [1, *range(1, 51)]) for x in (1, 2))])
 POINTS = "x,y\n1,2\n1,3\n2,6"
@@ -103,3 +103,25 @@ def test_the_command_line_watches_and_exports_and_no_other_job_overwrites_the_ta
     assert main(["register", tables.output, "analytics"]) == 1
     with pytest.raises(TableError, match="another kind of analysis"):
         analyse_submissions(spark, landing, tables.output)
+
+
+def test_many_small_files_are_found_and_read_without_a_task_for_each(spark, tmp_path, upload):
+    paths, found = upload({f"{number}/test.csv": POINTS for number in range(300)}), []
+    arrivals = watch_upload_folder(spark, str(tmp_path / "landing"), {})
+    query = for_each_batch(arrivals, Schedule(str(tmp_path / "progress")), lambda rows, _: found.extend(rows.collect()))
+    query.awaitTermination()
+    assert len(found) == 300 and 0 < n_tasks_in(spark, str(query.runId)) < 300
+    assert n_tasks_of(spark, lambda: read_upload_files(spark, paths)) < 300
+    assert arrivals.sparkSession is spark and spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_neither_the_lines_nor_the_catalogues_of_a_batch_are_broadcast(spark, tables, upload, monkeypatch, capsys):
+    uploads = read_upload_files(spark, upload({"7/train.csv": train(2), "7/ideal.csv": IDEAL, "7/test.csv": POINTS}))
+    uploads.data_lines(uploads.headers(), ["file_id"]).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "range_start" in line]
+    assert joins and not any("Broadcast" in join for join in joins)
+
+    hints, fit = [], submissions.fit_model
+    monkeypatch.setattr(submissions, "fit_model", lambda given: hints.append(given.catalogue.join_hint) or fit(given))
+    add_uploads(uploads, tables)
+    assert hints == ["shuffle_hash"] and labels_in(tables) == ["y2", None, None]
