@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvematch.functions.numeric import is_finite
-from curvematch.operators.skew import with_group_figures
+from curvematch.operators.skew import join_per_key
 from curvematch.runtime import list_exceptions, materialize
 from curvematch.schemas import BIGINT, DOUBLE
 from curvematch.studies import curves
@@ -87,7 +87,7 @@ class Cells:
         """Draw so many pivots in each cell that the levels left fan out equally, and send each curve to the nearest."""
         packed = members.drop("path")
         who, spacing = described_by(packed), f"ceil(count / pow(count / {CANDIDATES_PER_LEAF}, 1 / {n_levels_left}))"
-        counted = with_group_figures(packed, self.keys, spread_by=who, count=F.count("*"))
+        counted = join_per_key(packed, materialize(packed.groupBy(*self.keys).count()), self.keys, spread_by=who)
         pivots = materialize(counted.withColumn("pivot", F.xxhash64(*who)).where(f"pmod(pivot, {spacing}) = 0"))
         nearest = (
             tiled(packed, pivots, self.keys, nearest_pivots, who, pivot=BIGINT, distance=DOUBLE)

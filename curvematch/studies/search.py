@@ -20,6 +20,7 @@ from curvematch.functions.numeric import TIE_MARGIN
 from curvematch.operators.skew import join_per_key
 from curvematch.runtime import list_exceptions, materialize, union_all
 from curvematch.schemas import BIGINT, DOUBLE
+from curvematch.studies import tiles
 from curvematch.studies.cells import Cells
 from curvematch.studies.curves import SERIES_KEY, Curves, described_by, unpack
 from curvematch.studies.kernels import least_squares
@@ -29,6 +30,11 @@ from curvematch.studies.tiles import tiled
 # Forming cells takes some dozens of further jobs, which pay off if they spare at least this many pairs.
 MIN_PAIRS_SPARED = 1_000_000_000
 
+# Forming cells shuffles every candidate about a dozen times. Series are too few to repay that if they fill at most
+# this many blocks of a tile, and meet at least this many times as many candidates.
+FEW_SERIES_BLOCKS = 4
+FEW_SERIES_RATIO = 4
+
 _SCORES = {"sse": DOUBLE, "max_dev": DOUBLE, "n_overlap": BIGINT}
 
 
@@ -38,7 +44,8 @@ class Search:
 
     Series meet the candidates that have equal `keys`, and want their `keep` best. With `covering`, a
     candidate must have a value at every sample. With a `slack` above 1, a result may be that many times
-    worse than the best. Such a search goes by cells in groups of any size, and passes over more of them.
+    worse than the best. Such a search goes by cells in groups of any size, and passes over more of them. Only a few
+    series among many candidates are still searched tile by tile.
     """
 
     keys: tuple[str, ...] = ("study_id",)
@@ -52,8 +59,12 @@ def contenders(series: Curves, candidates: Curves, search: Search) -> DataFrame:
     keys, packed = list(search.keys), candidates.packed
     parts = [_search_long(curves, search) for curves in long_curves(series, candidates, keys)]
     if search.slack > 1:
-        counted = join_per_key(packed, packed.groupBy(*keys).count(), keys, spread_by=["candidate_id"])
-        return union_all([_search_cells(series.packed, counted, search), *parts])
+        asking, few = series.packed, _groups_of_few_series(series.packed, packed, keys)
+        if few is not None:
+            parts.append(_search_tiles(*(side.join(few, keys, "left_semi") for side in (asking, packed)), keys, search))
+            asking, packed = (side.join(few, keys, "left_anti") for side in (asking, packed))
+        counted = join_per_key(packed, materialize(packed.groupBy(*keys).count()), keys, spread_by=["candidate_id"])
+        return union_all([_search_cells(asking, counted, search), *parts])
     large = large_groups(series.packed, packed, keys)
     if large is not None:
         parts.append(_search_cells(series.packed, packed.join(large, keys), search))
@@ -93,6 +104,15 @@ def large_groups(series: DataFrame, candidates: DataFrame, keys: list[str]) -> D
     return list_exceptions(sizes.where(spared >= MIN_PAIRS_SPARED).drop("n_series"))
 
 
+def _groups_of_few_series(series: DataFrame, candidates: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The groups whose tiles cost less than their cells would, and grow only in proportion to the candidates."""
+    sides = {"series": series, "candidates": candidates}
+    samples = union_all(side.select(*keys, F.size("xs").alias(name)) for name, side in sides.items())
+    blocks = samples.groupBy(*keys).agg(*((F.sum(name) / tiles.SAMPLES_PER_BLOCK).alias(name) for name in sides))
+    are_few = f"candidates > 1 AND series <= least({FEW_SERIES_BLOCKS}, candidates / {FEW_SERIES_RATIO})"
+    return list_exceptions(blocks.where(are_few).select(*keys))
+
+
 def _placed(pairs: DataFrame, search: Search) -> DataFrame:
     series = list(dict.fromkeys([*search.keys, *SERIES_KEY]))
     others = [name for name in pairs.columns if name not in (*series, *_SCORES, "candidate_id")]

@@ -17,7 +17,7 @@ from curvematch.runtime import materialize, run_together
 from curvematch.schemas import SERIES_LABELS, STUDY_POINTS
 from curvematch.sources.inputs import read_input, read_inputs
 from curvematch.sources.tables import Table
-from curvematch.studies import cells, curves, pruning, search, seeding
+from curvematch.studies import cells, curves, pruning, search, seeding, tiles
 from curvematch.studies.clustering import learn_candidate_curves
 from curvematch.studies.components import component_roots
 from curvematch.studies.families import classify_series_family, predict_families, shape_features
@@ -107,6 +107,19 @@ def test_four_times_the_curves_cost_a_near_best_search_far_less_than_sixteen_tim
     assert n_pairs[0] < 1_000**2 / 10 and n_pairs[1] < 10 * n_pairs[0]
 
 
+def test_a_few_series_with_gaps_do_not_have_all_candidates_indexed_again(spark, monkeypatch):
+    def counting(candidates, *arguments):
+        n_indexed.append(candidates.count())
+        return cells.Cells(candidates, *arguments)
+
+    n_indexed, (series, candidates) = [], noisy_parabolas(spark, 300)
+    monkeypatch.setattr(tiles, "SAMPLES_PER_BLOCK", 2_000)
+    monkeypatch.setattr(search, "Cells", counting)
+    fits = approx_best_fit(series.where("series_id > 3 OR x >= series_id"), candidates)
+    assert_rows(fits.select("series_id", "candidate_id"), [(number, number) for number in range(300)])
+    assert n_indexed == [300]
+
+
 def test_long_curves_are_joined_only_with_those_whose_outlines_are_near(spark, monkeypatch):
     def counting(self, pairs, covering):
         n_pairs.append(pairs.count())
