@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curvematch import assign_points, read_fit_inputs, select_best_fit
-from curvematch.operators import ordering
+from curvematch.operators import catalogue, ordering
 from curvematch.plans.loading import model_table
 from curvematch.queries.assignment import ASSIGN_POINTS_SQL
 from curvematch.queries.selection import PAIR_SSE_SQL
@@ -280,6 +280,22 @@ def test_stream_pair_sse(spark, awkward_folder, tmp_path, deliver, as_if_huge):
     assert_matches_sql(Table(spark, scores.location).read(), PAIR_SSE_SQL, awkward_folder)
 
 
+def assert_candidates_stay_in_their_buckets(query):
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False).partition("Initial Plan")[0]
+    from_unfolding_to_the_join, _, below = plan.partition("posexplode(curves")[2].partition("SortMergeJoin")
+    assert "Exchange" not in from_unfolding_to_the_join and below.count("Exchange hashpartitioning") == 1
+
+
+def test_a_stream_is_fitted_without_shuffling_a_large_catalogue(spark, awkward_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(catalogue, "MAX_HASHED_VALUES", 1)
+    inputs, saved = read_fit_inputs(spark, awkward_folder), model_table(spark, str(tmp_path / "fit"))
+    inputs.training.write.parquet(f"{tmp_path}/landing")
+    arriving = replace(inputs, training=read_arrivals(spark, f"{tmp_path}/landing", TRAINING_DATA))
+    assert_candidates_stay_in_their_buckets(fitting.stream_best_fit(arriving, saved, Schedule(f"{tmp_path}/progress")))
+    assert_rows(saved.read(), select_best_fit(inputs.only(inputs.training)))
+
+
 def test_stream_csv_submissions(spark, awkward_folder, tmp_path, deliver):
     tables = submissions.SubmissionTables(spark, str(tmp_path / "out"))
     files = brute_force.read_csv_files(awkward_folder)
