@@ -296,6 +296,18 @@ def test_a_stream_is_fitted_without_shuffling_a_large_catalogue(spark, awkward_f
     assert_rows(saved.read(), select_best_fit(inputs.only(inputs.training)))
 
 
+def test_a_stream_is_scored_against_the_pages_and_copies_of_a_catalogue(spark, awkward_folder, tmp_path, monkeypatch):
+    for limit, value in {"MAX_HASHED_VALUES": 1, "POSITIONS_PER_PAGE": 6, "MIN_PAGES": 1, "RUNS_PER_PAGE": 1}.items():
+        monkeypatch.setattr(catalogue, limit, value)
+    inputs, scores = read_fit_inputs(spark, awkward_folder), fitting.scores_table(spark, str(tmp_path / "scores"))
+    inputs.training.write.parquet(f"{tmp_path}/landing")
+    arriving = replace(inputs, training=read_arrivals(spark, f"{tmp_path}/landing", TRAINING_DATA))
+    query = fitting.stream_pair_sse(arriving, scores, Schedule(f"{tmp_path}/progress"))
+    assert_candidates_stay_in_their_buckets(query)
+    assert "Exchange" not in query._jsq.explainInternal(False).partition("StateStoreSave")[0]
+    assert_matches_sql(scores.read(), PAIR_SSE_SQL, awkward_folder)
+
+
 def test_stream_csv_submissions(spark, awkward_folder, tmp_path, deliver):
     tables = submissions.SubmissionTables(spark, str(tmp_path / "out"))
     files = brute_force.read_csv_files(awkward_folder)
