@@ -173,3 +173,21 @@ def test_a_folder_of_submissions_is_analysed_like_their_table(spark, awkward_fol
             os.utime(path, (second, second))
     results = analyse_submissions(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert_rows(results, brute_force.analyse_submissions(brute_force.read_csv_files(awkward_folder)))
+
+
+def test_a_folder_is_listed_once_and_without_calls_into_the_jvm_for_every_file(spark, tmp_path, monkeypatch):
+    def read(n_files):
+        for number in range(n_files):
+            path = tmp_path / f"{n_files} at 100%" / str(number) / "test.csv"
+            path.parent.mkdir(parents=True)
+            path.write_text("x,y\n1,2" if number else "")
+        commands.clear()
+        files = read_uploads(spark, str(path.parent.parent)).files
+        n_calls = commands.count("c")
+        assert files.count() == n_files and not any(name.endswith(".csv") for name in files.inputFiles())
+        return n_calls
+
+    client, commands = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda text, **how: commands.append(text[0]) or send(text, **how))
+    assert read(10) + 300 > read(310)
