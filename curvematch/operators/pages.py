@@ -4,6 +4,10 @@ Every mark is reduced to a pixel before anything is collected, so the size of a
 assemble it, is bounded by its area however many readings and points its run has.
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +16,15 @@ from curvematch.functions.sql_text import string, string_array
 from curvematch.operators import reports
 from curvematch.operators.model import Model
 from curvematch.operators.selection import FitInputs
-from curvematch.operators.skew import join_per_key
+from curvematch.operators.skew import COPIES_PER_KEY, join_per_key
 from curvematch.runtime import materialize
 
 WIDTH = 240
 HEIGHT = 120
 
+# A task lists the pixels of this many Arrow batches of marks at a time.
+BATCHES_PER_STEP = 50
+
 # One colour for each of the first series and a dark grey for any others; readings and unmatched points are grey.
 COLOURS = ("#2a78d6", "#eb6834", "#1baf7a", "#4a3aa7")
 DARK_GREY = "#52514e"
@@ -122,16 +129,43 @@ def _charts(marks: DataFrame, fits: DataFrame) -> DataFrame:
 
 def _traces(marks: DataFrame, extents: DataFrame) -> DataFrame:
     """The `steps` of each layer's path. A line keeps its range in every pixel column, points each pixel hit."""
-    step = "concat_ws(' ', px, top, if(is_line, if(bottom > top, concat('V', bottom), NULL), 'h0'))"
-    steps = "array_join(sort_array(collect_list(struct(px, step))).step, if(is_line, 'L', 'M')) AS steps"
+    size = HEIGHT + 1
+    pixel = f"smallint({_pixel('x', WIDTH)} * {size} + {HEIGHT} - {_pixel('y', HEIGHT)}) AS pixel"
+    px, py = f"p DIV {size}", f"p % {size}"
+    line = f"""transform(pixels, (p, i) -> CASE
+        WHEN NOT get(pixels, i - 1) DIV {size} <=> {px} THEN concat(if(i > 0, 'L', ''), {px}, ' ', {py})
+        WHEN NOT get(pixels, i + 1) DIV {size} <=> {px} THEN concat(' V', {py}) END)"""
+    dots = f"sort_array(transform(pixels, p -> struct({px} AS px, concat({px}, ' ', {py}, ' h0') AS step))).step"
+    hits = join_per_key(marks, extents, _PANEL, spread_by=["x", "y"]).selectExpr(*_TRACE, "is_line", pixel)
+    return _pixel_sets(hits, [*_TRACE, "is_line"]).selectExpr(
+        *_TRACE,
+        f"if(is_line, array_join({line}, ''), array_join({dots}, 'M')) AS steps",
+        f"array_min(filter(pixels, p -> {px} = element_at(pixels, -1) DIV {size})) % {size} AS end_height",
+    )
+
+
+def _pixel_sets(hits: DataFrame, trace: list[str]) -> DataFrame:
+    """Each trace's distinct `pixels` in ascending order, partitioned by run.
+
+    They travel as lists of two bytes to a pixel, and become text only where their page is assembled. Each task makes
+    its lists in bounded steps, since a collecting aggregate would first sort all its marks.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in batched(batches, BATCHES_PER_STEP):
+            lists = pa.Table.from_batches(step).group_by(trace, use_threads=False).aggregate([("pixel", "distinct")])
+            yield from lists.select([*trace, "pixel_distinct"]).rename_columns([*trace, "pixels"]).to_batches()
+
+    columns = ", ".join(map(" ".join, hits.select(*trace).dtypes))
+    merged = F.expr("sort_array(array_distinct(flatten(collect_list(pixels)))) AS pixels")
     return (
-        join_per_key(marks, extents, _PANEL, spread_by=["x", "y"])
-        .selectExpr(*_TRACE, "is_line", f"{_pixel('x', WIDTH)} AS px", f"{HEIGHT} - {_pixel('y', HEIGHT)} AS py")
-        .groupBy(*_TRACE, "is_line", "px", F.expr("if(is_line, NULL, py) AS dot"))
-        .agg(F.min("py").alias("top"), F.max("py").alias("bottom"))
-        .withColumn("step", F.expr(step))
-        .groupBy(*_TRACE, "is_line")
-        .agg(F.expr(steps), F.max_by("top", "px").alias("end_height"))
+        hits.mapInArrow(listed, f"{columns}, pixels array<smallint>")
+        # The many lists of a heavy run are merged in parts first.
+        .groupBy(*trace, F.pmod(F.hash("pixels"), F.lit(COPIES_PER_KEY)))
+        .agg(merged)
+        .repartition("run_id")
+        .groupBy(*trace)
+        .agg(merged)
     )
 
 

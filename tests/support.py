@@ -1,9 +1,12 @@
 """Helpers shared by the tests."""
 
+import io
 import math
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
 
 import duckdb
@@ -59,6 +62,14 @@ def largest_share(frame: DataFrame) -> float:
     return max(counts) / sum(counts)
 
 
+def shuffled_columns(frame: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle in the plan moves."""
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan.getvalue(), re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def n_tasks_in(spark: SparkSession, job_group: str) -> int:
     """The tasks that the jobs of a group have run. A streaming query's group is its run id."""
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()

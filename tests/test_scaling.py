@@ -8,9 +8,11 @@ import pytest
 from pyspark import SparkContext
 
 from curvematch import ConfigurationError, read_fit_inputs, select_best_fit
-from curvematch.operators import catalogue
+from curvematch.operators import catalogue, pages
 from curvematch.queries import assignment, reports
 from curvematch.runtime import CHECKPOINT_SETTING, materialize, run_together, scratch_folder, scratch_scope
+from tests import frames
+from tests.support import assert_rows, shuffled_columns
 
 
 @pytest.fixture
@@ -73,3 +75,21 @@ def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
         inside = [scratch_folder(spark, "test"), *run_together(spark, lambda: scratch_folder(spark, "test"))]
         assert all(Path(folder).exists() for folder in inside)
     assert Path(outside).exists() and not any(Path(folder).exists() for folder in inside)
+
+
+def test_the_marks_of_a_chart_are_shuffled_only_as_lists_of_pixels(spark):
+    places = [(0, 0), (5, 111), (5, 110), (5, 20), (5, 20), (240, 120), (240, 117)]
+    rows = [(1, 1, layer, None, layer == "series", *place) for layer in ("series", "unmatched") for place in places]
+    columns = "run_id long, panel int, layer string, ideal_func_no string, is_line boolean, x double, y double"
+    ends = "run_id long, panel int, min_x double, max_x double, min_y double, max_y double"
+    extents = materialize(frames.frame(spark, [(1, 1, 0, 240, 0, 120)], ends))
+    traces = pages._traces(materialize(frames.frame(spark, rows, columns).repartition(3)), extents)
+    assert_rows(
+        traces.select("layer", "steps", "end_height"),
+        [
+            ("series", "0 120L5 9 V100L240 0 V3", 0),
+            ("unmatched", "0 120 h0M5 10 h0M5 100 h0M5 9 h0M240 0 h0M240 3 h0", 0),
+        ],
+    )
+    moved = set().union(*shuffled_columns(traces))
+    assert "pixels" in moved and not moved & {"px", "pixel", "x", "steps"}
