@@ -65,7 +65,8 @@ def assign_stream_live_model(
 
 
 def measurements_table(spark: SparkSession, location: str) -> Table:
-    return Table(spark, location, MEASUREMENTS_SCHEMA, by_day(utc_day("measured_at"), "run_id"))
+    """A batch's rows are spread evenly already, and it rewrites its days whole, so their files do not pile up."""
+    return Table(spark, location, MEASUREMENTS_SCHEMA, by_day(utc_day("measured_at"), "run_id", gather=False))
 
 
 def stream_upsert_results(points: DataFrame, model: Model, measurements: Table, schedule: Schedule) -> StreamingQuery:

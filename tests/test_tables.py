@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from curvematch import TableError
 from curvematch.schemas import BIGINT, DOUBLE, schema
+from curvematch.sources import tables
 from curvematch.sources.tables import IDS_PER_STRIPE, Stamp, Table, by_id
 from tests.frames import frame
 from tests.support import assert_rows
@@ -130,3 +131,28 @@ def test_an_earlier_version_can_be_restored(spark, table):
     assert table.read().count() == 4
     table.restore(0)
     assert table.read().isEmpty()
+
+
+def test_an_upsert_looks_only_for_keys_whose_partition_is_stored(spark, table, monkeypatch):
+    seen, conform = [], tables._conform
+    monkeypatch.setattr(tables, "_conform", lambda rows, columns: seen.append(rows) or conform(rows, columns))
+    new = [(9 * FAR + number, 0) for number in range(5)]
+    table.upsert(frame(spark, [(1, 9), (None, 9), *new], COLUMNS), ["id"])
+    assert_rows(seen[0].select("id"), [(1,), (None,)])
+    assert_rows(table.read(), [(1, 9), (2, 2), (FAR, 3), (None, 9), *new])
+
+
+def test_rows_are_stored_with_zstd_unless_the_session_names_a_codec(spark, table):
+    assert {Path(file).suffixes[-2] for file in table.read().inputFiles()} == {".zstd"}
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    Table(session, table.location).replace(session.range(3))
+    assert {Path(file).suffixes[-2] for file in table.read().inputFiles()} == {".snappy"}
+
+
+def test_a_layout_that_does_not_gather_leaves_the_rows_in_their_tasks(spark, tmp_path):
+    table = Table(spark, str(tmp_path), COLUMNS, by_id("id")._replace(gather=False))
+    table.replace(spark.range(0, 6, numPartitions=3))
+    assert len(table.folders()) == 1 and len(table.read().inputFiles()) == 3
+    table.upsert(frame(spark, [(5, 9)], COLUMNS), ["id"])
+    assert_rows(table.read(), [*((number, None) for number in range(5)), (5, 9)])
