@@ -13,7 +13,7 @@ from curvematch.operators.ordering import (
     in_order,
     with_row_ids,
 )
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, shuffled_columns
 
 
 @pytest.fixture
@@ -60,3 +60,14 @@ def test_a_hot_group_is_spread_over_all_tasks(spark, many_tasks):
     )
     shares = rows_of(numbered.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("place")))
     assert max(count for _, count in shares) < 4000 / 4
+
+
+@pytest.mark.parametrize("extra", [[-(2**63), 2**63 - 1], [7, 7], [None]])
+def test_rows_with_distinct_close_keys_are_numbered_where_they_are(spark, monkeypatch, extra):
+    monkeypatch.setattr(ordering, "ROWS_PER_CHUNK", 50)
+    keys = spark.range(-2000, 2000).where("hash(id) % 3 != 0").union(spark.range(1).select(F.explode(F.lit(extra))))
+    numbered = with_row_ids(keys.selectExpr("id AS key", "string(id) AS payload"), "key")
+    expected = sorted(rows_of(keys), key=lambda row: (row[0] is not None, row[0]))
+    assert_rows(numbered.select("id", "key"), [(place, key) for place, (key,) in enumerate(expected, 1)])
+    assert numbered.columns == ["key", "payload", "id"]
+    assert any("payload" in moved for moved in shuffled_columns(numbered)) == (extra[0] in (7, None))
