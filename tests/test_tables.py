@@ -11,7 +11,7 @@ from curvematch.schemas import BIGINT, DOUBLE, schema
 from curvematch.sources import tables
 from curvematch.sources.tables import IDS_PER_STRIPE, Stamp, Table, by_id
 from tests.frames import frame
-from tests.support import assert_rows
+from tests.support import assert_rows, n_tasks_of
 
 COLUMNS = schema(id=BIGINT, y=DOUBLE)
 FAR = 3 * IDS_PER_STRIPE
@@ -156,3 +156,9 @@ def test_a_layout_that_does_not_gather_leaves_the_rows_in_their_tasks(spark, tmp
     assert len(table.folders()) == 1 and len(table.read().inputFiles()) == 3
     table.upsert(frame(spark, [(5, 9)], COLUMNS), ["id"])
     assert_rows(table.read(), [*((number, None) for number in range(5)), (5, 9)])
+
+
+def test_opening_a_table_does_not_take_a_task_for_each_partition(spark, table):
+    table.replace(spark.range(0, 70 * IDS_PER_STRIPE, IDS_PER_STRIPE))
+    assert len(table.folders()) == table.read().count() == 70
+    assert n_tasks_of(spark, table.read) <= spark.sparkContext.defaultParallelism
