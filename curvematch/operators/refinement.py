@@ -124,8 +124,8 @@ def _refining_passes(inputs: FitInputs, points: DataFrame, max_passes: int) -> I
 def _score_matched(points: DataFrame, model: Model) -> DataFrame:
     """Score every matched point as a reading of the one series that won it."""
     nearest = Nearest.accepting(model)
-    matched = with_bands(of_runs(points, model.rows), model).where(nearest.exists)
-    readings = materialize(matched.selectExpr("run_id", "catalogue_id", "x", "y", f"{nearest.rank} AS series_rank"))
-    scores = scoring.score(model.catalogue.align(readings), ["y"], parts=["series_rank"], measures=_counting_values)
+    matched = with_bands(of_runs(points, model.rows), model, aligned=True).where(nearest.exists)
+    readings = matched.selectExpr("run_id", "y", "curves", f"{nearest.rank} AS series_rank")
+    scores = scoring.score(readings, ["y"], parts=["series_rank"], measures=_counting_values)
     names = model.rows.select("run_id", "series_rank", "series_name")
     return scores.drop("series_name").join(names, ["run_id", "series_rank"])

@@ -8,7 +8,7 @@ import pytest
 from pyspark import SparkContext
 
 from curvematch import ConfigurationError, read_fit_inputs, select_best_fit
-from curvematch.operators import catalogue, pages
+from curvematch.operators import catalogue, pages, refinement
 from curvematch.queries import assignment, reports
 from curvematch.runtime import CHECKPOINT_SETTING, materialize, run_together, scratch_folder, scratch_scope
 from tests import frames
@@ -93,3 +93,13 @@ def test_the_marks_of_a_chart_are_shuffled_only_as_lists_of_pixels(spark):
     )
     moved = set().union(*shuffled_columns(traces))
     assert "pixels" in moved and not moved & {"px", "pixel", "x", "steps"}
+
+
+def test_a_refining_pass_labels_and_scores_its_points_in_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(catalogue, "MAX_HASHED_VALUES", 1)
+    model = frames.hand_made_model(spark, [0, 1], {"low": [0, 0], "high": [2, 2]}, ("low", 1.0))
+    points = materialize(frames.points(spark, (-0.0, 1), (1, 0.5), (1, 9), (7, 0), (None, 0)))
+    scores = refinement._score_matched(points, model)
+    assert_rows(scores.select("slot", "sse", "n_values"), [(0, 1.25, 2), (1, 3.25, 2)])
+    assert set(points.inputFiles()) <= set(scores.inputFiles())
+    assert sum("y" in moved for moved in shuffled_columns(scores)) == 1
