@@ -25,6 +25,9 @@ class BucketedModel(Model):
 
     by_run: BucketedLookup
 
+    def broadcasts_bands(self) -> bool:
+        return False
+
     def attach_bands(self, points: DataFrame) -> DataFrame:
         return self.by_run.join(points, "left", ["x", "y"]).drop("series")
 

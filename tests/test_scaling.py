@@ -7,7 +7,7 @@ from unittest.mock import PropertyMock, patch
 import pytest
 from pyspark import SparkContext
 
-from curvematch import ConfigurationError, read_fit_inputs, select_best_fit
+from curvematch import ConfigurationError, assign_points, read_fit_inputs, select_best_fit
 from curvematch.operators import catalogue, pages, refinement
 from curvematch.queries import assignment, reports
 from curvematch.runtime import CHECKPOINT_SETTING, materialize, run_together, scratch_folder, scratch_scope
@@ -103,3 +103,13 @@ def test_a_refining_pass_labels_and_scores_its_points_in_one_shuffle(spark, monk
     assert_rows(scores.select("slot", "sse", "n_values"), [(0, 1.25, 2), (1, 3.25, 2)])
     assert set(points.inputFiles()) <= set(scores.inputFiles())
     assert sum("y" in moved for moved in shuffled_columns(scores)) == 1
+
+
+def test_points_travel_to_a_large_catalogue_without_their_bands(spark, monkeypatch):
+    monkeypatch.setattr(catalogue, "MAX_HASHED_VALUES", 1)
+    model = frames.hand_made_model(spark, [0, 1], {"low": [0, 0], "high": [2, 2]}, ("low", 0.5), ("high", 0.5))
+    labelled = assign_points(materialize(frames.points(spark, (0, 0.5), (1, 2.25), (1, 9), (7, 0))), model)
+    expected = [(0, 0.5, "low"), (1, 0.25, "high"), (2, None, None), (3, None, None)]
+    assert_rows(labelled.select("point_id", "delta_y", "ideal_func_no"), expected)
+    (moved,) = (columns for columns in shuffled_columns(labelled) if "y" in columns)
+    assert not moved & {name for band in model.bands() for name in (band.slot, band.max_dev)}
