@@ -38,17 +38,14 @@ def fit_report(model: Model) -> DataFrame:
 def fit_overlay(inputs: FitInputs, model: Model) -> DataFrame:
     """Each series beside its winner: every reading, and every grid position that has no reading."""
     runs = model.listed("ideal_func_no")
-    readings = inputs.readings()
-    read = model.catalogue.lookup(join_per_key(readings, runs.drop("catalogue_id"), ["run_id"], spread_by=["row_id"]))
-    # Only the chosen values travel to the join with the readings, not those of all candidates.
-    unread = (
-        model.catalogue.along_grid(runs)
-        .selectExpr("run_id", "x", "curves", "inline(series)")
-        .select("run_id", "series_name", "x", "ideal_func_no", value_in("slot").alias("y_candidate"))
-        .join(inputs.training.select("run_id", "x").distinct(), ["run_id", "x"], "left_anti")
-    )
+    # Only bare positions travel to the join with the readings. The unread ones then get their values along with those.
+    positions = model.catalogue.along_grid(runs.select("run_id", "catalogue_id").distinct()).drop("curves")
+    unread = positions.join(inputs.training.select("run_id", "x").distinct(), ["run_id", "x"], "left_anti")
+    rows = inputs.readings().unionByName(unread, allowMissingColumns=True)
+    chosen = join_per_key(rows, runs.drop("catalogue_id"), ["run_id"], spread_by=["row_id", "x"])
     return (
-        read.selectExpr("*", "inline(series)")
+        model.catalogue.lookup(chosen)
+        .selectExpr("*", "inline(series)")
         .select(
             "run_id",
             "series_name",
@@ -58,7 +55,6 @@ def fit_overlay(inputs: FitInputs, model: Model) -> DataFrame:
             value_of_series(inputs.series).alias("y_series"),
             value_in("slot").alias("y_candidate"),
         )
-        .unionByName(unread, allowMissingColumns=True)
     )
 
 

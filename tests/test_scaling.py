@@ -7,8 +7,9 @@ from unittest.mock import PropertyMock, patch
 import pytest
 from pyspark import SparkContext
 
-from curvematch import ConfigurationError, assign_points, read_fit_inputs, select_best_fit
+from curvematch import ConfigurationError, assign_points, fit_model, read_fit_inputs, select_best_fit
 from curvematch.operators import catalogue, pages, refinement
+from curvematch.operators.reports import fit_overlay
 from curvematch.queries import assignment, reports
 from curvematch.runtime import CHECKPOINT_SETTING, materialize, run_together, scratch_folder, scratch_scope
 from tests import frames
@@ -113,3 +114,12 @@ def test_points_travel_to_a_large_catalogue_without_their_bands(spark, monkeypat
     assert_rows(labelled.select("point_id", "delta_y", "ideal_func_no"), expected)
     (moved,) = (columns for columns in shuffled_columns(labelled) if "y" in columns)
     assert not moved & {name for band in model.bands() for name in (band.slot, band.max_dev)}
+
+
+def test_an_overlay_finds_unread_positions_before_it_unfolds_the_series(spark, as_if_huge):
+    inputs = frames.one_run(spark, [0, 5], {"a": [1, 4]}, {"rising": [1, 2]}, grid=[0, 1])
+    overlay = fit_overlay(inputs, fit_model(inputs))
+    expected = [(0, 0, 1, 1), (5, 1, 4, None), (1, None, None, 2)]
+    assert_rows(overlay.select("x", "row_id", "y_series", "y_candidate"), expected)
+    moved = set().union(*shuffled_columns(overlay))
+    assert "x" in moved and "y_candidate" not in moved
