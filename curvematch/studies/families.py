@@ -67,6 +67,8 @@ def train_classifier(examples: DataFrame) -> PipelineModel | None:
     indexer = StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
     regression = LogisticRegression(family="multinomial", regParam=0.01, maxIter=20)
     fitted = regression.fit(indexer.transform(examples).withColumn("features", array_to_vector("shape")))
+    # With two families or fewer the training summary holds the session, which cannot always be sent to the tasks.
+    fitted._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
     naming = IndexToString(inputCol="prediction", outputCol="predicted_family", labels=indexer.labelsArray[0])
     return PipelineModel([fitted, naming])
 

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from curvematch import study_assign_points, study_best_fit
@@ -296,3 +297,9 @@ def test_the_classifier_copes_with_one_label_or_none(spark, labels, predicted):
     series = study_series(spark, {1: range(8), 2: [5] * 8, 3: [*range(7), math.inf]})
     predictions = classify_series_family(series, frame(spark, labels, SERIES_LABELS)).predictions
     assert_rows(predictions.select("series_id", "predicted_family"), [(1, predicted), (2, predicted)])
+
+
+def test_a_classifier_of_one_family_works_in_a_session_that_has_observed_a_query(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    series, labels = study_series(spark, {1: range(8)}), frame(spark, [(1, "line")], SERIES_LABELS)
+    assert_rows(classify_series_family(series, labels).predictions.select("predicted_family"), [("line",)])
