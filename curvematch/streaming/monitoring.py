@@ -119,5 +119,5 @@ def _join_up(stored: DataFrame, pieces: DataFrame) -> DataFrame:
     by_start = materialize(union_all([stored, pieces]).groupBy("run_id", "started_at").agg(*totals))
     reaching = in_order(by_start, ["run_id"], ["started_at"], reached=GreatestBefore(F.col("ended_at")))
     pauses = RunningSum(F.when(micros_between("reached", "started_at") > BURST_GAP_MICROS, 1).otherwise(0))
-    numbered = in_order(reaching, ["run_id"], ["started_at"], burst=pauses)
+    numbered = in_order(materialize(reaching), ["run_id"], ["started_at"], burst=pauses)
     return numbered.groupBy("run_id", "burst").agg(F.min("started_at").alias("started_at"), *totals).drop("burst")

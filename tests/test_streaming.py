@@ -189,6 +189,19 @@ def test_a_batch_upserts_only_the_counts_that_it_changes_and_frees_what_it_repla
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_restart_does_not_prepare_a_prepared_model_again(model):
+    prepared = model.prepared()
+    assert prepared.prepared() is prepared
+
+
+def test_bursts_are_numbered_without_scanning_their_pauses_again(spark):
+    ends = [f"timestamp_seconds(60 * id + id DIV 3) AS {name}" for name in ("started_at", "ended_at")]
+    pieces = spark.range(6).selectExpr("1L AS run_id", *ends, "1L AS n_points")
+    bursts = monitoring._join_up(pieces.limit(0), pieces)
+    assert_rows(bursts.selectExpr("int(started_at)", "int(ended_at)", "n_points"), [(0, 120, 3), (181, 301, 3)])
+    assert bursts._jdf.queryExecution().analyzed().toString().count("windowspecdefinition") == 1
+
+
 def results_of(monkeypatch, owner, name):
     """The list to which the results of all later calls of a function are added."""
     results, function = [], getattr(owner, name)
